@@ -19,6 +19,12 @@ def sql_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def array_sql(elements: Iterable[str], element_type: str) -> str:
+    """SQL for an array of expressions of one type, which it keeps even if there are none."""
+    listed = ", ".join(elements)
+    return f"array({listed})" if listed else f"CAST(array() AS array<{element_type}>)"
+
+
 def text_array(texts: Iterable[str]) -> Column:
     """A constant array of texts."""
-    return F.expr(f"array({', '.join(map(sql_text, texts))})").cast("array<string>")
+    return F.expr(array_sql(map(sql_text, texts), "string"))

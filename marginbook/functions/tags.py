@@ -1,11 +1,23 @@
-"""The tags of a detail row, by which the terms of the chart of accounts select rows."""
+"""The tags of a detail row, by which the terms of the chart of accounts select rows.
+
+An unknown attribute gives no tag. So a row with a null source fails "only if non_sub" and passes "skip if source:SUB":
+it has revenue but no volume.
+"""
+
+from collections.abc import Iterable
+from functools import reduce
+from itertools import batched
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from marginbook.business import NON_ACQUIRING_SERVICES, SPONSOR_TAX_ID, SUB
+from marginbook.functions.literals import sql_text
 from marginbook.functions.products import product_key, raw_key
 
+_BITS_PER_WORD = 63
+
 
 def row_classes() -> dict[str, Column]:
     """The tags that depend on several attributes, each with its condition."""
@@ -19,20 +31,45 @@ def row_classes() -> dict[str, Column]:
     }
 
 
-def row_tags() -> Column:
-    """An array of the row's tags, with null in the place of each tag that it lacks.
+def row_attributes() -> dict[str, Column]:
+    """The values that give a tag of the form ``attribute:value``."""
+    return {name: F.col(name) for name in ("source", "service", "product")} | {"raw": raw_key(), "key": product_key()}
+
+
+class TagBits:
+    """Sets of the tags that a chart mentions, as bits in one or more integer columns, the *words*.
 
-    An unknown attribute gives no tag. So a row with a null source fails "only if non_sub" and passes
-    "skip if source:SUB": it has revenue but no volume.
+    Terms are tested against every filled measure of every row, so the test has to be cheaper than comparing texts.
     """
-    attributes = {"source": "source", "service": "service", "product": "product", "raw": raw_key(), "key": product_key()}
-    return F.array(
-        *[F.concat(F.lit(f"{name}:"), value) for name, value in attributes.items()],
-        *[F.when(holds, name) for name, holds in row_classes().items()],
-    )
+
+    def __init__(self, tags: Iterable[str]):
+        groups = list(batched(sorted(set(tags)), _BITS_PER_WORD)) or [()]
+        self._words = {
+            f"tags_{number}": {tag: 1 << bit for bit, tag in enumerate(group)} for number, group in enumerate(groups)
+        }
+
+    @property
+    def columns(self) -> list[str]:
+        """The names of the words."""
+        return list(self._words)
+
+    def of_tags(self, tags: Iterable[str]) -> list[int]:
+        """The words of a fixed set of tags."""
+        return [sum(bits.get(tag, 0) for tag in set(tags)) for bits in self._words.values()]
+
+    def of_row(self) -> dict[str, Column]:
+        """The words of a detail row's tags, by column name."""
+        return {name: _row_word(bits) for name, bits in self._words.items()}
+
+    def row_has_any(self, words: Column) -> Column:
+        """Whether the row has a tag of the set that an array of words stands for."""
+        return reduce(or_, [F.col(name).bitwiseAND(words[place]) != 0 for place, name in enumerate(self._words)])
 
 
-def tags_allow(tags: Column, only_if: Column, skip_if: Column) -> Column:
-    """Whether a row has a tag in ``only_if`` (unless that is empty) and none in ``skip_if``."""
-    wanted = (F.size(only_if) == 0) | F.arrays_overlap(tags, only_if).eqNullSafe(True)
-    return wanted & ~F.arrays_overlap(tags, skip_if).eqNullSafe(True)
+def _row_word(bits: dict[str, int]) -> Column:
+    found = [F.when(holds, bits[tag]) for tag, holds in row_classes().items() if tag in bits]
+    for name, value in row_attributes().items():
+        pairs = [f"{sql_text(tag.partition(':')[2])}, {bit}L" for tag, bit in bits.items() if tag.startswith(f"{name}:")]
+        if pairs:
+            found.append(F.expr(f"map({', '.join(pairs)})")[value])
+    return sum((F.coalesce(bit, F.lit(0)) for bit in found), F.lit(0).cast("bigint"))

@@ -1,9 +1,9 @@
 """Merchants' months that do not look like their others.
 
-The model works on the inverse hyperbolic sine of each monthly sum, which is like a logarithm that allows any sign.
-A measure is expected at the merchant's own level in its other months, moved by a learned share of that month's swing
-in volume: commissions follow volume and rents do not, so a busy month is no anomaly but a lone jump is. Without
-enough history the measure is expected at its level among all merchants.
+The model works on the logarithm of each monthly sum's size. A measure is expected at the merchant's own level in its
+other months, moved by a learned share of that month's swing in volume: commissions follow volume and rents do not,
+so a busy month is no anomaly but a lone jump is. Without enough history, the measure is expected at its level among
+all merchants.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -33,31 +33,31 @@ def measure_anomaly_scores(
     last_period: int = CURRENT_PERIOD,
     reasons: int = 3,
 ) -> DataFrame:
-    """Every merchant's month, ranked by how unusual it is, with the measures that make it so.
+    """Every month in which a merchant has amounts, ranked by how unusual it is, with the measures that make it so.
 
-    A measure's surprise is the negative log-likelihood of its being booked at all and of its size. ``score`` adds the
-    greatest few, which ``responsible_measures`` names, and the first is shown with its actual and expected amount.
+    A measure's surprise is the negative log-likelihood of its being booked at all, of its sign and of its size.
+    ``score`` adds the greatest few, which ``responsible_measures`` names; the first is shown with its expected size.
     """
     detail = Tables(spark, data_dir).detail
     rows = with_parties(scan_months(detail, first_period, last_period)).where(F.col("merchant").isNotNull())
     keys = ["period", "merchant"]
     sums = sum_long(to_long(rows, keys, [*find_measures(detail.schema), EACH_ROW]), keys)
-    entries = _beside_own_history(sums.where(F.col("amount") != 0))
+    entries = checkpoint(_beside_own_history(sums.where(F.col("amount") != 0)))
 
     # The norms have one row per measure column.
-    judged = _surprises(entries.join(F.broadcast(_norms(entries)), "measure", "left"))
-    finding = F.struct("surprise", "measure", "amount", "expected")
-    findings = F.col("findings")
+    judged = _surprises(entries.join(F.broadcast(_norms(entries)), "measure"))
+    finding, findings = F.struct("surprise", "measure", "amount", "expected"), F.col("findings")
+    score = F.aggregate(findings["surprise"], F.lit(0.0), lambda so_far, surprise: so_far + surprise)
     months = checkpoint(
         judged.groupBy(*keys)
         .agg(F.slice(F.sort_array(F.collect_list(finding), asc=False), 1, reasons).alias("findings"))
         .select(
             *keys,
-            F.round(F.aggregate(findings["surprise"], F.lit(0.0), lambda so_far, each: so_far + each), 6).alias("score"),
+            F.round(score, 6).alias("score"),
             F.array_join(findings["measure"], ", ").alias("responsible_measures"),
             findings[0]["measure"].alias("top_measure"),
             findings[0]["amount"].cast(AMOUNT).alias("top_amount"),
-            F.sinh(findings[0]["expected"]).alias("top_expected"),
+            F.expm1(findings[0]["expected"]).alias("top_expected_size"),
         )
     )
     ranked = running_totals(months, [], [F.desc("score"), *keys], {"months": F.lit(1)})
@@ -65,43 +65,46 @@ def measure_anomaly_scores(
 
 
 def _beside_own_history(sums: DataFrame) -> DataFrame:
-    """Add each value's ``swing`` from the merchant's other months, and that of volume in the same month.
+    """Add each sum's ``size``, its ``swing`` from the merchant's other months, and that of the month's volume.
 
     The widest window holds one merchant's months times the measure columns.
     """
     merchant = Window.partitionBy("merchant")
     series, month = Window.partitionBy("merchant", "measure"), Window.partitionBy("merchant", "period")
-    measure, value, others = F.col("measure"), F.col("value"), F.col("other_values")
-    own_level = F.when(others >= _MIN_OTHER_MONTHS, (F.col("series_sum") - value) / others)
+    measure, size, others = F.col("measure"), F.col("size"), F.col("other_months")
+    own_level = F.when(others >= _MIN_OTHER_MONTHS, (F.col("all_sizes") - size) / others)
+    volume_swing = F.max(F.when(measure == "volume", F.col("swing"))).over(month)
     return (
-        sums.withColumns({"months": F.count_if(measure == EACH_ROW).over(merchant), "value": F.asinh("amount")})
+        sums.withColumns({"months": F.count_if(measure == EACH_ROW).over(merchant), "size": F.log1p(F.abs("amount"))})
         .where(measure != EACH_ROW)
-        .withColumns({"other_values": F.count("*").over(series) - 1, "series_sum": F.sum(value).over(series)})
-        .withColumn("swing", value - own_level)
-        .withColumn("volume_swing", F.coalesce(F.max(F.when(measure == "volume", F.col("swing"))).over(month), F.lit(0.0)))
+        .withColumns({"other_months": F.count("*").over(series) - 1, "all_sizes": F.sum(size).over(series)})
+        .withColumn("swing", size - own_level)
+        .withColumn("volume_swing", F.coalesce(volume_swing, F.lit(0.0)))
+        .drop("all_sizes")
     )
 
 
 def _norms(entries: DataFrame) -> DataFrame:
-    """Per measure: its level and spread among all merchants, how it follows volume, and the spread that remains."""
+    """Per measure: its sign, level and spread among all merchants, how it follows volume, and the spread left then."""
     swing, volume_swing = F.col("swing"), F.when(F.col("swing").isNotNull(), F.col("volume_swing"))
     fitted = F.try_divide(F.avg(swing * volume_swing), F.avg(volume_swing * volume_swing))
     slope = F.coalesce(F.when(F.col("measure") != "volume", fitted), F.lit(0.0))
     unexplained = F.avg(swing * swing) - slope * F.avg(swing * volume_swing)
     return entries.groupBy("measure").agg(
-        F.avg("value").alias("common_level"),
-        F.greatest(F.stddev_pop("value"), F.lit(_LEAST_SPREAD)).alias("common_spread"),
+        (F.count_if(F.col("amount") < 0) / F.count("*")).alias("negative_share"),
+        F.avg("size").alias("common_level"),
+        F.greatest(F.stddev_pop("size"), F.lit(_LEAST_SPREAD)).alias("common_spread"),
         slope.alias("slope"),
         F.sqrt(F.greatest(unexplained, F.lit(_LEAST_SPREAD**2))).alias("own_spread"),
     )
 
 
 def _surprises(entries: DataFrame) -> DataFrame:
-    """Add the ``expected`` value and the ``surprise`` to entries that have their measure's norms."""
-    value, swing, others = F.col("value"), F.col("swing"), F.col("other_values")
-    has_history = swing.isNotNull()
-    expected = F.when(has_history, value - swing + F.col("slope") * F.col("volume_swing")).otherwise(F.col("common_level"))
-    spread = F.when(has_history, F.col("own_spread")).otherwise(F.col("common_spread"))
-    chance_of_booking = (others + 0.5) / F.col("months")
-    surprise = F.pow((value - expected) / spread, 2) / 2 - F.log(chance_of_booking)
+    """Add the ``expected`` size and the ``surprise`` to entries that have their measure's norms."""
+    size, swing, negative_share = F.col("size"), F.col("swing"), F.col("negative_share")
+    expected = F.coalesce(size - swing + F.col("slope") * F.col("volume_swing"), "common_level")
+    spread = F.when(swing.isNotNull(), F.col("own_spread")).otherwise(F.col("common_spread"))
+    chance_of_booking = (F.col("other_months") + 0.5) / F.col("months")
+    chance_of_sign = F.when(F.col("amount") < 0, negative_share).otherwise(1 - negative_share)
+    surprise = F.pow((size - expected) / spread, 2) / 2 - F.log(chance_of_booking * chance_of_sign)
     return entries.withColumns({"expected": expected, "surprise": surprise})

@@ -19,27 +19,27 @@ _WEIGHT_DECIMALS = 6
 
 
 def merchant_histories(detail: DataFrame, measure: str, first: int, last: int) -> DataFrame:
-    """Per merchant, ``history``: a map from month index to the measure's sum, for the months with a sum above 0."""
+    """Per merchant, ``history``: a map from month index to the measure's sum."""
     return (
         scan_months(detail, first, last)
         .groupBy(safe_key("merchant_code").alias("merchant"), month_index(F.col("period")).alias("month"))
         .agg(total(measure).alias("amount"))
-        .where(F.col("merchant").isNotNull() & (F.col("amount") > 0))
+        .where(F.col("merchant").isNotNull())
         .groupBy("merchant")
         .agg(gathered("month", "amount").alias("history"))
     )
 
 
 def seen_from(histories: DataFrame, first: int, last: int, months: int) -> DataFrame:
-    """A row per merchant and month of the range in which it has an amount, with that month's index as ``origin``.
+    """A row per merchant and month of the range with a sum above 0, with that month's index as ``origin``.
 
-    ``recent`` has the logarithms of so many months up to the origin, latest first, and null for a month without.
+    ``recent`` has the logarithms of so many months up to the origin, latest first, and null where there is none.
     """
     origin = F.col("origin")
     recent = F.array(*[F.log(F.col("history")[origin - ago]) for ago in range(months)])
     return (
         histories.withColumn("origin", F.explode(F.map_keys("history")))
-        .where(origin.between(index_of(first), index_of(last)))
+        .where(origin.between(index_of(first), index_of(last)) & (F.col("history")[origin] > 0))
         .withColumn("recent", recent)
     )
 

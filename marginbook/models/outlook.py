@@ -39,7 +39,7 @@ def merchant_churn_scores(spark: SparkSession, data_dir: str, period: int = add_
         recent[0],
     ]
     following = [F.col("history")[F.col("origin") + ahead] for ahead in range(1, _CHURN_MONTHS + 1)]
-    churned = F.coalesce(*following).isNull()
+    churned = money(F.greatest(*following)) <= 0
 
     examples = seen_from(histories, first_known, last_known, _LOOKBACK)
     churn_rate = examples.agg(F.avg(churned.cast("double"))).first()[0] or 0.0
@@ -71,7 +71,7 @@ def volume_forecast(spark: SparkSession, data_dir: str, period: int = CURRENT_PE
         *(clipped(F.col("recent")[ago] - level, _LARGEST_LOG_CHANGE) for ago in range(_LOOKBACK)),
         *((origin % 12 == month).cast("double") for month in range(12)),
     ]
-    examples = established(first_known, last_known).where(history[origin + 1].isNotNull())
+    examples = established(first_known, last_known).where(history[origin + 1] > 0)
     change = F.lit(0.0)
     if not examples.isEmpty():
         label = clipped(F.log(history[origin + 1]) - level, _LARGEST_LOG_CHANGE)

@@ -15,6 +15,7 @@ from marginbook.operators import ledger
 from marginbook.operators.filters import scan_periods
 from marginbook.operators.segments import dedupe_dimension, with_parties
 from marginbook.sources.chart import terms_under
+from marginbook.sources.schema import require_measures
 from marginbook.sources.tables import Tables
 from marginbook.sources.workspace import checkpoint
 
@@ -87,6 +88,7 @@ def cost_profile_clusters(
 
 def _trading_traits(detail: DataFrame) -> DataFrame:
     """Per merchant: size, ticket, price, foreign share, business mix and trade category. Never null."""
+    require_measures(detail.schema, ["volume_foreign", "screenings_pre"])
     trades = (F.col("volume") > 0) & (F.col("txns") > 0)
     volume = F.col("volume").cast("double")
 

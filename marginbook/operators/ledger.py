@@ -14,12 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginbook.functions.amounts import scale_by, total
-from marginbook.functions.codes import safe_key, sponsored_key
 from marginbook.functions.products import product_key
-from marginbook.functions.tags import row_tags, tags_allow
+from marginbook.functions.tags import TagBits
 from marginbook.operators.reshape import Step, to_long
+from marginbook.operators.segments import with_parties
 from marginbook.sources import chart
-from marginbook.sources.chart import EACH_ROW, Term, terms_table
+from marginbook.sources.chart import EACH_ROW, Term
+from marginbook.sources.constants import constant_table
 from marginbook.sources.schema import find_measures
 
 # Revenue and the three layers of cost, and the margin that is left after each layer.
@@ -31,6 +32,11 @@ LAYERS = {
 }
 MARGINS = ("gross_margin", "contribution_margin", "direct_margin")
 
+_TERM_COLUMNS = (
+    "term_measure_id int, line_code string, treatment string, coefficient int, "
+    "first_period int, last_period int, only_if array<bigint>, skip_if array<bigint>"
+)
+
 
 def plain_line(measure: str) -> str:
     """The code of a line outside the chart that simply sums one measure."""
@@ -57,33 +63,48 @@ def without_affiliation(terms: Sequence[Term]) -> list[Term]:
     return [term for term in terms if term.treatment != chart.AFFILIATION]
 
 
-def detail_entries(
-    detail: DataFrame, measures: Sequence[str], per_row: Step | None = None, use_sponsored: bool = False
-) -> DataFrame:
-    """The filled values of the measures, with their row's other columns, parties, ``product_key`` and ``tags``.
-
-    A name that is no measure of the detail gives no entries. Spark prunes the columns that a job leaves unused.
-    """
-    available = {*find_measures(detail.schema), EACH_ROW}
-    described = [
-        *(name for name in detail.columns if name not in available),
-        sponsored_key(use_sponsored).alias("merchant"),
-        safe_key("tax_id").alias("tax_number"),
-        product_key().alias("product_key"),
-        row_tags().alias("tags"),
-    ]
-    wanted = available.intersection(measures)
-    return to_long(detail, described, [name for name in (*detail.columns, EACH_ROW) if name in wanted], per_row)
-
-
-def match_terms(entries: DataFrame, terms: Sequence[Term], how: str = "inner", dated: bool = True) -> DataFrame:
-    """Pair entries with the terms that apply to them. If not ``dated``, a term applies in every period."""
-    formulas = F.broadcast(terms_table(entries.sparkSession, terms).withColumnRenamed("measure", "term_measure"))
-    applies = F.col("measure") == F.col("term_measure")
-    if dated:
-        applies &= in_force(F.col("period"))
-    applies &= tags_allow(F.col("tags"), F.col("only_if"), F.col("skip_if"))
-    return entries.join(formulas, applies, how).drop("term_measure", "only_if", "skip_if")
+class Formulas:
+    """Terms made ready for one detail table. A term whose measure that table lacks adds nothing."""
+
+    def __init__(self, detail: DataFrame, terms: Sequence[Term], further_measures: Sequence[str] = ()):
+        available = [*find_measures(detail.schema), EACH_ROW]
+        wanted = {*(term.measure for term in terms), *further_measures}
+        self._detail = detail
+        self._described = [name for name in detail.columns if name not in set(available)]
+        self._measures = [name for name in available if name in wanted]
+        self._terms = [term for term in terms if term.measure in self._measures]
+        self.tags = TagBits(tag for term in self._terms for tag in (*term.only_if, *term.skip_if))
+
+    def entries(self, per_row: Step | None = None, use_sponsored: bool = False) -> DataFrame:
+        """The filled values of the measures, with their row's other columns, parties, ``product_key`` and tags.
+
+        Spark prunes the columns that a job leaves unused.
+        """
+
+        def described(rows: DataFrame) -> DataFrame:
+            tagged = with_parties(rows, use_sponsored).withColumns({"product_key": product_key(), **self.tags.of_row()})
+            return per_row(tagged) if per_row else tagged
+
+        return to_long(self._detail, self._described, self._measures, described)
+
+    def match(self, entries: DataFrame, how: str = "inner", dated: bool = True) -> DataFrame:
+        """Pair entries with the terms that apply to them. If not ``dated``, a term applies in every period."""
+        ids = {name: place for place, name in enumerate(self._measures)}
+        rows = [
+            (
+                *(ids[term.measure], term.line_code, term.treatment, term.coefficient),
+                *(term.first_period, term.last_period),
+                *(self.tags.of_tags(term.only_if) if term.only_if else None, self.tags.of_tags(term.skip_if)),
+            )
+            for term in self._terms
+        ]
+        only_if, skip_if = F.col("only_if"), F.col("skip_if")
+        applies = F.col("measure_id") == F.col("term_measure_id")
+        if dated:
+            applies &= in_force(F.col("period"))
+        applies &= (only_if.isNull() | self.tags.row_has_any(only_if)) & ~self.tags.row_has_any(skip_if)
+        terms = constant_table(entries.sparkSession, rows, _TERM_COLUMNS)
+        return entries.join(F.broadcast(terms), applies, how).drop("term_measure_id", "only_if", "skip_if")
 
 
 def post(
@@ -93,9 +114,9 @@ def post(
     use_sponsored: bool = False,
     dated: bool = True,
 ) -> DataFrame:
-    """The postings of the detail: the columns of :func:`detail_entries` with ``line_code`` and ``treatment``."""
-    entries = detail_entries(detail, [term.measure for term in terms], per_row, use_sponsored)
-    return match_terms(entries, terms, dated=dated).withColumn("amount", signed_amount())
+    """The postings of the detail: its entries with ``line_code``, ``treatment`` and the signed ``amount``."""
+    formulas = Formulas(detail, terms)
+    return formulas.match(formulas.entries(per_row, use_sponsored), dated=dated).withColumn("amount", signed_amount())
 
 
 def in_force(period: Column) -> Column:

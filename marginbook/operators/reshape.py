@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from marginbook.functions.amounts import AMOUNT, money
-from marginbook.functions.literals import quoted, sql_text, text_array
+from marginbook.functions.literals import array_sql, quoted, sql_text
 from marginbook.functions.periods import index_of, period_at
 from marginbook.sources.chart import EACH_ROW
 from marginbook.sources.schema import exact_sql, require_measures
@@ -26,41 +26,45 @@ def to_long(
 ) -> DataFrame:
     """One entry per non-null measure of each row: the ``keep`` columns, ``measure`` and the exact ``amount``.
 
-    The measure ``EACH_ROW`` is 1 in every row. ``per_row`` may join, filter or extend the kept columns. It sees each
-    row once, while the measures ride along in arrays, which keeps the plan narrow enough for code generation.
+    ``measure_id`` is the measure's place in ``measures``, and the measure ``EACH_ROW`` is 1 in every row. ``per_row``
+    may join, filter or extend the kept columns. It sees each row once, while the measures ride along in arrays,
+    which keeps the plan narrow enough for code generation.
     """
-    stored = [name for name in measures if name != EACH_ROW]
-    require_measures(table.schema, stored)
+    require_measures(table.schema, [name for name in measures if name != EACH_ROW])
     fields = {field.name: field for field in table.schema}
-    values = {name: "1" if name == EACH_ROW else exact_sql(fields[name]) for name in measures}
-
-    # Most measures share one compact decimal type and are packed without a cast. The others wait in a second
-    # array of wide decimals, and hold a place at the end of the first.
-    decimals = Counter(fields[name].dataType for name in stored if isinstance(fields[name].dataType, DecimalType))
+    decimals = Counter(
+        fields[name].dataType for name in measures if name != EACH_ROW and isinstance(fields[name].dataType, DecimalType)
+    )
     usual_type = max(decimals, key=decimals.get, default=DecimalType(18, 0))
     amount_type = f"decimal(38,{max([6, *(kind.scale for kind in decimals)])})"
-    usual = [name for name in values if name in fields and fields[name].dataType == usual_type]
-    others = [name for name in values if name not in usual]
-    slots = [values[name] for name in usual] + [f"CAST(0 AS {usual_type.simpleString()})"] * len(others)
-    widened = [f"CAST({values[name]} AS {amount_type})" for name in others]
+
+    # Most measures share one compact decimal type and are packed without a cast. Each of the others holds its slot
+    # with a 0 and has its value in a second array of wide decimals.
+    slots, others, places = [], [], []
+    for name in measures:
+        is_usual = name != EACH_ROW and fields[name].dataType == usual_type
+        slots.append(quoted(name) if is_usual else f"CAST(0 AS {usual_type.simpleString()})")
+        places.append(-1 if is_usual else len(others))
+        if not is_usual:
+            others.append(f"CAST({'1' if name == EACH_ROW else exact_sql(fields[name])} AS {amount_type})")
 
     packed = table.select(
         *keep,
-        F.expr(f"array({', '.join(slots)})").alias("_slots"),
-        F.expr(f"array({', '.join(widened)})").alias("_others"),
+        F.expr(f"{array_sql(slots, usual_type.simpleString())} AS _slots"),
+        F.expr(f"{array_sql(others, amount_type)} AS _others"),
     )
-    if per_row:
-        packed = per_row(packed)
-    carried = [name for name in packed.columns if name not in ("_slots", "_others")]
-
-    # The outer form keeps Spark from adding a filter that would build the array a second time.
-    filled = packed.select(*carried, "_others", F.posexplode_outer("_slots").alias("_slot", "_value"))
-    slot, value = F.col("_slot"), F.col("_value")
-    amount = F.when(slot < len(usual), value.cast(amount_type)).otherwise(F.get("_others", slot - len(usual)))
+    place = f"get({array_sql(map(str, places), 'int')}, measure_id)"
     return (
-        filled.where(value.isNotNull())
-        .select(*carried, F.get(text_array(usual + others), slot).alias("measure"), amount.alias("amount"))
-        .where(F.col("amount").isNotNull())
+        (per_row(packed) if per_row else packed)
+        # The outer form keeps Spark from adding a filter that would build the array a second time.
+        .selectExpr("*", "posexplode_outer(_slots) AS (measure_id, _value)")
+        .where("_value IS NOT NULL")
+        .selectExpr(
+            "* EXCEPT (_slots, _others, _value)",
+            f"get({array_sql(map(sql_text, measures), 'string')}, measure_id) AS measure",
+            f"IF({place} < 0, CAST(_value AS {amount_type}), get(_others, {place})) AS amount",
+        )
+        .where("amount IS NOT NULL")
     )
 
 
@@ -72,7 +76,7 @@ def sum_long(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
 def control_totals(table: DataFrame, keys: Sequence[str], measures: Sequence[str], as_type: str = AMOUNT) -> DataFrame:
     """Per key, one column with the exact sum of each measure. A sum of nothing but nulls stays null."""
     require_measures(table.schema, measures)
-    sums = [f"CAST(sum({exact_sql(table.schema[name])}) AS {as_type}) AS {quoted(name)}" for name in measures]
+    sums = [f"sum(CAST({exact_sql(table.schema[name])} AS {as_type})) AS {quoted(name)}" for name in measures]
     return table.groupBy(*keys).agg(*map(F.expr, sums))
 
 

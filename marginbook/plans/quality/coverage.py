@@ -22,11 +22,11 @@ def chart_coverage_audit(
     """Per period, source and measure, the money that reaches no numbered line or more than one."""
     tables = Tables(spark, data_dir)
     terms = [term for term in tables.terms if "0" <= term.line_code[:1] <= "9"]
-    detail = scan_periods(tables.detail, first_period, last_period)
+    formulas = ledger.Formulas(scan_periods(tables.detail, first_period, last_period), terms)
 
     # Rows with the same period and tags meet the same terms, so they are summed before the terms are counted.
-    alike = sum_long(ledger.detail_entries(detail, [term.measure for term in terms]), ["period", "source", "tags"])
-    counted = ledger.match_terms(alike, terms, "left").groupBy(*alike.columns).agg(F.count("line_code").alias("uses"))
+    alike = sum_long(formulas.entries(), ["period", "source", *formulas.tags.columns, "measure_id"])
+    counted = formulas.match(alike, "left").groupBy(*alike.columns).agg(F.count("line_code").alias("uses"))
     uses = F.col("uses")
     return (
         counted.groupBy("period", "source", "measure")
@@ -44,9 +44,10 @@ def processing_revenue_routes(
 ) -> DataFrame:
     """The lines that each product's revenue is booked to per year; ``UNROUTED`` where it reaches none."""
     tables = Tables(spark, data_dir)
-    entries = ledger.detail_entries(scan_periods(tables.detail, first_period, last_period), BASKET)
+    routes = [term for term in tables.terms if term.measure in BASKET]
+    formulas = ledger.Formulas(scan_periods(tables.detail, first_period, last_period), routes, BASKET)
     return (
-        ledger.match_terms(entries.where(F.col("amount") != 0), tables.terms, "left")
+        formulas.match(formulas.entries().where(F.col("amount") != 0), "left")
         .fillna("UNROUTED", ["line_code"])
         .groupBy(year_of(F.col("period")).alias("year"), "product_key", "line_code")
         .agg(F.count("*").alias("bookings"), total(ledger.signed_amount()).alias("amount"))

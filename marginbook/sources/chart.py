@@ -1,11 +1,9 @@
 """The chart of accounts: a few hundred lines, and the terms that feed them from the detail's measures."""
 
 from collections.abc import Iterable, Sequence
-from dataclasses import astuple, dataclass
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
-
-from marginbook.sources.constants import constant_table
+from pyspark.sql import DataFrame, Row
 
 # The chart is configuration: jobs plan with it and broadcast it, so its size is checked when it is read.
 MAX_CHART_ROWS = 20_000
@@ -60,12 +58,6 @@ class Term:
     treatment: str = PLAIN
 
 
-_TERM_COLUMNS = (
-    "line_code string, measure string, coefficient int, first_period int, last_period int, "
-    "only_if array<string>, skip_if array<string>, treatment string"
-)
-
-
 def is_under(code: str, headings: Iterable[str]) -> bool:
     """Whether a line is one of the headings or lies below one: 1.1.10 is under 1.1, but not under 1.1.1."""
     return any(code == heading or code.startswith(heading + ".") for heading in headings)
@@ -76,11 +68,6 @@ def terms_under(terms: Iterable[Term], headings: Sequence[str]) -> list[Term]:
     return [term for term in terms if is_under(term.line_code, headings)]
 
 
-def terms_table(spark: SparkSession, terms: Iterable[Term]) -> DataFrame:
-    """The terms as a DataFrame."""
-    return constant_table(spark, map(astuple, terms), _TERM_COLUMNS)
-
-
 def load_lines(table: DataFrame) -> list[Line]:
     """The lines of an ``account_lines`` table."""
     return [Line(row.line_code, row.label, row.kind, row.hidden) for row in _chart_rows(table)]

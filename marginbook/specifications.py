@@ -13,5 +13,9 @@ def specification(job: Callable) -> str | None:
     statement = files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
     if not statement.is_file():
         return None
-    definitions = (files("marginbook.plans") / "sql" / "shared_definitions.sql").read_text()
-    return f"{definitions}SELECT * FROM (\n{statement.read_text()})"
+    return f"{shared_definitions()}SELECT * FROM (\n{statement.read_text()})"
+
+
+def shared_definitions() -> str:
+    """The WITH clause that defines the cleaned detail, its postings and the paired terminal sums."""
+    return (files("marginbook.plans") / "sql" / "shared_definitions.sql").read_text()

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from marginbook.sources.layout import REQUIRED_COLUMNS
+from marginbook.specifications import shared_definitions
 
 
 def run_sql(data_dir: str | Path, sql: str) -> pa.Table:
@@ -22,6 +23,11 @@ def run_sql(data_dir: str | Path, sql: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def defined_rows(data_dir: str | Path, sql: str) -> list[tuple]:
+    """The rows of a query over the definitions that the specifications share."""
+    return rows_of(run_sql(data_dir, shared_definitions() + sql))
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples, with timestamps in UTC without a zone."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
