@@ -19,6 +19,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, then save or show its result."""
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger("marginbook").setLevel(logging.INFO)
     result = run_job(build_session(arguments.master), arguments)
     if arguments.save:
         result.write.save(arguments.save, arguments.format, **FORMAT_OPTIONS[arguments.format])

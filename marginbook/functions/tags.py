@@ -69,7 +69,8 @@ class TagBits:
 def _row_word(bits: dict[str, int]) -> Column:
     found = [F.when(holds, bits[tag]) for tag, holds in row_classes().items() if tag in bits]
     for name, value in row_attributes().items():
-        pairs = [f"{sql_text(tag.partition(':')[2])}, {bit}L" for tag, bit in bits.items() if tag.startswith(f"{name}:")]
+        prefix = f"{name}:"
+        pairs = [f"{sql_text(tag.removeprefix(prefix))}, {bit}L" for tag, bit in bits.items() if tag.startswith(prefix)]
         if pairs:
             found.append(F.expr(f"map({', '.join(pairs)})")[value])
     return sum((F.coalesce(bit, F.lit(0)) for bit in found), F.lit(0).cast("bigint"))

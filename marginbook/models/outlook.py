@@ -19,8 +19,10 @@ _FORECAST_TRAINING_MONTHS = 24
 _LOOKBACK = 12
 _LARGEST_LOG_CHANGE = 3.0
 
+LATEST_TESTABLE_PERIOD = add_months(CURRENT_PERIOD, -_CHURN_MONTHS)
 
-def merchant_churn_scores(spark: SparkSession, data_dir: str, period: int = add_months(CURRENT_PERIOD, -3)) -> DataFrame:
+
+def merchant_churn_scores(spark: SparkSession, data_dir: str, period: int = LATEST_TESTABLE_PERIOD) -> DataFrame:
     """For each merchant trading in the period, the risk that it trades in none of the next three months.
 
     A logistic regression learns from the twelve latest months whose outcome was known by then: how transactions fell
@@ -45,9 +47,11 @@ def merchant_churn_scores(spark: SparkSession, data_dir: str, period: int = add_
     churn_rate = examples.agg(F.avg(churned.cast("double"))).first()[0] or 0.0
     score = F.lit(churn_rate)
     if 0 < churn_rate < 1:
-        log_odds = fit_linear(LogisticRegression(regParam=0.001, maxIter=15), examples, features, churned.cast("double"))
+        estimator = LogisticRegression(regParam=0.001, maxIter=15)
+        log_odds = fit_linear(estimator, examples, features, churned.cast("double"))
         score = 1 / (1 + F.exp(-log_odds))
-    return seen_from(histories, period, period, _LOOKBACK).select("merchant", churned.alias("churned"), score.alias("score"))
+    trading = seen_from(histories, period, period, _LOOKBACK)
+    return trading.select("merchant", churned.alias("churned"), score.alias("score"))
 
 
 def volume_forecast(spark: SparkSession, data_dir: str, period: int = CURRENT_PERIOD) -> DataFrame:

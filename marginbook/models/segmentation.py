@@ -45,12 +45,14 @@ def segment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     merchants = checkpoint(traits.join(labels, "merchant", "left").withColumn("role", role))
 
     is_training = F.col("role") == "TRAIN"
-    segments = [row[0] for row in merchants.where(is_training).select(known).distinct().orderBy(known).take(MAX_SEGMENTS + 1)]
+    seen = merchants.where(is_training).select(known).distinct().orderBy(known)
+    segments = [row.known_segment for row in seen.take(MAX_SEGMENTS + 1)]
     if len(segments) > MAX_SEGMENTS:
         raise ValueError(f"the dimension has more than {MAX_SEGMENTS} different segments")
     names = text_array(segments)
     if len(segments) > 1:
-        hashed = FeatureHasher(inputCols=traits.columns[1:], outputCol="features", numFeatures=1024).transform(merchants)
+        hasher = FeatureHasher(inputCols=traits.columns[1:], outputCol="features", numFeatures=1024)
+        hashed = hasher.transform(merchants)
         examples = hashed.where(is_training).select("features", (F.array_position(names, known) - 1).alias("label"))
         predicted = LogisticRegression(regParam=0.01, maxIter=25).fit(examples).transform(hashed)
     else:

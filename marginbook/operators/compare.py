@@ -47,14 +47,20 @@ def stack_sides(left: DataFrame, right: DataFrame, keys: Sequence[str], measures
 
 
 def align_sides(
-    entries: DataFrame, keys: Sequence[str], null_safe: bool = False, only_if: Column | None = None
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    measures: Sequence[str],
+    null_safe: bool = False,
+    only_if: Column | None = None,
 ) -> DataFrame:
-    """Pair the sums of stacked entries, which must include ``EACH_ROW``, per key and measure.
+    """Pair both sides' sums per key and measure wherever either has a value, and their row counts as ``EACH_ROW``.
 
-    Gives ``left_value``, ``right_value``, ``difference``, ``in_left`` and ``in_right`` wherever either side has a
-    value. A side without the key shows null and counts 0. Unless ``null_safe``, a key with a null in it never matches,
-    and appears once per side. ``only_if`` selects pairs by their difference before the second, smaller shuffle.
+    Gives ``left_value``, ``right_value``, ``difference``, ``in_left`` and ``in_right``. A side without the key shows
+    null and counts 0. Unless ``null_safe``, a key with a null in it never matches, and appears once per side.
+    ``only_if`` selects pairs by their difference before the second, smaller shuffle.
     """
+    entries = stack_sides(left, right, keys, [*measures, EACH_ROW])
     is_left, amount = F.col("is_left"), F.col("amount")
     apart = F.lit(False) if null_safe else any_null(keys) & is_left
     sums = (
@@ -89,8 +95,7 @@ def reconcile(
     null_safe: bool = False,
 ) -> DataFrame:
     """The *breaks*: the rows of :func:`align_sides` whose sums differ by more than the tolerance."""
-    entries = stack_sides(left, right, keys, [*measures, EACH_ROW])
-    return align_sides(entries, keys, null_safe, exceeds(tolerance)).where(F.col("measure") != EACH_ROW)
+    return align_sides(left, right, keys, measures, null_safe, exceeds(tolerance)).where(F.col("measure") != EACH_ROW)
 
 
 def net_differences(left: DataFrame, right: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:

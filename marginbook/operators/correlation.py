@@ -30,22 +30,19 @@ def correlations(sums: DataFrame, key: str, min_filled: int) -> DataFrame:
         if measure != EACH_ROW and count >= min_filled and (varies or count < observations)
     }
     slots = F.broadcast(constant_table(sums.sparkSession, enumerate(means), "slot int, measure string"))
-    vectors = (
-        filled.join(slots, "measure")
-        .groupBy(key)
-        .agg(F.collect_list(F.struct("slot", amount.cast("double").alias("value"))).alias("entries"))
-    )
-    everyone = filled.where(F.col("measure") == EACH_ROW).select(key).join(vectors, key, "left")
+    entry = F.when(F.col("slot").isNotNull(), F.struct("slot", amount.cast("double").alias("value")))
+    vectors = filled.join(slots, "measure", "left").groupBy(key).agg(F.collect_list(entry).alias("entries"))
 
     moments = checkpoint(
-        _co_moments(everyone.select("entries"), list(means.values()))
+        _co_moments(vectors.select("entries"), list(means.values()))
         .groupBy("a", "b")
         .agg(F.sum("product").alias("product"), F.sum("shared").alias("shared"))
     )
-    spreads = moments.where(F.col("a") == F.col("b")).join(slots, F.col("a") == F.col("slot"))
+    diagonal = moments.where(F.col("a") == F.col("b")).join(slots, F.col("a") == F.col("slot"))
+    spreads = diagonal.select("slot", "measure", F.sqrt("product"))
     pairs = moments.where(F.col("a") < F.col("b"))
     for end in "ab":
-        pairs = pairs.join(spreads.select("slot", "measure", F.sqrt("product")).toDF(end, f"measure_{end}", f"spread_{end}"), end)
+        pairs = pairs.join(spreads.toDF(end, f"measure_{end}", f"spread_{end}"), end)
     correlation = F.try_divide("product", F.col("spread_a") * F.col("spread_b"))
     bounded = F.when(F.abs(correlation) > 1, F.signum(correlation)).otherwise(correlation)
     return pairs.select("measure_a", "measure_b", bounded.alias("correlation"), "shared")

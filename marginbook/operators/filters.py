@@ -31,12 +31,13 @@ def scan_periods(
         raise ValueError(f"the period range starts at {first}, after its end {last}")
     period = F.col(column)
     as_text = isinstance(table.schema[column].dataType, StringType)
+    low, high = (f"{end:06d}" if as_text and end is not None else end for end in (first, last))
     inside = read_period(period).isNotNull() if as_text else period.isNotNull()
-    if first is not None:
-        inside &= period >= (f"{first:06d}" if as_text else first)
-    if last is not None:
-        inside &= period <= (f"{last:06d}" if as_text else last)
-    return table.where(inside)
+    if low is not None:
+        inside &= period >= low
+    if high is not None:
+        inside &= period <= high
+    return table.where(period == low if low == high else inside)
 
 
 def scan_months(table: DataFrame, first: int, last: int) -> DataFrame:

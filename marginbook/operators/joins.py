@@ -45,13 +45,15 @@ def broadcast_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> D
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], census: DataFrame | None = None) -> DataFrame:
-    """The join for a lookup of any size. Crowded keys are counted in ``census``, by default the rows themselves.
+    """The join for a lookup of any size. A ``census`` of keys with a ``count`` spares counting them in the rows.
 
     A crowded key's lookup row is copied once per salt. A row's salt comes from its input partition, which splits even
     identical rows and is the same when a lost task runs again.
     """
-    salts = F.ceil(F.count("*") / _setting(rows, ROWS_PER_SALT)).cast("int")
-    counted = (rows if census is None else census).groupBy(*keys).agg(salts.alias("_salts"))
+    if census is None:
+        census = rows.select(*keys, F.lit(1).alias("count"))
+    salts = F.ceil(F.sum("count") / _setting(rows, ROWS_PER_SALT)).cast("int")
+    counted = census.groupBy(*keys).agg(salts.alias("_salts"))
     crowded = counted.where(F.col("_salts") > 1).orderBy(F.desc("_salts"), *keys).limit(_SALTED_KEYS)
 
     salt_count = F.coalesce("_salts", F.lit(1))

@@ -6,6 +6,7 @@ rows of the chart, so this one join carries out every formula, and a new rule ne
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 from fractions import Fraction
 from functools import reduce
 from operator import or_
@@ -48,9 +49,17 @@ def plain_terms(*measures: str) -> list[Term]:
     return [Term(plain_line(measure), measure) for measure in measures]
 
 
-def margin_terms(terms: Sequence[Term], *measures: str) -> list[Term]:
-    """The terms behind the margins, a count of rows so that no group goes missing, and any plain measures."""
-    return chart.terms_under(terms, chart.MARGIN_LINES) + plain_terms(EACH_ROW, *measures)
+def margin_terms(terms: Sequence[Term], *measures: str, by_line: bool = False) -> list[Term]:
+    """The terms behind the margins, a count of rows so that no group goes missing, and any plain measures.
+
+    Unless ``by_line``, they post straight to their eight headings, which leaves far fewer groups to sum.
+    """
+    chosen = [
+        term if by_line else replace(term, line_code=heading)
+        for heading in chart.MARGIN_LINES
+        for term in chart.terms_under(terms, [heading])
+    ]
+    return chosen + plain_terms(EACH_ROW, *measures)
 
 
 def cash_basis(terms: Sequence[Term]) -> list[Term]:

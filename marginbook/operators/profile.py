@@ -14,6 +14,7 @@ from marginbook.operators.filters import drop_immaterial, filter_merchants, filt
 from marginbook.operators.joins import null_safe_join
 from marginbook.operators.reshape import sum_long, to_long
 from marginbook.sources.constants import constant_table
+from marginbook.sources.schema import measure_facts
 
 PROFILE_KEYS = ("period", "merchant")
 
@@ -78,13 +79,8 @@ def estimate_profile_size(table: DataFrame, measures: Sequence[str], options: Pr
 
 
 def describe_measures(table: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """Name, position among all columns from 1, and type of each of the measures."""
-    wanted = set(measures)
-    facts = [
-        (field.name, ordinal, field.dataType.simpleString())
-        for ordinal, field in enumerate(table.schema, start=1)
-        if field.name in wanted
-    ]
+    """The ``ordinal`` and ``data_type`` of each ``measure``, as a table."""
+    facts = measure_facts(table.schema, measures)
     return constant_table(table.sparkSession, facts, "measure string, ordinal int, data_type string")
 
 
@@ -106,7 +102,8 @@ def unpaired_names(profiles: Mapping[str, DataFrame], prefix: str, renames: Mapp
     Names are compared in lower case, without the prefix, and after the renames.
     """
     first, second = (rows.select(F.lit(side).alias("side"), "measure", "amount") for side, rows in profiles.items())
-    columns = first.union(second).groupBy("side", "measure").agg(F.count("*").alias("rows"), F.sum("amount").alias("sum"))
+    by_column = first.union(second).groupBy("side", "measure")
+    columns = by_column.agg(F.count("*").alias("rows"), F.sum("amount").alias("sum"))
     lowered = F.lower("measure")
     bare = F.when(lowered.startswith(prefix), F.substr(lowered, F.lit(len(prefix) + 1))).otherwise(lowered)
     return (

@@ -9,7 +9,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marginbook.operators.joins import null_safe_join
 from marginbook.sources.workspace import checkpoint
 
 
@@ -22,28 +21,37 @@ def running_totals(
     """
     # Range boundaries come from sampling, so the blocks are fixed before they are read twice.
     blocks = checkpoint(rows.repartitionByRange(*keys, *order).withColumn("_block", F.spark_partition_id()))
+    blocks = blocks.withColumns({f"_{name}": value for name, value in values.items()})
     block_keys = [*keys, "_block"]
 
-    # The constant gives an ungrouped ranking a partition too; it holds one row per block.
+    # An ungrouped ranking is one group. This window holds one row per block.
     group = Window.partitionBy(*keys or [F.col("_block") < 0])
     earlier_blocks = group.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
+    headers = (
         blocks.groupBy(*block_keys)
-        .agg(*[F.sum(value).alias(f"_sum_{name}") for name, value in values.items()])
+        .agg(*[F.sum(f"_{name}").alias(f"_{name}") for name in values])
         .select(
             *block_keys,
-            *[F.sum(f"_sum_{name}").over(earlier_blocks).alias(f"_before_{name}") for name in values],
-            *[F.sum(f"_sum_{name}").over(group).alias(f"total_{name}") for name in values],
+            F.lit(True).alias("_header"),
+            *[F.sum(f"_{name}").over(earlier_blocks).alias(f"_before_{name}") for name in values],
+            *[F.sum(f"_{name}").over(group).alias(f"_total_{name}") for name in values],
         )
     )
 
-    so_far = Window.partitionBy(*block_keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = {
-        f"running_{name}": F.coalesce(f"_before_{name}", F.lit(0)) + F.sum(value).over(so_far)
-        for name, value in values.items()
-    }
-    helpers = ["_block", *(f"_before_{name}" for name in values)]
-    return null_safe_join(blocks, offsets, block_keys, "left").withColumns(running).drop(*helpers)
+    # A header row in front of each block carries in what lies before it, which saves a join.
+    so_far = (
+        Window.partitionBy(*block_keys)
+        .orderBy(F.desc("_header"), *order)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    sums = {f"running_{name}": F.coalesce(f"_{name}", f"_before_{name}") for name in values}
+    sums |= {f"total_{name}": F.col(f"_total_{name}") for name in values}
+    return (
+        blocks.unionByName(headers, allowMissingColumns=True)
+        .withColumns({name: F.sum(value).over(so_far) for name, value in sums.items()})
+        .where(F.col("_header").isNull())
+        .select(*rows.columns, *sums)
+    )
 
 
 def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, percents: Sequence[int]) -> DataFrame:

@@ -32,9 +32,8 @@ def to_long(
     """
     require_measures(table.schema, [name for name in measures if name != EACH_ROW])
     fields = {field.name: field for field in table.schema}
-    decimals = Counter(
-        fields[name].dataType for name in measures if name != EACH_ROW and isinstance(fields[name].dataType, DecimalType)
-    )
+    types = [fields[name].dataType for name in measures if name != EACH_ROW]
+    decimals = Counter(kind for kind in types if isinstance(kind, DecimalType))
     usual_type = max(decimals, key=decimals.get, default=DecimalType(18, 0))
     amount_type = f"decimal(38,{max([6, *(kind.scale for kind in decimals)])})"
 
@@ -58,16 +57,23 @@ def to_long(
         (per_row(packed) if per_row else packed)
         # The outer form keeps Spark from adding a filter that would build the array a second time.
         .selectExpr("*", "posexplode_outer(_slots) AS (measure_id, _value)")
-        .where("_value IS NOT NULL")
+        .where(f"_value IS NOT NULL AND ({place} < 0 OR get(_others, {place}) IS NOT NULL)")
         .selectExpr(
             "* EXCEPT (_slots, _others, _value)",
             f"get({array_sql(map(sql_text, measures), 'string')}, measure_id) AS measure",
             f"IF({place} < 0, CAST(_value AS {amount_type}), get(_others, {place})) AS amount",
         )
-        .where("amount IS NOT NULL")
     )
 
 
+def with_folded(table: DataFrame, columns: Sequence[str], step: Step) -> DataFrame:
+    """Apply a step while the given columns are folded into one, which joins and shuffles copy as a block."""
+    folded = set(columns)
+    others = [name for name in table.columns if name not in folded]
+    narrow = table.selectExpr(*map(quoted, others), f"struct({', '.join(map(quoted, columns))}) AS _folded")
+    return step(narrow).selectExpr("* EXCEPT (_folded)", "_folded.*")
+
+
 def sum_long(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The sum of long entries per key and measure."""
     return entries.groupBy(*keys, "measure").agg(F.sum("amount").alias("amount"))

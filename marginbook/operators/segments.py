@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from marginbook.business import NO_GROUP, OWN_REGISTER, SUB, SUB_SEGMENT
 from marginbook.functions.codes import safe_key, sponsored_key
-from marginbook.operators.joins import broadcast_join, fits_broadcast, salted_join
+from marginbook.operators.joins import fits_broadcast, salted_join
 from marginbook.sources.workspace import checkpoint
 
 _PARTY = ("merchant", "tax_number")
@@ -19,6 +19,11 @@ def with_parties(detail: DataFrame, use_sponsored: bool = False) -> DataFrame:
     return detail.withColumns({"merchant": sponsored_key(use_sponsored), "tax_number": safe_key("tax_id")})
 
 
+def count_parties(rows: DataFrame) -> DataFrame:
+    """The distinct pairs of merchant and tax number, with the ``count`` of their rows."""
+    return checkpoint(rows.groupBy(*_PARTY).count())
+
+
 def own_register(dimension: DataFrame) -> DataFrame:
     """The dimension rows that classify merchants."""
     return dimension.where(F.col("source_flag") == OWN_REGISTER)
@@ -43,12 +48,12 @@ def classify(
     dimension: DataFrame,
     default_segment: str | None = None,
     ignored_tax_numbers: Sequence[int] = (),
-    census: DataFrame | None = None,
+    sample: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``segment`` and ``economic_group`` to rows that have their parties. Every row stays, once.
 
     Both lookup results stay visible as ``code_segment``, ``tax_segment``, ``code_group`` and ``tax_group``.
-    A stream needs a ``census``: static rows like its own, in which the crowded parties can be counted.
+    A stream needs a ``sample``: static rows like its own, in which the crowded parties can be counted.
     """
     by_code = dedupe_dimension(dimension, "merchant_code").toDF("merchant", "code_segment", "code_group")
     by_tax = dedupe_dimension(dimension, "tax_id").toDF("tax_number", "tax_segment", "tax_group")
@@ -59,13 +64,14 @@ def classify(
         return join(join(parties, by_code, ["merchant"]), by_tax, ["tax_number"])
 
     if fits_broadcast(own_register(dimension).select("segment", "economic_group")):
-        found = look_up(rows, broadcast_join)
+        found = look_up(rows, lambda left, lookup, key: left.join(F.broadcast(lookup), key, "left"))
     elif rows.isStreaming:
-        found = look_up(rows, partial(salted_join, census=census))
+        found = look_up(rows, partial(salted_join, census=count_parties(sample)))
     else:
         # Resolving the distinct parties first means that the wide rows are shuffled once instead of twice.
-        parties = checkpoint(rows.select(*_PARTY).distinct())
-        found = salted_join(rows, look_up(parties, partial(salted_join, census=parties)), _PARTY)
+        parties = count_parties(rows)
+        resolved = look_up(parties.drop("count"), partial(salted_join, census=parties))
+        found = salted_join(rows, resolved, _PARTY, census=parties)
     return found.withColumns({"segment": assign_segment(default_segment), "economic_group": assign_group()})
 
 

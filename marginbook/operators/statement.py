@@ -127,7 +127,9 @@ def wide_statement(
 ) -> DataFrame:
     """One sorted row per statement key that has detail rows. A column is a line or the name of a derived figure."""
     lines = statement_lines(detail, dimension, [*terms, *ledger.plain_terms(EACH_ROW)], options)
-    by_key = ledger.rollup_accounts(lines, options.keys).groupBy(*options.keys)
+
+    # One shuffle by key range serves the subtotals, the gathering of each row and the final order.
+    by_key = ledger.rollup_accounts(lines.repartitionByRange(*options.keys), options.keys).groupBy(*options.keys)
     rows = order_report(by_key.agg(gathered("line_code", "amount").alias("lines")), options.keys)
     if not all(isinstance(column, Line) for column in columns):
         rows = sign_indicators(margins_ex_affiliation(_with_results(rows)))

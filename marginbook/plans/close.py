@@ -1,5 +1,6 @@
 """The month-end close: the month's five standard outputs from one restartable entry point."""
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,12 +8,14 @@ from pyspark.sql import functions as F
 
 from marginbook.business import CURRENT_PERIOD
 from marginbook.functions.amounts import total
+from marginbook.operators.conform import pair_systems
 from marginbook.operators.filters import scan_periods
 from marginbook.operators.profile import ProfileOptions, profile
 from marginbook.operators.statement import StatementOptions
 from marginbook.plans.migration.reconciliation import reconcile_merchants
 from marginbook.plans.pnl.statements import FEE_SUMMARY, scheme_fee_summary, segment_pnl
 from marginbook.plans.quality.products import orphan_products
+from marginbook.sources import layout
 from marginbook.sources.publishing import PublishedTable, export_result
 from marginbook.sources.schema import find_measures
 from marginbook.sources.tables import Tables
@@ -21,10 +24,9 @@ from marginbook.sources.workspace import output_folder
 
 @dataclass(frozen=True)
 class Output:
-    """One output of the close, and the SQL expression whose sum is its control total."""
+    """One output of the close: how to compute it, and the SQL expression whose sum is its control total."""
 
-    job: str
-    rows: DataFrame
+    compute: Callable[[], DataFrame]
     control: str
 
 
@@ -36,32 +38,39 @@ def month_end_close(
     Each becomes a period of the table ``<output_dir>/<job>`` and is then recorded under ``control``. A restart skips
     the recorded jobs and redoes the others. Differences and orphan products are findings and don't stop the close.
     """
-    outputs = planned_outputs(spark, data_dir, period)
+    tables = Tables(spark, data_dir)
+    check_inputs(tables)
     folder = output_folder(spark, output_dir, "close")
     control = PublishedTable(spark, f"{folder}/control/{period}", "job")
-    for output in outputs:
+    for job, output in _outputs(tables, period).items():
         finished = control.progress().get("finished", [])
-        if output.job in finished:
+        if job in finished:
             continue
-        stored = export_result(output.rows.withColumn("period", F.lit(period)), f"{folder}/{output.job}", [period])
+        stored = export_result(output.compute().withColumn("period", F.lit(period)), f"{folder}/{job}", [period])
         record = scan_periods(stored, period, period).agg(
-            F.lit(output.job).alias("job"),
+            F.lit(job).alias("job"),
             F.lit(period).alias("period"),
             F.count("*").alias("output_rows"),
             total(F.expr(output.control)).alias("control_total"),
         )
-        control.replace_partitions(record, progress={"finished": [*finished, output.job]})
+        control.replace_partitions(record, progress={"finished": [*finished, job]})
     return control.read()
 
 
-def planned_outputs(spark: SparkSession, data_dir: str, period: int) -> list[Output]:
-    """The outputs as plans. Planning opens and checks every input, so a bad schema fails before anything is written."""
-    detail = Tables(spark, data_dir).detail
+def check_inputs(tables: Tables) -> None:
+    """Fail unless every table has the columns that the close needs and the terminal measures can be paired."""
+    opened = {name: tables.read(name) for name in layout.REQUIRED_COLUMNS}
+    pair_systems(opened[layout.LEGACY], opened[layout.MIGRATED])
+
+
+def _outputs(tables: Tables, period: int) -> dict[str, Output]:
+    place, detail = (tables.spark, tables.data_dir), tables.detail
     fee_options = replace(FEE_SUMMARY, first_period=period, last_period=period)
-    return [
-        Output("segment_pnl", segment_pnl(spark, data_dir, StatementOptions(period, period)), "direct_margin"),
-        Output("scheme_fee_summary", scheme_fee_summary(spark, data_dir, fee_options), "acquiring_fees + push_fees"),
-        Output("profile_all_measures", profile(detail, find_measures(detail.schema), ProfileOptions(period)), "amount"),
-        Output("reconcile_merchants", reconcile_merchants(spark, data_dir, period), "abs(difference)"),
-        Output("orphan_products", orphan_products(spark, data_dir, period), "detail_rows"),
-    ]
+    measures = find_measures(detail.schema)
+    return {
+        "segment_pnl": Output(lambda: segment_pnl(*place, StatementOptions(period, period)), "direct_margin"),
+        "scheme_fee_summary": Output(lambda: scheme_fee_summary(*place, fee_options), "acquiring_fees + push_fees"),
+        "profile_all_measures": Output(lambda: profile(detail, measures, ProfileOptions(period)), "amount"),
+        "reconcile_merchants": Output(lambda: reconcile_merchants(*place, period), "abs(difference)"),
+        "orphan_products": Output(lambda: orphan_products(*place, period), "detail_rows"),
+    }

@@ -66,7 +66,7 @@ def vintage_cohorts(
 def merchant_activity_flow(
     spark: SparkSession, data_dir: str, first_period: int = HISTORY_START, last_period: int = CURRENT_PERIOD
 ) -> DataFrame:
-    """For each month after the first: the merchants that trade, split into new, retained and returning, and the lost."""
+    """For each month after the first: the trading merchants, split into new, retained and returning, and the lost."""
     month = F.col("month")
     trading = (
         scan_months(Tables(spark, data_dir).detail, first_period, last_period)
@@ -92,6 +92,6 @@ def merchant_activity_flow(
 
 
 def _merchant_months(tables: Tables, first: int, last: int, **extra: Column) -> DataFrame:
-    postings = ledger.post(scan_months(tables.detail, first, last), ledger.margin_terms(tables.terms))
+    postings = ledger.post(scan_months(tables.detail, first, last), ledger.margin_terms(tables.terms, by_line=True))
     months = ledger.direct_margins(postings.where(F.col("merchant").isNotNull()), ["merchant", "period"], **extra)
     return months.withColumn("month", month_index(F.col("period")))

@@ -67,7 +67,7 @@ def top_bottom_merchants(
 def profit_concentration(
     spark: SparkSession, data_dir: str, first_period: int = TRAILING_YEAR_START, last_period: int = CURRENT_PERIOD
 ) -> DataFrame:
-    """All merchants ranked by direct margin, with decile and running total: how few earn it, how much the tail loses."""
+    """All merchants ranked by direct margin, with decile and running total: who earns it and what the tail loses."""
     tables = Tables(spark, data_dir)
     postings = ledger.post(scan_periods(tables.detail, first_period, last_period), ledger.margin_terms(tables.terms))
     merchants = ledger.direct_margins(postings.where(F.col("merchant").isNotNull()), ["merchant"])
@@ -93,7 +93,9 @@ def group_loss_makers(spark: SparkSession, data_dir: str, period: int = CURRENT_
 
     margin = F.col("direct_margin")
     groups = members.groupBy("economic_group").agg(
-        F.count("*").alias("group_members"), total(margin).alias("group_margin"), total(margin, margin < 0).alias("losses")
+        F.count("*").alias("group_members"),
+        total(margin).alias("group_margin"),
+        total(margin, margin < 0).alias("losses"),
     )
     return lookup_join(members.where(margin < 0), groups, ["economic_group"]).select(
         *members.columns,

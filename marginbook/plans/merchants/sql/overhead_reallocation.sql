@@ -15,5 +15,6 @@ ranked AS (
         abs(pool) - sum(cents) OVER (PARTITION BY segment) AS spare
     FROM shares
 )
-SELECT segment, merchant, volume, booked, (sign(pool) * (cents + (place <= spare)::INT))::DECIMAL(38, 0) * 0.01 AS allocated
+SELECT segment, merchant, volume, booked,
+    (sign(pool) * (cents + (place <= spare)::INT))::DECIMAL(38, 0) * 0.01 AS allocated
 FROM ranked

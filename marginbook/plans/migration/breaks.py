@@ -17,13 +17,11 @@ from marginbook.operators.conform import MERCHANT_KEYS
 from marginbook.operators.ranking import with_runs
 from marginbook.operators.reshape import gathered
 from marginbook.plans.migration.reconciliation import read_systems
-from marginbook.sources.chart import EACH_ROW
 
 
 def reconcile_scorecard(spark: SparkSession, data_dir: str, tolerance: Decimal = TOLERANCE) -> DataFrame:
     """For every month and measure: both systems' totals, and the breaks by kind and size."""
     systems = read_systems(spark, data_dir)
-    entries = compare.stack_sides(systems.left, systems.right, MERCHANT_KEYS, [*systems.measures, EACH_ROW])
     is_break, in_left, in_right = compare.exceeds(tolerance), F.col("in_left"), F.col("in_right")
     scores = {
         "left_total": total("left_value"),
@@ -35,7 +33,7 @@ def reconcile_scorecard(spark: SparkSession, data_dir: str, tolerance: Decimal =
         "absolute_difference": total(F.abs("difference"), is_break),
     }
     periods = (
-        compare.align_sides(entries, MERCHANT_KEYS)
+        compare.align_sides(systems.left, systems.right, MERCHANT_KEYS, systems.measures)
         .groupBy("period", "measure")
         .agg(F.struct(*[score.alias(name) for name, score in scores.items()]).alias("score"))
         .groupBy("period")
@@ -77,7 +75,8 @@ def reconcile_break_aging(
 ) -> DataFrame:
     """Each of the month's breaks, with the run of consecutive months in which it has been open."""
     month = F.col("period")
-    systems = read_systems(spark, data_dir).where(~compare.any_null(MERCHANT_KEYS) & is_month(month) & (month <= period))
+    comparable = ~compare.any_null(MERCHANT_KEYS) & is_month(month) & (month <= period)
+    systems = read_systems(spark, data_dir).where(comparable)
     differences = compare.net_differences(systems.left, systems.right, MERCHANT_KEYS, systems.paired)
     series = ["source", "merchant", "measure"]
     breaks = differences.where(compare.exceeds(tolerance)).withColumn("month", month_index(month))
@@ -112,7 +111,8 @@ def reconcile_offsetting_measures(spark: SparkSession, data_dir: str, tolerance:
         .agg(F.count("*").alias("offsets"), F.sum("size").alias("moved"))
     )
     pairs = patterns.withColumn("short", F.explode("short")).withColumn("over", F.explode("over"))
-    return pairs.groupBy(F.least("short", "over").alias("measure_a"), F.greatest("short", "over").alias("measure_b")).agg(
+    in_order = F.least("short", "over").alias("measure_a"), F.greatest("short", "over").alias("measure_b")
+    return pairs.groupBy(*in_order).agg(
         F.sum("offsets").alias("offsets"),
         F.count_distinct("merchant").alias("merchants"),
         total("moved").alias("moved_amount"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from marginbook.functions.amounts import AMOUNT, CENTS, array_total
 from marginbook.functions.literals import quoted
 from marginbook.operators import compare
-from marginbook.operators.conform import MERCHANT_KEYS, conform_legacy, legacy_keys, migrated_keys
+from marginbook.operators.conform import MERCHANT_KEYS, TERMINAL_KEYS, conform_legacy, legacy_keys, migrated_keys
 from marginbook.operators.reshape import sum_long, to_long
 from marginbook.sources import layout
 from marginbook.sources.chart import EACH_ROW
@@ -28,7 +28,7 @@ def conform_legacy_terminals(spark: SparkSession, data_dir: str, output_dir: str
     require_measures(legacy.schema, layout.PAIRED_MEASURES + layout.LEGACY_ONLY)
     values = dict.fromkeys(layout.MIGRATED_ONLY, "0") | {field.name: exact_sql(field) for field in legacy.schema}
     measures = {quoted(layout.MIGRATED_PREFIX + name): values[name] for name in layout.TERMINAL_MEASURES}
-    keys = {"lake_period": "period", "lake_source": "source", "lake_merchant_code": "merchant", "lake_terminal": "terminal"}
+    keys = {field.name: key for field, key in zip(layout.REQUIRED_COLUMNS[layout.MIGRATED], TERMINAL_KEYS, strict=True)}
 
     stored = PublishedTable(spark, output_folder(spark, output_dir, "conformed_terminals"), "lake_period")
     stored.replace_all(
@@ -85,7 +85,11 @@ def infer_measure_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("left_column", "right_column")
         .agg(F.sum("count").alias("keys"))
         .groupBy("left_column")
-        .agg(best["right_column"].alias("right_column"), F.max(keys).alias("nonzero_keys"), best["keys"].alias("agreeing_keys"))
+        .agg(
+            best["right_column"].alias("right_column"),
+            F.max(keys).alias("nonzero_keys"),
+            best["keys"].alias("agreeing_keys"),
+        )
     )
     columns = constant_table(spark, [(name,) for name in find_measures(tables.legacy.schema)], "left_column string")
     return columns.join(choices, "left_column", "left").fillna(0)

@@ -54,6 +54,16 @@ def reconcile_with_stubs(spark: SparkSession, data_dir: str, period: int = CURRE
     return reconcile_merchants(spark, data_dir, period, measures=layout.LEGACY_ONLY + layout.MIGRATED_ONLY)
 
 
+def merchants_side_by_side(
+    spark: SparkSession, data_dir: str, period: int = CURRENT_PERIOD, merchant: int | None = None
+) -> DataFrame:
+    """Both systems' sums of each measure that a merchant uses, equal or not: the context in which to read a break."""
+    systems = read_systems(spark, data_dir, period).drill_down(merchant=merchant)
+    pairs = compare.align_sides(systems.left, systems.right, MERCHANT_KEYS, systems.measures)
+    used = (F.col("measure") != EACH_ROW) & ((F.col("left_value") != 0) | (F.col("right_value") != 0))
+    return pairs.where(used).select(*MERCHANT_KEYS, *_BREAK_COLUMNS)
+
+
 def reconcile_terminals(spark: SparkSession, data_dir: str, tolerance: Decimal = TOLERANCE) -> DataFrame:
     """Every terminal and month with a difference, and its worst measure. Here null keys match."""
     systems = read_systems(spark, data_dir)
@@ -72,12 +82,14 @@ def reconcile_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per period and source, how many rows have an exact twin in the other system, and how many are left over."""
     tables = Tables(spark, data_dir)
     systems = pair_systems(tables.legacy, tables.migrated)
-    left, right = (
-        side.select(*TERMINAL_KEYS, compare.row_signature(side, systems.paired).alias("values"), F.lit(is_left).alias("is_left"))
-        for side, is_left in ((systems.left, True), (systems.right, False))
-    )
+
+    def signed_rows(side: DataFrame, is_left: bool) -> DataFrame:
+        values = compare.row_signature(side, systems.paired)
+        return side.select(*TERMINAL_KEYS, values.alias("values"), F.lit(is_left).alias("is_left"))
+
     copies = (
-        left.union(right)
+        signed_rows(systems.left, True)
+        .union(signed_rows(systems.right, False))
         .groupBy(*TERMINAL_KEYS, "values")
         .agg(F.count_if("is_left").alias("left"), F.count_if(~F.col("is_left")).alias("right"))
     )
@@ -149,7 +161,8 @@ def _side_totals(systems: Systems, keys: Sequence[str]) -> DataFrame:
         sum_long(entries, ["is_left", *keys])
         .groupBy("is_left", *keys)
         .agg(gathered("measure", F.col("amount").cast(AMOUNT)).alias("sums"))
-        .select(F.when(is_left, "LEFT").otherwise("RIGHT").alias("side"), *keys, F.map_concat("sums", stubs).alias("totals"))
+        .withColumn("side", F.when(is_left, "LEFT").otherwise("RIGHT"))
+        .select("side", *keys, F.map_concat("sums", stubs).alias("totals"))
     )
 
 

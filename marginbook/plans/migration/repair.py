@@ -44,7 +44,9 @@ def repair_migrated_merge(
 
     amounts = F.col("amounts")
     stored = target.read().select(
-        *TERMINAL_KEYS, money(amounts["volume"]).alias("volume"), array_total(F.map_values(amounts)).alias("measure_total")
+        *TERMINAL_KEYS,
+        money(amounts["volume"]).alias("volume"),
+        array_total(F.map_values(amounts)).alias("measure_total"),
     )
     report = null_safe_join(stored, changes, TERMINAL_KEYS, "full").fillna(KEPT, ["action"])
     return report.select(*TERMINAL_KEYS, "action", "volume", "measure_total")

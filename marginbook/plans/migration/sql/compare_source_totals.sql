@@ -1,5 +1,5 @@
 SELECT side, period, source, measure,
-    CASE WHEN (side, measure) IN (('LEFT', 'cost_transfers'), ('RIGHT', 'cost_mailing')) THEN 0 ELSE sum(value) END AS total
+    if((side, measure) IN (('LEFT', 'cost_transfers'), ('RIGHT', 'cost_mailing')), 0, sum(value)) AS total
 FROM (
     SELECT * FROM (SELECT DISTINCT side, period, source FROM terminal_rows), (SELECT measure FROM terminal_measures)
 )

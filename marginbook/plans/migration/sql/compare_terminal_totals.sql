@@ -1,5 +1,5 @@
 SELECT side, period, source, merchant, terminal, measure,
-    CASE WHEN (side, measure) IN (('LEFT', 'cost_transfers'), ('RIGHT', 'cost_mailing')) THEN 0 ELSE sum(value) END AS total
+    if((side, measure) IN (('LEFT', 'cost_transfers'), ('RIGHT', 'cost_mailing')), 0, sum(value)) AS total
 FROM (
     SELECT DISTINCT side, period, source, merchant, terminal, measure FROM terminal_rows, terminal_measures
     WHERE period = 202608 AND source = 'CORE' AND merchant = 700000001 AND terminal = '0000000001'

@@ -8,6 +8,6 @@ WITH monthly AS (
     GROUP BY ALL
 )
 SELECT merchant, terminal, sum(upkeep) AS upkeep_cost, sum(rental) AS rental_income,
-    (SELECT count(*) FROM monthly AS busy WHERE busy.merchant = m.merchant AND period = 202608 AND txns > 0) AS busy_terminals
+    (SELECT count(*) FROM monthly WHERE merchant = m.merchant AND period = 202608 AND txns > 0) AS busy_terminals
 FROM monthly AS m WHERE txns = 0
 GROUP BY merchant, terminal HAVING count(*) = 3

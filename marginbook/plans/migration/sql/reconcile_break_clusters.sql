@@ -11,7 +11,8 @@ reached(merchant, origin) AS (
     SELECT b, origin FROM reached JOIN links ON a = merchant WHERE origin < b
 ),
 volumes AS (
-    SELECT merchant, sum(difference) AS gap FROM merchant_pairs WHERE period = 202608 AND measure = 'volume' GROUP BY ALL
+    SELECT merchant, sum(difference) AS gap FROM merchant_pairs WHERE period = 202608 AND measure = 'volume'
+    GROUP BY merchant
 )
 SELECT merchant, cluster_id, count(*) OVER cluster AS cluster_merchants, gap AS difference,
     sum(gap) OVER cluster AS cluster_difference, abs(sum(gap) OVER cluster) <= 0.01 AS explained

@@ -15,7 +15,7 @@ sums AS (
     FROM (SELECT *, true AS of_detail FROM detail_side UNION ALL SELECT *, false FROM terminal_side)
     GROUP BY merchant, measure
 )
-SELECT merchant, measure, CASE WHEN in_detail THEN a END AS detail_value, CASE WHEN in_terminals THEN b END AS terminal_value,
+SELECT merchant, measure, if(in_detail, a, NULL) AS detail_value, if(in_terminals, b, NULL) AS terminal_value,
     a - b AS difference,
     CASE WHEN NOT in_terminals THEN 'DETAIL_ONLY' WHEN NOT in_detail THEN 'MIGRATED_ONLY' ELSE 'DIFFERENT' END AS status
 FROM sums

@@ -9,6 +9,7 @@ copies AS (
     FROM terminal_rows LEFT JOIN contents USING (side, row_id)
     GROUP BY ALL
 )
-SELECT period, source, sum(a)::BIGINT AS left_rows, sum(b)::BIGINT AS right_rows, sum(least(a, b))::BIGINT AS matched_rows,
+SELECT period, source, sum(a)::BIGINT AS left_rows, sum(b)::BIGINT AS right_rows,
+    sum(least(a, b))::BIGINT AS matched_rows,
     sum(greatest(a - b, 0))::BIGINT AS left_surplus, sum(greatest(b - a, 0))::BIGINT AS right_surplus
 FROM copies GROUP BY ALL

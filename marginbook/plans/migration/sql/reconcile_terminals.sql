@@ -1,5 +1,7 @@
 SELECT period, source, merchant, terminal,
-    CASE WHEN NOT bool_or(in_right) THEN 'LEFT_ONLY' WHEN NOT bool_or(in_left) THEN 'RIGHT_ONLY' ELSE 'DIFFERENT' END AS status,
+    CASE
+        WHEN NOT bool_or(in_right) THEN 'LEFT_ONLY' WHEN NOT bool_or(in_left) THEN 'RIGHT_ONLY' ELSE 'DIFFERENT'
+    END AS status,
     count(*) FILTER (size > 0.01)::INT AS differing_measures,
     sum(size) FILTER (size > 0.01) AS absolute_difference,
     first(measure ORDER BY size DESC, measure) AS worst_measure,

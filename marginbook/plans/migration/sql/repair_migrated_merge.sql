@@ -11,6 +11,7 @@ WITH judged AS (
     FROM terminal_sums
     WINDOW same AS (PARTITION BY period, source, merchant, terminal)
 )
-SELECT period, source, merchant, terminal, action, sum(value * (measure = 'volume')::INT) AS volume, sum(value) AS measure_total
+SELECT period, source, merchant, terminal, action,
+    sum(value * (measure = 'volume')::INT) AS volume, sum(value) AS measure_total
 FROM judged WHERE action IS NOT NULL
 GROUP BY ALL

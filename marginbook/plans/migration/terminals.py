@@ -54,9 +54,7 @@ def reconcile_break_clusters(
     components = connected_components(star_edges(checkpoint(_owners(systems)), ["terminal"], having=in_both))
 
     differences = compare.net_differences(systems.left, systems.right, ["merchant"], ["volume"])
-    members = checkpoint(
-        components.join(differences, "merchant", "left").select(*components.columns, money("difference").alias("difference"))
-    )
+    members = checkpoint(components.join(differences, "merchant", "left").withColumn("difference", money("difference")))
     clusters = members.groupBy("component").agg(
         F.min("merchant").alias("cluster_id"),
         F.count("*").alias("cluster_merchants"),
@@ -69,7 +67,7 @@ def reconcile_break_clusters(
 
 
 def idle_terminals(spark: SparkSession, data_dir: str, period: int = CURRENT_PERIOD, months: int = 3) -> DataFrame:
-    """Terminals without transactions in each of the last months, with their cost, their rent, and the busy ones nearby."""
+    """Terminals idle in each of the last months, with their cost, their rent and their merchant's busy terminals."""
     migrated = conform_migrated(Tables(spark, data_dir).migrated, add_months(period, 1 - months), period)
     keys, txns = ["merchant", "terminal"], F.col("txns")
     terminals = checkpoint(

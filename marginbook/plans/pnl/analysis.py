@@ -46,7 +46,8 @@ def margin_trends(
     options = StatementOptions(first_period, last_period)
     postings = segment_postings(detail, tables.segments, ledger.margin_terms(tables.terms), options)
     series = ["source", "segment"]
-    monthly = fill_months(ledger.direct_margins(postings, SEGMENT_KEYS), series, "direct_margin", first_period, last_period)
+    margins = ledger.direct_margins(postings, SEGMENT_KEYS)
+    monthly = fill_months(margins, series, "direct_margin", first_period, last_period)
 
     by_month = Window.partitionBy(*series).orderBy("month")
     within_year = Window.partitionBy(*series, year_of(F.col("period"))).orderBy("month")
@@ -101,7 +102,11 @@ def pnl_late_restatements(
     return (
         segment_postings(detail, tables.segments, ledger.margin_terms(tables.terms), options)
         .groupBy(*SEGMENT_KEYS, "late")
-        .agg(ledger.row_count().alias("rows"), F.max("loaded_at").alias("latest"), total(ledger.margin_effect()).alias("effect"))
+        .agg(
+            F.count_if(F.col("line_code") == ledger.plain_line(chart.EACH_ROW)).alias("rows"),
+            F.max("loaded_at").alias("latest"),
+            total(ledger.margin_effect()).alias("effect"),
+        )
         .groupBy(*SEGMENT_KEYS)
         .agg(
             F.sum(F.when(late, F.col("rows"))).alias("late_rows"),
@@ -123,7 +128,8 @@ def scheme_fee_rates(
     terms = chart.terms_under(tables.terms, chart.ACQUIRING_FEES) + ledger.plain_terms("volume")
     headings = (
         ledger.post(detail, terms)
-        .groupBy(year_of(F.col("period")).alias("year"), "mcc", F.substring_index("line_code", ".", 3).alias("line_code"))
+        .withColumns({"year": year_of(F.col("period")), "line_code": F.substring_index("line_code", ".", 3)})
+        .groupBy("year", "mcc", "line_code")
         .agg(total("amount").alias("fees"))
     )
     is_volume, fees, volume = F.col("line_code") == ledger.plain_line("volume"), F.col("fees"), F.col("volume")

@@ -69,8 +69,8 @@ def pnl_scenario_grid(
     tables = Tables(spark, data_dir)
     options = StatementOptions(period, period, gross_up_rate=rate)
     keys, switches = ["source", "segment"], ["cash_basis", "with_affiliation", "gross_up"]
-    postings = segment_postings(tables.detail, tables.segments, ledger.margin_terms(tables.terms), options)
-    scenarios = ledger.sum_lines(postings, keys)
+    terms = ledger.margin_terms(tables.terms, by_line=True)
+    scenarios = ledger.sum_lines(segment_postings(tables.detail, tables.segments, terms, options), keys)
     for switch in switches:
         scenarios = scenarios.withColumn(switch, F.explode(F.lit([False, True])))
 
@@ -90,7 +90,7 @@ def pnl_like_for_like(
 ) -> DataFrame:
     """Lines whose history changes when it is restated under the formulas of the last period."""
     tables = Tables(spark, data_dir)
-    changed = [term for term in tables.terms if term.first_period > first_period or term.last_period < last_period]
+    changed = chart.terms_changing(tables.terms, first_period, last_period)
     codes = {term.line_code for term in tables.terms}
     affected = sorted(code for code in codes if chart.terms_under(changed, [code]))
 

@@ -14,10 +14,9 @@ from marginbook.operators.statement import (
 )
 from marginbook.plans.pnl.statements import THIS_MONTH
 from marginbook.sources.chart import is_under, terms_under
+from marginbook.sources.layout import HEADLINE_MEASURES
 from marginbook.sources.tables import Tables
 
-_HEADLINES = ("volume", "txns", "gross_commission", "net_commission")
-
 
 def statement_section(
     spark: SparkSession, data_dir: str, headings: Sequence[str], options: StatementOptions = THIS_MONTH
@@ -32,13 +31,13 @@ def statement_section(
 
 def business_kpis(spark: SparkSession, data_dir: str, options: StatementOptions = THIS_MONTH) -> DataFrame:
     """Volume, transactions and commissions of the acquirer, and of the subsidiary's acquiring business."""
-    headings = [f"{measure}_{business}" for measure in _HEADLINES for business in ("non_sub", "sub")]
+    headings = [f"{measure}_{business}" for measure in HEADLINE_MEASURES for business in ("non_sub", "sub")]
     return statement_section(spark, data_dir, headings, options)
 
 
 def consolidated_kpis(spark: SparkSession, data_dir: str, options: StatementOptions = THIS_MONTH) -> DataFrame:
     """Volume, transactions and commissions of both businesses, with the sponsor's trade counted once."""
-    return statement_section(spark, data_dir, [f"{measure}_consolidated" for measure in _HEADLINES], options)
+    return statement_section(spark, data_dir, [f"{measure}_consolidated" for measure in HEADLINE_MEASURES], options)
 
 
 def service_kpis(spark: SparkSession, data_dir: str, options: StatementOptions = THIS_MONTH) -> DataFrame:

@@ -19,6 +19,7 @@ from marginbook.operators.statement import (
 )
 from marginbook.sources import chart
 from marginbook.sources.chart import EACH_ROW, Term
+from marginbook.sources.layout import HEADLINE_MEASURES
 from marginbook.sources.publishing import export_result, sized_by_period
 from marginbook.sources.tables import Tables
 from marginbook.sources.workspace import output_folder
@@ -29,8 +30,6 @@ WHOLE_HISTORY = StatementOptions(first_period=HISTORY_START)
 FEE_SUMMARY = StatementOptions(first_period=COMPARABLE_START, exclude_sub=True)
 LARGEST_GROUP = StatementOptions(economic_group="Zelmoq Group")
 
-_HEADLINE_MEASURES = ("volume", "txns", "gross_commission", "net_commission")
-
 
 def segment_pnl(spark: SparkSession, data_dir: str, options: StatementOptions = THIS_MONTH) -> DataFrame:
     """The full profit and loss statement: one row per period, source and segment, one column per line.
@@ -51,14 +50,14 @@ def scheme_fee_summary(spark: SparkSession, data_dir: str, options: StatementOpt
     tables = Tables(spark, data_dir)
     terms = [
         *chart.terms_under(tables.terms, chart.ACQUIRING_FEES + chart.PUSH_FEES),
-        *(Term(ledger.plain_line(name), name, only_if=("non_sub",)) for name in _HEADLINE_MEASURES),
+        *(Term(ledger.plain_line(name), name, only_if=("non_sub",)) for name in HEADLINE_MEASURES),
         *ledger.plain_terms(EACH_ROW),
     ]
     summary = (
         statement_lines(tables.detail, tables.segments, terms, options)
         .groupBy(*options.keys)
         .agg(
-            *[ledger.plain_total(name).alias(name) for name in _HEADLINE_MEASURES],
+            *[ledger.plain_total(name).alias(name) for name in HEADLINE_MEASURES],
             ledger.line_total(chart.ACQUIRING_FEES).alias("acquiring_fees"),
             ledger.line_total(chart.PUSH_FEES).alias("push_fees"),
         )
@@ -95,7 +94,7 @@ def pnl_split_by_lookup(spark: SparkSession, data_dir: str, options: StatementOp
     tables = Tables(spark, data_dir)
     options = replace(options, split_by_lookup=True)
     volume = ["volume_consolidated"]
-    terms = ledger.margin_terms(tables.terms) + chart.terms_under(tables.terms, volume)
+    terms = ledger.margin_terms(tables.terms, by_line=options.gross_up) + chart.terms_under(tables.terms, volume)
     lines = statement_lines(tables.detail, tables.segments, terms, options)
     return ledger.margins(lines, options.keys, volume_consolidated=ledger.line_total(volume)).select(
         *options.keys, *volume, "revenue", *ledger.MARGINS, sign("direct_margin").alias("sign_direct_margin")
@@ -106,7 +105,7 @@ def pnl_sponsored_view(spark: SparkSession, data_dir: str, options: StatementOpt
     """Margins with the sponsor's business shown under the segments of the merchants behind it."""
     tables = Tables(spark, data_dir)
     detail = tables.detail.withColumn("sponsored_rows", F.when(is_sponsored(), 1))
-    terms = ledger.margin_terms(tables.terms, "sponsored_rows", "volume")
+    terms = ledger.margin_terms(tables.terms, "sponsored_rows", "volume", by_line=options.gross_up)
     lines = statement_lines(detail, tables.segments, terms, replace(options, use_sponsored=True))
     return ledger.margins(
         lines,

@@ -10,7 +10,6 @@ from marginbook.functions.amounts import PROFILE_AMOUNT
 from marginbook.operators.filters import MAX_PERIODS, distinct_periods
 from marginbook.operators.profile import ProfileOptions, profile
 from marginbook.sources import layout
-from marginbook.sources.files import Folder
 from marginbook.sources.publishing import PublishedTable, sized_by_period
 from marginbook.sources.schema import find_measures
 from marginbook.sources.tables import Tables
@@ -30,8 +29,7 @@ def profile_history_export(
     tables = Tables(spark, data_dir)
     periods = distinct_periods(tables.detail)
     if periods_per_step is None:
-        partitioned = any(name.startswith("period=") for name in Folder(spark, tables.path(layout.DETAIL)).children())
-        periods_per_step = _PERIODS_PER_STEP if partitioned else MAX_PERIODS
+        periods_per_step = _PERIODS_PER_STEP if tables.partition_column(layout.DETAIL) == "period" else MAX_PERIODS
 
     folder = output_folder(spark, output_dir, "profile_history")
     parquet, csv = (PublishedTable(spark, f"{folder}/{name}", file_format=name) for name in ("parquet", "csv"))
@@ -56,23 +54,10 @@ def _export(table: PublishedTable, rows: DataFrame, periods: list[int]) -> None:
 
 
 def _describe(files: DataFrame, file_format: str) -> DataFrame:
-    # Two distinct counts in one aggregation would triple the rows first, so they are taken apart.
-    merchants = files.groupBy("period", "merchant").agg(
-        F.count("*").alias("rows"), F.sum(F.abs("amount")).alias("size")
-    )
-    counts = merchants.groupBy("period").agg(
-        F.sum("rows").alias("profile_rows"),
-        F.sum(F.when(F.col("merchant").isNull(), F.col("rows")).otherwise(0)).alias("null_merchant_rows"),
-        F.count("merchant").alias("merchants"),
-        F.sum("size").cast(PROFILE_AMOUNT).alias("absolute_total"),
-    )
-    measures = files.groupBy("period").agg(F.count_distinct("measure").alias("measures"))
-    return counts.join(measures, "period").select(
-        F.lit(file_format).alias("file_format"),
-        "period",
-        "profile_rows",
-        "null_merchant_rows",
-        "merchants",
-        "measures",
-        "absolute_total",
+    return files.groupBy(F.lit(file_format).alias("file_format"), "period").agg(
+        F.count("*").alias("profile_rows"),
+        F.count_if(F.col("merchant").isNull()).alias("null_merchant_rows"),
+        F.count_distinct("merchant").alias("merchants"),
+        F.count_distinct("measure").alias("measures"),
+        F.sum(F.abs("amount")).cast(PROFILE_AMOUNT).alias("absolute_total"),
     )

@@ -50,7 +50,9 @@ def approx_heavy_tax_ids(spark: SparkSession, data_dir: str, one_in: int = 500)
     partial = entities.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(
         F.expr(f"approx_top_k_accumulate(tax_number, {tracked})").alias("sketch"), F.count("*").alias("rows")
     )
-    merged = partial.agg(
+
+    # Grouping by a constant gives no row for an empty table, where there would be no sketch to combine.
+    merged = partial.groupBy(F.lit(True)).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("rows").alias("total_rows")
     )
     return (

@@ -26,8 +26,8 @@ from marginbook.operators.profile import (
 from marginbook.operators.reshape import control_totals, sum_long, to_long
 from marginbook.sources import layout
 from marginbook.sources.constants import constant_table
-from marginbook.sources.publishing import PublishedTable
-from marginbook.sources.schema import SchemaError, find_measures, resolve_measures
+from marginbook.sources.publishing import PublishedTable, sized_by_period
+from marginbook.sources.schema import SchemaError, find_measures, measure_facts, resolve_measures
 from marginbook.sources.tables import Tables
 from marginbook.sources.workspace import output_folder
 
@@ -71,14 +71,18 @@ def profile_all_measures(
     """Sum every numeric measure per period and merchant, save the long result as files, and read it back."""
     detail = Tables(spark, data_dir).detail
     stored = PublishedTable(spark, output_folder(spark, output_dir, "profile"))
-    stored.replace_all(profile(detail, find_measures(detail.schema), replace(options, ordered=False)))
+    sums = profile(detail, find_measures(detail.schema), replace(options, ordered=False))
+    stored.replace_all(sized_by_period(sums) if options.period is None else sums)
     return in_profile_order(stored.read()) if options.ordered else stored.read()
 
 
 def profile_selected_measures(
     spark: SparkSession, data_dir: str, requested: Sequence[str] = FINANCE_REQUEST, options: ProfileOptions = THIS_MONTH
 ) -> DataFrame:
-    """The profile of the requested measures, however they are spelled. Names that select nothing are logged."""
+    """The profile of the requested measures, however they are spelled.
+
+    The selected columns and the names that select nothing are logged; :func:`list_measures` gives them as a table.
+    """
     detail = Tables(spark, data_dir).detail
     return profile(detail, _chosen_measures(detail, requested), options)
 
@@ -166,6 +170,8 @@ def _chosen_measures(detail: DataFrame, requested: Sequence[str] | None) -> list
     if requested is None:
         return find_measures(detail.schema)
     resolution = resolve_measures(detail.schema, requested)
+    for name, ordinal, data_type in measure_facts(detail.schema, resolution.columns):
+        log.info("profiling column %d, %s, of type %s", ordinal, name, data_type)
     for name, problem in resolution.unresolved.items():
         log.warning("requested measure %r is left out: %s", name, problem)
     if not resolution.columns:

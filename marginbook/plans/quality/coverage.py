@@ -9,12 +9,9 @@ from marginbook.functions.periods import year_of
 from marginbook.operators import ledger
 from marginbook.operators.filters import scan_periods
 from marginbook.operators.reshape import sum_long
-from marginbook.sources.layout import measure_names
+from marginbook.sources.layout import BASKET_MEASURES
 from marginbook.sources.tables import Tables
 
-# The revenue measures that are booked by product.
-BASKET = measure_names("rev_basket:5")
-
 
 def chart_coverage_audit(
     spark: SparkSession, data_dir: str, first_period: int = HISTORY_START, last_period: int = CURRENT_PERIOD
@@ -44,8 +41,8 @@ def processing_revenue_routes(
 ) -> DataFrame:
     """The lines that each product's revenue is booked to per year; ``UNROUTED`` where it reaches none."""
     tables = Tables(spark, data_dir)
-    routes = [term for term in tables.terms if term.measure in BASKET]
-    formulas = ledger.Formulas(scan_periods(tables.detail, first_period, last_period), routes, BASKET)
+    routes = [term for term in tables.terms if term.measure in BASKET_MEASURES]
+    formulas = ledger.Formulas(scan_periods(tables.detail, first_period, last_period), routes, BASKET_MEASURES)
     return (
         formulas.match(formulas.entries().where(F.col("amount") != 0), "left")
         .fillna("UNROUTED", ["line_code"])

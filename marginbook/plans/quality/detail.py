@@ -14,7 +14,7 @@ from marginbook.functions.products import product_key
 from marginbook.functions.tags import row_classes
 from marginbook.operators import compare
 from marginbook.operators.filters import drop_immaterial, filter_sources, scan_periods
-from marginbook.operators.reshape import to_long
+from marginbook.operators.reshape import to_long, with_folded
 from marginbook.operators.segments import classify, with_parties
 from marginbook.sources.publishing import PublishedTable, export_result
 from marginbook.sources.schema import exact_columns, find_measures
@@ -35,8 +35,12 @@ def enriched_detail(
     """Publish every detail row with clean keys, segment and economic group; return its keys and volume as stored."""
     tables = Tables(spark, data_dir)
     detail = scan_periods(tables.detail, first_period, last_period)
-    keyed = with_parties(detail).withColumns({"reporting_merchant": sponsored_key(), "product_key": product_key()})
-    enriched = classify(keyed, tables.segments).drop("code_segment", "code_group", "tax_segment", "tax_group")
+
+    def described(rows: DataFrame) -> DataFrame:
+        keyed = with_parties(rows).withColumns({"reporting_merchant": sponsored_key(), "product_key": product_key()})
+        return classify(keyed, tables.segments).select(*keyed.columns, "segment", "economic_group")
+
+    enriched = with_folded(detail, find_measures(detail.schema), described)
     folder = output_folder(spark, output_dir, "enriched_detail")
     stored = export_result(enriched, folder, covering=range(first_period, last_period + 1))
     return scan_periods(stored, first_period, last_period).select(
@@ -52,7 +56,8 @@ def detail_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     detail = Tables(spark, data_dir).detail
     folder = output_folder(spark, output_dir, "detail_quarantine")
-    accepted, quarantine = PublishedTable(spark, f"{folder}/accepted"), PublishedTable(spark, f"{folder}/quarantine", "outcome")
+    accepted = PublishedTable(spark, f"{folder}/accepted")
+    quarantine = PublishedTable(spark, f"{folder}/quarantine", "outcome")
     judged = detail.withColumn("outcome", _outcome())
     accepted.replace_all(judged.where(F.col("outcome") == OK).drop("outcome"))
     quarantine.replace_all(judged.where(F.col("outcome") != OK))
@@ -60,7 +65,9 @@ def detail_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None
     counted = ["period", "volume", "net_commission"]
     stored = quarantine.read().select(*counted, "outcome").union(accepted.read().select(*counted, F.lit(OK)))
     return stored.groupBy("period", "outcome").agg(
-        F.count("*").alias("detail_rows"), total("volume").alias("volume"), total("net_commission").alias("net_commission")
+        F.count("*").alias("detail_rows"),
+        total("volume").alias("volume"),
+        total("net_commission").alias("net_commission"),
     )
 
 
@@ -89,7 +96,11 @@ def commission_split_check(spark: SparkSession, data_dir: str, tolerance: Decima
     return (
         drop_immaterial(gaps, tolerance, "gap")
         .groupBy(*keys, "kind")
-        .agg(F.count("*").alias("failing_rows"), total("gap").alias("total_gap"), F.max(F.abs("gap")).alias("largest_gap"))
+        .agg(
+            F.count("*").alias("failing_rows"),
+            total("gap").alias("total_gap"),
+            F.max(F.abs("gap")).alias("largest_gap"),
+        )
     )
 
 
@@ -117,7 +128,9 @@ def sponsor_elimination_check(
         .where(compare.exceeds(tolerance))
         .withColumn(
             "status",
-            F.when(sub_volume.isNull(), "SPONSOR_ONLY").when(sponsor_volume.isNull(), "SUB_ONLY").otherwise(compare.DIFFERENT),
+            F.when(sub_volume.isNull(), "SPONSOR_ONLY")
+            .when(sponsor_volume.isNull(), "SUB_ONLY")
+            .otherwise(compare.DIFFERENT),
         )
     )
 

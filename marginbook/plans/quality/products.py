@@ -28,7 +28,8 @@ def orphan_products(
     tables = Tables(spark, data_dir)
     key = raw_key().alias("raw_key")
     sold = scan_periods(tables.detail, period, period).where(raw_key().isin(*watched))
-    return sold.groupBy(key).agg(F.count("*").alias("detail_rows")).join(tables.catalog.select(key), "raw_key", "left_anti")
+    counted = sold.groupBy(key).agg(F.count("*").alias("detail_rows"))
+    return counted.join(tables.catalog.select(key), "raw_key", "left_anti")
 
 
 def product_key_mapping(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 WITH gaps AS (
-    SELECT row_id, 'gross' AS kind, coalesce(gross_commission, 0) - coalesce(list_sum([*COLUMNS('gross_split')]), 0) AS gap
+    SELECT row_id, 'gross' AS kind,
+        coalesce(gross_commission, 0) - coalesce(list_sum([*COLUMNS('gross_split')]), 0) AS gap
     FROM numbered
     UNION ALL
     SELECT row_id, 'net', coalesce(net_commission, 0) - coalesce(list_sum([*COLUMNS('net_split')]), 0) FROM numbered

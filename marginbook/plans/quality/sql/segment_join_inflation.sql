@@ -1,5 +1,6 @@
 WITH listings AS (
-    SELECT merchant, count(*) AS listed_as FROM (SELECT DISTINCT * FROM listed WHERE source_flag = 'N') GROUP BY merchant
+    SELECT merchant, count(*) AS listed_as FROM (SELECT DISTINCT * FROM listed WHERE source_flag = 'N')
+    GROUP BY merchant
 )
 SELECT source, coalesce(listed_as, 1) AS copies, count(*) AS detail_rows,
     sum(volume) AS volume, sum(net_commission) AS net_commission,

@@ -17,7 +17,8 @@ outputs(job, control) AS (
     GROUP BY raw_key
 ),
 jobs(job) AS (
-    VALUES ('segment_pnl'), ('scheme_fee_summary'), ('profile_all_measures'), ('reconcile_merchants'), ('orphan_products')
+    VALUES ('segment_pnl'), ('scheme_fee_summary'), ('profile_all_measures'),
+        ('reconcile_merchants'), ('orphan_products')
 )
 SELECT job, 202608 AS period, count(control) AS output_rows, coalesce(sum(control), 0) AS control_total
 FROM jobs LEFT JOIN outputs USING (job)

@@ -180,7 +180,9 @@ terminal_entries AS (
         UNION ALL
         SELECT 'RIGHT', row_id, measure, paired, value
         FROM (
-            UNPIVOT (SELECT * EXCLUDE (lake_period, lake_source, lake_merchant_code, lake_terminal) FROM migrated_numbered)
+            UNPIVOT (
+                SELECT * EXCLUDE (lake_period, lake_source, lake_merchant_code, lake_terminal) FROM migrated_numbered
+            )
             ON COLUMNS(* EXCLUDE row_id) INTO NAME right_column VALUE value
         ) JOIN terminal_measures USING (right_column)
     ) USING (side, row_id)
@@ -190,7 +192,9 @@ merchant_sums AS (
     SELECT k.*, m.measure, m.paired, coalesce(s.value, 0)::DECIMAL(38, 6) AS value
     FROM (SELECT DISTINCT side, period, source, merchant FROM terminal_rows WHERE period IS NOT NULL) AS k
     JOIN terminal_measures AS m ON true
-    LEFT JOIN (SELECT side, period, source, merchant, measure, sum(value) AS value FROM terminal_entries GROUP BY ALL) AS s
+    LEFT JOIN (
+        SELECT side, period, source, merchant, measure, sum(value) AS value FROM terminal_entries GROUP BY ALL
+    ) AS s
         ON s.side = k.side AND s.period = k.period AND s.measure = m.measure
         AND s.source IS NOT DISTINCT FROM k.source AND s.merchant IS NOT DISTINCT FROM k.merchant
 ),

@@ -5,16 +5,17 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
 
+from marginbook.sources.schema import SchemaError
+
 # The chart is configuration: jobs plan with it and broadcast it, so its size is checked when it is read.
 MAX_CHART_ROWS = 20_000
 
 # The measure whose value is 1 in every row.
 EACH_ROW = "*"
 
-# Kinds of line.
+# The kinds of line that have terms. All others are subtotals.
 KPI = "kpi"
 LEAF = "leaf"
-SUBTOTAL = "subtotal"
 
 # Treatments: the option that can alter a term.
 PLAIN = "plain"
@@ -32,6 +33,8 @@ MARGIN_LINES = REVENUE + COSTS
 AFFILIATION_COST = ("3.2.5", "3.2.8", "3.2.9")
 ACQUIRING_FEES = tuple(f"1.2.{number}" for number in range(4, 23))
 PUSH_FEES = ("2.2.1", "2.2.2", "2.2.3")
+CHARGEBACKS = ("4.9.1",)
+BAD_DEBT = ("4.9.2",)
 
 
 @dataclass(frozen=True)
@@ -68,6 +71,11 @@ def terms_under(terms: Iterable[Term], headings: Sequence[str]) -> list[Term]:
     return [term for term in terms if is_under(term.line_code, headings)]
 
 
+def terms_changing(terms: Iterable[Term], first: int, last: int) -> list[Term]:
+    """The terms that are not in force throughout a period range."""
+    return [term for term in terms if term.first_period > first or term.last_period < last]
+
+
 def load_lines(table: DataFrame) -> list[Line]:
     """The lines of an ``account_lines`` table."""
     return [Line(row.line_code, row.label, row.kind, row.hidden) for row in _chart_rows(table)]
@@ -94,4 +102,6 @@ def _chart_rows(table: DataFrame) -> list[Row]:
     rows = table.take(MAX_CHART_ROWS + 1)
     if len(rows) > MAX_CHART_ROWS:
         raise ValueError(f"a chart of accounts may have at most {MAX_CHART_ROWS} lines and as many terms")
+    if incomplete := [row for row in rows if None in tuple(row)]:
+        raise SchemaError(f"the chart of accounts lacks a column or a value: {incomplete[0]}")
     return rows

@@ -29,6 +29,10 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._at(name)))
 
+    def matching(self, pattern: str) -> list[str]:
+        """The last parts of the names that match a pattern with a wildcard."""
+        return [status.getPath().getName() for status in self._system.globStatus(self._at(pattern)) or ()]
+
     def make(self, name: str = "") -> None:
         """Create a subfolder, with its parents."""
         self._system.mkdirs(self._at(name))

@@ -54,6 +54,10 @@ _FLOAT_COMMISSIONS = measure_names("""
     commission_billed commission_own commission_own_first issuer_share_total issuer_share_domestic issuer_share_foreign
 """)
 COMMISSION_MEASURES = measure_names("gross_commission net_commission gross_split:6 net_split:6") + _FLOAT_COMMISSIONS
+HEADLINE_MEASURES = measure_names("volume txns gross_commission net_commission")
+
+# The revenue measures that are booked by product.
+BASKET_MEASURES = measure_names("rev_basket:5")
 
 # Measures of both the detail and the terminal tables: activity, network fees, income, costs and the rest.
 _COMMON_MEASURES = COMMISSION_MEASURES + measure_names("""
@@ -99,7 +103,7 @@ DETAIL_KEYS = [
 
 # What each table must have before a job reads rows from it.
 REQUIRED_COLUMNS = {
-    DETAIL: DETAIL_KEYS + _fields(_USUAL_TYPE, "volume txns gross_commission net_commission"),
+    DETAIL: DETAIL_KEYS + [StructField(name, _USUAL_TYPE) for name in HEADLINE_MEASURES],
     SEGMENTS: [
         *_fields(StringType(), "merchant_code tax_id source_flag segment economic_group"),
         *_fields(DateType(), "joined_on"),

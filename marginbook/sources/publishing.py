@@ -28,7 +28,7 @@ FORMAT_OPTIONS = {
 }
 
 _PENDING = "_pending.json"
-_LOG = "_log"
+_CURRENT = "_current.json"
 
 
 class PublishedTable:
@@ -45,7 +45,7 @@ class PublishedTable:
 
     def exists(self) -> bool:
         """Whether anything was ever published here, even no rows."""
-        return bool(self._last_commit())
+        return self._folder.exists(_CURRENT)
 
     def progress(self) -> dict:
         """What the last publication recorded about how far its job had got."""
@@ -79,7 +79,6 @@ class PublishedTable:
         written = self._partitions(f"{run}/new")
         commit = {
             "run": run,
-            "written": written,
             "emptied": sorted(covered.intersection(self._partitions()).difference(written)),
             "schema": rows.schema.jsonValue(),
             "progress": progress or {},
@@ -100,20 +99,18 @@ class PublishedTable:
                 folder.move(partition, f"{replaced}/{partition}")
             if partition in waiting:
                 folder.move(f"{new}/{partition}", partition)
-        folder.make(_LOG)
-        folder.move(_PENDING, f"{_LOG}/{len(folder.children(_LOG)):010d}.json")
+        if folder.exists(_CURRENT):
+            folder.move(_CURRENT, f"{replaced}/{_CURRENT}")
+        folder.move(_PENDING, _CURRENT)
 
     def _partitions(self, within: str = "") -> list[str]:
         return [name for name in self._folder.children(within) if name.startswith(f"{self._partition_by}=")]
 
     def _last_commit(self) -> dict:
-        commits = self._folder.children(_LOG)
-        return self._folder.read_json(f"{_LOG}/{commits[-1]}") if commits else {}
+        return self._folder.read_json(_CURRENT) if self.exists() else {}
 
 
-def export_result(
-    rows: DataFrame, path: str, covering: Iterable[int] = (), file_format: str = "parquet"
-) -> DataFrame:
+def export_result(rows: DataFrame, path: str, covering: Iterable[int] = (), file_format: str = "parquet") -> DataFrame:
     """Publish rows with one folder per period, replacing only their periods, and return the table as read back."""
     table = PublishedTable(rows.sparkSession, path, file_format=file_format)
     table.replace_partitions(rows, covering)

@@ -38,6 +38,13 @@ def find_measures(schema: StructType) -> list[str]:
     return measures
 
 
+def measure_facts(schema: StructType, measures: Iterable[str]) -> list[tuple[str, int, str]]:
+    """Name, position among all columns from 1, and type of each of the measures."""
+    wanted = set(measures)
+    numbered = enumerate(schema, start=1)
+    return [(field.name, ordinal, field.dataType.simpleString()) for ordinal, field in numbered if field.name in wanted]
+
+
 def require_measures(schema: StructType, names: Iterable[str]) -> None:
     """Fail unless every name is a numeric column."""
     numeric = {field.name for field in schema if isinstance(field.dataType, NumericType)}

@@ -3,9 +3,11 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from marginbook.sources import layout
 from marginbook.sources.chart import Line, Term, load_lines, load_terms
+from marginbook.sources.files import Folder
 from marginbook.sources.schema import require_columns
 
 
@@ -20,9 +22,18 @@ class Tables:
         """Where the table of that name lies."""
         return f"{self.data_dir}/{name}.parquet"
 
+    def partition_column(self, name: str) -> str | None:
+        """The column by whose values the table's folders are named, if there is one."""
+        folders = Folder(self.spark, self.data_dir).matching(f"{name}.parquet/*=*")
+        return folders[0].partition("=")[0] if folders else None
+
     def read(self, name: str) -> DataFrame:
         """The table of that name, as stored."""
         table = self.spark.read.parquet(self.path(name))
+        if name == layout.MIGRATED and self.partition_column(name) == "lake_period":
+            # Spark would take the digits in the folder names for numbers.
+            schema = table.withColumn("lake_period", table["lake_period"].cast("string")).schema
+            table = self.spark.read.schema(schema).parquet(self.path(name))
         require_columns(name, table.schema, layout.REQUIRED_COLUMNS[name])
         return table
 
@@ -54,9 +65,13 @@ class Tables:
     @cached_property
     def lines(self) -> list[Line]:
         """The lines of the chart of accounts."""
-        return load_lines(self.read(layout.ACCOUNT_LINES))
+        return load_lines(self._read_declared(layout.ACCOUNT_LINES))
 
     @cached_property
     def terms(self) -> list[Term]:
         """The formulas of the chart of accounts."""
-        return load_terms(self.read(layout.ACCOUNT_TERMS))
+        return load_terms(self._read_declared(layout.ACCOUNT_TERMS))
+
+    def _read_declared(self, name: str) -> DataFrame:
+        """Saves the job that reads a schema. A missing column reads as null, which the chart refuses."""
+        return self.spark.read.schema(StructType(layout.REQUIRED_COLUMNS[name])).parquet(self.path(name))

@@ -10,15 +10,13 @@ from marginbook.functions.periods import month_index
 from marginbook.operators import ledger
 from marginbook.operators.filters import distinct_periods, scan_months
 from marginbook.operators.ranking import with_runs
-from marginbook.sources.chart import terms_under
+from marginbook.sources.chart import CHARGEBACKS, terms_under
 from marginbook.sources.layout import DETAIL
 from marginbook.sources.publishing import PublishedTable, sized_by_period
 from marginbook.sources.tables import Tables
 from marginbook.sources.workspace import checkpoint, output_folder
 from marginbook.streaming.feeds import CATCH_UP, FeedOptions, already_has, read_feed, run_feed
 
-CHARGEBACKS = ("4.9.1",)
-
 _KEYS = ["merchant", "period"]
 _FIGURES = ["volume", "chargebacks", "months_running"]
 

@@ -43,7 +43,7 @@ def stream_segment_margins(
     postings = ledger.post(
         scan_periods(read_feed(tables, DETAIL, options), first_period, last_period),
         ledger.margin_terms(tables.terms),
-        lambda rows: classify(rows, tables.segments, census=arrived_so_far),
+        lambda rows: classify(rows, tables.segments, sample=arrived_so_far),
     )
     run_feed(ledger.sum_lines(postings, SEGMENT_KEYS), "complete", publish, folder, options)
     return published.read()

@@ -5,15 +5,15 @@ A copy can come any time later, so a state store would grow without end, and ded
 against the stored receipts; the rows then go from the scan to the table, less the positions to drop.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructType
+from pyspark.sql.types import DoubleType
 
 from marginbook.functions.amounts import total
 from marginbook.functions.literals import quoted
 from marginbook.operators.filters import distinct_periods
 from marginbook.operators.joins import fits_broadcast, null_safe_join
-from marginbook.sources.layout import DETAIL, FEED_SCHEMAS
+from marginbook.sources.layout import DETAIL
 from marginbook.sources.publishing import PublishedTable
 from marginbook.sources.tables import Tables
 from marginbook.sources.workspace import checkpoint, output_folder
@@ -34,16 +34,17 @@ def stream_drop_replays(spark: SparkSession, data_dir: str, options: FeedOptions
     def publish(rows: DataFrame, batch: int) -> None:
         if already_has(landed, batch):
             return
-        arrived = checkpoint(rows.select(*_KEYS, fingerprint(FEED_SCHEMAS[DETAIL]).alias("fingerprint"), *_POSITION))
+        fingerprint = F.unhex(F.sha2(F.to_json("content", {"ignoreNullFields": "true"}), 256))
+        arrived = checkpoint(rows.select(*_KEYS, fingerprint.alias("fingerprint"), *_POSITION))
         receipts.replace_partitions(_receipts(arrived, receipts, batch), covering=[batch])
 
         first_copies = receipts.read().where(F.col("batch") == batch).select("landed_from.*").dropna()
         replays = checkpoint(arrived.select(*_POSITION).join(first_copies, _POSITION, "left_anti"))
         new_rows = rows.join(replays.hint("broadcast" if fits_broadcast(replays) else "merge"), _POSITION, "left_anti")
-        landed.replace_partitions(new_rows.drop(*_POSITION).withColumn("batch", F.lit(batch)), progress={"batch": batch})
+        unfolded = new_rows.select("loaded_at", "content.*", F.lit(batch).alias("batch"))
+        landed.replace_partitions(unfolded, progress={"batch": batch})
 
-    feed = read_feed(Tables(spark, data_dir), DETAIL, options)
-    run_feed(feed.select("*", *[f"_metadata.{name}" for name in _POSITION]), "append", publish, folder, options)
+    run_feed(_located(read_feed(Tables(spark, data_dir), DETAIL, options)), "append", publish, folder, options)
 
     received = receipts.read().groupBy(*_KEYS).agg(F.sum("copies").alias("received_rows"))
     sums = [total(measure).alias(measure) for measure in ("volume", "net_commission")]
@@ -54,15 +55,16 @@ def stream_drop_replays(spark: SparkSession, data_dir: str, options: FeedOptions
     )
 
 
-def fingerprint(schema: StructType) -> Column:
-    """The SHA-256 of a row's content, without its load time."""
+def _located(feed: DataFrame) -> DataFrame:
+    """Each row's keys, load time and position in its file, and as ``content`` all columns that make it a copy."""
     # Adding 0 turns a negative zero into the zero that it equals.
     content = [
         f"{quoted(field.name)}{' + 0' if isinstance(field.dataType, DoubleType) else ''} AS {quoted(field.name)}"
-        for field in schema
+        for field in feed.schema
         if field.name != "loaded_at"
     ]
-    return F.unhex(F.sha2(F.to_json(F.expr(f"struct({', '.join(content)})"), {"ignoreNullFields": "true"}), 256))
+    position = [f"_metadata.{name}" for name in _POSITION]
+    return feed.selectExpr(*_KEYS, "loaded_at", *position, f"struct({', '.join(content)}) AS content")
 
 
 def _receipts(arrived: DataFrame, receipts: PublishedTable, batch: int) -> DataFrame:

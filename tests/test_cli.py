@@ -30,7 +30,8 @@ def test_options_reach_the_job(spark, tables):
 
 def test_a_result_is_shown_or_saved(spark, tables, tmp_path, capsys, monkeypatch):
     monkeypatch.setattr("marginbook.cli.build_session", lambda master: spark)
-    command = ["orphan_products", tables(detail=[{"product": "VT", "subproduct": "1"}], catalog=[{}]), "--period", "202608"]
+    data_dir = tables(detail=[{"product": "VT", "subproduct": "1"}], catalog=[{}])
+    command = ["orphan_products", data_dir, "--period", "202608"]
     main(command)
     assert "VT-1" in capsys.readouterr().out
     main([*command, "--save", str(tmp_path / "orphans"), "--format", "csv"])

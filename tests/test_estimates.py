@@ -33,7 +33,8 @@ def test_active_merchants(spark, data_dir):
 
 
 def test_heavy_tax_ids(spark, data_dir):
-    counts = Counter(number for (number,) in defined_rows(data_dir, "SELECT tax_number FROM detail") if number is not None)
+    numbers = defined_rows(data_dir, "SELECT tax_number FROM detail WHERE tax_number IS NOT NULL")
+    counts = Counter(number for (number,) in numbers)
     rows = counts.total()
     reported = {number: (estimate, total) for number, estimate, total in rows_of(approx_heavy_tax_ids(spark, data_dir))}
     assert {number for number, count in counts.items() if count > rows / 500} <= set(reported)
@@ -52,7 +53,8 @@ def test_heavy_tax_ids_among_far_more_entities_than_the_sketch_tracks(spark, tab
 
 def test_measure_quantiles(spark, data_dir):
     values = defaultdict(list)
-    for measure, value in defined_rows(data_dir, "SELECT measure, value FROM detail_values WHERE value <> 0 ORDER BY value"):
+    sql = "SELECT measure, value FROM detail_values WHERE value <> 0 ORDER BY value"
+    for measure, value in defined_rows(data_dir, sql):
         values[measure].append(value)
 
     estimates = rows_of(approx_measure_quantiles(spark, data_dir))

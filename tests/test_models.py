@@ -64,7 +64,8 @@ def test_the_forecast_covers_established_merchants_whatever_followed(spark, tabl
 
 
 @pytest.mark.parametrize(
-    ("job", "last_known", "prediction"), [(merchant_churn_scores, 202605, "score"), (volume_forecast, 202607, "forecast")]
+    ("job", "last_known", "prediction"),
+    [(merchant_churn_scores, 202605, "score"), (volume_forecast, 202607, "forecast")],
 )
 def test_predictions_do_not_depend_on_what_followed(spark, samples, tmp_path, job, last_known, prediction):
     sample = samples / "sf0.01"
@@ -100,9 +101,10 @@ def test_segments_with_one_class_or_nothing_to_learn_from(spark, tables, listed,
 def test_cost_clusters_explain_most_of_the_spread(spark, samples):
     data_dir = str(samples / "sf0.01")
     clustered = cost_profile_clusters(spark, data_dir).toPandas().set_index("merchant").sort_index()
-    costs = ", ".join(f"abs(sum(amount * starts_with(line_code, '{line}.')::INT))::DOUBLE" for line in COST_SHARES.values())
-    sql = f"SELECT merchant, {costs} FROM postings WHERE period BETWEEN 202509 AND 202608 GROUP BY ALL ORDER BY merchant"
-    expected = np.array([row[1:] for row in defined_rows(data_dir, sql) if row[0] is not None and sum(row[1:]) > 0])
+    costs = [f"abs(sum(amount * starts_with(line_code, '{line}.')::INT))::DOUBLE" for line in COST_SHARES.values()]
+    sql = f"""SELECT {", ".join(costs)} FROM postings WHERE period BETWEEN 202509 AND 202608 AND merchant IS NOT NULL
+        GROUP BY merchant ORDER BY merchant"""
+    expected = np.array([row for row in defined_rows(data_dir, sql) if sum(row) > 0])
     points = clustered[list(COST_SHARES)]
     np.testing.assert_allclose(points, expected / expected.sum(axis=1, keepdims=True))
 
@@ -133,7 +135,8 @@ def test_unit_costs_solve_the_normal_equations(spark, samples):
 
 def test_unit_costs_survive_one_huge_merchant_and_are_null_for_a_single_ticket(spark, tables):
     def month(code, period, volume, txns):
-        return {"merchant_code": code, "period": period, "volume": volume, "txns": txns, "fee_fine_1": volume / 4 + 2 * txns}
+        fees = volume / 4 + 2 * txns
+        return {"merchant_code": code, "period": period, "volume": volume, "txns": txns, "fee_fine_1": fees}
 
     detail = [month("1", 202606, 10**11, 10**9), month("1", 202607, 100, 3), month("1", 202608, 200, 1)]
     detail += [month("2", 202607, 3, 1), month("2", 202608, 21, 7)]
@@ -155,9 +158,10 @@ def test_planted_anomalies_rank_first_with_their_measures(spark, tables):
     detail[202601, 30]["net_commission"] *= -1
     busy = detail[202605, 3]
     busy |= {"volume": busy["volume"] * 2, "net_commission": busy["net_commission"] * 2}
-    rows = [{"period": period, "merchant_code": str(merchant), **amounts} for (period, merchant), amounts in detail.items()]
+    rows = [{"period": period, "merchant_code": str(code), **amounts} for (period, code), amounts in detail.items()]
 
-    ranked = sorted(rows_of(measure_anomaly_scores(spark, tables(detail=rows)).select("place", "period", "merchant", "top_measure")))
+    scores = measure_anomaly_scores(spark, tables(detail=rows))
+    ranked = sorted(rows_of(scores.select("place", "period", "merchant", "top_measure")))
     assert [place for place, *_ in ranked] == list(range(1, len(detail) + 1))
     assert {row[1:] for row in ranked[:3]} == {
         (202603, 7, "rev_rental_1"),

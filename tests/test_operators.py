@@ -81,7 +81,8 @@ def test_wide_totals_keep_nulls_and_do_not_overflow(spark):
 def test_a_salted_join_spreads_identical_rows_and_loses_none(spark, as_if_large):
     key = F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 3 == 1, F.col("id"))
     rows = spark.range(0, 3000, numPartitions=16).select(key.alias("key"))
-    lookup = constant_table(spark, [(7, "crowded"), (4, "rare"), (None, "null"), (-1, "unused")], "key bigint, name string")
+    names = {7: "crowded", 4: "rare", None: "null", -1: "unused"}
+    lookup = constant_table(spark, names.items(), "key bigint, name string")
     salted = joins.lookup_join(rows, lookup, ["key"])
     assert_same(salted, joins.broadcast_join(rows, lookup, ["key"]))
     tasks = rows_of(salted.select("name", F.spark_partition_id()))

@@ -37,7 +37,7 @@ def test_the_statement_reads_each_measure_once_and_stays_in_the_jvm(plan_of):
     read = columns_read(plan, DETAIL)
     assert read.count("fee_a_band_1") == read.count("volume") == 1
     assert "retired_1" not in read
-    assert all("GreaterThanOrEqual(period,202608)" in scan for scan in scans(plan, DETAIL))
+    assert all("EqualTo(period,202608)" in scan for scan in scans(plan, DETAIL))
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan)
 
 
@@ -50,8 +50,8 @@ def test_a_section_reads_only_its_own_measures(plan_of):
 def test_drilling_down_filters_both_scans(plan_of):
     plan = plan_of("compare_terminal_totals")
     for table, filters in {
-        "terminal_legacy": ["LessThanOrEqual(period,202608)", "EqualTo(terminal,0000000001)"],
-        "terminal_migrated": ["LessThanOrEqual(lake_period,202608)", "EqualTo(lake_terminal,0000000001)"],
+        "terminal_legacy": ["EqualTo(period,202608)", "EqualTo(terminal,0000000001)"],
+        "terminal_migrated": ["EqualTo(lake_period,202608)", "EqualTo(lake_terminal,0000000001)"],
     }.items():
         assert scans(plan, table)
         assert all(pushed in scan for scan in scans(plan, table) for pushed in filters)
@@ -78,5 +78,5 @@ def test_a_detail_with_a_folder_per_period_is_pruned(spark, samples, tmp_path, p
     add_file(tmp_path, SEGMENTS, pq.read_table(sample / f"{SEGMENTS}.parquet"))
     copy_chart(sample, tmp_path)
     (scan,) = scans(plan_of("business_kpis", tmp_path), DETAIL)
-    assert re.search(r"PartitionFilters: \[[^\]]*period#\d+ >= 202608", scan)
+    assert re.search(r"PartitionFilters: \[[^\]]*period#\d+ = 202608", scan)
     assert_same(JOBS["business_kpis"](spark, str(tmp_path)), JOBS["business_kpis"](spark, str(sample)))

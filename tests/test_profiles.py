@@ -54,7 +54,8 @@ def test_the_saved_profile_of_all_periods_is_ordered_and_replaced_by_a_rerun(spa
         (202608, 3, "volume", 5),
     ]
     material = ProfileOptions(threshold=Decimal(1))
-    assert rows_of(profiles.profile_all_measures(spark, data_dir, material, str(tmp_path))) == [(202608, None, "volume", 3)]
+    rerun = profiles.profile_all_measures(spark, data_dir, material, str(tmp_path))
+    assert rows_of(rerun) == [(202608, None, "volume", 3)]
 
 
 def test_a_trial_run_cuts_before_it_looks_at_amounts(spark, data_dir):

@@ -91,7 +91,9 @@ def test_a_table_agrees_with_itself_and_swapping_sides_negates(spark, rough):
 
 def test_one_break_can_offset_several(spark, tables):
     legacy = [{"aux_1": 5, "aux_2": 5, "aux_3": 0, "period": period} for period in (202607, 202608)]
-    migrated = [{"lake_aux_1": 0, "lake_aux_2": 0, "lake_aux_3": 5, "lake_period": period} for period in ("202607", "202608")]
+    migrated = [
+        {"lake_aux_1": 0, "lake_aux_2": 0, "lake_aux_3": 5, "lake_period": str(row["period"])} for row in legacy
+    ]
     found = reconcile_offsetting_measures(spark, tables(legacy=legacy, migrated=migrated))
     assert set(rows_of(found)) == {("aux_1", "aux_3", 2, 1, 10), ("aux_2", "aux_3", 2, 1, 10)}
 

@@ -87,7 +87,8 @@ def test_the_export_writes_only_unfinished_periods(spark, tables, tmp_path):
 
 def test_the_refresh_rebuilds_only_periods_with_new_rows(spark, tables, tmp_path):
     def row(period, loaded_in):
-        return {"period": period, "net_commission": 1, "loaded_at": loaded_in and datetime(2026, loaded_in, 3, tzinfo=UTC)}
+        loaded_at = loaded_in and datetime(2026, loaded_in, 3, tzinfo=UTC)
+        return {"period": period, "net_commission": 1, "loaded_at": loaded_at}
 
     def refresh():
         stored = pnl_incremental_refresh(spark, data_dir, output_dir=str(tmp_path))
@@ -117,7 +118,8 @@ def test_a_second_merge_changes_nothing(spark, tables, tmp_path):
     )
 
     def actions():
-        return dict(rows_of(repair_migrated_merge(spark, data_dir, output_dir=str(tmp_path)).select("terminal", "action")))
+        report = repair_migrated_merge(spark, data_dir, output_dir=str(tmp_path))
+        return dict(rows_of(report.select("terminal", "action")))
 
     with stopped_before_commit(tmp_path.name, after=1):
         actions()
@@ -130,7 +132,8 @@ def test_a_second_merge_changes_nothing(spark, tables, tmp_path):
 
 def test_the_quarantine_keeps_every_row_unchanged_and_a_rerun_replaces_both_outputs(spark, tables, tmp_path):
     detail_quarantine(spark, tables(detail=[{"period": 202501}, {"source": "?"}]), str(tmp_path))
-    data_dir = tables(detail=[{"commission_own": 0.1234567}, {"merchant_code": " 01"}, {"period": 202613}, {"tax_id": ""}])
+    good, bad = [{"commission_own": 0.1234567}, {"merchant_code": " 01"}], [{"period": 202613}, {"tax_id": ""}]
+    data_dir = tables(detail=good + bad)
     detail_quarantine(spark, data_dir, str(tmp_path))
     detail = Tables(spark, data_dir).detail
     accepted, quarantine = (spark.read.parquet(str(tmp_path / name)) for name in ("accepted", "quarantine"))

@@ -42,7 +42,8 @@ def assert_cells(table, columns, specified_cells):
 
 
 def test_the_statement_shows_every_visible_line(spark, rough, statement, specified_cells):
-    assert_cells(statement, [column_name(line) for line in Tables(spark, rough).lines if not line.hidden], specified_cells)
+    visible = [column_name(line) for line in Tables(spark, rough).lines if not line.hidden]
+    assert_cells(statement, visible, specified_cells)
 
 
 def test_the_statement_has_the_results_margins_and_signs_of_its_summary(rough, statement):

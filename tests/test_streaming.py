@@ -60,7 +60,10 @@ def test_the_monitor_counts_rows_that_come_out_of_order(feed):
     monitor.run()
     monitor.forget_last_batch()
     monitor.deliver({"loaded_at": old, "period": 202312}, {"loaded_at": old, "period": 202311, "merchant_code": "?"})
-    assert monitor.run() == {(date(2026, 9, 2), "CORE", 1, 0, 0, 202608, 1), (date(2024, 1, 31), "CORE", 2, 1, 1, 202311, 0)}
+    assert monitor.run() == {
+        (date(2026, 9, 2), "CORE", 1, 0, 0, 202608, 1),
+        (date(2024, 1, 31), "CORE", 2, 1, 1, 202311, 0),
+    }
 
 
 def test_upserts_are_applied_once_and_leave_other_periods_alone(feed):
