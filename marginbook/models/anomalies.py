@@ -6,19 +6,22 @@ so a busy month is no anomaly but a lone jump is. Without enough history, the me
 all merchants.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marginbook.business import CURRENT_PERIOD, HISTORY_START
-from marginbook.functions.amounts import AMOUNT
+from marginbook.functions.amounts import total
+from marginbook.functions.literals import text_array
 from marginbook.operators.filters import scan_months
 from marginbook.operators.ranking import running_totals
-from marginbook.operators.reshape import sum_long, to_long
+from marginbook.operators.reshape import to_long
 from marginbook.operators.segments import with_parties
 from marginbook.sources.chart import EACH_ROW
 from marginbook.sources.schema import find_measures
 from marginbook.sources.tables import Tables
-from marginbook.sources.workspace import checkpoint
+from marginbook.sources.workspace import checkpoint, staged
 
 _MIN_OTHER_MONTHS = 3
 
@@ -40,13 +43,14 @@ def measure_anomaly_scores(
     """
     detail = Tables(spark, data_dir).detail
     rows = with_parties(scan_months(detail, first_period, last_period)).where(F.col("merchant").isNotNull())
-    keys = ["period", "merchant"]
-    sums = sum_long(to_long(rows, keys, [*find_measures(detail.schema), EACH_ROW]), keys)
-    entries = checkpoint(_beside_own_history(sums.where(F.col("amount") != 0)))
+    keys, measures = ["period", "merchant"], [*find_measures(detail.schema), EACH_ROW]
+    sums = to_long(rows, keys, measures).groupBy(*keys, "measure_id").agg(total("amount").alias("amount"))
+    entries = staged(_beside_own_history(sums.where(F.col("amount") != 0), measures))
 
     # The norms have one row per measure column.
-    judged = _surprises(entries.join(F.broadcast(_norms(entries)), "measure"))
-    finding, findings = F.struct("surprise", "measure", "amount", "expected"), F.col("findings")
+    judged = _surprises(entries.join(F.broadcast(_norms(entries, measures)), "measure_id"))
+    finding, findings = F.struct("surprise", "measure_id", "amount", "expected"), F.col("findings")
+    names = F.transform(findings["measure_id"], lambda measure_id: text_array(measures)[measure_id])
     score = F.aggregate(findings["surprise"], F.lit(0.0), lambda so_far, surprise: so_far + surprise)
     months = checkpoint(
         judged.groupBy(*keys)
@@ -54,9 +58,9 @@ def measure_anomaly_scores(
         .select(
             *keys,
             F.round(score, 6).alias("score"),
-            F.array_join(findings["measure"], ", ").alias("responsible_measures"),
-            findings[0]["measure"].alias("top_measure"),
-            findings[0]["amount"].cast(AMOUNT).alias("top_amount"),
+            F.array_join(names, ", ").alias("responsible_measures"),
+            names[0].alias("top_measure"),
+            findings[0]["amount"].alias("top_amount"),
             F.expm1(findings[0]["expected"]).alias("top_expected_size"),
         )
     )
@@ -64,33 +68,34 @@ def measure_anomaly_scores(
     return ranked.select(F.col("running_months").alias("place"), *months.columns)
 
 
-def _beside_own_history(sums: DataFrame) -> DataFrame:
+def _beside_own_history(sums: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Add each sum's ``size``, its ``swing`` from the merchant's other months, and that of the month's volume.
 
     The widest window holds one merchant's months times the measure columns.
     """
     merchant = Window.partitionBy("merchant")
-    series, month = Window.partitionBy("merchant", "measure"), Window.partitionBy("merchant", "period")
-    measure, size, others = F.col("measure"), F.col("size"), F.col("other_months")
+    series, month = Window.partitionBy("merchant", "measure_id"), Window.partitionBy("merchant", "period")
+    is_row_count, is_volume = (F.col("measure_id") == measures.index(name) for name in (EACH_ROW, "volume"))
+    size, others = F.col("size"), F.col("other_months")
     own_level = F.when(others >= _MIN_OTHER_MONTHS, (F.col("all_sizes") - size) / others)
-    volume_swing = F.max(F.when(measure == "volume", F.col("swing"))).over(month)
     return (
-        sums.withColumns({"months": F.count_if(measure == EACH_ROW).over(merchant), "size": F.log1p(F.abs("amount"))})
-        .where(measure != EACH_ROW)
+        sums.repartition("merchant")
+        .withColumn("size", F.log1p(F.abs("amount")))
         .withColumns({"other_months": F.count("*").over(series) - 1, "all_sizes": F.sum(size).over(series)})
-        .withColumn("swing", size - own_level)
-        .withColumn("volume_swing", F.coalesce(volume_swing, F.lit(0.0)))
+        .withColumns({"months": F.count_if(is_row_count).over(merchant), "swing": size - own_level})
+        .where(~is_row_count)
+        .withColumn("volume_swing", F.coalesce(F.max(F.when(is_volume, F.col("swing"))).over(month), F.lit(0.0)))
         .drop("all_sizes")
     )
 
 
-def _norms(entries: DataFrame) -> DataFrame:
+def _norms(entries: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Per measure: its sign, level and spread among all merchants, how it follows volume, and the spread left then."""
     swing, volume_swing = F.col("swing"), F.when(F.col("swing").isNotNull(), F.col("volume_swing"))
     fitted = F.try_divide(F.avg(swing * volume_swing), F.avg(volume_swing * volume_swing))
-    slope = F.coalesce(F.when(F.col("measure") != "volume", fitted), F.lit(0.0))
+    slope = F.coalesce(F.when(F.col("measure_id") != measures.index("volume"), fitted), F.lit(0.0))
     unexplained = F.avg(swing * swing) - slope * F.avg(swing * volume_swing)
-    return entries.groupBy("measure").agg(
+    return entries.groupBy("measure_id").agg(
         (F.count_if(F.col("amount") < 0) / F.count("*")).alias("negative_share"),
         F.avg("size").alias("common_level"),
         F.greatest(F.stddev_pop("size"), F.lit(_LEAST_SPREAD)).alias("common_spread"),

@@ -7,6 +7,7 @@ entries first, so a merchant with a third of the rows is no harder than any othe
 from collections.abc import Sequence
 from decimal import Decimal
 from functools import reduce
+from itertools import groupby
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
@@ -111,8 +112,9 @@ def measure_set(only_if: Column) -> Column:
 
 
 def row_signature(table: DataFrame, measures: Sequence[str]) -> Column:
-    """A short text that two rows share exactly when all their measures are equal as numbers, null counting 0."""
+    """A text that two rows share exactly when all their measures are equal as numbers, null counting 0."""
     fields = {field.name: field for field in table.schema}
-    values = [exact_sql(fields[name]) for name in measures]
-    parts = [f"IF({value} <> 0, CAST({value} AS {AMOUNT}), NULL) AS `{slot}`" for slot, value in enumerate(values)]
-    return F.to_json(F.expr(f"struct({', '.join(parts)})"), {"ignoreNullFields": "true"})
+    same_type = groupby((fields[name] for name in measures), key=lambda field: field.dataType)
+    arrays = [f"CAST(array({', '.join(map(exact_sql, run))}) AS array<{AMOUNT}>)" for _, run in same_type]
+    listed = F.array_join(F.expr(f"concat(array(NULL), {', '.join(arrays)})").cast("array<string>"), ",", "")
+    return F.replace(listed, F.lit(",0.000000"), F.lit(","))

@@ -1,22 +1,29 @@
 """Connected components of merchants that share something, such as a tax number or a terminal.
 
 The method is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
-In each pass every node merges into the neighbour with the lowest hash, so the graph shrinks by a constant factor
-whatever its shape, and a chain of any length needs only logarithmically many passes.
+In each pass every node merges into a nearby node with the lowest hash, so the graph shrinks by a constant factor
+whatever its shape, and a chain of any length needs only logarithmically many passes. Each task looks as far as its
+own edges reach, the graph's form of combining before a shuffle, which saves most of the late, small passes.
 """
 
-from collections.abc import Callable, Sequence
-from itertools import count
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
+from itertools import batched, count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginbook.operators.joins import broadcast_join, broadcast_limit, lookup_join, salted_join
-from marginbook.sources.workspace import checkpoint
+from marginbook.sources.workspace import checkpoint, staged
 
 # An edge brings at most two nodes into a lookup of two numbers per node.
 _LOOKUP_BYTES_PER_EDGE = 96
 
+# A task contracts this many Arrow batches at a time, which bounds its memory.
+_BATCHES_AT_ONCE = 100
+
 Join = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
 
 
@@ -37,22 +44,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     ``component`` is some member of the component, and the same for all its members.
     """
-    passes: list[tuple[DataFrame, Join]] = []
+    passes: list[tuple[DataFrame, bool]] = []
     for seed in count():
-        edges = checkpoint(_simple(edges))
+        edges = staged(_simple(edges))
         remaining = edges.count()
         if not remaining:
             break
-        join = broadcast_join if remaining * _LOOKUP_BYTES_PER_EDGE < broadcast_limit(edges) else salted_join
-        merged = checkpoint(_lowest_neighbours(edges, seed))
-        passes.append((merged, join))
+        is_small = remaining * _LOOKUP_BYTES_PER_EDGE < broadcast_limit(edges)
+        join = broadcast_join if is_small else partial(salted_join, census=edges.withColumn("count", F.lit(1)))
+        merged = checkpoint(_lowest_in_reach(edges, seed))
+        passes.append((merged, is_small))
         edges = _follow(_follow(edges, "a", merged, join), "b", merged, join)
 
     # Later passes are smaller, so the merges are composed from the last one backwards.
     labels = edges.toDF("node", "into")
-    for merged, join in reversed(passes):
-        labels = _follow(merged, "into", labels, join)
-    return checkpoint(labels.toDF("merchant", "component"))
+    for merged, is_small in reversed(passes):
+        labels = _follow(merged, "into", labels, broadcast_join if is_small else salted_join)
+        labels = labels if is_small else staged(labels)
+    return staged(labels.toDF("merchant", "component"))
 
 
 def _simple(edges: DataFrame) -> DataFrame:
@@ -60,14 +69,26 @@ def _simple(edges: DataFrame) -> DataFrame:
     return ordered.where(F.col("a") != F.col("b")).distinct()
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    rank_a, rank_b = (F.xxhash64(F.lit(seed), end) for end in "ab")
-    offers = edges.select(
-        F.explode(F.array("a", "b")).alias("node"),
-        F.when(rank_a <= rank_b, F.col("a")).otherwise(F.col("b")).alias("end"),
-        F.least(rank_a, rank_b).alias("rank"),
-    )
-    return offers.groupBy("node").agg(F.min_by("end", "rank").alias("into"))
+def _lowest_in_reach(edges: DataFrame, seed: int) -> DataFrame:
+    """For each ``node``, the node with the lowest hash that some task's edges connect it with, as ``into``."""
+
+    def local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in batched(batches, _BATCHES_AT_ONCE):
+            a, b, rank_a, rank_b = (column.to_numpy() for column in pa.Table.from_batches(chunk))
+            ranks, first, ends = np.unique(np.concatenate([rank_a, rank_b]), return_index=True, return_inverse=True)
+            nodes, root = np.concatenate([a, b])[first], np.arange(len(ranks))
+            left, right = ends.reshape(2, -1)
+            while (left != right).any():
+                np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+                while (root != root[root]).any():
+                    root = root[root]
+                left, right = root[left], root[right]
+            yield pa.record_batch({"node": nodes, "root": nodes[root], "rank": ranks[root]})
+
+    # On 64-bit numbers this hash is a permutation, so a rank also identifies its node.
+    ranked = edges.select("a", "b", *[F.xxhash64(F.lit(seed), end).alias(f"rank_{end}") for end in "ab"])
+    offers = ranked.mapInArrow(local_roots, "node bigint, root bigint, rank bigint")
+    return offers.groupBy("node").agg(F.min_by("root", "rank").alias("into"))
 
 
 def _follow(rows: DataFrame, column: str, merges: DataFrame, join: Join) -> DataFrame:

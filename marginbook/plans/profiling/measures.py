@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marginbook.business import CURRENT_PERIOD, HISTORY_START
-from marginbook.functions.amounts import PROFILE_AMOUNT
+from marginbook.functions.amounts import AMOUNT, PROFILE_AMOUNT
+from marginbook.functions.literals import text_array
 from marginbook.operators.correlation import correlations
 from marginbook.operators.filters import scan_months, scan_periods
 from marginbook.operators.profile import describe_measures
@@ -99,18 +100,24 @@ def approx_measure_quantiles(
     """
     detail = Tables(spark, data_dir).detail
 
-    def values(measures: Sequence[str]) -> DataFrame:
-        return to_long(detail, [], measures).where(F.col("amount") != 0)
+    def values(names: Sequence[str]) -> DataFrame:
+        return to_long(detail, [], names).where(F.col("amount") != 0)
 
     sketched = F.percentile_approx(F.col("amount").cast("double"), [p / 100 for p in percents], _QUANTILE_ACCURACY)
+    measures = find_measures(detail.schema)
+
+    # With this many sketches Spark sorts the values by their key, which is much faster for a number than for a name.
     estimates = checkpoint(
-        values(find_measures(detail.schema))
-        .groupBy("measure")
+        values(measures)
+        .groupBy("measure_id")
         .agg(F.count("*").alias("value_count"), F.map_from_arrays(F.lit(list(percents)), sketched).alias("quantiles"))
+        .withColumn("measure", text_array(measures)[F.col("measure_id")])
         .select("measure", "value_count", F.explode("quantiles").alias("percent", "estimate"))
     )
+
+    # At most one row per measure column.
     imprecise = estimates.where(F.abs("estimate") >= _EXACT_AS_DOUBLE).select("measure").distinct().collect()
-    estimate = F.round("estimate", 6).cast(PROFILE_AMOUNT)
+    estimate = F.col("estimate").cast(AMOUNT).cast(PROFILE_AMOUNT)
     if imprecise:
         exact = exact_quantiles(values([row.measure for row in imprecise]), ["measure"], "amount", percents)
         estimates = estimates.join(exact, ["measure", "percent"], "left")

@@ -9,6 +9,7 @@ from marginbook.functions.periods import year_of
 from marginbook.operators import ledger
 from marginbook.operators.filters import scan_periods
 from marginbook.operators.reshape import sum_long
+from marginbook.sources.chart import EACH_ROW
 from marginbook.sources.layout import BASKET_MEASURES
 from marginbook.sources.tables import Tables
 
@@ -18,7 +19,7 @@ def chart_coverage_audit(
 ) -> DataFrame:
     """Per period, source and measure, the money that reaches no numbered line or more than one."""
     tables = Tables(spark, data_dir)
-    terms = [term for term in tables.terms if "0" <= term.line_code[:1] <= "9"]
+    terms = [term for term in tables.terms if "0" <= term.line_code[:1] <= "9" and term.measure != EACH_ROW]
     formulas = ledger.Formulas(scan_periods(tables.detail, first_period, last_period), terms)
 
     # Rows with the same period and tags meet the same terms, so they are summed before the terms are counted.

@@ -16,8 +16,6 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # The detail lies roughly in load order, so a task writes few periods and need not sort its wide rows first.
-    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Projections of 400 columns are slow to compile and the jobs share most of them.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows the building of plans.

@@ -31,3 +31,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
     return rows.checkpoint()
+
+
+def staged(rows: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, but as a Parquet table, which is far smaller and whose true size the planner sees.
+
+    A loop needs this: a checkpoint passes on its size estimate, which every join multiplies until planning stalls.
+    """
+    folder = output_folder(rows.sparkSession, None, "stage")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

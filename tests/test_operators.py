@@ -119,9 +119,11 @@ def test_exact_quantiles_take_the_lower_of_two_middle_values(spark, as_if_large)
     }
 
 
-def test_components_follow_long_chains_and_large_stars(spark):
-    nodes = random.Random(5).sample(range(-(10**12), 10**12), 901)
-    chain, star, pair, alone = nodes[:500], nodes[500:898], nodes[898:900], nodes[900]
+@pytest.mark.parametrize("merge_small_partitions", ["true", "false"])
+def test_components_follow_long_chains_and_large_stars(spark, settings, merge_small_partitions):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": merge_small_partitions})
+    nodes = random.Random(5).sample(range(-(10**12), 10**12), 40_003)
+    chain, star, pair, alone = nodes[:30_000], nodes[30_000:40_000], nodes[-3:-1], nodes[-1]
     edges = [*pairwise(chain), *((leaf, star[0]) for leaf in star), pair, pair[::-1], (alone, alone)]
     members = defaultdict(set)
     for merchant, component in connected_components(constant_table(spark, edges, "a bigint, b bigint")).collect():
