@@ -79,9 +79,9 @@ class Formulas:
         available = [*find_measures(detail.schema), EACH_ROW]
         wanted = {*(term.measure for term in terms), *further_measures}
         self._detail = detail
-        self._described = [name for name in detail.columns if name not in set(available)]
-        self._measures = [name for name in available if name in wanted]
-        self._terms = [term for term in terms if term.measure in self._measures]
+        self._described = [name for name in detail.columns if name not in available]
+        self._measure_ids = {name: place for place, name in enumerate(name for name in available if name in wanted)}
+        self._terms = [term for term in terms if term.measure in self._measure_ids]
         self.tags = TagBits(tag for term in self._terms for tag in (*term.only_if, *term.skip_if))
 
     def entries(self, per_row: Step | None = None, use_sponsored: bool = False) -> DataFrame:
@@ -94,27 +94,30 @@ class Formulas:
             tagged = with_parties(rows, use_sponsored).withColumns({"product_key": product_key(), **self.tags.of_row()})
             return per_row(tagged) if per_row else tagged
 
-        return to_long(self._detail, self._described, self._measures, described)
+        return to_long(self._detail, self._described, list(self._measure_ids), described)
 
     def match(self, entries: DataFrame, how: str = "inner", dated: bool = True) -> DataFrame:
         """Pair entries with the terms that apply to them. If not ``dated``, a term applies in every period."""
-        ids = {name: place for place, name in enumerate(self._measures)}
-        rows = [
-            (
-                *(ids[term.measure], term.line_code, term.treatment, term.coefficient),
-                *(term.first_period, term.last_period),
-                *(self.tags.of_tags(term.only_if) if term.only_if else None, self.tags.of_tags(term.skip_if)),
-            )
-            for term in self._terms
-        ]
         only_if, skip_if = F.col("only_if"), F.col("skip_if")
         applies = F.col("measure_id") == F.col("term_measure_id")
         if dated:
             applies &= in_force(F.col("period"))
         applies &= (only_if.isNull() | self.tags.row_has_any(only_if)) & ~self.tags.row_has_any(skip_if)
-        terms = constant_table(entries.sparkSession, rows, _TERM_COLUMNS)
+        terms = constant_table(entries.sparkSession, map(self._as_row, self._terms), _TERM_COLUMNS)
         return entries.join(F.broadcast(terms), applies, how).drop("term_measure_id", "only_if", "skip_if")
 
+    def _as_row(self, term: Term) -> tuple:
+        return (
+            self._measure_ids[term.measure],
+            term.line_code,
+            term.treatment,
+            term.coefficient,
+            term.first_period,
+            term.last_period,
+            self.tags.of_tags(term.only_if) if term.only_if else None,
+            self.tags.of_tags(term.skip_if),
+        )
+
 
 def post(
     detail: DataFrame,

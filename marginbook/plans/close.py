@@ -1,8 +1,10 @@
 """The month-end close: the month's five standard outputs from one restartable entry point."""
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor, as_completed
 from dataclasses import dataclass, replace
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,18 +44,27 @@ def month_end_close(
     check_inputs(tables)
     folder = output_folder(spark, output_dir, "close")
     control = PublishedTable(spark, f"{folder}/control/{period}", "job")
-    for job, output in _outputs(tables, period).items():
-        finished = control.progress().get("finished", [])
-        if job in finished:
-            continue
-        stored = export_result(output.compute().withColumn("period", F.lit(period)), f"{folder}/{job}", [period])
-        record = scan_periods(stored, period, period).agg(
+    outputs, finished = _outputs(tables, period), control.progress().get("finished", [])
+
+    def publish(job: str) -> DataFrame:
+        rows = outputs[job].compute().withColumn("period", F.lit(period))
+        return scan_periods(export_result(rows, f"{folder}/{job}", [period]), period, period).agg(
             F.lit(job).alias("job"),
             F.lit(period).alias("period"),
             F.count("*").alias("output_rows"),
-            total(F.expr(output.control)).alias("control_total"),
+            total(F.expr(outputs[job].control)).alias("control_total"),
         )
-        control.replace_partitions(record, progress={"finished": [*finished, job]})
+
+    # The jobs are independent, so they share the cluster. One that fails does not keep the others from being recorded.
+    with ThreadPoolExecutor(len(outputs)) as pool:
+        waiting = [job for job in outputs if job not in finished]
+        started = {pool.submit(inheritable_thread_target(spark)(publish), job): job for job in waiting}
+        for attempt in as_completed(started):
+            if not attempt.exception():
+                finished.append(started[attempt])
+                control.replace_partitions(attempt.result(), progress={"finished": finished})
+    for attempt in started:
+        attempt.result()
     return control.read()
 
 

@@ -10,7 +10,7 @@ from collections.abc import Iterable
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from marginbook.functions.literals import quoted
 from marginbook.sources.files import Folder
@@ -62,25 +62,31 @@ class PublishedTable:
 
     def replace_partitions(self, rows: DataFrame, covering: Iterable[int] = (), progress: dict | None = None) -> None:
         """Replace the partitions that occur in ``rows``. Those in ``covering`` become empty if they don't occur."""
-        self._publish(rows, {f"{self._partition_by}={value}" for value in covering}, progress)
+        run = self._write_aside(rows, "", [self._partition_by])
+        self._commit(run, rows.schema, {f"{self._partition_by}={value}" for value in covering}, progress)
+
+    def replace_partition(self, value: int, rows: DataFrame, progress: dict | None = None) -> None:
+        """Make rows that lack the partition column the content of one partition. It saves routing each row."""
+        run = self._write_aside(rows, f"{self._partition_by}={value}", [])
+        self._commit(run, StructType([*rows.schema, StructField(self._partition_by, IntegerType())]), set(), progress)
 
     def replace_all(self, rows: DataFrame, progress: dict | None = None) -> None:
         """Make ``rows`` the whole content of the table."""
-        self._publish(rows, set(self._partitions()), progress)
+        run = self._write_aside(rows, "", [self._partition_by])
+        self._commit(run, rows.schema, set(self._partitions()), progress)
 
-    def _publish(self, rows: DataFrame, covered: set[str], progress: dict | None) -> None:
+    def _write_aside(self, rows: DataFrame, subfolder: str, partition_by: list[str]) -> str:
         run = f"_runs/{uuid4().hex}"
-        rows.write.save(
-            f"{self._folder.path}/{run}/new",
-            self._format,
-            partitionBy=self._partition_by,
-            **FORMAT_OPTIONS[self._format],
-        )
+        path = f"{self._folder.path}/{run}/new/{subfolder}"
+        rows.write.save(path, self._format, partitionBy=partition_by, **FORMAT_OPTIONS[self._format])
+        return run
+
+    def _commit(self, run: str, schema: StructType, covered: set[str], progress: dict | None) -> None:
         written = self._partitions(f"{run}/new")
         commit = {
             "run": run,
             "emptied": sorted(covered.intersection(self._partitions()).difference(written)),
-            "schema": rows.schema.jsonValue(),
+            "schema": schema.jsonValue(),
             "progress": progress or {},
         }
         self._folder.write_json(_PENDING, commit)

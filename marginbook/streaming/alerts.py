@@ -47,7 +47,7 @@ def stream_chargeback_alerts(
         before = alerts.read() if alerts.exists() else _count_months(updated.limit(0))
         standing = before.select(*updated.columns).join(updated, _KEYS, "left_anti")
         after = checkpoint(_count_months(standing.unionByName(updated.where(in_alert))))
-        changes.replace_partitions(_changes(before, after).withColumn("batch", F.lit(batch)), covering=[batch])
+        changes.replace_partition(batch, _changes(before, after))
 
         periods = distinct_periods(changes.read().where(F.col("batch") == batch))
         revised = sized_by_period(after.where(F.col("period").isin(periods)))

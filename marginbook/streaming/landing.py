@@ -1,13 +1,13 @@
 """Landing the detail feed exactly once.
 
 A copy can come any time later, so a state store would grow without end, and deduplicating in it would shuffle every
-400-column row. Instead each batch is reduced to fingerprints and file positions. Only those are shuffled and checked
+400-column row. Instead each batch is reduced to fingerprints and row positions. Only those are shuffled and checked
 against the stored receipts; the rows then go from the scan to the table, less the positions to drop.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import DoubleType, StructType
 
 from marginbook.functions.amounts import total
 from marginbook.functions.literals import quoted
@@ -20,7 +20,6 @@ from marginbook.sources.workspace import checkpoint, output_folder
 from marginbook.streaming.feeds import CATCH_UP, FeedOptions, already_has, read_feed, run_feed
 
 _KEYS = ["period", "source"]
-_POSITION = ["file_path", "row_index"]
 
 
 def stream_drop_replays(spark: SparkSession, data_dir: str, options: FeedOptions = CATCH_UP) -> DataFrame:
@@ -34,17 +33,19 @@ def stream_drop_replays(spark: SparkSession, data_dir: str, options: FeedOptions
     def publish(rows: DataFrame, batch: int) -> None:
         if already_has(landed, batch):
             return
-        fingerprint = F.unhex(F.sha2(F.to_json("content", {"ignoreNullFields": "true"}), 256))
-        arrived = checkpoint(rows.select(*_KEYS, fingerprint.alias("fingerprint"), *_POSITION))
-        receipts.replace_partitions(_receipts(arrived, receipts, batch), covering=[batch])
 
-        first_copies = receipts.read().where(F.col("batch") == batch).select("landed_from.*").dropna()
-        replays = checkpoint(arrived.select(*_POSITION).join(first_copies, _POSITION, "left_anti"))
-        new_rows = rows.join(replays.hint("broadcast" if fits_broadcast(replays) else "merge"), _POSITION, "left_anti")
-        unfolded = new_rows.select("loaded_at", "content.*", F.lit(batch).alias("batch"))
-        landed.replace_partitions(unfolded, progress={"batch": batch})
+        # A batch is a fixed list of file splits, so its rows get the same numbers each time that it is read.
+        located = rows.withColumn("position", F.monotonically_increasing_id())
+        arrived = checkpoint(located.select(*_KEYS, _fingerprint(rows.schema).alias("fingerprint"), "position"))
+        receipts.replace_partition(batch, _receipts(arrived, receipts, batch))
 
-    run_feed(_located(read_feed(Tables(spark, data_dir), DETAIL, options)), "append", publish, folder, options)
+        first_copies = receipts.read().where(F.col("batch") == batch).select(F.col("landed_from").alias("position"))
+        replays = checkpoint(arrived.select("position").join(first_copies.dropna(), "position", "left_anti"))
+        strategy = "broadcast" if fits_broadcast(replays) else "merge"
+        new_rows = located.join(replays.hint(strategy), "position", "left_anti").drop("position")
+        landed.replace_partition(batch, new_rows, progress={"batch": batch})
+
+    run_feed(read_feed(Tables(spark, data_dir), DETAIL, options), "append", publish, folder, options)
 
     received = receipts.read().groupBy(*_KEYS).agg(F.sum("copies").alias("received_rows"))
     sums = [total(measure).alias(measure) for measure in ("volume", "net_commission")]
@@ -55,22 +56,21 @@ def stream_drop_replays(spark: SparkSession, data_dir: str, options: FeedOptions
     )
 
 
-def _located(feed: DataFrame) -> DataFrame:
-    """Each row's keys, load time and position in its file, and as ``content`` all columns that make it a copy."""
+def _fingerprint(schema: StructType) -> Column:
+    """The SHA-256 of a row's content, without its load time."""
     # Adding 0 turns a negative zero into the zero that it equals.
     content = [
         f"{quoted(field.name)}{' + 0' if isinstance(field.dataType, DoubleType) else ''} AS {quoted(field.name)}"
-        for field in feed.schema
+        for field in schema
         if field.name != "loaded_at"
     ]
-    position = [f"_metadata.{name}" for name in _POSITION]
-    return feed.selectExpr(*_KEYS, "loaded_at", *position, f"struct({', '.join(content)}) AS content")
+    return F.unhex(F.sha2(F.to_json(F.expr(f"struct({', '.join(content)})"), {"ignoreNullFields": "true"}), 256))
 
 
 def _receipts(arrived: DataFrame, receipts: PublishedTable, batch: int) -> DataFrame:
     """Per fingerprint of the batch: its ``copies``, and the position ``landed_from`` unless it came in earlier."""
     distinct = arrived.groupBy(*_KEYS, "fingerprint").agg(
-        F.count("*").alias("copies"), F.min(F.struct(*_POSITION)).alias("landed_from"), F.lit(batch).alias("batch")
+        F.count("*").alias("copies"), F.min("position").alias("landed_from")
     )
     if not receipts.exists():
         return distinct

@@ -47,7 +47,7 @@ def test_a_failed_write_changes_nothing(spark, tmp_path):
     assert (rows_of(reopened.read()), reopened.progress()) == ([(1, "old")], {"step": 1})
 
 
-@pytest.mark.parametrize("moves_before_stop", range(6))
+@pytest.mark.parametrize("moves_before_stop", range(7))
 def test_a_stop_at_any_step_leaves_the_old_or_the_new_content(spark, tmp_path, monkeypatch, moves_before_stop):
     table = PublishedTable(spark, str(tmp_path))
     table.replace_all(rows(spark, (1, "old"), (2, "old")), progress={"version": "old"})

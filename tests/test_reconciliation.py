@@ -19,6 +19,7 @@ from marginbook.sources import layout
 from marginbook.sources.schema import SchemaError
 from marginbook.specifications import specification
 from tests.agreement import assert_same, rows_of, run_sql
+from tests.builders import add_file
 
 
 @pytest.fixture
@@ -78,6 +79,13 @@ def test_conforming_stops_at_an_unknown_column_before_it_writes(spark, tables, t
     assert not list(tmp_path.iterdir())
 
 
+def test_the_conformed_table_can_stand_in_for_the_migrated_one(spark, samples, tmp_path):
+    add_file(tmp_path, layout.LEGACY, pq.read_table(samples / "sf0.001" / f"{layout.LEGACY}.parquet"))
+    for _ in range(2):
+        conform_legacy_terminals(spark, str(tmp_path), str(tmp_path / f"{layout.MIGRATED}.parquet"))
+    assert breaks(spark, str(tmp_path), tolerance=Decimal(0), null_safe=True) == set()
+
+
 def test_a_table_agrees_with_itself_and_swapping_sides_negates(spark, rough):
     systems = read_systems(spark, rough, 202608)
     measures = ["volume", "txns", "commission_billed"]

@@ -49,7 +49,8 @@ def test_the_close_resumes_at_the_job_that_was_stopped(spark, tables, tmp_path):
     )
     with stopped_before_commit("profile_all_measures"):
         month_end_close(spark, data_dir, output_dir=str(tmp_path))
-    statement = files_of(tmp_path / "segment_pnl" / "period=202608")
+    assert not (tmp_path / "profile_all_measures" / "period=202608").exists()
+    finished = {job: files_of(tmp_path / job / "period=202608") for job in ("segment_pnl", "orphan_products")}
 
     assert set(rows_of(month_end_close(spark, data_dir, output_dir=str(tmp_path)))) == {
         ("segment_pnl", 202608, 1, 7),
@@ -58,7 +59,7 @@ def test_the_close_resumes_at_the_job_that_was_stopped(spark, tables, tmp_path):
         ("reconcile_merchants", 202608, 0, 0),
         ("orphan_products", 202608, 1, 1),
     }
-    assert files_of(tmp_path / "segment_pnl" / "period=202608") == statement
+    assert {job: files_of(tmp_path / job / "period=202608") for job in finished} == finished
 
 
 def test_the_close_checks_all_inputs_before_it_writes(spark, tables, tmp_path):

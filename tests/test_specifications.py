@@ -7,6 +7,7 @@ import pytest
 from marginbook.jobs import all_jobs
 from marginbook.specifications import specification
 from tests.agreement import assert_same, run_sql
+from tests.builders import emptied
 
 JOBS = all_jobs()
 SPECIFIED = [name for name, job in JOBS.items() if specification(job)]
@@ -15,6 +16,7 @@ SPECIFIED = [name for name, job in JOBS.items() if specification(job)]
 SIZE_DEPENDENT = [
     "audit_sample",
     "commission_rate_outliers",
+    "enriched_detail",
     "group_loss_makers",
     "idle_terminals",
     "merchant_families",
@@ -23,9 +25,26 @@ SIZE_DEPENDENT = [
     "profit_concentration",
     "reconcile_break_clusters",
     "segment_match_coverage",
+    "stream_drop_replays",
     "stream_segment_margins",
 ]
 
+# The jobs that plan with what they find in the data, and so could stumble when there is none.
+DATA_DEPENDENT = [
+    "approx_heavy_tax_ids",
+    "approx_measure_quantiles",
+    "cost_profile_clusters",
+    "measure_correlations",
+    "merchant_churn_scores",
+    "merchant_families",
+    "pnl_incremental_refresh",
+    "profile_history_export",
+    "segment_classifier",
+    "stream_chargeback_alerts",
+    "stream_drop_replays",
+    "volume_forecast",
+]
+
 
 def check(spark, name, data_dir):
     assert_same(JOBS[name](spark, data_dir), run_sql(data_dir, specification(JOBS[name])))
@@ -52,3 +71,10 @@ def test_job_meets_its_specification(outcomes, name, data):
 def test_paths_for_large_data_give_the_same_results(spark, rough, as_if_large):
     with ThreadPoolExecutor(6) as pool:
         list(pool.map(lambda name: check(spark, name, rough), SIZE_DEPENDENT))
+
+
+def test_empty_tables_give_empty_results(spark, samples, tmp_path):
+    data_dir = emptied(samples / "sf0.001", tmp_path)
+    with ThreadPoolExecutor(6) as pool:
+        counts = pool.map(lambda name: len(JOBS[name](spark, data_dir).collect()), DATA_DEPENDENT)
+    assert dict(zip(DATA_DEPENDENT, counts, strict=True)) == dict.fromkeys(DATA_DEPENDENT, 0)

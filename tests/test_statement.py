@@ -3,11 +3,16 @@
 from dataclasses import replace
 from decimal import Decimal
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from marginbook.operators.statement import SEGMENT_KEYS, StatementOptions, column_name
+from marginbook.operators.statement import SEGMENT_KEYS, StatementOptions, column_name, long_statement
 from marginbook.plans.pnl import sections
 from marginbook.plans.pnl.statements import pnl_economic_group, pnl_history, scheme_fee_summary, segment_pnl
+from marginbook.sources.chart import EACH_ROW, Line, Term
+from marginbook.sources.layout import ACCOUNT_LINES
+from marginbook.sources.schema import SchemaError
 from marginbook.sources.tables import Tables
 from marginbook.specifications import specification
 from tests.agreement import assert_same, rows_of, run_sql
@@ -154,6 +159,24 @@ def test_the_fee_summary_takes_the_options_of_the_statement(spark, tables):
     ]
 
 
+def test_a_new_formula_needs_only_new_rows_in_the_chart(spark, tables):
+    inputs = Tables(spark, tables(detail=[{"bonus": 5, "product": "QR"}, {"bonus": 7}, {"product": "QR"}]))
+    chart = [Line("6", "Rewards", "subtotal"), Line("6.1", "Bonus", "leaf"), Line("6.10", "Handling", "leaf")]
+    terms = [Term("6.1", "bonus", -1, only_if=("product:QR",)), Term("6.10", EACH_ROW), Term("6.10", "no such measure")]
+    found = long_statement(inputs.detail, inputs.segments, chart, terms, StatementOptions())
+    assert dict(rows_of(found.select("label", "amount"))) == {"Bonus": -5, "Handling": 3, "Rewards": -2}
+
+
+def test_a_chart_that_is_incomplete_or_too_large_is_refused(spark, tables, monkeypatch):
+    data_dir = tables()
+    pq.write_table(pa.table({"line_code": ["1.1"]}), f"{data_dir}/{ACCOUNT_LINES}.parquet")
+    with pytest.raises(SchemaError, match="lacks a column"):
+        segment_pnl(spark, data_dir)
+    monkeypatch.setattr("marginbook.sources.chart.MAX_CHART_ROWS", 100)
+    with pytest.raises(ValueError, match="at most 100"):
+        scheme_fee_summary(spark, data_dir)
+
+
 def test_options_that_decide_a_rows_segment(spark, tables):
     data_dir = tables(
         detail=[
