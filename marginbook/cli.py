@@ -4,9 +4,11 @@ import argparse
 import dataclasses
 import inspect
 import logging
+import re
 import types
 import typing
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,17 +65,18 @@ def _parameters(job: Callable) -> list[inspect.Parameter]:
     return list(inspect.signature(job).parameters.values())[2:]
 
 
-def _job_options(job: Callable) -> Iterator[tuple[str, object, object]]:
-    """Name, type and default of each parameter; for a bundle of options, of each of its fields."""
+def _job_options(job: Callable) -> Iterator[tuple[str, object, object, str]]:
+    """Name, type, default and meaning of each parameter; for a bundle of options, of each of its fields."""
     for parameter in _parameters(job):
         if dataclasses.is_dataclass(parameter.annotation):
+            meanings = dict(re.findall(r"^ +(\w+): (.*)", inspect.getdoc(parameter.annotation), re.MULTILINE))
             for field in dataclasses.fields(parameter.annotation):
-                yield field.name, field.type, getattr(parameter.default, field.name)
+                yield field.name, field.type, getattr(parameter.default, field.name), meanings[field.name]
         else:
-            yield parameter.name, parameter.annotation, parameter.default
+            yield parameter.name, parameter.annotation, parameter.default, ""
 
 
-def _add_option(command: argparse.ArgumentParser, name: str, kind: object, default: object) -> None:
+def _add_option(command: argparse.ArgumentParser, name: str, kind: object, default: object, meaning: str) -> None:
     optional = isinstance(kind, types.UnionType)
     if optional:
         kind = typing.get_args(kind)[0]
@@ -82,14 +85,14 @@ def _add_option(command: argparse.ArgumentParser, name: str, kind: object, defau
     elif typing.get_origin(kind) is Sequence:
         reading = {"nargs": "*", "type": typing.get_args(kind)[0]}
     else:
-        reading = {"type": _or_none(kind) if optional else kind}
+        reading = {"type": partial(_read_value, kind, optional)}
     required = default is inspect.Parameter.empty
-    hint = "required" if required else "default: %(default)s"
+    hint = meaning if required else f"{meaning} Default: %(default)s".strip()
     command.add_argument("--" + name.replace("_", "-"), default=default, required=required, help=hint, **reading)
 
 
-def _or_none(kind: Callable[[str], object]) -> Callable[[str], object]:
-    def option(text: str) -> object:
-        return None if text == "None" else kind(text)
-
-    return option
+def _read_value(kind: type, optional: bool, text: str) -> object:
+    try:
+        return None if optional and text == "None" else kind(text)
+    except (ValueError, ArithmeticError):
+        raise argparse.ArgumentTypeError(f"{text!r} is no {kind.__name__}") from None

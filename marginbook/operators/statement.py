@@ -46,7 +46,7 @@ class StatementOptions:
         gross_up_rate: The withholding tax, as a share of the net fee.
         use_sponsored: Classify the sponsor's rows by the merchants behind it.
         exclude_sub: Leave out the subsidiary.
-        economic_group: Keep one group only; ``'-'`` is the rows without a group.
+        economic_group: Keep one group only; '-' is the rows without a group.
         split_by_lookup: Give each combination of the two segment lookups its own row, as older reports do.
         default_segment: The segment of rows that neither lookup finds.
         ignored_tax_numbers: Tax numbers that must not classify anyone.

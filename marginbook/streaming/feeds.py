@@ -21,8 +21,7 @@ class FeedOptions:
 
     Attributes:
         output_dir: Where results and progress are kept. Running again with the same folder resumes.
-        every: Keep running and look for files at this interval, such as ``"5 minutes"``. Without it, the stream
-            takes in the files that are there and ends.
+        every: Keep looking for files at this interval, such as "5 minutes", instead of ending when all are read.
         files_per_batch: The most files in one batch.
         bytes_per_batch: The most input in one batch, if the number of files is not limited.
     """

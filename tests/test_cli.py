@@ -22,6 +22,12 @@ def test_options_are_read_by_their_types():
     assert (given.exclude_sources, given.sources, given.ordered) == (False, [], False)
 
 
+def test_a_malformed_option_is_explained(capsys):
+    with pytest.raises(SystemExit):
+        build_parser().parse_args(["reconcile_merchants", "data", "--tolerance", "a cent"])
+    assert "'a cent' is no Decimal" in capsys.readouterr().err
+
+
 def test_options_reach_the_job(spark, tables):
     data_dir = tables(detail=[{"period": 202401, "cost_depreciation_1": 5, "bad_debt": 2}])
     arguments = build_parser().parse_args(["statement_summary", data_dir, "--first-period", "202401", "--cash-basis"])
