@@ -16,6 +16,20 @@ from marginbook.jobs import all_jobs
 from marginbook.session import build_session
 from marginbook.sources.publishing import FORMAT_OPTIONS
 
+# The meaning of the parameters that many jobs share. A job's docstring explains its others.
+_SHARED_MEANINGS = {
+    "period": "The month to report, as yyyymm.",
+    "first_period": "First period, as yyyymm.",
+    "last_period": "Last period, inclusive.",
+    "source": "Keep this source only.",
+    "merchant": "Keep this merchant only.",
+    "measures": "The measures, by their exact names.",
+    "requested": "The measures, however they are spelled.",
+    "rate": "The withholding tax, as a share of the net fee.",
+    "tolerance": "Amounts that differ by at most this much agree.",
+    "output_dir": "Where the job publishes its tables; without it, a new folder in spark.checkpoint.dir.",
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, then save or show its result."""
@@ -37,7 +51,7 @@ def build_parser() -> argparse.ArgumentParser:
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
-        command.add_argument("data_dir", help="the folder of the input tables")
+        command.add_argument("data_dir", help="the folder of the input tables, or catalog:SCHEMA")
         command.add_argument("--master", help="the Spark master, if spark-submit does not name one")
         command.add_argument("--save", metavar="FOLDER", help="write the whole result to this new folder")
         command.add_argument("--format", choices=FORMAT_OPTIONS, default="parquet", help="the format to save in")
@@ -73,7 +87,7 @@ def _job_options(job: Callable) -> Iterator[tuple[str, object, object, str]]:
             for field in dataclasses.fields(parameter.annotation):
                 yield field.name, field.type, getattr(parameter.default, field.name), meanings[field.name]
         else:
-            yield parameter.name, parameter.annotation, parameter.default, ""
+            yield parameter.name, parameter.annotation, parameter.default, _SHARED_MEANINGS.get(parameter.name, "")
 
 
 def _add_option(command: argparse.ArgumentParser, name: str, kind: object, default: object, meaning: str) -> None:

@@ -1,5 +1,6 @@
 """The month-end close: the month's five standard outputs from one restartable entry point."""
 
+import logging
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor, as_completed
 from dataclasses import dataclass, replace
@@ -23,6 +24,8 @@ from marginbook.sources.schema import find_measures
 from marginbook.sources.tables import Tables
 from marginbook.sources.workspace import output_folder
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Output:
@@ -45,6 +48,8 @@ def month_end_close(
     folder = output_folder(spark, output_dir, "close")
     control = PublishedTable(spark, f"{folder}/control/{period}", "job")
     outputs, finished = _outputs(tables, period), control.progress().get("finished", [])
+    waiting = [job for job in outputs if job not in finished]
+    log.info("closing %d: already finished %s, to run %s", period, finished, waiting)
 
     def publish(job: str) -> DataFrame:
         rows = outputs[job].compute().withColumn("period", F.lit(period))
@@ -57,10 +62,11 @@ def month_end_close(
 
     # The jobs are independent, so they share the cluster. One that fails does not keep the others from being recorded.
     with ThreadPoolExecutor(len(outputs)) as pool:
-        waiting = [job for job in outputs if job not in finished]
         started = {pool.submit(inheritable_thread_target(spark)(publish), job): job for job in waiting}
         for attempt in as_completed(started):
-            if not attempt.exception():
+            if error := attempt.exception():
+                log.error("%s failed and will run again on a restart: %s", started[attempt], error)
+            else:
                 finished.append(started[attempt])
                 control.replace_partitions(attempt.result(), progress={"finished": finished})
     for attempt in started:

@@ -6,6 +6,7 @@ One small file then commits them, and they are renamed into place. Opening the t
 was interrupted. What was replaced stays under ``_runs``, which readers ignore and which can be expired by age.
 """
 
+import logging
 from collections.abc import Iterable
 from uuid import uuid4
 
@@ -15,6 +16,8 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from marginbook.functions.literals import quoted
 from marginbook.sources.files import Folder
 
+log = logging.getLogger(__name__)
+
 FORMAT_OPTIONS = {
     "parquet": {},
     "csv": {
@@ -91,6 +94,7 @@ class PublishedTable:
         }
         self._folder.write_json(_PENDING, commit)
         self._complete_swap()
+        log.info("wrote %d partitions and emptied %d in %s", len(written), len(commit["emptied"]), self._folder.path)
 
     def _complete_swap(self) -> None:
         folder = self._folder

@@ -1,4 +1,8 @@
-"""The input tables: ``<name>.parquet`` in one folder, each a file or a folder of files, partitioned or not."""
+"""The input tables.
+
+A job's ``data_dir`` is a folder that holds each as ``<name>.parquet``, a file or a folder of files, partitioned or not.
+For batch jobs it can also be ``catalog:<schema>``, which stands for the tables or views of those names in that schema.
+"""
 
 from functools import cached_property
 
@@ -10,6 +14,8 @@ from marginbook.sources.chart import Line, Term, load_lines, load_terms
 from marginbook.sources.files import Folder
 from marginbook.sources.schema import require_columns
 
+_CATALOG_PREFIX = "catalog:"
+
 
 class Tables:
     """Opens each table on first use and checks its schema before any row is read."""
@@ -17,23 +23,25 @@ class Tables:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
+        self.in_catalog = self.data_dir.startswith(_CATALOG_PREFIX)
 
     def path(self, name: str) -> str:
-        """Where the table of that name lies."""
+        """Where the files of the table of that name lie."""
+        if self.in_catalog:
+            raise ValueError(f"this job watches files, so it needs a folder instead of {self.data_dir}")
         return f"{self.data_dir}/{name}.parquet"
 
     def partition_column(self, name: str) -> str | None:
         """The column by whose values the table's folders are named, if there is one."""
+        if self.in_catalog:
+            columns = self.spark.catalog.listColumns(self._qualified(name))
+            return next((column.name for column in columns if column.isPartition), None)
         folders = Folder(self.spark, self.data_dir).matching(f"{name}.parquet/*=*")
         return folders[0].partition("=")[0] if folders else None
 
     def read(self, name: str) -> DataFrame:
         """The table of that name, as stored."""
-        table = self.spark.read.parquet(self.path(name))
-        if name == layout.MIGRATED and self.partition_column(name) == "lake_period":
-            # Spark would take the digits in the folder names for numbers.
-            schema = table.withColumn("lake_period", table["lake_period"].cast("string")).schema
-            table = self.spark.read.schema(schema).parquet(self.path(name))
+        table = self.spark.table(self._qualified(name)) if self.in_catalog else self._read_files(name)
         require_columns(name, table.schema, layout.REQUIRED_COLUMNS[name])
         return table
 
@@ -72,6 +80,19 @@ class Tables:
         """The formulas of the chart of accounts."""
         return load_terms(self._read_declared(layout.ACCOUNT_TERMS))
 
+    def _qualified(self, name: str) -> str:
+        return f"{self.data_dir.removeprefix(_CATALOG_PREFIX)}.{name}"
+
+    def _read_files(self, name: str) -> DataFrame:
+        table = self.spark.read.parquet(self.path(name))
+        if name == layout.MIGRATED and self.partition_column(name) == "lake_period":
+            # Spark would take the digits in the folder names for numbers.
+            schema = table.withColumn("lake_period", table["lake_period"].cast("string")).schema
+            table = self.spark.read.schema(schema).parquet(self.path(name))
+        return table
+
     def _read_declared(self, name: str) -> DataFrame:
         """Saves the job that reads a schema. A missing column reads as null, which the chart refuses."""
+        if self.in_catalog:
+            return self.read(name)
         return self.spark.read.schema(StructType(layout.REQUIRED_COLUMNS[name])).parquet(self.path(name))

@@ -37,6 +37,7 @@ CATCH_UP = FeedOptions()
 
 def read_feed(tables: Tables, table: str, options: FeedOptions) -> DataFrame:
     """The files of a table as a stream with its declared schema."""
+    path = tables.path(table)
     reader = tables.spark.readStream.schema(FEED_SCHEMAS[table])
     if options.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", options.files_per_batch)
@@ -48,7 +49,7 @@ def read_feed(tables: Tables, table: str, options: FeedOptions) -> DataFrame:
 
     # A stream reads a folder or a pattern, so a table that is a single file is given as a pattern.
     single_file = Folder(tables.spark, tables.data_dir).is_file(f"{table}.parquet")
-    return reader.parquet(tables.path(f"{{{table}}}" if single_file else table))
+    return reader.parquet(tables.path(f"{{{table}}}") if single_file else path)
 
 
 def run_feed(stream: DataFrame, mode: str, publish: Publish, folder: str, options: FeedOptions) -> None:

@@ -37,7 +37,9 @@ def stream_drop_replays(spark: SparkSession, data_dir: str, options: FeedOptions
         # A batch is a fixed list of file splits, so its rows get the same numbers each time that it is read.
         located = rows.withColumn("position", F.monotonically_increasing_id())
         arrived = checkpoint(located.select(*_KEYS, _fingerprint(rows.schema).alias("fingerprint"), "position"))
-        receipts.replace_partition(batch, _receipts(arrived, receipts, batch))
+
+        # In period order, so that later batches can skip the pages of periods that they don't have.
+        receipts.replace_partition(batch, _receipts(arrived, receipts, batch).sortWithinPartitions("period"))
 
         first_copies = receipts.read().where(F.col("batch") == batch).select(F.col("landed_from").alias("position"))
         replays = checkpoint(arrived.select("position").join(first_copies.dropna(), "position", "left_anti"))
