@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from marginbook.business import TOLERANCE
 from marginbook.functions.amounts import AMOUNT, money
-from marginbook.operators.reshape import to_long
+from marginbook.functions.literals import array_sql
+from marginbook.operators.reshape import measure_name, to_long
 from marginbook.sources.chart import EACH_ROW
 from marginbook.sources.schema import SchemaError, exact_sql
 
@@ -42,7 +43,9 @@ def stack_sides(left: DataFrame, right: DataFrame, keys: Sequence[str], measures
 
     def entries(side: DataFrame, is_left: bool) -> DataFrame:
         present = {*side.columns, EACH_ROW}
-        return to_long(side, [*keys, F.lit(is_left).alias("is_left")], [name for name in measures if name in present])
+        places = {name: place for place, name in enumerate(measures) if name in present}
+        shared_id = F.get(F.expr(array_sql(map(str, places.values()), "int")), "measure_id")
+        return to_long(side, keys, list(places)).withColumns({"measure_id": shared_id, "is_left": F.lit(is_left)})
 
     return entries(left, True).union(entries(right, False))
 
@@ -61,12 +64,14 @@ def align_sides(
     null and counts 0. Unless ``null_safe``, a key with a null in it never matches, and appears once per side.
     ``only_if`` selects pairs by their difference before the second, smaller shuffle.
     """
-    entries = stack_sides(left, right, keys, [*measures, EACH_ROW])
+    counted = [*measures, EACH_ROW]
+    entries = stack_sides(left, right, keys, counted)
     is_left, amount = F.col("is_left"), F.col("amount")
     apart = F.lit(False) if null_safe else any_null(keys) & is_left
     sums = (
-        entries.groupBy(*keys, apart.alias("_apart"), "measure")
+        entries.groupBy(*keys, apart.alias("_apart"), "measure_id")
         .agg(F.sum(F.when(is_left, amount)).alias("left_value"), F.sum(F.when(~is_left, amount)).alias("right_value"))
+        .select(*keys, "_apart", measure_name(counted), "left_value", "right_value")
         .withColumn("difference", money("left_value") - money("right_value"))
     )
     if only_if is not None:
@@ -102,8 +107,12 @@ def reconcile(
 def net_differences(left: DataFrame, right: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Left minus right per key and measure, in one shuffle, for jobs that don't ask which sides have the key."""
     signed = F.when(F.col("is_left"), F.col("amount")).otherwise(-F.col("amount"))
-    entries = stack_sides(left, right, keys, measures)
-    return entries.groupBy(*keys, "measure").agg(F.sum(signed).cast(AMOUNT).alias("difference"))
+    return (
+        stack_sides(left, right, keys, measures)
+        .groupBy(*keys, "measure_id")
+        .agg(F.sum(signed).cast(AMOUNT).alias("difference"))
+        .select(*keys, measure_name(measures), "difference")
+    )
 
 
 def measure_set(only_if: Column) -> Column:

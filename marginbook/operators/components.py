@@ -6,7 +6,7 @@ whatever its shape, and a chain of any length needs only logarithmically many pa
 own edges reach, the graph's form of combining before a shuffle, which saves most of the late, small passes.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import batched, count
 
@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marginbook.operators.joins import broadcast_join, broadcast_limit, lookup_join, salted_join
+from marginbook.operators.joins import Join, broadcast_join, broadcast_limit, lookup_join, salted_join
 from marginbook.sources.workspace import checkpoint, staged
 
 # An edge brings at most two nodes into a lookup of two numbers per node.
@@ -24,8 +24,6 @@ _LOOKUP_BYTES_PER_EDGE = 96
 # A task contracts this many Arrow batches at a time, which bounds its memory.
 _BATCHES_AT_ONCE = 100
 
-Join = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
-
 
 def star_edges(members: DataFrame, shared: Sequence[str], having: Column | None = None) -> DataFrame:
     """Edges ``(a, b)`` from each ``merchant`` to the lowest one that has the same ``shared`` values.

@@ -63,8 +63,9 @@ def migrated_keys() -> dict[str, Column]:
 def conform_schema(table: DataFrame, keys: Mapping[str, Column], measures: Mapping[str, str]) -> DataFrame:
     """The table with the given key expressions and stored measure columns, each under its shared name."""
     shared_name = {column: name for name, column in measures.items()}
-    renamed = table.toDF(*[shared_name.get(column, column) for column in table.columns]).withColumns(dict(keys))
-    return renamed.drop(*[column for column in renamed.columns if column not in keys and column not in measures])
+    names = [shared_name.get(column, column) for column in table.columns]
+    unused = [name for name in names if name not in keys and name not in measures]
+    return table.toDF(*names).withColumns(dict(keys)).drop(*unused)
 
 
 def conform_legacy(

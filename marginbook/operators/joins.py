@@ -4,7 +4,7 @@ The lookup is broadcast only after its size has been measured. Beyond the limit,
 crowded keys are salted. Both ways give the same rows, and in both a null key matches a null key.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,9 @@ _DEFAULTS = {BROADCAST_BYTES: 128 * 2**20, ROWS_PER_SALT: 250_000}
 _SALTED_KEYS = 10_000
 _BYTES_PER_FIELD = 16
 
+# Any of these joins: a function of the rows, the lookup and the keys.
+Join = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
+
 
 def broadcast_limit(rows: DataFrame) -> int:
     """The size in bytes up to which the session of these rows broadcasts a lookup."""

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from marginbook.functions.amounts import scale_by, total
 from marginbook.functions.products import product_key
 from marginbook.functions.tags import TagBits
-from marginbook.operators.reshape import Step, to_long
-from marginbook.operators.segments import with_parties
+from marginbook.operators.reshape import to_long
+from marginbook.operators.segments import SegmentLookups, with_parties
 from marginbook.sources import chart
 from marginbook.sources.chart import EACH_ROW, Term
 from marginbook.sources.constants import constant_table
@@ -84,15 +84,15 @@ class Formulas:
         self._terms = [term for term in terms if term.measure in self._measure_ids]
         self.tags = TagBits(tag for term in self._terms for tag in (*term.only_if, *term.skip_if))
 
-    def entries(self, per_row: Step | None = None, use_sponsored: bool = False) -> DataFrame:
+    def entries(self, lookups: SegmentLookups | None = None, use_sponsored: bool = False) -> DataFrame:
         """The filled values of the measures, with their row's other columns, parties, ``product_key`` and tags.
 
-        Spark prunes the columns that a job leaves unused.
+        With ``lookups`` they have segment and group as well. Spark prunes the columns that a job leaves unused.
         """
 
         def described(rows: DataFrame) -> DataFrame:
             tagged = with_parties(rows, use_sponsored).withColumns({"product_key": product_key(), **self.tags.of_row()})
-            return per_row(tagged) if per_row else tagged
+            return lookups.classify(tagged) if lookups else tagged
 
         return to_long(self._detail, self._described, list(self._measure_ids), described)
 
@@ -122,13 +122,13 @@ class Formulas:
 def post(
     detail: DataFrame,
     terms: Sequence[Term],
-    per_row: Step | None = None,
+    lookups: SegmentLookups | None = None,
     use_sponsored: bool = False,
     dated: bool = True,
 ) -> DataFrame:
     """The postings of the detail: its entries with ``line_code``, ``treatment`` and the signed ``amount``."""
     formulas = Formulas(detail, terms)
-    return formulas.match(formulas.entries(per_row, use_sponsored), dated=dated).withColumn("amount", signed_amount())
+    return formulas.match(formulas.entries(lookups, use_sponsored), dated=dated).withColumn("amount", signed_amount())
 
 
 def in_force(period: Column) -> Column:

@@ -12,7 +12,7 @@ from marginbook.functions.amounts import PROFILE_AMOUNT
 from marginbook.functions.codes import sponsored_key
 from marginbook.operators.filters import drop_immaterial, filter_merchants, filter_sources, order_report, scan_periods
 from marginbook.operators.joins import null_safe_join
-from marginbook.operators.reshape import sum_long, to_long
+from marginbook.operators.reshape import sum_measures
 from marginbook.sources.constants import constant_table
 from marginbook.sources.schema import measure_facts
 
@@ -60,7 +60,7 @@ def first_merchants(rows: DataFrame, count: int) -> DataFrame:
 
 def profile(table: DataFrame, measures: Sequence[str], options: ProfileOptions) -> DataFrame:
     """``(period, merchant, measure, amount)`` for each sum above the threshold. Unreadable codes are one merchant."""
-    sums = sum_long(to_long(profiled_rows(table, options), PROFILE_KEYS, measures), PROFILE_KEYS)
+    sums = sum_measures(profiled_rows(table, options), PROFILE_KEYS, measures)
     material = drop_immaterial(sums.withColumn("amount", F.col("amount").cast(PROFILE_AMOUNT)), options.threshold)
     return in_profile_order(material) if options.ordered else material
 

@@ -7,13 +7,14 @@ the entries of each task before anything is shuffled.
 
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import DecimalType, StructType
 
 from marginbook.functions.amounts import AMOUNT, money
-from marginbook.functions.literals import array_sql, quoted, sql_text
+from marginbook.functions.literals import array_sql, quoted, sql_text, text_array
 from marginbook.functions.periods import index_of, period_at
 from marginbook.sources.chart import EACH_ROW
 from marginbook.sources.schema import exact_sql, require_measures
@@ -21,6 +22,41 @@ from marginbook.sources.schema import exact_sql, require_measures
 Step = Callable[[DataFrame], DataFrame]
 
 
+@dataclass(frozen=True)
+class _Packing:
+    """SQL for the two arrays that hold a row's measures.
+
+    Most measures share one compact decimal type and go into ``slots`` without a cast. Each of the rest holds its slot
+    with a 0 and has its value in ``others``, as a wide decimal. ``places`` tells where, or is -1 for the usual type.
+    """
+
+    slots: str
+    others: str
+    places: str
+    amount_type: str
+
+    @classmethod
+    def of(cls, schema: StructType, measures: Sequence[str]) -> "_Packing":
+        stored = [name for name in measures if name != EACH_ROW]
+        require_measures(schema, stored)
+        fields = {field.name: field for field in schema}
+        decimals = Counter(kind for name in stored if isinstance(kind := fields[name].dataType, DecimalType))
+        usual_type = max(decimals, key=decimals.get, default=DecimalType(18, 0))
+        slot_type = usual_type.simpleString()
+        amount_type = f"decimal(38,{max([6, *(kind.scale for kind in decimals)])})"
+
+        slots, others, places = [], [], []
+        for name in measures:
+            if name != EACH_ROW and fields[name].dataType == usual_type:
+                slots.append(quoted(name))
+                places.append("-1")
+            else:
+                slots.append(f"CAST(0 AS {slot_type})")
+                places.append(str(len(others)))
+                others.append(f"CAST({'1' if name == EACH_ROW else exact_sql(fields[name])} AS {amount_type})")
+        return cls(array_sql(slots, slot_type), array_sql(others, amount_type), array_sql(places, "int"), amount_type)
+
+
 def to_long(
     table: DataFrame, keep: Sequence[Column | str], measures: Sequence[str], per_row: Step | None = None
 ) -> DataFrame:
@@ -30,42 +66,33 @@ def to_long(
     may join, filter or extend the kept columns. It sees each row once, while the measures ride along in arrays,
     which keeps the plan narrow enough for code generation.
     """
-    require_measures(table.schema, [name for name in measures if name != EACH_ROW])
-    fields = {field.name: field for field in table.schema}
-    types = [fields[name].dataType for name in measures if name != EACH_ROW]
-    decimals = Counter(kind for kind in types if isinstance(kind, DecimalType))
-    usual_type = max(decimals, key=decimals.get, default=DecimalType(18, 0))
-    amount_type = f"decimal(38,{max([6, *(kind.scale for kind in decimals)])})"
-
-    # Most measures share one compact decimal type and are packed without a cast. Each of the others holds its slot
-    # with a 0 and has its value in a second array of wide decimals.
-    slots, others, places = [], [], []
-    for name in measures:
-        is_usual = name != EACH_ROW and fields[name].dataType == usual_type
-        slots.append(quoted(name) if is_usual else f"CAST(0 AS {usual_type.simpleString()})")
-        places.append(-1 if is_usual else len(others))
-        if not is_usual:
-            others.append(f"CAST({'1' if name == EACH_ROW else exact_sql(fields[name])} AS {amount_type})")
-
-    packed = table.select(
-        *keep,
-        F.expr(f"{array_sql(slots, usual_type.simpleString())} AS _slots"),
-        F.expr(f"{array_sql(others, amount_type)} AS _others"),
-    )
-    place = f"get({array_sql(map(str, places), 'int')}, measure_id)"
+    packing = _Packing.of(table.schema, measures)
+    rows = table.select(*keep, F.expr(f"{packing.slots} AS _slots"), F.expr(f"{packing.others} AS _others"))
+    place = f"get({packing.places}, measure_id)"
     return (
-        (per_row(packed) if per_row else packed)
+        (per_row(rows) if per_row else rows)
         # The outer form keeps Spark from adding a filter that would build the array a second time.
         .selectExpr("*", "posexplode_outer(_slots) AS (measure_id, _value)")
         .where(f"_value IS NOT NULL AND ({place} < 0 OR get(_others, {place}) IS NOT NULL)")
-        .selectExpr(
-            "* EXCEPT (_slots, _others, _value)",
-            f"get({array_sql(map(sql_text, measures), 'string')}, measure_id) AS measure",
-            f"IF({place} < 0, CAST(_value AS {amount_type}), get(_others, {place})) AS amount",
+        .select(
+            F.expr("* EXCEPT (_slots, _others, _value)"),
+            measure_name(measures),
+            F.expr(f"IF({place} < 0, CAST(_value AS {packing.amount_type}), get(_others, {place})) AS amount"),
         )
     )
 
 
+def measure_name(measures: Sequence[str]) -> Column:
+    """``measure``: the name at the place ``measure_id``. Ids are cheaper to group by and to shuffle than names."""
+    return F.get(text_array(measures), "measure_id").alias("measure")
+
+
+def sum_measures(table: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """Per key, a long row with the exact sum of each measure that has a value."""
+    sums = to_long(table, keys, measures).groupBy(*keys, "measure_id").agg(F.sum("amount").alias("amount"))
+    return sums.select(*keys, measure_name(measures), "amount")
+
+
 def with_folded(table: DataFrame, columns: Sequence[str], step: Step) -> DataFrame:
     """Apply a step while the given columns are folded into one, which joins and shuffles copy as a block."""
     folded = set(columns)
@@ -74,11 +101,6 @@ def with_folded(table: DataFrame, columns: Sequence[str], step: Step) -> DataFra
     return step(narrow).selectExpr("* EXCEPT (_folded)", "_folded.*")
 
 
-def sum_long(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The sum of long entries per key and measure."""
-    return entries.groupBy(*keys, "measure").agg(F.sum("amount").alias("amount"))
-
-
 def control_totals(table: DataFrame, keys: Sequence[str], measures: Sequence[str], as_type: str = AMOUNT) -> DataFrame:
     """Per key, one column with the exact sum of each measure. A sum of nothing but nulls stays null."""
     require_measures(table.schema, measures)
@@ -92,12 +114,9 @@ def gathered(name: Column | str, amount: Column | str, only_if: Column | None =
     return F.map_from_entries(F.collect_list(entry if only_if is None else F.when(only_if, entry)))
 
 
-def spread_sql(amounts: str, columns: Mapping[str, str]) -> list[str]:
-    """Select expressions that turn entries of a map into columns, named by ``columns``; 0 where there is none."""
-    return [
-        f"coalesce({quoted(amounts)}[{sql_text(entry)}], CAST(0 AS {AMOUNT})) AS {quoted(column)}"
-        for entry, column in columns.items()
-    ]
+def entry_sql(amounts: str, name: str) -> str:
+    """SQL for one entry of a column that :func:`gathered` made; 0 if it has none."""
+    return f"coalesce({quoted(amounts)}[{sql_text(name)}], CAST(0 AS {AMOUNT}))"
 
 
 def fill_months(monthly: DataFrame, keys: Sequence[str], amount: str, first: int, last: int) -> DataFrame:

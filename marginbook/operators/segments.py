@@ -1,6 +1,6 @@
 """Segments and economic groups from a merchant dimension whose keys repeat."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from marginbook.business import NO_GROUP, OWN_REGISTER, SUB, SUB_SEGMENT
 from marginbook.functions.codes import safe_key, sponsored_key
-from marginbook.operators.joins import fits_broadcast, salted_join
+from marginbook.operators.joins import Join, fits_broadcast, salted_join
 from marginbook.sources.workspace import checkpoint
 
 _PARTY = ("merchant", "tax_number")
@@ -43,42 +43,57 @@ def dedupe_dimension(dimension: DataFrame, code: str, *extra: Column) -> DataFra
     )
 
 
-def classify(
-    rows: DataFrame,
-    dimension: DataFrame,
-    default_segment: str | None = None,
-    ignored_tax_numbers: Sequence[int] = (),
-    sample: DataFrame | None = None,
-) -> DataFrame:
-    """Add ``segment`` and ``economic_group`` to rows that have their parties. Every row stays, once.
+class SegmentLookups:
+    """The dimension as one row per merchant and one per tax number. Making them measures the dimension.
 
-    Both lookup results stay visible as ``code_segment``, ``tax_segment``, ``code_group`` and ``tax_group``.
-    A stream needs a ``sample``: static rows like its own, in which the crowded parties can be counted.
+    A small dimension is broadcast. A large one is joined in a shuffle, with the crowded parties salted. A stream's
+    rows cannot be counted, so for them give a ``sample``: static rows with parties like theirs.
     """
-    by_code = dedupe_dimension(dimension, "merchant_code").toDF("merchant", "code_segment", "code_group")
-    by_tax = dedupe_dimension(dimension, "tax_id").toDF("tax_number", "tax_segment", "tax_group")
-    if ignored_tax_numbers:
-        by_tax = by_tax.where(~F.col("tax_number").isin(*ignored_tax_numbers))
-
-    def look_up(parties: DataFrame, join: Callable[..., DataFrame]) -> DataFrame:
-        return join(join(parties, by_code, ["merchant"]), by_tax, ["tax_number"])
-
-    if fits_broadcast(own_register(dimension).select("segment", "economic_group")):
-        found = look_up(rows, lambda left, lookup, key: left.join(F.broadcast(lookup), key, "left"))
-    elif rows.isStreaming:
-        found = look_up(rows, partial(salted_join, census=count_parties(sample)))
-    else:
-        # Resolving the distinct parties first means that the wide rows are shuffled once instead of twice.
-        parties = count_parties(rows)
-        resolved = look_up(parties.drop("count"), partial(salted_join, census=parties))
-        found = salted_join(rows, resolved, _PARTY, census=parties)
-    return found.withColumns({"segment": assign_segment(default_segment), "economic_group": assign_group()})
-
-
-def assign_segment(default: str | None = None) -> Column:
-    """The subsidiary's own label; else the segment by merchant, by tax number, or the default."""
-    looked_up = F.coalesce("code_segment", "tax_segment", F.lit(default))
-    return F.when(F.col("source") == SUB, SUB_SEGMENT).otherwise(looked_up)
+
+    def __init__(
+        self,
+        dimension: DataFrame,
+        default_segment: str | None = None,
+        ignored_tax_numbers: Sequence[int] = (),
+        sample: DataFrame | None = None,
+    ):
+        self._by_code = dedupe_dimension(dimension, "merchant_code").toDF("merchant", "code_segment", "code_group")
+        self._by_tax = dedupe_dimension(dimension, "tax_id").toDF("tax_number", "tax_segment", "tax_group")
+        if ignored_tax_numbers:
+            self._by_tax = self._by_tax.where(~F.col("tax_number").isin(*ignored_tax_numbers))
+        self._default_segment = default_segment
+        self._sample = sample
+        self._is_small = fits_broadcast(own_register(dimension).select("segment", "economic_group"))
+
+    def classify(self, rows: DataFrame) -> DataFrame:
+        """Add ``segment`` and ``economic_group`` to rows that have their parties. Every row stays, once.
+
+        Both lookup results stay visible as ``code_segment``, ``tax_segment``, ``code_group`` and ``tax_group``.
+        """
+        if self._is_small:
+            found = self._look_up(rows, lambda left, lookup, key: left.join(F.broadcast(lookup), key, "left"))
+        elif rows.isStreaming:
+            found = self._look_up(rows, partial(salted_join, census=count_parties(self._sample)))
+        else:
+            # Resolving the distinct parties first means that the rows are shuffled once instead of twice.
+            parties = count_parties(rows)
+            resolved = self._look_up(parties.drop("count"), partial(salted_join, census=parties))
+            found = salted_join(rows, resolved, _PARTY, census=parties)
+        segment = assign_segment("code_segment", "tax_segment", F.lit(self._default_segment))
+        return found.withColumns({"segment": segment, "economic_group": assign_group()})
+
+    def _look_up(self, parties: DataFrame, join: Join) -> DataFrame:
+        return join(join(parties, self._by_code, ["merchant"]), self._by_tax, ["tax_number"])
+
+
+def classify(rows: DataFrame, dimension: DataFrame) -> DataFrame:
+    """:meth:`SegmentLookups.classify` without any option."""
+    return SegmentLookups(dimension).classify(rows)
+
+
+def assign_segment(*candidates: Column | str) -> Column:
+    """The subsidiary's own label for its rows; for all others the first candidate that is not null."""
+    return F.when(F.col("source") == SUB, SUB_SEGMENT).otherwise(F.coalesce(*candidates))
 
 
 def assign_group() -> Column:

@@ -10,11 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginbook.business import CURRENT_PERIOD, SUB
-from marginbook.functions.amounts import row_total, sign
+from marginbook.functions.amounts import sign
+from marginbook.functions.literals import quoted
 from marginbook.operators import ledger
 from marginbook.operators.filters import filter_group, filter_sources, order_report, scan_periods
-from marginbook.operators.reshape import gathered, spread_sql
-from marginbook.operators.segments import classify
+from marginbook.operators.reshape import entry_sql, gathered
+from marginbook.operators.segments import SegmentLookups
 from marginbook.sources import chart
 from marginbook.sources.chart import EACH_ROW, Line, Term
 from marginbook.sources.constants import constant_table
@@ -86,12 +87,8 @@ def segment_postings(
         terms = ledger.cash_basis(terms)
     if not options.with_affiliation:
         terms = ledger.without_affiliation(terms)
-
-    def classified(packed: DataFrame) -> DataFrame:
-        found = classify(packed, dimension, options.default_segment, options.ignored_tax_numbers)
-        return filter_group(found, options.economic_group)
-
-    return ledger.post(rows, terms, classified, options.use_sponsored)
+    lookups = SegmentLookups(dimension, options.default_segment, options.ignored_tax_numbers)
+    return filter_group(ledger.post(rows, terms, lookups, options.use_sponsored), options.economic_group)
 
 
 def statement_lines(
@@ -133,10 +130,7 @@ def wide_statement(
     rows = order_report(by_key.agg(gathered("line_code", "amount").alias("lines")), options.keys)
     if not all(isinstance(column, Line) for column in columns):
         rows = sign_indicators(margins_ex_affiliation(_with_results(rows)))
-
-    names = {column.code: column_name(column) for column in columns if isinstance(column, Line)}
-    spread = dict(zip(names, spread_sql("lines", names), strict=True))
-    return rows.selectExpr(*options.keys, *[spread[c.code] if isinstance(c, Line) else c for c in columns])
+    return rows.selectExpr(*options.keys, *map(_column_sql, columns))
 
 
 def margins_ex_affiliation(rows: DataFrame) -> DataFrame:
@@ -182,6 +176,12 @@ def full_layout(lines: Sequence[Line], terms: Sequence[Term]) -> list[Line | str
     return [*columns, *SIGN_INDICATORS]
 
 
+def _column_sql(column: Line | str) -> str:
+    if isinstance(column, Line):
+        return f"{entry_sql('lines', column.code)} AS {quoted(column_name(column))}"
+    return column
+
+
 def _with_results(rows: DataFrame) -> DataFrame:
     results = {name: _amount([f"{part}.1"]) - _amount([f"{part}.2"]) for part, name in SECTION_RESULTS.items()}
     layers = {name: _amount(headings) for name, headings in ledger.LAYERS.items()}
@@ -189,4 +189,4 @@ def _with_results(rows: DataFrame) -> DataFrame:
 
 
 def _amount(headings: Sequence[str]) -> Column:
-    return row_total(F.col("lines")[heading] for heading in headings)
+    return F.expr(" + ".join(entry_sql("lines", heading) for heading in headings))

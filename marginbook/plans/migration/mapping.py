@@ -1,13 +1,13 @@
 """The column mapping between the systems: applying it, and checking it against the values."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marginbook.functions.amounts import AMOUNT, CENTS, array_total
 from marginbook.functions.literals import quoted
 from marginbook.operators import compare
 from marginbook.operators.conform import MERCHANT_KEYS, TERMINAL_KEYS, conform_legacy, legacy_keys, migrated_keys
-from marginbook.operators.reshape import sum_long, to_long
+from marginbook.operators.reshape import sum_measures
 from marginbook.sources import layout
 from marginbook.sources.chart import EACH_ROW
 from marginbook.sources.constants import constant_table
@@ -52,17 +52,14 @@ def infer_measure_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     Names play no part, so this confirms or corrects the pairing by name.
     """
     tables = Tables(spark, data_dir)
-    complete = ~compare.any_null(MERCHANT_KEYS)
-    left, right = (
-        to_long(
-            table.withColumns(keys).where(complete),
-            [*MERCHANT_KEYS, F.lit(table is tables.legacy).alias("is_left")],
-            [*find_measures(table.schema), EACH_ROW],
-        )
-        for table, keys in ((tables.legacy, legacy_keys()), (tables.migrated, migrated_keys()))
-    )
+
+    def column_sums(table: DataFrame, keys: dict[str, Column], is_left: bool) -> DataFrame:
+        rows = table.withColumns(keys).where(~compare.any_null(MERCHANT_KEYS))
+        sums = sum_measures(rows, MERCHANT_KEYS, [*find_measures(table.schema), EACH_ROW])
+        return sums.withColumn("is_left", F.lit(is_left))
+
+    sums = column_sums(tables.legacy, legacy_keys(), True).union(column_sums(tables.migrated, migrated_keys(), False))
     is_left, cents = F.col("is_left"), F.col("amount").cast(CENTS)
-    sums = sum_long(left.union(right), [*MERCHANT_KEYS, "is_left"])
     on_both_sides = F.max(~is_left).over(Window.partitionBy(*MERCHANT_KEYS))
 
     # Columns can only agree within one key and one amount. The names on either side form a pattern that recurs for

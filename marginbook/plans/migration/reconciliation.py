@@ -13,7 +13,7 @@ from marginbook.functions.literals import quoted, sql_text, text_array
 from marginbook.operators import compare
 from marginbook.operators.conform import MERCHANT_KEYS, TERMINAL_KEYS, Systems, conform_migrated, pair_systems
 from marginbook.operators.filters import filter_sources, scan_periods
-from marginbook.operators.reshape import gathered, sum_long
+from marginbook.operators.reshape import gathered
 from marginbook.sources import layout
 from marginbook.sources.chart import EACH_ROW
 from marginbook.sources.schema import find_measures
@@ -158,9 +158,10 @@ def _side_totals(systems: Systems, keys: Sequence[str]) -> DataFrame:
     lacking = F.when(is_left, text_array(systems.right_only)).otherwise(text_array(systems.left_only))
     stubs = F.map_from_arrays(lacking, F.array_repeat(F.lit(0).cast(AMOUNT), F.size(lacking)))
     return (
-        sum_long(entries, ["is_left", *keys])
+        entries.groupBy("is_left", *keys, "measure")
+        .agg(total("amount").alias("amount"))
         .groupBy("is_left", *keys)
-        .agg(gathered("measure", F.col("amount").cast(AMOUNT)).alias("sums"))
+        .agg(gathered("measure", "amount").alias("sums"))
         .withColumn("side", F.when(is_left, "LEFT").otherwise("RIGHT"))
         .select("side", *keys, F.map_concat("sums", stubs).alias("totals"))
     )

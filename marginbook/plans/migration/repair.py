@@ -15,7 +15,7 @@ from marginbook.functions.amounts import AMOUNT, array_total, money
 from marginbook.operators.conform import TERMINAL_KEYS
 from marginbook.operators.filters import scan_periods
 from marginbook.operators.joins import null_safe_join
-from marginbook.operators.reshape import gathered, sum_long, to_long
+from marginbook.operators.reshape import gathered, sum_measures
 from marginbook.plans.migration.reconciliation import read_systems
 from marginbook.sources.chart import EACH_ROW
 from marginbook.sources.publishing import PublishedTable
@@ -54,7 +54,7 @@ def repair_migrated_merge(
 
 def terminal_totals(side: DataFrame, measures: Sequence[str]) -> DataFrame:
     """One system's rows in the form of the target."""
-    sums = sum_long(to_long(side, TERMINAL_KEYS, [*measures, EACH_ROW]), TERMINAL_KEYS)
+    sums = sum_measures(side, TERMINAL_KEYS, [*measures, EACH_ROW])
     counts = (F.col("measure") != EACH_ROW) & (F.col("amount") != 0)
     return sums.groupBy(*TERMINAL_KEYS).agg(gathered("measure", F.col("amount").cast(AMOUNT), counts).alias("amounts"))
 

@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from marginbook.business import CURRENT_PERIOD, HISTORY_START
 from marginbook.functions.amounts import AMOUNT, PROFILE_AMOUNT
-from marginbook.functions.literals import text_array
 from marginbook.operators.correlation import correlations
 from marginbook.operators.filters import scan_months, scan_periods
 from marginbook.operators.profile import describe_measures
 from marginbook.operators.ranking import exact_quantiles
-from marginbook.operators.reshape import fill_months, sum_long, to_long
+from marginbook.operators.reshape import fill_months, measure_name, sum_measures, to_long
 from marginbook.operators.segments import with_parties
 from marginbook.sources.chart import EACH_ROW
 from marginbook.sources.schema import find_measures
@@ -54,7 +53,7 @@ def measure_drift(
     """Months in which a source's total of a measure appears, vanishes, changes sign, doubles or halves."""
     detail = scan_months(Tables(spark, data_dir).detail, first_period, last_period)
     series = ["source", "measure"]
-    totals = sum_long(to_long(detail, ["period", "source"], find_measures(detail.schema)), ["period", "source"])
+    totals = sum_measures(detail, ["period", "source"], find_measures(detail.schema))
     compared = fill_months(totals, series, "amount", first_period, last_period).withColumn(
         "before", F.lag("amount").over(Window.partitionBy(*series).orderBy("month"))
     )
@@ -85,7 +84,7 @@ def measure_correlations(
     """Pairs of measures that move together across merchants, which points to copied or redundant columns."""
     detail = Tables(spark, data_dir).detail
     rows = with_parties(scan_periods(detail, period, period)).where(F.col("merchant").isNotNull())
-    sums = sum_long(to_long(rows, ["merchant"], [*find_measures(detail.schema), EACH_ROW]), ["merchant"])
+    sums = sum_measures(rows, ["merchant"], [*find_measures(detail.schema), EACH_ROW])
     pairs = correlations(sums, "merchant", min_merchants).withColumnRenamed("shared", "shared_merchants")
     return pairs.where(F.abs("correlation") >= threshold)
 
@@ -111,8 +110,7 @@ def approx_measure_quantiles(
         values(measures)
         .groupBy("measure_id")
         .agg(F.count("*").alias("value_count"), F.map_from_arrays(F.lit(list(percents)), sketched).alias("quantiles"))
-        .withColumn("measure", text_array(measures)[F.col("measure_id")])
-        .select("measure", "value_count", F.explode("quantiles").alias("percent", "estimate"))
+        .select(measure_name(measures), "value_count", F.explode("quantiles").alias("percent", "estimate"))
     )
 
     # At most one row per measure column.

@@ -23,7 +23,7 @@ from marginbook.operators.profile import (
     profiled_rows,
     unpaired_names,
 )
-from marginbook.operators.reshape import control_totals, sum_long, to_long
+from marginbook.operators.reshape import control_totals, sum_measures
 from marginbook.sources import layout
 from marginbook.sources.constants import constant_table
 from marginbook.sources.publishing import PublishedTable, sized_by_period
@@ -124,9 +124,8 @@ def profile_period_totals(
     options: ProfileOptions = THIS_MONTH,
 ) -> DataFrame:
     """The totals of a fixed list of measures per period, in long format. Fails if one of them is missing."""
-    entries = to_long(profiled_rows(Tables(spark, data_dir).detail, options), ["period"], measures)
-    totals = sum_long(entries, ["period"]).withColumn("amount", F.col("amount").cast(PROFILE_AMOUNT))
-    return drop_immaterial(totals, options.threshold)
+    totals = sum_measures(profiled_rows(Tables(spark, data_dir).detail, options), ["period"], measures)
+    return drop_immaterial(totals.withColumn("amount", F.col("amount").cast(PROFILE_AMOUNT)), options.threshold)
 
 
 def profile_wide(

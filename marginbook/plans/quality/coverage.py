@@ -8,7 +8,6 @@ from marginbook.functions.amounts import total
 from marginbook.functions.periods import year_of
 from marginbook.operators import ledger
 from marginbook.operators.filters import scan_periods
-from marginbook.operators.reshape import sum_long
 from marginbook.sources.chart import EACH_ROW
 from marginbook.sources.layout import BASKET_MEASURES
 from marginbook.sources.tables import Tables
@@ -23,7 +22,8 @@ def chart_coverage_audit(
     formulas = ledger.Formulas(scan_periods(tables.detail, first_period, last_period), terms)
 
     # Rows with the same period and tags meet the same terms, so they are summed before the terms are counted.
-    alike = sum_long(formulas.entries(), ["period", "source", *formulas.tags.columns, "measure_id"])
+    keys = ["period", "source", *formulas.tags.columns, "measure_id", "measure"]
+    alike = formulas.entries().groupBy(*keys).agg(F.sum("amount").alias("amount"))
     counted = formulas.match(alike, "left").groupBy(*alike.columns).agg(F.count("line_code").alias("uses"))
     uses = F.col("uses")
     return (

@@ -13,7 +13,7 @@ from marginbook.functions.codes import safe_key
 from marginbook.functions.periods import period_of_date, utc_date
 from marginbook.operators import ledger
 from marginbook.operators.filters import scan_periods
-from marginbook.operators.segments import classify, with_parties
+from marginbook.operators.segments import SegmentLookups, with_parties
 from marginbook.operators.statement import SEGMENT_KEYS
 from marginbook.sources.layout import DETAIL, FEED_SCHEMAS
 from marginbook.sources.publishing import PublishedTable, sized_by_period
@@ -43,7 +43,7 @@ def stream_segment_margins(
     postings = ledger.post(
         scan_periods(read_feed(tables, DETAIL, options), first_period, last_period),
         ledger.margin_terms(tables.terms),
-        lambda rows: classify(rows, tables.segments, sample=arrived_so_far),
+        SegmentLookups(tables.segments, sample=arrived_so_far),
     )
     run_feed(ledger.sum_lines(postings, SEGMENT_KEYS), "complete", publish, folder, options)
     return published.read()
