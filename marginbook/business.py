@@ -13,6 +13,7 @@ SPONSOR_TAX_ID = "90000000001"
 SPONSOR_MERCHANT = 700000001
 SPONSOR_TERMINAL = "0000000001"
 
+ACQUIRING = "ACQUIRING"
 NON_ACQUIRING_SERVICES = ("LOANS", "TOPUPS")
 
 # The flag of the dimension rows that classify merchants, and the labels that need no lookup.

@@ -8,6 +8,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from marginbook.operators import compare
 from marginbook.operators.conform import MERCHANT_KEYS
 from marginbook.plans.migration.breaks import reconcile_offsetting_measures
+from marginbook.plans.migration.impact import reconcile_by_segment, reconcile_margin_impact
 from marginbook.plans.migration.mapping import conform_legacy_terminals
 from marginbook.plans.migration.reconciliation import (
     compare_source_totals,
@@ -106,6 +107,27 @@ def test_one_break_can_offset_several(spark, tables):
     assert set(rows_of(found)) == {("aux_1", "aux_3", 2, 1, 10), ("aux_2", "aux_3", 2, 1, 10)}
 
 
+def test_lost_income_lowers_the_margin_and_lost_cost_raises_it(spark, tables):
+    data_dir = tables(
+        legacy=[{"net_commission": 10, "bad_debt": 3, "chargebacks": 1, "volume": 500}],
+        migrated=[{"lake_net_commission": 8, "lake_bad_debt": None, "lake_chargebacks": 1, "lake_volume": 0}],
+    )
+    assert {row[2:] for row in rows_of(reconcile_margin_impact(spark, data_dir))} == {
+        ("1.1.1", 10, 8, 2, -2),
+        ("4.9.2", 3, 0, 3, 3),
+    }
+
+
+def test_merchants_agree_unless_a_paired_measure_differs(spark, tables):
+    data_dir = tables(
+        legacy=[{"volume": 5, "costmailing": 2}, {"merchant_code": "2", "volume": 4}, {"merchant_code": "3"}],
+        migrated=[{"lake_volume": "5.01"}, {"lake_merchant_code": "junk", "lake_volume": 4}],
+        segments=[{"merchant_code": code, "segment": "A"} for code in ("1", "2", "02")],
+    )
+    found = {row[2:] for row in rows_of(reconcile_by_segment(spark, data_dir))}
+    assert found == {("A", 2, 1, 1, 4), (None, 1, 1, 0, 0)}
+
+
 def test_the_control_sheet_has_the_totals_of_the_long_comparison(spark, rough):
     sheet = {row["side"]: row for row in control_totals(spark, rough, 202608).where("source = 'CORE'").collect()}
     expected = rows_of(run_sql(rough, specification(compare_source_totals)))
