@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginbook.functions.amounts import scale_by, total
-from marginbook.functions.products import product_key
 from marginbook.functions.tags import TagBits
 from marginbook.operators.reshape import to_long
 from marginbook.operators.segments import SegmentLookups, with_parties
@@ -85,13 +84,13 @@ class Formulas:
         self.tags = TagBits(tag for term in self._terms for tag in (*term.only_if, *term.skip_if))
 
     def entries(self, lookups: SegmentLookups | None = None, use_sponsored: bool = False) -> DataFrame:
-        """The filled values of the measures, with their row's other columns, parties, ``product_key`` and tags.
+        """The filled values of the measures, with their row's other columns, parties and tags.
 
         With ``lookups`` they have segment and group as well. Spark prunes the columns that a job leaves unused.
         """
 
         def described(rows: DataFrame) -> DataFrame:
-            tagged = with_parties(rows, use_sponsored).withColumns({"product_key": product_key(), **self.tags.of_row()})
+            tagged = with_parties(rows, use_sponsored).withColumns(self.tags.of_row())
             return lookups.classify(tagged) if lookups else tagged
 
         return to_long(self._detail, self._described, list(self._measure_ids), described)

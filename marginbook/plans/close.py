@@ -36,18 +36,20 @@ class Output:
 
 
 def month_end_close(
-    spark: SparkSession, data_dir: str, period: int = CURRENT_PERIOD, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, period: int = CURRENT_PERIOD, output_dir: str | None = None, redo: bool = False
 ) -> DataFrame:
     """Write the statement, fee summary, profile, reconciliation and product check, and return their control totals.
 
     Each becomes a period of the table ``<output_dir>/<job>`` and is then recorded under ``control``. A restart skips
-    the recorded jobs and redoes the others. Differences and orphan products are findings and don't stop the close.
+    the recorded jobs and runs the others; ``redo`` runs them all, to close a month again after late rows.
+    Differences and orphan products are findings and don't stop the close.
     """
     tables = Tables(spark, data_dir)
     check_inputs(tables)
     folder = output_folder(spark, output_dir, "close")
     control = PublishedTable(spark, f"{folder}/control/{period}", "job")
-    outputs, finished = _outputs(tables, period), control.progress().get("finished", [])
+    outputs = _outputs(tables, period)
+    finished = [] if redo else control.progress().get("finished", [])
     waiting = [job for job in outputs if job not in finished]
     log.info("closing %d: already finished %s, to run %s", period, finished, waiting)
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from marginbook.business import COMPARABLE_START, CURRENT_PERIOD, HISTORY_START
 from marginbook.functions.amounts import money, prorate, total
 from marginbook.functions.periods import add_months, month_index, period_at, utc_date, year_of
+from marginbook.functions.products import product_key
 from marginbook.operators import ledger
 from marginbook.operators.filters import scan_months, scan_periods, without_subsidiary
 from marginbook.operators.reshape import fill_months
@@ -25,7 +26,8 @@ def margin_cube(
     tables = Tables(spark, data_dir)
     options = StatementOptions(first_period, last_period)
     dimensions = ["year", "source", "segment", "product_key"]
-    postings = segment_postings(tables.detail, tables.segments, ledger.margin_terms(tables.terms), options)
+    detail = tables.detail.withColumn("product_key", product_key())
+    postings = segment_postings(detail, tables.segments, ledger.margin_terms(tables.terms), options)
 
     # The cube copies its input sixteen times, so it starts from each merchant's year and not from the postings.
     merchant_years = ledger.margins(postings.withColumn("year", year_of(F.col("period"))), [*dimensions, "merchant"])

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from marginbook.business import CURRENT_PERIOD, HISTORY_START
 from marginbook.functions.amounts import total
 from marginbook.functions.periods import year_of
+from marginbook.functions.products import product_key
 from marginbook.operators import ledger
 from marginbook.operators.filters import scan_periods
 from marginbook.sources.chart import EACH_ROW
@@ -43,7 +44,8 @@ def processing_revenue_routes(
     """The lines that each product's revenue is booked to per year; ``UNROUTED`` where it reaches none."""
     tables = Tables(spark, data_dir)
     routes = [term for term in tables.terms if term.measure in BASKET_MEASURES]
-    formulas = ledger.Formulas(scan_periods(tables.detail, first_period, last_period), routes, BASKET_MEASURES)
+    detail = scan_periods(tables.detail, first_period, last_period).withColumn("product_key", product_key())
+    formulas = ledger.Formulas(detail, routes, BASKET_MEASURES)
     return (
         formulas.match(formulas.entries().where(F.col("amount") != 0), "left")
         .fillna("UNROUTED", ["line_code"])

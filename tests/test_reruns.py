@@ -61,6 +61,10 @@ def test_the_close_resumes_at_the_job_that_was_stopped(spark, tables, tmp_path):
     }
     assert {job: files_of(tmp_path / job / "period=202608") for job in finished} == finished
 
+    add_file(data_dir, DETAIL, table_of(DETAIL, [{"net_commission": 1}]))
+    again = month_end_close(spark, data_dir, output_dir=str(tmp_path), redo=True)
+    assert ("segment_pnl", 202608, 1, 8) in rows_of(again)
+
 
 def test_the_close_checks_all_inputs_before_it_writes(spark, tables, tmp_path):
     data_dir = tables(detail=[{}], legacy=[{"volume": 5}], migrated=[{"lake_volume": 5}])
