@@ -52,9 +52,14 @@ def measure_anomaly_scores(
     finding, findings = F.struct("surprise", "measure_id", "amount", "expected"), F.col("findings")
     names = F.transform(findings["measure_id"], lambda measure_id: text_array(measures)[measure_id])
     score = F.aggregate(findings["surprise"], F.lit(0.0), lambda so_far, surprise: so_far + surprise)
+
+    # A limit on a row number is applied in every task, so only each month's greatest surprises are shuffled.
+    by_surprise = Window.partitionBy(*keys).orderBy(F.desc("surprise"), F.desc("measure_id"))
     months = checkpoint(
-        judged.groupBy(*keys)
-        .agg(F.slice(F.sort_array(F.collect_list(finding), asc=False), 1, reasons).alias("findings"))
+        judged.withColumn("rank", F.row_number().over(by_surprise))
+        .where(F.col("rank") <= reasons)
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list(finding), asc=False).alias("findings"))
         .select(
             *keys,
             F.round(score, 6).alias("score"),
@@ -71,20 +76,21 @@ def measure_anomaly_scores(
 def _beside_own_history(sums: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Add each sum's ``size``, its ``swing`` from the merchant's other months, and that of the month's volume.
 
-    The widest window holds one merchant's months times the measure columns.
+    A window holds either one measure's months or one month's measures of a merchant.
     """
-    merchant = Window.partitionBy("merchant")
     series, month = Window.partitionBy("merchant", "measure_id"), Window.partitionBy("merchant", "period")
     is_row_count, is_volume = (F.col("measure_id") == measures.index(name) for name in (EACH_ROW, "volume"))
     size, others = F.col("size"), F.col("other_months")
     own_level = F.when(others >= _MIN_OTHER_MONTHS, (F.col("all_sizes") - size) / others)
+    months_with_rows = F.max(F.when(is_row_count, others + 1)).over(month)
+    volume_swing = F.coalesce(F.max(F.when(is_volume, F.col("swing"))).over(month), F.lit(0.0))
     return (
         sums.repartition("merchant")
         .withColumn("size", F.log1p(F.abs("amount")))
         .withColumns({"other_months": F.count("*").over(series) - 1, "all_sizes": F.sum(size).over(series)})
-        .withColumns({"months": F.count_if(is_row_count).over(merchant), "swing": size - own_level})
+        .withColumn("swing", size - own_level)
+        .withColumns({"months": months_with_rows, "volume_swing": volume_swing})
         .where(~is_row_count)
-        .withColumn("volume_swing", F.coalesce(F.max(F.when(is_volume, F.col("swing"))).over(month), F.lit(0.0)))
         .drop("all_sizes")
     )
 

@@ -44,14 +44,18 @@ def stream_chargeback_alerts(
         updated = checkpoint(updated)
         if already_has(alerts, batch):
             return
-        before = alerts.read() if alerts.exists() else _count_months(updated.limit(0))
+        listed = alerts.read() if alerts.exists() else _count_months(updated.limit(0))
+
+        # Only the merchants of this batch are judged again, but in all their months, as a run can join or split.
+        before = listed.join(updated, "merchant", "left_semi")
         standing = before.select(*updated.columns).join(updated, _KEYS, "left_anti")
-        after = checkpoint(_count_months(standing.unionByName(updated.where(in_alert))))
+        after = _count_months(standing.unionByName(updated.where(in_alert)))
         changes.replace_partition(batch, _changes(before, after))
 
-        periods = distinct_periods(changes.read().where(F.col("batch") == batch))
-        revised = sized_by_period(after.where(F.col("period").isin(periods)))
-        alerts.replace_partitions(revised, covering=periods, progress={"batch": batch})
+        changed = changes.read().where(F.col("batch") == batch)
+        periods = distinct_periods(changed)
+        revised = _revised(listed.where(F.col("period").isin(periods)), changed)
+        alerts.replace_partitions(sized_by_period(revised), covering=periods, progress={"batch": batch})
 
     tables = Tables(spark, data_dir)
     terms = terms_under(tables.terms, CHARGEBACKS) + ledger.plain_terms("volume")
@@ -82,3 +86,9 @@ def _changes(before: DataFrame, after: DataFrame) -> DataFrame:
         .where(~old.eqNullSafe(new))
         .select(*_KEYS, change.alias("change"), *[F.coalesce(new, old)[name].alias(name) for name in _FIGURES])
     )
+
+
+def _revised(listed: DataFrame, changed: DataFrame) -> DataFrame:
+    """The list of alerts with the changes applied."""
+    in_force = changed.where(F.col("change") != "LIFTED").select(*listed.columns)
+    return in_force.unionByName(listed.join(changed, _KEYS, "left_anti"))
