@@ -53,12 +53,15 @@ def require_measures(schema: StructType, names: Iterable[str]) -> None:
 
 
 def require_columns(table: str, schema: StructType, expected: Iterable[StructField]) -> None:
-    """Fail unless the table has all expected columns with their types, naming every one that is wrong."""
+    """Fail unless the table has all expected columns with their types, naming every one that is wrong.
+
+    Where a decimal is expected, any precision will do.
+    """
     found = {field.name: field.dataType.simpleString() for field in schema}
     problems = [
         f"{field.name} should be {field.dataType.simpleString()} but is {found.get(field.name, 'missing')}"
         for field in expected
-        if found.get(field.name) != field.dataType.simpleString()
+        if found.get(field.name, "").partition("(")[0] != field.dataType.simpleString().partition("(")[0]
     ]
     if problems:
         raise SchemaError(f"table {table}: {'; '.join(problems)}")

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from marginbook.sources import layout
 from marginbook.sources.chart import Line, Term, load_lines, load_terms
 from marginbook.sources.files import Folder
-from marginbook.sources.schema import require_columns
+from marginbook.sources.schema import find_measures, require_columns, require_measures
 
 _CATALOG_PREFIX = "catalog:"
 
@@ -43,6 +43,9 @@ class Tables:
         """The table of that name, as stored."""
         table = self.spark.table(self._qualified(name)) if self.in_catalog else self._read_files(name)
         require_columns(name, table.schema, layout.REQUIRED_COLUMNS[name])
+        if declared := layout.FEED_SCHEMAS.get(name):
+            # A known measure that arrives as text would otherwise drop out of every report unnoticed.
+            require_measures(table.schema, sorted(set(find_measures(declared)).intersection(table.columns)))
         return table
 
     @cached_property

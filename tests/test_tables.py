@@ -1,13 +1,15 @@
-"""The input tables can come from a catalog instead of a folder."""
+"""The input tables are checked when they are opened, and can come from a catalog instead of a folder."""
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from marginbook.plans.pnl.sections import consolidated_kpis
 from marginbook.sources import layout
+from marginbook.sources.schema import SchemaError
 from marginbook.sources.tables import Tables
 from marginbook.streaming.dashboards import stream_load_monitor
-from tests.agreement import assert_same
+from tests.agreement import assert_same, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -36,3 +38,21 @@ def test_the_catalog_tells_how_a_table_is_partitioned(spark, warehouse):
 def test_a_stream_needs_a_folder(spark, warehouse):
     with pytest.raises(ValueError, match="needs a folder"):
         stream_load_monitor(spark, warehouse)
+
+
+def retyped(data_dir: str, column: str, data_type: pa.DataType) -> str:
+    file = f"{data_dir}/{layout.DETAIL}.parquet/part-000.parquet"
+    rows = pq.read_table(file)
+    pq.write_table(rows.drop_columns(column).append_column(column, rows[column].cast(data_type)), file)
+    return data_dir
+
+
+def test_amounts_may_have_another_precision(spark, tables):
+    data_dir = retyped(tables(detail=[{"volume": 5, "txns": 2}]), "volume", pa.decimal128(19, 4))
+    assert rows_of(consolidated_kpis(spark, data_dir).select("volume_consolidated", "txns_consolidated")) == [(5, 2)]
+
+
+def test_a_known_measure_that_arrives_as_text_is_refused(spark, tables):
+    data_dir = retyped(tables(detail=[{"bad_debt": 5}]), "bad_debt", pa.string())
+    with pytest.raises(SchemaError, match="not numeric: bad_debt"):
+        consolidated_kpis(spark, data_dir)
