@@ -6,7 +6,7 @@ the entries of each task before anything is shuffled.
 """
 
 from collections import Counter
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -39,6 +39,8 @@ class _Packing:
     def of(cls, schema: StructType, measures: Sequence[str]) -> "_Packing":
         stored = [name for name in measures if name != EACH_ROW]
         require_measures(schema, stored)
+        if repeated := [name for name, uses in Counter(measures).items() if uses > 1]:
+            raise ValueError(f"measures that would be counted twice: {', '.join(repeated)}")
         fields = {field.name: field for field in schema}
         decimals = Counter(kind for name in stored if isinstance(kind := fields[name].dataType, DecimalType))
         usual_type = max(decimals, key=decimals.get, default=DecimalType(18, 0))

@@ -120,6 +120,11 @@ class PublishedTable:
         return self._folder.read_json(_CURRENT) if self.exists() else {}
 
 
+def holds_tables(folder: Folder) -> bool:
+    """Whether a table has been published in any subfolder."""
+    return bool(folder.matching(f"*/{_CURRENT}"))
+
+
 def export_result(rows: DataFrame, path: str, covering: Iterable[int] = (), file_format: str = "parquet") -> DataFrame:
     """Publish rows with one folder per period, replacing only their periods, and return the table as read back."""
     table = PublishedTable(rows.sparkSession, path, file_format=file_format)

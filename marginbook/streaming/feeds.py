@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from marginbook.operators.filters import distinct_periods
 from marginbook.sources.files import Folder
 from marginbook.sources.layout import FEED_SCHEMAS
-from marginbook.sources.publishing import PublishedTable, sized_by_period
+from marginbook.sources.publishing import PublishedTable, holds_tables, sized_by_period
 from marginbook.sources.tables import Tables
 
 Publish = Callable[[DataFrame, int], None]
@@ -57,6 +57,12 @@ def run_feed(stream: DataFrame, mode: str, publish: Publish, folder: str, option
 
     If there has never been a batch, an empty one numbered -1 is published, so that the result tables exist.
     """
+    spark = stream.sparkSession
+    output = Folder(spark, folder)
+    if holds_tables(output) and not output.exists("checkpoint"):
+        # Batches would be numbered from 0 again and be mistaken for ones that the tables already have.
+        raise FileExistsError(f"{folder} holds tables but no checkpoint; start the stream in a new folder")
+
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).foreachBatch(publish).trigger(**trigger)
     query = writer.option("checkpointLocation", f"{folder}/checkpoint").start()
@@ -64,8 +70,7 @@ def run_feed(stream: DataFrame, mode: str, publish: Publish, folder: str, option
         query.awaitTermination()
     finally:
         query.stop()
-    spark = stream.sparkSession
-    if not Folder(spark, folder).children("checkpoint/commits"):
+    if not output.children("checkpoint/commits"):
         publish(spark.createDataFrame([], stream.schema), -1)
 
 

@@ -71,6 +71,8 @@ def test_long_entries_are_exact_for_every_type_and_name(spark):
     assert to_long(table, ["id"], []).count() == 0
     with pytest.raises(SchemaError, match="absent"):
         to_long(table, ["id"], ["absent"])
+    with pytest.raises(ValueError, match="counted twice: big"):
+        to_long(table, ["id"], ["big", "tiny", "big"])
 
 
 def test_wide_totals_keep_nulls_and_do_not_overflow(spark):

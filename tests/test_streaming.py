@@ -1,5 +1,6 @@
 """Streams give the same result however their input is cut into batches, and across stops."""
 
+import shutil
 from datetime import UTC, date, datetime
 from pathlib import Path
 
@@ -123,3 +124,13 @@ def test_a_stream_can_start_before_any_file_has_come(spark, tmp_path):
     assert profile.run() == set()
     profile.deliver({"net_commission": 1})
     assert profile.run() == {(202608, 1, "net_commission", 1)}
+
+
+def test_a_stream_does_not_resume_without_its_checkpoint(feed, tmp_path_factory):
+    profile = feed(stream_profile_upsert, detail=[{"net_commission": 1}])
+    profile.run()
+    restored = tmp_path_factory.mktemp("restored")
+    shutil.copytree(profile.output / "profile", restored / "profile")
+    profile.output = restored
+    with pytest.raises(FileExistsError, match="no checkpoint"):
+        profile.run()
