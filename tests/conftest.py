@@ -11,13 +11,14 @@ pytest.register_assert_rewrite("tests.agreement")
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("spark-warehouse")),
             # No result may depend on the session's time zone.
             "spark.sql.session.timeZone": "Pacific/Honolulu",
         },
