@@ -8,15 +8,15 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import BinaryType, StringType
 
 # Session settings, with their defaults.
 BROADCAST_BYTES = "spark.marginbook.broadcastBytes"
 ROWS_PER_SALT = "spark.marginbook.rowsPerSalt"
 _DEFAULTS = {BROADCAST_BYTES: 128 * 2**20, ROWS_PER_SALT: 250_000}
 
-# Only the most crowded keys are salted, which bounds their list. All others are joined in full, unsalted.
-_SALTED_KEYS = 10_000
+# A salt takes at least this share of all rows, so there are fewer crowded keys than its inverse.
+_LEAST_SHARE_PER_SALT = 1 / 500_000
 _BYTES_PER_FIELD = 16
 
 # Any of these joins: a function of the rows, the lookup and the keys.
@@ -32,7 +32,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
     """Measure flat rows, texts included, and tell whether they are within the broadcast limit. Runs a job."""
     size = F.lit(_BYTES_PER_FIELD * (len(rows.columns) + 1))
     for field in rows.schema:
-        if isinstance(field.dataType, StringType):
+        if isinstance(field.dataType, StringType | BinaryType):
             size += F.coalesce(F.octet_length(field.name), F.lit(0))
     return (rows.agg(F.sum(size)).first()[0] or 0) < broadcast_limit(rows)
 
@@ -51,18 +51,24 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], census:
     """The join for a lookup of any size. A ``census`` of keys with a ``count`` spares counting them in the rows.
 
     A crowded key's lookup row is copied once per salt. A row's salt comes from its input partition, which splits even
-    identical rows and is the same when a lost task runs again.
+    identical rows and is the same when a lost task runs again. Crowded keys are broadcast as hashes. Runs a job.
     """
     if census is None:
         census = rows.select(*keys, F.lit(1).alias("count"))
-    salts = F.ceil(F.sum("count") / _setting(rows, ROWS_PER_SALT)).cast("int")
-    counted = census.groupBy(*keys).agg(salts.alias("_salts"))
-    crowded = counted.where(F.col("_salts") > 1).orderBy(F.desc("_salts"), *keys).limit(_SALTED_KEYS)
-
+    total = census.agg(F.sum("count")).first()[0] or 0
+    per_salt = max(_setting(rows, ROWS_PER_SALT), total * _LEAST_SHARE_PER_SALT)
+    if total <= per_salt:
+        return null_safe_join(rows, lookup.hint("merge"), keys, "left")
+
+    # Equal values of different types would hash differently.
+    key_hash = F.xxhash64(*[F.col(key).cast(lookup.schema[key].dataType) for key in keys])
+    counted = census.groupBy(key_hash.alias("_hash")).agg(F.ceil(F.sum("count") / per_salt).cast("int").alias("_salts"))
+    crowded = F.broadcast(counted.where(F.col("_salts") > 1))
     salt_count = F.coalesce("_salts", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return broadcast_join(side, crowded, keys).withColumn("_salt", salt).drop("_salts")
+        marked = side.withColumn("_hash", key_hash).join(crowded, "_hash", "left")
+        return marked.withColumn("_salt", salt).drop("_hash", "_salts")
 
     spread = salted(rows, F.pmod(F.spark_partition_id(), salt_count))
     copies = salted(lookup, F.explode(F.sequence(F.lit(0), salt_count - 1)))
