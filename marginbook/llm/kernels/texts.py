@@ -83,6 +83,14 @@ def fingerprints(words: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, words.to_numpy(zero_copy_only=False)), np.uint64, len(words))
 
 
+def leading_bytes(words: pa.Array, count: int) -> np.ndarray:
+    """The first one to eight bytes of each binary string, filled up with zeros, as a number that sorts as they do."""
+    data, offsets = flatten(words)
+    first_eight = np.ndarray(len(data) + 1, ">u8", data + bytes(8), strides=1)[offsets[:-1]]
+    present = 8 * np.minimum(np.diff(offsets), count).astype(np.uint64)
+    return first_eight >> (64 - present) << (8 * count - present)
+
+
 def find(keys: np.ndarray, sorted_keys: np.ndarray) -> np.ndarray:
     """The position of each key among the sorted ones, or their number where it is missing."""
     if not len(sorted_keys):

@@ -1,8 +1,9 @@
 """Scoring whole documents with a gated recurrent language model that is trained on the corpus.
 
 Tokens are the words between ASCII white space, with A to Z in lower case, and one end per document. Words are told
-apart by 64-bit hashes. The most frequent words are symbols of the network. All others fall into classes by frequency,
-in which they share the class's probability by their smoothed counts, and one more share stands for every unseen word.
+apart by 64-bit hashes. The most frequent words are symbols of the network. All others fall into equally likely classes
+by their first letters, which works for unseen words too. They share their class's probability by their smoothed counts,
+and one more share stands for the unseen ones.
 
 The counts of all words are a table that grows with the corpus. A bounded *lexicon* of the most frequent is broadcast,
 and the remaining words, none of which is frequent in training, are joined to the table.
@@ -20,18 +21,31 @@ from pyspark.sql import functions as F
 
 from marginbook.llm.corpus import per_text, settled, text_bytes
 from marginbook.llm.kernels.gru import END, Network, Shape, Trainer
-from marginbook.llm.kernels.texts import WHITESPACE, chunks, find, fingerprints, lists, split_words, struct, sums
+from marginbook.llm.kernels.texts import (
+    WHITESPACE,
+    chunks,
+    find,
+    fingerprints,
+    leading_bytes,
+    lists,
+    split_words,
+    struct,
+    sums,
+)
 from marginbook.operators.joins import salted_join
 
 # What is added to the count of every word, seen or not.
 SMOOTHING = 0.5
 
 # The phases of training: the share of the documents that has been read by the end of each, and its learning rate.
-SCHEDULE = ((1 / 16, 0.02), (1 / 4, 0.01), (1, 0.003))
+SCHEDULE = ((1 / 8, 0.03), (3 / 8, 0.02), (1, 0.007))
 
 # The hash that stands for the end of a document.
 _END_WORD = 0
 
+_NO_SYMBOL = -1
+_INITIAL_BYTES = 2
+
 # The more documents are scored together, the better the longest one's steps are shared.
 _SCORING_BYTES = 64 * 2**20
 
@@ -42,24 +56,26 @@ class Lexicon:
 
     Attributes:
         words: Their sorted hashes.
-        symbols: The symbol of each.
+        symbols: The symbol of each that has its own.
         log_counts: The decimal logarithm of each one's smoothed count; 0 for the other words.
-        shares: The smoothed unigram probability of each symbol.
+        tail_symbols: By its first bytes, the symbol of a word that has none of its own.
+        masses: By symbol, the sum of its words' smoothed counts.
         tokens: The number of training tokens.
-        mass: The sum of the smoothed counts of all training words and of the unseen word.
+        distinct: The number of distinct ones.
     """
 
     words: np.ndarray
     symbols: np.ndarray
     log_counts: np.ndarray
-    shares: np.ndarray
+    tail_symbols: np.ndarray
+    masses: np.ndarray
     tokens: int
-    mass: float
+    distinct: int
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained model: the table ``(word, count)`` of all training words, the lexicon and the network."""
+    """A trained model: the table ``(word, initials, count)`` of all training words, the lexicon and the network."""
 
     counts: DataFrame
     lexicon: Lexicon
@@ -80,17 +96,17 @@ def train_language_model(
     which every word is unseen.
     """
     texts = documents.select(F.pmod(F.xxhash64("doc_id"), F.lit(1024)).alias("lot"), text_bytes().alias("text"))
-    tallies = texts.select("text").mapInArrow(_count_tokens, "word bigint, count bigint")
-    counts = settled(tallies.groupBy("word").agg(F.sum("count").alias("count")))
+    tallies = texts.select("text").mapInArrow(_count_tokens, "word bigint, initials int, count bigint")
+    counts = settled(tallies.groupBy("word", "initials").agg(F.sum("count").alias("count")))
     lexicon = _build_lexicon(counts, shape, lexicon_words)
 
-    network, read = Network(shape, lexicon.shares), 0.0
+    network, read = Network(shape, lexicon.masses / lexicon.masses.sum()), 0.0
     for until, learning_rate in schedule:
         phase = texts.where((F.col("lot") >= 1024 * read) & (F.col("lot") < 1024 * until)).select("text")
         learned = phase.mapInArrow(partial(_learn, lexicon, network, learning_rate), "place int, sum double, tokens long")
         averaged = learned.groupBy("place").agg((F.sum("sum") / F.sum("tokens")).alias("weight")).toArrow()
         if averaged.num_rows:
-            network = Network(shape, lexicon.shares, averaged.sort_by("place")["weight"].to_numpy())
+            network = Network(shape, network.shares, averaged.sort_by("place")["weight"].to_numpy())
         read = until
     return LanguageModel(counts, lexicon, network)
 
@@ -104,7 +120,7 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """
     partly = per_text(
         partial(_score, model.lexicon, model.network),
-        "n_tokens bigint, log_counts double, lift double, rare array<bigint>",
+        "n_tokens bigint, log_counts double, per_mass double, rare array<bigint>",
         text_bytes(),
         _SCORING_BYTES,
     )
@@ -116,8 +132,9 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
         F.count_if(F.col("count").isNull()).alias("unseen"),
         F.sum(F.log10(F.coalesce("count", F.lit(0)) + SMOOTHING)).alias("rare_log_counts"),
     )
-    base = F.col("log_counts") + F.coalesce("rare_log_counts", F.lit(0)) - F.col("n_tokens") * log10(model.lexicon.mass)
-    score = F.least(base + F.col("lift"), F.lit(0.0))
+    log_counts = F.col("log_counts") + F.coalesce("rare_log_counts", F.lit(0))
+    base = log_counts - F.col("n_tokens") * log10(model.lexicon.tokens + SMOOTHING * (model.lexicon.distinct + 1))
+    score = F.least(log_counts + F.col("per_mass"), F.lit(0.0))
     return scored.join(rare, "row", "left").select(
         "doc_id",
         "n_tokens",
@@ -137,71 +154,89 @@ def _build_lexicon(counts: DataFrame, shape: Shape, size: int) -> Lexicon:
     listed = counts.where(level.isin(fitting) | (F.col("word") == _END_WORD)).toArrow().sort_by("word")
     words, smoothed = listed["word"].to_numpy(), listed["count"].to_numpy() + SMOOTHING
 
-    by_rank = np.lexsort((-smoothed, words != _END_WORD))
-    head, tail = by_rank[: shape.words], by_rank[shape.words :]
-    symbols = np.full(len(words) + 1, shape.symbols - 1, np.min_scalar_type(shape.symbols))
+    head = np.lexsort((-smoothed, words != _END_WORD))[: shape.words]
+    symbols = np.full(len(words) + 1, _NO_SYMBOL, np.int16)
     symbols[head] = np.arange(len(head))
-    passed = (np.cumsum(smoothed[tail]) - smoothed[tail]) / max(smoothed[tail].sum(), 1)
-    symbols[tail] = shape.words + passed * (shape.tail_classes - 1)
 
-    mass = float(tokens.sum() + SMOOTHING * (distinct.sum() + 1))
-    masses = np.bincount(symbols, np.append(smoothed, mass - smoothed.sum()))
-    masses[END] = max(masses[END], SMOOTHING)
-    return Lexicon(words, symbols, np.append(np.log10(smoothed), 0), masses / mass, int(tokens.sum()), mass)
+    by_initials = counts.groupBy("initials").agg(F.sum(F.col("count") + SMOOTHING).alias("mass")).toArrow()
+    tail = np.bincount(by_initials["initials"].to_numpy(), by_initials["mass"].to_numpy(), 256**_INITIAL_BYTES)
+    tail = tail - np.bincount(listed["initials"].to_numpy()[head], smoothed[head], len(tail))
+    passed = (np.cumsum(tail) - tail / 2) / (tail.sum() + 1)
+    tail_symbols = (shape.words + passed * shape.tail_classes).astype(np.int16)
+
+    masses = np.zeros(shape.symbols)
+    masses[END] = masses[shape.words :] = SMOOTHING
+    masses[: len(head)] = smoothed[head]
+    masses += np.bincount(tail_symbols, tail, shape.symbols)
+    log_counts = np.append(np.log10(smoothed), 0)
+    return Lexicon(words, symbols, log_counts, tail_symbols, masses, int(tokens.sum()), int(distinct.sum()))
+
 
+class _Tokens:
+    """The tokens of a chunk of texts as ``ids`` into its distinct ``words``, of which the end is the last."""
 
-def _tokenize(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Per chunk, its distinct hashes with the end's last, its tokens as positions among them, and the texts' offsets."""
-    for rows in chunks(texts):
-        words = split_words(texts[rows], WHITESPACE)
-        hashes = np.append(fingerprints(words.vocabulary).view(np.int64), _END_WORD)
-        ids = np.insert(words.ids, words.offsets[1:], len(hashes) - 1)
-        yield hashes, ids, words.offsets + np.arange(len(words.offsets))
+    def __init__(self, texts: pa.Array):
+        split = split_words(texts, WHITESPACE)
+        self.words = np.append(fingerprints(split.vocabulary).view(np.int64), _END_WORD)
+        self.initials = np.append(leading_bytes(split.vocabulary, _INITIAL_BYTES), 0).astype(np.int32)
+        self.ids = np.insert(split.ids, split.offsets[1:], len(self.words) - 1)
+        self.offsets = split.offsets + np.arange(len(split.offsets))
 
+    def look_up(self, lexicon: Lexicon) -> tuple[np.ndarray, np.ndarray]:
+        """The place of each distinct word in the lexicon, and the symbol of each token."""
+        places = find(self.words, lexicon.words)
+        own = lexicon.symbols[places]
+        symbols = np.where(own == _NO_SYMBOL, lexicon.tail_symbols[self.initials], own)
+        symbols[-1] = END
+        return places, symbols[self.ids]
 
-def _spell(lexicon: Lexicon, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The places in the lexicon and the symbols of a chunk's distinct hashes."""
-    places = find(hashes, lexicon.words)
-    symbols = lexicon.symbols[places]
-    symbols[-1] = END
-    return places, symbols
+
+def _tokenize(texts: pa.Array) -> Iterator[_Tokens]:
+    return (_Tokens(texts[rows]) for rows in chunks(texts))
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        tallies = [pa.table({"word": hashes, "count": np.bincount(ids)}) for hashes, ids, _ in _tokenize(batch["text"])]
-        merged = pa.concat_tables(tallies).group_by("word", use_threads=False).aggregate([("count", "sum")])
+        tallies = pa.concat_tables(
+            pa.table({"word": tokens.words, "initials": tokens.initials, "count": np.bincount(tokens.ids)})
+            for tokens in _tokenize(batch["text"])
+        )
+        merged = tallies.group_by(["word", "initials"], use_threads=False).aggregate([("count", "sum")])
         yield from merged.rename_columns({"count_sum": "count"}).to_batches()
 
 
 def _learn(
     lexicon: Lexicon, network: Network, learning_rate: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    trainer, tokens = Trainer(network, learning_rate), 0
+    trainer, read = Trainer(network, learning_rate), 0
     for batch in batches:
-        stream = np.concatenate([_spell(lexicon, hashes)[1][ids] for hashes, ids, _ in _tokenize(batch["text"])])
+        stream = np.concatenate([tokens.look_up(lexicon)[1] for tokens in _tokenize(batch["text"])])
         trainer.learn(stream)
-        tokens += len(stream)
-    if tokens:
+        read += len(stream)
+    if read:
         weights = trainer.network.weights.astype(np.float64)
         places = np.arange(len(weights), dtype=np.int32)
-        yield pa.record_batch({"place": places, "sum": weights * tokens, "tokens": np.full(len(weights), tokens)})
+        yield pa.record_batch({"place": places, "sum": weights * read, "tokens": np.full(len(weights), read)})
 
 
 def _score(lexicon: Lexicon, network: Network, texts: pa.Array) -> pa.Array:
-    """Each text's score but for the counts of its ``rare`` words. ``lift`` is what the network adds to the unigram."""
-    streams, sizes, log_counts, log_shares, rare = [], [], [], [], []
-    for hashes, ids, offsets in _tokenize(texts):
-        places, symbols = _spell(lexicon, hashes)
-        streams.append(symbols[ids])
+    """The parts of each text's score, and the ``rare`` words whose counts are missing from ``log_counts``.
+
+    A word's probability is that of its symbol times its smoothed count over the symbol's mass.
+    """
+    streams, sizes, log_counts, log_masses, rare = [], [], [], [], []
+    for tokens in _tokenize(texts):
+        (places, stream), offsets = tokens.look_up(lexicon), tokens.offsets
+        streams.append(stream)
         sizes.append(np.diff(offsets))
-        log_counts.append(sums(lexicon.log_counts[places][ids], offsets))
-        log_shares.append(sums(np.log10(lexicon.shares[symbols])[ids], offsets))
-        unlisted = np.flatnonzero((places == len(lexicon.words))[ids])
-        rare.append(lists(np.searchsorted(offsets, unlisted, "right") - 1, hashes[ids[unlisted]], len(offsets) - 1))
+        log_counts.append(sums(lexicon.log_counts[places][tokens.ids], offsets))
+        log_masses.append(sums(np.log10(np.maximum(lexicon.masses, SMOOTHING))[stream], offsets))
+        unlisted = np.flatnonzero((places == len(lexicon.words))[tokens.ids])
+        owners = np.searchsorted(offsets, unlisted, "right") - 1
+        rare.append(lists(owners, tokens.words[tokens.ids[unlisted]], len(offsets) - 1))
     return struct(
         n_tokens=np.concatenate(sizes),
         log_counts=np.concatenate(log_counts),
-        lift=network.log_likelihoods(np.concatenate(streams)) / log(10) - np.concatenate(log_shares),
+        per_mass=network.log_likelihoods(np.concatenate(streams)) / log(10) - np.concatenate(log_masses),
         rare=pa.concat_arrays(rare),
     )

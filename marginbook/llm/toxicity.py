@@ -28,7 +28,7 @@ from marginbook.llm.kernels.texts import (
     chunks,
     find,
     fingerprints,
-    flatten,
+    leading_bytes,
     lists,
     split_words,
     struct,
@@ -61,7 +61,7 @@ class Training:
     max_pairs: int = 100_000
     max_features: int = 1024
     pairing: float = 1.0
-    sparsity: float = 0.1
+    sparsity: float = 0.02
     max_sweeps: int = 1000
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
 
@@ -119,7 +119,7 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.
 
 
 def _select_features(examples: DataFrame, count: int) -> np.ndarray:
-    """The features whose presence in a document tells most about its label, by the G-test."""
+    """The strongest signs of toxicity, by the G-test. Signs of innocence are not used, so no padding can offset abuse."""
     documents, toxic = examples.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
     tallies = examples.select("text", "label").mapInArrow(_tally_features, "feature long, seen long, toxic long")
     totals = tallies.groupBy("feature").agg(F.sum("seen").alias("seen"), F.sum("toxic").alias("toxic"))
@@ -129,22 +129,21 @@ def _select_features(examples: DataFrame, count: int) -> np.ndarray:
 
     seen, hits = F.col("seen"), F.col("toxic")
     evidence = log_likelihood(hits, seen) + log_likelihood(toxic - hits, documents - seen)
-    best = totals.orderBy(evidence.desc(), "feature").limit(count)
+    best = totals.where(hits * documents > seen * toxic).orderBy(evidence.desc(), "feature").limit(count)
     return np.sort(np.array([row.feature for row in best.collect()], np.int64))
 
 
 def _features(words: Words) -> np.ndarray:
     """By kind of feature and word of the vocabulary, a hash of the word or its leading bytes, ignoring case."""
     lowered = pc.utf8_lower(words.vocabulary.cast(pa.large_string())).cast(pa.large_binary())
-    data, offsets = flatten(lowered)
-    leading = np.ndarray(len(data) + 1, "<u8", data + bytes(8), strides=1)[offsets[:-1]]
-    stems = [np.where(np.diff(offsets) >= size, leading & (256**size - 1), _NO_FEATURE) for size in _STEM_BYTES]
+    lengths = pc.binary_length(lowered).to_numpy()
+    stems = [np.where(lengths >= size, leading_bytes(lowered, size), _NO_FEATURE) for size in _STEM_BYTES]
     return np.stack([fingerprints(lowered), *stems]).view(np.int64)
 
 
 def _occurrence_values(words: Words) -> np.ndarray:
-    """What one occurrence counts in each text: less in a long one, yet more than its share."""
-    return 10 * (words.counts + 20.0) ** -0.75
+    """What one occurrence counts in each text: its share of the words, damped for very short texts."""
+    return 50 / (words.counts + 20)
 
 
 def _tally_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
