@@ -13,6 +13,9 @@ SPONSOR_TAX_ID = "90000000001"
 SPONSOR_MERCHANT = 700000001
 SPONSOR_TERMINAL = "0000000001"
 
+# A legal entity that buys a single product whatever its rows say, as its tax id and that product's key.
+FIXED_PRODUCT = "90000000002=VL-5"
+
 ACQUIRING = "ACQUIRING"
 NON_ACQUIRING_SERVICES = ("LOANS", "TOPUPS")
 
@@ -23,6 +26,7 @@ NO_GROUP = "-"
 
 # Default reporting calendar, as yyyymm. Every job takes its periods as options.
 CURRENT_PERIOD = 202608
+PARALLEL_RUN_START = 202605
 YEAR_START = 202601
 TRAILING_YEAR_START = 202509
 COMPARABLE_START = 202401

@@ -7,11 +7,12 @@ import logging
 import re
 import types
 import typing
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marginbook import settings
 from marginbook.jobs import all_jobs
 from marginbook.session import build_session
 from marginbook.sources.publishing import FORMAT_OPTIONS
@@ -30,10 +31,17 @@ _SHARED_MEANINGS = {
     "output_dir": "Where the job publishes its tables; without it, a new folder in spark.checkpoint.dir.",
 }
 
+# The session settings that every job takes as options.
+_SETTING_OPTIONS = {
+    settings.SPONSOR_TAX_IDS: ("--sponsor-tax-ids", "the tax ids of the sponsor"),
+    settings.FIXED_PRODUCTS: ("--fixed-products", "TAX_ID=KEY for each legal entity that buys a single product"),
+    settings.ABSENT_MEASURES: ("--absent-measures", "names or patterns of measures that the tables may lack"),
+}
+
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None) -> None:
     """Run one job, then save or show its result."""
-    arguments = build_parser().parse_args(argv)
+    arguments = build_parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("marginbook").setLevel(logging.INFO)
     result = run_job(build_session(arguments.master), arguments)
@@ -43,11 +51,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(arguments.rows, truncate=False, vertical=len(result.columns) > 20)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one subcommand per job."""
+def build_parser(jobs: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
+    """A parser with one subcommand per job. Without ``jobs`` these are the finance jobs, with their settings."""
     parser = argparse.ArgumentParser(prog="marginbook", description="Run a job on a folder of Parquet tables.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in sorted(all_jobs().items()):
+    for name, job in sorted((jobs or all_jobs()).items()):
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
@@ -56,6 +64,8 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--save", metavar="FOLDER", help="write the whole result to this new folder")
         command.add_argument("--format", choices=FORMAT_OPTIONS, default="parquet", help="the format to save in")
         command.add_argument("--rows", type=int, default=20, help="how many rows to show if the result is not saved")
+        for setting, (flag, meaning) in () if jobs else _SETTING_OPTIONS.items():
+            command.add_argument(flag, dest=setting, nargs="*", metavar="ENTRY", help=meaning)
         for option in _job_options(job):
             _add_option(command, *option)
     return parser
@@ -64,6 +74,9 @@ def build_parser() -> argparse.ArgumentParser:
 def run_job(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Call the job that the parsed arguments name."""
     given = vars(arguments)
+    for setting in _SETTING_OPTIONS:
+        if given.get(setting) is not None:
+            spark.conf.set(setting, ",".join(given[setting]))
 
     def value_of(parameter: inspect.Parameter) -> object:
         kind = parameter.annotation

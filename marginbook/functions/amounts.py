@@ -53,6 +53,11 @@ def millionths(amount: Column) -> Column:
     return (amount.cast(AMOUNT) * 10**6).cast(WHOLE)
 
 
+def quotient(dividend: Column, divisor: Column) -> Column:
+    """The whole part of the quotient of non-negative whole numbers. Unlike ``div`` it may exceed 64 bits."""
+    return ((dividend - dividend % divisor) / divisor).cast(WHOLE)
+
+
 def multiply_divide(factor: Column, multiplier: Column, divisor: Column) -> Column:
     """``factor * multiplier / divisor`` for non-negative whole numbers, as a struct of quotient and remainder.
 
@@ -63,13 +68,12 @@ def multiply_divide(factor: Column, multiplier: Column, divisor: Column) -> Colu
     digits = F.lpad(multiplier.cast(WHOLE).cast("string"), _LIMBS * _LIMB_DIGITS, "0")
     limbs = F.regexp_extract_all(digits, F.lit(f"([0-9]{{{_LIMB_DIGITS}}})"))
 
-    def state(quotient: Column, remainder: Column) -> Column:
-        return F.struct(quotient.cast(WHOLE).alias("quotient"), remainder.cast(WHOLE).alias("remainder"))
+    def state(whole: Column, remainder: Column) -> Column:
+        return F.struct(whole.cast(WHOLE).alias("quotient"), remainder.cast(WHOLE).alias("remainder"))
 
     def take_limb(so_far: Column, limb: Column) -> Column:
         dividend = so_far["remainder"] * base + factor * limb.cast("int")
-        remainder = dividend % divisor
-        return state(so_far["quotient"] * base + ((dividend - remainder) / divisor).cast(WHOLE), remainder)
+        return state(so_far["quotient"] * base + quotient(dividend, divisor), dividend % divisor)
 
     return F.aggregate(limbs, state(F.lit(0), F.lit(0)), take_limb)
 

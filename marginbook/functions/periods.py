@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+PLAUSIBLE_PERIODS = (200001, 209912)
+
 _SECONDS_PER_DAY = 86_400
 
 
@@ -25,6 +27,16 @@ def is_month(period: Column) -> Column:
     return (period % 100).between(1, 12)
 
 
+def is_plausible(period: Column) -> Column:
+    """Whether the period is a month of this century."""
+    return period.between(*PLAUSIBLE_PERIODS) & is_month(period)
+
+
+def month_or_zero(period: Column) -> Column:
+    """The period if it is plausible, else 0. It has at most 1,201 values, so it is safe to plan and partition by."""
+    return F.when(is_plausible(period), period).otherwise(0)
+
+
 def year_of(period: Column) -> Column:
     """The period without its last two digits."""
     return (period / 100).cast("int")

@@ -3,14 +3,11 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from marginbook import settings
 from marginbook.business import SUB
 
 BLANK_PRODUCTS = ("", "0")
 
-# One legal entity buys a single product, whatever its rows say.
-FIXED_PRODUCT_TAX_ID = "90000000002"
-FIXED_PRODUCT_KEY = "VL-5"
-
 # Each business's basic product: its family, its variant, and the subproduct that implies the family.
 ACQUIRER_BASIC = ("BS", "BP", "BP")
 SUBSIDIARY_BASIC = ("PK", "BA", "PR")
@@ -30,7 +27,8 @@ def raw_key() -> Column:
 def product_key() -> Column:
     """The canonical ``family-variant`` key by which revenue is routed, or null if it can't be told.
 
-    A row without a product gets the basic product of its business, provided that its source is known.
+    A row without a product gets the basic product of its business, provided that its source is known. The session
+    names the tax ids that have a fixed product.
     """
     source, product, subproduct = F.col("source"), F.col("product"), F.col("subproduct")
     basic_family, basic_variant, basic_subproduct = (
@@ -49,4 +47,5 @@ def product_key() -> Column:
     generic = (subproduct == GENERIC_SUBPRODUCT) | ((subproduct == "") & (product != ""))
     variant = F.when(generic, product).otherwise(own_variant)
     cleaned = F.concat(F.trim(family), F.lit("-"), F.trim(variant))
-    return F.when(F.col("tax_id") == FIXED_PRODUCT_TAX_ID, FIXED_PRODUCT_KEY).otherwise(cleaned)
+    fixed = (entry.split("=") for entry in settings.listed(settings.FIXED_PRODUCTS))
+    return F.coalesce(*[F.when(F.col("tax_id") == tax_id, key) for tax_id, key in fixed], cleaned)

@@ -12,7 +12,8 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from marginbook.business import NON_ACQUIRING_SERVICES, SPONSOR_TAX_ID, SUB
+from marginbook.business import NON_ACQUIRING_SERVICES, SUB
+from marginbook.functions.codes import has_sponsor_id
 from marginbook.functions.literals import sql_text
 from marginbook.functions.products import product_key, raw_key
 
@@ -21,16 +22,21 @@ _BITS_PER_WORD = 63
 
 def row_classes() -> dict[str, Column]:
     """The tags that depend on several attributes, each with its condition."""
-    source, service, tax_id = F.col("source"), F.col("service"), F.col("tax_id")
+    source, service, of_sponsor = F.col("source"), F.col("service"), has_sponsor_id()
     return {
         "non_sub": source != SUB,
-        "sponsor_own": (source != SUB) & (tax_id == SPONSOR_TAX_ID),
-        "non_sponsor": (source != SUB) & (tax_id != SPONSOR_TAX_ID),
+        "sponsor_own": (source != SUB) & of_sponsor,
+        "non_sponsor": (source != SUB) & ~of_sponsor,
         "sub_other": (source == SUB) & service.isin(*NON_ACQUIRING_SERVICES),
         "sub_acquiring": (source == SUB) & ~service.isin(*NON_ACQUIRING_SERVICES),
     }
 
 
+def depends_on_source_alone(tag: str) -> bool:
+    """Whether a row's source is enough to tell if it has the tag."""
+    return tag == "non_sub" or tag.startswith("source:")
+
+
 def row_attributes() -> dict[str, Column]:
     """The values that give a tag of the form ``attribute:value``."""
     return {name: F.col(name) for name in ("source", "service", "product")} | {"raw": raw_key(), "key": product_key()}

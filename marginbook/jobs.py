@@ -4,6 +4,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -15,12 +16,16 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     jobs = {}
     for package in _PACKAGES:
         for module in pkgutil.walk_packages(import_module(package).__path__, f"{package}."):
-            for name, member in vars(import_module(module.name)).items():
-                if not name.startswith("_") and _is_job(member) and member.__module__ == module.name:
-                    jobs[name] = member
+            jobs |= jobs_of(import_module(module.name))
     return jobs
 
 
+def jobs_of(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The jobs that one module defines, by name."""
+    members = ((name, member) for name, member in vars(module).items() if not name.startswith("_"))
+    return {name: member for name, member in members if _is_job(member) and member.__module__ == module.__name__}
+
+
 def _is_job(member: object) -> bool:
     if not inspect.isfunction(member):
         return False

@@ -3,7 +3,8 @@
 The model works on the logarithm of each monthly sum's size. A measure is expected at the merchant's own level in its
 other months, moved by a learned share of that month's swing in volume: commissions follow volume and rents do not,
 so a busy month is no anomaly but a lone jump is. Without enough history, the measure is expected at its level among
-all merchants.
+all merchants. A measure that the merchant usually has and that is missing counts as a sum of 0, which is the more
+surprising the more rarely it is missing in the other months.
 """
 
 from collections.abc import Sequence
@@ -12,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marginbook.business import CURRENT_PERIOD, HISTORY_START
-from marginbook.functions.amounts import total
+from marginbook.functions.amounts import money, total
 from marginbook.functions.literals import text_array
 from marginbook.operators.filters import scan_months
 from marginbook.operators.ranking import running_totals
-from marginbook.operators.reshape import to_long
+from marginbook.operators.reshape import gathered, to_long
 from marginbook.operators.segments import with_parties
 from marginbook.sources.chart import EACH_ROW
 from marginbook.sources.schema import find_measures
@@ -36,10 +37,11 @@ def measure_anomaly_scores(
     last_period: int = CURRENT_PERIOD,
     reasons: int = 3,
 ) -> DataFrame:
-    """Every month in which a merchant has amounts, ranked by how unusual it is, with the measures that make it so.
+    """Every month in which a merchant has rows, ranked by how unusual it is, with the measures that make it so.
 
     A measure's surprise is the negative log-likelihood of its being booked at all, of its sign and of its size.
     ``score`` adds the greatest few, which ``responsible_measures`` names; the first is shown with its expected size.
+    A month in which nothing is booked or missing scores 0.
     """
     detail = Tables(spark, data_dir).detail
     rows = with_parties(scan_months(detail, first_period, last_period)).where(F.col("merchant").isNotNull())
@@ -48,8 +50,10 @@ def measure_anomaly_scores(
     entries = staged(_beside_own_history(sums.where(F.col("amount") != 0), measures))
 
     # The norms have one row per measure column.
-    judged = _surprises(entries.join(F.broadcast(_norms(entries, measures)), "measure_id"))
-    finding, findings = F.struct("surprise", "measure_id", "amount", "expected"), F.col("findings")
+    is_measure = F.col("measure_id") != measures.index(EACH_ROW)
+    norms = _norms(entries.where(is_measure & (F.col("amount") != 0)), measures)
+    judged = _surprises(entries.join(F.broadcast(norms), "measure_id", "left"))
+    finding, findings = F.when(is_measure, F.struct("surprise", "measure_id", "amount", "expected")), F.col("findings")
     names = F.transform(findings["measure_id"], lambda measure_id: text_array(measures)[measure_id])
     score = F.aggregate(findings["surprise"], F.lit(0.0), lambda so_far, surprise: so_far + surprise)
 
@@ -64,9 +68,9 @@ def measure_anomaly_scores(
             *keys,
             F.round(score, 6).alias("score"),
             F.array_join(names, ", ").alias("responsible_measures"),
-            names[0].alias("top_measure"),
-            findings[0]["amount"].alias("top_amount"),
-            F.expm1(findings[0]["expected"]).alias("top_expected_size"),
+            F.get(names, 0).alias("top_measure"),
+            F.get(findings, 0)["amount"].alias("top_amount"),
+            F.expm1(F.get(findings, 0)["expected"]).alias("top_expected_size"),
         )
     )
     ranked = running_totals(months, [], [F.desc("score"), *keys], {"months": F.lit(1)})
@@ -76,22 +80,32 @@ def measure_anomaly_scores(
 def _beside_own_history(sums: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Add each sum's ``size``, its ``swing`` from the merchant's other months, and that of the month's volume.
 
-    A window holds either one measure's months or one month's measures of a merchant.
+    A usual measure gets a sum of 0 in the months that lack it. A window holds at most one merchant's months by measures.
     """
-    series, month = Window.partitionBy("merchant", "measure_id"), Window.partitionBy("merchant", "period")
+    merchant, series = Window.partitionBy("merchant"), Window.partitionBy("merchant", "measure_id")
     is_row_count, is_volume = (F.col("measure_id") == measures.index(name) for name in (EACH_ROW, "volume"))
+    booked, with_rows = F.col("booked"), F.col("with_rows")
+    is_usual = (F.size(booked) >= _MIN_OTHER_MONTHS) & (2 * F.size(booked) >= F.size(with_rows))
+    completed = (
+        sums.repartition("merchant")
+        .groupBy("merchant", "measure_id")
+        .agg(gathered("period", "amount").alias("booked"))
+        .withColumn("with_rows", F.max(F.when(is_row_count, F.map_keys(booked))).over(merchant))
+        .withColumn("period", F.explode(F.when(is_usual, with_rows).otherwise(F.map_keys(booked))))
+        .select(
+            *["merchant", "measure_id", "period"],
+            money(booked[F.col("period")]).alias("amount"),
+            (F.size(booked) - F.map_contains_key(booked, F.col("period")).cast("int")).alias("other_months"),
+            F.size(with_rows).alias("months"),
+        )
+    )
     size, others = F.col("size"), F.col("other_months")
-    own_level = F.when(others >= _MIN_OTHER_MONTHS, (F.col("all_sizes") - size) / others)
-    months_with_rows = F.max(F.when(is_row_count, others + 1)).over(month)
-    volume_swing = F.coalesce(F.max(F.when(is_volume, F.col("swing"))).over(month), F.lit(0.0))
+    own_level = F.when(others >= _MIN_OTHER_MONTHS, (F.sum(size).over(series) - size) / others)
+    volume_swing = F.max(F.when(is_volume & (size > 0), F.col("swing"))).over(Window.partitionBy("merchant", "period"))
     return (
-        sums.repartition("merchant")
-        .withColumn("size", F.log1p(F.abs("amount")))
-        .withColumns({"other_months": F.count("*").over(series) - 1, "all_sizes": F.sum(size).over(series)})
+        completed.withColumn("size", F.log1p(F.abs("amount")))
         .withColumn("swing", size - own_level)
-        .withColumns({"months": months_with_rows, "volume_swing": volume_swing})
-        .where(~is_row_count)
-        .drop("all_sizes")
+        .withColumn("volume_swing", F.coalesce(volume_swing, F.lit(0.0)))
     )
 
 
@@ -117,5 +131,10 @@ def _surprises(entries: DataFrame) -> DataFrame:
     spread = F.when(swing.isNotNull(), F.col("own_spread")).otherwise(F.col("common_spread"))
     chance_of_booking = (F.col("other_months") + 0.5) / F.col("months")
     chance_of_sign = F.when(F.col("amount") < 0, negative_share).otherwise(1 - negative_share)
-    surprise = F.pow((size - expected) / spread, 2) / 2 - F.log(chance_of_booking * chance_of_sign)
+    if_booked = F.pow((size - expected) / spread, 2) / 2 - F.log(chance_of_booking * chance_of_sign)
+
+    # Falls to 0 in other months add to the variance by which this one is judged.
+    presence = F.col("other_months") / F.greatest(F.col("months") - 1, F.lit(1))
+    if_missing = expected * expected / (spread * spread + presence * (1 - presence) * expected * expected) / 2
+    surprise = F.when(F.col("amount") != 0, if_booked).otherwise(if_missing)
     return entries.withColumns({"expected": expected, "surprise": surprise})

@@ -1,5 +1,6 @@
 """What the learned jobs share: merchants' monthly histories, and linear models as column expressions."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
@@ -17,11 +18,13 @@ from marginbook.operators.reshape import gathered
 # The last digits of a fitted weight depend on the order in which tasks finish. Dropping them makes runs repeatable.
 _WEIGHT_DECIMALS = 6
 
+log = logging.getLogger(__name__)
 
-def merchant_histories(detail: DataFrame, measure: str, first: int, last: int) -> DataFrame:
-    """Per merchant, ``history``: a map from month index to the measure's sum."""
+
+def merchant_histories(detail: DataFrame, measure: str, last: int) -> DataFrame:
+    """Per merchant, ``history``: a map from month index to the measure's sum, for all months up to the last."""
     return (
-        scan_months(detail, first, last)
+        scan_months(detail, None, last)
         .groupBy(safe_key("merchant_code").alias("merchant"), month_index(F.col("period")).alias("month"))
         .agg(total(measure).alias("amount"))
         .where(F.col("merchant").isNotNull())
@@ -30,16 +33,17 @@ def merchant_histories(detail: DataFrame, measure: str, first: int, last: int) -
     )
 
 
-def seen_from(histories: DataFrame, first: int, last: int, months: int) -> DataFrame:
+def seen_from(histories: DataFrame, first: int | None, last: int, months: int) -> DataFrame:
     """A row per merchant and month of the range with a sum above 0, with that month's index as ``origin``.
 
     ``recent`` has the logarithms of so many months up to the origin, latest first, and null where there is none.
     """
     origin = F.col("origin")
+    in_range = origin <= index_of(last) if first is None else origin.between(index_of(first), index_of(last))
     recent = F.array(*[F.log(F.col("history")[origin - ago]) for ago in range(months)])
     return (
         histories.withColumn("origin", F.explode(F.map_keys("history")))
-        .where(origin.between(index_of(first), index_of(last)) & (F.col("history")[origin] > 0))
+        .where(in_range & (F.col("history")[origin] > 0))
         .withColumn("recent", recent)
     )
 
@@ -54,5 +58,12 @@ def fit_linear(
 ) -> Column:
     """Fit on the examples and return the linear predictor as a plain expression over the same columns."""
     model = estimator.fit(examples.select(array_to_vector(F.array(*features)).alias("features"), label.alias("label")))
+    warn_unless_converged(model.summary.totalIterations, estimator.getMaxIter())
     intercept, *weights = (round(float(weight), _WEIGHT_DECIMALS) for weight in (model.intercept, *model.coefficients))
     return sum((weight * feature for weight, feature in zip(weights, features, strict=True)), F.lit(intercept))
+
+
+def warn_unless_converged(iterations: int, max_iterations: int) -> None:
+    """Log a fit that was ended by its limit instead of its tolerance."""
+    if iterations >= max_iterations:
+        log.warning("the fit has not converged after %d iterations; raise max_iterations", max_iterations)

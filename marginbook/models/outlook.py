@@ -13,25 +13,24 @@ from marginbook.sources.tables import Tables
 from marginbook.sources.workspace import checkpoint
 
 _CHURN_MONTHS = 3
-_CHURN_TRAINING_MONTHS = 12
 _ESTABLISHED_MONTHS = 6
-_FORECAST_TRAINING_MONTHS = 24
 _LOOKBACK = 12
 _LARGEST_LOG_CHANGE = 3.0
 
 LATEST_TESTABLE_PERIOD = add_months(CURRENT_PERIOD, -_CHURN_MONTHS)
 
 
-def merchant_churn_scores(spark: SparkSession, data_dir: str, period: int = LATEST_TESTABLE_PERIOD) -> DataFrame:
+def merchant_churn_scores(
+    spark: SparkSession, data_dir: str, period: int = LATEST_TESTABLE_PERIOD, max_iterations: int = 100
+) -> DataFrame:
     """For each merchant trading in the period, the risk that it trades in none of the next three months.
 
-    A logistic regression learns from the twelve latest months whose outcome was known by then: how transactions fell
-    off before, and how regularly the merchant had traded.
+    A logistic regression learns from all months whose outcome was known by then: how transactions fell off before,
+    and how regularly the merchant had traded.
     """
     last_known = add_months(period, -_CHURN_MONTHS)
-    first_known = add_months(last_known, 1 - _CHURN_TRAINING_MONTHS)
-    span = add_months(first_known, 1 - _LOOKBACK), add_months(period, _CHURN_MONTHS)
-    histories = checkpoint(merchant_histories(Tables(spark, data_dir).detail, "txns", *span))
+    detail = Tables(spark, data_dir).detail
+    histories = checkpoint(merchant_histories(detail, "txns", add_months(period, _CHURN_MONTHS)))
 
     recent = [F.col("recent")[ago] for ago in range(_LOOKBACK)]
     features = [
@@ -43,11 +42,11 @@ def merchant_churn_scores(spark: SparkSession, data_dir: str, period: int = LATE
     following = [F.col("history")[F.col("origin") + ahead] for ahead in range(1, _CHURN_MONTHS + 1)]
     churned = money(F.greatest(*following)) <= 0
 
-    examples = seen_from(histories, first_known, last_known, _LOOKBACK)
+    examples = seen_from(histories, None, last_known, _LOOKBACK)
     churn_rate = examples.agg(F.avg(churned.cast("double"))).first()[0] or 0.0
     score = F.lit(churn_rate)
     if 0 < churn_rate < 1:
-        estimator = LogisticRegression(regParam=0.001, maxIter=15)
+        estimator = LogisticRegression(regParam=0.001, maxIter=max_iterations, tol=1e-5)
         log_odds = fit_linear(estimator, examples, features, churned.cast("double"))
         score = 1 / (1 + F.exp(-log_odds))
     trading = seen_from(histories, period, period, _LOOKBACK)
@@ -61,11 +60,9 @@ def volume_forecast(spark: SparkSession, data_dir: str, period: int = CURRENT_PE
     months and the season move the next month away from it.
     """
     latest, last_known = add_months(period, -1), add_months(period, -2)
-    first_known = add_months(last_known, 1 - _FORECAST_TRAINING_MONTHS)
-    detail = Tables(spark, data_dir).detail
-    histories = checkpoint(merchant_histories(detail, "volume", add_months(first_known, 1 - _LOOKBACK), period))
+    histories = checkpoint(merchant_histories(Tables(spark, data_dir).detail, "volume", period))
 
-    def established(first: int, last: int) -> DataFrame:
+    def established(first: int | None, last: int) -> DataFrame:
         months = F.sort_array(F.slice("recent", 1, _ESTABLISHED_MONTHS))
         median = (months[(_ESTABLISHED_MONTHS - 1) // 2] + months[_ESTABLISHED_MONTHS // 2]) / 2
         return seen_from(histories, first, last, _LOOKBACK).where(months[0].isNotNull()).withColumn("level", median)
@@ -75,7 +72,7 @@ def volume_forecast(spark: SparkSession, data_dir: str, period: int = CURRENT_PE
         *(clipped(F.col("recent")[ago] - level, _LARGEST_LOG_CHANGE) for ago in range(_LOOKBACK)),
         *((origin % 12 == month).cast("double") for month in range(12)),
     ]
-    examples = established(first_known, last_known).where(history[origin + 1] > 0)
+    examples = established(None, last_known).where(history[origin + 1] > 0)
     change = F.lit(0.0)
     if not examples.isEmpty():
         label = clipped(F.log(history[origin + 1]) - level, _LARGEST_LOG_CHANGE)

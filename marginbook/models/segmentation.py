@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from marginbook.business import CURRENT_PERIOD, NON_ACQUIRING_SERVICES, SOURCES, TRAILING_YEAR_START
 from marginbook.functions.amounts import row_total
 from marginbook.functions.literals import text_array
-from marginbook.models.features import clipped
+from marginbook.models.features import clipped, warn_unless_converged
 from marginbook.operators import ledger
 from marginbook.operators.filters import scan_periods
 from marginbook.operators.segments import dedupe_dimension, with_parties
@@ -19,9 +19,6 @@ from marginbook.sources.schema import require_measures
 from marginbook.sources.tables import Tables
 from marginbook.sources.workspace import checkpoint
 
-# More segments than this are free text, not a segmentation.
-MAX_SEGMENTS = 1000
-
 COST_SHARES = {
     "acquiring_share": "1.2",
     "processing_share": "2.2",
@@ -31,11 +28,14 @@ COST_SHARES = {
 }
 
 
-def segment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_classifier(
+    spark: SparkSession, data_dir: str, max_segments: int = 100, max_iterations: int = 100
+) -> DataFrame:
     """A segment for every merchant, learned from how the merchants with a known one trade.
 
     Labelled merchants whose number is divisible by 5 have the role ``TEST`` and are held out, so that the accuracy of
-    the suggestions can be read from the result. The model is a multinomial logistic regression.
+    the suggestions can be read from the result. The model is a multinomial logistic regression. Segments are free text,
+    so it is fitted on the merchants of the ``max_segments`` commonest ones; all merchants are scored.
     """
     tables = Tables(spark, data_dir)
     known = F.col("known_segment")
@@ -45,16 +45,16 @@ def segment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     merchants = checkpoint(traits.join(labels, "merchant", "left").withColumn("role", role))
 
     is_training = F.col("role") == "TRAIN"
-    seen = merchants.where(is_training).select(known).distinct().orderBy(known)
-    segments = [row.known_segment for row in seen.take(MAX_SEGMENTS + 1)]
-    if len(segments) > MAX_SEGMENTS:
-        raise ValueError(f"the dimension has more than {MAX_SEGMENTS} different segments")
+    commonest = merchants.where(is_training).groupBy(known).count().orderBy(F.desc("count"), known)
+    segments = sorted(row.known_segment for row in commonest.take(max_segments))
     names = text_array(segments)
     if len(segments) > 1:
         hasher = FeatureHasher(inputCols=traits.columns[1:], outputCol="features", numFeatures=1024)
         hashed = hasher.transform(merchants)
         examples = hashed.where(is_training).select("features", (F.array_position(names, known) - 1).alias("label"))
-        predicted = LogisticRegression(regParam=0.01, maxIter=25).fit(examples).transform(hashed)
+        model = LogisticRegression(regParam=0.01, maxIter=max_iterations, tol=1e-4).fit(examples.where("label >= 0"))
+        warn_unless_converged(model.summary.totalIterations, max_iterations)
+        predicted = model.transform(hashed)
     else:
         predicted = merchants.withColumn("prediction", F.lit(0))
     suggestion = F.get(names, F.col("prediction").cast("int"))
@@ -67,6 +67,7 @@ def cost_profile_clusters(
     first_period: int = TRAILING_YEAR_START,
     last_period: int = CURRENT_PERIOD,
     clusters: int = 6,
+    max_iterations: int = 100,
 ) -> DataFrame:
     """K-means clusters of merchants by how their costs divide among the five cost headings."""
     tables = Tables(spark, data_dir)
@@ -84,7 +85,8 @@ def cost_profile_clusters(
         return points.withColumn("cluster_id", F.lit(0))
 
     vectors = points.withColumn("features", array_to_vector(F.array(*COST_SHARES)))
-    model = KMeans(k=clusters, seed=1, maxIter=15, tol=0.002, predictionCol="cluster_id").fit(vectors)
+    model = KMeans(k=clusters, seed=1, maxIter=max_iterations, tol=0.002, predictionCol="cluster_id").fit(vectors)
+    warn_unless_converged(model.summary.numIter, max_iterations)
     return model.transform(vectors).drop("features")
 
 

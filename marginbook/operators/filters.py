@@ -14,9 +14,6 @@ from marginbook.sources.constants import constant_table
 # A longer merchant list is joined instead of being written into the plan.
 _INLINE_LIST_LIMIT = 200
 
-# More distinct periods than this are a broken period column, not a history.
-MAX_PERIODS = 10_000
-
 
 def scan_periods(
     table: DataFrame, first: int | None = None, last: int | None = None, column: str = "period"
@@ -40,19 +37,11 @@ def scan_periods(
     return table.where(period == low if low == high else inside)
 
 
-def scan_months(table: DataFrame, first: int, last: int) -> DataFrame:
+def scan_months(table: DataFrame, first: int | None, last: int) -> DataFrame:
     """Like :func:`scan_periods`, without periods such as 202413 that are no calendar month."""
     return scan_periods(table, first, last).where(is_month(F.col("period")))
 
 
-def distinct_periods(rows: DataFrame) -> list[int]:
-    """The sorted non-null periods of the rows, for choosing the partitions that a job must read or replace."""
-    periods = rows.select("period").dropna().distinct().orderBy("period").take(MAX_PERIODS + 1)
-    if len(periods) > MAX_PERIODS:
-        raise ValueError(f"found more than {MAX_PERIODS} distinct periods; quarantine the bad ones first")
-    return [row.period for row in periods]
-
-
 def filter_sources(rows: DataFrame, sources: Sequence[str], exclude: bool) -> DataFrame:
     """Keep or leave out the listed sources. A null source is on no list; an empty list filters nothing."""
     if not sources:

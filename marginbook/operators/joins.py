@@ -10,10 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
-# Session settings, with their defaults.
-BROADCAST_BYTES = "spark.marginbook.broadcastBytes"
-ROWS_PER_SALT = "spark.marginbook.rowsPerSalt"
-_DEFAULTS = {BROADCAST_BYTES: 128 * 2**20, ROWS_PER_SALT: 250_000}
+from marginbook import settings
 
 # A salt takes at least this share of all rows, so there are fewer crowded keys than its inverse.
 _LEAST_SHARE_PER_SALT = 1 / 500_000
@@ -25,7 +22,7 @@ Join = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
 
 def broadcast_limit(rows: DataFrame) -> int:
     """The size in bytes up to which the session of these rows broadcasts a lookup."""
-    return _setting(rows, BROADCAST_BYTES)
+    return settings.number(rows.sparkSession, settings.BROADCAST_BYTES)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -56,7 +53,7 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], census:
     if census is None:
         census = rows.select(*keys, F.lit(1).alias("count"))
     total = census.agg(F.sum("count")).first()[0] or 0
-    per_salt = max(_setting(rows, ROWS_PER_SALT), total * _LEAST_SHARE_PER_SALT)
+    per_salt = max(settings.number(rows.sparkSession, settings.ROWS_PER_SALT), total * _LEAST_SHARE_PER_SALT)
     if total <= per_salt:
         return null_safe_join(rows, lookup.hint("merge"), keys, "left")
 
@@ -83,7 +80,3 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     if how == "full":
         joined = joined.withColumns({key: F.coalesce(key, twin) for key, twin in twins.items()})
     return joined.drop(*twins.values())
-
-
-def _setting(rows: DataFrame, name: str) -> int:
-    return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))

@@ -21,7 +21,8 @@ from marginbook.operators.segments import SegmentLookups, with_parties
 from marginbook.sources import chart
 from marginbook.sources.chart import EACH_ROW, Term
 from marginbook.sources.constants import constant_table
-from marginbook.sources.schema import find_measures
+from marginbook.sources.layout import DETAIL_MEASURES
+from marginbook.sources.schema import find_measures, require_unless_absent
 
 # Revenue and the three layers of cost, and the margin that is left after each layer.
 LAYERS = {
@@ -72,11 +73,16 @@ def without_affiliation(terms: Sequence[Term]) -> list[Term]:
 
 
 class Formulas:
-    """Terms made ready for one detail table. A term whose measure that table lacks adds nothing."""
+    """Terms made ready for one detail table.
+
+    A term that names no measure adds nothing. But a table that lacks a measure of the declared layout is refused,
+    unless that measure is declared absent, since its lines would be wrong without a word.
+    """
 
     def __init__(self, detail: DataFrame, terms: Sequence[Term], further_measures: Sequence[str] = ()):
         available = [*find_measures(detail.schema), EACH_ROW]
         wanted = {*(term.measure for term in terms), *further_measures}
+        require_unless_absent(available, wanted.intersection(DETAIL_MEASURES))
         self._detail = detail
         self._described = [name for name in detail.columns if name not in available]
         self._measure_ids = {name: place for place, name in enumerate(name for name in available if name in wanted)}

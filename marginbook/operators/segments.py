@@ -11,6 +11,9 @@ from marginbook.functions.codes import safe_key, sponsored_key
 from marginbook.operators.joins import Join, fits_broadcast, salted_join
 from marginbook.sources.workspace import checkpoint
 
+# The columns that classifying adds.
+CLASSIFICATION = ("segment", "economic_group", "code_segment", "tax_segment", "code_group", "tax_group")
+
 _PARTY = ("merchant", "tax_number")
 
 
@@ -46,34 +49,26 @@ def dedupe_dimension(dimension: DataFrame, code: str, *extra: Column) -> DataFra
 class SegmentLookups:
     """The dimension as one row per merchant and one per tax number. Making them measures the dimension.
 
-    A small dimension is broadcast. A large one is joined in a shuffle, with the crowded parties salted. A stream's
-    rows cannot be counted, so for them give a ``sample``: static rows with parties like theirs.
+    A small dimension is broadcast. A large one is joined in a shuffle, with the crowded parties salted.
     """
 
     def __init__(
-        self,
-        dimension: DataFrame,
-        default_segment: str | None = None,
-        ignored_tax_numbers: Sequence[int] = (),
-        sample: DataFrame | None = None,
+        self, dimension: DataFrame, default_segment: str | None = None, ignored_tax_numbers: Sequence[int] = ()
     ):
         self._by_code = dedupe_dimension(dimension, "merchant_code").toDF("merchant", "code_segment", "code_group")
         self._by_tax = dedupe_dimension(dimension, "tax_id").toDF("tax_number", "tax_segment", "tax_group")
         if ignored_tax_numbers:
             self._by_tax = self._by_tax.where(~F.col("tax_number").isin(*ignored_tax_numbers))
         self._default_segment = default_segment
-        self._sample = sample
-        self._is_small = fits_broadcast(own_register(dimension).select("segment", "economic_group"))
+        self.is_small = fits_broadcast(own_register(dimension).select("segment", "economic_group"))
 
     def classify(self, rows: DataFrame) -> DataFrame:
         """Add ``segment`` and ``economic_group`` to rows that have their parties. Every row stays, once.
 
         Both lookup results stay visible as ``code_segment``, ``tax_segment``, ``code_group`` and ``tax_group``.
         """
-        if self._is_small:
+        if self.is_small:
             found = self._look_up(rows, lambda left, lookup, key: left.join(F.broadcast(lookup), key, "left"))
-        elif rows.isStreaming:
-            found = self._look_up(rows, partial(salted_join, census=count_parties(self._sample)))
         else:
             # Resolving the distinct parties first means that the rows are shuffled once instead of twice.
             parties = count_parties(rows)

@@ -15,10 +15,11 @@ from marginbook.functions.literals import quoted
 from marginbook.operators import ledger
 from marginbook.operators.filters import filter_group, filter_sources, order_report, scan_periods
 from marginbook.operators.reshape import entry_sql, gathered
-from marginbook.operators.segments import SegmentLookups
+from marginbook.operators.segments import CLASSIFICATION, SegmentLookups
 from marginbook.sources import chart
 from marginbook.sources.chart import EACH_ROW, Line, Term
 from marginbook.sources.constants import constant_table
+from marginbook.sources.workspace import staged
 
 SEGMENT_KEYS = ("period", "source", "segment")
 
@@ -51,6 +52,7 @@ class StatementOptions:
         split_by_lookup: Give each combination of the two segment lookups its own row, as older reports do.
         default_segment: The segment of rows that neither lookup finds.
         ignored_tax_numbers: Tax numbers that must not classify anyone.
+        labels: Head each line's column with its code and label, or in long form add the column ``label``.
     """
 
     first_period: int = CURRENT_PERIOD
@@ -65,12 +67,18 @@ class StatementOptions:
     split_by_lookup: bool = False
     default_segment: str | None = None
     ignored_tax_numbers: Sequence[int] = ()
+    labels: bool = False
 
     @property
     def keys(self) -> tuple[str, ...]:
         """The columns that identify a row of the statement."""
         return (*SEGMENT_KEYS, "code_segment", "tax_segment") if self.split_by_lookup else SEGMENT_KEYS
 
+    @property
+    def line_keys(self) -> tuple[str, ...]:
+        """The columns that name a row of the statement in long form."""
+        return (*self.keys, "line_code", "label") if self.labels else (*self.keys, "line_code")
+
     @property
     def gross_up_factor(self) -> Fraction:
         """The exact ratio of a grossed-up fee to the booked one."""
@@ -78,9 +86,14 @@ class StatementOptions:
 
 
 def segment_postings(
-    detail: DataFrame, dimension: DataFrame, terms: Sequence[Term], options: StatementOptions
+    detail: DataFrame, dimension: DataFrame, terms: Sequence[Term], options: StatementOptions, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """The postings of the rows that the options select, with segment and group, before any gross-up."""
+    """The postings of the rows that the options select, with segment and group, before any gross-up.
+
+    A row has period, source, parties, line, treatment and the columns to ``keep``, and is the sum of so many
+    ``postings``. A small dimension is broadcast to the detail. With a large one the postings are summed first, which
+    absorbs the sponsor's repeated keys, and only these narrow sums are joined.
+    """
     rows = scan_periods(detail, options.first_period, options.last_period)
     rows = filter_sources(rows, [SUB] if options.exclude_sub else [], exclude=True)
     if options.cash_basis:
@@ -88,7 +101,13 @@ def segment_postings(
     if not options.with_affiliation:
         terms = ledger.without_affiliation(terms)
     lookups = SegmentLookups(dimension, options.default_segment, options.ignored_tax_numbers)
-    return filter_group(ledger.post(rows, terms, lookups, options.use_sponsored), options.economic_group)
+    grain = ["period", "source", "merchant", "tax_number", "line_code", "treatment", *keep]
+    if lookups.is_small:
+        postings = ledger.post(rows, terms, lookups, options.use_sponsored).withColumn("postings", F.lit(1))
+    else:
+        by_party = ledger.post(rows, terms, use_sponsored=options.use_sponsored).groupBy(*grain)
+        postings = lookups.classify(staged(by_party.agg(F.sum("amount").alias("amount"), F.count("*").alias("postings"))))
+    return filter_group(postings.select(*grain, *CLASSIFICATION, "amount", "postings"), options.economic_group)
 
 
 def statement_lines(
@@ -130,7 +149,7 @@ def wide_statement(
     rows = order_report(by_key.agg(gathered("line_code", "amount").alias("lines")), options.keys)
     if not all(isinstance(column, Line) for column in columns):
         rows = sign_indicators(margins_ex_affiliation(_with_results(rows)))
-    return rows.selectExpr(*options.keys, *map(_column_sql, columns))
+    return rows.selectExpr(*options.keys, *[_column_sql(column, options.labels) for column in columns])
 
 
 def margins_ex_affiliation(rows: DataFrame) -> DataFrame:
@@ -176,9 +195,10 @@ def full_layout(lines: Sequence[Line], terms: Sequence[Term]) -> list[Line | str
     return [*columns, *SIGN_INDICATORS]
 
 
-def _column_sql(column: Line | str) -> str:
+def _column_sql(column: Line | str, labelled: bool) -> str:
     if isinstance(column, Line):
-        return f"{entry_sql('lines', column.code)} AS {quoted(column_name(column))}"
+        heading = f"{column.code} {column.label}" if labelled else column_name(column)
+        return f"{entry_sql('lines', column.code)} AS {quoted(heading)}"
     return column
 
 

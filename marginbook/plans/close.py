@@ -20,7 +20,7 @@ from marginbook.plans.pnl.statements import FEE_SUMMARY, scheme_fee_summary, seg
 from marginbook.plans.quality.products import orphan_products
 from marginbook.sources import layout
 from marginbook.sources.publishing import PublishedTable, export_result
-from marginbook.sources.schema import find_measures
+from marginbook.sources.schema import find_measures, require_unless_absent
 from marginbook.sources.tables import Tables
 from marginbook.sources.workspace import output_folder
 
@@ -41,15 +41,23 @@ def month_end_close(
     """Write the statement, fee summary, profile, reconciliation and product check, and return their control totals.
 
     Each becomes a period of the table ``<output_dir>/<job>`` and is then recorded under ``control``. A restart skips
-    the recorded jobs and runs the others; ``redo`` runs them all, to close a month again after late rows.
-    Differences and orphan products are findings and don't stop the close.
+    the recorded jobs and runs the others; ``redo`` runs them all, to close a month again after late rows. A redo that
+    was stopped resumes in the same way, with or without the option. Differences and orphan products are findings and
+    don't stop the close.
     """
     tables = Tables(spark, data_dir)
     check_inputs(tables)
     folder = output_folder(spark, output_dir, "close")
     control = PublishedTable(spark, f"{folder}/control/{period}", "job")
     outputs = _outputs(tables, period)
-    finished = [] if redo else control.progress().get("finished", [])
+    reached = control.progress()
+    finished = reached.get("finished", [])
+    if reached.get("redo") and len(finished) < len(outputs):
+        redo = True
+    elif redo and finished:
+        # The records go before any output is replaced, so that none can describe files that are no longer there.
+        finished = []
+        control.replace_all(control.read().limit(0), progress={"finished": finished, "redo": redo})
     waiting = [job for job in outputs if job not in finished]
     log.info("closing %d: already finished %s, to run %s", period, finished, waiting)
 
@@ -70,15 +78,17 @@ def month_end_close(
                 log.error("%s failed and will run again on a restart: %s", started[attempt], error)
             else:
                 finished.append(started[attempt])
-                control.replace_partitions(attempt.result(), progress={"finished": finished})
+                control.replace_partitions(attempt.result(), progress={"finished": finished, "redo": redo})
     for attempt in started:
         attempt.result()
     return control.read()
 
 
 def check_inputs(tables: Tables) -> None:
-    """Fail unless every table has the columns that the close needs and the terminal measures can be paired."""
+    """Fail unless every table has its declared columns and the terminal measures can be paired."""
     opened = {name: tables.read(name) for name in layout.REQUIRED_COLUMNS}
+    for name, declared in layout.FEED_SCHEMAS.items():
+        require_unless_absent(opened[name].columns, find_measures(declared))
     pair_systems(opened[layout.LEGACY], opened[layout.MIGRATED])
 
 

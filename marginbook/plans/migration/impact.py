@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marginbook.business import ACQUIRING, CURRENT_PERIOD, TOLERANCE
 from marginbook.functions.amounts import total
+from marginbook.functions.tags import depends_on_source_alone
 from marginbook.operators import compare, ledger
 from marginbook.operators.conform import MERCHANT_KEYS
 from marginbook.operators.segments import assign_segment, dedupe_dimension
@@ -17,15 +18,22 @@ from marginbook.sources.tables import Tables
 # The columns of the detail that the terminal tables lack, or no longer have once they are conformed.
 _UNKNOWN_ATTRIBUTES = ("merchant_code", "tax_id", "product", "subproduct")
 
+_ROUTED_HEADING = "2.1"
+
 
 def reconcile_margin_impact(spark: SparkSession, data_dir: str, period: int | None = None) -> DataFrame:
     """Both systems posted to the chart of accounts: the lines that differ, and what that does to the direct margin.
 
     ``margin_effect`` is what the margin gains if the migrated figure replaces the legacy one. Terminal rows name no
-    product or tax id, so they are posted as acquiring business with the basic product of their source.
+    product, service or tax id. So the revenue that is routed by product is shown under its heading 2.1, the rest is
+    posted as acquiring business with the basic product, and ``assumed`` marks the lines for which that matters.
     """
     systems = read_systems(spark, data_dir, period)
-    terms = chart.terms_under(Tables(spark, data_dir).terms, chart.MARGIN_LINES)
+    postable = set(layout.TERMINAL_MEASURES).union(layout.DETAIL_RENAMES).difference(layout.BASKET_MEASURES)
+    charted = chart.terms_under(Tables(spark, data_dir).terms, chart.MARGIN_LINES)
+    terms = [term for term in charted if term.measure in postable]
+    uncertain = {term.line_code for term in terms if not all(map(depends_on_source_alone, term.only_if + term.skip_if))}
+    terms += [chart.Term(_ROUTED_HEADING, measure) for measure in layout.BASKET_MEASURES]
     assumed = dict.fromkeys(_UNKNOWN_ATTRIBUTES, F.lit(None).cast("string")) | {"service": F.lit(ACQUIRING)}
     keys = ["period", "source", "line_code"]
 
@@ -43,6 +51,7 @@ def reconcile_margin_impact(spark: SparkSession, data_dir: str, period: int | No
         .withColumn("difference", F.col("left_amount") - F.col("right_amount"))
         .where(difference != 0)
         .withColumn("margin_effect", F.when(ledger.under(chart.REVENUE), -difference).otherwise(difference))
+        .withColumn("assumed", F.col("line_code").isin(_ROUTED_HEADING, *uncertain))
     )
 
 

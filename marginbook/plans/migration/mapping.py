@@ -24,7 +24,8 @@ def conform_legacy_terminals(spark: SparkSession, data_dir: str, output_dir: str
 
     Returns each stored row's keys, four measures for spot checks, and the count and sum of all its measures.
     """
-    legacy = conform_legacy(Tables(spark, data_dir).legacy)
+    tables = Tables(spark, data_dir)
+    legacy = conform_legacy(tables.grouped_by_period(layout.LEGACY, tables.legacy))
     require_measures(legacy.schema, layout.PAIRED_MEASURES + layout.LEGACY_ONLY)
     values = dict.fromkeys(layout.MIGRATED_ONLY, "0") | {field.name: exact_sql(field) for field in legacy.schema}
     measures = {quoted(layout.MIGRATED_PREFIX + name): values[name] for name in layout.TERMINAL_MEASURES}

@@ -143,10 +143,21 @@ def compare_terminal_totals(
     return _long_totals(systems, TERMINAL_KEYS)
 
 
-def control_totals(spark: SparkSession, data_dir: str, period: int | None = None) -> DataFrame:
-    """The sign-off sheet: one row per system, period and source, with one column for the total of each measure."""
-    systems = read_systems(spark, data_dir, period)
-    keys = ["period", "source"]
+def control_totals(
+    spark: SparkSession,
+    data_dir: str,
+    period: int | None = None,
+    source: str | None = None,
+    merchant: int | None = None,
+    terminal: str | None = None,
+) -> DataFrame:
+    """The sign-off sheet: one row per system, period and source, with one column for the total of each measure.
+
+    With a merchant or a terminal, the sheet covers only its rows and names it in a column.
+    """
+    narrowed = {name: value for name, value in {"merchant": merchant, "terminal": terminal}.items() if value is not None}
+    systems = read_systems(spark, data_dir, period).drill_down(source=source, **narrowed)
+    keys = ["period", "source", *narrowed]
     columns = [f"totals[{sql_text(name)}] AS {quoted(name)}" for name in sorted(systems.measures)]
     return _side_totals(systems, keys).selectExpr("side", *keys, *columns)
 

@@ -27,7 +27,7 @@ def margin_cube(
     options = StatementOptions(first_period, last_period)
     dimensions = ["year", "source", "segment", "product_key"]
     detail = tables.detail.withColumn("product_key", product_key())
-    postings = segment_postings(detail, tables.segments, ledger.margin_terms(tables.terms), options)
+    postings = segment_postings(detail, tables.segments, ledger.margin_terms(tables.terms), options, ["product_key"])
 
     # The cube copies its input sixteen times, so it starts from each merchant's year and not from the postings.
     merchant_years = ledger.margins(postings.withColumn("year", year_of(F.col("period"))), [*dimensions, "merchant"])
@@ -96,17 +96,17 @@ def pnl_late_restatements(
     tables = Tables(spark, data_dir)
     following = period_at(month_index(F.col("period")) + 1)
     closing_date = F.date_add(F.make_date(year_of(following), following % 100, F.lit(1)), closing_day - 1)
-    is_late = (utc_date(F.col("loaded_at")) >= closing_date).eqNullSafe(True)
-    detail = scan_months(tables.detail, first_period, last_period).withColumn("late", is_late)
+    late_at = F.when(utc_date(F.col("loaded_at")) >= closing_date, F.col("loaded_at"))
+    detail = scan_months(tables.detail, first_period, last_period).withColumn("late_at", late_at)
 
     options = StatementOptions(first_period, last_period)
     late, effect = F.col("late"), F.col("effect")
     return (
-        segment_postings(detail, tables.segments, ledger.margin_terms(tables.terms), options)
-        .groupBy(*SEGMENT_KEYS, "late")
+        segment_postings(detail, tables.segments, ledger.margin_terms(tables.terms), options, ["late_at"])
+        .groupBy(*SEGMENT_KEYS, F.col("late_at").isNotNull().alias("late"))
         .agg(
-            F.count_if(F.col("line_code") == ledger.plain_line(chart.EACH_ROW)).alias("rows"),
-            F.max("loaded_at").alias("latest"),
+            ledger.row_count().alias("rows"),
+            F.max("late_at").alias("latest"),
             total(ledger.margin_effect()).alias("effect"),
         )
         .groupBy(*SEGMENT_KEYS)

@@ -21,9 +21,9 @@ def line_breakdown(spark: SparkSession, data_dir: str, period: int = CURRENT_PER
     """Each line of the month's statement split by the measures that feed it, with the number of values."""
     tables = Tables(spark, data_dir)
     return (
-        segment_postings(tables.detail, tables.segments, tables.terms, StatementOptions(period, period))
+        segment_postings(tables.detail, tables.segments, tables.terms, StatementOptions(period, period), ["measure"])
         .groupBy(*SEGMENT_KEYS, "line_code", "measure")
-        .agg(F.count("*").alias("postings"), total("amount").alias("amount"))
+        .agg(F.sum("postings").alias("postings"), total("amount").alias("amount"))
     )
 
 

@@ -14,6 +14,7 @@ from marginbook.operators.statement import (
     StatementOptions,
     full_layout,
     long_statement,
+    segment_postings,
     statement_lines,
     wide_statement,
 )
@@ -53,8 +54,10 @@ def scheme_fee_summary(spark: SparkSession, data_dir: str, options: StatementOpt
         *(Term(ledger.plain_line(name), name, only_if=("non_sub",)) for name in HEADLINE_MEASURES),
         *ledger.plain_terms(EACH_ROW),
     ]
+    # Only a gross-up, which is rounded per line, needs the sums by line.
+    amounts = statement_lines if options.gross_up else segment_postings
     summary = (
-        statement_lines(tables.detail, tables.segments, terms, options)
+        amounts(tables.detail, tables.segments, terms, options)
         .groupBy(*options.keys)
         .agg(
             *[ledger.plain_total(name).alias(name) for name in HEADLINE_MEASURES],
@@ -75,7 +78,7 @@ def pnl_history(
     tables = Tables(spark, data_dir)
     lines = long_statement(tables.detail, tables.segments, tables.lines, tables.terms, options)
     stored = export_result(
-        sized_by_period(lines.select(*options.keys, "line_code", "kind", "amount")),
+        sized_by_period(lines.select(*options.line_keys, "kind", "amount")),
         output_folder(spark, output_dir, "pnl_history"),
         covering=range(options.first_period, options.last_period + 1),
     )
@@ -86,7 +89,7 @@ def pnl_economic_group(spark: SparkSession, data_dir: str, options: StatementOpt
     """The non-zero statement lines of one economic group; ``'-'`` is the rows without a group, None is all."""
     tables = Tables(spark, data_dir)
     lines = long_statement(tables.detail, tables.segments, tables.lines, tables.terms, options)
-    return lines.select(*options.keys, "line_code", "amount")
+    return lines.select(*options.line_keys, "amount")
 
 
 def pnl_split_by_lookup(spark: SparkSession, data_dir: str, options: StatementOptions = THIS_MONTH) -> DataFrame:

@@ -1,56 +1,55 @@
 """A restartable export of every period's profile."""
 
-from collections.abc import Sequence
-from itertools import batched
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginbook.functions.amounts import PROFILE_AMOUNT
-from marginbook.operators.filters import MAX_PERIODS, distinct_periods
+from marginbook.functions.periods import month_index, month_or_zero
+from marginbook.operators.joins import lookup_join
 from marginbook.operators.profile import ProfileOptions, profile
-from marginbook.sources import layout
 from marginbook.sources.publishing import PublishedTable, sized_by_period
 from marginbook.sources.schema import find_measures
 from marginbook.sources.tables import Tables
 from marginbook.sources.workspace import output_folder
 
-_PERIODS_PER_STEP = 6
-
 
 def profile_history_export(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, periods_per_step: int | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, periods_per_step: int = 6
 ) -> DataFrame:
     """Export the profile of every period as Parquet and as CSV, and describe the files as they read back.
 
-    The work is committed in steps, and a restart writes only the periods that are not finished. A detail table with a
-    folder per period takes six periods per step. Any other is done in one, as every step would read all of it.
+    The detail is read once, into the table ``staged``. From there each format is committed in steps of so many calendar
+    months, with one more step for all periods that are no month. A restart goes on with the unfinished steps, and a run
+    after a complete one exports the periods that are new.
     """
-    tables = Tables(spark, data_dir)
-    periods = distinct_periods(tables.detail)
-    if periods_per_step is None:
-        periods_per_step = _PERIODS_PER_STEP if tables.partition_column(layout.DETAIL) == "period" else MAX_PERIODS
-
     folder = output_folder(spark, output_dir, "profile_history")
+    staged = PublishedTable(spark, f"{folder}/staged", "step")
     parquet, csv = (PublishedTable(spark, f"{folder}/{name}", file_format=name) for name in ("parquet", "csv"))
-    long_profile = profile(tables.detail, find_measures(tables.detail.schema), ProfileOptions(period=None))
-    for step in _unfinished_steps(parquet, periods, periods_per_step):
-        _export(parquet, sized_by_period(long_profile.where(F.col("period").isin(step))), step)
-    for step in _unfinished_steps(csv, periods, periods_per_step):
-        _export(csv, parquet.read().where(F.col("period").isin(step)), step)
-
+    if not staged.exists() or not _unfinished_steps(csv, staged):
+        step = F.floor(month_index(month_or_zero(F.col("period"))) / periods_per_step).cast("int")
+        rows = sized_by_period(_profile_of_new_periods(Tables(spark, data_dir).detail, csv)).withColumn("step", step)
+        staged.replace_all(rows, progress={"export": staged.progress().get("export", 0) + 1})
+
+    for table in (parquet, csv):
+        for step in _unfinished_steps(table, staged):
+            table.replace_partitions(staged.read([step]).drop("step"), progress=staged.progress() | {"step": step})
     return _describe(parquet.read(), "parquet").union(_describe(csv.read(), "csv"))
 
 
-def _unfinished_steps(table: PublishedTable, periods: Sequence[int], size: int) -> list[list[int]]:
-    finished = set(table.progress().get("finished", ()))
-    steps = [list(step) for step in batched((period for period in periods if period not in finished), size)]
-    return steps if steps or table.exists() else [[]]
+def _profile_of_new_periods(detail: DataFrame, exported: PublishedTable) -> DataFrame:
+    rows = detail.where(F.col("period").isNotNull())
+    if exported.exists():
+        periods = exported.read().select("period", F.lit(True).alias("_exported")).distinct()
+        rows = lookup_join(rows, periods, ["period"]).where(F.col("_exported").isNull())
+    return profile(rows, find_measures(detail.schema), ProfileOptions(period=None))
 
 
-def _export(table: PublishedTable, rows: DataFrame, periods: list[int]) -> None:
-    finished = sorted([*table.progress().get("finished", ()), *periods])
-    table.replace_partitions(rows, covering=periods, progress={"finished": finished})
+def _unfinished_steps(table: PublishedTable, staged: PublishedTable) -> list[int]:
+    """An export without rows has one empty step, so that its tables exist."""
+    steps = sorted(row.step for row in staged.read().select("step").distinct().collect()) or [0]
+    reached = table.progress()
+    is_begun = reached.get("export") == staged.progress()["export"]
+    return [step for step in steps if not is_begun or step > reached["step"]]
 
 
 def _describe(files: DataFrame, file_format: str) -> DataFrame:

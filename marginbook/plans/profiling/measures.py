@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marginbook.business import CURRENT_PERIOD, HISTORY_START
-from marginbook.functions.amounts import AMOUNT, PROFILE_AMOUNT
+from marginbook.functions.amounts import PROFILE_AMOUNT
 from marginbook.operators.correlation import correlations
 from marginbook.operators.filters import scan_months, scan_periods
 from marginbook.operators.profile import describe_measures
-from marginbook.operators.ranking import exact_quantiles
 from marginbook.operators.reshape import fill_months, measure_name, sum_measures, to_long
 from marginbook.operators.segments import with_parties
 from marginbook.sources.chart import EACH_ROW
@@ -21,9 +20,6 @@ from marginbook.sources.workspace import checkpoint
 # The sketch misplaces a quantile by at most one part in this many.
 _QUANTILE_ACCURACY = 1000
 
-# Below this size, an amount with six decimals has at most 15 digits and survives being a double.
-_EXACT_AS_DOUBLE = 10**9
-
 
 def measure_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every measure's position, type, fill, total, range, and the first and last period in which it is used."""
@@ -94,30 +90,30 @@ def approx_measure_quantiles(
 ) -> DataFrame:
     """Quantiles of each measure's non-zero values, for setting thresholds and spotting absurd amounts.
 
-    Each estimate is a value that occurs, within 0.1 percent of the true rank. The sketch works in doubles, so the few
-    measures with an estimate too large for that are read again and ranked exactly.
+    Each estimate is a value that occurs, within 0.1 percent of the true rank. The sketch works in doubles, and several
+    decimals can share one. So a second scan counts the values below and at each sketched double, and picks by rank.
     """
     detail = Tables(spark, data_dir).detail
-
-    def values(names: Sequence[str]) -> DataFrame:
-        return to_long(detail, [], names).where(F.col("amount") != 0)
-
-    sketched = F.percentile_approx(F.col("amount").cast("double"), [p / 100 for p in percents], _QUANTILE_ACCURACY)
     measures = find_measures(detail.schema)
-
-    # With this many sketches Spark sorts the values by their key, which is much faster for a number than for a name.
-    estimates = checkpoint(
-        values(measures)
-        .groupBy("measure_id")
-        .agg(F.count("*").alias("value_count"), F.map_from_arrays(F.lit(list(percents)), sketched).alias("quantiles"))
-        .select(measure_name(measures), "value_count", F.explode("quantiles").alias("percent", "estimate"))
+    values = to_long(detail, [], measures).where(F.col("amount") != 0)
+    rounded, exact = F.col("amount").cast("double"), F.col("exact")
+    sketch = F.percentile_approx(rounded, [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
+
+    # One row per measure column.
+    sketched = checkpoint(values.groupBy("measure_id").agg(F.count("*").alias("value_count"), sketch.alias("marks")))
+    marks = [F.get("marks", place) for place in range(len(percents))]
+    ranked = (
+        values.join(F.broadcast(sketched), "measure_id")
+        .withColumn("mark", F.array_min(F.array(*[F.when(rounded <= mark, mark) for mark in marks])))
+        .groupBy("measure_id", "mark", F.when(rounded == F.col("mark"), F.col("amount")).alias("exact"))
+        .count()
+        .where(F.col("mark").isNotNull())
+        .withColumn("rank", F.sum("count").over(Window.partitionBy("measure_id").orderBy("mark", exact)))
+    )
+    wanted = sketched.select("*", F.explode(F.map_from_arrays(F.lit(list(percents)), "marks")).alias("percent", "mark"))
+    reaches = 100 * F.col("rank") >= F.col("percent") * F.col("value_count")
+    return (
+        wanted.join(ranked, ["measure_id", "mark"])
+        .groupBy(measure_name(measures), "percent", "value_count")
+        .agg(F.coalesce(F.min(F.when(reaches, exact)), F.max(exact)).cast(PROFILE_AMOUNT).alias("estimate"))
     )
-
-    # At most one row per measure column.
-    imprecise = estimates.where(F.abs("estimate") >= _EXACT_AS_DOUBLE).select("measure").distinct().collect()
-    estimate = F.col("estimate").cast(AMOUNT).cast(PROFILE_AMOUNT)
-    if imprecise:
-        exact = exact_quantiles(values([row.measure for row in imprecise]), ["measure"], "amount", percents)
-        estimates = estimates.join(exact, ["measure", "percent"], "left")
-        estimate = F.coalesce(F.col("amount").cast(PROFILE_AMOUNT), estimate)
-    return estimates.select("measure", "percent", "value_count", estimate.alias("estimate"))

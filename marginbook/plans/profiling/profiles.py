@@ -68,12 +68,19 @@ FINANCE_REQUEST = (
 def profile_all_measures(
     spark: SparkSession, data_dir: str, options: ProfileOptions = THIS_MONTH, output_dir: str | None = None
 ) -> DataFrame:
-    """Sum every numeric measure per period and merchant, save the long result as files, and read it back."""
+    """Sum every numeric measure per period and merchant, save the long result as files, and read it back.
+
+    Profiling one period replaces only that period in the stored table.
+    """
     detail = Tables(spark, data_dir).detail
     stored = PublishedTable(spark, output_folder(spark, output_dir, "profile"))
     sums = profile(detail, find_measures(detail.schema), replace(options, ordered=False))
-    stored.replace_all(sized_by_period(sums) if options.period is None else sums)
-    return in_profile_order(stored.read()) if options.ordered else stored.read()
+    if options.period is None:
+        stored.replace_all(sized_by_period(sums))
+    else:
+        stored.replace_partitions(sums, covering=[options.period])
+    saved = scan_periods(stored.read(), options.period, options.period)
+    return in_profile_order(saved) if options.ordered else saved
 
 
 def profile_selected_measures(

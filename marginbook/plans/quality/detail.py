@@ -9,20 +9,20 @@ from pyspark.sql import functions as F
 from marginbook.business import CURRENT_PERIOD, HISTORY_START, SOURCES, SUB, TOLERANCE
 from marginbook.functions.amounts import AMOUNT, PROFILE_AMOUNT, money, row_total, total
 from marginbook.functions.codes import is_sponsored, safe_key, sponsored_key
-from marginbook.functions.periods import is_month
+from marginbook.functions.periods import is_plausible, month_or_zero
 from marginbook.functions.products import product_key
 from marginbook.functions.tags import row_classes
 from marginbook.operators import compare
 from marginbook.operators.filters import drop_immaterial, filter_sources, scan_periods
 from marginbook.operators.reshape import to_long, with_folded
 from marginbook.operators.segments import classify, with_parties
+from marginbook.sources.layout import DETAIL
 from marginbook.sources.publishing import PublishedTable, export_result
 from marginbook.sources.schema import exact_columns, find_measures
 from marginbook.sources.tables import Tables
 from marginbook.sources.workspace import output_folder
 
 OK = "OK"
-PLAUSIBLE_PERIODS = (200001, 209912)
 
 
 def enriched_detail(
@@ -38,7 +38,8 @@ def enriched_detail(
 
     def described(rows: DataFrame) -> DataFrame:
         keyed = with_parties(rows).withColumns({"reporting_merchant": sponsored_key(), "product_key": product_key()})
-        return classify(keyed, tables.segments).select(*keyed.columns, "segment", "economic_group")
+        classified = classify(keyed, tables.segments).select(*keyed.columns, "segment", "economic_group")
+        return tables.grouped_by_period(DETAIL, classified)
 
     enriched = with_folded(detail, find_measures(detail.schema), described)
     folder = output_folder(spark, output_dir, "enriched_detail")
@@ -50,21 +51,19 @@ def enriched_detail(
 
 
 def detail_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Split the detail into ``accepted`` rows and a ``quarantine`` of rows that reports cannot place, and count both.
+    """Write the detail with one folder per outcome, ``OK`` or a reason for quarantine, and count each outcome's rows.
 
-    A row's outcome is its first defect: period, source, merchant, tax id, sponsored code or product.
+    A row's outcome is its first defect: period, source, merchant, tax id, sponsored code or product. Within an outcome
+    there is a folder per month. One scan and one commit replace the accepted and the quarantined rows together.
     """
-    detail = Tables(spark, data_dir).detail
-    folder = output_folder(spark, output_dir, "detail_quarantine")
-    accepted = PublishedTable(spark, f"{folder}/accepted")
-    quarantine = PublishedTable(spark, f"{folder}/quarantine", "outcome")
-    judged = detail.withColumn("outcome", _outcome())
-    accepted.replace_all(judged.where(F.col("outcome") == OK).drop("outcome"))
-    quarantine.replace_all(judged.where(F.col("outcome") != OK))
-
-    counted = ["period", "volume", "net_commission"]
-    stored = quarantine.read().select(*counted, "outcome").union(accepted.read().select(*counted, F.lit(OK)))
-    return stored.groupBy("period", "outcome").agg(
+    tables = Tables(spark, data_dir)
+    judged = tables.grouped_by_period(DETAIL, tables.detail).withColumns(
+        {"outcome": _outcome(), "month": month_or_zero(F.col("period"))}
+    )
+    stored = PublishedTable(spark, output_folder(spark, output_dir, "detail_quarantine"), ["outcome", "month"])
+    stored.replace_all(judged)
+    by_outcome = stored.read().groupBy("period", "outcome")
+    return by_outcome.agg(
         F.count("*").alias("detail_rows"),
         total("volume").alias("volume"),
         total("net_commission").alias("net_commission"),
@@ -136,9 +135,8 @@ def sponsor_elimination_check(
 
 
 def _outcome() -> Column:
-    period = F.col("period")
     passes = {
-        "BAD_PERIOD": period.between(*PLAUSIBLE_PERIODS) & is_month(period),
+        "BAD_PERIOD": is_plausible(F.col("period")),
         "BAD_SOURCE": F.col("source").isin(*SOURCES),
         "BAD_MERCHANT": safe_key("merchant_code").isNotNull(),
         "BAD_TAX_ID": safe_key("tax_id").isNotNull(),

@@ -18,6 +18,8 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # With 400 columns, a batch of the usual 4096 rows is far larger than the processor's caches.
     "spark.sql.parquet.columnarReaderBatchSize": "128",
+    # A sketch per measure would otherwise make Spark sort all values by measure.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "512",
     # Projections of 400 columns are slow to compile and the jobs share most of them.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows the building of plans.

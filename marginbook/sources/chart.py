@@ -5,10 +5,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
 
+from marginbook import settings
 from marginbook.sources.schema import SchemaError
 
-# The chart is configuration: jobs plan with it and broadcast it, so its size is checked when it is read.
-MAX_CHART_ROWS = 20_000
+# The chart is configuration: jobs plan with it and broadcast it, so it must be within the broadcast limit.
+# Even a session that broadcasts no lookups allows it a megabyte.
+_BYTES_PER_ROW = 512
+_LEAST_BYTES = 2**20
 
 # The measure whose value is 1 in every row.
 EACH_ROW = "*"
@@ -99,9 +102,10 @@ def load_terms(table: DataFrame) -> list[Term]:
 
 
 def _chart_rows(table: DataFrame) -> list[Row]:
-    rows = table.take(MAX_CHART_ROWS + 1)
-    if len(rows) > MAX_CHART_ROWS:
-        raise ValueError(f"a chart of accounts may have at most {MAX_CHART_ROWS} lines and as many terms")
+    most = max(settings.number(table.sparkSession, settings.BROADCAST_BYTES), _LEAST_BYTES) // _BYTES_PER_ROW
+    rows = table.take(most + 1)
+    if len(rows) > most:
+        raise ValueError(f"a chart of accounts may have at most {most} rows; raise {settings.BROADCAST_BYTES}")
     if incomplete := [row for row in rows if None in tuple(row)]:
         raise SchemaError(f"the chart of accounts lacks a column or a value: {incomplete[0]}")
     return rows

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder on any Hadoop file system. Names are relative to it. It never deletes or overwrites."""
+    """A folder on any Hadoop file system. Names are relative to it. It never overwrites."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
@@ -42,6 +42,10 @@ class Folder:
         if self.exists(target) or not self._system.rename(self._at(name), self._at(target)):
             raise OSError(f"cannot move {name} to {target} in {self.path}")
 
+    def remove(self, name: str) -> None:
+        """Delete a subfolder with its content."""
+        self._system.delete(self._at(name), True)
+
     def write_json(self, name: str, value: dict) -> None:
         """Create a file that appears complete or not at all."""
         draft = f"_draft-{uuid4().hex}"

@@ -7,7 +7,8 @@ was interrupted. What was replaced stays under ``_runs``, which readers ignore a
 """
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from posixpath import dirname, join
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,17 +34,34 @@ FORMAT_OPTIONS = {
 _PENDING = "_pending.json"
 _CURRENT = "_current.json"
 
+# The value of the partition column, or the values of the first so many.
+Partition = int | Sequence[int]
 
-class PublishedTable:
-    """A table with one folder per value of a column, written by one job at a time."""
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str = "period", file_format: str = "parquet"):
+class PublishedTable:
+    """A table with one folder per value of a column, or nested folders for several, written by one job at a time.
+
+    With ``keep_replaced``, a partition that this object has both written and replaced is deleted once that many more
+    commits have followed. What an earlier run wrote is never deleted.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: str | Sequence[str] = "period",
+        file_format: str = "parquet",
+        keep_replaced: int | None = None,
+    ):
         if file_format not in FORMAT_OPTIONS:
             raise ValueError(f"unknown format {file_format!r}; choose from {', '.join(FORMAT_OPTIONS)}")
         self._spark = spark
         self._folder = Folder(spark, path)
-        self._partition_by = partition_by
+        self._partition_by = [partition_by] if isinstance(partition_by, str) else list(partition_by)
         self._format = file_format
+        self._keep_replaced = keep_replaced
+        self._own_partitions: set[str] = set()
+        self._own_replaced: list[list[str]] = []
         self._complete_swap()
 
     def exists(self) -> bool:
@@ -54,28 +72,36 @@ class PublishedTable:
         """What the last publication recorded about how far its job had got."""
         return self._last_commit().get("progress", {})
 
-    def read(self) -> DataFrame:
-        """The published rows, with the columns and types that they were written with."""
+    def read(self, only: Iterable[Partition] | None = None) -> DataFrame:
+        """The published rows, with the columns and types that they were written with.
+
+        With ``only``, the folders of other partitions are not even listed.
+        """
         commit = self._last_commit()
         if not commit:
             raise FileNotFoundError(f"nothing has been published in {self._folder.path}")
-        schema = StructType.fromJson(commit["schema"])
-        rows = self._spark.read.load(self._folder.path, self._format, schema, **FORMAT_OPTIONS[self._format])
+        schema, root = StructType.fromJson(commit["schema"]), self._folder.path
+        names = [""] if only is None else filter(self._folder.exists, map(self._name_of, only))
+        options = {"basePath": root, **FORMAT_OPTIONS[self._format]}
+        rows = self._spark.read.load([f"{root}/{name}" for name in names], self._format, schema, **options)
         return rows.selectExpr(*map(quoted, schema.names))
 
-    def replace_partitions(self, rows: DataFrame, covering: Iterable[int] = (), progress: dict | None = None) -> None:
+    def replace_partitions(
+        self, rows: DataFrame, covering: Iterable[Partition] = (), progress: dict | None = None
+    ) -> None:
         """Replace the partitions that occur in ``rows``. Those in ``covering`` become empty if they don't occur."""
-        run = self._write_aside(rows, "", [self._partition_by])
-        self._commit(run, rows.schema, {f"{self._partition_by}={value}" for value in covering}, progress)
+        run = self._write_aside(rows, "", self._partition_by)
+        self._commit(run, rows.schema, self._present(map(self._name_of, covering)), progress)
 
     def replace_partition(self, value: int, rows: DataFrame, progress: dict | None = None) -> None:
-        """Make rows that lack the partition column the content of one partition. It saves routing each row."""
-        run = self._write_aside(rows, f"{self._partition_by}={value}", [])
-        self._commit(run, StructType([*rows.schema, StructField(self._partition_by, IntegerType())]), set(), progress)
+        """Make rows that lack the one partition column the content of one partition. It saves routing each row."""
+        (column,) = self._partition_by
+        run = self._write_aside(rows, self._name_of(value), [])
+        self._commit(run, StructType([*rows.schema, StructField(column, IntegerType())]), set(), progress)
 
     def replace_all(self, rows: DataFrame, progress: dict | None = None) -> None:
         """Make ``rows`` the whole content of the table."""
-        run = self._write_aside(rows, "", [self._partition_by])
+        run = self._write_aside(rows, "", self._partition_by)
         self._commit(run, rows.schema, set(self._partitions()), progress)
 
     def _write_aside(self, rows: DataFrame, subfolder: str, partition_by: list[str]) -> str:
@@ -88,13 +114,23 @@ class PublishedTable:
         written = self._partitions(f"{run}/new")
         commit = {
             "run": run,
-            "emptied": sorted(covered.intersection(self._partitions()).difference(written)),
+            "emptied": sorted(covered.difference(written)),
             "schema": schema.jsonValue(),
             "progress": progress or {},
         }
         self._folder.write_json(_PENDING, commit)
         self._complete_swap()
         log.info("wrote %d partitions and emptied %d in %s", len(written), len(commit["emptied"]), self._folder.path)
+        if self._keep_replaced is not None:
+            self._expire(run, written, covered)
+
+    def _expire(self, run: str, written: list[str], covered: set[str]) -> None:
+        replaced = self._own_partitions.intersection([*written, *covered])
+        self._own_partitions = (self._own_partitions - replaced).union(written)
+        self._own_replaced.append([f"{run}/replaced/{partition}" for partition in replaced])
+        while len(self._own_replaced) > self._keep_replaced:
+            for name in self._own_replaced.pop(0):
+                self._folder.remove(name)
 
     def _complete_swap(self) -> None:
         folder = self._folder
@@ -102,8 +138,11 @@ class PublishedTable:
             return
         commit = folder.read_json(_PENDING)
         new, replaced = f"{commit['run']}/new", f"{commit['run']}/replaced"
-        waiting, present = self._partitions(new), self._partitions()
-        folder.make(replaced)
+        waiting = self._partitions(new)
+        present = self._present(waiting + commit["emptied"])
+        for parent in {replaced, *map(dirname, waiting), *(dirname(f"{replaced}/{name}") for name in present)}:
+            if not folder.exists(parent):
+                folder.make(parent)
         for partition in waiting + commit["emptied"]:
             if partition in present:
                 folder.move(partition, f"{replaced}/{partition}")
@@ -114,7 +153,20 @@ class PublishedTable:
         folder.move(_PENDING, _CURRENT)
 
     def _partitions(self, within: str = "") -> list[str]:
-        return [name for name in self._folder.children(within) if name.startswith(f"{self._partition_by}=")]
+        names = [""]
+        for column in self._partition_by:
+            children = ((parent, child) for parent in names for child in self._folder.children(f"{within}/{parent}"))
+            names = [join(parent, child) for parent, child in children if child.startswith(f"{column}=")]
+        return names
+
+    def _present(self, partitions: Iterable[str]) -> set[str]:
+        wanted = set(partitions)
+        parents = set(map(dirname, wanted))
+        return wanted.intersection(join(parent, child) for parent in parents for child in self._folder.children(parent))
+
+    def _name_of(self, partition: Partition) -> str:
+        values = [partition] if isinstance(partition, int) else partition
+        return "/".join(f"{column}={value}" for column, value in zip(self._partition_by, values))
 
     def _last_commit(self) -> dict:
         return self._folder.read_json(_CURRENT) if self.exists() else {}

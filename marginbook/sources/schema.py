@@ -4,11 +4,13 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from fnmatch import fnmatchcase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StructField, StructType
 
+from marginbook import settings
 from marginbook.functions.literals import quoted
 
 # Columns that may be numeric but identify something, so that their sum means nothing.
@@ -52,6 +54,13 @@ def require_measures(schema: StructType, names: Iterable[str]) -> None:
         raise SchemaError(f"measures missing or not numeric: {', '.join(absent)}")
 
 
+def require_unless_absent(columns: Iterable[str], measures: Iterable[str]) -> None:
+    """Fail if the columns lack one of the measures that the session does not declare absent."""
+    absent, lacking = settings.listed(settings.ABSENT_MEASURES), sorted(set(measures).difference(columns))
+    if lost := [name for name in lacking if not any(fnmatchcase(name, pattern) for pattern in absent)]:
+        raise SchemaError(f"measures missing: {', '.join(lost)}; if that is right, list them in {settings.ABSENT_MEASURES}")
+
+
 def require_columns(table: str, schema: StructType, expected: Iterable[StructField]) -> None:
     """Fail unless the table has all expected columns with their types, naming every one that is wrong.
 

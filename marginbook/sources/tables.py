@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from marginbook.sources import layout
 from marginbook.sources.chart import Line, Term, load_lines, load_terms
 from marginbook.sources.files import Folder
+from marginbook.sources.publishing import sized_by_period
 from marginbook.sources.schema import find_measures, require_columns, require_measures
 
 _CATALOG_PREFIX = "catalog:"
@@ -39,6 +40,10 @@ class Tables:
         folders = Folder(self.spark, self.data_dir).matching(f"{name}.parquet/*=*")
         return folders[0].partition("=")[0] if folders else None
 
+    def grouped_by_period(self, name: str, rows: DataFrame) -> DataFrame:
+        """Rows of that table, regrouped unless its folders are periods, so that not every task writes every period."""
+        return rows if self.partition_column(name) == "period" else sized_by_period(rows)
+
     def read(self, name: str) -> DataFrame:
         """The table of that name, as stored."""
         table = self.spark.table(self._qualified(name)) if self.in_catalog else self._read_files(name)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marginbook.business import CURRENT_PERIOD, HISTORY_START
 from marginbook.functions.periods import month_index
 from marginbook.operators import ledger
-from marginbook.operators.filters import distinct_periods, scan_months
+from marginbook.operators.filters import scan_months
 from marginbook.operators.ranking import with_runs
 from marginbook.sources.chart import CHARGEBACKS, terms_under
 from marginbook.sources.layout import DETAIL
@@ -35,7 +35,8 @@ def stream_chargeback_alerts(
     ``changes`` has the alerts that each batch raised, changed or lifted.
     """
     folder = output_folder(spark, options.output_dir, "chargeback_alerts")
-    alerts, changes = PublishedTable(spark, f"{folder}/alerts"), PublishedTable(spark, f"{folder}/changes", "batch")
+    alerts = PublishedTable(spark, f"{folder}/alerts", keep_replaced=options.keep_replaced)
+    changes = PublishedTable(spark, f"{folder}/changes", "batch")
     share, of = limit.as_integer_ratio()
     in_alert = (F.col("volume") > 0) & (F.col("chargebacks") * of > F.col("volume") * share)
 
@@ -52,8 +53,9 @@ def stream_chargeback_alerts(
         after = _count_months(standing.unionByName(updated.where(in_alert)))
         changes.replace_partition(batch, _changes(before, after))
 
-        changed = changes.read().where(F.col("batch") == batch)
-        periods = distinct_periods(changed)
+        # These are at most the months of the range.
+        changed = changes.read([batch])
+        periods = [row.period for row in changed.select("period").distinct().collect()]
         revised = _revised(listed.where(F.col("period").isin(periods)), changed)
         alerts.replace_partitions(sized_by_period(revised), covering=periods, progress={"batch": batch})
 

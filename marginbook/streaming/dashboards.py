@@ -1,4 +1,4 @@
-"""Small running totals that are held in Spark's state store and published whole after each batch.
+"""Small running totals that are published whole after each batch.
 
 There are no watermarks: rows for closed months can come at any time and must still count. The state stays small
 because it grows with the calendar, not with the merchants.
@@ -13,13 +13,12 @@ from marginbook.functions.codes import safe_key
 from marginbook.functions.periods import period_of_date, utc_date
 from marginbook.operators import ledger
 from marginbook.operators.filters import scan_periods
-from marginbook.operators.segments import SegmentLookups, with_parties
-from marginbook.operators.statement import SEGMENT_KEYS
-from marginbook.sources.layout import DETAIL, FEED_SCHEMAS
+from marginbook.operators.statement import SEGMENT_KEYS, StatementOptions, segment_postings
+from marginbook.sources.layout import DETAIL
 from marginbook.sources.publishing import PublishedTable, sized_by_period
 from marginbook.sources.tables import Tables
 from marginbook.sources.workspace import output_folder
-from marginbook.streaming.feeds import CATCH_UP, FeedOptions, read_feed, run_feed
+from marginbook.streaming.feeds import CATCH_UP, FeedOptions, already_has, read_feed, run_feed
 
 
 def stream_segment_margins(
@@ -29,30 +28,34 @@ def stream_segment_margins(
     last_period: int = CURRENT_PERIOD,
     options: FeedOptions = CATCH_UP,
 ) -> DataFrame:
-    """Keep revenue and margins by period, source and segment current while detail files arrive."""
+    """Keep revenue and margins by period, source and segment current while detail files arrive.
+
+    Each batch is posted like a statement, so its own crowded merchants are found, and is added to the stored figures.
+    """
     tables = Tables(spark, data_dir)
     folder = output_folder(spark, options.output_dir, "segment_margins")
-    published = PublishedTable(spark, f"{folder}/margins")
+    published = PublishedTable(spark, f"{folder}/margins", keep_replaced=options.keep_replaced)
+    terms, figures = ledger.margin_terms(tables.terms), ["detail_rows", "revenue", *ledger.MARGINS]
 
-    def publish(lines: DataFrame, batch: int) -> None:
-        margins = ledger.margins(lines, SEGMENT_KEYS, detail_rows=ledger.row_count())
-        shown = margins.select(*SEGMENT_KEYS, "detail_rows", "revenue", *ledger.MARGINS)
-        published.replace_all(sized_by_period(shown), progress={"batch": batch})
+    def publish(rows: DataFrame, batch: int) -> None:
+        if already_has(published, batch):
+            return
+        postings = segment_postings(rows, tables.segments, terms, StatementOptions(first_period, last_period))
+        margins = ledger.margins(ledger.sum_lines(postings, SEGMENT_KEYS), SEGMENT_KEYS, detail_rows=ledger.row_count())
+        current = margins.select(*SEGMENT_KEYS, *figures)
+        if published.exists():
+            current = current.union(published.read()).groupBy(*SEGMENT_KEYS).sum(*figures).toDF(*current.columns)
+        published.replace_all(sized_by_period(current), progress={"batch": batch})
 
-    arrived_so_far = with_parties(spark.read.schema(FEED_SCHEMAS[DETAIL]).parquet(tables.path(DETAIL)))
-    postings = ledger.post(
-        scan_periods(read_feed(tables, DETAIL, options), first_period, last_period),
-        ledger.margin_terms(tables.terms),
-        SegmentLookups(tables.segments, sample=arrived_so_far),
-    )
-    run_feed(ledger.sum_lines(postings, SEGMENT_KEYS), "complete", publish, folder, options)
+    arriving = scan_periods(read_feed(tables, DETAIL, options), first_period, last_period)
+    run_feed(arriving, "append", publish, folder, options)
     return published.read()
 
 
 def stream_load_monitor(spark: SparkSession, data_dir: str, options: FeedOptions = CATCH_UP) -> DataFrame:
     """Watch the feed per UTC load day and source: rows, those for months before last, and unreadable codes."""
     folder = output_folder(spark, options.output_dir, "load_monitor")
-    published = PublishedTable(spark, f"{folder}/loads", "load_year")
+    published = PublishedTable(spark, f"{folder}/loads", "load_year", keep_replaced=options.keep_replaced)
 
     def publish(days: DataFrame, batch: int) -> None:
         by_year = days.withColumn("load_year", F.year("load_day")).repartition("load_year")

@@ -1,15 +1,13 @@
-"""Reading tables as file streams, running them, and adding their batches to stored totals."""
+"""Reading tables as file streams and running them."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from marginbook.operators.filters import distinct_periods
 from marginbook.sources.files import Folder
 from marginbook.sources.layout import FEED_SCHEMAS
-from marginbook.sources.publishing import PublishedTable, holds_tables, sized_by_period
+from marginbook.sources.publishing import PublishedTable, holds_tables
 from marginbook.sources.tables import Tables
 
 Publish = Callable[[DataFrame, int], None]
@@ -24,12 +22,16 @@ class FeedOptions:
         every: Keep looking for files at this interval, such as "5 minutes", instead of ending when all are read.
         files_per_batch: The most files in one batch.
         bytes_per_batch: The most input in one batch, if the number of files is not limited.
+        buckets: Into how many parts a new stream splits each month of its stored state; aim at a gigabyte each.
+        keep_replaced: For how many batches a running stream keeps the files that it has replaced; None is for good.
     """
 
     output_dir: str | None = None
     every: str | None = None
     files_per_batch: int | None = None
     bytes_per_batch: int = 2**40
+    buckets: int = 4
+    keep_replaced: int | None = 12
 
 
 CATCH_UP = FeedOptions()
@@ -78,26 +80,3 @@ def already_has(table: PublishedTable, batch: int) -> bool:
     """Whether the table's last publication was for this batch or a later one."""
     progress = table.progress()
     return "batch" in progress and batch <= progress["batch"]
-
-
-def add_to_totals(totals: PublishedTable, entries: DataFrame, keys: Sequence[str], batch: int) -> list[int]:
-    """Add a batch's ``amount`` per key to a stored table, once, and return the periods that it touched.
-
-    The table is the stream's whole state, and keys whose total is 0 leave it. The batch number is committed together
-    with the rows, which is how a batch that is delivered again is recognised.
-    """
-    if already_has(totals, batch):
-        return totals.progress()["periods"]
-
-    summed = F.sum("amount").cast(entries.schema["amount"].dataType).alias("amount")
-    merged = increments = entries.groupBy(*keys).agg(summed).persist()
-    try:
-        periods = distinct_periods(increments)
-        if totals.exists():
-            stored = totals.read().where(F.col("period").isin(periods))
-            merged = increments.unionByName(stored).groupBy(*keys).agg(summed)
-        remaining = sized_by_period(merged.where(F.col("amount") != 0))
-        totals.replace_partitions(remaining, covering=periods, progress={"batch": batch, "periods": periods})
-    finally:
-        increments.unpersist()
-    return periods

@@ -2,7 +2,8 @@
 
 A copy can come any time later, so a state store would grow without end, and deduplicating in it would shuffle every
 400-column row. Instead each batch is reduced to fingerprints and row positions. Only those are shuffled and checked
-against the stored receipts; the rows then go from the scan to the table, less the positions to drop.
+against the stored receipts of the same months and buckets; the rows then go from the scan to the table, less the
+positions to drop.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,12 +12,19 @@ from pyspark.sql.types import DoubleType, StructType
 
 from marginbook.functions.amounts import total
 from marginbook.functions.literals import quoted
-from marginbook.operators.filters import distinct_periods
 from marginbook.operators.joins import fits_broadcast, null_safe_join
 from marginbook.sources.layout import DETAIL
 from marginbook.sources.publishing import PublishedTable
 from marginbook.sources.tables import Tables
 from marginbook.sources.workspace import checkpoint, output_folder
+from marginbook.streaming.buckets import (
+    BUCKET,
+    bucket_count,
+    bucketed_table,
+    sized_by_bucket,
+    touched_buckets,
+    with_buckets,
+)
 from marginbook.streaming.feeds import CATCH_UP, FeedOptions, already_has, read_feed, run_feed
 
 _KEYS = ["period", "source"]
@@ -28,7 +36,9 @@ def stream_drop_replays(spark: SparkSession, data_dir: str, options: FeedOptions
     Rows are copies when they are equal in every column but ``loaded_at``.
     """
     folder = output_folder(spark, options.output_dir, "landing")
-    landed, receipts = (PublishedTable(spark, f"{folder}/{name}", "batch") for name in ("landed", "receipts"))
+    landed = PublishedTable(spark, f"{folder}/landed", "batch")
+    receipts = bucketed_table(spark, f"{folder}/receipts", options, "batch")
+    buckets = bucket_count(receipts, options)
 
     def publish(rows: DataFrame, batch: int) -> None:
         if already_has(landed, batch):
@@ -38,10 +48,14 @@ def stream_drop_replays(spark: SparkSession, data_dir: str, options: FeedOptions
         located = rows.withColumn("position", F.monotonically_increasing_id())
         arrived = checkpoint(located.select(*_KEYS, _fingerprint(rows.schema).alias("fingerprint"), "position"))
 
-        # In period order, so that later batches can skip the pages of periods that they don't have.
-        receipts.replace_partition(batch, _receipts(arrived, receipts, batch).sortWithinPartitions("period"))
+        arrived = with_buckets(arrived, "fingerprint", buckets)
+        touched = touched_buckets(arrived)
+        earlier = receipts.read(touched).where(F.col("batch") < batch) if receipts.exists() else None
+        issued = _receipts(arrived, earlier).withColumn("batch", F.lit(batch))
+        receipts.replace_partitions(sized_by_bucket(issued), progress={"buckets": buckets})
 
-        first_copies = receipts.read().where(F.col("batch") == batch).select(F.col("landed_from").alias("position"))
+        stored = receipts.read([(*bucket, batch) for bucket in touched])
+        first_copies = stored.select(F.col("landed_from").alias("position"))
         replays = checkpoint(arrived.select("position").join(first_copies.dropna(), "position", "left_anti"))
         strategy = "broadcast" if fits_broadcast(replays) else "merge"
         new_rows = located.join(replays.hint(strategy), "position", "left_anti").drop("position")
@@ -69,17 +83,19 @@ def _fingerprint(schema: StructType) -> Column:
     return F.unhex(F.sha2(F.to_json(F.expr(f"struct({', '.join(content)})"), {"ignoreNullFields": "true"}), 256))
 
 
-def _receipts(arrived: DataFrame, receipts: PublishedTable, batch: int) -> DataFrame:
+def _receipts(arrived: DataFrame, earlier: DataFrame | None) -> DataFrame:
     """Per fingerprint of the batch: its ``copies``, and the position ``landed_from`` unless it came in earlier."""
-    distinct = arrived.groupBy(*_KEYS, "fingerprint").agg(
+    distinct = arrived.groupBy(*BUCKET, *_KEYS, "fingerprint").agg(
         F.count("*").alias("copies"), F.min("position").alias("landed_from")
     )
-    if not receipts.exists():
+    if earlier is None:
         return distinct
-    same_periods = F.col("period").isin(distinct_periods(arrived)) | F.col("period").isNull()
-    earlier = receipts.read().where((F.col("batch") < batch) & same_periods & F.col("landed_from").isNotNull())
+    known = earlier.where(F.col("landed_from").isNotNull()).select("fingerprint", F.lit(True).alias("known"))
+    if fits_broadcast(fingerprints := arrived.select("fingerprint")):
+        # A small batch picks its receipts out of the scan, so that the others are not shuffled.
+        known = known.join(F.broadcast(fingerprints), "fingerprint", "left_semi")
     return (
-        distinct.join(earlier.select("fingerprint", F.lit(True).alias("known")), "fingerprint", "left")
+        distinct.join(known, "fingerprint", "left")
         .withColumn("landed_from", F.when(F.col("known").isNull(), F.col("landed_from")))
         .select(*distinct.columns)
     )

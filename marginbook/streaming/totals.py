@@ -16,10 +16,10 @@ from marginbook.operators.reshape import to_long
 from marginbook.operators.segments import with_parties
 from marginbook.sources import layout
 from marginbook.sources.chart import EACH_ROW
-from marginbook.sources.publishing import PublishedTable, sized_by_period
 from marginbook.sources.tables import Tables
 from marginbook.sources.workspace import output_folder
-from marginbook.streaming.feeds import CATCH_UP, FeedOptions, add_to_totals, read_feed, run_feed
+from marginbook.streaming.buckets import BUCKET, add_to_totals, bucketed_table, sized_by_bucket
+from marginbook.streaming.feeds import CATCH_UP, FeedOptions, read_feed, run_feed
 
 # Each side's row count is kept among the differences, under these names.
 _LEFT_ROWS = "*left"
@@ -36,15 +36,15 @@ def stream_profile_upsert(
 ) -> DataFrame:
     """Maintain the long profile of the commission measures, without the subsidiary, as detail files arrive."""
     folder = output_folder(spark, options.output_dir, "profile_upsert")
-    stored = PublishedTable(spark, f"{folder}/profile")
+    stored = bucketed_table(spark, f"{folder}/profile", options)
 
     def publish(entries: DataFrame, batch: int) -> None:
-        add_to_totals(stored, entries, [*PROFILE_KEYS, "measure"], batch)
+        add_to_totals(stored, entries, [*PROFILE_KEYS, "measure"], batch, options)
 
     detail = scan_periods(read_feed(Tables(spark, data_dir), layout.DETAIL, options), first_period, last_period)
     arriving = to_long(with_parties(filter_sources(detail, [SUB], exclude=True)), PROFILE_KEYS, measures)
     run_feed(arriving.withColumn("amount", F.col("amount").cast(PROFILE_AMOUNT)), "append", publish, folder, options)
-    return stored.read()
+    return stored.read().drop(*BUCKET)
 
 
 def stream_reconcile(
@@ -52,17 +52,16 @@ def stream_reconcile(
 ) -> DataFrame:
     """Keep the list of merchants with open breaks current while files of either terminal table arrive."""
     folder = output_folder(spark, options.output_dir, "running_reconciliation")
-    differences = PublishedTable(spark, f"{folder}/differences")
-    open_breaks = PublishedTable(spark, f"{folder}/open_breaks")
+    differences = bucketed_table(spark, f"{folder}/differences", options)
+    open_breaks = bucketed_table(spark, f"{folder}/open_breaks", options)
     measure, amount, is_left = F.col("measure"), F.col("amount"), F.col("is_left")
 
     def publish(entries: DataFrame, batch: int) -> None:
-        periods = add_to_totals(differences, entries, [*MERCHANT_KEYS, "measure"], batch)
+        touched = add_to_totals(differences, entries, [*MERCHANT_KEYS, "measure"], batch, options)
         is_open = ~measure.isin(_LEFT_ROWS, _RIGHT_ROWS) & (F.abs(amount) > tolerance)
         keys = (
-            differences.read()
-            .where(F.col("period").isin(periods))
-            .groupBy(*MERCHANT_KEYS)
+            differences.read(touched)
+            .groupBy(*BUCKET, *MERCHANT_KEYS)
             .agg(
                 F.max(measure == _LEFT_ROWS).alias("in_left"),
                 F.max(measure == _RIGHT_ROWS).alias("in_right"),
@@ -70,9 +69,9 @@ def stream_reconcile(
                 total(F.abs(amount), is_open).alias("absolute_difference"),
             )
             .where(F.col("open_breaks") > 0)
-            .select(*MERCHANT_KEYS, compare.status().alias("status"), "open_breaks", "absolute_difference")
+            .select(*BUCKET, *MERCHANT_KEYS, compare.status().alias("status"), "open_breaks", "absolute_difference")
         )
-        open_breaks.replace_partitions(sized_by_period(keys), covering=periods, progress={"batch": batch})
+        open_breaks.replace_partitions(sized_by_bucket(keys), covering=touched, progress={"batch": batch})
 
     feeds = (read_feed(Tables(spark, data_dir), table, options) for table in (layout.LEGACY, layout.MIGRATED))
     systems = pair_systems(*feeds).where(~compare.any_null(MERCHANT_KEYS))
@@ -83,4 +82,4 @@ def stream_reconcile(
         F.when(is_left | counts_rows, amount).otherwise(-amount).alias("amount"),
     )
     run_feed(arriving, "append", publish, folder, options)
-    return open_breaks.read()
+    return open_breaks.read().drop(*BUCKET)

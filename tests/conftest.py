@@ -3,8 +3,8 @@ from pathlib import Path
 
 import pytest
 
-from marginbook.operators.joins import BROADCAST_BYTES, ROWS_PER_SALT
 from marginbook.session import build_session
+from marginbook.settings import ABSENT_MEASURES, BROADCAST_BYTES, ROWS_PER_SALT
 from tests import builders
 
 pytest.register_assert_rewrite("tests.agreement")
@@ -40,8 +40,12 @@ def rough(samples, tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def tables(samples, tmp_path_factory):
-    """A function that writes a few given rows as input tables, with the sample's chart, and returns their folder."""
+def tables(samples, tmp_path_factory, settings):
+    """A function that writes a few given rows as input tables, with the sample's chart, and returns their folder.
+
+    The tables have only the measures that their rows name, so all others are declared absent.
+    """
+    settings({ABSENT_MEASURES: "*"})
     return lambda **rows: builders.write_tables(tmp_path_factory.mktemp("tables"), samples / "sf0.001", **rows)
 
 
@@ -74,3 +78,15 @@ def as_if_large(settings):
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
         }
     )
+
+
+@pytest.fixture
+def report(spark, tables):
+    """A function that runs a job with its defaults on a few given rows, and returns the set of its distinct rows."""
+
+    def run(job, **rows):
+        found = [tuple(row) for row in job(spark, tables(**rows)).collect()]
+        assert len(found) == len(set(found))
+        return set(found)
+
+    return run

@@ -4,6 +4,7 @@ import pytest
 
 from marginbook.cli import build_parser, main, run_job
 from marginbook.jobs import all_jobs
+from marginbook.settings import SPONSOR_TAX_IDS
 from tests.agreement import rows_of
 
 
@@ -34,6 +35,13 @@ def test_options_reach_the_job(spark, tables):
     assert rows_of(run_job(spark, arguments).select("period", "direct_margin")) == [(202401, -2)]
 
 
+def test_business_identifiers_are_options_of_every_job(spark, tables, settings):
+    settings({SPONSOR_TAX_IDS: "1"})
+    data_dir = tables(detail=[{"volume": 1}, {"tax_id": "77", "volume": 2}])
+    arguments = build_parser().parse_args(["consolidated_kpis", data_dir, "--sponsor-tax-ids", "77"])
+    assert rows_of(run_job(spark, arguments).select("volume_consolidated")) == [(1,)]
+
+
 def test_a_result_is_shown_or_saved(spark, tables, tmp_path, capsys, monkeypatch):
     monkeypatch.setattr("marginbook.cli.build_session", lambda master: spark)
     data_dir = tables(detail=[{"product": "VT", "subproduct": "1"}], catalog=[{}])

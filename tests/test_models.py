@@ -98,6 +98,22 @@ def test_segments_with_one_class_or_nothing_to_learn_from(spark, tables, listed,
     assert rows_of(segment_classifier(spark, data_dir).select("predicted_segment")) == [(suggestion,)] * 2
 
 
+def test_any_number_of_segments_gives_every_merchant_a_suggestion(spark, tables, caplog):
+    codes = [str(code) for code in range(1300)]
+    detail = [{"merchant_code": code, "mcc": int(code), "volume_foreign": None, "screenings_pre": None} for code in codes]
+    data_dir = tables(detail=detail, segments=[{"merchant_code": code, "segment": code} for code in codes])
+    assert segment_classifier(spark, data_dir, max_iterations=1).dropna().count() == len(codes)
+    assert "not converged after 1 iterations" in caplog.text
+
+
+def test_the_forecast_learns_from_history_of_any_age(spark, tables):
+    def months(code, last, volumes):
+        return [{"merchant_code": code, "period": add_months(last, -ago), "volume": v} for ago, v in enumerate(volumes)]
+
+    detail = months("1", 202607, [10] * 6) + months("2", 201508, [20] + [10] * 6)
+    assert rows_of(volume_forecast(spark, tables(detail=detail))) == [(1, 10, 0, pytest.approx(20))]
+
+
 def test_cost_clusters_explain_most_of_the_spread(spark, samples):
     data_dir = str(samples / "sf0.01")
     clustered = cost_profile_clusters(spark, data_dir).toPandas().set_index("merchant").sort_index()
@@ -156,6 +172,10 @@ def test_planted_anomalies_rank_first_with_their_measures(spark, tables):
     detail[202603, 7]["rev_rental_1"] = 5000
     detail[202511, 21]["net_commission"] = round(detail[202511, 21]["net_commission"] / 20, 2)
     detail[202601, 30]["net_commission"] *= -1
+    detail[202602, 11]["net_commission"] = 0
+    detail[202604, 12]["rev_rental_1"] = None
+    detail[202606, 13] = dict.fromkeys(detail[202606, 13], 0)
+    detail[202608, 99] = {"volume": 0}
     busy = detail[202605, 3]
     busy |= {"volume": busy["volume"] * 2, "net_commission": busy["net_commission"] * 2}
     rows = [{"period": period, "merchant_code": str(code), **amounts} for (period, code), amounts in detail.items()]
@@ -163,7 +183,10 @@ def test_planted_anomalies_rank_first_with_their_measures(spark, tables):
     scores = measure_anomaly_scores(spark, tables(detail=rows))
     ranked = sorted(rows_of(scores.select("place", "period", "merchant", "top_measure")))
     assert [place for place, *_ in ranked] == list(range(1, len(detail) + 1))
-    assert {row[1:] for row in ranked[:3]} == {
+    assert {row[1:] for row in ranked[:6]} == {
+        (202602, 11, "net_commission"),
+        (202604, 12, "rev_rental_1"),
+        (202606, 13, "net_commission"),
         (202603, 7, "rev_rental_1"),
         (202511, 21, "net_commission"),
         (202601, 30, "net_commission"),

@@ -10,6 +10,7 @@ from marginbook.operators import filters, joins
 from marginbook.operators.components import connected_components
 from marginbook.operators.ranking import exact_quantiles, running_totals
 from marginbook.operators.reshape import control_totals, to_long
+from marginbook.settings import BROADCAST_BYTES
 from marginbook.sources.chart import EACH_ROW
 from marginbook.sources.constants import constant_table
 from marginbook.sources.schema import SchemaError
@@ -92,8 +93,15 @@ def test_a_salted_join_spreads_identical_rows_and_loses_none(spark, as_if_large)
     assert len({task for name, task in tasks if name == "null"}) > 3
 
 
+def test_every_crowded_key_is_split_however_many_there_are(spark, as_if_large):
+    rows = spark.range(0, 12_000 * 40, numPartitions=8).select((F.col("id") % 12_000).alias("key"))
+    joined = joins.salted_join(rows, spark.range(12_000).select(F.col("id").alias("key"), "id"), ["key"])
+    tasks = joined.select("id", F.spark_partition_id().alias("task")).groupBy("id").agg(F.count_distinct("task"))
+    assert min(count for _, count in rows_of(tasks)) > 1
+
+
 def test_the_size_check_counts_the_length_of_texts(spark, settings):
-    settings({joins.BROADCAST_BYTES: "1000"})
+    settings({BROADCAST_BYTES: "1000"})
     assert joins.fits_broadcast(constant_table(spark, [("short",)], "name string"))
     assert not joins.fits_broadcast(constant_table(spark, [("x" * 1000,)], "name string"))
 

@@ -72,6 +72,15 @@ def test_a_large_dimension_is_joined_with_salt(plan_of, as_if_large):
     assert re.search(r"SortMergeJoin .*_salt", plan_of("segment_match_coverage"))
 
 
+def test_postings_are_summed_before_they_meet_a_large_dimension(plan_of, as_if_large, monkeypatch):
+    monkeypatch.setattr("marginbook.operators.statement.staged", lambda rows: rows)
+    lines = plan_of("scheme_fee_summary").splitlines()
+    (scan,) = [number for number, line in enumerate(lines) if scans(line, DETAIL)]
+    first_shuffle = max(number for number in range(scan) if "Exchange" in lines[number])
+    assert "partial_sum" in lines[first_shuffle + 1]
+    assert not any("_slots" in line for line in lines[: first_shuffle + 2])
+
+
 def test_a_detail_with_a_folder_per_period_is_pruned(spark, samples, tmp_path, plan_of):
     sample = samples / "sf0.001"
     pq.write_to_dataset(pq.read_table(sample / f"{DETAIL}.parquet"), tmp_path / f"{DETAIL}.parquet", ["period"])

@@ -3,8 +3,10 @@ from decimal import Decimal
 import pytest
 from pyspark.sql.types import StructType
 
+from marginbook.business import SPONSOR_TAX_ID
 from marginbook.operators.profile import ProfileOptions
-from marginbook.plans.profiling import profiles
+from marginbook.plans.profiling import measures, profiles
+from marginbook.sources.layout import COMMISSION_MEASURES
 from marginbook.sources.schema import SchemaError, find_measures
 from tests.agreement import rows_of
 
@@ -45,7 +47,7 @@ def test_a_profile_without_measures_is_an_error(spark, data_dir):
         find_measures(StructType.fromDDL("period int, mcc int, source string"))
 
 
-def test_the_saved_profile_of_all_periods_is_ordered_and_replaced_by_a_rerun(spark, data_dir, tmp_path):
+def test_the_saved_profile_of_all_periods_is_ordered_and_a_rerun_replaces_only_its_own(spark, data_dir, tmp_path):
     everything = ProfileOptions(period=None, sources=(), ordered=True)
     assert rows_of(profiles.profile_all_measures(spark, data_dir, everything, str(tmp_path))) == [
         (202608, None, "volume", 3),
@@ -56,6 +58,7 @@ def test_the_saved_profile_of_all_periods_is_ordered_and_replaced_by_a_rerun(spa
     material = ProfileOptions(threshold=Decimal(1))
     rerun = profiles.profile_all_measures(spark, data_dir, material, str(tmp_path))
     assert rows_of(rerun) == [(202608, None, "volume", 3)]
+    assert sorted(rows_of(spark.read.parquet(str(tmp_path)).select("period", "amount"))) == [(202607, 4), (202608, 3)]
 
 
 def test_a_trial_run_cuts_before_it_looks_at_amounts(spark, data_dir):
@@ -64,3 +67,53 @@ def test_a_trial_run_cuts_before_it_looks_at_amounts(spark, data_dir):
         (202608, None, "volume", 3),
         (202607, 1, "volume", 4),
     ]
+
+
+def test_listed_merchants_are_seen_through_the_sponsor_without_residue(report):
+    behind = {"tax_id": SPONSOR_TAX_ID, "merchant_code": "700000001", "sponsored_code": "700001001"}
+    detail = [behind | {"period": None, "volume": "0.0051", "txns": "0.005"}, behind | {"source": None, "volume": 1}]
+    detail += [behind | {"sponsored_code": "?", "volume": 1}]
+    assert report(profiles.profile_listed_merchants, detail=detail) == {(None, 700001001, "volume", Decimal("0.0051"))}
+    assert report(profiles.profile_pivot_by_merchant, detail=detail) == {("volume", 2, 0, 0, 0)}
+
+
+def test_doubles_are_rounded_before_they_are_summed_and_nulls_stay_null(report):
+    detail = [{"commission_own": value, "net_commission": 0} for value in (6e-7, 6e-7, float("nan"), 1e14)]
+    detail += [dict.fromkeys([*COMMISSION_MEASURES, "merchant_code"])]
+    assert report(profiles.profile_period_totals, detail=detail) == {(202608, "commission_own", Decimal("0.000002"))}
+    filled = {row[1]: set(row[2:]) - {None} for row in report(profiles.profile_wide, detail=detail)}
+    assert filled == {1: {0, Decimal("0.000002")}, None: set()}
+
+
+def test_measures_are_unpaired_by_their_sums_not_their_columns(report):
+    detail = [{"rev_menbership": 1, "volume": 2, "txns": 0}]
+    migrated = [{"lake_rev_membership": 5, "lake_txns": 3}, {"lake_period": " 202608", "lake_volume": 1}]
+    assert {row[2:] for row in report(profiles.profile_migrated_measures, migrated=migrated)} == {
+        ("lake_rev_membership", 5),
+        ("lake_txns", 3),
+    }
+    found = report(profiles.unpaired_measures, detail=detail, migrated=migrated)
+    assert found == {("volume", "DETAIL_ONLY", 1, 2), ("txns", "MIGRATED_ONLY", 1, 3)}
+
+
+def test_the_census_lists_unused_measures_and_dates_only_non_zero_values(report):
+    detail = [{"period": period, "volume": volume} for period, volume in [(202401, 0), (202402, 5), (None, -2)]]
+    assert report(measures.measure_census, detail=detail) >= {
+        ("volume", 13, "decimal(18,4)", 3, 2, 3, -2, 5, 202402, 202402),
+        ("txns", 14, "decimal(18,4)", 0, 0, *[None] * 5),
+    }
+
+
+def test_exactly_twice_or_half_is_no_drift(report):
+    volumes = {202511: 4, 202512: 8, 202601: 4, 202602: 9, 202603: 4, 202604: -40}
+    detail = [{"period": period, "volume": volume} for period, volume in volumes.items()]
+    found = {row[0]: row[3] for row in report(measures.measure_drift, detail=detail)}
+    assert found == {202511: "APPEARED", 202602: "JUMP", 202603: "DROP", 202604: "SIGN_FLIP", 202605: "VANISHED"}
+
+
+def test_correlations_need_ten_merchants_and_some_variation(report):
+    detail = [
+        {"merchant_code": str(n), "volume": n, "txns": -2 * n, "net_commission": 1, "gross_commission": n * (n > 1)}
+        for n in range(11)
+    ]
+    assert list(report(measures.measure_correlations, detail=detail)) == [("txns", "volume", pytest.approx(-1), 10)]

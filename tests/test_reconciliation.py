@@ -109,12 +109,16 @@ def test_one_break_can_offset_several(spark, tables):
 
 def test_lost_income_lowers_the_margin_and_lost_cost_raises_it(spark, tables):
     data_dir = tables(
-        legacy=[{"net_commission": 10, "bad_debt": 3, "chargebacks": 1, "volume": 500}],
-        migrated=[{"lake_net_commission": 8, "lake_bad_debt": None, "lake_chargebacks": 1, "lake_volume": 0}],
+        legacy=[{"net_commission": 10, "bad_debt": 3, "chargebacks": 1, "volume": 500}, {"revbasket1": 4}],
+        migrated=[
+            {"lake_net_commission": 8, "lake_bad_debt": None, "lake_chargebacks": 1, "lake_volume": 0},
+            {"lake_rev_basket_1": 5},
+        ],
     )
     assert {row[2:] for row in rows_of(reconcile_margin_impact(spark, data_dir))} == {
-        ("1.1.1", 10, 8, 2, -2),
-        ("4.9.2", 3, 0, 3, 3),
+        ("1.1.1", 10, 8, 2, -2, True),
+        ("2.1", 4, 5, -1, 1, True),
+        ("4.9.2", 3, 0, 3, 3, False),
     }
 
 
@@ -128,6 +132,14 @@ def test_merchants_agree_unless_a_paired_measure_differs(spark, tables):
     assert found == {("A", 2, 1, 1, 4), (None, 1, 1, 0, 0)}
 
 
+def test_the_control_sheet_of_one_merchant_and_terminal(spark, tables):
+    legacy = [{"volume": 1}, {"terminal": "1", "volume": 2}, {"merchant_code": "2", "volume": 4}]
+    data_dir = tables(legacy=legacy, migrated=[{"lake_merchant_code": "001", "lake_volume": 8}])
+    sheet = control_totals(spark, data_dir, merchant=1)
+    assert sorted(rows_of(sheet)) == [("LEFT", 202608, "CORE", 1, 3), ("RIGHT", 202608, "CORE", 1, 8)]
+    assert rows_of(control_totals(spark, data_dir, merchant=1, terminal="1")) == [("LEFT", 202608, "CORE", 1, "1", 2)]
+
+
 def test_the_control_sheet_has_the_totals_of_the_long_comparison(spark, rough):
     sheet = {row["side"]: row for row in control_totals(spark, rough, 202608).where("source = 'CORE'").collect()}
     expected = rows_of(run_sql(rough, specification(compare_source_totals)))

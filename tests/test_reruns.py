@@ -14,6 +14,7 @@ from marginbook.plans.pnl.refresh import pnl_incremental_refresh
 from marginbook.plans.pnl.statements import pnl_history
 from marginbook.plans.profiling.export import profile_history_export
 from marginbook.plans.quality.detail import detail_quarantine, enriched_detail
+from marginbook.settings import ABSENT_MEASURES
 from marginbook.sources.layout import CATALOG, DETAIL
 from marginbook.sources.schema import SchemaError
 from marginbook.sources.tables import Tables
@@ -66,6 +67,33 @@ def test_the_close_resumes_at_the_job_that_was_stopped(spark, tables, tmp_path):
     assert ("segment_pnl", 202608, 1, 8) in rows_of(again)
 
 
+@pytest.mark.parametrize(
+    ("table", "commits", "redo_again"), [("202608", 0, False), ("202608", 1, False), ("segment_pnl", 0, True)]
+)
+def test_a_stopped_redo_resumes_with_totals_that_match_the_outputs(spark, tables, tmp_path, table, commits, redo_again):
+    data_dir = tables(detail=[{"net_commission": 10}], legacy=[{"volume": 5}], migrated=[{"lake_volume": 5}])
+    month_end_close(spark, data_dir, output_dir=str(tmp_path))
+    add_file(data_dir, DETAIL, table_of(DETAIL, [{"net_commission": 1}]))
+    with stopped_before_commit(table, after=commits):
+        month_end_close(spark, data_dir, output_dir=str(tmp_path), redo=True)
+    profiled = files_of(tmp_path / "profile_all_measures" / "period=202608")
+
+    control = month_end_close(spark, data_dir, output_dir=str(tmp_path), redo=redo_again)
+    expected = 10 if (table, commits) == ("202608", 0) else 11
+    assert ("segment_pnl", 202608, 1, expected) in rows_of(control) and control.count() == 5
+    assert rows_of(spark.read.parquet(str(tmp_path / "segment_pnl")).select("direct_margin")) == [(expected,)]
+    if redo_again:
+        assert files_of(tmp_path / "profile_all_measures" / "period=202608") == profiled
+
+
+def test_a_lost_measure_stops_the_close_before_it_writes(spark, tables, tmp_path, settings):
+    data_dir = tables(detail=[{}], legacy=[{"volume": 5}], migrated=[{"lake_volume": 5}])
+    settings({ABSENT_MEASURES: "[!f]*"})
+    with pytest.raises(SchemaError, match="measures missing: fee_a_band_1, "):
+        month_end_close(spark, data_dir, output_dir=str(tmp_path))
+    assert not list(tmp_path.iterdir())
+
+
 def test_the_close_checks_all_inputs_before_it_writes(spark, tables, tmp_path):
     data_dir = tables(detail=[{}], legacy=[{"volume": 5}], migrated=[{"lake_volume": 5}])
     pq.write_table(pa.table({"product": [1]}), f"{data_dir}/{CATALOG}.parquet/part-000.parquet")
@@ -90,6 +118,15 @@ def test_the_export_writes_only_unfinished_periods(spark, tables, tmp_path):
     assert files_of(tmp_path / "parquet" / "period=202606") == june
 
 
+def test_the_export_takes_any_number_of_periods_and_later_adds_new_ones(spark, tables, tmp_path):
+    data_dir = tables(detail=[{"period": period, "volume": int(period % 1000 == 0)} for period in range(10_001)])
+    assert profile_history_export(spark, data_dir, str(tmp_path)).count() == 2 * 11
+    exported = files_of(tmp_path / "csv" / "period=1000")
+    add_file(data_dir, DETAIL, table_of(DETAIL, [{"volume": 1}]))
+    assert profile_history_export(spark, data_dir, str(tmp_path)).count() == 2 * 12
+    assert files_of(tmp_path / "csv" / "period=1000") == exported
+
+
 def test_the_refresh_rebuilds_only_periods_with_new_rows(spark, tables, tmp_path):
     def row(period, loaded_in):
         loaded_at = loaded_in and datetime(2026, loaded_in, 3, tzinfo=UTC)
@@ -139,11 +176,17 @@ def test_the_quarantine_keeps_every_row_unchanged_and_a_rerun_replaces_both_outp
     detail_quarantine(spark, tables(detail=[{"period": 202501}, {"source": "?"}]), str(tmp_path))
     good, bad = [{"commission_own": 0.1234567}, {"merchant_code": " 01"}], [{"period": 202613}, {"tax_id": ""}]
     data_dir = tables(detail=good + bad)
+    with stopped_before_commit(tmp_path.name):
+        detail_quarantine(spark, data_dir, str(tmp_path))
+    assert sorted(rows_of(spark.read.parquet(str(tmp_path)).select("period", "outcome"))) == [
+        (202501, "OK"),
+        (202608, "BAD_SOURCE"),
+    ]
     detail_quarantine(spark, data_dir, str(tmp_path))
-    detail = Tables(spark, data_dir).detail
-    accepted, quarantine = (spark.read.parquet(str(tmp_path / name)) for name in ("accepted", "quarantine"))
-    assert sorted(rows_of(quarantine.select("outcome"))) == [("BAD_PERIOD",), ("BAD_TAX_ID",)]
-    assert_same(accepted.select(detail.columns).union(quarantine.select(detail.columns)), detail)
+    assert len(list((tmp_path / "_runs").iterdir())) == 3
+    detail, stored = Tables(spark, data_dir).detail, spark.read.parquet(str(tmp_path))
+    assert sorted(rows_of(stored.select("outcome"))) == [("BAD_PERIOD",), ("BAD_TAX_ID",), ("OK",), ("OK",)]
+    assert_same(stored.select(detail.columns), detail)
 
 
 def test_the_enriched_table_keeps_all_columns_and_a_rerun_doubles_nothing(spark, tables, tmp_path):

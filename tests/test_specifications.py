@@ -17,6 +17,7 @@ SIZE_DEPENDENT = [
     "audit_sample",
     "commission_rate_outliers",
     "enriched_detail",
+    "fee_tariff_audit",
     "group_loss_makers",
     "idle_terminals",
     "merchant_families",
@@ -24,9 +25,11 @@ SIZE_DEPENDENT = [
     "pnl_split_by_lookup",
     "profit_concentration",
     "reconcile_break_clusters",
+    "relink_terminals",
     "segment_match_coverage",
     "stream_drop_replays",
     "stream_segment_margins",
+    "terminal_profitability",
 ]
 
 # The jobs that plan with what they find in the data, and so could stumble when there is none.
@@ -54,7 +57,8 @@ def check(spark, name, data_dir):
 def outcomes(request, spark, samples, rough):
     """The selected comparisons, run several at a time because small jobs are mostly planning."""
     folders = {"sample": str(samples / "sf0.01"), "rough": rough}
-    cases = [item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames]
+    own = (item for item in request.session.items if item.module is request.module)
+    cases = [item.callspec.params for item in own if "outcomes" in item.fixturenames]
     with ThreadPoolExecutor(6) as pool:
         return {
             (case["name"], case["data"]): pool.submit(check, spark, case["name"], folders[case["data"]])

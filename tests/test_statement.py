@@ -10,6 +10,7 @@ import pytest
 from marginbook.operators.statement import SEGMENT_KEYS, StatementOptions, column_name, long_statement
 from marginbook.plans.pnl import sections
 from marginbook.plans.pnl.statements import pnl_economic_group, pnl_history, scheme_fee_summary, segment_pnl
+from marginbook.settings import ABSENT_MEASURES, BROADCAST_BYTES, FIXED_PRODUCTS, SPONSOR_TAX_IDS
 from marginbook.sources.chart import EACH_ROW, Line, Term
 from marginbook.sources.layout import ACCOUNT_LINES
 from marginbook.sources.schema import SchemaError
@@ -167,14 +168,37 @@ def test_a_new_formula_needs_only_new_rows_in_the_chart(spark, tables):
     assert dict(rows_of(found.select("label", "amount"))) == {"Bonus": -5, "Handling": 3, "Rewards": -2}
 
 
-def test_a_chart_that_is_incomplete_or_too_large_is_refused(spark, tables, monkeypatch):
+def test_a_chart_that_is_incomplete_or_too_large_is_refused(spark, tables, settings):
     data_dir = tables()
     pq.write_table(pa.table({"line_code": ["1.1"]}), f"{data_dir}/{ACCOUNT_LINES}.parquet")
     with pytest.raises(SchemaError, match="lacks a column"):
         segment_pnl(spark, data_dir)
-    monkeypatch.setattr("marginbook.sources.chart.MAX_CHART_ROWS", 100)
-    with pytest.raises(ValueError, match="at most 100"):
+    pq.write_table(pa.table({"line_code": ["1.1"] * 5000}), f"{data_dir}/{ACCOUNT_LINES}.parquet")
+    settings({BROADCAST_BYTES: str(2**21)})
+    with pytest.raises(ValueError, match="at most 4096"):
+        segment_pnl(spark, data_dir)
+
+
+def test_a_lost_measure_is_refused_unless_it_is_declared_absent(spark, tables, settings):
+    data_dir = tables(detail=[{"fee_push_1": 3}])
+    settings({ABSENT_MEASURES: "fee_a_*, fee_b_*"})
+    with pytest.raises(SchemaError, match="measures missing: fee_annual_1, "):
         scheme_fee_summary(spark, data_dir)
+    settings({ABSENT_MEASURES: "fee_*"})
+    assert rows_of(scheme_fee_summary(spark, data_dir).select("push_fees")) == [(3,)]
+
+
+def test_the_sponsor_and_the_fixed_products_are_settings(spark, tables, settings):
+    detail = [{"tax_id": SPONSOR, "volume": 1}, {"tax_id": "77", "volume": 2}, {"tax_id": "88", "rev_basket_1": 4}]
+    settings({SPONSOR_TAX_IDS: "77,78", FIXED_PRODUCTS: "88=VT-1"})
+    found = {line: amount for (*_, line), amount in lines(spark, tables(detail=detail)).items()}
+    assert (found["volume_consolidated"], found["2.1.2"]) == (1, 4)
+
+
+def test_labels_head_the_columns_and_name_the_long_rows(spark, tables):
+    data_dir, labelled = tables(detail=[{"net_commission": 3}]), StatementOptions(labels=True)
+    assert segment_pnl(spark, data_dir, labelled).first()["1.1.1 Acquirer commission"] == 3
+    assert ("1.1", "Acquiring revenue", 3) in [row[3:] for row in rows_of(pnl_economic_group(spark, data_dir, labelled))]
 
 
 def test_options_that_decide_a_rows_segment(spark, tables):

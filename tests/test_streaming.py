@@ -26,8 +26,9 @@ class Feed:
     def deliver(self, *rows: dict, table: str = DETAIL) -> None:
         add_file(self.data_dir, table, table_of(table, rows))
 
-    def run(self, *columns: str) -> set[tuple]:
-        result = self.job(self.spark, self.data_dir, options=FeedOptions(str(self.output), files_per_batch=1))
+    def run(self, *columns: str, **options: int) -> set[tuple]:
+        chosen = FeedOptions(str(self.output), files_per_batch=1, **options)
+        result = self.job(self.spark, self.data_dir, options=chosen)
         found = rows_of(result.select(*columns or result.columns))
         assert len(found) == len(set(found))
         return set(found)
@@ -71,13 +72,44 @@ def test_upserts_are_applied_once_and_leave_other_periods_alone(feed):
     first = [{"period": period, "net_commission": 2} for period in (202606, 202607, 202608)]
     profile = feed(stream_profile_upsert, detail=first)
     profile.run()
-    june = set((profile.output / "profile" / "period=202606").iterdir())
+    june = set((profile.output / "profile" / "month=202606").rglob("part-*"))
     profile.forget_last_batch()
     profile.deliver({"period": 202607, "net_commission": -2}, {"net_commission": 3})
     with stopped_before_commit("profile"):
         profile.run()
     assert profile.run("period", "amount") == {(202606, 2), (202608, 5)}
-    assert set((profile.output / "profile" / "period=202606").iterdir()) == june
+    assert set((profile.output / "profile" / "month=202606").rglob("part-*")) == june
+
+
+@pytest.mark.parametrize(("job", "table"), [(stream_profile_upsert, DETAIL), (stream_reconcile, LEGACY)])
+def test_one_row_rewrites_one_bucket_of_its_month(feed, job, table):
+    stream = feed(job)
+    stream.deliver(*({"merchant_code": str(code), "net_commission": 1} for code in range(50)), table=table)
+    stream.run()
+    before = set(stream.output.glob("*/month=202608/*/part-*"))
+    stream.deliver({"net_commission": 1}, table=table)
+    assert sorted(row[-1] for row in stream.run(buckets=9)) == [1] * 49 + [2]
+    replaced = before - set(stream.output.glob("*/month=202608/*/part-*"))
+    assert len({file.parent.name for file in replaced}) == 1 and len(before) == 4 * len(replaced)
+
+
+def test_a_stream_expires_only_what_it_has_itself_written_and_replaced(spark, feed):
+    profile = feed(stream_profile_upsert, detail=[{"net_commission": 1}])
+    profile.run()
+    for _ in range(4):
+        profile.deliver({"net_commission": 1})
+    assert profile.run("amount", keep_replaced=1) == {(5,)}
+    kept = [str(file) for file in (profile.output / "profile" / "_runs").rglob("part-*")]
+    assert sorted(rows_of(spark.read.parquet(*kept).select("amount"))) == [(1,), (4,)]
+
+
+def test_any_number_of_junk_periods_passes(feed):
+    junk = [{"period": period, "volume": 1} for period in range(10_001)]
+    assert len(feed(stream_reconcile, legacy=junk).run()) == len(junk)
+    landing = feed(stream_drop_replays, detail=junk)
+    landing.output /= "landing"
+    landing.deliver(*junk)
+    assert landing.run() == {(period, "CORE", 2, 1, 1, 1, 0) for period in range(len(junk))}
 
 
 def test_breaks_open_and_close_as_either_side_delivers(feed):
