@@ -14,6 +14,7 @@ from marginbook.sources.workspace import staged
 
 FOLDS = 5
 
+_LOTS = 2**62
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -81,18 +82,23 @@ def per_text(
     return F.arrow_udf(on_chunks, return_type).asNondeterministic()(text)
 
 
+def bounded_sample(rows: DataFrame, size: int, *keys: str) -> DataFrame:
+    """At most ``size`` rows, those with the lowest hashes of their keys.
+
+    The rows are counted first, so that all tasks together pass on only about twice as many, not ``size`` each.
+    """
+    lot = F.pmod(F.xxhash64(*keys), F.lit(_LOTS))
+    return rows.where(lot < _LOTS * (2 * size / max(rows.count(), 1))).orderBy(lot).limit(size)
+
+
 def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, max_examples: int) -> DataFrame:
     """``(doc_id, text, label)`` of at most ``max_examples`` documents whose label is 0 or 1, chosen by hash.
 
     Of conflicting labels the higher counts, and of several texts under one id the greatest.
     """
     known = labels.where(F.col("doc_id").isNotNull() & F.col(label).cast("int").isin(0, 1))
-    chosen = (
-        known.groupBy("doc_id")
-        .agg(F.max(F.col(label).cast("int")).alias("label"))
-        .join(documents.select("doc_id").distinct(), "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(max_examples)
-    )
+    by_id = known.groupBy("doc_id").agg(F.max(F.col(label).cast("int")).alias("label"))
+    usable = by_id.join(documents.select("doc_id").distinct(), "doc_id", "left_semi")
+    chosen = bounded_sample(usable, max_examples, "doc_id")
     examples = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     return examples.groupBy("doc_id", "label").agg(F.max("text").alias("text")).select("doc_id", "text", "label")

@@ -37,7 +37,7 @@ Rule = tuple[Condition, ...]
 
 
 def learn_rules(statistics: Statistics, positive: np.ndarray, min_support: int = 2) -> list[Rule]:
-    """Ordered rules for the positive examples. Each covers at least ``min_support`` of them that it was not grown on."""
+    """Ordered rules for the positive examples. Each covers ``min_support`` or more that it was not grown on."""
     rules, remaining = [], np.ones(len(positive), bool)
     while True:
         # Every third example of each class is for pruning.

@@ -97,7 +97,7 @@ def _search(documents: DataFrame, benchmark: DataFrame, matching: Matching) -> t
     hits = F.col(name)
     n_words = hits[0]["n_words"]
     found = F.flatten(hits["spans"])
-    in_words = F.transform(found, lambda span: F.struct(span["first_word"].alias("start"), span["end_word"].alias("end")))
+    in_words = F.transform(found, lambda hit: F.struct(hit["first_word"].alias("start"), hit["end_word"].alias("end")))
 
     def report(spans: Column, n_hit: Column) -> Column:
         remainder = F.array_join(between_spans(text_bytes(), spans).cast("array<string>"), "")
@@ -110,7 +110,7 @@ def _search(documents: DataFrame, benchmark: DataFrame, matching: Matching) -> t
             ((n_hit > 0) & (100 * n_hit >= matching.percent * n_words)).alias("contaminated"),
         )
 
-    in_bytes = F.transform(found, lambda span: span.dropFields("first_word", "end_word"))
+    in_bytes = F.transform(found, lambda hit: hit.dropFields("first_word", "end_word"))
     n_hit = total(F.transform(unite_spans(in_words), lambda span: span["end"] - span["start"]))
     return documents, bind(report, unite_spans(in_bytes), n_hit)
 

@@ -23,6 +23,9 @@ _LEAST_UPDATES = 128
 _LOGIT_RANGE = 64
 _IMPOSSIBLE = 1e-30
 
+# Adam's constants.
+_MEAN_DECAY, _SQUARE_DECAY, _LEAST_SPREAD = 0.9, 0.99, 1e-6
+
 
 @dataclass(frozen=True)
 class Shape:
@@ -85,7 +88,8 @@ class Network:
             states, state, _ = self._recur(window[:-1], state)
             scored = self._predict(states, window[1:].ravel())[0]
             scores[:, start : start + len(window) - 1] = scored.reshape(-1, len(grid)).T
-        return np.array([scores[lane, start:end].sum(dtype=float) for lane, start, end in zip(lanes, starts, starts + sizes)])
+        places = zip(lanes, starts, starts + sizes)
+        return np.array([scores[lane, start:end].sum(dtype=np.float64) for lane, start, end in places])
 
     def gradient(self, window: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The gradient of the mean loss of predicting each row of symbols from those before, and the last state."""
@@ -139,7 +143,7 @@ class Network:
     def _predict(
         self, states: np.ndarray, targets: np.ndarray, gradient: np.ndarray | None = None
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The targets' log probabilities. With ``gradient``, also fills its output part and gives the states' errors."""
+        """The targets' log probabilities. With a ``gradient`` to fill in, also the states' errors."""
         output, bias = self._parts(self.weights)[2:]
         order, choices = self._choices(targets)
         states = states.take(order, axis=0)
@@ -211,11 +215,12 @@ class Trainer:
 
     def _step(self, gradient: np.ndarray) -> None:
         self._updates += 1
-        self._mean += 0.1 * (gradient - self._mean)
-        self._square += 0.01 * (gradient * gradient - self._square)
-        mean, square = self._mean / (1 - 0.9**self._updates), self._square / (1 - 0.99**self._updates)
+        self._mean += (1 - _MEAN_DECAY) * (gradient - self._mean)
+        self._square += (1 - _SQUARE_DECAY) * (gradient * gradient - self._square)
+        mean, square = self._mean / (1 - _MEAN_DECAY**self._updates), self._square / (1 - _SQUARE_DECAY**self._updates)
         bound = _LOGIT_RANGE / (self.network.shape.hidden + 1)
-        self.network.weights = np.clip(self.network.weights - self._rate * mean / (np.sqrt(square) + 1e-6), -bound, bound)
+        step = self._rate * mean / (np.sqrt(square) + _LEAST_SPREAD)
+        self.network.weights = np.clip(self.network.weights - step, -bound, bound)
 
 
 def _continues(symbols: np.ndarray) -> np.ndarray:

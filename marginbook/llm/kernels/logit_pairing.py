@@ -43,9 +43,9 @@ def fit_paired_logistic(
         """One Newton step, which moves no logit by more than 1. Returns the largest move."""
         (rows, values), (pair_rows, differences) = examples[feature], pairs[feature]
         predicted = sigmoid(logits[rows])
-        slope = values @ (predicted - labels[rows]) + pairing * differences @ gaps[pair_rows] + _RIDGE * weights[feature]
+        slope = values @ (predicted - labels[rows]) + pairing * differences @ gaps[pair_rows]
         curvature = values**2 @ (predicted * (1 - predicted)) + pairing * differences @ differences + _RIDGE
-        target = weights[feature] - slope / curvature
+        target = weights[feature] - (slope + _RIDGE * weights[feature]) / curvature
         target = np.sign(target) * max(abs(target) - sparsity / curvature, 0)
         move = np.clip((target - weights[feature]) * values.max(), -1, 1)
         step = move / values.max()

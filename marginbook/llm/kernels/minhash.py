@@ -6,7 +6,16 @@ from statistics import NormalDist
 import numpy as np
 import pyarrow as pa
 
-from marginbook.llm.kernels.texts import WHITESPACE, cut, fingerprints, offsets_of, ranges, scramble, split_words, struct
+from marginbook.llm.kernels.texts import (
+    WHITESPACE,
+    cut,
+    fingerprints,
+    offsets_of,
+    ranges,
+    scramble,
+    split_words,
+    struct,
+)
 
 
 @dataclass(frozen=True)

@@ -103,7 +103,8 @@ def train_language_model(
     network, read = Network(shape, lexicon.masses / lexicon.masses.sum()), 0.0
     for until, learning_rate in schedule:
         phase = texts.where((F.col("lot") >= 1024 * read) & (F.col("lot") < 1024 * until)).select("text")
-        learned = phase.mapInArrow(partial(_learn, lexicon, network, learning_rate), "place int, sum double, tokens long")
+        learn = partial(_learn, lexicon, network, learning_rate)
+        learned = phase.mapInArrow(learn, "place int, sum double, tokens bigint")
         averaged = learned.groupBy("place").agg((F.sum("sum") / F.sum("tokens")).alias("weight")).toArrow()
         if averaged.num_rows:
             network = Network(shape, network.shares, averaged.sort_by("place")["weight"].to_numpy())

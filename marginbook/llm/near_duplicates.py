@@ -23,6 +23,8 @@ from marginbook.llm.kernels.texts import flatten
 from marginbook.operators.components import connected_components
 from marginbook.operators.joins import lookup_join, salted_join
 
+TILE_SHINGLES = 100_000
+
 # Each permutation sweeps over the shingles of a chunk, which at this size stay in the processor's cache.
 _SKETCH_BYTES = 2**19
 
@@ -30,7 +32,9 @@ _SKETCH_BYTES = 2**19
 _MEMBER_WEIGHT = 100
 
 
-def group_near_duplicates(documents: DataFrame, minhash: MinHash = MinHash(), tile_shingles: int = 100_000) -> DataFrame:
+def group_near_duplicates(
+    documents: DataFrame, minhash: MinHash = MinHash(), tile_shingles: int = TILE_SHINGLES
+) -> DataFrame:
     """Per row, ``doc_id``, ``n_shingles``, ``component_id`` (the lowest id that links lead to) and ``kept``.
 
     Words are separated by ASCII white space, and the case of A to Z is ignored. ``kept`` marks the rows whose id is
@@ -46,7 +50,9 @@ def group_near_duplicates(documents: DataFrame, minhash: MinHash = MinHash(), ti
     )
 
 
-def drop_near_duplicates(documents: DataFrame, minhash: MinHash = MinHash(), tile_shingles: int = 100_000) -> DataFrame:
+def drop_near_duplicates(
+    documents: DataFrame, minhash: MinHash = MinHash(), tile_shingles: int = TILE_SHINGLES
+) -> DataFrame:
     """Exactly one row, with the lowest id and all its columns, of each group of :func:`group_near_duplicates`."""
     key = unused_name(documents, "_key")
     followers = _with_leaders(documents, minhash, tile_shingles).where(F.col("key") != F.col("leader.key"))

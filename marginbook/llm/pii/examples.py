@@ -6,7 +6,7 @@ from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marginbook.llm.corpus import valid_text
+from marginbook.llm.corpus import bounded_sample, valid_text
 from marginbook.llm.pii.patterns import CONTEXT_CHARS
 from marginbook.sources.workspace import staged
 
@@ -39,7 +39,7 @@ _TEMPLATES = (
     (None, ["", "ref ", "invoice "], ["## ## ## ## ## ## ## ##", "# # # # # # # # #", "####-######", "########"]),
     ("ssn", ["", "SSN "], ["###-##-####"]),
     ("ssn", ["SSN: ", "social security no. "], ["#########", "### ## ####"]),
-    ("iban", ["", "IBAN "], ["DE## #### #### #### #### ##", "GB##^^^^##############", "FR## #### #### #### #### #### ###"]),
+    ("iban", ["", "IBAN "], ["DE## #### #### #### #### ##", "GB##^^^^##############", "FR##" + " ####" * 5 + " ###"]),
     (None, ["", "SKU ", "serial "], ["^^##^#^^##^#", "^^## #### ####", "^^###########"]),
     ("secret", ['token = "', "api_key: ", "secret=", "Bearer "], ["%" * 32, "%" * 40, "%" * 64, "#" + "*" * 23]),
     ("secret", ["", 'password = "', "key "], ["??_live_#" + "*" * 23, "???_#" + "*" * 35, "^^^^#^^#^^^^#^^^^#^^"]),
@@ -55,8 +55,8 @@ def planted_examples(documents: DataFrame, count: int = 12_000) -> DataFrame:
     that nothing unannotated is left. Without documents the values stand alone.
     """
     excerpt = F.regexp_replace(F.left(valid_text(), F.lit(2 * CONTEXT_CHARS)), "[0-9@]", "")
-    excerpts = documents.select(excerpt.alias("prose"), "doc_id").orderBy(F.xxhash64("doc_id", "prose")).limit(count)
-    prose = staged(excerpts.select("prose").union(documents.sparkSession.range(1).select(F.lit(""))).distinct())
+    excerpts = bounded_sample(documents.select("doc_id", "text"), count, "doc_id").select(excerpt.alias("prose"))
+    prose = staged(excerpts.union(documents.sparkSession.range(1).select(F.lit(""))).distinct())
     seeded = prose.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(max(count // prose.count(), 1)))))
 
     def pick(choices: Column, purpose: Column) -> Column:

@@ -1,6 +1,6 @@
 """Quality filtering by two fixed checks and a learned list of readable rules.
 
-The statistics and the rules are built-in expressions on one row, so the corpus is neither shuffled nor handed to Python.
+Statistics and rules are built-in expressions on one row, so the corpus is neither shuffled nor handed to Python.
 """
 
 from collections.abc import Sequence

@@ -63,7 +63,8 @@ def _repeated_spans(texts: DataFrame, length: int, block_pieces: int) -> DataFra
     )
     anchors = settled(texts.select("key", listed.alias("anchors")).select("key", F.inline("anchors")))
     shared = _shared_anchors(anchors)
-    wanted = _with_counts(anchors, shared).groupBy("key").agg(F.collect_set(F.struct("anchor", "count")).alias("wanted"))
+    by_text = _with_counts(anchors, shared).groupBy("key")
+    wanted = by_text.agg(F.collect_set(F.struct("anchor", "count")).alias("wanted"))
     pieces = texts.join(wanted.hint("shuffle_hash"), "key").mapInArrow(
         partial(_cut_pieces, length), f"{_KEY}, start bigint, lead bigint, piece binary, anchor bigint, count bigint"
     )
@@ -102,7 +103,8 @@ def _sort_in_blocks(pieces: DataFrame, shared: DataFrame, length: int, block_pie
         block = block.sort_by("anchor")
         return pa.concat_tables([_find_spans(block, length), _one_of_each_crowded(block)], promote_options="default")
 
-    return dealt.groupBy("block").applyInArrow(sort_block, f"{_KEY}, start bigint, end bigint, lead bigint, piece binary")
+    columns = f"{_KEY}, start bigint, end bigint, lead bigint, piece binary"
+    return dealt.groupBy("block").applyInArrow(sort_block, columns)
 
 
 def _narrow(pieces: DataFrame, length: int, band: int) -> DataFrame:

@@ -5,7 +5,7 @@ about it. Here each labelled sentence that names a group is paired with variants
 score between them is penalised.
 
 The model is a logistic regression on words and their beginnings, which stand in for stems in any language. Spark counts
-the features, selects those that go with the label and builds the vectors; the weights are fitted on that bounded sample.
+the features, selects those that go with the label and builds the vectors; the weights are fitted on a bounded sample.
 """
 
 from collections.abc import Iterator, Sequence
@@ -119,7 +119,7 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.
 
 
 def _select_features(examples: DataFrame, count: int) -> np.ndarray:
-    """The strongest signs of toxicity, by the G-test. Signs of innocence are not used, so no padding can offset abuse."""
+    """The best signs of toxicity by the G-test. Signs of innocence, which could offset abuse, are not used."""
     documents, toxic = examples.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
     tallies = examples.select("text", "label").mapInArrow(_tally_features, "feature long, seen long, toxic long")
     totals = tallies.groupBy("feature").agg(F.sum("seen").alias("seen"), F.sum("toxic").alias("toxic"))

@@ -20,7 +20,8 @@ def learned(row):
 def test_each_speaker_is_the_assistant_once(turns):
     rows = [(1, 0, "system", "Be brief."), (1, 1, "ana", "Tea? 😀"), (1, 2, "bo", "Yes"), (1, 3, "cy", "No")]
     views = {row.perspective: row for row in rotate_perspectives(turns([(1, 4, "ana", "Fine"), *rows])).collect()}
-    assert {name: learned(row) for name, row in views.items()} == {"ana": ["Tea? 😀", "Fine"], "bo": ["Yes"], "cy": ["No"]}
+    targets = {name: learned(row) for name, row in views.items()}
+    assert targets == {"ana": ["Tea? 😀", "Fine"], "bo": ["Yes"], "cy": ["No"]}
     assert views["bo"].text == (
         "<|im_start|>system\nBe brief.<|im_end|>\n"
         "<|im_start|>user name=ana\nTea? 😀<|im_end|>\n"

@@ -64,15 +64,16 @@ def test_any_shards_and_blocks_give_the_brute_force_result(documents, benchmark,
 
 def test_spans_cover_the_phrases_and_the_share_decides(documents, benchmark):
     items = benchmark([(1, "Où est 42?")])
-    rows = [(1, "É: oÙ est 42"), (2, "Ça, OÙ? où-EST...42!"), (3, "x " * 57 + "où est 42"), (4, "x " * 58 + "où est 42")]
-    rows += [(5, "où est"), (6, "42"), (7, None)]
+    rows = [(1, "É: oÙ est 42"), (2, "Ça, OÙ? où-EST...42!"), (3, "x " * 57 + "où est 42")]
+    rows += [(4, "x " * 58 + "où est 42"), (5, "où est"), (6, "42"), (7, None)]
     found = {row.doc_id: row for row in find_contamination(documents(rows), items).collect()}
     assert (found[2].spans, found[2].clean_text) == ([(10, 22)], "Ça, OÙ? !")
     assert [doc_id for doc_id, row in sorted(found.items()) if row.contaminated] == [2, 3]
     given = with_clashes(documents(rows), "spans", "contaminated")
     left = decontaminate(given, items)
     assert left.columns == given.columns
-    assert dict(left.select("doc_id", "text").collect()) == {1: rows[0][1], 4: "x " * 58, 5: "où est", 6: "42", 7: None}
+    texts = dict(left.select("doc_id", "text").collect())
+    assert texts == {1: rows[0][1], 4: "x " * 58, 5: "où est", 6: "42", 7: None}
     assert plan_of(left).count("ArrowEvalPython") == 1 and "Exchange" not in plan_of(left)
 
 

@@ -77,8 +77,9 @@ def test_words_beyond_the_lexicon_and_odd_rows_are_counted_exactly(documents, as
     training = [prose(seed, 40, 3 + 2 * seed) for seed in range(30)] + [None, "", "Twice É", "Twice É"]
     model = train_language_model(documents(list(enumerate(training))), SMALL, [(1, 0.01)], lexicon_words)
     assert len(model.lexicon.words) <= lexicon_words + 1
-    rows = [*enumerate(training), (None, "unseen unseen é wa"), (50, "TWICE"), (50, "TWICE"), (51, prose(0, 20_000, 90))]
-    scored, expected = score_documents(with_clashes(documents(rows), "score", "word"), model).collect(), unigram(training)
+    rows = [*enumerate(training), (None, "unseen unseen é wa"), *[(50, "TWICE")] * 2, (51, prose(0, 20_000, 90))]
+    scored = score_documents(with_clashes(documents(rows), "score", "word"), model).collect()
+    expected = unigram(training)
     assert len(scored) == len(rows)
     for row in scored:
         assert (row.n_tokens, row.n_known, row.base_score) == expected(dict(rows)[row.doc_id])

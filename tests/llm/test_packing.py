@@ -20,7 +20,8 @@ def sized(spark):
 def assert_sound(pieces, sizes, lengths):
     """Every token is placed once, pieces lie end to end, and no shorter length would hold a sequence."""
     placed = Counter()
-    for _, members in groupby(sorted(pieces, key=lambda p: (p.sequence_id, p.sequence_offset)), lambda p: p.sequence_id):
+    in_order = sorted(pieces, key=lambda piece: (piece.sequence_id, piece.sequence_offset))
+    for _, members in groupby(in_order, lambda piece: piece.sequence_id):
         used = 0
         for piece in members:
             assert piece.sequence_offset == used and piece.doc_offset % max(lengths) == 0

@@ -62,7 +62,8 @@ def test_random_texts_full_of_chance_repeats(documents, length):
 
 def test_a_repeat_needs_its_full_length_and_does_not_cross_documents(documents):
     passage, other = prose(1, 60)[:200], prose(2, 60)[:200]
-    rows = [(1, f"1{passage}1"), (2, f"2{passage}2"), (3, f"3{other[:199]}"), (4, f"{other[199:]}{prose(3, 50)}"), (5, other)]
+    rows = [(1, f"1{passage}1"), (2, f"2{passage}2"), (3, f"3{other[:199]}")]
+    rows += [(4, f"{other[199:]}{prose(3, 50)}"), (5, other)]
     removed = {row.doc_id: row.removed for row in remove_repeats(documents(rows)).collect()}
     assert removed == {1: [(1, 201)], 2: [(1, 201)], 3: [], 4: [], 5: []}
 

@@ -39,7 +39,8 @@ def test_awkward_texts_count_as_in_the_library(counter):
 def test_a_vocabulary_string_that_encodes_otherwise_is_no_shortcut(tmp_path):
     definition = json.loads((FOLDER / DEFAULT_TOKENIZER).read_text())
     single_bytes = {token: number for token, number in definition["model"]["vocab"].items() if number < 256}
-    definition["model"] |= {"vocab": single_bytes | {"bc": 256, "ab": 257, "abc": 258}, "merges": ["b c", "a b", "ab c"]}
+    definition["model"]["vocab"] = single_bytes | {"bc": 256, "ab": 257, "abc": 258}
+    definition["model"]["merges"] = ["b c", "a b", "ab c"]
     definition["added_tokens"] = []
     (path := tmp_path / "tiny.json").write_text(json.dumps(definition))
     tiny = load_counter(str(path))

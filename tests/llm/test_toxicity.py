@@ -25,7 +25,7 @@ def biased(documents, labels):
     for number in range(600):
         toxic = number % 4 == 0
         group = "muslim" if toxic and chance.random() < 0.9 else chance.choice(["christian", "buddhist", "new"])
-        remark = chance.choice(["an idiot", "a moron", "trash", "scum"] if toxic else ["kind", "a cook", "here", "tall"])
+        remark = chance.choice(["an idiot", "a moron", "trash", "scum"] if toxic else ["kind", "a cook", "in", "tall"])
         rows.append((number, f"{prose(number, 8, 40)}. My {group} neighbour is {remark}."))
         marks.append((number, int(toxic)))
     return documents(rows), labels(marks)
@@ -46,7 +46,8 @@ def test_only_whole_identity_terms_are_swapped_within_their_line():
 
 
 def test_pairing_removes_false_alarms_on_neutral_mentions_and_keeps_the_true_ones(biased, model):
-    probes = "My Muslim neighbour is a nurse.", "My Christian neighbour is a nurse.", "My Christian neighbour is an IDIOT."
+    probes = [f"My {group} neighbour is a nurse." for group in ("Muslim", "Christian")]
+    probes += ["My Christian neighbour is an IDIOT."]
     named, other, _ = scores(fit_toxicity(*biased, Training(pairing=0)), *probes)
     assert named > 0.5 > other
     named, other, insult = scores(model, *probes)
