@@ -80,7 +80,7 @@ def measure_anomaly_scores(
 def _beside_own_history(sums: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Add each sum's ``size``, its ``swing`` from the merchant's other months, and that of the month's volume.
 
-    A usual measure gets a sum of 0 in the months that lack it. A window holds at most one merchant's months by measures.
+    A usual measure gets a sum of 0 in the months that lack it. No window spans more than one merchant.
     """
     merchant, series = Window.partitionBy("merchant"), Window.partitionBy("merchant", "measure_id")
     is_row_count, is_volume = (F.col("measure_id") == measures.index(name) for name in (EACH_ROW, "volume"))

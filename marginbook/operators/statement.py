@@ -106,7 +106,8 @@ def segment_postings(
         postings = ledger.post(rows, terms, lookups, options.use_sponsored).withColumn("postings", F.lit(1))
     else:
         by_party = ledger.post(rows, terms, use_sponsored=options.use_sponsored).groupBy(*grain)
-        postings = lookups.classify(staged(by_party.agg(F.sum("amount").alias("amount"), F.count("*").alias("postings"))))
+        sums = by_party.agg(F.sum("amount").alias("amount"), F.count("*").alias("postings"))
+        postings = lookups.classify(staged(sums))
     return filter_group(postings.select(*grain, *CLASSIFICATION, "amount", "postings"), options.economic_group)
 
 

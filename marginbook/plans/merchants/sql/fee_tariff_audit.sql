@@ -1,7 +1,8 @@
 -- Amounts are whole millionths and rates whole hundred-millionths, so that all arithmetic is exact.
 WITH charged AS (
     SELECT row_id, period, measure, (value * 1000000)::HUGEINT AS charge FROM entries
-    WHERE period BETWEEN 202401 AND 202608 AND source IS DISTINCT FROM 'SUB' AND starts_with(measure, 'fee_') AND value > 0
+    WHERE period BETWEEN 202401 AND 202608 AND source IS DISTINCT FROM 'SUB'
+        AND starts_with(measure, 'fee_') AND value > 0
 ),
 bases AS (
     SELECT row_id, measure AS basis, (value * 1000000)::HUGEINT AS base,
@@ -13,7 +14,8 @@ tested AS (
         abs(charge - expected) <= 10000 OR 100 * abs(charge - expected) <= expected AS fits
     FROM (
         SELECT *,
-            quantile_disc((charge * 200000000 + base) // (2 * base), 0.5) OVER (PARTITION BY period, measure, basis) AS units
+            quantile_disc((charge * 200000000 + base) // (2 * base), 0.5)
+                OVER (PARTITION BY period, measure, basis) AS units
         FROM charged JOIN bases USING (row_id)
     )
 ),

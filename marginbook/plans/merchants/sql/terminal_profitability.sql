@@ -32,7 +32,8 @@ weighed AS (
 shares AS (
     SELECT *, revenue * weight // (100 * sum(weight) OVER effect) * 100 AS revenue_share,
         margin * weight // (100 * sum(weight) OVER effect) * 100 AS margin_share,
-        (row_number() OVER (PARTITION BY account, measure ORDER BY weight DESC, terminal NULLS FIRST) = 1)::INT AS heaviest
+        (row_number() OVER (PARTITION BY account, measure ORDER BY weight DESC, terminal NULLS FIRST) = 1)::INT
+            AS heaviest
     FROM weighed WINDOW effect AS (PARTITION BY account, measure)
 )
 SELECT period, source, merchant, terminal,

@@ -60,7 +60,8 @@ def terminal_profitability(
 def _weights(migrated: DataFrame, measures: set[str]) -> DataFrame:
     """Each terminal's positive ``weight`` under each ``basis``."""
     like_detail = migrated.withColumnsRenamed({name: column for column, name in layout.DETAIL_RENAMES.items()})
-    sums = sum_measures(like_detail, TERMINAL_KEYS, [*sorted(measures.intersection(like_detail.columns)), chart.EACH_ROW])
+    bases = [*sorted(measures.intersection(like_detail.columns)), chart.EACH_ROW]
+    sums = sum_measures(like_detail, TERMINAL_KEYS, bases)
     counts_rows = F.col("measure") == chart.EACH_ROW
     return sums.where(F.col("amount") != 0).select(
         *TERMINAL_KEYS,

@@ -155,7 +155,7 @@ def control_totals(
 
     With a merchant or a terminal, the sheet covers only its rows and names it in a column.
     """
-    narrowed = {name: value for name, value in {"merchant": merchant, "terminal": terminal}.items() if value is not None}
+    narrowed = {name: key for name, key in (("merchant", merchant), ("terminal", terminal)) if key is not None}
     systems = read_systems(spark, data_dir, period).drill_down(source=source, **narrowed)
     keys = ["period", "source", *narrowed]
     columns = [f"totals[{sql_text(name)}] AS {quoted(name)}" for name in sorted(systems.measures)]

@@ -2,7 +2,7 @@
 
 This is a similarity join on sets of *tokens*, each a measure with its sum. Two sets that share four fifths of their
 tokens must share one among the rarest fifth of each (Chaudhuri, Ganti and Kaushik, "A primitive operator for similarity
-joins in data cleaning", 2006), so only those are joined. Records with the same tokens are compared once, as a *profile*.
+joins in data cleaning", 2006), so only those are joined. Records with equal tokens are compared once, as a *profile*.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -91,7 +91,8 @@ def _mutual_favourites(candidates: DataFrame) -> DataFrame:
     """The profiles that have candidates, with the ``partner`` of those whose single best one chooses them in turn."""
 
     def offer(chooser: str, chosen: str) -> Column:
-        return F.struct(f"{chooser}.profile", F.struct(f"{chosen}.*", "agreeing").dropFields("tokens").alias("favourite"))
+        favourite = F.struct(f"{chosen}.*", "agreeing").dropFields("tokens")
+        return F.struct(f"{chooser}.profile", favourite.alias("favourite"))
 
     favourites = staged(
         candidates.select("similarity", F.inline(F.array(offer("one", "other"), offer("other", "one"))))

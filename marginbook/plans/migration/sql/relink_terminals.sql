@@ -28,7 +28,8 @@ candidates AS (
 ),
 best AS (
     FROM candidates
-    QUALIFY similarity = max(similarity) OVER (PARTITION BY orphan) AND count(*) OVER (PARTITION BY orphan, similarity) = 1
+    QUALIFY similarity = max(similarity) OVER (PARTITION BY orphan)
+        AND count(*) OVER (PARTITION BY orphan, similarity) = 1
 ),
 links AS (
     SELECT a.* FROM best AS a JOIN best AS b ON b.orphan = a.other AND b.other = a.orphan

@@ -58,7 +58,7 @@ def require_unless_absent(columns: Iterable[str], measures: Iterable[str]) -> No
     """Fail if the columns lack one of the measures that the session does not declare absent."""
     absent, lacking = settings.listed(settings.ABSENT_MEASURES), sorted(set(measures).difference(columns))
     if lost := [name for name in lacking if not any(fnmatchcase(name, pattern) for pattern in absent)]:
-        raise SchemaError(f"measures missing: {', '.join(lost)}; if that is right, list them in {settings.ABSENT_MEASURES}")
+        raise SchemaError(f"measures missing: {', '.join(lost)}; or else list them in {settings.ABSENT_MEASURES}")
 
 
 def require_columns(table: str, schema: StructType, expected: Iterable[StructField]) -> None:

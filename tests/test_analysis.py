@@ -31,7 +31,8 @@ def test_subtotals_add_up_leaves_that_were_rounded_once(report):
 
 
 def test_the_grid_combines_its_three_switches(report):
-    grid = report(scenarios.pnl_scenario_grid, detail=[{"cost_depreciation_1": 1, "cost_affiliation_6": 2, "fee_push_1": 13}])
+    detail = [{"cost_depreciation_1": 1, "cost_affiliation_6": 2, "fee_push_1": 13}]
+    grid = report(scenarios.pnl_scenario_grid, detail=detail)
     assert {(*row[2:5], row[-1]) for row in grid} == {
         (cash, affiliation, gross_up, -(not cash) - 2 * affiliation - (Decimal("14.035") if gross_up else 13))
         for cash in (False, True)
@@ -62,14 +63,16 @@ def test_the_cube_tells_a_null_segment_from_a_total(report, either_plan):
 
 
 def test_trends_restart_in_january_and_fill_empty_months(report):
-    trends = report(analysis.margin_trends, detail=[{"period": 202312, "bad_debt": 1}, {"period": 202401, "bad_debt": 2}])
+    detail = [{"period": 202312, "bad_debt": 1}, {"period": 202401, "bad_debt": 2}]
+    trends = report(analysis.margin_trends, detail=detail)
     months = {row[0]: row[3:] for row in trends}
     assert len(months) == 36
     assert (months[202401], months[202412], months[202501]) == ((-2, -2, -3, None), (0, -2, -2, -1), (0, 0, 0, -2))
 
 
 def test_the_bridge_signs_costs_and_breaks_ties_by_line(report):
-    detail = [{"period": 202607, "net_commission": 5, "fee_push_1": 1}, {"net_commission": 8, "bad_debt": 3, "fee_push_1": 1}]
+    detail = [{"period": 202607, "net_commission": 5, "fee_push_1": 1}]
+    detail += [{"net_commission": 8, "bad_debt": 3, "fee_push_1": 1}]
     assert report(analysis.margin_bridge, detail=detail) == {(None, "1.1.1", 5, 8, 3, 1), (None, "4.9.2", 0, 3, -3, 2)}
 
 
@@ -88,7 +91,8 @@ def test_fee_rates_are_over_all_volume_of_the_category(report):
 
 
 def test_a_change_in_commission_is_split_into_its_five_effects(report):
-    months = [("1", 202508, 200, 1), ("1", 202608, 201, 3), ("2", 202608, 5, 4), ("3", 202508, 5, 8), ("4", 202608, 0, 16)]
+    months = [("1", 202508, 200, 1), ("1", 202608, 201, 3)]
+    months += [("2", 202608, 5, 4), ("3", 202508, 5, 8), ("4", 202608, 0, 16)]
     detail = [dict(zip(("merchant_code", "period", "volume", "net_commission"), month)) for month in months]
     found = report(analysis.commission_price_volume, detail=detail)
     assert found == {(None, 9, 4, -8, Decimal("0.01"), Decimal("1.99"), 16, 23)}
@@ -104,7 +108,8 @@ def test_the_subsidiary_is_split_by_its_lookups_too(report):
 
 
 def test_an_unreadable_sponsored_code_does_not_fall_back_to_the_sponsor(report):
-    detail = [{"tax_id": SPONSOR_TAX_ID, "sponsored_code": code, "volume": 1} for code in ("2", "?")] + [{"sponsored_code": "2"}]
+    detail = [{"tax_id": SPONSOR_TAX_ID, "sponsored_code": code, "volume": 1} for code in ("2", "?")]
+    detail += [{"sponsored_code": "2"}]
     segments = [{"merchant_code": "1", "segment": "A"}, {"merchant_code": "2", "segment": "B"}]
     found = report(statements.pnl_sponsored_view, detail=detail, segments=segments)
     assert {row[2:5] for row in found} == {("B", 1, 1), (None, 1, 1), ("A", 0, 0)}

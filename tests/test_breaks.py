@@ -111,8 +111,9 @@ def test_orphans_are_linked_only_to_a_single_best_candidate_that_agrees(report):
         return dict(zip(measure_names("aux:5"), values))
 
     same = amounts(7, 7, 7)
-    legacy = [old(1, "a", **amounts(1, 2, 3, 4, 5)), old(1, "b", **same), old(1, "c", **amounts(8, 8)), old(1, "paired")]
-    legacy += [old(1, "d", **amounts(9, 9, 9, 9, 9)), old(1, "e", **amounts(9, 9, 9, 9)), old(1, "f", **amounts(6, 6, 6))]
+    legacy = [old(1, "a", **amounts(1, 2, 3, 4, 5)), old(1, "b", **same), old(1, "c", **amounts(8, 8))]
+    legacy += [old(1, "d", **amounts(9, 9, 9, 9, 9)), old(1, "e", **amounts(9, 9, 9, 9))]
+    legacy += [old(1, "paired"), old(1, "f", **amounts(6, 6, 6))]
     migrated = [new(2, "A", "?", **amounts("1.004", 2, 3, 4, 6)), new(1, "B", **same), new(1, None, **same)]
     migrated += [new(1, "C", **amounts(8, 8)), new(1, "paired", **same), new(1, "D", **amounts(9, 9, 9, 9, 9))]
     found = report(relink_terminals, legacy=legacy, migrated=[*migrated, new(1, "F", 202607, **amounts(6, 6, 6))])

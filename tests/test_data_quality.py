@@ -8,7 +8,8 @@ from marginbook.sources.layout import COMMISSION_MEASURES
 
 
 def test_money_is_unbooked_or_booked_again(report):
-    rows = [{"product": "VD", "fee_a_fixed_1": 3}, {"fee_a_fixed_1": 4, "bad_debt": 1}, {"source": "SUB", "gross_commission": 5}]
+    rows = [{"product": "VD", "fee_a_fixed_1": 3}, {"fee_a_fixed_1": 4, "bad_debt": 1}]
+    rows += [{"source": "SUB", "gross_commission": 5}]
     assert report(coverage.chart_coverage_audit, detail=rows) == {
         (202608, "CORE", "fee_a_fixed_1", 3, 4, 0),
         (202608, "SUB", "gross_commission", 0, 0, 5),
@@ -35,7 +36,8 @@ def test_a_split_may_miss_its_total_by_exactly_a_cent(report):
 
 def test_the_sponsors_volume_is_held_against_the_subsidiarys(report):
     sponsor = [{"tax_id": SPONSOR_TAX_ID, "sponsored_code": code, "volume": 5} for code in ("2", "3", "?")]
-    own = [{"source": "SUB", "merchant_code": code, "volume": volume} for code, volume in [("2", "5.01"), (None, 4), ("4", 1)]]
+    volumes = [("2", "5.01"), (None, 4), ("4", 1)]
+    own = [{"source": "SUB", "merchant_code": code, "volume": volume} for code, volume in volumes]
     assert {row[1:] for row in report(detail.sponsor_elimination_check, detail=sponsor + own)} == {
         (3, 5, None, 5, "SPONSOR_ONLY"),
         (None, 5, 4, 1, "DIFFERENT"),

@@ -31,7 +31,8 @@ def test_ties_go_to_the_lower_merchant_at_both_ends(report):
     detail = [row(2, net_commission=5), row(1, net_commission=5), row(3, bad_debt=1), row(4, 202508, net_commission=9)]
     ranked = sorted(report(profitability.top_bottom_merchants, detail=detail))
     assert [merchant for _, _, _, merchant, _, _ in ranked] == [3, 1, 2, 1, 2, 3]
-    assert report(profitability.profit_concentration, detail=detail) == {(1, 1, 1, 5, 5), (2, 2, 4, 5, 10), (3, 3, 7, -1, 9)}
+    running = report(profitability.profit_concentration, detail=detail)
+    assert running == {(1, 1, 1, 5, 5), (2, 2, 4, 5, 10), (3, 3, 7, -1, 9)}
 
 
 def test_a_group_that_breaks_even_carries_nobody(report):
@@ -44,8 +45,10 @@ def test_a_group_that_breaks_even_carries_nobody(report):
 
 
 def test_leftover_cents_go_to_the_largest_remainder_and_then_the_lower_merchant(report):
-    detail = [row(1, volume=1), row(2, volume=1), row(3, volume=5), row("?", cost_overhead_1="-0.105"), row(4, volume=0)]
-    allocated = {merchant: cents for _, merchant, _, _, cents in report(profitability.overhead_reallocation, detail=detail)}
+    detail = [row(1, volume=1), row(2, volume=1), row(3, volume=5)]
+    detail += [row("?", cost_overhead_1="-0.105"), row(4, volume=0)]
+    found = report(profitability.overhead_reallocation, detail=detail)
+    allocated = {merchant: cents for _, merchant, _, _, cents in found}
     # Eleven cents are shares of 1.57, 1.57 and 7.86.
     assert allocated == {1: Decimal("-0.02"), 2: Decimal("-0.01"), 3: Decimal("-0.08")}
 

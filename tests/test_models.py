@@ -100,7 +100,7 @@ def test_segments_with_one_class_or_nothing_to_learn_from(spark, tables, listed,
 
 def test_any_number_of_segments_gives_every_merchant_a_suggestion(spark, tables, caplog):
     codes = [str(code) for code in range(1300)]
-    detail = [{"merchant_code": code, "mcc": int(code), "volume_foreign": None, "screenings_pre": None} for code in codes]
+    detail = [{"merchant_code": code, "mcc": int(code), "volume_foreign": 0, "screenings_pre": 0} for code in codes]
     data_dir = tables(detail=detail, segments=[{"merchant_code": code, "segment": code} for code in codes])
     assert segment_classifier(spark, data_dir, max_iterations=1).dropna().count() == len(codes)
     assert "not converged after 1 iterations" in caplog.text

@@ -198,7 +198,8 @@ def test_the_sponsor_and_the_fixed_products_are_settings(spark, tables, settings
 def test_labels_head_the_columns_and_name_the_long_rows(spark, tables):
     data_dir, labelled = tables(detail=[{"net_commission": 3}]), StatementOptions(labels=True)
     assert segment_pnl(spark, data_dir, labelled).first()["1.1.1 Acquirer commission"] == 3
-    assert ("1.1", "Acquiring revenue", 3) in [row[3:] for row in rows_of(pnl_economic_group(spark, data_dir, labelled))]
+    long_rows = rows_of(pnl_economic_group(spark, data_dir, labelled))
+    assert ("1.1", "Acquiring revenue", 3) in [row[3:] for row in long_rows]
 
 
 def test_options_that_decide_a_rows_segment(spark, tables):
