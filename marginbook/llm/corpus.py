@@ -4,6 +4,7 @@ A table of *documents* has an integer ``doc_id`` and a ``text``. Either may be n
 """
 
 from collections.abc import Callable
+from threading import Lock
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +17,7 @@ FOLDS = 5
 
 _LOTS = 2**62
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_CHANGING_SETTING = Lock()
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -26,12 +28,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def settled(rows: DataFrame) -> DataFrame:
     """The rows as a table in the shared folder. Spark frees the shuffle files behind them at once, not at some GC."""
     settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        return staged(rows)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+    with _CHANGING_SETTING:
+        before = settings.get(_SHUFFLE_CLEANUP)
+        settings.set(_SHUFFLE_CLEANUP, "true")
+        try:
+            return staged(rows)
+        finally:
+            settings.set(_SHUFFLE_CLEANUP, before)
 
 
 def text_bytes() -> Column:
