@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marginbook import settings
 from marginbook.operators.joins import Join, broadcast_join, broadcast_limit, lookup_join, salted_join
 from marginbook.sources.workspace import checkpoint, staged
 
@@ -48,6 +49,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         remaining = edges.count()
         if not remaining:
             break
+        # The more edges a task has, the further it reaches, so a shrinking graph goes to fewer tasks.
+        edges = edges.coalesce(remaining // settings.number(edges.sparkSession, settings.ROWS_PER_SALT) + 1)
         is_small = remaining * _LOOKUP_BYTES_PER_EDGE < broadcast_limit(edges)
         join = broadcast_join if is_small else partial(salted_join, census=edges.withColumn("count", F.lit(1)))
         merged = checkpoint(_lowest_in_reach(edges, seed))
