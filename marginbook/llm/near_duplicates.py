@@ -84,8 +84,8 @@ def _with_leaders(documents: DataFrame, minhash: MinHash, tile_shingles: int) ->
         .transform(settled)
     )
     leaders = grouped.groupBy("component").agg(F.min("first").alias("leader"))
-    by_digest = settled(lookup_join(grouped, leaders, ["component"]).select("digest", "leader"))
-    marked = lookup_join(rows.drop("signature", "bands"), by_digest, ["digest"])
+    by_digest = salted_join(grouped, leaders, ["component"]).select("digest", "leader")
+    marked = salted_join(rows.drop("signature", "bands"), by_digest, ["digest"])
     return marked.withColumn("leader", F.coalesce("leader", itself))
 
 
@@ -104,7 +104,7 @@ def _components(nodes: DataFrame, texts: DataFrame, minhash: MinHash, tile_shing
     contents = settled(fetched.select("node", "text").distinct())
 
     def links(tiles: DataFrame) -> DataFrame:
-        described = lookup_join(settled(tiles), involved.drop("key"), ["node"])
+        described = salted_join(settled(tiles), involved.drop("key"), ["node"])
         plausible = settled(_by_tile(described).mapInArrow(partial(_plausible_members, minhash), described.schema))
         with_texts = salted_join(plausible, contents, ["node"])
         return settled(_by_tile(with_texts).mapInArrow(partial(_confirmed_links, minhash), "a bigint, b bigint"))
