@@ -57,7 +57,7 @@ class MinHash:
 
     def sketch(self, texts: pa.Array) -> pa.Array:
         """Per text ``n_shingles``, the packed ``signature`` and the keys of its ``bands``; empty without words."""
-        shingles, offsets = self._shingle_hashes(texts)
+        shingles, offsets = self._hash_shingles(texts)
         filled = np.diff(offsets) > 0
         minima = self._minima(shingles, offsets[:-1][filled])
 
@@ -82,6 +82,11 @@ class MinHash:
         chance = 2.0**-self.bits
         return (1 - differing / self.permutations - chance) / (1 - chance)
 
+    def shingle_hashes(self, texts: pa.Array) -> pa.Array:
+        """Per text, the list of its shingles' 64-bit hashes, repeats included."""
+        shingles, offsets = self._hash_shingles(texts)
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), shingles.view(np.int64))
+
     def shingle_set(self, text: bytes) -> frozenset[bytes]:
         """The shingles themselves, not their hashes."""
         words = text.lower().split()
@@ -93,7 +98,7 @@ class MinHash:
         shared = len(a & b)
         return shared > 0 and 100 * shared >= self.percent * (len(a) + len(b) - shared)
 
-    def _shingle_hashes(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _hash_shingles(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = split_words(texts, WHITESPACE)
         lacking = np.maximum(self.shingle_words - words.counts, 0)
         padded = np.insert(fingerprints(words.vocabulary)[words.ids], np.repeat(words.offsets[1:], lacking), 0)

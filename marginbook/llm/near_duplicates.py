@@ -6,7 +6,8 @@ pair is first judged by the bit counts of its packed signatures, and only a plau
 A bucket can hold a large share of the corpus, so its pairs are never listed. Its members are first compared with one of
 them, the *hub*, which connects nearly all groups. What is left to try are pairs from different components of a bucket.
 They are covered by *tiles* of bounded size, in which a task skips the pairs that it has already connected. So no link
-that would join two components is lost, and a large group costs about as much as it has members.
+that would join two components is lost, and a large group costs about as much as it has members. Texts that crowd
+a bucket only because they share a template are ruled out beforehand, by counting the shingles that no other has.
 """
 
 from collections.abc import Iterator
@@ -31,6 +32,9 @@ _SKETCH_BYTES = 2**19
 # A member of a tile weighs its shingles and this much more, which also bounds the number of very short members.
 _MEMBER_WEIGHT = 100
 
+# Beyond this many blocks in a bucket, counting its shingles costs less than pairing its blocks.
+_MANY_BLOCKS = 8
+
 
 def group_near_duplicates(
     documents: DataFrame, minhash: MinHash = MinHash(), tile_shingles: int = TILE_SHINGLES
@@ -111,7 +115,13 @@ def _components(nodes: DataFrame, texts: DataFrame, minhash: MinHash, tile_shing
 
     spokes = members.where(F.col("node") != F.col("hub"))
     components = connected_components(links(_hub_tiles(spokes))).toDF("node", "component")
-    bridges = links(_remaining_tiles(spokes.where(F.col("count") > 2), components, tile_shingles))
+    placed = _with_components(spokes.where(F.col("count") > 2), components, tile_shingles)
+    layouts = _layouts(placed)
+    crowded = layouts.where(F.col("outer_blocks") > _MANY_BLOCKS)
+    if not crowded.isEmpty():
+        placed = _without_loners(placed, crowded, contents, minhash)
+        layouts = _layouts(placed)
+    bridges = links(_remaining_tiles(placed, layouts))
     if bridges.isEmpty():
         return components
     return connected_components(bridges.union(components)).toDF("node", "component")
@@ -124,20 +134,16 @@ def _hub_tiles(spokes: DataFrame) -> DataFrame:
     return ends.withColumn("component", F.col("node"))
 
 
-def _remaining_tiles(spokes: DataFrame, components: DataFrame, tile_shingles: int) -> DataFrame:
-    """Tiles that cover each bucket's pairs from different components.
+def _with_components(spokes: DataFrame, components: DataFrame, tile_shingles: int) -> DataFrame:
+    """The members with their ``component``, and as ``weight`` the share of a block that they fill."""
+    weight = F.least((F.col("n_shingles") + _MEMBER_WEIGHT) / tile_shingles, F.lit(1.0))
+    placed = spokes.drop("hub", "count").join(components, "node", "left")
+    return settled(placed.withColumns({"component": F.coalesce("component", "node"), "weight": weight}))
 
-    A bucket's members are dealt into blocks, those of its heaviest component last. These blocks are not paired with
-    one another, so the tiles of a large group with a few outsiders grow only as the group does.
-    """
-    placed = settled(
-        spokes.join(components, "node", "left").select(
-            *["bucket", "band", "node"],
-            F.coalesce("component", "node").alias("component"),
-            F.least((F.col("n_shingles") + _MEMBER_WEIGHT) / tile_shingles, F.lit(1.0)).alias("weight"),
-        )
-    )
-    layouts = settled(
+
+def _layouts(placed: DataFrame) -> DataFrame:
+    """Per bucket with several components: the ``heaviest``, and the numbers of blocks inside and outside of it."""
+    return settled(
         placed.groupBy("bucket", "component")
         .agg(F.sum("weight").alias("weight"))
         .groupBy("bucket")
@@ -148,6 +154,39 @@ def _remaining_tiles(spokes: DataFrame, components: DataFrame, tile_shingles: in
         )
         .where(F.col("outer_blocks") > 0)
     )
+
+
+def _without_loners(placed: DataFrame, crowded: DataFrame, contents: DataFrame, minhash: MinHash) -> DataFrame:
+    """Take out of the crowded buckets the members that cannot have a link there.
+
+    A member's *own* shingles are those that no other member of these buckets has. They are in none of its
+    intersections, and each of its unions has at least as many more as the bucket's member with the fewest.
+    """
+    marked = salted_join(placed, crowded.select("bucket", F.lit(True).alias("is_crowded")), ["bucket"])
+    suspects = contents.join(marked.where("is_crowded").select("node").distinct(), "node")
+    shingles = suspects.select("node", per_text(minhash.shingle_hashes, "array<bigint>", F.col("text")).alias("hashes"))
+    owned = (
+        shingles.select("node", F.explode("hashes").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.min("node").alias("node"), F.max("node").alias("last"))
+        .where(F.col("node") == F.col("last"))
+        .groupBy("node")
+        .agg(F.count("*").alias("own"))
+    )
+    counted = settled(marked.join(owned, "node", "left").fillna(0, ["own"]))
+    fewest = counted.where("is_crowded").groupBy("bucket").agg(F.min("own").alias("fewest"))
+    size = F.col("n_shingles")
+    may_link = 100 * (size - F.col("own")) >= minhash.percent * (size + F.col("fewest"))
+    judged = salted_join(counted, fewest, ["bucket"])
+    return settled(judged.where(F.col("fewest").isNull() | may_link).select(*placed.columns))
+
+
+def _remaining_tiles(placed: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Tiles that cover each bucket's pairs from different components.
+
+    A bucket's members are dealt into blocks, those of its heaviest component last. These blocks are not paired with
+    one another, so the tiles of a large group with a few outsiders grow only as the group does.
+    """
     inner, outer, lot = F.col("inner_blocks"), F.col("outer_blocks"), F.xxhash64("node")
     inside = F.col("component") == F.col("heaviest")
     block, partner = F.when(inside, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer)), F.col("partner")

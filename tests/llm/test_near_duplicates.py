@@ -5,6 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from marginbook.llm import near_duplicates
 from marginbook.llm.jobs import near_duplicate_groups
 from marginbook.llm.kernels.minhash import MinHash
 from marginbook.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
@@ -63,6 +64,16 @@ def test_a_crowded_family_with_chains_and_outsiders_loses_no_link(documents, as_
     assert unordered(result.collect()) == unordered(expected)
 
 
+def test_texts_that_only_share_a_template_are_not_paired(documents, monkeypatch):
+    texts = [f"{prose(0, 100)} {prose(seed, 22, 10**9)}" for seed in range(1, 400)]
+    rows = list(enumerate(texts + [edited(text, seed, 1) for seed, text in enumerate(texts[:20])]))
+    tiled, tile = [], near_duplicates._remaining_tiles
+    monkeypatch.setattr(near_duplicates, "_remaining_tiles", lambda *given: tiled.append(tile(*given)) or tiled[0])
+    result = group_near_duplicates(documents(rows), MinHash(percent=85), tile_shingles=300)
+    assert unordered(result.collect()) == unordered(brute_force(rows, 85))
+    assert tiled[0].count() < 20 * len(rows)
+
+
 @pytest.fixture(scope="module")
 def odd_rows():
     text, long = prose(1, 104, 10**9), prose(2, 150_000)
