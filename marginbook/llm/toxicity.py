@@ -30,11 +30,17 @@ from marginbook.llm.kernels.texts import (
     fingerprints,
     leading_bytes,
     lists,
+    offsets_of,
+    ranges,
     split_words,
     struct,
-    sums,
 )
 
+PASSAGE_WORDS = 250
+
+# Weights are multiples of this, so that their sums are exact and no score depends on the texts before it.
+_WEIGHT_UNIT = 2.0**-16
+
 # The lengths in bytes of the beginnings of a word that are features of their own.
 _STEM_BYTES = (4, 5, 6, 7, 8)
 _NO_FEATURE = 0
@@ -75,10 +81,16 @@ class ToxicityModel:
     intercept: float
 
     def probabilities(self, texts: pa.Array) -> pa.Array:
-        """How likely each text is toxic."""
+        """How likely each text is toxic. A long one is judged by its worst passage, so that abuse is not diluted."""
         words = split_words(texts, NON_ALPHANUMERIC)
         by_word = np.append(self.weights, 0)[find(_features(words), self.features)].sum(axis=0)
-        return pa.array(sigmoid(self.intercept + sums(by_word[words.ids], words.offsets) * _occurrence_values(words)))
+        so_far = np.append(0, np.cumsum(by_word[words.ids]))
+        lengths = np.minimum(words.counts, PASSAGE_WORDS)
+        passages = words.counts - lengths + 1
+        starts = ranges(words.offsets[:-1], passages)
+        evidence = so_far[starts + np.repeat(lengths, passages)] - so_far[starts]
+        worst = np.maximum.reduceat(evidence, offsets_of(passages)[:-1])
+        return pa.array(sigmoid(self.intercept + worst * _occurrence_values(lengths)))
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
@@ -105,6 +117,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, training: Training = T
         training.sparsity,
         training.max_sweeps,
     )
+    weights = np.round(weights / _WEIGHT_UNIT) * _WEIGHT_UNIT
     return ToxicityModel(features[weights != 0], weights[weights != 0], intercept)
 
 
@@ -141,9 +154,9 @@ def _features(words: Words) -> np.ndarray:
     return np.stack([fingerprints(lowered), *stems]).view(np.int64)
 
 
-def _occurrence_values(words: Words) -> np.ndarray:
-    """What one occurrence counts in each text: its share of the words, damped for very short texts."""
-    return 50 / (words.counts + 20)
+def _occurrence_values(lengths: np.ndarray) -> np.ndarray:
+    """What one occurrence counts among so many words: its share, damped for very short texts."""
+    return 50 / (lengths + 20)
 
 
 def _tally_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,7 +177,7 @@ def _occurrences(features: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.
     places = find(_features(words), features)[:, words.ids]
     kinds, tokens = np.nonzero(places < len(features))
     owners = words.owners()[tokens]
-    return owners * len(features) + places[kinds, tokens], _occurrence_values(words)[owners]
+    return owners * len(features) + places[kinds, tokens], _occurrence_values(words.counts)[owners]
 
 
 def _sum_cells(cells: np.ndarray, values: np.ndarray, rows: int, width: int) -> pa.Array:

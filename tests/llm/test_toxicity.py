@@ -56,7 +56,7 @@ def test_pairing_removes_false_alarms_on_neutral_mentions_and_keeps_the_true_one
 
 def test_odd_rows_are_scored_and_clean_ones_stay_whole(documents, model):
     rows = [(1, None), (2, ""), (None, "a kind cook"), (3, "?!"), (3, "?!"), (4, prose(0, 500_000, 40))]
-    given = with_clashes(documents([*rows, (5, "idiot, scum"), (6, "a " * 5000 + "scum " * 500)]), "score")
+    given = with_clashes(documents([*rows, (5, "idiot, scum"), (6, "a " * 50_000 + "scum " * 25)]), "score")
     assert all(0 <= score <= 1 for [score] in given.select(toxicity_score(model)).collect())
     left = drop_toxic(given, model)
     assert left.columns == given.columns
