@@ -103,23 +103,38 @@ def _with_ratios(counts: Column) -> Column:
 
 
 def _repeat_words(words: Column) -> Column:
-    def window_at(start: Column) -> Column:
-        return F.concat_ws(" ", *[F.get(words, start + step) for step in range(REPEAT_WINDOW)])
+    """Spelling out a window is slow, so that is done only where a hash of half of its words occurs twice."""
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(entry: Column, place: Column) -> Column:
-            return entry["window"].isin(F.get(ordered, place - 1)["window"], F.get(ordered, place + 1)["window"])
+    def sketch(word: Column, start: Column) -> Column:
+        return F.xxhash64(word, *[F.get(words, start + step) for step in range(2, REPEAT_WINDOW, 2)])
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    def spelled(start: Column) -> Column:
+        # The windows that the end cuts short all differ in length, so none of them has a twin.
+        return _keyed(F.concat_ws(" ", *[F.get(words, start + step) for step in range(REPEAT_WINDOW)]), start)
 
     def covered(starts: Column) -> Column:
         # After the last start the distance is null, which ``least`` passes over.
         return total(F.transform(starts, lambda start, i: F.least(F.get(starts, i + 1) - start, F.lit(REPEAT_WINDOW))))
 
-    def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda window, start: F.struct(window.alias("window"), start.alias("start")))
-        any_twice = F.size(F.array_distinct(windows)) < F.size(windows)
-        return F.when(any_twice, bind(covered, bind(repeated_starts, F.sort_array(placed)))).otherwise(0)
+    def count(sketches: Column) -> Column:
+        suspects = _starts_of_twins(F.transform(sketches, _keyed))
+        any_twice = F.size(F.array_distinct(sketches)) < F.size(sketches)
+        return F.when(any_twice, bind(covered, _starts_of_twins(F.transform(suspects, spelled)))).otherwise(0)
+
+    return bind(count, F.transform(words, sketch))
+
+
+def _keyed(key: Column, start: Column) -> Column:
+    return F.struct(key.alias("key"), start.alias("start"))
+
+
+def _starts_of_twins(entries: Column) -> Column:
+    """The sorted starts of the entries whose key occurs more than once."""
+
+    def twins(ordered: Column) -> Column:
+        def has_twin(entry: Column, place: Column) -> Column:
+            return entry["key"].isin(F.get(ordered, place - 1)["key"], F.get(ordered, place + 1)["key"])
+
+        return F.sort_array(F.filter(ordered, has_twin)["start"])
 
-    windows = F.transform(F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW), window_at)
-    return F.when(F.size(words) > REPEAT_WINDOW, bind(count, windows)).otherwise(0)
+    return bind(twins, F.sort_array(entries))
