@@ -14,6 +14,7 @@ from marginbook.llm.kernels.texts import CHUNK_BYTES, chunks
 from marginbook.sources.workspace import staged
 
 FOLDS = 5
+KEY_TYPE = "struct<id: bigint, tag: int>"
 
 _LOTS = 2**62
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -50,7 +51,8 @@ def valid_text() -> Column:
 def row_key() -> Column:
     """A key that is never null and tells documents apart unless both their ids and their texts are equal."""
     text = text_bytes()
-    return F.struct(F.coalesce(F.col("doc_id").cast("bigint"), F.xxhash64(text)).alias("id"), F.hash(text).alias("tag"))
+    # The cast gives the type that a key has when read back, so that joining the two needs no further shuffle.
+    return F.struct(F.coalesce(F.col("doc_id").cast("bigint"), F.xxhash64(text)), F.hash(text)).cast(KEY_TYPE)
 
 
 def in_fold(fold: int) -> Column:
