@@ -5,7 +5,7 @@ row, with the term's sign on the amount. Guards, effective dates, swaps, routing
 rows of the chart, so this one join carries out every formula, and a new rule needs no new code.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import replace
 from fractions import Fraction
 from functools import reduce
@@ -72,17 +72,21 @@ def without_affiliation(terms: Sequence[Term]) -> list[Term]:
     return [term for term in terms if term.treatment != chart.AFFILIATION]
 
 
-class Formulas:
-    """Terms made ready for one detail table.
+def require_declared(detail: DataFrame, measures: Iterable[str]) -> None:
+    """Refuse a table that has lost any of these measures, since its lines would be wrong without a word.
 
-    A term that names no measure adds nothing. But a table that lacks a measure of the declared layout is refused,
-    unless that measure is declared absent, since its lines would be wrong without a word.
+    Names outside the declared layout pass, and so do measures that the session declares absent.
     """
+    require_unless_absent(find_measures(detail.schema), set(measures).intersection(DETAIL_MEASURES))
+
+
+class Formulas:
+    """Terms made ready for one detail table. A term that names no declared or stored measure adds nothing."""
 
     def __init__(self, detail: DataFrame, terms: Sequence[Term], further_measures: Sequence[str] = ()):
         available = [*find_measures(detail.schema), EACH_ROW]
         wanted = {*(term.measure for term in terms), *further_measures}
-        require_unless_absent(available, wanted.intersection(DETAIL_MEASURES))
+        require_declared(detail, wanted)
         self._detail = detail
         self._described = [name for name in detail.columns if name not in available]
         self._measure_ids = {name: place for place, name in enumerate(name for name in available if name in wanted)}

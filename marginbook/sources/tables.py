@@ -32,6 +32,10 @@ class Tables:
             raise ValueError(f"this job watches files, so it needs a folder instead of {self.data_dir}")
         return f"{self.data_dir}/{name}.parquet"
 
+    def has_files(self, name: str) -> bool:
+        """Whether anything has been delivered to the table of that name."""
+        return any(not child.startswith(("_", ".")) for child in Folder(self.spark, self.path(name)).children())
+
     def partition_column(self, name: str) -> str | None:
         """The column by whose values the table's folders are named, if there is one."""
         if self.in_catalog:

@@ -36,6 +36,9 @@ def stream_segment_margins(
     folder = output_folder(spark, options.output_dir, "segment_margins")
     published = PublishedTable(spark, f"{folder}/margins", keep_replaced=options.keep_replaced)
     terms, figures = ledger.margin_terms(tables.terms), ["detail_rows", "revenue", *ledger.MARGINS]
+    if tables.has_files(DETAIL):
+        # Under the declared schema, a column that the files lack would read as null.
+        ledger.require_declared(tables.detail, (term.measure for term in terms))
 
     def publish(rows: DataFrame, batch: int) -> None:
         if already_has(published, batch):

@@ -6,7 +6,9 @@ from pathlib import Path
 
 import pytest
 
+from marginbook.settings import ABSENT_MEASURES
 from marginbook.sources.layout import DETAIL, LEGACY, MIGRATED
+from marginbook.sources.schema import SchemaError
 from marginbook.streaming.alerts import stream_chargeback_alerts
 from marginbook.streaming.dashboards import stream_load_monitor, stream_segment_margins
 from marginbook.streaming.feeds import FeedOptions
@@ -56,6 +58,13 @@ def test_margins_take_in_late_rows_once(feed):
     assert margins.run(*shown) == {(202608, "A", 2, 3), (202401, None, 1, 0)}
 
 
+def test_margins_do_not_start_on_files_that_have_lost_a_measure(feed, settings):
+    margins = feed(stream_segment_margins, detail=[{"net_commission": 5}])
+    settings({ABSENT_MEASURES: ""})
+    with pytest.raises(SchemaError, match="measures missing: bad_debt, "):
+        margins.run()
+
+
 def test_the_monitor_counts_rows_that_come_out_of_order(feed):
     recent, old = datetime(2026, 9, 2, tzinfo=UTC), datetime(2024, 1, 31, 23, tzinfo=UTC)
     monitor = feed(stream_load_monitor, detail=[{"loaded_at": recent, "volume": 1}, {"loaded_at": None}])
