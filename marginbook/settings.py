@@ -25,5 +25,7 @@ def number(spark: SparkSession, name: str) -> int:
 
 
 def listed(name: str) -> list[str]:
-    """The comma-separated entries of a setting of the active session."""
-    return [entry.strip() for entry in SparkSession.active().conf.get(name, DEFAULTS[name]).split(",") if entry.strip()]
+    """The comma-separated entries of a setting of the application's first session."""
+    # The active session would not do: after a stream it can be that stream's copy, with the settings of that time.
+    value = SparkSession.builder.getOrCreate().conf.get(name, DEFAULTS[name])
+    return [entry.strip() for entry in value.split(",") if entry.strip()]
