@@ -65,14 +65,15 @@ class _HashedSuffixes:
 
     def common_extension(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """The number of leading bytes on which the hashes of ``a`` and ``b`` agree."""
-        limit = np.minimum(self.lengths[a], self.lengths[b])
-        agreed = np.zeros_like(limit)
-        for bit in reversed(range(self.longest.bit_length())):
+        common = np.minimum(self.lengths[a], self.lengths[b])
+        # Copies agree to the end, which one comparison shows.
+        unequal = np.flatnonzero(~self._agree(a, b, common))
+        a, b, limit, agreed = a[unequal], b[unequal], common[unequal], np.zeros(len(unequal), np.int64)
+        for bit in reversed(range(int(limit.max(initial=0)).bit_length())):
             trial = np.minimum(agreed + (1 << bit), limit)
-            # Each hash carries the power of its own start, so each is multiplied by the other's.
-            difference = self._hash(a, trial) * self.scales[b] - self._hash(b, trial) * self.scales[a]
-            agreed = np.where(difference % self.prime == 0, trial, agreed)
-        return agreed
+            agreed = np.where(self._agree(a, b, trial), trial, agreed)
+        common[unequal] = agreed
+        return common
 
     def less(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Whether ``a`` sorts before ``b``."""
@@ -86,6 +87,10 @@ class _HashedSuffixes:
         differs[np.arange(len(a)), np.minimum(self.lengths[a], self.lengths[b])] = True
         return bool(((differs.argmax(axis=1) == common) & (self._byte(a, common) <= self._byte(b, common))).all())
 
+    def _agree(self, a: np.ndarray, b: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        # Each hash carries the power of its own start, so each is multiplied by the other's.
+        return (self._hash(a, lengths) * self.scales[b] - self._hash(b, lengths) * self.scales[a]) % self.prime == 0
+
     def _hash(self, suffixes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         starts = self.starts[suffixes]
         return (self.prefixes[starts + lengths] - self.prefixes[starts]) % self.prime
