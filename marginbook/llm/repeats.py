@@ -15,16 +15,16 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marginbook.llm.corpus import per_text, row_key, settled, text_bytes, unused_name, with_fields
+from marginbook.llm.corpus import KEY_TYPE, per_text, row_key, settled, text_bytes, unused_name, with_fields
 from marginbook.llm.kernels.spans import merge_spans, without_spans
 from marginbook.llm.kernels.texts import chunks, find, flatten, lists, struct
 from marginbook.llm.kernels.windows import find_pieces, repeated_stretches
 from marginbook.operators.joins import salted_join
 
-_KEY = "key struct<id: bigint, tag: int>"
+_KEY = f"key {KEY_TYPE}"
 _SPANS = "array<struct<start: bigint, end: bigint>>"
 
 # Finding anchors takes 8-byte numbers per byte of text, which at this size stay in the processor's cache.
@@ -65,7 +65,10 @@ def _repeated_spans(texts: DataFrame, length: int, block_pieces: int) -> DataFra
     shared = _shared_anchors(anchors)
     by_text = _with_counts(anchors, shared).groupBy("key")
     wanted = by_text.agg(F.collect_set(F.struct("anchor", "count")).alias("wanted"))
-    pieces = texts.join(wanted.hint("shuffle_hash"), "key").mapInArrow(
+    # The pieces of repeated rows would all get the same salt, and two of them prove as much as any number.
+    copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    at_most_twice = texts.withColumn("copy", copy).where(F.col("copy") <= 2)
+    pieces = at_most_twice.join(wanted.hint("shuffle_hash"), "key").mapInArrow(
         partial(_cut_pieces, length), f"{_KEY}, start bigint, lead bigint, piece binary, anchor bigint, count bigint"
     )
 

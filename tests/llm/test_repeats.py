@@ -75,7 +75,7 @@ def test_crowded_anchors_are_split_without_losing_a_repeat(documents, as_if_larg
         return "".join(chance.choices("xy", k=12))
 
     rows = [(number, margin() + passage[: chance.choice([38, 60])] + margin()) for number in range(150)]
-    assert_like_brute_force(documents, rows, 50, block_pieces=64)
+    assert_like_brute_force(documents, [*rows, *[(None, prose(1, 20))] * 100], 50, block_pieces=64)
 
 
 def test_odd_rows(documents):
