@@ -55,7 +55,7 @@ def planted_examples(documents: DataFrame, count: int = 12_000) -> DataFrame:
     that nothing unannotated is left. Without documents the values stand alone.
     """
     excerpt = F.regexp_replace(F.left(valid_text(), F.lit(2 * CONTEXT_CHARS)), "[0-9@]", "")
-    excerpts = bounded_sample(documents.select("doc_id", "text"), count, "doc_id").select(excerpt.alias("prose"))
+    excerpts = bounded_sample(documents.select("doc_id", excerpt.alias("prose")), count, "doc_id").select("prose")
     prose = staged(excerpts.union(documents.sparkSession.range(1).select(F.lit(""))).distinct())
     seeded = prose.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(max(count // prose.count(), 1)))))
 
