@@ -34,11 +34,11 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 
 
 def unite_spans(spans: Column) -> Column:
-    """Sorted, disjoint spans that cover the same. Spans that overlap become one, with the other fields of the first."""
+    """Sorted spans that cover the same. Those that overlap or touch become one, with the first's other fields."""
 
     def unite(ordered: Column, reach: Column) -> Column:
-        opening = F.filter(ordered, lambda span, i: (i == 0) | (span["start"] >= F.get(reach, i - 1)))
-        closing = F.filter(reach, lambda end, i: F.coalesce(F.get(ordered, i + 1)["start"] >= end, F.lit(True)))
+        opening = F.filter(ordered, lambda span, i: (i == 0) | (span["start"] > F.get(reach, i - 1)))
+        closing = F.filter(reach, lambda end, i: F.coalesce(F.get(ordered, i + 1)["start"] > end, F.lit(True)))
         return F.zip_with(opening, closing, lambda span, end: span.withField("end", end))
 
     return bind(lambda ordered: bind(unite, ordered, running(ordered["end"], F.greatest)), F.sort_array(spans))
@@ -53,3 +53,9 @@ def between_spans(data: Column, spans: Column, unit: int = 1) -> Column:
         return F.zip_with(starts, ends, lambda start, end: F.substring(data, start * unit + 1, (end - start) * unit))
 
     return bind(stretches, data, spans)
+
+
+def without_spans(data: Column, spans: Column) -> Column:
+    """The bytes that are left when sorted, disjoint spans are cut out."""
+    # Only strings can be joined, and these casts leave the bytes as they are, also within a character.
+    return F.array_join(between_spans(data, spans).cast("array<string>"), "").cast("binary")

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marginbook.llm.arrays import between_spans, bind, total, unite_spans
+from marginbook.llm.arrays import bind, total, unite_spans, without_spans
 from marginbook.llm.corpus import per_text, text_bytes, unused_name, with_fields
 from marginbook.llm.kernels.fm_index import FmIndex
 from marginbook.llm.kernels.spans import merge_spans
@@ -100,7 +100,7 @@ def _search(documents: DataFrame, benchmark: DataFrame, matching: Matching) -> t
     in_words = F.transform(found, lambda hit: F.struct(hit["first_word"].alias("start"), hit["end_word"].alias("end")))
 
     def report(spans: Column, n_hit: Column) -> Column:
-        remainder = F.array_join(between_spans(text_bytes(), spans).cast("array<string>"), "")
+        remainder = without_spans(text_bytes(), spans).cast("string")
         return F.struct(
             n_words.alias("n_words"),
             n_hit.alias("n_hit"),

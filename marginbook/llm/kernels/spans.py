@@ -1,7 +1,5 @@
 """Half-open spans of positions."""
 
-from collections.abc import Iterable
-
 import numpy as np
 
 
@@ -16,8 +14,3 @@ def merge_spans(owners: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tup
     apart = (starts + shift)[1:] > reach[:-1]
     first, last = np.append(True, apart), np.append(apart, True)
     return owners[first], starts[first], (reach - shift)[last]
-
-
-def without_spans(text: bytes, starts: Iterable[int], ends: Iterable[int]) -> bytes:
-    """What is left of a text when sorted, disjoint spans are cut out."""
-    return b"".join(text[start:end] for start, end in zip([0, *ends], [*starts, len(text)]))

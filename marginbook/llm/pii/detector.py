@@ -86,7 +86,7 @@ def find_personal_data(documents: DataFrame, detector: Detector) -> DataFrame:
     A span has ``start`` and an exclusive ``end`` in code points, ``kind``, ``certain`` and ``probability``. Matches of
     the strict patterns are certain and always stay. A candidate is added if it reaches its kind's threshold and does
     not lie within a certain span or another added one; of equal spans the likelier wins. In ``redacted``, spans that
-    overlap become one placeholder, such as ``[EMAIL]``.
+    overlap or touch become one placeholder, such as ``[EMAIL]``.
 
     Columns of these names are replaced, and all others stay. A null text has no spans and stays null. Each row is
     judged alone, and no rows give no rows.

@@ -15,17 +15,16 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marginbook.llm.arrays import bind, unite_spans, without_spans
 from marginbook.llm.corpus import KEY_TYPE, per_text, row_key, settled, text_bytes, unused_name, with_fields
-from marginbook.llm.kernels.spans import merge_spans, without_spans
 from marginbook.llm.kernels.texts import chunks, find, flatten, lists, struct
 from marginbook.llm.kernels.windows import find_pieces, repeated_stretches
 from marginbook.operators.joins import salted_join
 
 _KEY = f"key {KEY_TYPE}"
-_SPANS = "array<struct<start: bigint, end: bigint>>"
 
 # Finding anchors takes 8-byte numbers per byte of text, which at this size stay in the processor's cache.
 _SCAN_BYTES = 2**16
@@ -52,8 +51,7 @@ def remove_repeats(documents: DataFrame, length: int = 200, block_pieces: int =
         .agg(F.collect_list(F.struct("start", "end")).alias(spans))
     )
     marked = documents.withColumn(key, row_key()).join(found.hint("shuffle_hash"), key, "left")
-    cut_out = F.arrow_udf(_cut_out, f"removed {_SPANS}, kept binary")
-    return with_fields(marked, cut_out(text_bytes(), spans)).drop(key, spans)
+    return with_fields(marked, bind(_cut_out, unite_spans(F.coalesce(spans, F.array())))).drop(key, spans)
 
 
 def _repeated_spans(texts: DataFrame, length: int, block_pieces: int) -> DataFrame:
@@ -166,10 +164,5 @@ def _one_of_each_crowded(block: pa.Table) -> pa.Table:
     return crowded.take(np.fromiter({content: row for row, content in enumerate(contents)}.values(), np.int64))
 
 
-def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    starts, ends = (field.to_numpy() for field in spans.flatten().flatten())
-    owners, starts, ends = merge_spans(spans.value_parent_indices().to_numpy(), starts, ends)
-    removed = lists(owners, struct(start=starts, end=ends), len(texts))
-    bounds = removed.offsets.to_pylist()
-    kept = (without_spans(text.as_py(), starts[a:b], ends[a:b]) for text, a, b in zip(texts, bounds, bounds[1:]))
-    return struct(removed=removed, kept=pa.array(kept, pa.binary(), size=len(texts)))
+def _cut_out(removed: Column) -> Column:
+    return F.struct(removed.alias("removed"), without_spans(text_bytes(), removed).alias("kept"))
