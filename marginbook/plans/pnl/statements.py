@@ -49,12 +49,17 @@ def scheme_fee_summary(spark: SparkSession, data_dir: str, options: StatementOpt
     The headline measures count only for rows known not to be the subsidiary's; fees count for all selected rows.
     """
     tables = Tables(spark, data_dir)
+    # Only a gross-up, which is rounded per line, needs the fees by line.
+    fees = [
+        term if options.gross_up else replace(term, line_code=headings[0])
+        for headings in (chart.ACQUIRING_FEES, chart.PUSH_FEES)
+        for term in chart.terms_under(tables.terms, headings)
+    ]
     terms = [
-        *chart.terms_under(tables.terms, chart.ACQUIRING_FEES + chart.PUSH_FEES),
+        *fees,
         *(Term(ledger.plain_line(name), name, only_if=("non_sub",)) for name in HEADLINE_MEASURES),
         *ledger.plain_terms(EACH_ROW),
     ]
-    # Only a gross-up, which is rounded per line, needs the sums by line.
     amounts = statement_lines if options.gross_up else segment_postings
     summary = (
         amounts(tables.detail, tables.segments, terms, options)
