@@ -14,7 +14,7 @@ from marginbook.llm.kernels.texts import CHUNK_BYTES, chunks
 from marginbook.sources.workspace import staged
 
 FOLDS = 5
-KEY_TYPE = "struct<id: bigint, tag: int>"
+KEY_TYPE = "struct<id: bigint, tag: bigint>"
 
 _LOTS = 2**62
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -49,10 +49,14 @@ def valid_text() -> Column:
 
 
 def row_key() -> Column:
-    """A key that is never null and tells documents apart unless both their ids and their texts are equal."""
+    """A key that is never null and tells documents apart unless both their ids and their texts are equal.
+
+    The tag has 64 bits because one id can have many texts: with 32, two of some 80,000 would share a key.
+    """
     text = text_bytes()
+    own_id = F.coalesce(F.col("doc_id").cast("bigint"), F.xxhash64(F.lit("no id"), text))
     # The cast gives the type that a key has when read back, so that joining the two needs no further shuffle.
-    return F.struct(F.coalesce(F.col("doc_id").cast("bigint"), F.xxhash64(text)), F.hash(text)).cast(KEY_TYPE)
+    return F.struct(own_id, F.xxhash64(text)).cast(KEY_TYPE)
 
 
 def in_fold(fold: int) -> Column:

@@ -7,6 +7,9 @@ import zlib
 
 from pyspark.sql import functions as F
 
+# Two made-up texts to which Spark's 32-bit hash gives the same value.
+HASH_TWINS = ("598013f5d1f1d2fdbfb43a7251fdb3a0", "961b540dc1db193bdebff22aa4c15ddb")
+
 
 def prose(seed, words, vocabulary=5000):
     """Made-up words; the same for the same seed."""

@@ -9,7 +9,7 @@ from marginbook.llm import near_duplicates
 from marginbook.llm.jobs import near_duplicate_groups
 from marginbook.llm.kernels.minhash import MinHash
 from marginbook.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
-from tests.llm.helpers import prose, unordered, with_clashes
+from tests.llm.helpers import HASH_TWINS, prose, unordered, with_clashes
 
 
 def shingles(text):
@@ -102,3 +102,8 @@ def test_no_rows_give_no_rows(documents):
 def test_the_groups_of_the_sample(spark, corpus, corpus_texts):
     expected = brute_force(list(corpus_texts.items()), 85)
     assert unordered(near_duplicate_groups(spark, corpus).collect()) == unordered(expected)
+
+
+def test_different_texts_under_one_id_all_stay(documents):
+    rows = [(7, text) for text in HASH_TWINS]
+    assert unordered(drop_near_duplicates(documents(rows)).collect()) == unordered(rows)

@@ -8,7 +8,7 @@ import pytest
 from marginbook.llm.jobs import repeated_passages
 from marginbook.llm.kernels import suffix_sort
 from marginbook.llm.repeats import remove_repeats
-from tests.llm.helpers import prose, sha256, unordered, with_clashes
+from tests.llm.helpers import HASH_TWINS, prose, sha256, unordered, with_clashes
 
 
 def brute_force(texts, length):
@@ -84,6 +84,11 @@ def test_odd_rows(documents):
     assert_like_brute_force(documents, [*rows, (3, prose(8, 80)), (5, prose(9, 60_000) + text)], 200)
 
 
+def test_texts_under_one_id_do_not_share_their_spans(documents):
+    repeated, unique = HASH_TWINS
+    assert_like_brute_force(documents, [(7, repeated), (7, unique), (8, repeated)], 24)
+
+
 def test_other_columns_stay_and_no_rows_give_no_rows(documents):
     rows = with_clashes(documents([(1, "a" * 201)]), "kept", "start")
     [row] = remove_repeats(rows).collect()
