@@ -25,13 +25,13 @@ def broadcast_limit(rows: DataFrame) -> int:
     return settings.number(rows.sparkSession, settings.BROADCAST_BYTES)
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure flat rows, texts included, and tell whether they are within the broadcast limit. Runs a job."""
+def fits_broadcast(rows: DataFrame, copies: int = 1) -> bool:
+    """Whether so many copies of flat rows, texts included, are within the broadcast limit. Runs a job."""
     size = F.lit(_BYTES_PER_FIELD * (len(rows.columns) + 1))
     for field in rows.schema:
         if isinstance(field.dataType, StringType | BinaryType):
             size += F.coalesce(F.octet_length(field.name), F.lit(0))
-    return (rows.agg(F.sum(size)).first()[0] or 0) < broadcast_limit(rows)
+    return copies * (rows.agg(F.sum(size)).first()[0] or 0) < broadcast_limit(rows)
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:

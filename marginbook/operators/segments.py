@@ -1,20 +1,20 @@
 """Segments and economic groups from a merchant dimension whose keys repeat."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginbook.business import NO_GROUP, OWN_REGISTER, SUB, SUB_SEGMENT
 from marginbook.functions.codes import safe_key, sponsored_key
-from marginbook.operators.joins import Join, fits_broadcast, salted_join
+from marginbook.operators.joins import fits_broadcast, salted_join
 from marginbook.sources.workspace import checkpoint
 
 # The columns that classifying adds.
 CLASSIFICATION = ("segment", "economic_group", "code_segment", "tax_segment", "code_group", "tax_group")
 
 _PARTY = ("merchant", "tax_number")
+_LABELS = ("segment", "economic_group")
 
 
 def with_parties(detail: DataFrame, use_sponsored: bool = False) -> DataFrame:
@@ -47,38 +47,59 @@ def dedupe_dimension(dimension: DataFrame, code: str, *extra: Column) -> DataFra
 
 
 class SegmentLookups:
-    """The dimension as one row per merchant and one per tax number. Making them measures the dimension.
+    """The dimension as a lookup by merchant and by tax number. Making it measures the dimension.
 
-    A small dimension is broadcast. A large one is joined in a shuffle, with the crowded parties salted.
+    A small dimension is broadcast, once for both. A large one is joined in a shuffle, with the crowded parties salted.
     """
 
     def __init__(
         self, dimension: DataFrame, default_segment: str | None = None, ignored_tax_numbers: Sequence[int] = ()
     ):
-        self._by_code = dedupe_dimension(dimension, "merchant_code").toDF("merchant", "code_segment", "code_group")
-        self._by_tax = dedupe_dimension(dimension, "tax_id").toDF("tax_number", "tax_segment", "tax_group")
         if ignored_tax_numbers:
-            self._by_tax = self._by_tax.where(~F.col("tax_number").isin(*ignored_tax_numbers))
-        self._default_segment = default_segment
-        self.is_small = fits_broadcast(own_register(dimension).select("segment", "economic_group"))
+            dimension = dimension.withColumn(
+                "tax_id", F.when(~safe_key("tax_id").isin(*ignored_tax_numbers), F.col("tax_id"))
+            )
+        self._dimension, self._default_segment = dimension, default_segment
+        # A row's labels stand under two numbers at most.
+        self.is_small = fits_broadcast(own_register(dimension).select(*_LABELS), copies=len(_PARTY))
 
     def classify(self, rows: DataFrame) -> DataFrame:
         """Add ``segment`` and ``economic_group`` to rows that have their parties. Every row stays, once.
 
         Both lookup results stay visible as ``code_segment``, ``tax_segment``, ``code_group`` and ``tax_group``.
         """
-        if self.is_small:
-            found = self._look_up(rows, lambda left, lookup, key: left.join(F.broadcast(lookup), key, "left"))
-        else:
-            # Resolving the distinct parties first means that the rows are shuffled once instead of twice.
-            parties = count_parties(rows)
-            resolved = self._look_up(parties.drop("count"), partial(salted_join, census=parties))
-            found = salted_join(rows, resolved, _PARTY, census=parties)
+        found = self._by_broadcast(rows) if self.is_small else self._by_shuffle(rows)
         segment = assign_segment("code_segment", "tax_segment", F.lit(self._default_segment))
         return found.withColumns({"segment": segment, "economic_group": assign_group()})
 
-    def _look_up(self, parties: DataFrame, join: Join) -> DataFrame:
-        return join(join(parties, self._by_code, ["merchant"]), self._by_tax, ["tax_number"])
+    def _by_broadcast(self, rows: DataFrame) -> DataFrame:
+        numbers = F.posexplode(F.array(safe_key("merchant_code"), safe_key("tax_id"))).alias("role", "number")
+        greatest = [F.max(F.when(F.col("role") == role, F.col(label))) for role in (0, 1) for label in _LABELS]
+        # Spark prunes no array, so both joins get the same table, which is then read and broadcast once.
+        lookup = F.broadcast(
+            own_register(self._dimension)
+            .select(numbers, *_LABELS)
+            .groupBy("number")
+            .agg(F.array(*greatest).alias("labels"))
+        )
+        for party in _PARTY:
+            rows = rows.join(lookup.toDF(party, f"_as_{party}"), party, "left")
+        found = {
+            "code_segment": F.col("_as_merchant")[0],
+            "code_group": F.col("_as_merchant")[1],
+            "tax_segment": F.col("_as_tax_number")[2],
+            "tax_group": F.col("_as_tax_number")[3],
+        }
+        return rows.withColumns(found).drop("_as_merchant", "_as_tax_number")
+
+    def _by_shuffle(self, rows: DataFrame) -> DataFrame:
+        by_code = dedupe_dimension(self._dimension, "merchant_code").toDF("merchant", "code_segment", "code_group")
+        by_tax = dedupe_dimension(self._dimension, "tax_id").toDF("tax_number", "tax_segment", "tax_group")
+        # Resolving the distinct parties first means that the rows are shuffled once instead of twice.
+        parties = count_parties(rows)
+        resolved = salted_join(parties.drop("count"), by_code, ["merchant"], census=parties)
+        resolved = salted_join(resolved, by_tax, ["tax_number"], census=parties)
+        return salted_join(rows, resolved, _PARTY, census=parties)
 
 
 def classify(rows: DataFrame, dimension: DataFrame) -> DataFrame:

@@ -68,6 +68,14 @@ def test_top_lists_are_cut_before_the_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit .* 20, Partial", plan_of("top_bottom_merchants"))
 
 
+@pytest.mark.parametrize("name", ["segment_pnl", "scheme_fee_summary"])
+def test_a_small_dimension_is_broadcast_once_for_both_lookups(plan_of, settings, name):
+    # An adaptive plan shows what it reuses only after it has run.
+    settings({"spark.sql.adaptive.enabled": "false"})
+    plan = plan_of(name)
+    assert len(scans(plan, SEGMENTS)) == 1 and "ReusedExchange" in plan
+
+
 def test_a_large_dimension_is_joined_with_salt(plan_of, as_if_large):
     assert re.search(r"SortMergeJoin .*_salt", plan_of("segment_match_coverage"))
 
