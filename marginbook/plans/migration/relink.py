@@ -72,13 +72,15 @@ def _promising_pairs(profiles: DataFrame, percent: int) -> DataFrame:
     rarest = staged(
         salted_join(listed, frequencies, ["source", "token"], census=frequencies)
         .groupBy("profile", "side", "period", "source")
-        .agg(F.slice(by_rarity, 1, may_lack + 1).alias("tokens"))
-        .select("side", "source", F.explode("tokens").alias("token"), "profile", "period")
+        .agg(F.slice(by_rarity, 1, may_lack + 1).alias("tokens"), F.count("*").alias("size"))
+        .withColumn("venue", F.explode(_venues()))
+        .select("side", "source", "venue", F.explode("tokens").alias("token"), "profile", "size")
     )
     left, right = (rarest.where(F.col("side") == side).drop("side") for side in ("LEFT", "RIGHT"))
+    keys, sizes = ["source", "venue", "token"], ["size", "other_size"]
     pairs = staged(
-        salted_join(left, right.toDF("source", "token", "other_profile", "other_period"), ["source", "token"])
-        .where(F.col("other_profile").isNotNull() & F.coalesce(F.col("period") == F.col("other_period"), F.lit(True)))
+        salted_join(left, right.toDF(*keys, "other_profile", "other_size"), keys)
+        .where(F.col("other_profile").isNotNull() & (100 * F.least(*sizes) >= percent * F.greatest(*sizes)))
         .select("profile", "other_profile")
         .distinct()
     )
@@ -87,6 +89,16 @@ def _promising_pairs(profiles: DataFrame, percent: int) -> DataFrame:
     return salted_join(with_one, described.toDF("other_profile", "other"), ["other_profile"])
 
 
+def _venues() -> Column:
+    """Join keys, of which two orphans of opposite sides share exactly one if their periods can match, and else none.
+
+    An orphan waits in its period, or without one under the name of its side, where the other side's come to meet it.
+    """
+    period, side = F.col("period").cast("string"), F.col("side")
+    visited = F.when(side == "RIGHT", "LEFT").when(period.isNotNull(), "RIGHT")
+    return F.array_compact(F.array(F.coalesce(period, side), visited))
+
+
 def _mutual_favourites(candidates: DataFrame) -> DataFrame:
     """The profiles that have candidates, with the ``partner`` of those whose single best one chooses them in turn."""
 

@@ -125,3 +125,14 @@ def test_orphans_are_linked_only_to_a_single_best_candidate_that_agrees(report):
         **dict.fromkeys(["b", "B", None, "e"], ("AMBIGUOUS", *[None] * 4)),
         **dict.fromkeys("cCfF", ("UNMATCHED", *[None] * 4)),
     }
+
+
+def test_relinking_meets_orphans_of_the_same_or_an_unknown_period(report):
+    periods = {"a": (202607, 202607), "b": (None, 202607), "c": (202607, "?"), "d": (None, "?"), "e": (202607, 202608)}
+    legacy, migrated = [], []
+    for amount, (terminal, (left, right)) in enumerate(periods.items(), 1):
+        amounts = dict.fromkeys(["volume", "txns", "gross_commission"], amount)
+        legacy.append(old(1, terminal, period=left, **amounts))
+        migrated.append(new(1, terminal.upper(), right, **amounts))
+    partners = {row[4]: row[8] for row in report(relink_terminals, legacy=legacy, migrated=migrated)}
+    assert partners == {terminal: terminal.swapcase() for terminal in "abcdABCD"} | {"e": None, "E": None}
