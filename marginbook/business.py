@@ -16,6 +16,16 @@ SPONSOR_TERMINAL = "0000000001"
 # A legal entity that buys a single product whatever its rows say, as its tax id and that product's key.
 FIXED_PRODUCT = "90000000002=VL-5"
 
+# Each business's basic product: its family, its variant, and the subproduct that implies the family.
+ACQUIRER_BASIC = "BS,BP,BP"
+SUBSIDIARY_BASIC = "PK,BA,PR"
+
+# The subproduct that stands for "the product itself".
+GENERIC_SUBPRODUCT = "20"
+
+# A raw key that was renumbered, the first period of its new variant, and that variant.
+RENUMBERED_PRODUCT = "VD-2@202401=8"
+
 ACQUIRING = "ACQUIRING"
 NON_ACQUIRING_SERVICES = ("LOANS", "TOPUPS")
 

@@ -35,6 +35,10 @@ _SHARED_MEANINGS = {
 _SETTING_OPTIONS = {
     settings.SPONSOR_TAX_IDS: ("--sponsor-tax-ids", "the tax ids of the sponsor"),
     settings.FIXED_PRODUCTS: ("--fixed-products", "TAX_ID=KEY for each legal entity that buys a single product"),
+    settings.ACQUIRER_BASIC: ("--acquirer-basic", "its basic product's family, variant and implying subproduct"),
+    settings.SUBSIDIARY_BASIC: ("--subsidiary-basic", "its basic product's family, variant and implying subproduct"),
+    settings.GENERIC_SUBPRODUCTS: ("--generic-subproducts", "the subproducts that stand for the product itself"),
+    settings.RENUMBERED_PRODUCTS: ("--renumbered-products", "RAW_KEY@PERIOD=VARIANT for each change of a variant"),
     settings.ABSENT_MEASURES: ("--absent-measures", "names or patterns of measures that the tables may lack"),
 }
 

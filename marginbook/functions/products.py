@@ -8,16 +8,6 @@ from marginbook.business import SUB
 
 BLANK_PRODUCTS = ("", "0")
 
-# Each business's basic product: its family, its variant, and the subproduct that implies the family.
-ACQUIRER_BASIC = ("BS", "BP", "BP")
-SUBSIDIARY_BASIC = ("PK", "BA", "PR")
-
-# The subproduct that stands for "the product itself".
-GENERIC_SUBPRODUCT = "20"
-
-# A raw key that was renumbered: the key, the first period of the new variant, and that variant.
-RENUMBERED = ("VD-2", 202401, "8")
-
 
 def raw_key() -> Column:
     """Product and subproduct as stored, joined by a hyphen; null if either is null."""
@@ -27,25 +17,32 @@ def raw_key() -> Column:
 def product_key() -> Column:
     """The canonical ``family-variant`` key by which revenue is routed, or null if it can't be told.
 
-    A row without a product gets the basic product of its business, provided that its source is known. The session
-    names the tax ids that have a fixed product.
+    A row without a product gets the basic product of its business, provided that its source is known. The session's
+    settings name the basic, generic and renumbered products, and the tax ids that have a fixed one. Of several
+    renumberings of one key, the latest that has begun applies.
     """
     source, product, subproduct = F.col("source"), F.col("product"), F.col("subproduct")
     basic_family, basic_variant, basic_subproduct = (
         F.when(source == SUB, subsidiary).when(source != SUB, acquirer)
-        for acquirer, subsidiary in zip(ACQUIRER_BASIC, SUBSIDIARY_BASIC, strict=True)
+        for acquirer, subsidiary in zip(_basic(settings.ACQUIRER_BASIC), _basic(settings.SUBSIDIARY_BASIC))
     )
-    old_key, renumbered_from, new_variant = RENUMBERED
+    renumbered = sorted(settings.parsed(settings.RENUMBERED_PRODUCTS, r"(.+)@([0-9]{6})=(.+)"), reverse=True)
     blank = product.isNull() | product.isin(*BLANK_PRODUCTS)
 
     family = F.coalesce(F.when(blank | (subproduct == basic_subproduct), basic_family), product)
     own_variant = F.coalesce(
         F.when(blank, basic_variant),
-        F.when((raw_key() == old_key) & (F.col("period") >= renumbered_from), new_variant),
+        *[F.when((raw_key() == key) & (F.col("period") >= int(since)), new) for key, since, new in renumbered],
         subproduct,
     )
-    generic = (subproduct == GENERIC_SUBPRODUCT) | ((subproduct == "") & (product != ""))
+    generic = subproduct.isin(settings.listed(settings.GENERIC_SUBPRODUCTS)) | ((subproduct == "") & (product != ""))
     variant = F.when(generic, product).otherwise(own_variant)
     cleaned = F.concat(F.trim(family), F.lit("-"), F.trim(variant))
-    fixed = (entry.split("=") for entry in settings.listed(settings.FIXED_PRODUCTS))
+    fixed = settings.parsed(settings.FIXED_PRODUCTS, "(.+)=(.+)")
     return F.coalesce(*[F.when(F.col("tax_id") == tax_id, key) for tax_id, key in fixed], cleaned)
+
+
+def _basic(setting: str) -> list[str]:
+    if len(parts := settings.listed(setting)) != 3:
+        raise ValueError(f"{setting} must be FAMILY,VARIANT,SUBPRODUCT")
+    return parts

@@ -13,6 +13,7 @@ from marginbook.functions.literals import text_array
 from marginbook.functions.periods import add_months, month_index, period_at, read_period, utc_date
 from marginbook.functions.products import product_key
 from marginbook.functions.tags import TagBits
+from marginbook.settings import ACQUIRER_BASIC, GENERIC_SUBPRODUCTS, RENUMBERED_PRODUCTS, SUBSIDIARY_BASIC
 from marginbook.sources.constants import constant_table
 
 
@@ -80,6 +81,30 @@ def test_every_rule_of_the_product_key(spark):
     assert evaluate(spark, product_key(), keys, columns) == list(keys.values())
 
 
+def test_the_product_rules_are_settings(spark, settings):
+    settings({ACQUIRER_BASIC: "A,1,x", SUBSIDIARY_BASIC: "S,2,y", GENERIC_SUBPRODUCTS: "98,99"})
+    settings({RENUMBERED_PRODUCTS: "QR-1@202501=5,QR-1@202601=6"})
+    keys = {
+        ("CORE", "1", None, None, 202608): "A-1",
+        ("SUB", "1", "QR", "y", 202608): "S-y",
+        ("CORE", "1", "QR", "99", 202608): "QR-QR",
+        ("CORE", "1", "QR", "20", 202608): "QR-20",
+        ("CORE", "1", "QR", "1", 202412): "QR-1",
+        ("CORE", "1", "QR", "1", 202512): "QR-5",
+        ("CORE", "1", "QR", "1", 202601): "QR-6",
+        ("CORE", "1", "VD", "2", 202601): "VD-2",
+    }
+    columns = "source string, tax_id string, product string, subproduct string, period int"
+    assert evaluate(spark, product_key(), keys, columns) == list(keys.values())
+
+
+@pytest.mark.parametrize(("name", "value"), [(ACQUIRER_BASIC, "A,1"), (RENUMBERED_PRODUCTS, "QR-1=5")])
+def test_a_malformed_product_rule_is_named(settings, name, value):
+    settings({name: value})
+    with pytest.raises(ValueError, match=name):
+        product_key()
+
+
 def test_tag_sets_span_as_many_words_as_the_chart_needs(spark):
     tags = TagBits([*(f"product:P{number:03d}" for number in range(150)), "non_sub", "unknown"])
     rows = constant_table(spark, [("CORE", "P149"), ("SUB", "P000"), (None, None)], "source string, product string")
