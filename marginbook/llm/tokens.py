@@ -1,4 +1,4 @@
-"""Exact token counts for a byte-level BPE tokenizer, with a shortcut for pre-tokens that are one token.
+"""Exact token counts for a subword tokenizer, with a shortcut for pre-tokens that are one token.
 
 A string in the vocabulary need not encode as that token, since earlier merges can cut across it. So the merges are run
 once on the whole vocabulary, before any text is read, to prove which strings do. A pre-token that is among them counts
@@ -8,6 +8,7 @@ once on the whole vocabulary, before any text is read, to prove which strings do
 import json
 import os
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame
 from marginbook.llm.corpus import per_text, valid_text
 from marginbook.llm.kernels.bpe import Merges, pre_tokenize
 from marginbook.llm.kernels.texts import sums
+from marginbook.llm.kernels.vocabularies import JsonVocabulary, PieceVocabulary, Vocabulary
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
@@ -28,12 +30,14 @@ class TokenCounter:
     """What a task needs of a tokenizer. Its size is fixed by the vocabulary.
 
     Attributes:
-        merges: The merge rules.
+        split: Gives the pre-tokens of texts, and where each text's start.
+        merges: Counts the tokens of pre-tokens by the merge rules.
         whole_tokens: The strings of the vocabulary that are proven to encode alone as one token.
         special_tokens: Strings that are one token wherever they stand.
     """
 
-    merges: Merges
+    split: Callable[[pa.Array], tuple[pa.Array, np.ndarray]]
+    merges: Merges | Vocabulary
     whole_tokens: pa.Array
     special_tokens: tuple[str, ...]
 
@@ -46,7 +50,7 @@ class TokenCounter:
         return sums(self._count_ordinary(parts.flatten()) + 1, parts.offsets.to_numpy()) - 1
 
     def _count_ordinary(self, texts: pa.Array) -> np.ndarray:
-        pre_tokens, offsets = pre_tokenize(texts)
+        pre_tokens, offsets = self.split(texts)
         encoded = pre_tokens.dictionary_encode()
         to_merge = pc.indices_nonzero(pc.invert(pc.is_in(encoded.dictionary, self.whole_tokens))).to_numpy()
         counts = np.ones(len(encoded.dictionary), np.int64)
@@ -54,22 +58,34 @@ class TokenCounter:
         return sums(counts[encoded.indices.to_numpy()], offsets)
 
 
+def tokenizer_file(path: str | None = None) -> Path:
+    """The given file, or else ``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR`` names."""
+    return Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
+
+
 def load_counter(path: str | None = None) -> TokenCounter:
-    """Read a file of the ``tokenizers`` library and prove its whole tokens.
+    """Read a BPE ``.json`` of the ``tokenizers`` library or a SentencePiece ``.model``, and prove its whole tokens.
 
-    The default is ``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR`` names. Only plain byte-level BPE is
-    accepted, since any other kind would be counted wrongly.
+    Plain byte-level BPE is split and merged on whole arrays, which is fastest; for the other kinds their library does
+    both. A tokenizer whose counts are not the sums of its pre-tokens' is refused.
     """
-    definition = json.loads(Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_bytes())
-    _require_plain_byte_level(definition)
+    file = tokenizer_file(path)
+    if file.suffix == ".model":
+        pieces = PieceVocabulary(file.read_bytes())
+        return TokenCounter(pieces.pre_tokenize, pieces, _proven_whole(pieces.strings(), pieces), ())
+
+    definition = json.loads(source := file.read_text("utf-8"))
+    _require_countable(definition)
+    special = tuple(token["content"] for token in definition["added_tokens"])
+    if not _is_plain_byte_level(definition):
+        words = JsonVocabulary(source)
+        return TokenCounter(words.pre_tokenize, words, _proven_whole(words.strings(), words), special)
+
     vocabulary, signs = definition["model"]["vocab"], _byte_signs()
     merges = _read_merges(definition["model"], signs)
-
     as_bytes = {ord(sign): byte for byte, sign in enumerate(signs)}
-    special = tuple(token["content"] for token in definition["added_tokens"])
     spelled = [token.translate(as_bytes).encode("latin-1") for token in vocabulary if token not in special]
-    strings = pa.array(spelled, pa.large_binary())
-    return TokenCounter(merges, strings.filter(merges.count(strings) == 1), special)
+    return TokenCounter(pre_tokenize, merges, _proven_whole(spelled, merges), special)
 
 
 def count_tokens(documents: DataFrame, counter: TokenCounter) -> DataFrame:
@@ -82,6 +98,11 @@ def count_tokens(documents: DataFrame, counter: TokenCounter) -> DataFrame:
     return documents.withColumn("n_tokens", counts)
 
 
+def _proven_whole(spelled: list[str] | list[bytes], merges: Merges | Vocabulary) -> pa.Array:
+    strings = pa.array(spelled, pa.large_binary())
+    return strings.filter(merges.count(strings) == 1)
+
+
 def _byte_signs() -> list[str]:
     """How the file spells each byte: a visible Latin-1 character as itself, the others in order from U+0100."""
     hidden = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
@@ -103,14 +124,28 @@ def _read_merges(model: dict, signs: list[str]) -> Merges:
     return Merges(byte_tokens, pairs[order], np.append(order, len(order)).astype(np.int32), results.astype(np.int32))
 
 
-def _require_plain_byte_level(definition: dict) -> None:
-    model, splitter = definition["model"], definition["pre_tokenizer"] or {}
+def _require_countable(definition: dict) -> None:
+    model, splitter, added = definition["model"], definition["pre_tokenizer"], definition["added_tokens"]
+    obstacles = {
+        "a model other than BPE": model.get("type") != "BPE",
+        "dropout": model.get("dropout"),
+        "no pre-tokenizer": not splitter,
+        "a prefix for the first word only": '"prepend_scheme": "first"' in json.dumps(splitter),
+        "added tokens that depend on their neighbours": any(
+            token[flag] for token in added for flag in ("single_word", "lstrip", "rstrip")
+        ),
+        "normalised added tokens": definition["normalizer"] and any(token["normalized"] for token in added),
+    }
+    if found := [name for name, present in obstacles.items() if present]:
+        raise ValueError(f"cannot count by pre-tokens with {', '.join(found)}")
+
+
+def _is_plain_byte_level(definition: dict) -> bool:
+    splitter = definition["pre_tokenizer"]
     extras = [
         definition["normalizer"],
         splitter.get("add_prefix_space"),
         not splitter.get("use_regex", True),
-        *map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")),
-        *(token[flag] for token in definition["added_tokens"] for flag in ("single_word", "lstrip", "rstrip")),
+        *map(definition["model"].get, ("continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")),
     ]
-    if model.get("type") != "BPE" or splitter.get("type") != "ByteLevel" or any(extras):
-        raise ValueError("only byte-level BPE without normalisation, affixes or dropout can be counted")
+    return splitter["type"] == "ByteLevel" and not any(extras)

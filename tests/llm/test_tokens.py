@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from marginbook.llm.jobs import token_counts
@@ -13,6 +14,7 @@ from marginbook.llm.tokens import DEFAULT_TOKENIZER, count_tokens, load_counter
 from tests.llm.helpers import prose, unordered, with_clashes
 
 FOLDER = Path(os.environ["TOKENIZER_DIR"])
+OTHER_KINDS = ["word_bpe_49k.json", "piece_bpe_32k.model"]
 
 
 @pytest.fixture(scope="module")
@@ -21,19 +23,23 @@ def counter():
 
 
 def library_counts(texts, path=FOLDER / DEFAULT_TOKENIZER):
+    if path.suffix == ".model":
+        return list(map(len, SentencePieceProcessor(model_file=str(path)).encode([text or "" for text in texts])))
     encodings = Tokenizer.from_file(str(path)).encode_batch([text or "" for text in texts], add_special_tokens=False)
     return [len(encoding) for encoding in encodings]
 
 
-def test_awkward_texts_count_as_in_the_library(counter):
+@pytest.mark.parametrize("name", [DEFAULT_TOKENIZER, *OTHER_KINDS])
+def test_awkward_texts_count_as_in_the_library(name):
     parts = [*"'''   \n\t\r\v\x00\x1c\x85\xa0 　aA1²½é中😀́.-_", "s", "t", "re", "ve", "ll", "d", "m", "the"]
-    parts += ["<|endoftext|>", "<|", "aaaaa", "====="]
+    parts += ["<|endoftext|>", "<|", "aaaaa", "=====", "<s>", "<0x0A>", "</w>", "▁"]
     chance = random.Random(0)
     texts = ["".join(chance.choices(parts, k=chance.randrange(14))) for _ in range(20_000)]
     points = [point for point in range(0, 0x110000, 97) if not 0xD800 <= point < 0xE000]
     texts += [f"a{chr(point)}1 {chr(point)}'s" for point in points]
     texts += ["a" * 100_001, " " * 50_000 + "x", prose(1, 2000).replace(" ", "")]
-    assert counter.count(pa.array(texts, pa.binary())).tolist() == library_counts(texts)
+    counts = load_counter(str(FOLDER / name)).count(pa.array(texts, pa.binary()))
+    assert counts.tolist() == library_counts(texts, FOLDER / name)
 
 
 def test_a_vocabulary_string_that_encodes_otherwise_is_no_shortcut(tmp_path):
@@ -55,9 +61,20 @@ def test_only_the_rest_is_merged(counter, monkeypatch):
     assert merged == [b" zxqv"]
 
 
-def test_other_kinds_of_tokenizer_are_refused():
-    with pytest.raises(ValueError, match="byte-level"):
-        load_counter(str(FOLDER / "word_bpe_49k.json"))
+def test_a_tokenizer_with_random_merges_is_refused(tmp_path):
+    definition = json.loads((FOLDER / DEFAULT_TOKENIZER).read_text())
+    definition["model"]["dropout"] = 0.1
+    (path := tmp_path / "random.json").write_text(json.dumps(definition))
+    with pytest.raises(ValueError, match="dropout"):
+        load_counter(str(path))
+
+
+@pytest.mark.parametrize("name", OTHER_KINDS)
+def test_other_kinds_of_tokenizer_count_in_tasks(documents, name):
+    texts, other = [None, "", " ", "The  CAT\n", prose(0, 5000)], load_counter(str(FOLDER / name))
+    assert len(other.whole_tokens) > 30_000
+    counted = count_tokens(documents(list(enumerate(texts))), other).select("doc_id", "n_tokens").collect()
+    assert unordered(counted) == unordered(enumerate(library_counts(texts, FOLDER / name)))
 
 
 def test_odd_rows(documents, counter):
