@@ -6,6 +6,7 @@ The tables are ``documents (doc_id, text)``, ``labels (doc_id, quality, toxic)``
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from marginbook.llm.chat import rotate_perspectives
 from marginbook.llm.corpus import in_fold, read_table, text_bytes
@@ -20,7 +21,8 @@ from marginbook.llm.pii.examples import planted_examples
 from marginbook.llm.pii.patterns import CERTAIN, KINDS
 from marginbook.llm.quality import judge_quality, learn_quality_rules
 from marginbook.llm.repeats import remove_repeats
-from marginbook.llm.tokens import count_tokens, load_counter
+from marginbook.llm.sequences import fill_sequences
+from marginbook.llm.tokens import count_tokens, load_counter, tokenizer_file
 from marginbook.llm.toxicity import ToxicityModel, fit_toxicity, toxicity_score
 
 # The folds that are kept out of training, so that the models can be judged on them.
@@ -32,6 +34,14 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer: str | None =
     return pack_documents(read_table(spark, data_dir, "documents"), load_counter(tokenizer))
 
 
+def training_sequences(
+    spark: SparkSession, data_dir: str, tokenizer: str | None = None, end_token: str = "<|endoftext|>"
+) -> DataFrame:
+    """The documents as packed and padded token ids under a ``.json`` tokenizer, with the borders between them."""
+    documents = read_table(spark, data_dir, "documents")
+    return fill_sequences(documents, Tokenizer.from_file(str(tokenizer_file(tokenizer))), end_token)
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is toxic, and whether it was held out of training."""
     score = toxicity_score(train_toxicity(spark, data_dir))

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from marginbook.llm.tokens import TokenCounter, count_tokens
@@ -80,9 +80,8 @@ def pack_sequences(sized: DataFrame, costs: Mapping[int, float], pool_pieces: in
     )
     pools = pieces.count() // pool_pieces + 1
 
-    def pack_pool(pool: pa.Table) -> pa.Table:
-        pool = pool.sort_by([("n_tokens", "descending"), ("doc_id", "ascending"), ("doc_offset", "ascending")])
-        packing = best_fit(pool["n_tokens"].to_pylist(), costs)
+    def place(pool: pa.Table) -> pa.Table:
+        pool, packing = pack_pool(pool, costs)
         return pa.table(
             {
                 **{name: pool[name] for name in ("doc_id", "doc_offset", "n_tokens")},
@@ -93,8 +92,18 @@ def pack_sequences(sized: DataFrame, costs: Mapping[int, float], pool_pieces: in
             }
         )
 
-    dealt = pieces.withColumn("pool", F.pmod(F.xxhash64("ticket"), F.lit(pools))).drop("ticket")
-    return dealt.groupBy("pool").applyInArrow(pack_pool, _PLACED)
+    return by_pool(pieces, pools).applyInArrow(place, _PLACED)
+
+
+def by_pool(pieces: DataFrame, pools: int) -> GroupedData:
+    """Pieces with distinct ``ticket`` numbers, dealt evenly into groups by ``pool``."""
+    return pieces.withColumn("pool", F.pmod(F.xxhash64("ticket"), F.lit(pools))).drop("ticket").groupBy("pool")
+
+
+def pack_pool(pool: pa.Table, costs: Mapping[int, float]) -> tuple[pa.Table, Packing]:
+    """A pool's pieces from the largest down, and where best fit puts them."""
+    pool = pool.sort_by([("n_tokens", "descending"), ("doc_id", "ascending"), ("doc_offset", "ascending")])
+    return pool, best_fit(pool["n_tokens"].to_pylist(), costs)
 
 
 def best_fit(sizes: Sequence[int], costs: Mapping[int, float]) -> Packing:
