@@ -13,7 +13,7 @@ from marginbook.llm.corpus import in_fold, read_table, text_bytes
 from marginbook.llm.decontamination import Matching, find_contamination
 from marginbook.llm.kernels.gru import Shape
 from marginbook.llm.kernels.minhash import MinHash
-from marginbook.llm.language_model import score_documents, train_language_model
+from marginbook.llm.language_model import train_and_score
 from marginbook.llm.near_duplicates import group_near_duplicates
 from marginbook.llm.packing import pack_documents
 from marginbook.llm.pii.detector import Boosting, find_personal_data, fit_detector
@@ -115,8 +115,8 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str, minhash: MinHash =
 def language_model_scores(spark: SparkSession, data_dir: str, shape: Shape = Shape()) -> DataFrame:
     """The log probability of each document under a model of four fifths of the corpus, and under their unigrams."""
     documents, held_out = read_table(spark, data_dir, "documents"), in_fold(LANGUAGE_MODEL_TEST_FOLD)
-    model = train_language_model(documents.where(~held_out), shape)
-    return score_documents(documents, model).select(
+    model, scores = train_and_score(documents, ~held_out, shape)
+    return scores.select(
         *["doc_id", held_out.alias("held_out"), "n_tokens", "n_known"],
         F.lit(model.lexicon.tokens).cast("bigint").alias("train_tokens"),
         *["base_score", "score", "perplexity"],

@@ -6,7 +6,8 @@ by their first letters, which works for unseen words too. They share their class
 and one more share stands for the unseen ones.
 
 The counts of all words are a table that grows with the corpus. A bounded *lexicon* of the most frequent is broadcast,
-and the remaining words, none of which is frequent in training, are joined to the table.
+and the remaining words, none of which is frequent in training, are joined to the table. After the counting, each text
+is read once more and written down as symbols, on which the network is both trained and run.
 """
 
 from collections.abc import Iterator, Sequence
@@ -16,7 +17,7 @@ from math import log, log10
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginbook.llm.corpus import per_text, settled, text_bytes
@@ -24,8 +25,10 @@ from marginbook.llm.kernels.gru import END, Network, Shape, Trainer
 from marginbook.llm.kernels.texts import (
     WHITESPACE,
     chunks,
+    cut,
     find,
     fingerprints,
+    flatten,
     leading_bytes,
     lists,
     split_words,
@@ -40,14 +43,17 @@ SMOOTHING = 0.5
 # The phases of training: the share of the documents that has been read by the end of each, and its learning rate.
 SCHEDULE = ((1 / 8, 0.03), (3 / 8, 0.02), (1, 0.007))
 
+LEXICON_WORDS = 2**19
+
 # The hash that stands for the end of a document.
 _END_WORD = 0
 
+_SYMBOL = np.dtype("<i2")
 _NO_SYMBOL = -1
 _INITIAL_BYTES = 2
 
 # The more documents are scored together, the better the longest one's steps are shared.
-_SCORING_BYTES = 64 * 2**20
+_SCORING_BYTES = 20 * 2**20
 
 
 @dataclass(frozen=True)
@@ -86,7 +92,7 @@ def train_language_model(
     documents: DataFrame,
     shape: Shape = Shape(),
     schedule: Sequence[tuple[float, float]] = SCHEDULE,
-    lexicon_words: int = 2**19,
+    lexicon_words: int = LEXICON_WORDS,
 ) -> LanguageModel:
     """Count the tokens of every ``text`` and train the network on each of them once.
 
@@ -95,40 +101,73 @@ def train_language_model(
     ``lexicon_words`` bounds the broadcast. A null text is empty, repeated rows count, and no rows give a model to
     which every word is unseen.
     """
-    texts = documents.select(F.pmod(F.xxhash64("doc_id"), F.lit(1024)).alias("lot"), text_bytes().alias("text"))
-    tallies = texts.select("text").mapInArrow(_count_tokens, "word bigint, initials int, count bigint")
+    return _fit(documents, F.lit(True), shape, schedule, lexicon_words)[0]
+
+
+def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
+    """Per row ``doc_id``, ``n_tokens``, ``n_known`` (seen in training), ``base_score``, ``score`` and ``perplexity``.
+
+    ``score`` is the decimal logarithm of the whole text's probability under the model, and ``base_score`` the same
+    under the smoothed unigram counts. A null or empty text is just its end. Each row is scored alone, whatever its id.
+    Other columns are ignored, and no rows give no rows.
+    """
+    return _scores(_encoded(documents, model.lexicon), model)
+
+
+def train_and_score(
+    documents: DataFrame,
+    is_training: Column,
+    shape: Shape = Shape(),
+    schedule: Sequence[tuple[float, float]] = SCHEDULE,
+    lexicon_words: int = LEXICON_WORDS,
+) -> tuple[LanguageModel, DataFrame]:
+    """:func:`train_language_model` on the rows for which ``is_training`` holds, and :func:`score_documents` on all.
+
+    This saves one pass over the texts against calling the two.
+    """
+    model, encoded = _fit(documents, is_training, shape, schedule, lexicon_words)
+    return model, _scores(encoded, model)
+
+
+def _fit(
+    documents: DataFrame, is_training: Column, shape: Shape, schedule: Sequence[tuple[float, float]], lexicon_words: int
+) -> tuple[LanguageModel, DataFrame]:
+    """The model, and all documents in its symbols."""
+    if shape.symbols > np.iinfo(_SYMBOL).max:
+        raise ValueError(f"a network can have {np.iinfo(_SYMBOL).max} symbols at most")
+    texts = documents.where(is_training).select(text_bytes().alias("text"))
+    tallies = texts.mapInArrow(_count_tokens, "word bigint, initials int, count bigint")
     counts = settled(tallies.groupBy("word", "initials").agg(F.sum("count").alias("count")))
     lexicon = _build_lexicon(counts, shape, lexicon_words)
+    encoded = _encoded(documents, lexicon, is_training.alias("is_training"))
 
+    lot = F.pmod(F.xxhash64("doc_id"), F.lit(1024)) / 1024
     network, read = Network(shape, lexicon.masses / lexicon.masses.sum()), 0.0
     for until, learning_rate in schedule:
-        phase = texts.where((F.col("lot") >= 1024 * read) & (F.col("lot") < 1024 * until)).select("text")
-        learn = partial(_learn, lexicon, network, learning_rate)
-        learned = phase.mapInArrow(learn, "place int, sum double, tokens bigint")
+        phase = encoded.where(F.col("is_training") & (lot >= read) & (lot < until)).select("symbols")
+        learned = phase.mapInArrow(partial(_learn, network, learning_rate), "place int, sum double, tokens bigint")
         averaged = learned.groupBy("place").agg((F.sum("sum") / F.sum("tokens")).alias("weight")).toArrow()
         if averaged.num_rows:
             network = Network(shape, network.shares, averaged.sort_by("place")["weight"].to_numpy())
         read = until
-    return LanguageModel(counts, lexicon, network)
+    return LanguageModel(counts, lexicon, network), encoded
 
 
-def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """Per row ``doc_id``, ``n_tokens``, ``n_known`` (seen in training), ``base_score``, ``score`` and ``perplexity``.
+def _encoded(documents: DataFrame, lexicon: Lexicon, *keep: Column) -> DataFrame:
+    """A table of ``doc_id``, a distinct ``row`` number, the columns to ``keep`` and the fields of :func:`_encode`."""
+    fields = "symbols binary, n_tokens bigint, log_counts double, log_masses double, rare array<bigint>"
+    encoding = per_text(partial(_encode, lexicon), fields, text_bytes()).alias("encoding")
+    numbered = documents.select("doc_id", F.monotonically_increasing_id().alias("row"), *keep, encoding)
+    return settled(numbered.select("*", "encoding.*").drop("encoding"))
 
-    ``score`` is the decimal logarithm of the whole text's probability under the model, and ``base_score`` the same
-    under the smoothed unigram counts. A null or empty text is just its end. Each row is scored alone, whatever its id.
-    Other columns are ignored, and no rows give no rows.
-    """
-    partly = per_text(
-        partial(_score, model.lexicon, model.network),
-        "n_tokens bigint, log_counts double, per_mass double, rare array<bigint>",
-        text_bytes(),
-        _SCORING_BYTES,
-    )
-    numbered = documents.select("doc_id", F.monotonically_increasing_id().alias("row"), partly.alias("partly"))
-    scored = settled(numbered.select("doc_id", "row", "partly.*"))
 
-    rare_words = salted_join(scored.select("row", F.explode("rare").alias("word")), model.counts, ["word"])
+def _scores(encoded: DataFrame, model: LanguageModel) -> DataFrame:
+    """A word's probability is that of its symbol times its smoothed count over the symbol's mass."""
+    of_symbols = per_text(partial(_log_likelihoods, model.network), "double", F.col("symbols"), _SCORING_BYTES)
+    per_mass = (of_symbols - F.col("log_masses")).alias("per_mass")
+    scored = settled(encoded.select("doc_id", "row", "n_tokens", "log_counts", per_mass))
+
+    rare_words = salted_join(encoded.select("row", F.explode("rare").alias("word")), model.counts, ["word"])
     rare = rare_words.groupBy("row").agg(
         F.count_if(F.col("count").isNull()).alias("unseen"),
         F.sum(F.log10(F.coalesce("count", F.lit(0)) + SMOOTHING)).alias("rare_log_counts"),
@@ -156,14 +195,14 @@ def _build_lexicon(counts: DataFrame, shape: Shape, size: int) -> Lexicon:
     words, smoothed = listed["word"].to_numpy(), listed["count"].to_numpy() + SMOOTHING
 
     head = np.lexsort((-smoothed, words != _END_WORD))[: shape.words]
-    symbols = np.full(len(words) + 1, _NO_SYMBOL, np.int16)
+    symbols = np.full(len(words) + 1, _NO_SYMBOL, _SYMBOL)
     symbols[head] = np.arange(len(head))
 
     by_initials = counts.groupBy("initials").agg(F.sum(F.col("count") + SMOOTHING).alias("mass")).toArrow()
     tail = np.bincount(by_initials["initials"].to_numpy(), by_initials["mass"].to_numpy(), 256**_INITIAL_BYTES)
     tail = tail - np.bincount(listed["initials"].to_numpy()[head], smoothed[head], len(tail))
     passed = (np.cumsum(tail) - tail / 2) / (tail.sum() + 1)
-    tail_symbols = (shape.words + passed * shape.tail_classes).astype(np.int16)
+    tail_symbols = (shape.words + passed * shape.tail_classes).astype(_SYMBOL)
 
     masses = np.zeros(shape.symbols)
     masses[END] = masses[shape.words :] = SMOOTHING
@@ -206,12 +245,10 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield from merged.rename_columns({"count_sum": "count"}).to_batches()
 
 
-def _learn(
-    lexicon: Lexicon, network: Network, learning_rate: float, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _learn(network: Network, learning_rate: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     trainer, read = Trainer(network, learning_rate), 0
     for batch in batches:
-        stream = np.concatenate([tokens.look_up(lexicon)[1] for tokens in _tokenize(batch["text"])])
+        stream = _as_stream(batch["symbols"])
         trainer.learn(stream)
         read += len(stream)
     if read:
@@ -220,24 +257,24 @@ def _learn(
         yield pa.record_batch({"place": places, "sum": weights * read, "tokens": np.full(len(weights), read)})
 
 
-def _score(lexicon: Lexicon, network: Network, texts: pa.Array) -> pa.Array:
-    """The parts of each text's score, and the ``rare`` words whose counts are missing from ``log_counts``.
-
-    A word's probability is that of its symbol times its smoothed count over the symbol's mass.
-    """
-    streams, sizes, log_counts, log_masses, rare = [], [], [], [], []
-    for tokens in _tokenize(texts):
-        (places, stream), offsets = tokens.look_up(lexicon), tokens.offsets
-        streams.append(stream)
-        sizes.append(np.diff(offsets))
-        log_counts.append(sums(lexicon.log_counts[places][tokens.ids], offsets))
-        log_masses.append(sums(np.log10(np.maximum(lexicon.masses, SMOOTHING))[stream], offsets))
-        unlisted = np.flatnonzero((places == len(lexicon.words))[tokens.ids])
-        owners = np.searchsorted(offsets, unlisted, "right") - 1
-        rare.append(lists(owners, tokens.words[tokens.ids[unlisted]], len(offsets) - 1))
+def _encode(lexicon: Lexicon, texts: pa.Array) -> pa.Array:
+    """Per text its symbols, the parts of its score that need no network, and the words beyond the lexicon."""
+    tokens = _Tokens(texts)
+    (places, stream), offsets = tokens.look_up(lexicon), tokens.offsets
+    unlisted = np.flatnonzero((places == len(lexicon.words))[tokens.ids])
+    owners = np.searchsorted(offsets, unlisted, "right") - 1
     return struct(
-        n_tokens=np.concatenate(sizes),
-        log_counts=np.concatenate(log_counts),
-        per_mass=network.log_likelihoods(np.concatenate(streams)) / log(10) - np.concatenate(log_masses),
-        rare=pa.concat_arrays(rare),
+        symbols=cut(stream.tobytes(), offsets * _SYMBOL.itemsize).cast(pa.binary()),
+        n_tokens=np.diff(offsets),
+        log_counts=sums(lexicon.log_counts[places][tokens.ids], offsets),
+        log_masses=sums(np.log10(np.maximum(lexicon.masses, SMOOTHING))[stream], offsets),
+        rare=lists(owners, tokens.words[tokens.ids[unlisted]], len(texts)),
     )
+
+
+def _log_likelihoods(network: Network, symbols: pa.Array) -> pa.Array:
+    return pa.array(network.log_likelihoods(_as_stream(symbols)) / log(10))
+
+
+def _as_stream(symbols: pa.Array) -> np.ndarray:
+    return np.frombuffer(flatten(symbols)[0], _SYMBOL)

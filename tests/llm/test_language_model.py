@@ -4,10 +4,11 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from marginbook.llm.jobs import language_model_scores
 from marginbook.llm.kernels.gru import END, Network, Shape, Trainer
-from marginbook.llm.language_model import score_documents, train_language_model
+from marginbook.llm.language_model import score_documents, train_and_score, train_language_model
 from tests.llm.helpers import fold, prose, with_clashes
 
 SMALL = Shape(hidden=6, word_classes=2, class_size=3, tail_classes=2, window=4)
@@ -86,6 +87,16 @@ def test_words_beyond_the_lexicon_and_odd_rows_are_counted_exactly(documents, as
         assert -math.inf < row.score < 0
 
 
+def test_training_while_scoring_learns_nothing_from_the_other_rows(documents):
+    training = [(seed, prose(seed, 50, 12)) for seed in range(20)]
+    rows = documents([*training, (20, prose(0, 900, 3)), (None, "wa wb unseen")]).coalesce(1)
+    alone = train_language_model(documents(training).coalesce(1), SMALL, [(1, 0.01)])
+    model, scores = train_and_score(rows, F.col("doc_id") < 20, SMALL, [(1, 0.01)])
+    assert np.array_equal(model.network.weights, alone.network.weights)
+    expected = {row.doc_id: row.score for row in score_documents(rows, alone).collect()}
+    assert {row.doc_id: row.score for row in scores.collect()} == pytest.approx(expected)
+
+
 def test_empty_tables(documents):
     model = train_language_model(documents([]))
     [row] = score_documents(documents([(1, "two words")]), model).collect()
