@@ -1,18 +1,25 @@
-"""Counting the tokens of a byte-level BPE vocabulary without building the token sequences."""
+"""Splitting and merging by a byte-level BPE vocabulary, on whole arrays of texts at once."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
-from marginbook.llm.kernels.texts import cut, find, flatten, offsets_of
+from marginbook.llm.kernels.texts import cut, find, flatten, offsets_of, ranges
 
 _LETTER, _NUMBER, _OTHER, _SPACE = range(4)
 
 # The English endings that, with the apostrophe before them, are pre-tokens of their own.
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 
+# A sweep applies one rule per piece. Longer pieces would need thousands of sweeps, and are merged with a heap instead.
+_SWEPT_BYTES = 1024
+
 
 @dataclass(frozen=True)
 class Merges:
@@ -31,7 +38,24 @@ class Merges:
     results: np.ndarray
 
     def count(self, pieces: pa.Array) -> np.ndarray:
-        """The number of tokens in each non-empty piece. Every step applies to each piece its own earliest rule."""
+        """The number of tokens in each non-empty piece."""
+        return np.diff(self.encode(pieces)[1])
+
+    def encode(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of non-empty pieces end to end, and where each piece's start, followed by their total."""
+        counts = pc.binary_length(pieces).to_numpy().astype(np.int64)
+        slots, is_long = offsets_of(counts), counts > _SWEPT_BYTES
+        tokens = np.empty(slots[-1], np.int32)
+        short = np.flatnonzero(~is_long)
+        for finished, sizes, merged in self._sweep(pieces.take(short)):
+            counts[short[finished]], tokens[ranges(slots[short[finished]], sizes)] = sizes, merged
+        for place in np.flatnonzero(is_long):
+            merged = [token.id for token in self._heap_model.tokenize(pieces[place].as_py().decode("latin-1"))]
+            counts[place], tokens[slots[place] : slots[place] + len(merged)] = len(merged), merged
+        return tokens[ranges(slots[:-1], counts)], offsets_of(counts)
+
+    def _sweep(self, pieces: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Every step applies to each piece its own earliest rule, and yields those that have none with their tokens."""
         data, offsets = flatten(pieces)
         never = len(self.results)
         counts, live = np.diff(offsets), np.arange(len(pieces))
@@ -40,21 +64,29 @@ class Merges:
         last[offsets[1:] - 1] = True
         ranks = self._rank_with_next(tokens, last, np.arange(len(tokens)))
         while len(live):
-            starts = offsets_of(counts[live])[:-1]
-            earliest = np.minimum.reduceat(ranks, starts)
-            due = np.repeat(earliest, counts[live])
-            staying = due < never
+            earliest = np.minimum.reduceat(ranks, offsets_of(counts)[:-1])
+            due = np.repeat(earliest, counts)
+            staying, finished = due < never, earliest == never
+            yield live[finished], counts[finished], tokens.compress(~staying)
+
             merging = _every_other(np.flatnonzero(staying & (ranks == due)))
             tokens[merging], last[merging] = self.results[ranks[merging]], last[merging + 1]
             staying[merging + 1], ranks[merging] = False, -1
             tokens, ranks, last = tokens.compress(staying), ranks.compress(staying), last.compress(staying)
 
-            live = live[earliest < never]
-            counts[live] = np.diff(np.flatnonzero(last), prepend=-1)
+            live, counts = live[~finished], np.diff(np.flatnonzero(last), prepend=-1)
             merged = np.flatnonzero(ranks < 0)
             changed = np.concatenate([merged, merged - 1])
             ranks[changed] = self._rank_with_next(tokens, last, changed)
-        return counts
+
+    @cached_property
+    def _heap_model(self) -> BPE:
+        """The same rules for the tokenizer library, with each byte spelled as its Latin-1 character."""
+        spelled, rules = {token: chr(byte) for byte, token in enumerate(self.byte_tokens.tolist())}, []
+        for pair, result in zip(self.pairs[np.argsort(self.ranks[:-1])].tolist(), self.results.tolist()):
+            rules.append((spelled[pair >> 32], spelled[pair & 2**32 - 1]))
+            spelled[result] = "".join(rules[-1])
+        return BPE({spelling: token for token, spelling in spelled.items()}, rules)
 
     def _rank_with_next(self, tokens: np.ndarray, last: np.ndarray, places: np.ndarray) -> np.ndarray:
         pairs = tokens[places].astype(np.int64) << 32 | tokens.take(places + 1, mode="clip")

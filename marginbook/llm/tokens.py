@@ -75,14 +75,15 @@ def load_counter(path: str | None = None) -> TokenCounter:
         return TokenCounter(pieces.pre_tokenize, pieces, _proven_whole(pieces.strings(), pieces), ())
 
     definition = json.loads(source := file.read_text("utf-8"))
-    _require_countable(definition)
+    if found := obstacles(definition):
+        raise ValueError(f"cannot count by pre-tokens with {', '.join(found)}")
     special = tuple(token["content"] for token in definition["added_tokens"])
-    if not _is_plain_byte_level(definition):
+    if not is_plain_byte_level(definition):
         words = JsonVocabulary(source)
         return TokenCounter(words.pre_tokenize, words, _proven_whole(words.strings(), words), special)
 
     vocabulary, signs = definition["model"]["vocab"], _byte_signs()
-    merges = _read_merges(definition["model"], signs)
+    merges = read_merges(definition["model"])
     as_bytes = {ord(sign): byte for byte, sign in enumerate(signs)}
     spelled = [token.translate(as_bytes).encode("latin-1") for token in vocabulary if token not in special]
     return TokenCounter(pre_tokenize, merges, _proven_whole(spelled, merges), special)
@@ -92,7 +93,8 @@ def count_tokens(documents: DataFrame, counter: TokenCounter) -> DataFrame:
     """Add ``n_tokens``, the number of tokens in the whole ``text``, without begin or end tokens.
 
     A column of that name is replaced, and all others stay. Null and empty texts have 0 tokens, and bytes that are not
-    UTF-8 count as replacement characters. Each row is counted alone, and no rows give no rows.
+    UTF-8 count as replacement characters. Each row is counted alone, and no rows give no rows. A very long text takes
+    some tens of times its size in memory, and nearly linear time even if it is one pre-token.
     """
     counts = per_text(lambda texts: pa.array(counter.count(texts)), "bigint", valid_text().cast("binary"))
     return documents.withColumn("n_tokens", counts)
@@ -109,7 +111,8 @@ def _byte_signs() -> list[str]:
     return [chr(256 + hidden.index(byte) if byte in hidden else byte) for byte in range(256)]
 
 
-def _read_merges(model: dict, signs: list[str]) -> Merges:
+def read_merges(model: dict) -> Merges:
+    """The rules in the ``model`` part of a byte-level tokenizer's definition."""
     ids = model["vocab"]
     rules = (rule.split(" ") if isinstance(rule, str) else rule for rule in model["merges"])
     left, right, results = np.array([(ids[a], ids[b], ids[a + b]) for a, b in rules], np.int64).reshape(-1, 3).T
@@ -120,13 +123,14 @@ def _read_merges(model: dict, signs: list[str]) -> Merges:
         raise ValueError("a merge rule uses a token that a later rule makes")
     pairs = left << 32 | right
     order = np.argsort(pairs)
-    byte_tokens = np.array([ids[sign] for sign in signs], np.int32)
+    byte_tokens = np.array([ids[sign] for sign in _byte_signs()], np.int32)
     return Merges(byte_tokens, pairs[order], np.append(order, len(order)).astype(np.int32), results.astype(np.int32))
 
 
-def _require_countable(definition: dict) -> None:
+def obstacles(definition: dict) -> list[str]:
+    """The features of a tokenizer that keep a text's tokens from being those of its pre-tokens, each taken alone."""
     model, splitter, added = definition["model"], definition["pre_tokenizer"], definition["added_tokens"]
-    obstacles = {
+    features = {
         "a model other than BPE": model.get("type") != "BPE",
         "dropout": model.get("dropout"),
         "no pre-tokenizer": not splitter,
@@ -136,11 +140,11 @@ def _require_countable(definition: dict) -> None:
         ),
         "normalised added tokens": definition["normalizer"] and any(token["normalized"] for token in added),
     }
-    if found := [name for name, present in obstacles.items() if present]:
-        raise ValueError(f"cannot count by pre-tokens with {', '.join(found)}")
+    return [name for name, present in features.items() if present]
 
 
-def _is_plain_byte_level(definition: dict) -> bool:
+def is_plain_byte_level(definition: dict) -> bool:
+    """Whether a tokenizer without obstacles splits and merges bytes, and does nothing else."""
     splitter = definition["pre_tokenizer"]
     extras = [
         definition["normalizer"],
