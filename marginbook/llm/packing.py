@@ -12,11 +12,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marginbook.llm.pools import pack_in_pools
 from marginbook.llm.tokens import TokenCounter, count_tokens
-from marginbook.sources.workspace import staged
 
 SEQUENCE_LENGTHS = (512, 1024, 2048, 4096, 8192)
 
@@ -37,10 +37,10 @@ class Packing:
         capacities: The length of each bin.
     """
 
-    bins: list[int]
-    offsets: list[int]
-    loads: list[int]
-    capacities: list[int]
+    bins: Sequence[int]
+    offsets: Sequence[int]
+    loads: Sequence[int]
+    capacities: Sequence[int]
 
 
 def transformer_costs(
@@ -61,49 +61,36 @@ def pack_sequences(sized: DataFrame, costs: Mapping[int, float], pool_pieces: in
 
     Returns one row per piece: ``n_tokens`` tokens of ``doc_id`` from ``doc_offset`` on lie at ``sequence_offset`` in
     ``sequence_id``, which holds ``sequence_tokens`` of its ``capacity``. A task packs about ``pool_pieces`` pieces at
-    a time. Pieces of equal size are taken by id and offset, and of equally full bins the older one.
+    a time. Pieces of equal size are taken by id and offset, and of equally full bins the older one, so the plan does
+    not depend on the partitioning.
 
     A document whose size is null or not positive has no pieces. Each row is packed, also if its id is null or
     repeated. Other columns are ignored, and no rows give no rows.
     """
-    if not costs or min(costs) < 1 or pool_pieces < 1:
-        raise ValueError("sequence lengths and pool_pieces must be positive")
+    if not costs or min(costs) < 1:
+        raise ValueError("sequence lengths must be positive")
     costs, longest = dict(costs), max(costs)
     size = F.col("n_tokens").cast("bigint")
-    # The ticket spreads even identical rows, and once written it is the same for every attempt of a task.
-    pieces = staged(
+    pieces = (
         sized.select(F.col("doc_id").cast("bigint"), size)
         .where(size > 0)
         .withColumn("doc_offset", F.explode(F.sequence(F.lit(0), size - 1, F.lit(longest))))
         .withColumn("n_tokens", F.least(size - F.col("doc_offset"), F.lit(longest)))
-        .withColumn("ticket", F.monotonically_increasing_id())
     )
-    pools = pieces.count() // pool_pieces + 1
 
     def place(pool: pa.Table) -> pa.Table:
-        pool, packing = pack_pool(pool, costs)
+        packing = best_fit(pool["n_tokens"].to_pylist(), costs)
         return pa.table(
             {
                 **{name: pool[name] for name in ("doc_id", "doc_offset", "n_tokens")},
-                "sequence_id": np.array(packing.bins) * pools + pool["pool"].to_numpy(),
+                "sequence_id": packing.bins,
                 "sequence_offset": packing.offsets,
                 "sequence_tokens": np.take(packing.loads, packing.bins),
                 "capacity": np.take(packing.capacities, packing.bins),
             }
         )
 
-    return by_pool(pieces, pools).applyInArrow(place, _PLACED)
-
-
-def by_pool(pieces: DataFrame, pools: int) -> GroupedData:
-    """Pieces with distinct ``ticket`` numbers, dealt evenly into groups by ``pool``."""
-    return pieces.withColumn("pool", F.pmod(F.xxhash64("ticket"), F.lit(pools))).drop("ticket").groupBy("pool")
-
-
-def pack_pool(pool: pa.Table, costs: Mapping[int, float]) -> tuple[pa.Table, Packing]:
-    """A pool's pieces from the largest down, and where best fit puts them."""
-    pool = pool.sort_by([("n_tokens", "descending"), ("doc_id", "ascending"), ("doc_offset", "ascending")])
-    return pool, best_fit(pool["n_tokens"].to_pylist(), costs)
+    return pack_in_pools(pieces, F.lit(1), pool_pieces, place, _PLACED)
 
 
 def best_fit(sizes: Sequence[int], costs: Mapping[int, float]) -> Packing:

@@ -4,18 +4,20 @@
 the task that packs a pool also fills its sequences, and the tokens are shuffled once.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from marginbook.llm.corpus import per_text, valid_text
+from marginbook.llm.encoding import ids_of, token_pieces
 from marginbook.llm.kernels.texts import lists, offsets_of, ranges, struct
-from marginbook.llm.packing import Packing, by_pool, pack_pool, transformer_costs
-from marginbook.sources.workspace import staged
+from marginbook.llm.packing import Packing, best_fit, transformer_costs
+from marginbook.llm.pools import pack_in_pools
+
+POOL_TOKENS = 2**22
 
 _SEQUENCES = """
     sequence_id bigint, n_tokens bigint, input_ids array<int>,
@@ -31,9 +33,9 @@ def fill_sequences(
     tokenizer: Tokenizer,
     end_token: str = "<|endoftext|>",
     costs: Mapping[int, float] | None = None,
-    pool_tokens: int = 2**22,
+    pool_tokens: int = POOL_TOKENS,
 ) -> DataFrame:
-    """Encode each whole ``text``, add ``end_token``, and pack it all into sequences of the lengths in ``costs``.
+    """Encode each whole ``text``, add ``end_token``, and pack it all by best fit into the lengths in ``costs``.
 
     Returns one row per sequence. Its ``input_ids`` are ``n_tokens`` tokens and then end tokens up to its length. Each
     of its ``segments`` says that the ids from ``start`` to the exclusive ``end`` are those of ``doc_id`` from
@@ -43,48 +45,37 @@ def fill_sequences(
     are ignored, and no rows give no rows.
     """
     costs, end_id = dict(costs or transformer_costs()), tokenizer.token_to_id(end_token)
-    if end_id is None or tokenizer.truncation or tokenizer.padding:
-        raise ValueError(f"the tokenizer must know {end_token} and neither truncate nor pad")
-    if min(costs) < 1 or pool_tokens < 1:
-        raise ValueError("sequence lengths and pool_tokens must be positive")
-    pieces = staged(_encoded_pieces(documents, tokenizer, end_id, max(costs)))
-    pools = (pieces.agg(F.sum(F.col("n_tokens") + _PIECE_WEIGHT)).first()[0] or 0) // pool_tokens + 1
+    if end_id is None:
+        raise ValueError(f"the tokenizer must know {end_token}")
+    if min(costs) < 1:
+        raise ValueError("sequence lengths must be positive")
+    pieces = token_pieces(documents, tokenizer, end_id, max(costs))
+    return fill_in_pools(pieces, lambda sizes: best_fit(sizes.tolist(), costs), end_id, pool_tokens)
+
+
+def fill_in_pools(
+    pieces: DataFrame, plan: Callable[[np.ndarray], Packing], padding: int, pool_tokens: int
+) -> DataFrame:
+    """Sequences of the given token pieces, which lie where ``plan`` puts their sizes."""
 
     def fill(pool: pa.Table) -> pa.Table:
-        pool, packing = pack_pool(pool, costs)
+        packing = plan(pool["n_tokens"].to_numpy())
         return pa.table(
             {
-                "sequence_id": np.arange(len(packing.loads)) * pools + pool["pool"][0].as_py(),
+                "sequence_id": np.arange(len(packing.loads)),
                 "n_tokens": packing.loads,
-                "input_ids": _input_ids(pool, packing, end_id),
+                "input_ids": _input_ids(pool, packing, padding),
                 "segments": _segments(pool, packing),
             }
         )
 
-    return by_pool(pieces, pools).applyInArrow(fill, _SEQUENCES)
-
-
-def _encoded_pieces(documents: DataFrame, tokenizer: Tokenizer, end_id: int, longest: int) -> DataFrame:
-    def encode(texts: pa.Array) -> pa.Array:
-        encodings = (tokenizer.encode(text.decode(), add_special_tokens=False) for text in texts.to_pylist())
-        return pa.array([[*encoding.ids, end_id] for encoding in encodings], pa.list_(pa.int32()))
-
-    def piece(offset: Column) -> Column:
-        return F.struct(offset.cast("bigint").alias("doc_offset"), F.slice("ids", offset + 1, longest).alias("ids"))
-
-    ids = per_text(encode, "array<int>", valid_text().cast("binary"))
-    return (
-        documents.select(F.col("doc_id").cast("bigint"), ids.alias("ids"))
-        .select("doc_id", F.inline(F.transform(F.sequence(F.lit(0), F.size("ids") - 1, F.lit(longest)), piece)))
-        .withColumns({"n_tokens": F.size("ids"), "ticket": F.monotonically_increasing_id()})
-    )
+    return pack_in_pools(pieces, F.col("n_tokens") + _PIECE_WEIGHT, pool_tokens, fill, _SEQUENCES)
 
 
 def _input_ids(pool: pa.Table, packing: Packing, padding: int) -> pa.Array:
     borders = offsets_of(packing.capacities)
     ids = np.full(borders[-1], padding, np.int32)
-    places = ranges(borders[packing.bins] + packing.offsets, pool["n_tokens"].to_numpy())
-    ids[places] = pool["ids"].combine_chunks().flatten().to_numpy()
+    ids[ranges(borders[packing.bins] + packing.offsets, pool["n_tokens"].to_numpy())] = ids_of(pool)
     return pa.ListArray.from_arrays(borders.astype(np.int32), ids)
 
 
