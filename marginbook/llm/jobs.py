@@ -1,19 +1,26 @@
 """The operators applied to the whole tables of a folder, each with a report of one row per document or example.
 
-The tables are ``documents (doc_id, text)``, ``labels (doc_id, quality, toxic)``, ``benchmark (item_id, text)`` and
-``conversations (conv_id, turn, role, text)``. The operators' docstrings say how odd rows are treated.
+The tables are ``documents (doc_id, text)``, ``labels (doc_id, quality, toxic)``, ``benchmark (item_id, text)``,
+``conversations (conv_id, turn, role, text)`` and ``embeddings (vec_id, embedding, label)``. The operators' docstrings
+say how odd rows are treated.
 """
 
+import hashlib
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from marginbook.llm.balancing import WINDOW, balance_pieces
 from marginbook.llm.chat import rotate_perspectives
-from marginbook.llm.corpus import in_fold, read_table, text_bytes
+from marginbook.llm.corpus import in_fold, read_table, settled, text_bytes
 from marginbook.llm.decontamination import Matching, find_contamination
+from marginbook.llm.encoding import token_pieces
 from marginbook.llm.kernels.gru import Shape
 from marginbook.llm.kernels.minhash import MinHash
 from marginbook.llm.language_model import train_and_score
+from marginbook.llm.manifest import TreeShape, write_manifest
 from marginbook.llm.near_duplicates import group_near_duplicates
 from marginbook.llm.packing import pack_documents
 from marginbook.llm.pii.detector import Boosting, find_personal_data, fit_detector
@@ -24,6 +31,11 @@ from marginbook.llm.repeats import remove_repeats
 from marginbook.llm.sequences import fill_sequences
 from marginbook.llm.tokens import count_tokens, load_counter, tokenizer_file
 from marginbook.llm.toxicity import ToxicityModel, fit_toxicity, toxicity_score
+from marginbook.llm.vector_codes import Quantizing, encode_vectors, fit_codebooks
+from marginbook.operators.joins import lookup_join
+from marginbook.sources.workspace import output_folder
+
+DOCUMENT_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
 # The folds that are kept out of training, so that the models can be judged on them.
 CLASSIFIER_TEST_FOLD, LANGUAGE_MODEL_TEST_FOLD = 0, 1
@@ -132,6 +144,48 @@ def quality_verdicts(spark: SparkSession, data_dir: str, max_examples: int = 20_
     )
 
 
+def dataset_manifest(
+    spark: SparkSession,
+    data_dir: str,
+    fields: Sequence[str] = DOCUMENT_FIELDS,
+    shape: TreeShape = TreeShape(),
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Store a Merkle manifest of the documents, with a shard per language, and give each document's proof."""
+    documents = read_table(spark, data_dir, "documents")
+    manifest = write_manifest(documents, output_folder(spark, output_dir, "manifest"), fields, shape=shape)
+    return manifest.proofs().withColumnsRenamed({"key": "doc_id", "shard": "lang"})
+
+
+def balanced_sequences(
+    spark: SparkSession,
+    data_dir: str,
+    tokenizer: str | None = None,
+    end_id: int = 1,
+    window: int = WINDOW,
+    longest_piece: int = WINDOW,
+) -> DataFrame:
+    """Where each piece of each document lies in windows of near-equal length, with a checksum of its token ids."""
+    documents, encoder = read_table(spark, data_dir, "documents"), Tokenizer.from_file(str(tokenizer_file(tokenizer)))
+    pieces = token_pieces(documents, encoder, end_id, min(longest_piece, window))
+    return balance_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), window).select(
+        *["doc_id", F.col("doc_offset").alias("start"), F.col("n_tokens").alias("length"), "ids_crc32", "doc_tokens"],
+        *["sequence_id", F.col("sequence_offset").alias("offset"), "sequence_tokens", "capacity"],
+    )
+
+
+def vector_codes(spark: SparkSession, data_dir: str, quantizing: Quantizing = Quantizing()) -> DataFrame:
+    """Each embedding's code in hex, its error and that of its whole label, and a digest of the codebooks."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    codebooks = fit_codebooks(embeddings, quantizing)
+    coded = settled(encode_vectors(embeddings, codebooks).select("vec_id", "label", "code", "error"))
+    by_label = coded.groupBy("label").agg(F.try_sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.entries.ravel().tolist())).encode()).hexdigest()
+    return lookup_join(coded, by_label, ["label"]).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
 def train_toxicity(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """The classifier for the folder's documents and the labels outside the test fold."""
     return fit_toxicity(read_table(spark, data_dir, "documents"), _training_labels(spark, data_dir))
