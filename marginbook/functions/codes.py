@@ -3,8 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from marginbook import settings
 from marginbook.business import CORE
+from marginbook.business_rules import BusinessRules
 
 # Stricter than a cast, which would also accept tabs and line breaks around the digits.
 _NUMBER = r"\A *[+-]?[0-9]+ *\z"
@@ -16,20 +16,20 @@ def safe_key(code: Column | str) -> Column:
     return F.when(text.rlike(_NUMBER), text.try_cast("bigint"))
 
 
-def has_sponsor_id() -> Column:
-    """Whether a detail row's tax id is exactly one of the session's sponsor ids; null if it has none."""
-    return F.when(F.col("tax_id").isNotNull(), F.col("tax_id").isin(settings.listed(settings.SPONSOR_TAX_IDS)))
+def has_sponsor_id(rules: BusinessRules) -> Column:
+    """Whether a detail row's tax id is exactly one of the sponsor's; null if it has none."""
+    return F.when(F.col("tax_id").isNotNull(), F.col("tax_id").isin(*rules.sponsor_tax_ids))
 
 
-def is_sponsored() -> Column:
+def is_sponsored(rules: BusinessRules) -> Column:
     """Whether a detail row is the acquirer's view of a merchant behind the sponsor. Never null."""
-    return ((F.col("source") == CORE) & has_sponsor_id()).eqNullSafe(True)
+    return ((F.col("source") == CORE) & has_sponsor_id(rules)).eqNullSafe(True)
 
 
-def sponsored_key(enabled: bool = True) -> Column:
+def sponsored_key(rules: BusinessRules, enabled: bool = True) -> Column:
     """The merchant of a detail row; when enabled, a sponsored row has the merchant behind the sponsor.
 
     An unreadable sponsored code gives null. It does not fall back to the sponsor, which would hide it.
     """
     code = F.col("merchant_code")
-    return safe_key(F.when(is_sponsored(), F.col("sponsored_code")).otherwise(code) if enabled else code)
+    return safe_key(F.when(is_sponsored(rules), F.col("sponsored_code")).otherwise(code) if enabled else code)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField
 
 PLAUSIBLE_PERIODS = (200001, 209912)
 
@@ -62,6 +63,23 @@ def read_period(text: Column) -> Column:
     return F.when(text.rlike(r"\A[0-9]{6}\z"), text.try_cast("int"))
 
 
+def in_periods(stored: StructField, first: int | None, last: int | None) -> Column:
+    """Whether a period, stored as a number or as text, lies in an inclusive range with at least one end.
+
+    The column is compared as it is stored, so that the condition reaches the scan.
+    """
+    if first is not None and last is not None and first > last:
+        raise ValueError(f"the period range starts at {first}, after its end {last}")
+    period, as_text = F.col(stored.name), isinstance(stored.dataType, StringType)
+    low, high = (f"{end:06d}" if as_text and end is not None else end for end in (first, last))
+    inside = read_period(period).isNotNull() if as_text else period.isNotNull()
+    if low is not None:
+        inside &= period >= low
+    if high is not None:
+        inside &= period <= high
+    return period == low if low == high else inside
+
+
 def utc_date(moment: Column) -> Column:
     """The UTC date of a timestamp, whatever the session's time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / _SECONDS_PER_DAY).cast("int"))

@@ -3,8 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from marginbook import settings
 from marginbook.business import SUB
+from marginbook.business_rules import BusinessRules
 
 BLANK_PRODUCTS = ("", "0")
 
@@ -14,35 +14,29 @@ def raw_key() -> Column:
     return F.concat("product", F.lit("-"), "subproduct")
 
 
-def product_key() -> Column:
+def product_key(rules: BusinessRules) -> Column:
     """The canonical ``family-variant`` key by which revenue is routed, or null if it can't be told.
 
-    A row without a product gets the basic product of its business, provided that its source is known. The session's
-    settings name the basic, generic and renumbered products, and the tax ids that have a fixed one. Of several
-    renumberings of one key, the latest that has begun applies.
+    A row without a product gets the basic product of its business, provided that its source is known. The rules name
+    the basic, generic and renumbered products, and the tax ids that have a fixed one. Of several renumberings of one
+    key, the latest that has begun applies.
     """
     source, product, subproduct = F.col("source"), F.col("product"), F.col("subproduct")
     basic_family, basic_variant, basic_subproduct = (
         F.when(source == SUB, subsidiary).when(source != SUB, acquirer)
-        for acquirer, subsidiary in zip(_basic(settings.ACQUIRER_BASIC), _basic(settings.SUBSIDIARY_BASIC))
+        for acquirer, subsidiary in zip(rules.acquirer_basic, rules.subsidiary_basic)
     )
-    renumbered = sorted(settings.parsed(settings.RENUMBERED_PRODUCTS, r"(.+)@([0-9]{6})=(.+)"), reverse=True)
+    renumbered = sorted(rules.renumberings, reverse=True)
     blank = product.isNull() | product.isin(*BLANK_PRODUCTS)
 
     family = F.coalesce(F.when(blank | (subproduct == basic_subproduct), basic_family), product)
     own_variant = F.coalesce(
         F.when(blank, basic_variant),
-        *[F.when((raw_key() == key) & (F.col("period") >= int(since)), new) for key, since, new in renumbered],
+        *[F.when((raw_key() == key) & (F.col("period") >= since), new) for key, since, new in renumbered],
         subproduct,
     )
-    generic = subproduct.isin(settings.listed(settings.GENERIC_SUBPRODUCTS)) | ((subproduct == "") & (product != ""))
+    generic = subproduct.isin(*rules.generic_subproducts) | ((subproduct == "") & (product != ""))
     variant = F.when(generic, product).otherwise(own_variant)
     cleaned = F.concat(F.trim(family), F.lit("-"), F.trim(variant))
-    fixed = settings.parsed(settings.FIXED_PRODUCTS, "(.+)=(.+)")
+    fixed = rules.fixed_products.items()
     return F.coalesce(*[F.when(F.col("tax_id") == tax_id, key) for tax_id, key in fixed], cleaned)
-
-
-def _basic(setting: str) -> list[str]:
-    if len(parts := settings.listed(setting)) != 3:
-        raise ValueError(f"{setting} must be FAMILY,VARIANT,SUBPRODUCT")
-    return parts

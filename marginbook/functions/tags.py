@@ -13,6 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from marginbook.business import NON_ACQUIRING_SERVICES, SUB
+from marginbook.business_rules import BusinessRules
 from marginbook.functions.codes import has_sponsor_id
 from marginbook.functions.literals import sql_text
 from marginbook.functions.products import product_key, raw_key
@@ -20,9 +21,9 @@ from marginbook.functions.products import product_key, raw_key
 _BITS_PER_WORD = 63
 
 
-def row_classes() -> dict[str, Column]:
+def row_classes(rules: BusinessRules) -> dict[str, Column]:
     """The tags that depend on several attributes, each with its condition."""
-    source, service, of_sponsor = F.col("source"), F.col("service"), has_sponsor_id()
+    source, service, of_sponsor = F.col("source"), F.col("service"), has_sponsor_id(rules)
     return {
         "non_sub": source != SUB,
         "sponsor_own": (source != SUB) & of_sponsor,
@@ -37,9 +38,10 @@ def depends_on_source_alone(tag: str) -> bool:
     return tag == "non_sub" or tag.startswith("source:")
 
 
-def row_attributes() -> dict[str, Column]:
+def row_attributes(rules: BusinessRules) -> dict[str, Column]:
     """The values that give a tag of the form ``attribute:value``."""
-    return {name: F.col(name) for name in ("source", "service", "product")} | {"raw": raw_key(), "key": product_key()}
+    stored = {name: F.col(name) for name in ("source", "service", "product")}
+    return stored | {"raw": raw_key(), "key": product_key(rules)}
 
 
 class TagBits:
@@ -63,18 +65,18 @@ class TagBits:
         """The words of a fixed set of tags."""
         return [sum(bits.get(tag, 0) for tag in set(tags)) for bits in self._words.values()]
 
-    def of_row(self) -> dict[str, Column]:
+    def of_row(self, rules: BusinessRules) -> dict[str, Column]:
         """The words of a detail row's tags, by column name."""
-        return {name: _row_word(bits) for name, bits in self._words.items()}
+        return {name: _row_word(bits, rules) for name, bits in self._words.items()}
 
     def row_has_any(self, words: Column) -> Column:
         """Whether the row has a tag of the set that an array of words stands for."""
         return reduce(or_, [F.col(name).bitwiseAND(words[place]) != 0 for place, name in enumerate(self._words)])
 
 
-def _row_word(bits: dict[str, int]) -> Column:
-    found = [F.when(holds, bits[tag]) for tag, holds in row_classes().items() if tag in bits]
-    for name, value in row_attributes().items():
+def _row_word(bits: dict[str, int], rules: BusinessRules) -> Column:
+    found = [F.when(holds, bits[tag]) for tag, holds in row_classes(rules).items() if tag in bits]
+    for name, value in row_attributes(rules).items():
         prefix = f"{name}:"
         pairs = [f"{sql_text(tag.removeprefix(prefix))}, {bit}L" for tag, bit in bits.items() if tag.startswith(prefix)]
         if pairs:

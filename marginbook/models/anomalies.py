@@ -43,8 +43,8 @@ def measure_anomaly_scores(
     ``score`` adds the greatest few, which ``responsible_measures`` names; the first is shown with its expected size.
     A month in which nothing is booked or missing scores 0.
     """
-    detail = Tables(spark, data_dir).detail
-    rows = with_parties(scan_months(detail, first_period, last_period)).where(F.col("merchant").isNotNull())
+    detail = Tables(spark, data_dir, first_period, last_period).detail
+    rows = with_parties(scan_months(detail)).where(F.col("merchant").isNotNull())
     keys, measures = ["period", "merchant"], [*find_measures(detail.schema), EACH_ROW]
     sums = to_long(rows, keys, measures).groupBy(*keys, "measure_id").agg(total("amount").alias("amount"))
     entries = staged(_beside_own_history(sums.where(F.col("amount") != 0), measures))

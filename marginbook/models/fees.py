@@ -23,7 +23,7 @@ def scheme_fee_model(
 
     Both unit costs are null if all observations have the same average ticket, as the two can't be told apart then.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, first_period, last_period)
     terms = chart.terms_under(tables.terms, chart.ACQUIRING_FEES) + ledger.plain_terms("volume", "txns")
     options = StatementOptions(first_period, last_period)
     volume, txns, fees = F.col("volume"), F.col("txns"), F.col("fees")

@@ -12,7 +12,6 @@ from marginbook.functions.amounts import row_total
 from marginbook.functions.literals import text_array
 from marginbook.models.features import clipped, warn_unless_converged
 from marginbook.operators import ledger
-from marginbook.operators.filters import scan_periods
 from marginbook.operators.segments import dedupe_dimension, with_parties
 from marginbook.sources.chart import terms_under
 from marginbook.sources.schema import require_measures
@@ -70,8 +69,8 @@ def cost_profile_clusters(
     max_iterations: int = 100,
 ) -> DataFrame:
     """K-means clusters of merchants by how their costs divide among the five cost headings."""
-    tables = Tables(spark, data_dir)
-    detail = scan_periods(tables.detail, first_period, last_period)
+    tables = Tables(spark, data_dir, first_period, last_period)
+    detail = tables.detail
     costs = (
         ledger.post(detail, terms_under(tables.terms, list(COST_SHARES.values())))
         .where(F.col("merchant").isNotNull())

@@ -5,10 +5,9 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from marginbook.business import SUB
-from marginbook.functions.periods import is_month, read_period
+from marginbook.functions.periods import in_periods, is_month
 from marginbook.sources.constants import constant_table
 
 # A longer merchant list is joined instead of being written into the plan.
@@ -24,20 +23,10 @@ def scan_periods(
     """
     if first is None and last is None:
         return table
-    if first is not None and last is not None and first > last:
-        raise ValueError(f"the period range starts at {first}, after its end {last}")
-    period = F.col(column)
-    as_text = isinstance(table.schema[column].dataType, StringType)
-    low, high = (f"{end:06d}" if as_text and end is not None else end for end in (first, last))
-    inside = read_period(period).isNotNull() if as_text else period.isNotNull()
-    if low is not None:
-        inside &= period >= low
-    if high is not None:
-        inside &= period <= high
-    return table.where(period == low if low == high else inside)
-
-
-def scan_months(table: DataFrame, first: int | None, last: int) -> DataFrame:
+    return table.where(in_periods(table.schema[column], first, last))
+
+
+def scan_months(table: DataFrame, first: int | None = None, last: int | None = None) -> DataFrame:
     """Like :func:`scan_periods`, without periods such as 202413 that are no calendar month."""
     return scan_periods(table, first, last).where(is_month(F.col("period")))
 

@@ -5,7 +5,7 @@ row, with the term's sign on the amount. Guards, effective dates, swaps, routing
 rows of the chart, so this one join carries out every formula, and a new rule needs no new code.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
 from fractions import Fraction
 from functools import reduce
@@ -14,6 +14,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marginbook.business_rules import BusinessRules
 from marginbook.functions.amounts import scale_by, total
 from marginbook.functions.tags import TagBits
 from marginbook.operators.reshape import to_long
@@ -72,21 +73,18 @@ def without_affiliation(terms: Sequence[Term]) -> list[Term]:
     return [term for term in terms if term.treatment != chart.AFFILIATION]
 
 
-def require_declared(detail: DataFrame, measures: Iterable[str]) -> None:
-    """Refuse a table that has lost any of these measures, since its lines would be wrong without a word.
+class Formulas:
+    """Terms made ready for one detail table, under the rules of that table's session.
 
-    Names outside the declared layout pass, and so do measures that the session declares absent.
+    A table that has lost a declared measure of theirs is refused, since its lines would be wrong without a word, unless
+    the rules declare that measure absent. A term that names no declared or stored measure adds nothing.
     """
-    require_unless_absent(find_measures(detail.schema), set(measures).intersection(DETAIL_MEASURES))
-
-
-class Formulas:
-    """Terms made ready for one detail table. A term that names no declared or stored measure adds nothing."""
 
     def __init__(self, detail: DataFrame, terms: Sequence[Term], further_measures: Sequence[str] = ()):
         available = [*find_measures(detail.schema), EACH_ROW]
         wanted = {*(term.measure for term in terms), *further_measures}
-        require_declared(detail, wanted)
+        self._rules = BusinessRules.of(detail.sparkSession)
+        require_unless_absent(available, wanted.intersection(DETAIL_MEASURES), self._rules)
         self._detail = detail
         self._described = [name for name in detail.columns if name not in available]
         self._measure_ids = {name: place for place, name in enumerate(name for name in available if name in wanted)}
@@ -100,7 +98,7 @@ class Formulas:
         """
 
         def described(rows: DataFrame) -> DataFrame:
-            tagged = with_parties(rows, use_sponsored).withColumns(self.tags.of_row())
+            tagged = with_parties(rows, use_sponsored).withColumns(self.tags.of_row(self._rules))
             return lookups.classify(tagged) if lookups else tagged
 
         return to_long(self._detail, self._described, list(self._measure_ids), described)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginbook.business import CURRENT_PERIOD, SUB
+from marginbook.business_rules import BusinessRules
 from marginbook.functions.amounts import PROFILE_AMOUNT
 from marginbook.functions.codes import sponsored_key
 from marginbook.operators.filters import drop_immaterial, filter_merchants, filter_sources, order_report, scan_periods
@@ -43,12 +44,18 @@ class ProfileOptions:
     first_merchants: int | None = None
     ordered: bool = False
 
+    @property
+    def periods(self) -> tuple[int | None, int | None]:
+        """The first and the last period."""
+        return self.period, self.period
+
 
 def profiled_rows(table: DataFrame, options: ProfileOptions) -> DataFrame:
     """The rows that the options select, with their ``merchant``."""
     rows = scan_periods(table, options.period, options.period)
     rows = filter_sources(rows, options.sources, options.exclude_sources)
-    rows = filter_merchants(rows.withColumn("merchant", sponsored_key(options.use_sponsored)), options.merchants)
+    merchant = sponsored_key(BusinessRules.of(table.sparkSession), options.use_sponsored)
+    rows = filter_merchants(rows.withColumn("merchant", merchant), options.merchants)
     return rows if options.first_merchants is None else first_merchants(rows, options.first_merchants)
 
 

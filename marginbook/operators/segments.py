@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginbook.business import NO_GROUP, OWN_REGISTER, SUB, SUB_SEGMENT
+from marginbook.business_rules import BusinessRules
 from marginbook.functions.codes import safe_key, sponsored_key
 from marginbook.operators.joins import fits_broadcast, salted_join
 from marginbook.sources.workspace import checkpoint
@@ -19,7 +20,8 @@ _LABELS = ("segment", "economic_group")
 
 def with_parties(detail: DataFrame, use_sponsored: bool = False) -> DataFrame:
     """Add ``merchant`` and ``tax_number``: the numbers that a detail row's codes read as."""
-    return detail.withColumns({"merchant": sponsored_key(use_sponsored), "tax_number": safe_key("tax_id")})
+    merchant = sponsored_key(BusinessRules.of(detail.sparkSession), use_sponsored)
+    return detail.withColumns({"merchant": merchant, "tax_number": safe_key("tax_id")})
 
 
 def count_parties(rows: DataFrame) -> DataFrame:

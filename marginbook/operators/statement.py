@@ -69,6 +69,11 @@ class StatementOptions:
     ignored_tax_numbers: Sequence[int] = ()
     labels: bool = False
 
+    @property
+    def periods(self) -> tuple[int, int]:
+        """The first and the last period."""
+        return self.first_period, self.last_period
+
     @property
     def keys(self) -> tuple[str, ...]:
         """The columns that identify a row of the statement."""

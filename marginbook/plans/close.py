@@ -20,7 +20,7 @@ from marginbook.plans.pnl.statements import FEE_SUMMARY, scheme_fee_summary, seg
 from marginbook.plans.quality.products import orphan_products
 from marginbook.sources import layout
 from marginbook.sources.publishing import PublishedTable, export_result
-from marginbook.sources.schema import find_measures, require_unless_absent
+from marginbook.sources.schema import find_measures, require_measures, require_unless_absent
 from marginbook.sources.tables import Tables
 from marginbook.sources.workspace import output_folder
 
@@ -45,7 +45,7 @@ def month_end_close(
     was stopped resumes in the same way, with or without the option. Differences and orphan products are findings and
     don't stop the close.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, period, period)
     check_inputs(tables)
     folder = output_folder(spark, output_dir, "close")
     control = PublishedTable(spark, f"{folder}/control/{period}", "job")
@@ -85,10 +85,11 @@ def month_end_close(
 
 
 def check_inputs(tables: Tables) -> None:
-    """Fail unless every table has its declared columns and the terminal measures can be paired."""
+    """Fail unless every scanned file has its table's declared columns and the terminal measures can be paired."""
     opened = {name: tables.read(name) for name in layout.REQUIRED_COLUMNS}
     for name, declared in layout.FEED_SCHEMAS.items():
-        require_unless_absent(opened[name].columns, find_measures(declared))
+        require_unless_absent(opened[name].columns, find_measures(declared), tables.rules)
+        require_measures(opened[name].schema, find_measures(opened[name].schema))
     pair_systems(opened[layout.LEGACY], opened[layout.MIGRATED])
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from marginbook.business import COMPARABLE_START, CURRENT_PERIOD, HISTORY_START, SUB, TOLERANCE
 from marginbook.functions.amounts import AMOUNT, PROFILE_AMOUNT, millionths, money, quotient, total
 from marginbook.functions.periods import month_index
-from marginbook.operators.filters import filter_sources, scan_months, scan_periods
+from marginbook.operators.filters import filter_sources, scan_months
 from marginbook.operators.joins import lookup_join
 from marginbook.operators.ranking import lower_median, with_runs
 from marginbook.operators.reshape import control_totals, to_long
@@ -44,7 +44,7 @@ def missed_billing(
     A gap lasts while the merchant is open and the measure does not sum above 0. It is valued at the median of the three
     months before it, so refunds during it add to the loss. ``resumed`` tells whether the next month was billed again.
     """
-    rows = with_parties(scan_months(Tables(spark, data_dir).detail, first_period, last_period))
+    rows = with_parties(scan_months(Tables(spark, data_dir, first_period, last_period).detail))
     months = control_totals(rows.where(F.col("merchant").isNotNull()), ["merchant", "period"], [*measures, "status"])
     entries = months.unpivot(["merchant", "period", "status"], list(measures), "measure", "amount").withColumns(
         {"amount": money("amount"), "month": month_index(F.col("period"))}
@@ -89,8 +89,8 @@ def fee_tariff_audit(
     what that rate gives. The basis that most charges fit is chosen, if they are over half of those that it can test;
     a fee without one is listed with its number of charges only. The subsidiary is left out.
     """
-    detail = Tables(spark, data_dir).detail
-    rows = with_parties(filter_sources(scan_periods(detail, first_period, last_period), [SUB], exclude=True))
+    detail = Tables(spark, data_dir, first_period, last_period).detail
+    rows = with_parties(filter_sources(detail, [SUB], exclude=True))
     bases = F.array(*[base.cast(AMOUNT) for base in exact_columns(detail.schema, FEE_BASES)]).alias("bases")
     fees = [name for name in find_measures(detail.schema) if name.startswith("fee_")]
     entries = to_long(rows, ["period", "source", "merchant", bases], fees).withColumnRenamed("amount", "charge")

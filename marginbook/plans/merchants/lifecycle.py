@@ -22,7 +22,7 @@ def loss_streaks(
     min_months: int = 3,
 ) -> DataFrame:
     """The runs of consecutive months in which a merchant's direct margin was below 0."""
-    losses = _merchant_months(Tables(spark, data_dir), first_period, last_period).where(F.col("direct_margin") < 0)
+    losses = _merchant_months(Tables(spark, data_dir, first_period, last_period)).where(F.col("direct_margin") < 0)
     return (
         with_runs(losses, ["merchant"])
         .groupBy("merchant", "run")
@@ -42,14 +42,14 @@ def vintage_cohorts(
     spark: SparkSession, data_dir: str, first_period: int = HISTORY_START, last_period: int = CURRENT_PERIOD
 ) -> DataFrame:
     """Each sign-up month's merchants by age, with the running margin that shows when they have paid back."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, first_period, last_period)
     cohorts = (
         tables.segments.groupBy(safe_key("merchant_code").alias("merchant"))
         .agg(period_of_date(F.min("joined_on")).alias("cohort"))
         .where(F.col("cohort") >= first_period)
     )
     affiliation = ledger.line_total(chart.AFFILIATION_COST)
-    months = _merchant_months(tables, first_period, last_period, affiliation_cost=affiliation)
+    months = _merchant_months(tables, affiliation_cost=affiliation)
     return (
         months.join(cohorts, "merchant")
         .where(F.col("period") >= F.col("cohort"))
@@ -69,7 +69,7 @@ def merchant_activity_flow(
     """For each month after the first: the trading merchants, split into new, retained and returning, and the lost."""
     month = F.col("month")
     trading = (
-        scan_months(Tables(spark, data_dir).detail, first_period, last_period)
+        scan_months(Tables(spark, data_dir, first_period, last_period).detail)
         .groupBy(safe_key("merchant_code").alias("merchant"), month_index(F.col("period")).alias("month"))
         .agg(F.sum("txns").alias("txns"))
         .where(F.col("merchant").isNotNull() & (F.col("txns") > 0))
@@ -91,7 +91,7 @@ def merchant_activity_flow(
     return calendar.join(monthly, "month", "left").select(period_at(month).alias("period"), *counts).fillna(0)
 
 
-def _merchant_months(tables: Tables, first: int, last: int, **extra: Column) -> DataFrame:
-    postings = ledger.post(scan_months(tables.detail, first, last), ledger.margin_terms(tables.terms, by_line=True))
+def _merchant_months(tables: Tables, **extra: Column) -> DataFrame:
+    postings = ledger.post(scan_months(tables.detail), ledger.margin_terms(tables.terms, by_line=True))
     months = ledger.direct_margins(postings.where(F.col("merchant").isNotNull()), ["merchant", "period"], **extra)
     return months.withColumn("month", month_index(F.col("period")))

@@ -17,7 +17,7 @@ def commission_rate_outliers(
     spark: SparkSession, data_dir: str, period: int = CURRENT_PERIOD, deviations: int = 5
 ) -> DataFrame:
     """Merchants whose commission rate, in basis points, is over so many median deviations off the segment's median."""
-    merchants = _merchant_totals(Tables(spark, data_dir), period, "volume", "gross_commission")
+    merchants = _merchant_totals(Tables(spark, data_dir, period, period), period, "volume", "gross_commission")
     rate = prorate(F.col("gross_commission"), F.lit(10_000), F.col("volume"))
     rates = checkpoint(merchants.where(F.col("volume") > 0).select("segment", "merchant", "volume", rate.alias("rate")))
 
@@ -35,7 +35,7 @@ def audit_sample(spark: SparkSession, data_dir: str, period: int = CURRENT_PERIO
 
     The weights are laid end to end in merchant order and cut into equal intervals; the middle of each is drawn.
     """
-    merchants = _merchant_totals(Tables(spark, data_dir), period, "net_commission")
+    merchants = _merchant_totals(Tables(spark, data_dir, period, period), period, "net_commission")
     weight = F.abs("net_commission")
     weights = merchants.where(weight > 0).select("segment", "merchant", weight.alias("weight"))
     laid_out = running_totals(weights, ["segment"], ["merchant"], {"weight": F.col("weight")})

@@ -24,8 +24,8 @@ def merchant_pnl(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Publish volume, revenue, costs and margins per period, source and merchant, and read them back."""
-    tables = Tables(spark, data_dir)
-    detail = scan_periods(tables.detail, first_period, last_period)
+    tables = Tables(spark, data_dir, first_period, last_period)
+    detail = tables.detail
     margins = ledger.margins(
         ledger.post(detail, ledger.margin_terms(tables.terms, "volume", "txns")),
         ["period", "source", "merchant"],
@@ -45,7 +45,7 @@ def top_bottom_merchants(
     places: int = 20,
 ) -> DataFrame:
     """The most and the least profitable merchants of each segment; ties go to the lower merchant."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, first_period, last_period)
     options = StatementOptions(first_period, last_period)
     postings = segment_postings(tables.detail, tables.segments, ledger.margin_terms(tables.terms), options)
     merchants = ledger.direct_margins(
@@ -68,8 +68,8 @@ def profit_concentration(
     spark: SparkSession, data_dir: str, first_period: int = TRAILING_YEAR_START, last_period: int = CURRENT_PERIOD
 ) -> DataFrame:
     """All merchants ranked by direct margin, with decile and running total: who earns it and what the tail loses."""
-    tables = Tables(spark, data_dir)
-    postings = ledger.post(scan_periods(tables.detail, first_period, last_period), ledger.margin_terms(tables.terms))
+    tables = Tables(spark, data_dir, first_period, last_period)
+    postings = ledger.post(tables.detail, ledger.margin_terms(tables.terms))
     merchants = ledger.direct_margins(postings.where(F.col("merchant").isNotNull()), ["merchant"])
     ranked = running_totals(
         merchants, [], [F.desc("direct_margin"), "merchant"], {"merchants": F.lit(1), "margin": F.col("direct_margin")}
@@ -85,7 +85,7 @@ def profit_concentration(
 
 def group_loss_makers(spark: SparkSession, data_dir: str, period: int = CURRENT_PERIOD) -> DataFrame:
     """The loss-making merchants of each economic group, and whether the rest of the group pays for them."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, period, period)
     options = StatementOptions(period, period)
     postings = segment_postings(tables.detail, tables.segments, ledger.margin_terms(tables.terms), options)
     in_a_group = F.col("merchant").isNotNull() & (F.col("economic_group") != NO_GROUP)
@@ -111,7 +111,7 @@ def overhead_reallocation(spark: SparkSession, data_dir: str, period: int = CURR
 
     Shares are cut to whole cents and the cents left over go to the largest remainders, so they add up exactly.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, period, period)
     terms = chart.terms_under(tables.terms, chart.ALLOCATED_EXPENSES) + ledger.plain_terms("volume")
     merchants = checkpoint(
         segment_postings(tables.detail, tables.segments, terms, StatementOptions(period, period))

@@ -34,11 +34,11 @@ def terminal_profitability(
     equally. Shares are cut to four decimals and the rest goes to the heaviest terminal, so the rows of a period, source
     and merchant total exactly its ``merchant_pnl``. A merchant without terminals keeps all under a null one.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, first_period, last_period)
     terms = ledger.margin_terms(tables.terms)
-    migrated = conform_migrated(tables.migrated, first_period, last_period)
+    migrated = conform_migrated(tables.migrated)
     weights = staged(_weights(migrated, {"volume", *(term.measure for term in terms)}))
-    postings = ledger.post(scan_periods(tables.detail, first_period, last_period), terms)
+    postings = ledger.post(tables.detail, terms)
     effects = staged(_with_pools(_effects(postings), weights))
 
     # Each share is also taken from the heaviest terminal, which starts with the whole and so ends with the rest.

@@ -12,7 +12,7 @@ from marginbook.functions.codes import safe_key
 from marginbook.functions.literals import quoted, sql_text, text_array
 from marginbook.operators import compare
 from marginbook.operators.conform import MERCHANT_KEYS, TERMINAL_KEYS, Systems, conform_migrated, pair_systems
-from marginbook.operators.filters import filter_sources, scan_periods
+from marginbook.operators.filters import filter_sources
 from marginbook.operators.reshape import gathered
 from marginbook.sources import layout
 from marginbook.sources.chart import EACH_ROW
@@ -24,8 +24,8 @@ _BREAK_COLUMNS = ("measure", "left_value", "right_value", "difference")
 
 def read_systems(spark: SparkSession, data_dir: str, period: int | None = None) -> Systems:
     """Both terminal tables on shared names: one period, or all rows that have a period."""
-    tables = Tables(spark, data_dir)
-    systems = pair_systems(tables.legacy, tables.migrated, period, period)
+    tables = Tables(spark, data_dir, period, period)
+    systems = pair_systems(tables.legacy, tables.migrated)
     return systems.where(F.col("period").isNotNull()) if period is None else systems
 
 
@@ -107,10 +107,10 @@ def reconcile_detail_to_terminals(
     spark: SparkSession, data_dir: str, period: int = CURRENT_PERIOD, tolerance: Decimal = TOLERANCE
 ) -> DataFrame:
     """Differences per merchant between the finance detail and the migrated terminals, without the subsidiary."""
-    tables = Tables(spark, data_dir)
-    renamed = scan_periods(tables.detail, period, period).withColumnsRenamed(layout.DETAIL_RENAMES)
+    tables = Tables(spark, data_dir, period, period)
+    renamed = tables.detail.withColumnsRenamed(layout.DETAIL_RENAMES)
     detail = filter_sources(renamed, [SUB], exclude=True).withColumn("merchant", safe_key("merchant_code"))
-    terminals = filter_sources(conform_migrated(tables.migrated, period, period), [SUB], exclude=True)
+    terminals = filter_sources(conform_migrated(tables.migrated), [SUB], exclude=True)
     common = sorted(set(find_measures(renamed.schema)).intersection(terminals.columns))
     return compare.reconcile(detail, terminals, ["merchant"], common, tolerance, null_safe=True).select(
         "merchant",

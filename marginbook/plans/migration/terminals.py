@@ -68,7 +68,7 @@ def reconcile_break_clusters(
 
 def idle_terminals(spark: SparkSession, data_dir: str, period: int = CURRENT_PERIOD, months: int = 3) -> DataFrame:
     """Terminals idle in each of the last months, with their cost, their rent and their merchant's busy terminals."""
-    migrated = conform_migrated(Tables(spark, data_dir).migrated, add_months(period, 1 - months), period)
+    migrated = conform_migrated(Tables(spark, data_dir, add_months(period, 1 - months), period).migrated)
     keys, txns = ["merchant", "terminal"], F.col("txns")
     terminals = checkpoint(
         migrated.where(~compare.any_null(keys) & is_month(F.col("period")))

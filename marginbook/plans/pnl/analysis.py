@@ -8,7 +8,7 @@ from marginbook.functions.amounts import money, prorate, total
 from marginbook.functions.periods import add_months, month_index, period_at, utc_date, year_of
 from marginbook.functions.products import product_key
 from marginbook.operators import ledger
-from marginbook.operators.filters import scan_months, scan_periods, without_subsidiary
+from marginbook.operators.filters import scan_months, without_subsidiary
 from marginbook.operators.reshape import fill_months
 from marginbook.operators.segments import classify, with_parties
 from marginbook.operators.statement import SEGMENT_KEYS, StatementOptions, keep_lines, segment_postings
@@ -23,10 +23,10 @@ def margin_cube(
 
     ``rolled_up`` has one bit per dimension that is totalled over, year highest, which tells a total from a null value.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, first_period, last_period)
     options = StatementOptions(first_period, last_period)
     dimensions = ["year", "source", "segment", "product_key"]
-    detail = tables.detail.withColumn("product_key", product_key())
+    detail = tables.detail.withColumn("product_key", product_key(tables.rules))
     postings = segment_postings(detail, tables.segments, ledger.margin_terms(tables.terms), options, ["product_key"])
 
     # The cube copies its input sixteen times, so it starts from each merchant's year and not from the postings.
@@ -43,8 +43,8 @@ def margin_trends(
     spark: SparkSession, data_dir: str, first_period: int = HISTORY_START, last_period: int = CURRENT_PERIOD
 ) -> DataFrame:
     """Each segment's direct margin in every month, year to date, over twelve months, and a year earlier."""
-    tables = Tables(spark, data_dir)
-    detail = scan_months(tables.detail, first_period, last_period)
+    tables = Tables(spark, data_dir, first_period, last_period)
+    detail = scan_months(tables.detail)
     options = StatementOptions(first_period, last_period)
     postings = segment_postings(detail, tables.segments, ledger.margin_terms(tables.terms), options)
     series = ["source", "segment"]
@@ -64,7 +64,7 @@ def margin_trends(
 
 def margin_bridge(spark: SparkSession, data_dir: str, period: int = CURRENT_PERIOD) -> DataFrame:
     """The lines behind each segment's change in direct margin since the month before, largest effect first."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, add_months(period, -1), period)
     leaves = [line for line in tables.lines if line.kind == chart.LEAF]
     terms = chart.terms_under(tables.terms, [line.code for line in leaves])
     options = StatementOptions(add_months(period, -1), period)
@@ -93,11 +93,11 @@ def pnl_late_restatements(
     closing_day: int = 7,
 ) -> DataFrame:
     """How rows loaded after a month's close, at 00:00 UTC on that day of the next month, changed its direct margin."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, first_period, last_period)
     following = period_at(month_index(F.col("period")) + 1)
     closing_date = F.date_add(F.make_date(year_of(following), following % 100, F.lit(1)), closing_day - 1)
     late_at = F.when(utc_date(F.col("loaded_at")) >= closing_date, F.col("loaded_at"))
-    detail = scan_months(tables.detail, first_period, last_period).withColumn("late_at", late_at)
+    detail = scan_months(tables.detail).withColumn("late_at", late_at)
 
     options = StatementOptions(first_period, last_period)
     late, effect = F.col("late"), F.col("effect")
@@ -125,8 +125,8 @@ def scheme_fee_rates(
     spark: SparkSession, data_dir: str, first_period: int = COMPARABLE_START, last_period: int = CURRENT_PERIOD
 ) -> DataFrame:
     """The acquirer's card-network fees per year, trade category and fee heading, in basis points of volume."""
-    tables = Tables(spark, data_dir)
-    detail = without_subsidiary(scan_periods(tables.detail, first_period, last_period))
+    tables = Tables(spark, data_dir, first_period, last_period)
+    detail = without_subsidiary(tables.detail)
     terms = chart.terms_under(tables.terms, chart.ACQUIRING_FEES) + ledger.plain_terms("volume")
     headings = (
         ledger.post(detail, terms)
@@ -144,8 +144,8 @@ def scheme_fee_rates(
 
 def commission_price_volume(spark: SparkSession, data_dir: str, period: int = CURRENT_PERIOD) -> DataFrame:
     """Each segment's change in net commission over a year, split into new and lost merchants, volume and price."""
-    tables = Tables(spark, data_dir)
     year_before = add_months(period, -12)
+    tables = Tables(spark, data_dir, year_before, period)
     rows = with_parties(tables.detail.where(F.col("period").isin(year_before, period)))
     now = F.col("period") == period
     merchants = (

@@ -26,7 +26,7 @@ def pnl_incremental_refresh(
 
     A new table is first built as of the end of the last period. ``refreshed`` marks the periods rebuilt since.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, first_period, last_period)
     stored = PublishedTable(spark, output_folder(spark, output_dir, "margins"))
     if not stored.exists():
         year, month = divmod(add_months(last_period, 1), 100)

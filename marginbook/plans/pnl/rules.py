@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from marginbook.business import CURRENT_PERIOD, HISTORY_START
 from marginbook.functions.amounts import total
 from marginbook.operators import ledger
-from marginbook.operators.filters import scan_periods
 from marginbook.operators.statement import SEGMENT_KEYS, StatementOptions, segment_postings
 from marginbook.sources import chart
 from marginbook.sources.layout import BASKET_MEASURES
@@ -19,7 +18,7 @@ _LINE_KEYS = ("period", "source", "line_code")
 
 def line_breakdown(spark: SparkSession, data_dir: str, period: int = CURRENT_PERIOD) -> DataFrame:
     """Each line of the month's statement split by the measures that feed it, with the number of values."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, period, period)
     return (
         segment_postings(tables.detail, tables.segments, tables.terms, StatementOptions(period, period), ["measure"])
         .groupBy(*SEGMENT_KEYS, "line_code", "measure")
@@ -34,13 +33,13 @@ def guarded_lines(
 
     The revenue that is routed by product is not listed, since what one of its lines skips belongs to another.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, first_period, last_period)
     guarded = [term for term in tables.terms if term.skip_if and term.measure not in BASKET_MEASURES]
     unguarded = [replace(term, skip_if=(), treatment="unguarded") for term in guarded]
     as_charted = F.col("treatment") != "unguarded"
     let_in = total("amount", as_charted)
     return (
-        ledger.post(scan_periods(tables.detail, first_period, last_period), guarded + unguarded)
+        ledger.post(tables.detail, guarded + unguarded)
         .groupBy(*_LINE_KEYS)
         .agg(let_in.alias("let_in"), (total("amount", ~as_charted) - let_in).alias("kept_out"))
         .where(F.col("kept_out") != 0)
@@ -51,11 +50,11 @@ def dated_lines(
     spark: SparkSession, data_dir: str, first_period: int = HISTORY_START, last_period: int = CURRENT_PERIOD
 ) -> DataFrame:
     """The formulas that start or stop within the range, with their amounts inside and outside their own dates."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, first_period, last_period)
     dated = chart.terms_changing(tables.terms, first_period, last_period)
     in_force = ledger.in_force(F.col("period"))
     return (
-        ledger.post(scan_periods(tables.detail, first_period, last_period), dated, dated=False)
+        ledger.post(tables.detail, dated, dated=False)
         .groupBy("line_code", "measure", "first_period", "last_period")
         .agg(total("amount", in_force).alias("inside_dates"), total("amount", ~in_force).alias("outside_dates"))
     )
@@ -65,11 +64,11 @@ def swapped_lines(
     spark: SparkSession, data_dir: str, first_period: int = HISTORY_START, last_period: int = CURRENT_PERIOD
 ) -> DataFrame:
     """Chargebacks and bad debt as stored and as reported; the chart swaps them in the subsidiary's early months."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, first_period, last_period)
     lines = {"chargebacks": chart.CHARGEBACKS, "bad_debt": chart.BAD_DEBT}
     terms = chart.terms_under(tables.terms, chart.CHARGEBACKS + chart.BAD_DEBT) + ledger.plain_terms(*lines)
     return (
-        ledger.post(scan_periods(tables.detail, first_period, last_period), terms)
+        ledger.post(tables.detail, terms)
         .groupBy("period", "source")
         .agg(
             *[ledger.plain_total(measure).alias(f"stored_{measure}") for measure in lines],
@@ -82,7 +81,7 @@ def routed_lines(
     spark: SparkSession, data_dir: str, first_period: int = HISTORY_START, last_period: int = CURRENT_PERIOD
 ) -> DataFrame:
     """The revenue that is routed by product, per period, source, segment and the line that it reaches."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, first_period, last_period)
     routes = [term for term in tables.terms if term.measure in BASKET_MEASURES]
     return (
         segment_postings(tables.detail, tables.segments, routes, StatementOptions(first_period, last_period))
@@ -95,11 +94,11 @@ def contra_lines(
     spark: SparkSession, data_dir: str, first_period: int = HISTORY_START, last_period: int = CURRENT_PERIOD
 ) -> DataFrame:
     """The walk from gross to net for the lines from which something is deducted."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, first_period, last_period)
     netted = sorted({term.line_code for term in tables.terms if term.coefficient < 0})
     deducted = F.col("coefficient") < 0
     return (
-        ledger.post(scan_periods(tables.detail, first_period, last_period), chart.terms_under(tables.terms, netted))
+        ledger.post(tables.detail, chart.terms_under(tables.terms, netted))
         .groupBy(*_LINE_KEYS)
         .agg(
             total("amount", ~deducted).alias("gross"),

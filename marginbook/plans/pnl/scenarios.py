@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from marginbook.business import COMPARABLE_START, CURRENT_PERIOD, HISTORY_START
 from marginbook.functions.amounts import scale_by, total
 from marginbook.operators import ledger
-from marginbook.operators.filters import scan_periods
 from marginbook.operators.statement import SEGMENT_KEYS, StatementOptions, keep_lines, segment_postings
 from marginbook.sources import chart
 from marginbook.sources.tables import Tables
@@ -20,7 +19,7 @@ def pnl_cash_basis(
 ) -> DataFrame:
     """Expenses and margins without amortisation and depreciation, and how much that takes out."""
     expenses = chart.OPERATING_EXPENSES + chart.ALLOCATED_EXPENSES
-    margins = _margins_without(Tables(spark, data_dir), first_period, last_period, chart.NON_CASH, expenses)
+    margins = _margins_without(Tables(spark, data_dir, first_period, last_period), chart.NON_CASH, expenses)
     removed = F.col("removed").alias("non_cash_removed")
     return margins.select(*SEGMENT_KEYS, "operating_expenses", "allocated_expenses", removed, *ledger.MARGINS)
 
@@ -29,7 +28,7 @@ def pnl_without_affiliation(
     spark: SparkSession, data_dir: str, first_period: int = COMPARABLE_START, last_period: int = CURRENT_PERIOD
 ) -> DataFrame:
     """Margins without the cost of acquiring merchants, flagging segments that only this cost keeps from a profit."""
-    margins = _margins_without(Tables(spark, data_dir), first_period, last_period, chart.AFFILIATION, ["3.2"])
+    margins = _margins_without(Tables(spark, data_dir, first_period, last_period), chart.AFFILIATION, ["3.2"])
     return margins.select(
         *SEGMENT_KEYS,
         F.col("remaining").alias("other_services_cost"),
@@ -46,7 +45,7 @@ def pnl_gross_up(
 
     Each leaf is rounded once, and subtotals add up the rounded leaves.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, period, period)
     options = StatementOptions(period, period, gross_up_rate=rate)
     sections = sorted({term.line_code.split(".")[0] for term in tables.terms if term.treatment == chart.GROSS_UP})
     amounts = {"plain_amount": total("amount"), "grossed_amount": ledger.gross_up(options.gross_up_factor)}
@@ -66,7 +65,7 @@ def pnl_scenario_grid(
     spark: SparkSession, data_dir: str, period: int = CURRENT_PERIOD, rate: Decimal = StatementOptions.gross_up_rate
 ) -> DataFrame:
     """The margins under all eight combinations of cash basis, affiliation cost and gross-up, from one scan."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, period, period)
     options = StatementOptions(period, period, gross_up_rate=rate)
     keys, switches = ["source", "segment"], ["cash_basis", "with_affiliation", "gross_up"]
     terms = ledger.margin_terms(tables.terms, by_line=True)
@@ -89,13 +88,13 @@ def pnl_like_for_like(
     spark: SparkSession, data_dir: str, first_period: int = HISTORY_START, last_period: int = CURRENT_PERIOD
 ) -> DataFrame:
     """Lines whose history changes when it is restated under the formulas of the last period."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, first_period, last_period)
     changed = chart.terms_changing(tables.terms, first_period, last_period)
     codes = {term.line_code for term in tables.terms}
     affected = sorted(code for code in codes if chart.terms_under(changed, [code]))
 
     keys, amounts = ["period", "source"], ["reported", "restated"]
-    detail = scan_periods(tables.detail, first_period, last_period)
+    detail = tables.detail
     own = (
         ledger.post(detail, chart.terms_under(tables.terms, affected), dated=False)
         .groupBy(*keys, "line_code")
@@ -111,10 +110,10 @@ def pnl_like_for_like(
     )
 
 
-def _margins_without(tables: Tables, first: int, last: int, treatment: str, headings: Sequence[str]) -> DataFrame:
+def _margins_without(tables: Tables, treatment: str, headings: Sequence[str]) -> DataFrame:
     """Margins with one treatment's terms at 0, what that removes from the headings, and the margin as booked."""
     terms = ledger.margin_terms(tables.terms)
-    postings = segment_postings(tables.detail, tables.segments, terms, StatementOptions(first, last))
+    postings = segment_postings(tables.detail, tables.segments, terms, StatementOptions(*tables.periods))
     switched_off, amount = F.col("treatment") == treatment, F.col("amount")
     lines = ledger.sum_lines(postings, SEGMENT_KEYS).select(
         *SEGMENT_KEYS,

@@ -22,7 +22,7 @@ def statement_section(
     spark: SparkSession, data_dir: str, headings: Sequence[str], options: StatementOptions = THIS_MONTH
 ) -> DataFrame:
     """The statement's columns for any headings and all lines under them, hidden ones too, so that they add up."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, *options.periods)
     lines = in_account_order([line for line in tables.lines if is_under(line.code, headings)], tables.terms)
     if not lines:
         raise ValueError(f"the chart of accounts has no line under {', '.join(headings)}")
@@ -93,7 +93,7 @@ def allocated_expenses(spark: SparkSession, data_dir: str, options: StatementOpt
 
 def statement_summary(spark: SparkSession, data_dir: str, options: StatementOptions = THIS_MONTH) -> DataFrame:
     """The statement's bottom lines: section results, margins with and without affiliation cost, and sign flags."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, *options.periods)
     margins = [f"{margin}{variant}" for margin in ledger.MARGINS for variant in ("", "_ex_affiliation")]
     columns = [*SECTION_RESULTS.values(), *margins, *SIGN_INDICATORS]
     return wide_statement(tables.detail, tables.segments, tables.terms, columns, options)

@@ -38,7 +38,7 @@ def segment_pnl(spark: SparkSession, data_dir: str, options: StatementOptions =
     The columns run in account order: indicators, lines with their subtotals, each section's result, the three margins
     with and without affiliation cost, and six sign flags.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, *options.periods)
     columns = full_layout(tables.lines, tables.terms)
     return wide_statement(tables.detail, tables.segments, tables.terms, columns, options)
 
@@ -48,7 +48,7 @@ def scheme_fee_summary(spark: SparkSession, data_dir: str, options: StatementOpt
 
     The headline measures count only for rows known not to be the subsidiary's; fees count for all selected rows.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, *options.periods)
     # Only a gross-up, which is rounded per line, needs the fees by line.
     fees = [
         term if options.gross_up else replace(term, line_code=headings[0])
@@ -80,7 +80,7 @@ def pnl_history(
 
     Only the periods of this run are replaced in the stored table.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, *options.periods)
     lines = long_statement(tables.detail, tables.segments, tables.lines, tables.terms, options)
     stored = export_result(
         sized_by_period(lines.select(*options.line_keys, "kind", "amount")),
@@ -92,14 +92,14 @@ def pnl_history(
 
 def pnl_economic_group(spark: SparkSession, data_dir: str, options: StatementOptions = LARGEST_GROUP) -> DataFrame:
     """The non-zero statement lines of one economic group; ``'-'`` is the rows without a group, None is all."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, *options.periods)
     lines = long_statement(tables.detail, tables.segments, tables.lines, tables.terms, options)
     return lines.select(*options.line_keys, "amount")
 
 
 def pnl_split_by_lookup(spark: SparkSession, data_dir: str, options: StatementOptions = THIS_MONTH) -> DataFrame:
     """Margins at the finer grain of older reports, which split a segment by both of its lookups, for tying out."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, *options.periods)
     options = replace(options, split_by_lookup=True)
     volume = ["volume_consolidated"]
     terms = ledger.margin_terms(tables.terms, by_line=options.gross_up) + chart.terms_under(tables.terms, volume)
@@ -111,8 +111,8 @@ def pnl_split_by_lookup(spark: SparkSession, data_dir: str, options: StatementOp
 
 def pnl_sponsored_view(spark: SparkSession, data_dir: str, options: StatementOptions = COMPARABLE_MONTHS) -> DataFrame:
     """Margins with the sponsor's business shown under the segments of the merchants behind it."""
-    tables = Tables(spark, data_dir)
-    detail = tables.detail.withColumn("sponsored_rows", F.when(is_sponsored(), 1))
+    tables = Tables(spark, data_dir, *options.periods)
+    detail = tables.detail.withColumn("sponsored_rows", F.when(is_sponsored(tables.rules), 1))
     terms = ledger.margin_terms(tables.terms, "sponsored_rows", "volume", by_line=options.gross_up)
     lines = statement_lines(detail, tables.segments, terms, replace(options, use_sponsored=True))
     return ledger.margins(

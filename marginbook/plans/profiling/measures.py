@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marginbook.business import CURRENT_PERIOD, HISTORY_START
 from marginbook.functions.amounts import PROFILE_AMOUNT
 from marginbook.operators.correlation import correlations
-from marginbook.operators.filters import scan_months, scan_periods
+from marginbook.operators.filters import scan_months
 from marginbook.operators.profile import describe_measures
 from marginbook.operators.reshape import fill_months, measure_name, sum_measures, to_long
 from marginbook.operators.segments import with_parties
@@ -47,7 +47,7 @@ def measure_drift(
     spark: SparkSession, data_dir: str, first_period: int = HISTORY_START, last_period: int = CURRENT_PERIOD
 ) -> DataFrame:
     """Months in which a source's total of a measure appears, vanishes, changes sign, doubles or halves."""
-    detail = scan_months(Tables(spark, data_dir).detail, first_period, last_period)
+    detail = scan_months(Tables(spark, data_dir, first_period, last_period).detail)
     series = ["source", "measure"]
     totals = sum_measures(detail, ["period", "source"], find_measures(detail.schema))
     compared = fill_months(totals, series, "amount", first_period, last_period).withColumn(
@@ -78,8 +78,8 @@ def measure_correlations(
     spark: SparkSession, data_dir: str, period: int = CURRENT_PERIOD, threshold: float = 0.99, min_merchants: int = 10
 ) -> DataFrame:
     """Pairs of measures that move together across merchants, which points to copied or redundant columns."""
-    detail = Tables(spark, data_dir).detail
-    rows = with_parties(scan_periods(detail, period, period)).where(F.col("merchant").isNotNull())
+    detail = Tables(spark, data_dir, period, period).detail
+    rows = with_parties(detail).where(F.col("merchant").isNotNull())
     sums = sum_measures(rows, ["merchant"], [*find_measures(detail.schema), EACH_ROW])
     pairs = correlations(sums, "merchant", min_merchants).withColumnRenamed("shared", "shared_merchants")
     return pairs.where(F.abs("correlation") >= threshold)

@@ -20,7 +20,7 @@ def approx_active_merchants(
     spark: SparkSession, data_dir: str, first_period: int = HISTORY_START, last_period: int = CURRENT_PERIOD
 ) -> DataFrame:
     """Estimated distinct trading merchants per source, in each month and in the twelve months that end with it."""
-    detail = with_parties(scan_months(Tables(spark, data_dir).detail, first_period, last_period))
+    detail = with_parties(scan_months(Tables(spark, data_dir, first_period, last_period).detail))
     monthly = (
         detail.where((F.col("txns") > 0) & F.col("merchant").isNotNull())
         .groupBy("period", "source")

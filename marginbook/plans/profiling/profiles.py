@@ -72,7 +72,7 @@ def profile_all_measures(
 
     Profiling one period replaces only that period in the stored table.
     """
-    detail = Tables(spark, data_dir).detail
+    detail = Tables(spark, data_dir, *options.periods).detail
     stored = PublishedTable(spark, output_folder(spark, output_dir, "profile"))
     sums = profile(detail, find_measures(detail.schema), replace(options, ordered=False))
     if options.period is None:
@@ -90,13 +90,13 @@ def profile_selected_measures(
 
     The selected columns and the names that select nothing are logged; :func:`list_measures` gives them as a table.
     """
-    detail = Tables(spark, data_dir).detail
+    detail = Tables(spark, data_dir, *options.periods).detail
     return profile(detail, _chosen_measures(detail, requested), options)
 
 
 def profile_first_merchants(spark: SparkSession, data_dir: str, options: ProfileOptions = TRIAL_RUN) -> DataFrame:
     """A trial run of the full profile on the merchants with the lowest codes, to check its format and pace."""
-    detail = Tables(spark, data_dir).detail
+    detail = Tables(spark, data_dir, *options.periods).detail
     return profile(detail, find_measures(detail.schema), options)
 
 
@@ -104,7 +104,7 @@ def profile_listed_merchants(
     spark: SparkSession, data_dir: str, options: ProfileOptions = KEY_ACCOUNT_HISTORY
 ) -> DataFrame:
     """The whole history of listed merchants, seen through the sponsor, without sums that are rounding residue."""
-    detail = Tables(spark, data_dir).detail
+    detail = Tables(spark, data_dir, *options.periods).detail
     return profile(detail, find_measures(detail.schema), options)
 
 
@@ -112,7 +112,7 @@ def profile_size_estimate(
     spark: SparkSession, data_dir: str, requested: Sequence[str] | None = None, options: ProfileOptions = THIS_MONTH
 ) -> DataFrame:
     """How many rows a profile of all measures, or of the requested ones, can have per period at most."""
-    detail = Tables(spark, data_dir).detail
+    detail = Tables(spark, data_dir, *options.periods).detail
     return estimate_profile_size(detail, _chosen_measures(detail, requested), options)
 
 
@@ -131,7 +131,8 @@ def profile_period_totals(
     options: ProfileOptions = THIS_MONTH,
 ) -> DataFrame:
     """The totals of a fixed list of measures per period, in long format. Fails if one of them is missing."""
-    totals = sum_measures(profiled_rows(Tables(spark, data_dir).detail, options), ["period"], measures)
+    detail = Tables(spark, data_dir, *options.periods).detail
+    totals = sum_measures(profiled_rows(detail, options), ["period"], measures)
     return drop_immaterial(totals.withColumn("amount", F.col("amount").cast(PROFILE_AMOUNT)), options.threshold)
 
 
@@ -142,13 +143,13 @@ def profile_wide(
     options: ProfileOptions = THIS_MONTH,
 ) -> DataFrame:
     """One row per period and merchant, with the sum of each listed measure as a column."""
-    rows = profiled_rows(Tables(spark, data_dir).detail, options)
+    rows = profiled_rows(Tables(spark, data_dir, *options.periods).detail, options)
     return control_totals(rows, PROFILE_KEYS, measures, PROFILE_AMOUNT)
 
 
 def profile_pivot_by_merchant(spark: SparkSession, data_dir: str, options: ProfileOptions = SIDE_BY_SIDE) -> DataFrame:
     """The listed merchants side by side: one row per measure, one column per merchant."""
-    detail = Tables(spark, data_dir).detail
+    detail = Tables(spark, data_dir, *options.periods).detail
     return pivot_by_merchant(profile(detail, find_measures(detail.schema), options), options.merchants)
 
 
@@ -156,15 +157,14 @@ def profile_migrated_measures(spark: SparkSession, data_dir: str, options: Profi
     """The profile of the migrated terminal table under its own column names, in the same format as the detail's."""
     if options.use_sponsored:
         raise ValueError("the terminal tables have no sponsored codes")
-    migrated = Tables(spark, data_dir).migrated
-    rows = scan_periods(migrated, options.period, options.period, "lake_period")
-    keyed = rows.withColumns(migrated_keys() | {"merchant_code": F.col("lake_merchant_code")})
+    migrated = Tables(spark, data_dir, *options.periods).migrated
+    keyed = migrated.withColumns(migrated_keys() | {"merchant_code": F.col("lake_merchant_code")})
     return profile(keyed, find_measures(migrated.schema), replace(options, period=None))
 
 
 def unpaired_measures(spark: SparkSession, data_dir: str, options: ProfileOptions = THIS_MONTH) -> DataFrame:
     """The measures that carry money in only one of the detail's and the migrated table's profiles."""
-    detail = Tables(spark, data_dir).detail
+    detail = Tables(spark, data_dir, *options.periods).detail
     profiles = {
         "DETAIL_ONLY": profile(detail, find_measures(detail.schema), options),
         "MIGRATED_ONLY": profile_migrated_measures(spark, data_dir, options),

@@ -8,7 +8,6 @@ from marginbook.functions.amounts import total
 from marginbook.functions.periods import year_of
 from marginbook.functions.products import product_key
 from marginbook.operators import ledger
-from marginbook.operators.filters import scan_periods
 from marginbook.sources.chart import EACH_ROW
 from marginbook.sources.layout import BASKET_MEASURES
 from marginbook.sources.tables import Tables
@@ -18,9 +17,9 @@ def chart_coverage_audit(
     spark: SparkSession, data_dir: str, first_period: int = HISTORY_START, last_period: int = CURRENT_PERIOD
 ) -> DataFrame:
     """Per period, source and measure, the money that reaches no numbered line or more than one."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, first_period, last_period)
     terms = [term for term in tables.terms if "0" <= term.line_code[:1] <= "9" and term.measure != EACH_ROW]
-    formulas = ledger.Formulas(scan_periods(tables.detail, first_period, last_period), terms)
+    formulas = ledger.Formulas(tables.detail, terms)
 
     # Rows with the same period and tags meet the same terms, so they are summed before the terms are counted.
     keys = ["period", "source", *formulas.tags.columns, "measure_id", "measure"]
@@ -42,9 +41,9 @@ def processing_revenue_routes(
     spark: SparkSession, data_dir: str, first_period: int = HISTORY_START, last_period: int = CURRENT_PERIOD
 ) -> DataFrame:
     """The lines that each product's revenue is booked to per year; ``UNROUTED`` where it reaches none."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, first_period, last_period)
     routes = [term for term in tables.terms if term.measure in BASKET_MEASURES]
-    detail = scan_periods(tables.detail, first_period, last_period).withColumn("product_key", product_key())
+    detail = tables.detail.withColumn("product_key", product_key(tables.rules))
     formulas = ledger.Formulas(detail, routes, BASKET_MEASURES)
     return (
         formulas.match(formulas.entries().where(F.col("amount") != 0), "left")

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginbook.business import CURRENT_PERIOD, HISTORY_START, SOURCES, SUB, TOLERANCE
+from marginbook.business_rules import BusinessRules
 from marginbook.functions.amounts import AMOUNT, PROFILE_AMOUNT, money, row_total, total
 from marginbook.functions.codes import is_sponsored, safe_key, sponsored_key
 from marginbook.functions.periods import is_plausible, month_or_zero
@@ -33,11 +34,12 @@ def enriched_detail(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Publish every detail row with clean keys, segment and economic group; return its keys and volume as stored."""
-    tables = Tables(spark, data_dir)
-    detail = scan_periods(tables.detail, first_period, last_period)
+    tables = Tables(spark, data_dir, first_period, last_period)
+    detail = tables.detail
 
     def described(rows: DataFrame) -> DataFrame:
-        keyed = with_parties(rows).withColumns({"reporting_merchant": sponsored_key(), "product_key": product_key()})
+        keys = {"reporting_merchant": sponsored_key(tables.rules), "product_key": product_key(tables.rules)}
+        keyed = with_parties(rows).withColumns(keys)
         classified = classify(keyed, tables.segments).select(*keyed.columns, "segment", "economic_group")
         return tables.grouped_by_period(DETAIL, classified)
 
@@ -58,7 +60,7 @@ def detail_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     tables = Tables(spark, data_dir)
     judged = tables.grouped_by_period(DETAIL, tables.detail).withColumns(
-        {"outcome": _outcome(), "month": month_or_zero(F.col("period"))}
+        {"outcome": _outcome(tables.rules), "month": month_or_zero(F.col("period"))}
     )
     stored = PublishedTable(spark, output_folder(spark, output_dir, "detail_quarantine"), ["outcome", "month"])
     stored.replace_all(judged)
@@ -111,13 +113,13 @@ def sponsor_elimination_check(
     tolerance: Decimal = TOLERANCE,
 ) -> DataFrame:
     """Merchants for which the sponsor volume that consolidation drops is not the subsidiary's own volume."""
-    classes = row_classes()
+    tables = Tables(spark, data_dir, first_period, last_period)
+    classes = row_classes(tables.rules)
     of_sponsor, of_subsidiary = (classes[name].eqNullSafe(True) for name in ("sponsor_own", "sub_acquiring"))
     merchant = safe_key(F.when(of_sponsor, F.col("sponsored_code")).otherwise(F.col("merchant_code")))
     sponsor_volume, sub_volume = F.col("sponsor_volume"), F.col("sub_volume")
     return (
-        scan_periods(Tables(spark, data_dir).detail, first_period, last_period)
-        .where(of_sponsor | of_subsidiary)
+        tables.detail.where(of_sponsor | of_subsidiary)
         .groupBy("period", merchant.alias("merchant"))
         .agg(
             F.sum(F.when(of_sponsor, money("volume"))).alias("sponsor_volume"),
@@ -134,13 +136,13 @@ def sponsor_elimination_check(
     )
 
 
-def _outcome() -> Column:
+def _outcome(rules: BusinessRules) -> Column:
     passes = {
         "BAD_PERIOD": is_plausible(F.col("period")),
         "BAD_SOURCE": F.col("source").isin(*SOURCES),
         "BAD_MERCHANT": safe_key("merchant_code").isNotNull(),
         "BAD_TAX_ID": safe_key("tax_id").isNotNull(),
-        "BAD_SPONSORED_CODE": ~is_sponsored() | safe_key("sponsored_code").isNotNull(),
-        "BAD_PRODUCT": product_key().isNotNull(),
+        "BAD_SPONSORED_CODE": ~is_sponsored(rules) | safe_key("sponsored_code").isNotNull(),
+        "BAD_PRODUCT": product_key(rules).isNotNull(),
     }
     return F.coalesce(*[F.when(~check.eqNullSafe(True), defect) for defect, check in passes.items()], F.lit(OK))

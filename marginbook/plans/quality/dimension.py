@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from marginbook.business import CURRENT_PERIOD, HISTORY_START, SUB
 from marginbook.functions.amounts import money, total
 from marginbook.functions.codes import safe_key
-from marginbook.operators.filters import scan_periods
 from marginbook.operators.segments import classify, dedupe_dimension, own_register, with_parties
 from marginbook.sources.tables import Tables
 
@@ -27,7 +26,7 @@ def segment_match_coverage(
     spark: SparkSession, data_dir: str, first_period: int = HISTORY_START, last_period: int = CURRENT_PERIOD
 ) -> DataFrame:
     """How much business gets its segment by merchant code, by tax id or not at all, and where the two disagree."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, first_period, last_period)
     by_code, by_tax = F.col("code_segment"), F.col("tax_segment")
     matched_by = (
         F.when(F.col("source") == SUB, "SUB")
@@ -36,7 +35,7 @@ def segment_match_coverage(
         .otherwise("NONE")
     )
     return (
-        classify(with_parties(scan_periods(tables.detail, first_period, last_period)), tables.segments)
+        classify(with_parties(tables.detail), tables.segments)
         .groupBy("period", "source", matched_by.alias("matched_by"))
         .agg(
             F.count("*").alias("detail_rows"),
@@ -49,13 +48,12 @@ def segment_match_coverage(
 
 def segment_join_inflation(spark: SparkSession, data_dir: str, period: int = CURRENT_PERIOD) -> DataFrame:
     """By how much a report overstates if it joins the dimension's distinct rows instead of one row per merchant."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, period, period)
     merchant, measures = safe_key("merchant_code").alias("merchant"), ["volume", "net_commission"]
     sums = [total(name).alias(name) for name in measures]
     listings = own_register(tables.segments).distinct().groupBy(merchant).agg(F.count("*").alias("copies"))
     return (
-        scan_periods(tables.detail, period, period)
-        .groupBy("source", merchant)
+        tables.detail.groupBy("source", merchant)
         .agg(F.count("*").alias("rows"), *sums)
         .join(listings, "merchant", "left")
         .fillna(1, ["copies"])

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from marginbook.functions.amounts import total
 from marginbook.functions.products import product_key, raw_key
-from marginbook.operators.filters import scan_periods
 from marginbook.sources.tables import Tables
 
 # The products that have a revenue line of their own, and the month that is checked by default.
@@ -25,22 +24,19 @@ def orphan_products(
     spark: SparkSession, data_dir: str, period: int = CATALOG_CHECK_PERIOD, watched: Sequence[str] = ROUTED_PRODUCTS
 ) -> DataFrame:
     """The watched products that were sold in a month but are not in the catalog. No rows means all is well."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, period, period)
     key = raw_key().alias("raw_key")
-    sold = scan_periods(tables.detail, period, period).where(raw_key().isin(*watched))
+    sold = tables.detail.where(raw_key().isin(*watched))
     counted = sold.groupBy(key).agg(F.count("*").alias("detail_rows"))
     return counted.join(tables.catalog.select(key), "raw_key", "left_anti")
 
 
 def product_key_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which canonical product key each raw combination gets, when, and with how much business."""
-    return (
-        Tables(spark, data_dir)
-        .detail.groupBy("source", "product", "subproduct", product_key().alias("product_key"))
-        .agg(
-            F.count("*").alias("detail_rows"),
-            F.min("period").alias("first_period"),
-            F.max("period").alias("last_period"),
-            total("volume").alias("volume"),
-        )
+    tables = Tables(spark, data_dir)
+    return tables.detail.groupBy("source", "product", "subproduct", product_key(tables.rules).alias("product_key")).agg(
+        F.count("*").alias("detail_rows"),
+        F.min("period").alias("first_period"),
+        F.max("period").alias("last_period"),
+        total("volume").alias("volume"),
     )

@@ -1,7 +1,5 @@
 """The library's own session settings. They hold for every job of a session, so reports cannot disagree on them."""
 
-import re
-
 from pyspark.sql import SparkSession
 
 from marginbook import business
@@ -16,9 +14,8 @@ GENERIC_SUBPRODUCTS = "spark.marginbook.genericSubproducts"
 RENUMBERED_PRODUCTS = "spark.marginbook.renumberedProducts"
 ABSENT_MEASURES = "spark.marginbook.absentMeasures"
 
-DEFAULTS = {
-    BROADCAST_BYTES: str(128 * 2**20),
-    ROWS_PER_SALT: "250000",
+TUNING_DEFAULTS = {BROADCAST_BYTES: str(128 * 2**20), ROWS_PER_SALT: "250000"}
+BUSINESS_DEFAULTS = {
     SPONSOR_TAX_IDS: business.SPONSOR_TAX_ID,
     FIXED_PRODUCTS: business.FIXED_PRODUCT,
     ACQUIRER_BASIC: business.ACQUIRER_BASIC,
@@ -31,19 +28,4 @@ DEFAULTS = {
 
 def number(spark: SparkSession, name: str) -> int:
     """The value of a numeric setting."""
-    return int(spark.conf.get(name, DEFAULTS[name]))
-
-
-def listed(name: str) -> list[str]:
-    """The comma-separated entries of a setting of the application's first session."""
-    # The active session would not do: after a stream it can be that stream's copy, with the settings of that time.
-    value = SparkSession.builder.getOrCreate().conf.get(name, DEFAULTS[name])
-    return [entry.strip() for entry in value.split(",") if entry.strip()]
-
-
-def parsed(name: str, pattern: str) -> list[tuple[str, ...]]:
-    """The pattern's groups in each of the :func:`listed` entries. An entry that does not match is an error."""
-    matches = {entry: re.fullmatch(pattern, entry) for entry in listed(name)}
-    if unreadable := [entry for entry, match in matches.items() if not match]:
-        raise ValueError(f"{name} has malformed entries: {', '.join(unreadable)}")
-    return [match.groups() for match in matches.values()]
+    return int(spark.conf.get(name, TUNING_DEFAULTS[name]))

@@ -1,4 +1,4 @@
-"""The few file operations that publishing needs, through Hadoop so that they work wherever Spark can write."""
+"""The few file operations that the jobs need, through Hadoop so that they work wherever Spark can write."""
 
 import json
 from uuid import uuid4
@@ -66,3 +66,20 @@ class Folder:
 
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
+
+
+def data_files(spark: SparkSession, path: str) -> list[str]:
+    """The URIs of the files that Spark would read in a folder and all its subfolders."""
+    return spark.read.load(path, "binaryFile", recursiveFileLookup=True).inputFiles()
+
+
+def read_tail(spark: SparkSession, uri: str, length: int) -> bytes:
+    """The last so many bytes of a file, or all of a shorter one."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(uri))
+    system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    start, stream = max(system.getFileStatus(path).getLen() - length, 0), system.open(path)
+    try:
+        stream.seek(start)
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()

@@ -43,6 +43,7 @@ ACCOUNT_LINES = "account_lines"
 ACCOUNT_TERMS = "account_terms"
 
 MIGRATED_PREFIX = "lake_"
+PERIOD_COLUMNS = {DETAIL: "period", LEGACY: "period", MIGRATED: "lake_period"}
 
 # Terminal measures that exist in one system only, and columns whose names no rule can derive.
 LEGACY_ONLY = ("cost_mailing",)

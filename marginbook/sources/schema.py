@@ -4,13 +4,13 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from fnmatch import fnmatchcase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StructField, StructType
 
 from marginbook import settings
+from marginbook.business_rules import BusinessRules
 from marginbook.functions.literals import quoted
 
 # Columns that may be numeric but identify something, so that their sum means nothing.
@@ -19,6 +19,9 @@ IDENTIFIERS = ("period", "tax_id", "merchant_code", "sponsored_code", "mcc", "do
 MISSING = "MISSING"
 NOT_NUMERIC = "NOT_NUMERIC"
 
+# In a measure's metadata: the scanned files that do not have it.
+LACKING_IN = "lacking_in"
+
 
 class SchemaError(ValueError):
     """A table lacks the columns or types that a job needs."""
@@ -47,18 +50,28 @@ def measure_facts(schema: StructType, measures: Iterable[str]) -> list[tuple[str
     return [(field.name, ordinal, field.dataType.simpleString()) for ordinal, field in numbered if field.name in wanted]
 
 
-def require_measures(schema: StructType, names: Iterable[str]) -> None:
-    """Fail unless every name is a numeric column."""
-    numeric = {field.name for field in schema if isinstance(field.dataType, NumericType)}
+def require_measures(schema: StructType, names: Sequence[str]) -> None:
+    """Fail unless every name is a numeric column that no scanned file lacks."""
+    numeric = {field.name: field.metadata for field in schema if isinstance(field.dataType, NumericType)}
     if absent := [name for name in names if name not in numeric]:
         raise SchemaError(f"measures missing or not numeric: {', '.join(absent)}")
+    if gaps := {name: numeric[name][LACKING_IN] for name in names if LACKING_IN in numeric[name]}:
+        raise SchemaError(describe_gaps(gaps))
+
+
+def require_unless_absent(columns: Iterable[str], measures: Iterable[str], rules: BusinessRules) -> None:
+    """Fail if the columns lack one of the measures that the rules do not declare absent."""
+    if lost := [name for name in set(measures).difference(columns) if not rules.may_lack(name)]:
+        raise SchemaError(describe_gaps(dict.fromkeys(lost, "the whole table")))
 
 
-def require_unless_absent(columns: Iterable[str], measures: Iterable[str]) -> None:
-    """Fail if the columns lack one of the measures that the session does not declare absent."""
-    absent, lacking = settings.listed(settings.ABSENT_MEASURES), sorted(set(measures).difference(columns))
-    if lost := [name for name in lacking if not any(fnmatchcase(name, pattern) for pattern in absent)]:
-        raise SchemaError(f"measures missing: {', '.join(lost)}; or else list them in {settings.ABSENT_MEASURES}")
+def describe_gaps(gaps: Mapping[str, str]) -> str:
+    """What to tell the user about measures that are lacking in the given places."""
+    by_place = defaultdict(list)
+    for name in sorted(gaps):
+        by_place[gaps[name]].append(name)
+    listed = "; ".join(f"{', '.join(names)} in {place}" for place, names in by_place.items())
+    return f"measures missing: {listed}; or else list them in {settings.ABSENT_MEASURES}"
 
 
 def require_columns(table: str, schema: StructType, expected: Iterable[StructField]) -> None:

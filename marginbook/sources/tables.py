@@ -4,27 +4,41 @@ A job's ``data_dir`` is a folder that holds each as ``<name>.parquet``, a file o
 For batch jobs it can also be ``catalog:<schema>``, which stands for the tables or views of those names in that schema.
 """
 
+from collections.abc import Iterable, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from marginbook.business_rules import BusinessRules
+from marginbook.functions.periods import in_periods
 from marginbook.sources import layout
 from marginbook.sources.chart import Line, Term, load_lines, load_terms
 from marginbook.sources.files import Folder
+from marginbook.sources.footers import Layout, PeriodScan, read_layouts
 from marginbook.sources.publishing import sized_by_period
-from marginbook.sources.schema import find_measures, require_columns, require_measures
+from marginbook.sources.schema import SchemaError, describe_gaps, find_measures, require_columns, require_measures
+from marginbook.sources.uniform import common_schema, find_gaps, require_sound, without_silent_gaps
 
 _CATALOG_PREFIX = "catalog:"
 
 
 class Tables:
-    """Opens each table on first use and checks its schema before any row is read."""
+    """Opens each table on first use, and checks every file that will be scanned before any row is read.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    The tables that have periods are cut to the given range, and their files outside of it are not looked at. A wrong
+    key or a declared measure that is no number fails at once. A measure that only some of the files have fails the
+    jobs that use it, unless the ``rules`` declare it absent.
+    """
+
+    def __init__(
+        self, spark: SparkSession, data_dir: str, first_period: int | None = None, last_period: int | None = None
+    ):
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
         self.in_catalog = self.data_dir.startswith(_CATALOG_PREFIX)
+        self.rules = BusinessRules.of(spark)
+        self.periods = first_period, last_period
 
     def path(self, name: str) -> str:
         """Where the files of the table of that name lie."""
@@ -32,10 +46,6 @@ class Tables:
             raise ValueError(f"this job watches files, so it needs a folder instead of {self.data_dir}")
         return f"{self.data_dir}/{name}.parquet"
 
-    def has_files(self, name: str) -> bool:
-        """Whether anything has been delivered to the table of that name."""
-        return any(not child.startswith(("_", ".")) for child in Folder(self.spark, self.path(name)).children())
-
     def partition_column(self, name: str) -> str | None:
         """The column by whose values the table's folders are named, if there is one."""
         if self.in_catalog:
@@ -48,14 +58,27 @@ class Tables:
         """Rows of that table, regrouped unless its folders are periods, so that not every task writes every period."""
         return rows if self.partition_column(name) == "period" else sized_by_period(rows)
 
+    def in_range(self, name: str, rows: DataFrame) -> DataFrame:
+        """Those of some rows of that table that lie in the period range."""
+        if name not in layout.PERIOD_COLUMNS or self.periods == (None, None):
+            return rows
+        return rows.where(in_periods(rows.schema[layout.PERIOD_COLUMNS[name]], *self.periods))
+
     def read(self, name: str) -> DataFrame:
-        """The table of that name, as stored."""
-        table = self.spark.table(self._qualified(name)) if self.in_catalog else self._read_files(name)
+        """The table of that name, with the columns of all its scanned files."""
+        table, layouts = self._open_catalog(name) if self.in_catalog else self._open_files(name)
         require_columns(name, table.schema, layout.REQUIRED_COLUMNS[name])
         if declared := layout.FEED_SCHEMAS.get(name):
             # A known measure that arrives as text would otherwise drop out of every report unnoticed.
             require_measures(table.schema, sorted(set(find_measures(declared)).intersection(table.columns)))
-        return table
+            if gaps := find_gaps(layouts, find_measures(table.schema), self.rules):
+                table = without_silent_gaps(table, gaps)
+        return self.in_range(name, table)
+
+    def require_files(self, name: str, files: Sequence[str], measures: Iterable[str]) -> None:
+        """Fail unless each of these files of that table has sound keys, and the measures that it may not lack."""
+        if gaps := find_gaps(self._sound_layouts(name, files), measures, self.rules):
+            raise SchemaError(describe_gaps(gaps))
 
     @cached_property
     def detail(self) -> DataFrame:
@@ -95,13 +118,33 @@ class Tables:
     def _qualified(self, name: str) -> str:
         return f"{self.data_dir.removeprefix(_CATALOG_PREFIX)}.{name}"
 
-    def _read_files(self, name: str) -> DataFrame:
+    def _open_files(self, name: str) -> tuple[DataFrame, list[Layout]]:
         table = self.spark.read.parquet(self.path(name))
         if name == layout.MIGRATED and self.partition_column(name) == "lake_period":
             # Spark would take the digits in the folder names for numbers.
             schema = table.withColumn("lake_period", table["lake_period"].cast("string")).schema
             table = self.spark.read.schema(schema).parquet(self.path(name))
-        return table
+
+        # The schema of a single file is the one that Spark has just read.
+        files = table.inputFiles()
+        layouts = self._sound_layouts(name, files) if len(files) > 1 else []
+        if layouts and (schema := common_schema(layouts, table.schema)) != table.schema:
+            checked = [file for stored in layouts for file in stored.files]
+            table = self.spark.read.schema(schema).option("basePath", self.path(name)).parquet(*checked)
+        return table, layouts
+
+    def _open_catalog(self, name: str) -> tuple[DataFrame, list[Layout]]:
+        """A view or a table format answers for its own schema. Plain Parquet files can lack what the catalog lists."""
+        table = self.spark.table(self._qualified(name))
+        facts = self.spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)", {"name": self._qualified(name)}).collect()
+        is_plain = any(fact in ("Provider", "Serde Library") and "parquet" in value.lower() for fact, value, _ in facts)
+        return table, self._sound_layouts(name, self.in_range(name, table).inputFiles()) if is_plain else []
+
+    def _sound_layouts(self, name: str, files: Sequence[str]) -> list[Layout]:
+        column = layout.PERIOD_COLUMNS.get(name)
+        layouts = read_layouts(self.spark, files, PeriodScan(column, *self.periods) if column else PeriodScan())
+        require_sound(name, layouts)
+        return layouts
 
     def _read_declared(self, name: str) -> DataFrame:
         """Saves the job that reads a schema. A missing column reads as null, which the chart refuses."""

@@ -15,7 +15,7 @@ from marginbook.sources.layout import DETAIL
 from marginbook.sources.publishing import PublishedTable, sized_by_period
 from marginbook.sources.tables import Tables
 from marginbook.sources.workspace import checkpoint, output_folder
-from marginbook.streaming.feeds import CATCH_UP, FeedOptions, already_has, read_feed, run_feed
+from marginbook.streaming.feeds import CATCH_UP, Feed, FeedOptions, already_has, run_feed
 
 _KEYS = ["merchant", "period"]
 _FIGURES = ["volume", "chargebacks", "months_running"]
@@ -59,15 +59,16 @@ def stream_chargeback_alerts(
         revised = _revised(listed.where(F.col("period").isin(periods)), changed)
         alerts.replace_partitions(sized_by_period(revised), covering=periods, progress={"batch": batch})
 
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, first_period, last_period)
     terms = terms_under(tables.terms, CHARGEBACKS) + ledger.plain_terms("volume")
+    feed = Feed(tables, DETAIL, options, [term.measure for term in terms])
     months = (
-        ledger.post(scan_months(read_feed(tables, DETAIL, options), first_period, last_period), terms)
+        ledger.post(scan_months(feed.rows), terms)
         .where(F.col("merchant").isNotNull())
         .groupBy(*_KEYS)
         .agg(ledger.plain_total("volume").alias("volume"), ledger.line_total(CHARGEBACKS).alias("chargebacks"))
     )
-    run_feed(months, "update", publish, folder, options)
+    run_feed([feed], months, "update", publish, folder, options)
     return alerts.read()
 
 

@@ -12,13 +12,12 @@ from marginbook.functions.amounts import total
 from marginbook.functions.codes import safe_key
 from marginbook.functions.periods import period_of_date, utc_date
 from marginbook.operators import ledger
-from marginbook.operators.filters import scan_periods
 from marginbook.operators.statement import SEGMENT_KEYS, StatementOptions, segment_postings
 from marginbook.sources.layout import DETAIL
 from marginbook.sources.publishing import PublishedTable, sized_by_period
 from marginbook.sources.tables import Tables
 from marginbook.sources.workspace import output_folder
-from marginbook.streaming.feeds import CATCH_UP, FeedOptions, already_has, read_feed, run_feed
+from marginbook.streaming.feeds import CATCH_UP, Feed, FeedOptions, already_has, run_feed
 
 
 def stream_segment_margins(
@@ -32,13 +31,10 @@ def stream_segment_margins(
 
     Each batch is posted like a statement, so its own crowded merchants are found, and is added to the stored figures.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, first_period, last_period)
     folder = output_folder(spark, options.output_dir, "segment_margins")
     published = PublishedTable(spark, f"{folder}/margins", keep_replaced=options.keep_replaced)
     terms, figures = ledger.margin_terms(tables.terms), ["detail_rows", "revenue", *ledger.MARGINS]
-    if tables.has_files(DETAIL):
-        # Under the declared schema, a column that the files lack would read as null.
-        ledger.require_declared(tables.detail, (term.measure for term in terms))
 
     def publish(rows: DataFrame, batch: int) -> None:
         if already_has(published, batch):
@@ -50,8 +46,8 @@ def stream_segment_margins(
             current = current.union(published.read()).groupBy(*SEGMENT_KEYS).sum(*figures).toDF(*current.columns)
         published.replace_all(sized_by_period(current), progress={"batch": batch})
 
-    arriving = scan_periods(read_feed(tables, DETAIL, options), first_period, last_period)
-    run_feed(arriving, "append", publish, folder, options)
+    feed = Feed(tables, DETAIL, options, [term.measure for term in terms])
+    run_feed([feed], feed.rows, "append", publish, folder, options)
     return published.read()
 
 
@@ -65,9 +61,9 @@ def stream_load_monitor(spark: SparkSession, data_dir: str, options: FeedOptions
         published.replace_all(by_year, progress={"batch": batch})
 
     expected_period = period_of_date(F.add_months("load_day", -1))
+    feed = Feed(Tables(spark, data_dir), DETAIL, options, ["volume"])
     loads = (
-        read_feed(Tables(spark, data_dir), DETAIL, options)
-        .where(F.col("loaded_at").isNotNull())
+        feed.rows.where(F.col("loaded_at").isNotNull())
         .withColumn("load_day", utc_date(F.col("loaded_at")))
         .groupBy("load_day", "source")
         .agg(
@@ -78,5 +74,5 @@ def stream_load_monitor(spark: SparkSession, data_dir: str, options: FeedOptions
             total("volume").alias("volume"),
         )
     )
-    run_feed(loads, "complete", publish, folder, options)
+    run_feed([feed], loads, "complete", publish, folder, options)
     return published.read().drop("load_year")

@@ -1,13 +1,14 @@
 """Reading tables as file streams and running them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from marginbook.sources.files import Folder
+from marginbook.sources.files import Folder, data_files
 from marginbook.sources.layout import FEED_SCHEMAS
 from marginbook.sources.publishing import PublishedTable, holds_tables
+from marginbook.sources.schema import find_measures
 from marginbook.sources.tables import Tables
 
 Publish = Callable[[DataFrame, int], None]
@@ -37,27 +38,46 @@ class FeedOptions:
 CATCH_UP = FeedOptions()
 
 
-def read_feed(tables: Tables, table: str, options: FeedOptions) -> DataFrame:
-    """The files of a table as a stream with its declared schema."""
-    path = tables.path(table)
-    reader = tables.spark.readStream.schema(FEED_SCHEMAS[table])
-    if options.files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", options.files_per_batch)
-    else:
-        reader = reader.option("maxBytesPerTrigger", options.bytes_per_batch)
+class Feed:
+    """The files of a table as a stream of ``rows`` in its declared schema, from which a job uses some ``measures``.
 
-    # A late delivery may carry an old modification time, and by default Spark ignores those over a week old.
-    reader = reader.option("maxFileAge", "36500d")
+    Under that schema a column that a file lacks reads as null, so every file has to be checked by its own footer.
+    """
+
+    def __init__(self, tables: Tables, table: str, options: FeedOptions, measures: Iterable[str] | None = None):
+        declared = set(find_measures(FEED_SCHEMAS[table]))
+        self._tables, self._table, self._path = tables, table, tables.path(table)
+        self._measures = declared if measures is None else declared.intersection(measures)
+        self._checked: set[str] = set()
+
+        reader = tables.spark.readStream.schema(FEED_SCHEMAS[table])
+        if options.files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", options.files_per_batch)
+        else:
+            reader = reader.option("maxBytesPerTrigger", options.bytes_per_batch)
+
+        # A late delivery may carry an old modification time, and by default Spark ignores those over a week old.
+        reader = reader.option("maxFileAge", "36500d")
 
-    # A stream reads a folder or a pattern, so a table that is a single file is given as a pattern.
-    single_file = Folder(tables.spark, tables.data_dir).is_file(f"{table}.parquet")
-    return reader.parquet(tables.path(f"{{{table}}}") if single_file else path)
+        # A stream reads a folder or a pattern, so a table that is a single file is given as a pattern.
+        single_file = Folder(tables.spark, tables.data_dir).is_file(f"{table}.parquet")
+        self.rows = tables.in_range(table, reader.parquet(tables.path(f"{{{table}}}") if single_file else self._path))
 
+    def check_new_files(self) -> None:
+        """Fail if a file that has arrived since the last check has a wrong key or lacks one of the measures."""
+        arrived = set(data_files(self._tables.spark, self._path)) - self._checked
+        self._tables.require_files(self._table, list(arrived), self._measures)
+        self._checked |= arrived
 
-def run_feed(stream: DataFrame, mode: str, publish: Publish, folder: str, options: FeedOptions) -> None:
+
+def run_feed(
+    feeds: Sequence[Feed], stream: DataFrame, mode: str, publish: Publish, folder: str, options: FeedOptions
+) -> None:
     """Hand each batch and its number to ``publish``, which must cope with getting the last batch again after a stop.
 
-    If there has never been a batch, an empty one numbered -1 is published, so that the result tables exist.
+    The files of the stream's feeds are checked before it starts and before each batch. A faulty one stops it with
+    nothing of that batch written, and once the file is mended in place, a restart takes it in. If there has never been
+    a batch, an empty one numbered -1 is published, so that the result tables exist.
     """
     spark = stream.sparkSession
     output = Folder(spark, folder)
@@ -65,8 +85,17 @@ def run_feed(stream: DataFrame, mode: str, publish: Publish, folder: str, option
         # Batches would be numbered from 0 again and be mistaken for ones that the tables already have.
         raise FileExistsError(f"{folder} holds tables but no checkpoint; start the stream in a new folder")
 
+    def check() -> None:
+        for feed in feeds:
+            feed.check_new_files()
+
+    def check_and_publish(rows: DataFrame, batch: int) -> None:
+        check()
+        publish(rows, batch)
+
+    check()
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
-    writer = stream.writeStream.outputMode(mode).foreachBatch(publish).trigger(**trigger)
+    writer = stream.writeStream.outputMode(mode).foreachBatch(check_and_publish).trigger(**trigger)
     query = writer.option("checkpointLocation", f"{folder}/checkpoint").start()
     try:
         query.awaitTermination()

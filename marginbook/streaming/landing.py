@@ -25,7 +25,7 @@ from marginbook.streaming.buckets import (
     touched_buckets,
     with_buckets,
 )
-from marginbook.streaming.feeds import CATCH_UP, FeedOptions, already_has, read_feed, run_feed
+from marginbook.streaming.feeds import CATCH_UP, Feed, FeedOptions, already_has, run_feed
 
 _KEYS = ["period", "source"]
 
@@ -61,7 +61,8 @@ def stream_drop_replays(spark: SparkSession, data_dir: str, options: FeedOptions
         new_rows = located.join(replays.hint(strategy), "position", "left_anti").drop("position")
         landed.replace_partition(batch, new_rows, progress={"batch": batch})
 
-    run_feed(read_feed(Tables(spark, data_dir), DETAIL, options), "append", publish, folder, options)
+    feed = Feed(Tables(spark, data_dir), DETAIL, options)
+    run_feed([feed], feed.rows, "append", publish, folder, options)
 
     received = receipts.read().groupBy(*_KEYS).agg(F.sum("copies").alias("received_rows"))
     sums = [total(measure).alias(measure) for measure in ("volume", "net_commission")]

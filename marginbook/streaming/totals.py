@@ -10,7 +10,7 @@ from marginbook.business import CURRENT_PERIOD, SUB, TOLERANCE, YEAR_START
 from marginbook.functions.amounts import PROFILE_AMOUNT, total
 from marginbook.operators import compare
 from marginbook.operators.conform import MERCHANT_KEYS, pair_systems
-from marginbook.operators.filters import filter_sources, scan_periods
+from marginbook.operators.filters import filter_sources
 from marginbook.operators.profile import PROFILE_KEYS
 from marginbook.operators.reshape import to_long
 from marginbook.operators.segments import with_parties
@@ -19,7 +19,7 @@ from marginbook.sources.chart import EACH_ROW
 from marginbook.sources.tables import Tables
 from marginbook.sources.workspace import output_folder
 from marginbook.streaming.buckets import BUCKET, add_to_totals, bucketed_table, sized_by_bucket
-from marginbook.streaming.feeds import CATCH_UP, FeedOptions, read_feed, run_feed
+from marginbook.streaming.feeds import CATCH_UP, Feed, FeedOptions, run_feed
 
 # Each side's row count is kept among the differences, under these names.
 _LEFT_ROWS = "*left"
@@ -41,9 +41,10 @@ def stream_profile_upsert(
     def publish(entries: DataFrame, batch: int) -> None:
         add_to_totals(stored, entries, [*PROFILE_KEYS, "measure"], batch, options)
 
-    detail = scan_periods(read_feed(Tables(spark, data_dir), layout.DETAIL, options), first_period, last_period)
-    arriving = to_long(with_parties(filter_sources(detail, [SUB], exclude=True)), PROFILE_KEYS, measures)
-    run_feed(arriving.withColumn("amount", F.col("amount").cast(PROFILE_AMOUNT)), "append", publish, folder, options)
+    feed = Feed(Tables(spark, data_dir, first_period, last_period), layout.DETAIL, options, measures)
+    entries = to_long(with_parties(filter_sources(feed.rows, [SUB], exclude=True)), PROFILE_KEYS, measures)
+    arriving = entries.withColumn("amount", F.col("amount").cast(PROFILE_AMOUNT))
+    run_feed([feed], arriving, "append", publish, folder, options)
     return stored.read().drop(*BUCKET)
 
 
@@ -73,13 +74,13 @@ def stream_reconcile(
         )
         open_breaks.replace_partitions(sized_by_bucket(keys), covering=touched, progress={"batch": batch})
 
-    feeds = (read_feed(Tables(spark, data_dir), table, options) for table in (layout.LEGACY, layout.MIGRATED))
-    systems = pair_systems(*feeds).where(~compare.any_null(MERCHANT_KEYS))
+    feeds = [Feed(Tables(spark, data_dir), table, options) for table in (layout.LEGACY, layout.MIGRATED)]
+    systems = pair_systems(*[feed.rows for feed in feeds]).where(~compare.any_null(MERCHANT_KEYS))
     counts_rows = measure == EACH_ROW
     arriving = compare.stack_sides(systems.left, systems.right, MERCHANT_KEYS, [*systems.paired, EACH_ROW]).select(
         *MERCHANT_KEYS,
         F.when(~counts_rows, measure).when(is_left, _LEFT_ROWS).otherwise(_RIGHT_ROWS).alias("measure"),
         F.when(is_left | counts_rows, amount).otherwise(-amount).alias("amount"),
     )
-    run_feed(arriving, "append", publish, folder, options)
+    run_feed(feeds, arriving, "append", publish, folder, options)
     return open_breaks.read().drop(*BUCKET)

@@ -5,6 +5,7 @@ import shutil
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
 from decimal import Decimal
+from fnmatch import fnmatchcase
 from pathlib import Path
 
 import pyarrow as pa
@@ -75,6 +76,22 @@ def table_of(name: str, rows: Sequence[dict]) -> pa.Table:
     return pa.Table.from_pylist(records, schema)
 
 
+def full_table(name: str, rows: Sequence[dict]) -> pa.Table:
+    """Like :func:`table_of`, with all declared columns."""
+    nulls = dict.fromkeys(layout.FEED_SCHEMAS.get(name, StructType()).names)
+    return table_of(name, [nulls | USUAL_ROW[name] | row for row in rows])
+
+
+def without(rows: pa.Table, pattern: str) -> pa.Table:
+    """The table without the columns that match a pattern."""
+    return rows.drop_columns([name for name in rows.column_names if fnmatchcase(name, pattern)])
+
+
+def retyped(rows: pa.Table, column: str, data_type: pa.DataType) -> pa.Table:
+    """The table with one column stored in another type."""
+    return rows.set_column(rows.column_names.index(column), column, rows[column].cast(data_type))
+
+
 def write_tables(folder: Path, sample: Path, detail=(), segments=(), catalog=(), legacy=(), migrated=()) -> str:
     """Write the given rows as tables, each a folder to which more files can be added, beside the sample's chart."""
     given = (detail, segments, catalog, legacy, migrated)

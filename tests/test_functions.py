@@ -7,6 +7,7 @@ from math import floor
 import pytest
 from pyspark.sql import functions as F
 
+from marginbook.business_rules import BusinessRules
 from marginbook.functions.amounts import multiply_divide, prorate, scale_by
 from marginbook.functions.codes import safe_key, sponsored_key
 from marginbook.functions.literals import text_array
@@ -16,6 +17,8 @@ from marginbook.functions.tags import TagBits
 from marginbook.settings import ACQUIRER_BASIC, GENERIC_SUBPRODUCTS, RENUMBERED_PRODUCTS, SUBSIDIARY_BASIC
 from marginbook.sources.constants import constant_table
 
+DEFAULT_RULES = BusinessRules.parse({})
+
 
 def evaluate(spark, expression, rows, columns):
     return [row[0] for row in constant_table(spark, rows, columns).select(expression).collect()]
@@ -52,8 +55,8 @@ def test_only_the_acquirers_sponsor_rows_take_the_sponsored_code(spark):
         ("CORE", " 90000000001", "1", "2"),
     ]
     columns = "source string, tax_id string, merchant_code string, sponsored_code string"
-    assert evaluate(spark, sponsored_key(), rows, columns) == [2, None, 1, 1, 1]
-    assert evaluate(spark, sponsored_key(enabled=False), rows, columns) == [1] * 5
+    assert evaluate(spark, sponsored_key(DEFAULT_RULES), rows, columns) == [2, None, 1, 1, 1]
+    assert evaluate(spark, sponsored_key(DEFAULT_RULES, enabled=False), rows, columns) == [1] * 5
 
 
 def test_every_rule_of_the_product_key(spark):
@@ -78,7 +81,7 @@ def test_every_rule_of_the_product_key(spark):
         (None, "90000000002", None, None, None): "VL-5",
     }
     columns = "source string, tax_id string, product string, subproduct string, period int"
-    assert evaluate(spark, product_key(), keys, columns) == list(keys.values())
+    assert evaluate(spark, product_key(DEFAULT_RULES), keys, columns) == list(keys.values())
 
 
 def test_the_product_rules_are_settings(spark, settings):
@@ -95,14 +98,14 @@ def test_the_product_rules_are_settings(spark, settings):
         ("CORE", "1", "VD", "2", 202601): "VD-2",
     }
     columns = "source string, tax_id string, product string, subproduct string, period int"
-    assert evaluate(spark, product_key(), keys, columns) == list(keys.values())
+    assert evaluate(spark, product_key(BusinessRules.of(spark)), keys, columns) == list(keys.values())
 
 
 @pytest.mark.parametrize(("name", "value"), [(ACQUIRER_BASIC, "A,1"), (RENUMBERED_PRODUCTS, "QR-1=5")])
-def test_a_malformed_product_rule_is_named(settings, name, value):
+def test_a_malformed_product_rule_is_named(spark, settings, name, value):
     settings({name: value})
     with pytest.raises(ValueError, match=name):
-        product_key()
+        BusinessRules.of(spark)
 
 
 def test_tag_sets_span_as_many_words_as_the_chart_needs(spark):
@@ -113,7 +116,7 @@ def test_tag_sets_span_as_many_words_as_the_chart_needs(spark):
         for wanted in (["product:P149"], ["product:P000", "product:P070"], ["non_sub"], ["unknown"], [])
     ]
     assert len(tags.columns) == 3
-    assert [list(row) for row in rows.withColumns(tags.of_row()).select(*tests).collect()] == [
+    assert [list(row) for row in rows.withColumns(tags.of_row(DEFAULT_RULES)).select(*tests).collect()] == [
         [True, False, True, False, False],
         [False, True, False, False, False],
         [False] * 5,

@@ -159,7 +159,8 @@ def test_copies_are_dropped_across_batches_and_restarts(spark, feed):
     assert (landed.count(), len(landed.drop("batch").columns)) == (4, 411)
 
 
-def test_a_stream_can_start_before_any_file_has_come(spark, tmp_path):
+def test_a_stream_can_start_before_any_file_has_come(spark, tmp_path, settings):
+    settings({ABSENT_MEASURES: "*"})
     (tmp_path / f"{DETAIL}.parquet").mkdir()
     profile = Feed(spark, stream_profile_upsert, str(tmp_path), tmp_path / "output")
     assert profile.run() == set()
