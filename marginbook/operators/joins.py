@@ -27,6 +27,8 @@ def broadcast_limit(rows: DataFrame) -> int:
 
 def fits_broadcast(rows: DataFrame, copies: int = 1) -> bool:
     """Whether so many copies of flat rows, texts included, are within the broadcast limit. Runs a job."""
+    if broadcast_limit(rows) <= 0:
+        return False
     size = F.lit(_BYTES_PER_FIELD * (len(rows.columns) + 1))
     for field in rows.schema:
         if isinstance(field.dataType, StringType | BinaryType):
@@ -44,15 +46,19 @@ def broadcast_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> D
     return null_safe_join(rows, F.broadcast(lookup), keys, "left")
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], census: DataFrame | None = None) -> DataFrame:
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], census: DataFrame | None = None, total: int | None = None
+) -> DataFrame:
     """The join for a lookup of any size. A ``census`` of keys with a ``count`` spares counting them in the rows.
 
     A crowded key's lookup row is copied once per salt. A row's salt comes from its input partition, which splits even
-    identical rows and is the same when a lost task runs again. Crowded keys are broadcast as hashes. Runs a job.
+    identical rows and is the same when a lost task runs again. Crowded keys are broadcast as hashes. Runs a job,
+    unless the ``total`` of the counts is given.
     """
     if census is None:
         census = rows.select(*keys, F.lit(1).alias("count"))
-    total = census.agg(F.sum("count")).first()[0] or 0
+    if total is None:
+        total = census.agg(F.sum("count")).first()[0] or 0
     per_salt = max(settings.number(rows.sparkSession, settings.ROWS_PER_SALT), total * _LEAST_SHARE_PER_SALT)
     if total <= per_salt:
         return null_safe_join(rows, lookup.hint("merge"), keys, "left")

@@ -94,14 +94,16 @@ class Formulas:
     def entries(self, lookups: SegmentLookups | None = None, use_sponsored: bool = False) -> DataFrame:
         """The filled values of the measures, with their row's other columns, parties and tags.
 
-        With ``lookups`` they have segment and group as well. Spark prunes the columns that a job leaves unused.
+        With ``lookups`` they have its labels as well. Spark prunes the columns that a job leaves unused.
         """
+        classifier = lookups and lookups.for_parties(with_parties(self._detail.select(self._described), use_sponsored))
 
         def described(rows: DataFrame) -> DataFrame:
             tagged = with_parties(rows, use_sponsored).withColumns(self.tags.of_row(self._rules))
-            return lookups.classify(tagged) if lookups else tagged
+            return classifier.apply(tagged) if classifier else tagged
 
-        return to_long(self._detail, self._described, list(self._measure_ids), described)
+        compact = bool(classifier and classifier.shuffles)
+        return to_long(self._detail, self._described, list(self._measure_ids), described, compact)
 
     def match(self, entries: DataFrame, how: str = "inner", dated: bool = True) -> DataFrame:
         """Pair entries with the terms that apply to them. If not ``dated``, a term applies in every period."""

@@ -28,11 +28,13 @@ class _Packing:
 
     Most measures share one compact decimal type and go into ``slots`` without a cast. Each of the rest holds its slot
     with a 0 and has its value in ``others``, as a wide decimal. ``places`` tells where, or is -1 for the usual type.
+    ``filled`` lists the slots that are not null.
     """
 
     slots: str
     others: str
     places: str
+    filled: str
     amount_type: str
 
     @classmethod
@@ -56,28 +58,39 @@ class _Packing:
                 slots.append(f"CAST(0 AS {slot_type})")
                 places.append(str(len(others)))
                 others.append(f"CAST({'1' if name == EACH_ROW else exact_sql(fields[name])} AS {amount_type})")
-        return cls(array_sql(slots, slot_type), array_sql(others, amount_type), array_sql(places, "int"), amount_type)
+        numbers = array_sql((f"IF({slot} IS NULL, -1S, {number}S)" for number, slot in enumerate(slots)), "smallint")
+        arrays = array_sql(slots, slot_type), array_sql(others, amount_type), array_sql(places, "int")
+        return cls(*arrays, f"array_remove({numbers}, -1S)", amount_type)
 
 
 def to_long(
-    table: DataFrame, keep: Sequence[Column | str], measures: Sequence[str], per_row: Step | None = None
+    table: DataFrame,
+    keep: Sequence[Column | str],
+    measures: Sequence[str],
+    per_row: Step | None = None,
+    compact: bool = False,
 ) -> DataFrame:
     """One entry per non-null measure of each row: the ``keep`` columns, ``measure`` and the exact ``amount``.
 
     ``measure_id`` is the measure's place in ``measures``, and the measure ``EACH_ROW`` is 1 in every row. ``per_row``
     may join, filter or extend the kept columns. It sees each row once, while the measures ride along in arrays,
-    which keeps the plan narrow enough for code generation.
+    which keeps the plan narrow enough for code generation. If it shuffles or sorts, make the rows ``compact``: they
+    then carry only their filled slots, at a tenth of the size.
     """
     packing = _Packing.of(table.schema, measures)
-    rows = table.select(*keep, F.expr(f"{packing.slots} AS _slots"), F.expr(f"{packing.others} AS _others"))
+    arrays = {"_slots": packing.slots, "_others": packing.others}
+    if compact:
+        arrays |= {"_slots": f"array_compact({packing.slots})", "_ids": packing.filled}
+    rows = table.select(*keep, *[F.expr(f"{array} AS {name}") for name, array in arrays.items()])
     place = f"get({packing.places}, measure_id)"
     return (
         (per_row(rows) if per_row else rows)
         # The outer form keeps Spark from adding a filter that would build the array a second time.
-        .selectExpr("*", "posexplode_outer(_slots) AS (measure_id, _value)")
+        .selectExpr("*", "posexplode_outer(_slots) AS (_slot, _value)")
+        .withColumn("measure_id", F.expr("CAST(get(_ids, _slot) AS int)" if compact else "_slot"))
         .where(f"_value IS NOT NULL AND ({place} < 0 OR get(_others, {place}) IS NOT NULL)")
         .select(
-            F.expr("* EXCEPT (_slots, _others, _value)"),
+            F.expr(f"* EXCEPT (_slot, _value, {', '.join(arrays)})"),
             measure_name(measures),
             F.expr(f"IF({place} < 0, CAST(_value AS {packing.amount_type}), get(_others, {place})) AS amount"),
         )

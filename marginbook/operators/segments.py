@@ -1,6 +1,16 @@
-"""Segments and economic groups from a merchant dimension whose keys repeat."""
+"""Segments and economic groups from a merchant dimension whose keys repeat.
 
-from collections.abc import Sequence
+The detail is far larger than the dimension, so the lookups move and the detail stays wherever the sizes allow it:
+
+1. A dimension within the broadcast limit is broadcast whole, once for both lookups.
+2. A larger one is cut to the *parties*, the pairs of merchant and tax number, that the rows have. Finding them reads
+   two columns of the detail. Their labels are replaced by a code, and if codes and dictionary fit, they are broadcast.
+3. Otherwise the rows are shuffled once, to meet their resolved parties, and the crowded parties are salted.
+"""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,14 +18,16 @@ from pyspark.sql import functions as F
 from marginbook.business import NO_GROUP, OWN_REGISTER, SUB, SUB_SEGMENT
 from marginbook.business_rules import BusinessRules
 from marginbook.functions.codes import safe_key, sponsored_key
-from marginbook.operators.joins import fits_broadcast, salted_join
-from marginbook.sources.workspace import checkpoint
-
-# The columns that classifying adds.
-CLASSIFICATION = ("segment", "economic_group", "code_segment", "tax_segment", "code_group", "tax_group")
+from marginbook.operators.joins import broadcast_join, broadcast_limit, fits_broadcast, salted_join
+from marginbook.sources.workspace import staged
 
 _PARTY = ("merchant", "tax_number")
-_LABELS = ("segment", "economic_group")
+
+# Per label of the dimension, the columns that show what the lookups by merchant and by tax number have found.
+_FOUND = {"segment": ("code_segment", "tax_segment"), "economic_group": ("code_group", "tax_group")}
+
+# A coded party is three numbers. The codes may take half of the broadcast limit, and their dictionary the other half.
+_CODED_PARTY_BYTES = 32
 
 
 def with_parties(detail: DataFrame, use_sponsored: bool = False) -> DataFrame:
@@ -24,11 +36,6 @@ def with_parties(detail: DataFrame, use_sponsored: bool = False) -> DataFrame:
     return detail.withColumns({"merchant": merchant, "tax_number": safe_key("tax_id")})
 
 
-def count_parties(rows: DataFrame) -> DataFrame:
-    """The distinct pairs of merchant and tax number, with the ``count`` of their rows."""
-    return checkpoint(rows.groupBy(*_PARTY).count())
-
-
 def own_register(dimension: DataFrame) -> DataFrame:
     """The dimension rows that classify merchants."""
     return dimension.where(F.col("source_flag") == OWN_REGISTER)
@@ -48,65 +55,96 @@ def dedupe_dimension(dimension: DataFrame, code: str, *extra: Column) -> DataFra
     )
 
 
+def code_segments(dimension: DataFrame) -> DataFrame:
+    """``(merchant, segment)`` by the lookup of merchant codes alone, with one row per listed merchant."""
+    return dedupe_dimension(dimension, "merchant_code").select(F.col("lookup_key").alias("merchant"), "segment")
+
+
+@dataclass(frozen=True)
+class Classifier:
+    """The lookups made ready for some parties.
+
+    Attributes:
+        apply: Adds the labels to rows of those parties. Every row stays, once.
+        shuffles: Whether that moves the rows, in which case they should be as small as they can be.
+    """
+
+    apply: Callable[[DataFrame], DataFrame]
+    shuffles: bool
+
+
 class SegmentLookups:
-    """The dimension as a lookup by merchant and by tax number. Making it measures the dimension.
+    """The dimension as a lookup by merchant and by tax number.
 
-    A small dimension is broadcast, once for both. A large one is joined in a shuffle, with the crowded parties salted.
+    It gives ``segment``, with both lookups' results as ``code_segment`` and ``tax_segment``. ``with_groups`` it also
+    gives ``economic_group``, ``code_group`` and ``tax_group``, whose long names make up most of the dimension's size.
     """
 
     def __init__(
-        self, dimension: DataFrame, default_segment: str | None = None, ignored_tax_numbers: Sequence[int] = ()
+        self,
+        dimension: DataFrame,
+        default_segment: str | None = None,
+        ignored_tax_numbers: Sequence[int] = (),
+        with_groups: bool = False,
     ):
         if ignored_tax_numbers:
             dimension = dimension.withColumn(
                 "tax_id", F.when(~safe_key("tax_id").isin(*ignored_tax_numbers), F.col("tax_id"))
             )
-        self._dimension, self._default_segment = dimension, default_segment
-        # A row's labels stand under two numbers at most.
-        self.is_small = fits_broadcast(own_register(dimension).select(*_LABELS), copies=len(_PARTY))
+        self._dimension = dimension
+        self._labels = {"segment": assign_segment("code_segment", "tax_segment", F.lit(default_segment))}
+        if with_groups:
+            self._labels["economic_group"] = assign_group()
 
-    def classify(self, rows: DataFrame) -> DataFrame:
-        """Add ``segment`` and ``economic_group`` to rows that have their parties. Every row stays, once.
+    def for_parties(self, rows: DataFrame) -> Classifier:
+        """The cheapest way to classify rows that have the parties of these. Choosing it runs jobs."""
+        join, shuffles = self._choose_join(rows)
+        return Classifier(lambda given: join(given).withColumns(self._labels), shuffles)
 
-        Both lookup results stay visible as ``code_segment``, ``tax_segment``, ``code_group`` and ``tax_group``.
-        """
-        found = self._by_broadcast(rows) if self.is_small else self._by_shuffle(rows)
-        segment = assign_segment("code_segment", "tax_segment", F.lit(self._default_segment))
-        return found.withColumns({"segment": segment, "economic_group": assign_group()})
-
-    def _by_broadcast(self, rows: DataFrame) -> DataFrame:
+    def _choose_join(self, rows: DataFrame) -> tuple[Callable[[DataFrame], DataFrame], bool]:
+        # A row's labels stand under two numbers at most.
+        if fits_broadcast(own_register(self._dimension).select(*self._labels), copies=len(_PARTY)):
+            return self._join_whole, False
+
+        census = staged(rows.groupBy(*_PARTY).count())
+        parties, total = census.agg(F.count("*"), F.sum("count")).first()
+        resolved = self._resolve(census.drop("count"), parties)
+        if 2 * parties * _CODED_PARTY_BYTES < broadcast_limit(rows):
+            resolved = staged(resolved)
+            dictionary = staged(resolved.drop(*_PARTY).distinct().withColumn("_code", F.monotonically_increasing_id()))
+            if fits_broadcast(dictionary, copies=2):
+                return partial(_join_coded, resolved, dictionary), False
+        return partial(salted_join, lookup=resolved, keys=_PARTY, census=census, total=total or 0), True
+
+    def _join_whole(self, rows: DataFrame) -> DataFrame:
         numbers = F.posexplode(F.array(safe_key("merchant_code"), safe_key("tax_id"))).alias("role", "number")
-        greatest = [F.max(F.when(F.col("role") == role, F.col(label))) for role in (0, 1) for label in _LABELS]
+        slots = [(role, label) for role in range(len(_PARTY)) for label in self._labels]
+        greatest = [F.max(F.when(F.col("role") == role, F.col(label))) for role, label in slots]
         # Spark prunes no array, so both joins get the same table, which is then read and broadcast once.
         lookup = F.broadcast(
             own_register(self._dimension)
-            .select(numbers, *_LABELS)
+            .select(numbers, *self._labels)
             .groupBy("number")
             .agg(F.array(*greatest).alias("labels"))
         )
         for party in _PARTY:
             rows = rows.join(lookup.toDF(party, f"_as_{party}"), party, "left")
-        found = {
-            "code_segment": F.col("_as_merchant")[0],
-            "code_group": F.col("_as_merchant")[1],
-            "tax_segment": F.col("_as_tax_number")[2],
-            "tax_group": F.col("_as_tax_number")[3],
-        }
+        found = {_FOUND[label][role]: F.col(f"_as_{_PARTY[role]}")[slot] for slot, (role, label) in enumerate(slots)}
         return rows.withColumns(found).drop("_as_merchant", "_as_tax_number")
 
-    def _by_shuffle(self, rows: DataFrame) -> DataFrame:
-        by_code = dedupe_dimension(self._dimension, "merchant_code").toDF("merchant", "code_segment", "code_group")
-        by_tax = dedupe_dimension(self._dimension, "tax_id").toDF("tax_number", "tax_segment", "tax_group")
-        # Resolving the distinct parties first means that the rows are shuffled once instead of twice.
-        parties = count_parties(rows)
-        resolved = salted_join(parties.drop("count"), by_code, ["merchant"], census=parties)
-        resolved = salted_join(resolved, by_tax, ["tax_number"], census=parties)
-        return salted_join(rows, resolved, _PARTY, census=parties)
+    def _resolve(self, parties: DataFrame, count: int) -> DataFrame:
+        """The distinct parties with the results of both lookups. One tax number can have a large share of them."""
+        resolved, census = parties, parties.withColumn("count", F.lit(1))
+        for role, code in enumerate(("merchant_code", "tax_id")):
+            lookup = dedupe_dimension(self._dimension, code).select("lookup_key", *self._labels)
+            named = lookup.toDF(_PARTY[role], *[_FOUND[label][role] for label in self._labels])
+            resolved = salted_join(resolved, named, [_PARTY[role]], census, count)
+        return resolved
 
 
-def classify(rows: DataFrame, dimension: DataFrame) -> DataFrame:
-    """:meth:`SegmentLookups.classify` without any option."""
-    return SegmentLookups(dimension).classify(rows)
+def classify(rows: DataFrame, dimension: DataFrame, with_groups: bool = False) -> DataFrame:
+    """Add the labels of :class:`SegmentLookups` to rows that have their parties."""
+    return SegmentLookups(dimension, with_groups=with_groups).for_parties(rows).apply(rows)
 
 
 def assign_segment(*candidates: Column | str) -> Column:
@@ -117,3 +155,8 @@ def assign_segment(*candidates: Column | str) -> Column:
 def assign_group() -> Column:
     """The economic group by merchant, by tax number, or ``'-'``. The subsidiary is no exception."""
     return F.coalesce("code_group", "tax_group", F.lit(NO_GROUP))
+
+
+def _join_coded(resolved: DataFrame, dictionary: DataFrame, rows: DataFrame) -> DataFrame:
+    codes = broadcast_join(resolved, dictionary, dictionary.drop("_code").columns).select(*_PARTY, "_code")
+    return broadcast_join(broadcast_join(rows, codes, _PARTY), dictionary, ["_code"]).drop("_code")

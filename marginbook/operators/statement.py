@@ -15,11 +15,10 @@ from marginbook.functions.literals import quoted
 from marginbook.operators import ledger
 from marginbook.operators.filters import filter_group, filter_sources, order_report, scan_periods
 from marginbook.operators.reshape import entry_sql, gathered
-from marginbook.operators.segments import CLASSIFICATION, SegmentLookups
+from marginbook.operators.segments import SegmentLookups
 from marginbook.sources import chart
 from marginbook.sources.chart import EACH_ROW, Line, Term
 from marginbook.sources.constants import constant_table
-from marginbook.sources.workspace import staged
 
 SEGMENT_KEYS = ("period", "source", "segment")
 
@@ -91,29 +90,18 @@ class StatementOptions:
 
 
 def segment_postings(
-    detail: DataFrame, dimension: DataFrame, terms: Sequence[Term], options: StatementOptions, keep: Sequence[str] = ()
+    detail: DataFrame, dimension: DataFrame, terms: Sequence[Term], options: StatementOptions, with_groups: bool = False
 ) -> DataFrame:
-    """The postings of the rows that the options select, with segment and group, before any gross-up.
-
-    A row has period, source, parties, line, treatment and the columns to ``keep``, and is the sum of so many
-    ``postings``. A small dimension is broadcast to the detail. With a large one the postings are summed first, which
-    absorbs the sponsor's repeated keys, and only these narrow sums are joined.
-    """
-    rows = scan_periods(detail, options.first_period, options.last_period)
+    """The postings of the rows that the options select, with their segment and perhaps group, before any gross-up."""
+    rows = scan_periods(detail, *options.periods)
     rows = filter_sources(rows, [SUB] if options.exclude_sub else [], exclude=True)
     if options.cash_basis:
         terms = ledger.cash_basis(terms)
     if not options.with_affiliation:
         terms = ledger.without_affiliation(terms)
-    lookups = SegmentLookups(dimension, options.default_segment, options.ignored_tax_numbers)
-    grain = ["period", "source", "merchant", "tax_number", "line_code", "treatment", *keep]
-    if lookups.is_small:
-        postings = ledger.post(rows, terms, lookups, options.use_sponsored).withColumn("postings", F.lit(1))
-    else:
-        by_party = ledger.post(rows, terms, use_sponsored=options.use_sponsored).groupBy(*grain)
-        sums = by_party.agg(F.sum("amount").alias("amount"), F.count("*").alias("postings"))
-        postings = lookups.classify(staged(sums))
-    return filter_group(postings.select(*grain, *CLASSIFICATION, "amount", "postings"), options.economic_group)
+    with_groups |= options.economic_group is not None
+    lookups = SegmentLookups(dimension, options.default_segment, options.ignored_tax_numbers, with_groups)
+    return filter_group(ledger.post(rows, terms, lookups, options.use_sponsored), options.economic_group)
 
 
 def statement_lines(

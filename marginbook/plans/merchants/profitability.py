@@ -86,8 +86,8 @@ def profit_concentration(
 def group_loss_makers(spark: SparkSession, data_dir: str, period: int = CURRENT_PERIOD) -> DataFrame:
     """The loss-making merchants of each economic group, and whether the rest of the group pays for them."""
     tables = Tables(spark, data_dir, period, period)
-    options = StatementOptions(period, period)
-    postings = segment_postings(tables.detail, tables.segments, ledger.margin_terms(tables.terms), options)
+    terms, options = ledger.margin_terms(tables.terms), StatementOptions(period, period)
+    postings = segment_postings(tables.detail, tables.segments, terms, options, with_groups=True)
     in_a_group = F.col("merchant").isNotNull() & (F.col("economic_group") != NO_GROUP)
     members = checkpoint(ledger.direct_margins(postings.where(in_a_group), ["economic_group", "merchant"]))
 

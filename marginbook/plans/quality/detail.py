@@ -40,8 +40,8 @@ def enriched_detail(
     def described(rows: DataFrame) -> DataFrame:
         keys = {"reporting_merchant": sponsored_key(tables.rules), "product_key": product_key(tables.rules)}
         keyed = with_parties(rows).withColumns(keys)
-        classified = classify(keyed, tables.segments).select(*keyed.columns, "segment", "economic_group")
-        return tables.grouped_by_period(DETAIL, classified)
+        classified = classify(keyed, tables.segments, with_groups=True)
+        return tables.grouped_by_period(DETAIL, classified.select(*keyed.columns, "segment", "economic_group"))
 
     enriched = with_folded(detail, find_measures(detail.schema), described)
     folder = output_folder(spark, output_dir, "enriched_detail")

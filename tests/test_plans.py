@@ -1,14 +1,18 @@
 """The physical plans read little and keep the work spread out."""
 
 import re
+import shutil
+from itertools import takewhile
 
 import pyarrow.parquet as pq
 import pytest
 
 from marginbook.jobs import all_jobs
+from marginbook.settings import BROADCAST_BYTES
 from marginbook.sources.layout import DETAIL, SEGMENTS
-from tests.agreement import assert_same
-from tests.builders import add_file, copy_chart
+from marginbook.specifications import specification
+from tests.agreement import assert_same, run_sql
+from tests.builders import add_file, copy_chart, table_of
 
 JOBS = all_jobs()
 
@@ -80,13 +84,35 @@ def test_a_large_dimension_is_joined_with_salt(plan_of, as_if_large):
     assert re.search(r"SortMergeJoin .*_salt", plan_of("segment_match_coverage"))
 
 
-def test_postings_are_summed_before_they_meet_a_large_dimension(plan_of, as_if_large, monkeypatch):
-    monkeypatch.setattr("marginbook.operators.statement.staged", lambda rows: rows)
-    lines = plan_of("scheme_fee_summary").splitlines()
+def above_the_measures(plan):
+    """The operators between the result and the one scan of the detail, from the scan up."""
+    lines = plan.splitlines()
     (scan,) = [number for number, line in enumerate(lines) if scans(line, DETAIL)]
-    first_shuffle = max(number for number in range(scan) if "Exchange" in lines[number])
-    assert "partial_sum" in lines[first_shuffle + 1]
-    assert not any("_slots" in line for line in lines[: first_shuffle + 2])
+    path = [lines[scan]]
+    for line in reversed(lines[1:scan]):
+        if re.search(r"\w", line).start() < re.search(r"\w", path[-1]).start():
+            path.append(line)
+    return path[1:]
+
+
+@pytest.mark.parametrize("name", ["segment_pnl", "scheme_fee_summary"])
+def test_compact_rows_are_shuffled_once_to_meet_a_large_dimension(plan_of, as_if_large, name):
+    unsummed = list(takewhile(lambda step: "partial_sum" not in step, above_the_measures(plan_of(name))))
+    (shuffle,) = [number for number, step in enumerate(unsummed) if "Exchange" in step]
+    assert "_salt" in unsummed[shuffle] and "_ids" in unsummed[shuffle - 1]
+    assert not any("Generate" in step for step in unsummed[:shuffle])
+
+
+def test_the_coded_parties_of_a_large_dimension_are_broadcast(spark, rough, tmp_path, plan_of, settings):
+    shutil.copytree(rough, tmp_path, dirs_exist_ok=True)
+    idle = [{"merchant_code": str(10**12 + number), "segment": "never trades"} for number in range(20_000)]
+    add_file(tmp_path, SEGMENTS, table_of(SEGMENTS, idle))
+    settings({BROADCAST_BYTES: "500000", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = plan_of("scheme_fee_summary", tmp_path)
+    unsummed = takewhile(lambda step: "partial_sum" not in step, above_the_measures(plan))
+    assert not scans(plan, SEGMENTS) and "_code#" in plan and not any("Exchange" in step for step in unsummed)
+    for name in ("pnl_split_by_lookup", "group_loss_makers"):
+        assert_same(JOBS[name](spark, str(tmp_path)), run_sql(tmp_path, specification(JOBS[name])))
 
 
 def test_a_detail_with_a_folder_per_period_is_pruned(spark, samples, tmp_path, plan_of):
