@@ -1,6 +1,7 @@
 """Running totals per merchant and measure. They are too many for a state store, so the stored table is the state."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +19,8 @@ from marginbook.sources import layout
 from marginbook.sources.chart import EACH_ROW
 from marginbook.sources.tables import Tables
 from marginbook.sources.workspace import output_folder
-from marginbook.streaming.buckets import BUCKET, add_to_totals, bucketed_table, sized_by_bucket
 from marginbook.streaming.feeds import CATCH_UP, Feed, FeedOptions, run_feed
+from marginbook.streaming.layers import LayeredTable, latest
 
 # Each side's row count is kept among the differences, under these names.
 _LEFT_ROWS = "*left"
@@ -36,16 +37,17 @@ def stream_profile_upsert(
 ) -> DataFrame:
     """Maintain the long profile of the commission measures, without the subsidiary, as detail files arrive."""
     folder = output_folder(spark, options.output_dir, "profile_upsert")
-    stored = bucketed_table(spark, f"{folder}/profile", options)
+    stored = stored_profile(spark, folder, options)
 
     def publish(entries: DataFrame, batch: int) -> None:
-        add_to_totals(stored, entries, [*PROFILE_KEYS, "measure"], batch, options)
+        with _cached(_summed(entries, PROFILE_KEYS)) as increments:
+            stored.upsert(increments, batch)
 
     feed = Feed(Tables(spark, data_dir, first_period, last_period), layout.DETAIL, options, measures)
     entries = to_long(with_parties(filter_sources(feed.rows, [SUB], exclude=True)), PROFILE_KEYS, measures)
     arriving = entries.withColumn("amount", F.col("amount").cast(PROFILE_AMOUNT))
     run_feed([feed], arriving, "append", publish, folder, options)
-    return stored.read().drop(*BUCKET)
+    return stored.read()
 
 
 def stream_reconcile(
@@ -53,26 +55,17 @@ def stream_reconcile(
 ) -> DataFrame:
     """Keep the list of merchants with open breaks current while files of either terminal table arrive."""
     folder = output_folder(spark, options.output_dir, "running_reconciliation")
-    differences = bucketed_table(spark, f"{folder}/differences", options)
-    open_breaks = bucketed_table(spark, f"{folder}/open_breaks", options)
+    differences = _totals(spark, f"{folder}/differences", MERCHANT_KEYS, options)
+    open_breaks = stored_breaks(spark, folder, options)
     measure, amount, is_left = F.col("measure"), F.col("amount"), F.col("is_left")
 
     def publish(entries: DataFrame, batch: int) -> None:
-        touched = add_to_totals(differences, entries, [*MERCHANT_KEYS, "measure"], batch, options)
-        is_open = ~measure.isin(_LEFT_ROWS, _RIGHT_ROWS) & (F.abs(amount) > tolerance)
-        keys = (
-            differences.read(touched)
-            .groupBy(*BUCKET, *MERCHANT_KEYS)
-            .agg(
-                F.max(measure == _LEFT_ROWS).alias("in_left"),
-                F.max(measure == _RIGHT_ROWS).alias("in_right"),
-                F.count_if(is_open).cast("int").alias("open_breaks"),
-                total(F.abs(amount), is_open).alias("absolute_difference"),
-            )
-            .where(F.col("open_breaks") > 0)
-            .select(*BUCKET, *MERCHANT_KEYS, compare.status().alias("status"), "open_breaks", "absolute_difference")
-        )
-        open_breaks.replace_partitions(sized_by_bucket(keys), covering=touched, progress={"batch": batch})
+        with _cached(_summed(entries, MERCHANT_KEYS)) as increments:
+            differences.upsert(increments, batch)
+            # Only the merchants of this batch are judged again.
+            touched = differences.read(increments.select(*MERCHANT_KEYS).distinct())
+            with _cached(_breaks(touched, tolerance)) as judged:
+                open_breaks.upsert(judged, batch)
 
     feeds = [Feed(Tables(spark, data_dir), table, options) for table in (layout.LEGACY, layout.MIGRATED)]
     systems = pair_systems(*[feed.rows for feed in feeds]).where(~compare.any_null(MERCHANT_KEYS))
@@ -83,4 +76,46 @@ def stream_reconcile(
         F.when(is_left | counts_rows, amount).otherwise(-amount).alias("amount"),
     )
     run_feed(feeds, arriving, "append", publish, folder, options)
-    return open_breaks.read().drop(*BUCKET)
+    return open_breaks.read()
+
+
+def stored_profile(spark: SparkSession, output_dir: str, options: FeedOptions = CATCH_UP) -> LayeredTable:
+    """The table that :func:`stream_profile_upsert` keeps. A key's amount is the sum of its layers."""
+    return _totals(spark, f"{output_dir}/profile", PROFILE_KEYS, options)
+
+
+def stored_breaks(spark: SparkSession, output_dir: str, options: FeedOptions = CATCH_UP) -> LayeredTable:
+    """The table that :func:`stream_reconcile` keeps. A key's latest row counts, and one without breaks closes it."""
+    return LayeredTable(spark, f"{output_dir}/open_breaks", MERCHANT_KEYS, latest, F.col("open_breaks") == 0, options)
+
+
+def _totals(spark: SparkSession, path: str, keys: Sequence[str], options: FeedOptions) -> LayeredTable:
+    return LayeredTable(spark, path, [*keys, "measure"], F.sum, F.col("amount") == 0, options)
+
+
+def _summed(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    summed = F.sum("amount").cast(entries.schema["amount"].dataType).alias("amount")
+    return entries.groupBy(*keys, "measure").agg(summed)
+
+
+@contextmanager
+def _cached(rows: DataFrame) -> Iterator[DataFrame]:
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+def _breaks(differences: DataFrame, tolerance: Decimal) -> DataFrame:
+    measure, size = F.col("measure"), F.abs("amount")
+    is_open = ~measure.isin(_LEFT_ROWS, _RIGHT_ROWS) & (size > tolerance)
+    return (
+        differences.groupBy(*MERCHANT_KEYS)
+        .agg(
+            F.max(measure == _LEFT_ROWS).alias("in_left"),
+            F.max(measure == _RIGHT_ROWS).alias("in_right"),
+            F.count_if(is_open).cast("int").alias("open_breaks"),
+            total(size, is_open).alias("absolute_difference"),
+        )
+        .select(*MERCHANT_KEYS, compare.status().alias("status"), "open_breaks", "absolute_difference")
+    )

@@ -1,18 +1,23 @@
 """Streams give the same result however their input is cut into batches, and across stops."""
 
+import random
 import shutil
 from datetime import UTC, date, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from marginbook.settings import ABSENT_MEASURES
+from marginbook.sources.constants import constant_table
 from marginbook.sources.layout import DETAIL, LEGACY, MIGRATED
 from marginbook.sources.schema import SchemaError
 from marginbook.streaming.alerts import stream_chargeback_alerts
 from marginbook.streaming.dashboards import stream_load_monitor, stream_segment_margins
 from marginbook.streaming.feeds import FeedOptions
 from marginbook.streaming.landing import stream_drop_replays
+from marginbook.streaming.layers import LayeredTable, latest
 from marginbook.streaming.totals import stream_profile_upsert, stream_reconcile
 from tests.agreement import rows_of
 from tests.builders import add_file, table_of
@@ -91,15 +96,36 @@ def test_upserts_are_applied_once_and_leave_other_periods_alone(feed):
 
 
 @pytest.mark.parametrize(("job", "table"), [(stream_profile_upsert, DETAIL), (stream_reconcile, LEGACY)])
-def test_one_row_rewrites_one_bucket_of_its_month(feed, job, table):
+def test_a_batch_writes_in_proportion_to_itself_and_counts_once(feed, job, table):
+    def merchants(count):
+        return ({"merchant_code": str(code), "net_commission": 1} for code in range(count))
+
+    def stored_rows():
+        return {file: pq.read_metadata(file).num_rows for file in stream.output.glob("*/month=*/*/*/part-*")}
+
     stream = feed(job)
-    stream.deliver(*({"merchant_code": str(code), "net_commission": 1} for code in range(50)), table=table)
+    stream.deliver(*merchants(5000), table=table)
     stream.run()
-    before = set(stream.output.glob("*/month=202608/*/part-*"))
-    stream.deliver({"net_commission": 1}, table=table)
-    assert sorted(row[-1] for row in stream.run(buckets=9)) == [1] * 49 + [2]
-    replaced = before - set(stream.output.glob("*/month=202608/*/part-*"))
-    assert len({file.parent.name for file in replaced}) == 1 and len(before) == 4 * len(replaced)
+    before = stored_rows()
+    stream.deliver(*merchants(100), table=table)
+    stream.run(buckets=9)
+    stream.forget_last_batch()
+    assert sorted(row[-1] for row in stream.run()) == [1] * 4900 + [2] * 100
+    after = stored_rows()
+    assert set(before) < set(after) and 50 * sum(after.values()) == 51 * sum(before.values())
+
+
+@pytest.mark.parametrize("combine", [F.sum, latest])
+def test_layers_stay_few_and_read_like_a_table_that_is_updated_in_place(spark, tmp_path, combine):
+    keys, expected, chance = ["period", "merchant"], {}, random.Random(0)
+    for batch, size in enumerate([200, 30, 3, 3, 3, 1, 8, 150]):
+        rows = [(None, merchant or None, chance.randint(-1, 1)) for merchant in chance.sample(range(200), size)]
+        table = LayeredTable(spark, str(tmp_path), keys, combine, F.col("amount") == 0, FeedOptions(buckets=1))
+        table.upsert(constant_table(spark, rows, "period int, merchant bigint, amount bigint"), batch)
+        expected |= {key: amount + (expected.get(key, 0) if combine is F.sum else 0) for _, key, amount in rows}
+        assert set(rows_of(table.read())) == {(None, key, amount) for key, amount in expected.items() if amount}
+        assert len(list(tmp_path.glob("month=0/bucket=0/*"))) <= 3
+    assert spark.read.parquet(str(tmp_path)).count() == sum(map(bool, expected.values()))
 
 
 def test_a_stream_expires_only_what_it_has_itself_written_and_replaced(spark, feed):
