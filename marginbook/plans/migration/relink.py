@@ -1,8 +1,9 @@
 """Finding the partners of terminal records whose keys the migration has ruined, by their amounts.
 
 This is a similarity join on sets of *tokens*, each a measure with its sum. Two sets that share four fifths of their
-tokens must share one among the rarest fifth of each (Chaudhuri, Ganti and Kaushik, "A primitive operator for similarity
-joins in data cleaning", 2006), so only those are joined. Records with equal tokens are compared once, as a *profile*.
+tokens must share one among the rarest fifth of each, and two if one more is taken (Wang, Li and Feng, "Can we beat the
+prefix filtering?", 2012). So pairs of rare tokens are joined: many terminals share one tariff, but few share two.
+Records with equal tokens are compared once, as a *profile*.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,7 +37,7 @@ def relink_terminals(spark: SparkSession, data_dir: str, percent: int = 80, min_
     agreeing = F.size(F.array_intersect("one.tokens", "other.tokens"))
     in_either = F.size(F.array_union("one.tokens.measure", "other.tokens.measure"))
     candidates = (
-        _promising_pairs(profiles, percent)
+        _promising_pairs(profiles, percent, min_agreeing)
         .withColumn("agreeing", agreeing)
         .where((F.col("agreeing") >= min_agreeing) & (100 * F.col("agreeing") >= percent * in_either))
         .withColumn("similarity", F.col("agreeing") / in_either)
@@ -63,21 +64,23 @@ def _orphans(systems: Systems) -> DataFrame:
     )
 
 
-def _promising_pairs(profiles: DataFrame, percent: int) -> DataFrame:
-    """The profiles ``one`` and ``other`` of opposite sides that can match and share one of their rarest tokens."""
+def _promising_pairs(profiles: DataFrame, percent: int, min_agreeing: int) -> DataFrame:
+    """The profiles ``one`` and ``other`` of opposite sides that can match and share two of their rarest tokens."""
     listed = profiles.select("profile", "side", "period", "source", F.explode("tokens").alias("token"))
-    frequencies = staged(listed.groupBy("source", "token").count())
-    by_rarity = F.sort_array(F.collect_list(F.struct("count", "token")))["token"]
-    may_lack = F.floor(F.count("*") * (100 - percent) / 100).cast("int")
+    on_both_sides = (F.min("side") != F.max("side")).alias("is_shared")
+    frequencies = staged(listed.groupBy("source", "token").agg(F.count("*").alias("count"), on_both_sides))
+    by_rarity = F.sort_array(F.collect_list(F.struct("is_shared", "count", "token")))
+    may_lack, in_pairs = F.floor(F.count("*") * (100 - percent) / 100).cast("int"), min_agreeing > 1
+    prefix = F.filter(F.slice(by_rarity, 1, may_lack + 1 + int(in_pairs)), lambda entry: entry["is_shared"])["token"]
     rarest = staged(
         salted_join(listed, frequencies, ["source", "token"], census=frequencies)
         .groupBy("profile", "side", "period", "source")
-        .agg(F.slice(by_rarity, 1, may_lack + 1).alias("tokens"), F.count("*").alias("size"))
+        .agg(prefix.alias("prefix"), F.count("*").alias("size"))
         .withColumn("venue", F.explode(_venues()))
-        .select("side", "source", "venue", F.explode("tokens").alias("token"), "profile", "size")
+        .select("side", "source", "venue", F.explode(_signatures(in_pairs)).alias("signature"), "profile", "size")
     )
     left, right = (rarest.where(F.col("side") == side).drop("side") for side in ("LEFT", "RIGHT"))
-    keys, sizes = ["source", "venue", "token"], ["size", "other_size"]
+    keys, sizes = ["source", "venue", "signature"], ["size", "other_size"]
     pairs = staged(
         salted_join(left, right.toDF(*keys, "other_profile", "other_size"), keys)
         .where(F.col("other_profile").isNotNull() & (100 * F.least(*sizes) >= percent * F.greatest(*sizes)))
@@ -89,6 +92,17 @@ def _promising_pairs(profiles: DataFrame, percent: int) -> DataFrame:
     return salted_join(with_one, described.toDF("other_profile", "other"), ["other_profile"])
 
 
+def _signatures(in_pairs: bool) -> Column:
+    """A hash of every two tokens of the ``prefix``; of each alone if a single agreeing measure can be enough."""
+    if not in_pairs:
+        return F.transform("prefix", lambda token: F.xxhash64(token))
+
+    def with_rarer(token: Column, place: Column) -> Column:
+        return F.transform(F.slice("prefix", 1, place), lambda rarer: F.xxhash64(rarer, token))
+
+    return F.flatten(F.transform("prefix", with_rarer))
+
+
 def _venues() -> Column:
     """Join keys, of which two orphans of opposite sides share exactly one if their periods can match, and else none.
 

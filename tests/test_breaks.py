@@ -136,3 +136,20 @@ def test_relinking_meets_orphans_of_the_same_or_an_unknown_period(report):
         migrated.append(new(1, terminal.upper(), right, **amounts))
     partners = {row[4]: row[8] for row in report(relink_terminals, legacy=legacy, migrated=migrated)}
     assert partners == {terminal: terminal.swapcase() for terminal in "abcdABCD"} | {"e": None, "E": None}
+
+
+def test_terminals_on_standard_tariffs_meet_few_others_and_lose_no_link(spark, tables, monkeypatch):
+    chance, tariffs, staged, pairs = random.Random(0), [f"fee_a_fixed_{n}" for n in range(1, 7)], relink.staged, []
+    charges = [{tariff: chance.randint(1, 60) for tariff in tariffs} for _ in range(1000)]
+    legacy = [old(1, f"old {number}", **amounts) for number, amounts in enumerate(charges)]
+    migrated = [new(1, f"new {n}", **amounts | {chance.choice(tariffs): 1}) for n, amounts in enumerate(charges)]
+
+    def counting(rows):
+        rows = staged(rows)
+        pairs.extend(rows.collect() if "other_profile" in rows.columns else [])
+        return rows
+
+    monkeypatch.setattr(relink, "staged", counting)
+    linked = relink_terminals(spark, tables(legacy=legacy, migrated=migrated)).collect()
+    assert len(linked) == 2000 and all(row.terminal[3:] == row.partner_terminal[3:] for row in linked)
+    assert len(pairs) < 3000
