@@ -20,12 +20,16 @@ SIZE_DEPENDENT = [
     "fee_tariff_audit",
     "group_loss_makers",
     "idle_terminals",
+    "line_breakdown",
     "merchant_families",
+    "merchant_lifetime_value",
     "overhead_reallocation",
     "pnl_split_by_lookup",
     "profit_concentration",
     "reconcile_break_clusters",
     "relink_terminals",
+    "repricing_impact",
+    "scheme_fee_summary",
     "segment_match_coverage",
     "stream_drop_replays",
     "stream_segment_margins",
