@@ -1,6 +1,8 @@
 """The few file operations that the jobs need, through Hadoop so that they work wherever Spark can write."""
 
 import json
+import re
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -73,6 +75,11 @@ def data_files(spark: SparkSession, path: str) -> list[str]:
     return spark.read.load(path, "binaryFile", recursiveFileLookup=True).inputFiles()
 
 
+def path_of(uri: str) -> str:
+    """A file's URI as a path for Spark's readers, which take no percent escapes but do expand wildcards."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", unquote(uri))
+
+
 def read_tail(spark: SparkSession, uri: str, length: int) -> bytes:
     """The last so many bytes of a file, or all of a shorter one."""
     path = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(uri))

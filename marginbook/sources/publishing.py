@@ -35,7 +35,10 @@ _PENDING = "_pending.json"
 _CURRENT = "_current.json"
 
 # The value of the partition column, or the values of the first so many.
-Partition = int | Sequence[int]
+Partition = int | Sequence[int | None]
+
+# How Spark names the folder of a null value.
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 class PublishedTable:
@@ -166,7 +169,8 @@ class PublishedTable:
 
     def _name_of(self, partition: Partition) -> str:
         values = [partition] if isinstance(partition, int) else partition
-        return "/".join(f"{column}={value}" for column, value in zip(self._partition_by, values))
+        names = (_NULL_FOLDER if value is None else value for value in values)
+        return "/".join(f"{column}={name}" for column, name in zip(self._partition_by, names))
 
     def _last_commit(self) -> dict:
         return self._folder.read_json(_CURRENT) if self.exists() else {}

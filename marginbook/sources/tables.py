@@ -14,7 +14,7 @@ from marginbook.business_rules import BusinessRules
 from marginbook.functions.periods import in_periods
 from marginbook.sources import layout
 from marginbook.sources.chart import Line, Term, load_lines, load_terms
-from marginbook.sources.files import Folder
+from marginbook.sources.files import Folder, path_of
 from marginbook.sources.footers import Layout, PeriodScan, read_layouts
 from marginbook.sources.publishing import sized_by_period
 from marginbook.sources.schema import SchemaError, describe_gaps, find_measures, require_columns, require_measures
@@ -129,7 +129,7 @@ class Tables:
         files = table.inputFiles()
         layouts = self._sound_layouts(name, files) if len(files) > 1 else []
         if layouts and (schema := common_schema(layouts, table.schema)) != table.schema:
-            checked = [file for stored in layouts for file in stored.files]
+            checked = [path_of(file) for stored in layouts for file in stored.files]
             table = self.spark.read.schema(schema).option("basePath", self.path(name)).parquet(*checked)
         return table, layouts
 
