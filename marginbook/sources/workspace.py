@@ -1,12 +1,19 @@
 """The shared folder in which jobs keep checkpoints, and outputs for which the caller names no place."""
 
 import tempfile
+from collections.abc import Callable, Iterable
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marginbook.sources.files import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The folders that the running step of a chain has staged so far.
+_STAGED_BY_STEP: ContextVar[list[str]] = ContextVar("staged_by_step")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``. Only a local session may do without, and gets a new one."""
@@ -40,4 +47,23 @@ def staged(rows: DataFrame) -> DataFrame:
     """
     folder = output_folder(rows.sparkSession, None, "stage")
     rows.write.parquet(folder)
+    _STAGED_BY_STEP.get([]).append(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def run_chain(rows: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply the steps in turn, each to the staged result of the one before, and leave only the last result stored.
+
+    Once a step's result is written, the tables that it staged on the way and the result before it are deleted.
+    """
+    previous: list[str] = []
+    for step in steps:
+        scope = _STAGED_BY_STEP.set(made := [])
+        try:
+            rows = staged(step(rows))
+        finally:
+            _STAGED_BY_STEP.reset(scope)
+        for folder in previous + made[:-1]:
+            Folder(rows.sparkSession, folder).remove("")
+        previous = made[-1:]
+    return rows
