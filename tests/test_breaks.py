@@ -1,9 +1,10 @@
 """Hand-computed cases of the jobs that explain and trace differences between the two systems."""
 
+import random
 from decimal import Decimal
 
 from marginbook.business import SPONSOR_MERCHANT, SPONSOR_TERMINAL
-from marginbook.plans.migration import breaks, reconciliation, terminals
+from marginbook.plans.migration import breaks, reconciliation, relink, terminals
 from marginbook.plans.migration.mapping import infer_measure_pairs
 from marginbook.plans.migration.relink import relink_terminals
 from marginbook.sources.layout import measure_names
