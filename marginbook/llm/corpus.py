@@ -3,22 +3,27 @@
 A table of *documents* has an integer ``doc_id`` and a ``text``. Either may be null, and rows may repeat.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from threading import Lock
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginbook.llm.kernels.texts import CHUNK_BYTES, chunks
+from marginbook.operators.joins import broadcast_limit
 from marginbook.sources.workspace import staged
 
 FOLDS = 5
 KEY_TYPE = "struct<id: bigint, tag: bigint>"
 
 _LOTS = 2**62
+_BITS_PER_KEY, _BYTES_PER_WORD = 32, 48
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _CHANGING_SETTING = Lock()
+_EARLIER_SETTINGS: WeakKeyDictionary[SparkSession, list[str]] = WeakKeyDictionary()
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -28,14 +33,37 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def settled(rows: DataFrame) -> DataFrame:
     """The rows as a table in the shared folder. Spark frees the shuffle files behind them at once, not at some GC."""
-    settings = rows.sparkSession.conf
+    with _freeing_shuffles(rows.sparkSession):
+        return staged(rows)
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Of several threads that do this at once, the last to finish restores what the first one found."""
     with _CHANGING_SETTING:
-        before = settings.get(_SHUFFLE_CLEANUP)
-        settings.set(_SHUFFLE_CLEANUP, "true")
-        try:
-            return staged(rows)
-        finally:
-            settings.set(_SHUFFLE_CLEANUP, before)
+        _EARLIER_SETTINGS.setdefault(spark, []).append(spark.conf.get(_SHUFFLE_CLEANUP))
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        with _CHANGING_SETTING:
+            spark.conf.set(_SHUFFLE_CLEANUP, _EARLIER_SETTINGS[spark].pop())
+
+
+def split_by_keys(rows: DataFrame, key: str, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` may be in that column of ``keys``, and those whose key is not, without a shuffle.
+
+    The keys are hashed into a bit set that never exceeds the broadcast limit. The fuller it gets, the more rows are
+    taken for the first kind in vain, so these still have to be joined. The second kind can bypass the join.
+    """
+    words = max(min(keys.count() * _BITS_PER_KEY // 64, broadcast_limit(rows) // _BYTES_PER_WORD), 1)
+    word, bits = unused_name(rows, "_word"), unused_name(rows, "_bits")
+    own_word = F.pmod(F.xxhash64(key), F.lit(words))
+    own_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash(key), F.lit(64)))
+    bit_set = settled(keys.groupBy(own_word.alias(word)).agg(F.bit_or(own_bit).alias(bits)))
+    marked = rows.withColumn(word, own_word).join(F.broadcast(bit_set), word, "left")
+    may_be = F.coalesce(bits, F.lit(0)).bitwiseAND(own_bit) != 0
+    return marked.where(may_be).drop(word, bits), marked.where(~may_be).drop(word, bits)
 
 
 def text_bytes() -> Column:

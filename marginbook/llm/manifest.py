@@ -102,7 +102,7 @@ class Manifest:
 
         A proof has a step per level from the leaf up, with the digests of the siblings to the ``left`` and ``right``.
         ``wanted`` selects by its column ``leaf``, and only the subtrees above those leaves are regenerated. Its other
-        columns come back with the proofs unless they have one of the names above; of several rows for a leaf, the least.
+        columns come back with the proofs, unless named like those above; of several rows for a leaf, the least.
         """
         shards, top = self._stored(_SHARDS), self._stored(_TOP)
         leaves, others = shards[0], []

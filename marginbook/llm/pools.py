@@ -38,12 +38,15 @@ def pack_in_pools(
         numbers = packed["sequence_id"].to_numpy() * pools + parcels["pool"][0].as_py()
         return packed.set_column(packed.column_names.index("sequence_id"), "sequence_id", pa.array(numbers))
 
-    dealt = _parcels(lots, pool_weight).select("piece", "copies", F.pmod("lot", F.lit(pools)).alias("pool"))
+    dealt = in_parcels(lots, pool_weight).select("piece", "copies", F.pmod("lot", F.lit(pools)).alias("pool"))
     return dealt.groupBy("pool").applyInArrow(pack_pool, schema)
 
 
-def _parcels(lots: DataFrame, pool_weight: int) -> DataFrame:
-    """``(piece, lot, copies)``. A piece that is repeated very often is counted, and each parcel gets its own lot."""
+def in_parcels(lots: DataFrame, pool_weight: int) -> DataFrame:
+    """Stored rows ``(piece, lot, weight)``, whose lots are hashes, as ``(piece, lot, copies)`` with no crowded lot.
+
+    A piece that is repeated very often is counted, and each parcel of its copies gets a lot of its own.
+    """
     count, first = F.col("count"), F.col("first")
     per_parcel = F.greatest(F.floor(pool_weight * _PARCEL_SHARE / F.col("weight")), F.lit(1))
     single = ["piece", "lot", F.lit(1).cast("bigint").alias("copies")]
