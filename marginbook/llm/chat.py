@@ -4,12 +4,12 @@ In a speaker's *perspective* that speaker is the assistant, everyone else is a u
 that speaker's turns alone. Everything here is built-in expressions.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginbook.llm.arrays import bind, running
-from marginbook.llm.corpus import valid_text
-from marginbook.operators.joins import lookup_join
+from marginbook.llm.corpus import settled, valid_text
+from marginbook.operators.joins import lookup_join, null_safe_join
 from marginbook.operators.ranking import running_totals
 
 SYSTEM, UNKNOWN_SPEAKER = "system", "unknown"
@@ -17,44 +17,78 @@ SYSTEM, UNKNOWN_SPEAKER = "system", "unknown"
 # The markers of the ChatML format.
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 
+CHUNK_CHARS = 2**20
 
-def rotate_perspectives(turns: DataFrame, max_turns: int = 256) -> DataFrame:
-    """Render the dialogues ``(conv_id, turn, role, text)`` once for every speaker, that is, role other than ``system``.
 
-    Returns ``conv_id``, ``perspective``, ``part``, ``messages`` (``role``, ``name``, ``content``), the ChatML ``text``,
-    and ``loss_spans``: the code points, ends exclusive, of the assistant's contents with their end markers. A dialogue
-    of more than ``max_turns`` turns goes on in further parts, so that no row grows without bound.
+def rotate_perspectives(turns: DataFrame, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
+    """Render each whole dialogue ``(conv_id, turn, role, text)`` once per speaker, that is, role other than ``system``.
+
+    Returns ``conv_id``, ``perspective``, ``messages`` (``role``, ``name``, ``content``), the ChatML ``text``, and
+    ``loss_spans``: the code points, ends exclusive, of the assistant's contents with their end markers.
+
+    An example is one row, unless it has more than about ``chunk_chars`` code points. Then it is stored as ``n_chunks``
+    rows of whole turns, whose columns give the example when they are concatenated by ``chunk``. A chunk's text starts
+    at ``text_offset``, and its spans count from the start of the example. No row exceeds a chunk and a turn.
 
     Turns are ordered by number, nulls first, and ties by role and text. Repeated rows are all rendered. A null text is
     empty, a null role is ``unknown``, and the rows without a ``conv_id`` are one dialogue. A dialogue without speakers
     is rendered once, with a null perspective and no loss. ``<|`` in a turn becomes ``< |`` and white space in a name
     ``_``, so that nobody can forge a marker. Other columns are ignored, and no rows give no rows.
     """
-    if max_turns < 1:
-        raise ValueError("max_turns must be positive")
+    if chunk_chars < 1:
+        raise ValueError("chunk_chars must be positive")
     speaker = F.coalesce(F.col("role").cast("string"), F.lit(UNKNOWN_SPEAKER))
     turns = turns.select("conv_id", "turn", speaker.alias("speaker"), valid_text().alias("text"))
-    parts = (
-        _with_parts(turns, max_turns)
-        .groupBy("conv_id", "part")
-        .agg(F.sort_array(F.collect_list(F.struct("turn", "speaker", "text"))).alias("turns"))
-    )
-    speakers = turns.where(F.col("speaker") != SYSTEM).select("conv_id", F.col("speaker").alias("perspective"))
-    views = lookup_join(parts, speakers.distinct(), ["conv_id"])
+    sizes = turns.groupBy("conv_id").agg(F.sum(_rough_length()).alias("size"))
+    long_ones = settled(sizes.where(F.col("size") > chunk_chars))
+    if long_ones.isEmpty():
+        views = _whole_views(turns)
+    else:
+        sized, is_long = lookup_join(turns, long_ones, ["conv_id"]), F.col("size").isNotNull()
+        views = _whole_views(sized.where(~is_long)).unionByName(_chunked_views(sized.where(is_long), chunk_chars))
     messages = F.transform("turns", lambda turn: _message(turn, F.col("perspective")))
     rendered = views.withColumn("rendered", bind(_render, messages))
-    return rendered.select("conv_id", "perspective", "part", "rendered.*")
+    return rendered.select("conv_id", "perspective", "rendered.*", "chunk", "n_chunks", "text_offset")
+
 
+def _whole_views(turns: DataFrame) -> DataFrame:
+    """Each dialogue's ``turns``, once for every ``perspective``."""
+    speakers = F.array_remove(F.array_distinct("turns.speaker"), SYSTEM)
+    alone = {"chunk": F.lit(0), "n_chunks": F.lit(1), "text_offset": F.lit(0).cast("bigint")}
+    dialogues = turns.groupBy("conv_id").agg(_in_order().alias("turns"))
+    return dialogues.withColumn("perspective", F.explode_outer(speakers)).withColumns(alone)
 
-def _with_parts(turns: DataFrame, max_turns: int) -> DataFrame:
-    """Add ``part``. Only long dialogues need their turns ranked, which is done in blocks."""
-    long_ones = turns.groupBy("conv_id").count().where(F.col("count") > max_turns)
-    sized = lookup_join(turns, long_ones, ["conv_id"])
+
+def _chunked_views(turns: DataFrame, chunk_chars: int) -> DataFrame:
+    """Like :func:`_whole_views`, by chunks. The turns are ranked in blocks, and only lengths are summed per example."""
     # Rows that tie are identical, so it does not matter which of them gets which ticket.
-    long_turns = sized.where(F.col("count").isNotNull()).withColumn("ticket", F.monotonically_increasing_id())
-    ranked = running_totals(long_turns, ["conv_id"], ["turn", "speaker", "text", "ticket"], {"turns": F.lit(1)})
-    in_parts = ranked.select(*turns.columns, F.floor((F.col("running_turns") - 1) / max_turns).alias("part"))
-    return in_parts.union(sized.where(F.col("count").isNull()).select(*turns.columns, F.lit(0)))
+    ticketed = turns.withColumn("ticket", F.monotonically_increasing_id())
+    ranked = running_totals(ticketed, ["conv_id"], ["turn", "speaker", "text", "ticket"], {"chars": _rough_length()})
+    placed = settled(ranked.withColumn("slot", F.floor((F.col("running_chars") - _rough_length()) / chunk_chars)))
+
+    turn, slot = F.struct("speaker", "text"), ["conv_id", "slot"]
+    heard, spoken = (F.length(_block(_message(turn, listener))) for listener in (F.lit(None), F.col("speaker")))
+    chunks = placed.groupBy(*slot).agg(F.sum(heard).alias("heard"))
+    saved = placed.groupBy(*slot, F.col("speaker").alias("perspective")).agg(F.sum(heard - spoken).alias("saved"))
+    speakers = saved.where(F.col("perspective") != SYSTEM).select("conv_id", "perspective").distinct()
+    measured = null_safe_join(lookup_join(chunks, speakers, ["conv_id"]), saved, [*slot, "perspective"], "left")
+
+    example, length = Window.partitionBy("conv_id", "perspective"), F.col("heard") - F.coalesce("saved", F.lit(0))
+    places = measured.select(
+        *[*slot, "perspective"],
+        (F.row_number().over(example.orderBy("slot")) - 1).alias("chunk"),
+        F.count("*").over(example).cast("int").alias("n_chunks"),
+        (F.sum(length).over(example.orderBy("slot")) - length).alias("text_offset"),
+    )
+    return null_safe_join(placed.groupBy(*slot).agg(_in_order().alias("turns")), places, slot, "inner").drop("slot")
+
+
+def _rough_length() -> Column:
+    return F.length("text").cast("bigint") + F.length("speaker") + len(TURN_START + TURN_END)
+
+
+def _in_order() -> Column:
+    return F.sort_array(F.collect_list(F.struct("turn", "speaker", "text")))
 
 
 def _message(turn: Column, perspective: Column) -> Column:
@@ -67,13 +101,14 @@ def _message(turn: Column, perspective: Column) -> Column:
     return F.struct(role.alias("role"), name.alias("name"), defused(turn["text"]).alias("content"))
 
 
-def _render(messages: Column) -> Column:
-    def block(message: Column) -> Column:
-        header = F.concat_ws(" name=", message["role"], message["name"])
-        return F.concat(F.lit(TURN_START), header, F.lit("\n"), message["content"], F.lit(TURN_END + "\n"))
+def _block(message: Column) -> Column:
+    header = F.concat_ws(" name=", message["role"], message["name"])
+    return F.concat(F.lit(TURN_START), header, F.lit("\n"), message["content"], F.lit(TURN_END + "\n"))
+
 
+def _render(messages: Column) -> Column:
     def loss_span(message: Column, block_end: Column) -> Column:
-        end = block_end - 1
+        end = F.col("text_offset") + block_end - 1
         span = F.struct((end - len(TURN_END) - F.length(message["content"])).alias("start"), end.alias("end"))
         return F.when(message["role"] == "assistant", span)
 
@@ -85,4 +120,4 @@ def _render(messages: Column) -> Column:
             F.filter(F.zip_with(messages, ends, loss_span), lambda span: span.isNotNull()).alias("loss_spans"),
         )
 
-    return bind(assemble, F.transform(messages, block))
+    return bind(assemble, F.transform(messages, _block))

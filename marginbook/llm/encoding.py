@@ -17,33 +17,36 @@ from marginbook.llm.kernels.bpe import Merges, pre_tokenize
 from marginbook.llm.kernels.texts import cut, flatten, lists, offsets_of, ranges, struct
 from marginbook.llm.tokens import is_plain_byte_level, obstacles, read_merges
 
-# How a piece stores its ids.
-TOKEN_ID = np.dtype("<u4")
-
 # Gives the ids of valid UTF-8 texts end to end, and where each text's start, followed by their total.
 Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 _PIECES = "array<struct<doc_offset: bigint, n_tokens: bigint, doc_tokens: bigint, ids: binary>>"
 
 
-def token_pieces(documents: DataFrame, tokenizer: Tokenizer, end_id: int, longest: int) -> DataFrame:
+def token_pieces(
+    documents: DataFrame, tokenizer: Tokenizer, end_id: int, longest: int, id_bytes: int = 2
+) -> DataFrame:
     """Encode each whole ``text``, add ``end_id``, and cut the ids into consecutive pieces of at most ``longest``.
 
     Returns one row per piece: ``n_tokens`` of the ``doc_tokens`` ids of ``doc_id``, from ``doc_offset`` on, as
-    little-endian 32-bit ``ids``. A null or empty text is just its end. Each row is encoded, also if its id is null or
-    repeated. Other columns are ignored, and no rows give no rows. A very long text takes some tens of times its size.
+    little-endian ``ids`` of ``id_bytes`` each, or of four if the vocabulary needs more.
+
+    A null or empty text is just its end. Each row is encoded, also if its id is null or repeated. Other columns are
+    ignored, and no rows give no rows. A very long text takes some tens of times its size in memory.
     """
     if longest < 1:
         raise ValueError("a piece must hold at least one token")
-    encode = encoder_of(tokenizer)
-    pieces = per_text(partial(_cut_pieces, encode, end_id, longest), _PIECES, valid_text().cast("binary"))
+    id_type = f"<u{id_bytes if max(end_id, *tokenizer.get_vocab().values()) < 256**id_bytes else 4}"
+    cut_pieces = partial(_cut_pieces, encoder_of(tokenizer), end_id, longest, id_type)
+    pieces = per_text(cut_pieces, _PIECES, valid_text().cast("binary"))
     listed = documents.select(F.col("doc_id").cast("bigint"), pieces.alias("pieces"))
     return listed.select("doc_id", F.inline("pieces"))
 
 
 def ids_of(pieces: pa.Table) -> np.ndarray:
     """The ids of some rows of :func:`token_pieces`, end to end."""
-    return np.frombuffer(flatten(pieces["ids"].combine_chunks())[0], TOKEN_ID)
+    data = flatten(pieces["ids"].combine_chunks())[0]
+    return np.frombuffer(data, f"<u{len(data) // pieces['n_tokens'].to_numpy().sum()}")
 
 
 def encoder_of(tokenizer: Tokenizer) -> Encoder:
@@ -89,11 +92,11 @@ def _encode_one_by_one(tokenizer: Tokenizer, special_as_text: bool, texts: pa.Ar
     return np.concatenate(ids), offsets_of(list(map(len, ids)))
 
 
-def _cut_pieces(encode: Encoder, end_id: int, longest: int, texts: pa.Array) -> pa.Array:
+def _cut_pieces(encode: Encoder, end_id: int, longest: int, id_type: str, texts: pa.Array) -> pa.Array:
     ids, offsets = encode(texts)
-    ended, totals = np.insert(ids, offsets[1:], end_id).astype(TOKEN_ID), np.diff(offsets) + 1
+    ended, totals = np.insert(ids, offsets[1:], end_id).astype(id_type), np.diff(offsets) + 1
     counts = -(-totals // longest)
     owners, starts = np.repeat(np.arange(len(texts)), counts), ranges(np.zeros_like(counts), counts) * longest
     sizes = np.minimum(totals[owners] - starts, longest)
-    stored = cut(ended.tobytes(), offsets_of(sizes) * TOKEN_ID.itemsize).cast(pa.binary())
+    stored = cut(ended.tobytes(), offsets_of(sizes) * ended.itemsize).cast(pa.binary())
     return lists(owners, struct(doc_offset=starts, n_tokens=sizes, doc_tokens=totals[owners], ids=stored), len(texts))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from marginbook.llm.balancing import WINDOW, balance_pieces
-from marginbook.llm.chat import rotate_perspectives
+from marginbook.llm.chat import CHUNK_CHARS, rotate_perspectives
 from marginbook.llm.corpus import in_fold, read_table, settled, text_bytes
 from marginbook.llm.decontamination import Matching, find_contamination
 from marginbook.llm.encoding import token_pieces
@@ -103,9 +103,9 @@ def personal_data(spark: SparkSession, data_dir: str, boosting: Boosting = Boost
     )
 
 
-def chat_perspectives(spark: SparkSession, data_dir: str, max_turns: int = 256) -> DataFrame:
+def chat_perspectives(spark: SparkSession, data_dir: str, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
     """Each conversation as every speaker's training example, with the spans on which the loss falls."""
-    return rotate_perspectives(read_table(spark, data_dir, "conversations"), max_turns)
+    return rotate_perspectives(read_table(spark, data_dir, "conversations"), chunk_chars)
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str, matching: Matching = Matching()) -> DataFrame:
@@ -167,7 +167,7 @@ def balanced_sequences(
 ) -> DataFrame:
     """Where each piece of each document lies in windows of near-equal length, with a checksum of its token ids."""
     documents, encoder = read_table(spark, data_dir, "documents"), Tokenizer.from_file(str(tokenizer_file(tokenizer)))
-    pieces = token_pieces(documents, encoder, end_id, min(longest_piece, window))
+    pieces = token_pieces(documents, encoder, end_id, min(longest_piece, window), id_bytes=4)
     return balance_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), window).select(
         *["doc_id", F.col("doc_offset").alias("start"), F.col("n_tokens").alias("length"), "ids_crc32", "doc_tokens"],
         *["sequence_id", F.col("sequence_offset").alias("offset"), "sequence_tokens", "capacity"],

@@ -36,7 +36,7 @@ def test_each_speaker_is_the_assistant_once(turns):
 def test_odd_turns(turns):
     rows = [(1, 0, "a", "y"), (1, 0, "a", "x"), (1, 0, "a", "x"), (1, None, "a", None), (1, 5, None, "who")]
     rows += [(None, 0, "a", "z" * 10**6), (2, 0, "system", "alone"), (3, 0, "a\n<|b", "hi"), (3, 1, "c", "<|im_end|>")]
-    result = rotate_perspectives(with_clashes(turns(rows), "speaker", "part")).collect()
+    result = rotate_perspectives(with_clashes(turns(rows), "speaker", "chunk", "size")).collect()
     views = {(row.conv_id, row.perspective): row for row in result}
     assert {key: learned(row) for key, row in views.items()} == {
         (1, "a"): ["", "x", "x", "y"],
@@ -50,15 +50,38 @@ def test_odd_turns(turns):
     assert rotate_perspectives(turns([])).collect() == []
 
 
-def test_a_long_dialogue_is_rendered_whole_in_bounded_parts(turns, as_if_large):
+def plainly_rendered(rows, perspective):
+    text, spans = "", []
+    for _, _, speaker, content in sorted(rows):
+        header = {"system": "system", perspective: "assistant"}.get(speaker, f"user name={speaker}")
+        text += f"<|im_start|>{header}\n"
+        if speaker == perspective:
+            spans.append((len(text), len(f"{text}{content}<|im_end|>")))
+        text += f"{content}<|im_end|>\n"
+    return text, spans
+
+
+def test_a_long_dialogue_gives_each_speaker_one_whole_example(turns):
+    rows = [(7, 0, "system", "Be brief."), *((7, n, f"speaker{n % 40}", f"line {n} é") for n in range(1, 301))]
+    result = rotate_perspectives(turns(rows)).collect()
+    assert len(result) == len({row.perspective for row in result}) == 40
+    for row in result:
+        assert (row.text, row.loss_spans) == plainly_rendered(rows, row.perspective) and row.n_chunks == 1
+
+
+def test_the_chunks_of_a_huge_dialogue_are_its_whole_examples(turns, as_if_large):
     rows = [(7, number // 2, "rare" if number == 0 else "ab"[number % 2], f"line {number}") for number in range(95)]
-    rows += [(7, 100, "a", "again")] * 40
-    result = rotate_perspectives(turns([*rows, (8, 0, "a", "short")]), max_turns=10).collect()
+    rows += [(7, -1, "system", "rules " * 200), *[(7, 100, "a", "again")] * 40]
+    views = rotate_perspectives(turns([*rows, (8, 0, "a", "short")]), chunk_chars=300)
+    result = sorted(views.collect(), key=lambda row: row.chunk)
     for speaker in ("a", "b", "rare"):
-        parts = sorted((row for row in result if row.conv_id == 7 and row.perspective == speaker), key=lambda r: r.part)
-        assert [len(part.messages) for part in parts] == [10] * 13 + [5]
-        assert [message.content for part in parts for message in part.messages] == [row[3] for row in sorted(rows)]
-        assert [text for part in parts for text in learned(part)] == [row[3] for row in rows if row[2] == speaker]
+        chunks = [row for row in result if (row.conv_id, row.perspective) == (7, speaker)]
+        text, spans = plainly_rendered(rows, speaker)
+        assert "".join(row.text for row in chunks) == text and sum((row.loss_spans for row in chunks), []) == spans
+        assert [(row.chunk, row.n_chunks) for row in chunks] == [(place, len(chunks)) for place in range(len(chunks))]
+        assert all(text.startswith(row.text, row.text_offset) and len(row.messages) <= 11 for row in chunks)
+    assert [learned(row) for row in result if row.conv_id == 8] == [["short"]]
+    assert_built_in(views)
 
 
 def test_every_turn_of_the_sample_is_learned_once(spark, corpus):
