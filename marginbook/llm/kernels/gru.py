@@ -1,13 +1,15 @@
 """A gated recurrent network (Cho and others, 2014) with a class-factored softmax (Goodman, 2001).
 
-It reads a stream of *symbols* in which ``END`` follows each document, and starts each document from the zero state.
-The output first chooses a class, and in a class with several symbols then one of them. Many stretches of the stream,
-the *lanes*, advance together; arrays are laid out by unit and then by lane, so that each gate is contiguous.
+It reads a stream of token *ids* in which ``END`` follows each document, and starts each document from the zero state.
+Every id has an embedding. The output chooses a class and then one of its *symbols*: a frequent word, or a *spelling*
+that stands for the rarer words that begin alike. Many stretches of the stream, the *lanes*, advance together; arrays
+are laid out by unit and then by lane, so that each gate is contiguous.
 """
 
 import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
@@ -18,13 +20,15 @@ END = 0
 # Below this, the time of a step is mostly Python's; above it, the arrays outgrow the processor's cache.
 _LANES = 512
 _LEAST_UPDATES = 128
+_SCORED_AT_ONCE = 8192
 
 # States lie within 1, so with this bound on the summed weights of a logit no exponential overflows.
 _LOGIT_RANGE = 64
-_IMPOSSIBLE = 1e-30
+_IMPOSSIBLE = 1e-12
 
-# Adam's constants.
-_MEAN_DECAY, _SQUARE_DECAY, _LEAST_SPREAD = 0.9, 0.99, 1e-6
+# Adam's constants, and how much faster than its weights the embeddings learn.
+_MEAN_DECAY, _SQUARE_DECAY, _LEAST_SPREAD = 0.9, 0.99, 0.1
+_EMBEDDING_SPEED = 5
 
 
 @dataclass(frozen=True)
@@ -33,198 +37,242 @@ class Shape:
 
     Attributes:
         hidden: The number of units in the state.
-        word_classes: The number of classes that have several symbols.
-        class_size: The number of symbols in each of them.
-        tail_classes: The number of further classes, which are one symbol each.
+        embedding: The number of components of an id's embedding.
+        words: The number of words, the end included, that have an id and a symbol of their own.
+        spellings: The number of further symbols, which all other words share.
+        hashed: The number of ids, and so of embeddings, among which the words of one spelling are hashed.
+        classes: The most classes into which the symbols are divided.
         window: The number of steps through which errors are propagated back.
     """
 
-    hidden: int = 16
-    word_classes: int = 16
-    class_size: int = 16
-    tail_classes: int = 16
+    hidden: int = 24
+    embedding: int = 16
+    words: int = 8192
+    spellings: int = 256
+    hashed: int = 96
+    classes: int = 48
     window: int = 16
 
-    @property
-    def words(self) -> int:
-        """The number of symbols that share a class."""
-        return self.word_classes * self.class_size
-
     @property
     def symbols(self) -> int:
         """The number of all symbols."""
-        return self.words + self.tail_classes
+        return self.words + self.spellings
+
+    @property
+    def ids(self) -> int:
+        """The number of all ids: those of the words, and then those of each spelling."""
+        return self.words + self.spellings * self.hashed
 
     @property
-    def classes(self) -> int:
-        """The number of all classes."""
-        return self.word_classes + self.tail_classes
+    def bound(self) -> float:
+        """The greatest size of a weight."""
+        return min(_LOGIT_RANGE / (self.hidden + 1), 4)
+
+
+class Gradient(NamedTuple):
+    """The slope of a summed loss: by the ``dense`` weights, and by the ``embeddings`` of the ``ids`` that were read."""
+
+    dense: np.ndarray
+    ids: np.ndarray
+    embeddings: np.ndarray
 
 
 class Network:
-    """The model. Its logits are added to the logarithms of the symbols' ``shares``, so it starts as their unigram."""
+    """The model. Its logits are added to the logarithms of the symbols' ``shares``, so it starts as their unigram.
+
+    Each class has an equal part of the summed square roots of the shares, which makes the two softmaxes cheapest.
+    """
 
     def __init__(self, shape: Shape, shares: np.ndarray, weights: np.ndarray | None = None):
         self.shape, self.shares = shape, shares
-        hidden, outputs = shape.hidden, shape.classes + shape.words
-        self._layout = [(shape.symbols, 3 * hidden), (3 * hidden, hidden), (outputs, hidden), (outputs, 1)]
-        self._class_of = np.append(np.arange(shape.words) // shape.class_size, range(shape.word_classes, shape.classes))
-        of_class = np.bincount(self._class_of, shares) + _IMPOSSIBLE
-        within = (shares / of_class[self._class_of])[: shape.words] + _IMPOSSIBLE
-        self._priors = np.log(np.append(of_class, within)).astype(np.float32)[:, None]
+        by_share = np.argsort(-shares, kind="stable")
+        ranked = shares[by_share] + _IMPOSSIBLE
+        passed = (np.cumsum(ranked**0.5) - ranked**0.5) / (ranked**0.5).sum()
+        self._class_of = np.unique((passed * shape.classes).astype(int), return_inverse=True)[1].astype(np.uint16)
+        self._borders = offsets_of(np.bincount(self._class_of))
+        self._rank_of = np.repeat(np.argsort(by_share), [1] * shape.words + [shape.hashed] * shape.spellings)
+        of_class = np.bincount(self._class_of, ranked)
+        self._priors = np.log(np.append(of_class, ranked / of_class[self._class_of])).astype(np.float32)
+
+        gates = 3 * shape.hidden
+        self._layout = [(gates, shape.embedding), (gates, 1), (gates, shape.hidden)]
+        self._layout += [(len(self._priors), shape.hidden + 1)]
+        self.dense_size = int(np.prod(self._layout, axis=1).sum())
         self.weights = self._initial_weights() if weights is None else weights.astype(np.float32)
 
+    @property
+    def embeddings(self) -> np.ndarray:
+        """A view of the weights after the dense ones, with a row for each id."""
+        return self.weights[self.dense_size :].reshape(self.shape.ids, -1)
+
+    def parts(self, flat: np.ndarray) -> list[np.ndarray]:
+        """Views of the input weights, the gates' biases, the recurrent weights and the output weights.
+
+        The last has a row for each class and then for each symbol by falling share, and ends with a column of biases.
+        """
+        ends = np.cumsum(np.prod(self._layout, axis=1))
+        return [part.reshape(size) for part, size in zip(np.split(flat, ends), self._layout)]
+
     def log_likelihoods(self, stream: np.ndarray) -> np.ndarray:
         """The natural logarithm of each document's probability. The state is carried through all its windows."""
         documents = np.split(stream, np.flatnonzero(stream == END)[:-1] + 1)
         sizes = np.array([len(document) for document in documents])
-        lanes, starts = _assign_lanes(sizes, min(_LANES, len(stream) // sizes.max() + 1))
+        lanes, starts = _assign_lanes(sizes, min(_LANES, (len(stream) - 1) // sizes.max() + 1))
         grid = np.full((lanes.max() + 1, (starts + sizes).max() + 1), END, stream.dtype)
         for document, lane, start in zip(documents, lanes, starts):
             grid[lane, start + 1 : start + 1 + len(document)] = document
 
         scores, state = np.empty(grid.shape, np.float32), self.zero_state(len(grid))
-        for start, window in self.windows(grid):
-            states, state, _ = self._recur(window[:-1], state)
+        for start, window in windows(grid, _SCORED_AT_ONCE // len(grid)):
+            states, state = self._recur(self.embeddings[window[:-1]], window[:-1], state)
             scored = self._predict(states, window[1:].ravel())[0]
             scores[:, start : start + len(window) - 1] = scored.reshape(-1, len(grid)).T
         places = zip(lanes, starts, starts + sizes)
         return np.array([scores[lane, start:end].sum(dtype=np.float64) for lane, start, end in places])
 
-    def gradient(self, window: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The gradient of the mean loss of predicting each row of symbols from those before, and the last state."""
-        hidden, inputs = self.shape.hidden, window[:-1]
-        gradient = np.zeros_like(self.weights)
-        d_embedding, d_recurrent = self._parts(gradient)[:2]
-        recurrent = self._parts(self.weights)[1]
-        states, last_state, steps = self._recur(inputs, state)
-        d_states = self._predict(states, window[1:].ravel(), gradient)[1].reshape(*inputs.shape, hidden)
+    def gradient(self, window: np.ndarray, state: np.ndarray) -> tuple[Gradient, np.ndarray]:
+        """The gradient of the loss of predicting each row of ids from those before, and the last state."""
+        hidden, inputs, steps = self.shape.hidden, window[:-1], []
+        dense, embedded = np.zeros(self.dense_size, np.float32), self.embeddings.take(inputs, axis=0)
+        (reading, _, recurrent, _), (d_reading, d_bias, d_recurrent, d_output) = map(self.parts, (self.weights, dense))
+        states, last_state = self._recur(embedded, inputs, state, steps)
+        d_states = self._predict(states, window[1:].ravel(), d_output)[1].reshape(*inputs.shape, -1)
 
-        d_inputs, d_state = np.empty((3 * hidden, *inputs.shape), np.float32), np.zeros_like(state)
+        d_embedded, d_state = np.empty((self.shape.embedding, *inputs.shape), np.float32), np.zeros_like(state)
         for time, (before, gates, recalled, proposal) in reversed(list(enumerate(steps))):
-            d_state += d_states[time].T
+            d_state += d_states[time, :, :hidden].T
             carried = d_state * gates[:hidden]
             d_proposal = (d_state - carried) * (1 - proposal * proposal)
-            d_mixed = np.vstack([d_state * (before - proposal), d_proposal * recalled, d_proposal * gates[hidden:]])
-            d_mixed[: 2 * hidden] *= gates * (1 - gates)
-            d_inputs[: 2 * hidden, time], d_inputs[2 * hidden :, time] = d_mixed[: 2 * hidden], d_proposal
-            d_recurrent += d_mixed @ before.T
-            d_state = (carried + recurrent.T @ d_mixed) * _continues(inputs[time])
-        symbols = inputs.ravel()
-        for unit, errors in enumerate(d_inputs):
-            d_embedding[:, unit] = np.bincount(symbols, errors.ravel(), self.shape.symbols)
-        return gradient / inputs.size, last_state
-
-    def windows(self, grid: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Symbols by lane and time as windows by time and lane. Each repeats the last row of the one before."""
-        for start in range(0, grid.shape[1] - 1, self.shape.window):
-            yield start, grid[:, start : start + self.shape.window + 1].T.astype(np.intp, order="C")
+            errors = np.vstack([d_state * (before - proposal), d_proposal * recalled, d_proposal * gates[hidden:]])
+            errors[: 2 * hidden] *= gates * (1 - gates)
+            d_recurrent += errors @ before.T
+            d_state = (carried + recurrent.T @ errors) * _continues(inputs[time])
+            errors[2 * hidden :] = d_proposal
+            d_reading += errors @ embedded[time]
+            d_bias += errors.sum(axis=1, keepdims=True)
+            d_embedded[:, time] = reading.T @ errors
+        ids, uses = np.unique(inputs.ravel(), return_inverse=True)
+        by_id = np.stack([np.bincount(uses, component.ravel()) for component in d_embedded], 1, dtype=np.float32)
+        return Gradient(dense, ids, by_id), last_state
 
     def zero_state(self, lanes: int) -> np.ndarray:
-        """The state before any symbol."""
+        """The state before any token."""
         return np.zeros((self.shape.hidden, lanes), np.float32)
 
-    def _recur(self, inputs: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[tuple]]:
-        """One row of states per input, the last state, and what the way back needs of each step."""
-        hidden = self.shape.hidden
-        embedding, recurrent = self._parts(self.weights)[:2]
-        states, steps = np.empty((*inputs.shape, hidden), np.float32), []
-        for time, symbols in enumerate(inputs):
-            before = state * _continues(symbols)
-            mixed, read = recurrent @ before, embedding.take(symbols, axis=0).T.copy()
+    def _recur(
+        self, embedded: np.ndarray, inputs: np.ndarray, state: np.ndarray, steps: list | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Per input a row of its state and a 1, and the last state. ``steps`` collects what the way back needs."""
+        hidden, (reading, bias, recurrent, _) = self.shape.hidden, self.parts(self.weights)
+        states = np.ones((*inputs.shape, hidden + 1), np.float32)
+        for time, continues in enumerate(_continues(inputs)):
+            before = state * continues
+            mixed, read = recurrent @ before, reading @ embedded[time].T + bias
             gates = 0.5 + 0.5 * np.tanh(0.5 * (mixed[: 2 * hidden] + read[: 2 * hidden]))
             recalled = mixed[2 * hidden :]
             proposal = np.tanh(read[2 * hidden :] + gates[hidden:] * recalled)
             state = proposal + gates[:hidden] * (before - proposal)
-            states[time] = state.T
-            steps.append((before, gates, recalled, proposal))
-        return states.reshape(-1, hidden), state, steps
+            states[time, :, :hidden] = state.T
+            if steps is not None:
+                steps.append((before, gates, recalled, proposal))
+        return states.reshape(-1, hidden + 1), state
 
     def _predict(
-        self, states: np.ndarray, targets: np.ndarray, gradient: np.ndarray | None = None
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The targets' log probabilities. With a ``gradient`` to fill in, also the states' errors."""
-        output, bias = self._parts(self.weights)[2:]
+        self, states: np.ndarray, targets: np.ndarray, d_output: np.ndarray | None = None
+    ) -> tuple[np.ndarray, np.ndarray | None]:
+        """The log probabilities of the targets' symbols. With a ``d_output`` to fill in, also the states' errors."""
+        output = self.parts(self.weights)[-1].copy()
+        output[:, -1] += self._priors
         order, choices = self._choices(targets)
-        states = states.take(order, axis=0)
+        states, counting = states.take(order, axis=0), np.arange(len(order))
         scores, d_states = np.zeros(len(order), np.float32), np.zeros(states.shape, np.float32)
         for units, tokens, chosen in choices:
             logits = output[units] @ states[tokens].T
-            logits += bias[units] + self._priors[units]
-            picked = chosen * len(chosen) + np.arange(len(chosen))
-            scores[tokens] += logits.take(picked)
-            odds = np.exp(logits, out=logits)
+            picked = chosen * len(chosen) + counting[: len(chosen)]
+            own, odds = logits.take(picked), np.exp(logits, out=logits)
             totals = odds.sum(axis=0)
-            scores[tokens] -= np.log(totals)
-            if gradient is not None:
-                d_output, d_bias = self._parts(gradient)[2:]
-                errors = np.divide(odds, totals, out=odds)
-                errors.ravel()[picked] -= 1
-                d_output[units], d_bias[units] = errors @ states[tokens], errors.sum(axis=1, keepdims=True)
-                d_states[tokens] += errors.T @ output[units]
+            scores[tokens] += own - np.log(totals)
+            if d_output is not None:
+                # The errors are these odds over the totals. Dividing the smaller factors by them is cheaper.
+                odds.ravel()[picked] -= totals
+                d_output[units] = odds @ (states[tokens] / totals[:, None])
+                d_states[tokens] += odds.T @ output[units] / totals[:, None]
         back = np.empty_like(order)
-        back[order] = np.arange(len(order))
-        return scores[back], d_states if gradient is None else d_states.take(back, axis=0)
+        back[order] = counting
+        return scores[back], None if d_output is None else d_states.take(back, axis=0)
 
     def _choices(self, targets: np.ndarray) -> tuple[np.ndarray, list[tuple[slice, slice, np.ndarray]]]:
         """The order that sorts the targets by class, and per softmax its units, its targets and their choices."""
-        shape, classes = self.shape, self._class_of[targets]
-        order = np.argsort(classes.astype(np.uint16), kind="stable")
-        ends, members = offsets_of(np.bincount(classes, minlength=shape.classes)), targets[order] % shape.class_size
-        choices = [(slice(shape.classes), slice(None), classes[order])]
-        for number in np.flatnonzero(np.diff(ends)[: shape.word_classes]):
-            first, tokens = shape.classes + number * shape.class_size, slice(ends[number], ends[number + 1])
-            choices.append((slice(first, first + shape.class_size), tokens, members[tokens]))
+        ranks, count = self._rank_of[targets], len(self._borders) - 1
+        order = np.argsort(self._class_of[ranks], kind="stable")
+        classes = self._class_of[ranks[order]].astype(np.intp)
+        members, units = ranks[order] - self._borders[classes], (count + self._borders).tolist()
+        ends = offsets_of(np.bincount(classes, minlength=count)).tolist()
+        choices = [(slice(count), slice(None), classes)]
+        for number in range(count):
+            if ends[number] < ends[number + 1]:
+                tokens = slice(ends[number], ends[number + 1])
+                choices.append((slice(units[number], units[number + 1]), tokens, members[tokens]))
         return order, choices
 
-    def _parts(self, flat: np.ndarray) -> list[np.ndarray]:
-        """Views of the embedding, the recurrent weights, the output weights and the output biases."""
-        parts, start = [], 0
-        for rows, columns in self._layout:
-            parts.append(flat[start : start + rows * columns].reshape(rows, columns))
-            start += rows * columns
-        return parts
-
     def _initial_weights(self) -> np.ndarray:
-        weights, random = np.zeros(np.prod(self._layout, axis=1).sum(), np.float32), np.random.default_rng(0)
-        embedding, recurrent = self._parts(weights)[:2]
-        embedding += random.normal(0, 0.3, embedding.shape)
-        recurrent += random.normal(0, 0.5 / self.shape.hidden**0.5, recurrent.shape)
+        shape, random = self.shape, np.random.default_rng(0)
+        weights = np.append(np.zeros(self.dense_size), random.normal(0, 0.1, shape.ids * shape.embedding))
+        reading, bias, recurrent, _ = self.parts(weights)
+        reading += random.normal(0, 2 / shape.embedding**0.5, reading.shape)
+        recurrent += random.normal(0, 0.5 / shape.hidden**0.5, recurrent.shape)
         # The update gates start with memories that range from one word to some tens.
-        embedding[:, : self.shape.hidden] += np.linspace(-1, 3, self.shape.hidden)
-        return weights
+        bias[: shape.hidden, 0] = np.linspace(-1, 3, shape.hidden)
+        return weights.astype(np.float32)
 
 
 class Trainer:
-    """Adam (Kingma and Ba, 2015) on a copy of a network, by truncated backpropagation through time."""
+    """Truncated backpropagation through time on a copy of a network.
+
+    The dense weights follow Adam (Kingma and Ba, 2015). Of the embeddings only those that a window has read move, by
+    AdaGrad (Duchi, Hazan and Singer, 2011), so that their number costs no time.
+    """
 
     def __init__(self, network: Network, learning_rate: float):
         self.network, self._rate = Network(network.shape, network.shares, network.weights), learning_rate
-        self._mean, self._square = np.zeros((2, len(network.weights)), np.float32)
-        self._updates = 0
+        self._mean, self._square = np.zeros((2, network.dense_size), np.float32)
+        self._id_squares, self._updates = np.zeros((network.shape.ids, 1), np.float32), 0
 
     def learn(self, stream: np.ndarray) -> None:
         """One pass over the stream, which is folded into lanes. The last lane is filled up from the stream's start."""
         network = self.network
         lanes = int(np.clip(len(stream) // (network.shape.window * _LEAST_UPDATES), 1, _LANES))
         targets = np.resize(stream, (lanes, -(-len(stream) // lanes)))
-        state = network.zero_state(lanes)
-        for _, window in network.windows(np.insert(targets, 0, np.append(END, targets[:-1, -1]), axis=1)):
+        grid, state = np.insert(targets, 0, np.append(END, targets[:-1, -1]), axis=1), network.zero_state(lanes)
+        for _, window in windows(grid, network.shape.window):
             gradient, state = network.gradient(window, state)
-            self._step(gradient)
+            self._move_dense(gradient.dense)
+            self._move_embeddings(gradient.ids, gradient.embeddings)
 
-    def _step(self, gradient: np.ndarray) -> None:
+    def _move_dense(self, slope: np.ndarray) -> None:
+        weights, bound = self.network.weights[: len(slope)], self.network.shape.bound
         self._updates += 1
-        self._mean += (1 - _MEAN_DECAY) * (gradient - self._mean)
-        self._square += (1 - _SQUARE_DECAY) * (gradient * gradient - self._square)
-        mean, square = self._mean / (1 - _MEAN_DECAY**self._updates), self._square / (1 - _SQUARE_DECAY**self._updates)
-        bound = _LOGIT_RANGE / (self.network.shape.hidden + 1)
-        step = self._rate * mean / (np.sqrt(square) + _LEAST_SPREAD)
-        self.network.weights = np.clip(self.network.weights - step, -bound, bound)
+        self._mean += (1 - _MEAN_DECAY) * (slope - self._mean)
+        self._square += (1 - _SQUARE_DECAY) * (slope * slope - self._square)
+        spread = np.sqrt(self._square / (1 - _SQUARE_DECAY**self._updates)) + _LEAST_SPREAD
+        rate = self._rate / (1 - _MEAN_DECAY**self._updates)
+        np.clip(weights - rate * self._mean / spread, -bound, bound, out=weights)
+
+    def _move_embeddings(self, ids: np.ndarray, slopes: np.ndarray) -> None:
+        embeddings, bound = self.network.embeddings, self.network.shape.bound
+        self._id_squares[ids] = squares = self._id_squares[ids] + (slopes * slopes).mean(axis=1, keepdims=True)
+        rates = self._rate * _EMBEDDING_SPEED / (np.sqrt(squares) + _LEAST_SPREAD)
+        embeddings[ids] = np.clip(embeddings.take(ids, axis=0) - rates * slopes, -bound, bound)
+
+
+def windows(grid: np.ndarray, steps: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Ids by lane and time as windows by time and lane. Each repeats the last row of the one before."""
+    for start in range(0, grid.shape[1] - 1, steps):
+        yield start, grid[:, start : start + steps + 1].T.astype(np.intp, order="C")
 
 
-def _continues(symbols: np.ndarray) -> np.ndarray:
-    return (symbols != END).astype(np.float32)
+def _continues(ids: np.ndarray) -> np.ndarray:
+    return (ids != END).astype(np.float32)
 
 
 def _assign_lanes(sizes: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:

@@ -1,15 +1,17 @@
 """Scoring whole documents with a gated recurrent language model that is trained on the corpus.
 
 Tokens are the words between ASCII white space, with A to Z in lower case, and one end per document. Words are told
-apart by 64-bit hashes. The most frequent words are symbols of the network. All others fall into equally likely classes
-by their first letters, which works for unseen words too. They share their class's probability by their smoothed counts,
-and one more share stands for the unseen ones.
+apart by 64-bit hashes. The network reads every word: the most frequent by embeddings of their own, the others by hashed
+ones. It predicts the most frequent words themselves, and of any other its *spelling*, one of some equally likely groups
+of first letters, which works for unseen words too. The words of a spelling share its probability by their smoothed
+counts, and one more share stands for the unseen ones.
 
 The counts of all words are a table that grows with the corpus. A bounded *lexicon* of the most frequent is broadcast,
 and the remaining words, none of which is frequent in training, are joined to the table. After the counting, each text
-is read once more and written down as symbols, on which the network is both trained and run.
+is read once more and written down as ids, on which the network is both trained and run.
 """
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -35,23 +37,30 @@ from marginbook.llm.kernels.texts import (
     struct,
     sums,
 )
+from marginbook.llm.pools import in_parcels
 from marginbook.operators.joins import salted_join
 
 # What is added to the count of every word, seen or not.
 SMOOTHING = 0.5
 
 # The phases of training: the share of the documents that has been read by the end of each, and its learning rate.
-SCHEDULE = ((1 / 8, 0.03), (3 / 8, 0.02), (1, 0.007))
+SCHEDULE = ((1 / 32, 0.04), (1 / 16, 0.04), (1 / 8, 0.04), (1 / 4, 0.03), (1 / 2, 0.02), (3 / 4, 0.015), (1, 0.007))
 
 LEXICON_WORDS = 2**19
+SHARD_TOKENS = 2**20
 
 # The hash that stands for the end of a document.
 _END_WORD = 0
 
-_SYMBOL = np.dtype("<i2")
+_TOKEN_ID = np.dtype("<u2")
 _NO_SYMBOL = -1
 _INITIAL_BYTES = 2
 
+# Weights travel as 16-bit multiples of a unit, in blocks. Their sums are exact, and so the same in any order.
+_WEIGHT = np.dtype("<i2")
+_BLOCK_WEIGHTS = 2048
+_PHASE_LOTS = 2**20
+
 # The more documents are scored together, the better the longest one's steps are shared.
 _SCORING_BYTES = 20 * 2**20
 
@@ -61,6 +70,7 @@ class Lexicon:
     """The most frequent training words. The arrays by word end with one more entry, which is for all other words.
 
     Attributes:
+        shape: The size of the network that they are for.
         words: Their sorted hashes.
         symbols: The symbol of each that has its own.
         log_counts: The decimal logarithm of each one's smoothed count; 0 for the other words.
@@ -70,6 +80,7 @@ class Lexicon:
         distinct: The number of distinct ones.
     """
 
+    shape: Shape
     words: np.ndarray
     symbols: np.ndarray
     log_counts: np.ndarray
@@ -78,6 +89,11 @@ class Lexicon:
     tokens: int
     distinct: int
 
+    @property
+    def coverage(self) -> float:
+        """The share of the training tokens that the network predicts as words rather than as spellings."""
+        return float(np.maximum(self.masses[: self.shape.words] - SMOOTHING, 0).sum()) / max(self.tokens, 1)
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -93,15 +109,16 @@ def train_language_model(
     shape: Shape = Shape(),
     schedule: Sequence[tuple[float, float]] = SCHEDULE,
     lexicon_words: int = LEXICON_WORDS,
+    shard_tokens: int = SHARD_TOKENS,
 ) -> LanguageModel:
     """Count the tokens of every ``text`` and train the network on each of them once.
 
-    In each phase of the ``schedule`` all tasks start from the same weights and learn from their own documents, and
-    their weights are averaged by tokens. So the network, unlike the counts, depends a little on the partitioning.
-    ``lexicon_words`` bounds the broadcast. A null text is empty, repeated rows count, and no rows give a model to
-    which every word is unseen.
+    The documents of each phase of the ``schedule`` are dealt by their hashes into shards of about ``shard_tokens``.
+    Every shard starts from the same weights and is read in the order of the hashes, and the results are averaged. So
+    the model does not depend on the partitioning. ``lexicon_words`` bounds the broadcast. A null text is empty,
+    repeated rows count, and no rows give a model to which every word is unseen.
     """
-    return _fit(documents, F.lit(True), shape, schedule, lexicon_words)[0]
+    return _fit(documents, F.lit(True), shape, schedule, lexicon_words, shard_tokens)[0]
 
 
 def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -109,7 +126,8 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     ``score`` is the decimal logarithm of the whole text's probability under the model, and ``base_score`` the same
     under the smoothed unigram counts. A null or empty text is just its end. Each row is scored alone, whatever its id.
-    Other columns are ignored, and no rows give no rows.
+    Other columns are ignored, and no rows give no rows. A text's steps follow one another, so a very long one takes
+    about half a minute per million words, and some tens of times its size in memory.
     """
     return _scores(_encoded(documents, model.lexicon), model)
 
@@ -120,50 +138,73 @@ def train_and_score(
     shape: Shape = Shape(),
     schedule: Sequence[tuple[float, float]] = SCHEDULE,
     lexicon_words: int = LEXICON_WORDS,
+    shard_tokens: int = SHARD_TOKENS,
 ) -> tuple[LanguageModel, DataFrame]:
     """:func:`train_language_model` on the rows for which ``is_training`` holds, and :func:`score_documents` on all.
 
     This saves one pass over the texts against calling the two.
     """
-    model, encoded = _fit(documents, is_training, shape, schedule, lexicon_words)
+    model, encoded = _fit(documents, is_training, shape, schedule, lexicon_words, shard_tokens)
     return model, _scores(encoded, model)
 
 
 def _fit(
-    documents: DataFrame, is_training: Column, shape: Shape, schedule: Sequence[tuple[float, float]], lexicon_words: int
+    documents: DataFrame,
+    is_training: Column,
+    shape: Shape,
+    schedule: Sequence[tuple[float, float]],
+    lexicon_words: int,
+    shard_tokens: int,
 ) -> tuple[LanguageModel, DataFrame]:
-    """The model, and all documents in its symbols."""
-    if shape.symbols > np.iinfo(_SYMBOL).max:
-        raise ValueError(f"a network can have {np.iinfo(_SYMBOL).max} symbols at most")
+    """The model, and all documents as its token ids."""
+    if shape.ids > np.iinfo(_TOKEN_ID).max:
+        raise ValueError(f"a network can have {np.iinfo(_TOKEN_ID).max} ids at most")
     texts = documents.where(is_training).select(text_bytes().alias("text"))
     tallies = texts.mapInArrow(_count_tokens, "word bigint, initials int, count bigint")
     counts = settled(tallies.groupBy("word", "initials").agg(F.sum("count").alias("count")))
     lexicon = _build_lexicon(counts, shape, lexicon_words)
     encoded = _encoded(documents, lexicon, is_training.alias("is_training"))
 
-    lot = F.pmod(F.xxhash64("doc_id"), F.lit(1024)) / 1024
+    training = encoded.where("is_training").select("ids", "lot", "n_tokens").toDF("piece", "lot", "weight")
+    parcels, turn = in_parcels(training, shard_tokens), F.pmod(F.xxhash64("lot"), F.lit(_PHASE_LOTS)) / _PHASE_LOTS
     network, read = Network(shape, lexicon.masses / lexicon.masses.sum()), 0.0
     for until, learning_rate in schedule:
-        phase = encoded.where(F.col("is_training") & (lot >= read) & (lot < until)).select("symbols")
-        learned = phase.mapInArrow(partial(_learn, network, learning_rate), "place int, sum double, tokens bigint")
-        averaged = learned.groupBy("place").agg((F.sum("sum") / F.sum("tokens")).alias("weight")).toArrow()
-        if averaged.num_rows:
-            network = Network(shape, network.shares, averaged.sort_by("place")["weight"].to_numpy())
-        read = until
+        shard = F.pmod("lot", F.lit(int(lexicon.tokens * (until - read)) // shard_tokens + 1))
+        phase = parcels.where((turn >= read) & (turn < until)).withColumn("shard", shard)
+        network, read = _averaged(phase, network, learning_rate), until
     return LanguageModel(counts, lexicon, network), encoded
 
 
+def _averaged(phase: DataFrame, network: Network, learning_rate: float) -> Network:
+    """The mean of what the network becomes on each ``shard``."""
+    unit = network.shape.bound / np.iinfo(_WEIGHT).max
+
+    def learn(shard: pa.Table) -> pa.Table:
+        shard, trainer = shard.sort_by([("lot", "ascending"), ("piece", "ascending")]), Trainer(network, learning_rate)
+        documents = shard["piece"].combine_chunks().take(np.repeat(np.arange(len(shard)), shard["copies"].to_numpy()))
+        trainer.learn(_as_stream(documents))
+        weights = np.round(trainer.network.weights / unit).astype(_WEIGHT)
+        blocks = np.split(weights, range(_BLOCK_WEIGHTS, len(weights), _BLOCK_WEIGHTS))
+        return pa.table({"block": np.arange(len(blocks)), "weights": [block.tobytes() for block in blocks]})
+
+    learned = phase.groupBy("shard").applyInArrow(learn, "block bigint, weights binary")
+    means = learned.repartition("block").mapInArrow(_block_means, "block bigint, mean array<float>").toArrow()
+    weights = means.sort_by("block")["mean"].combine_chunks().flatten().to_numpy() * unit
+    return Network(network.shape, network.shares, weights) if len(weights) else network
+
+
 def _encoded(documents: DataFrame, lexicon: Lexicon, *keep: Column) -> DataFrame:
-    """A table of ``doc_id``, a distinct ``row`` number, the columns to ``keep`` and the fields of :func:`_encode`."""
-    fields = "symbols binary, n_tokens bigint, log_counts double, log_masses double, rare array<bigint>"
+    """A table of ``doc_id``, a distinct ``row``, a hashed ``lot``, what to ``keep`` and what :func:`_encode` gives."""
+    fields = "ids binary, n_tokens bigint, log_counts double, log_masses double, rare array<bigint>"
     encoding = per_text(partial(_encode, lexicon), fields, text_bytes()).alias("encoding")
     numbered = documents.select("doc_id", F.monotonically_increasing_id().alias("row"), *keep, encoding)
-    return settled(numbered.select("*", "encoding.*").drop("encoding"))
+    lot = F.xxhash64("doc_id", "encoding.ids").alias("lot")
+    return settled(numbered.select("*", "encoding.*", lot).drop("encoding"))
 
 
 def _scores(encoded: DataFrame, model: LanguageModel) -> DataFrame:
     """A word's probability is that of its symbol times its smoothed count over the symbol's mass."""
-    of_symbols = per_text(partial(_log_likelihoods, model.network), "double", F.col("symbols"), _SCORING_BYTES)
+    of_symbols = per_text(partial(_log_likelihoods, model.network), "double", F.col("ids"), _SCORING_BYTES)
     per_mass = (of_symbols - F.col("log_masses")).alias("per_mass")
     scored = settled(encoded.select("doc_id", "row", "n_tokens", "log_counts", per_mass))
 
@@ -195,21 +236,21 @@ def _build_lexicon(counts: DataFrame, shape: Shape, size: int) -> Lexicon:
     words, smoothed = listed["word"].to_numpy(), listed["count"].to_numpy() + SMOOTHING
 
     head = np.lexsort((-smoothed, words != _END_WORD))[: shape.words]
-    symbols = np.full(len(words) + 1, _NO_SYMBOL, _SYMBOL)
+    symbols = np.full(len(words) + 1, _NO_SYMBOL, np.int32)
     symbols[head] = np.arange(len(head))
 
     by_initials = counts.groupBy("initials").agg(F.sum(F.col("count") + SMOOTHING).alias("mass")).toArrow()
     tail = np.bincount(by_initials["initials"].to_numpy(), by_initials["mass"].to_numpy(), 256**_INITIAL_BYTES)
     tail = tail - np.bincount(listed["initials"].to_numpy()[head], smoothed[head], len(tail))
     passed = (np.cumsum(tail) - tail / 2) / (tail.sum() + 1)
-    tail_symbols = (shape.words + passed * shape.tail_classes).astype(_SYMBOL)
+    tail_symbols = (shape.words + passed * shape.spellings).astype(np.int32)
 
     masses = np.zeros(shape.symbols)
     masses[END] = masses[shape.words :] = SMOOTHING
     masses[: len(head)] = smoothed[head]
     masses += np.bincount(tail_symbols, tail, shape.symbols)
     log_counts = np.append(np.log10(smoothed), 0)
-    return Lexicon(words, symbols, log_counts, tail_symbols, masses, int(tokens.sum()), int(distinct.sum()))
+    return Lexicon(shape, words, symbols, log_counts, tail_symbols, masses, int(tokens.sum()), int(distinct.sum()))
 
 
 class _Tokens:
@@ -222,13 +263,14 @@ class _Tokens:
         self.ids = np.insert(split.ids, split.offsets[1:], len(self.words) - 1)
         self.offsets = split.offsets + np.arange(len(split.offsets))
 
-    def look_up(self, lexicon: Lexicon) -> tuple[np.ndarray, np.ndarray]:
-        """The place of each distinct word in the lexicon, and the symbol of each token."""
-        places = find(self.words, lexicon.words)
+    def look_up(self, lexicon: Lexicon) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Of each distinct word its place in the lexicon, its symbol, and the id by which the network reads it."""
+        places, shape = find(self.words, lexicon.words), lexicon.shape
         own = lexicon.symbols[places]
+        own[-1] = END
         symbols = np.where(own == _NO_SYMBOL, lexicon.tail_symbols[self.initials], own)
-        symbols[-1] = END
-        return places, symbols[self.ids]
+        hashed = shape.words + (symbols - shape.words) * shape.hashed + self.words % shape.hashed
+        return places, symbols, np.where(own == _NO_SYMBOL, hashed, own)
 
 
 def _tokenize(texts: pa.Array) -> Iterator[_Tokens]:
@@ -245,36 +287,35 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield from merged.rename_columns({"count_sum": "count"}).to_batches()
 
 
-def _learn(network: Network, learning_rate: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    trainer, read = Trainer(network, learning_rate), 0
+def _block_means(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sums the shards as they stream by, so that their number takes no memory."""
+    totals, shards = Counter(), Counter()
     for batch in batches:
-        stream = _as_stream(batch["symbols"])
-        trainer.learn(stream)
-        read += len(stream)
-    if read:
-        weights = trainer.network.weights.astype(np.float64)
-        places = np.arange(len(weights), dtype=np.int32)
-        yield pa.record_batch({"place": places, "sum": weights * read, "tokens": np.full(len(weights), read)})
+        for block, weights in zip(batch["block"].to_pylist(), batch["weights"].to_pylist()):
+            totals[block] += np.frombuffer(weights, _WEIGHT).astype(np.int64)
+            shards[block] += 1
+    for block, total in totals.items():
+        yield pa.record_batch({"block": [block], "mean": [(total / shards[block]).astype(np.float32)]})
 
 
 def _encode(lexicon: Lexicon, texts: pa.Array) -> pa.Array:
-    """Per text its symbols, the parts of its score that need no network, and the words beyond the lexicon."""
+    """Per text its ids, the parts of its score that need no network, and the words beyond the lexicon."""
     tokens = _Tokens(texts)
-    (places, stream), offsets = tokens.look_up(lexicon), tokens.offsets
+    (places, symbols, ids), offsets = tokens.look_up(lexicon), tokens.offsets
     unlisted = np.flatnonzero((places == len(lexicon.words))[tokens.ids])
     owners = np.searchsorted(offsets, unlisted, "right") - 1
     return struct(
-        symbols=cut(stream.tobytes(), offsets * _SYMBOL.itemsize).cast(pa.binary()),
+        ids=cut(ids.astype(_TOKEN_ID)[tokens.ids].tobytes(), offsets * _TOKEN_ID.itemsize).cast(pa.binary()),
         n_tokens=np.diff(offsets),
         log_counts=sums(lexicon.log_counts[places][tokens.ids], offsets),
-        log_masses=sums(np.log10(np.maximum(lexicon.masses, SMOOTHING))[stream], offsets),
+        log_masses=sums(np.log10(np.maximum(lexicon.masses, SMOOTHING))[symbols][tokens.ids], offsets),
         rare=lists(owners, tokens.words[tokens.ids[unlisted]], len(texts)),
     )
 
 
-def _log_likelihoods(network: Network, symbols: pa.Array) -> pa.Array:
-    return pa.array(network.log_likelihoods(_as_stream(symbols)) / log(10))
+def _log_likelihoods(network: Network, ids: pa.Array) -> pa.Array:
+    return pa.array(network.log_likelihoods(_as_stream(ids)) / log(10))
 
 
-def _as_stream(symbols: pa.Array) -> np.ndarray:
-    return np.frombuffer(flatten(symbols)[0], _SYMBOL)
+def _as_stream(ids: pa.Array) -> np.ndarray:
+    return np.frombuffer(flatten(ids)[0], _TOKEN_ID)

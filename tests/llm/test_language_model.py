@@ -5,13 +5,15 @@ from dataclasses import replace
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from marginbook.llm.jobs import language_model_scores
+from marginbook.llm.kernels import gru
 from marginbook.llm.kernels.gru import END, Network, Shape, Trainer
 from marginbook.llm.language_model import score_documents, train_and_score, train_language_model
 from tests.llm.helpers import fold, prose, with_clashes
 
-SMALL = Shape(hidden=6, word_classes=2, class_size=3, tail_classes=2, window=4)
+SMALL = Shape(hidden=6, embedding=4, words=6, spellings=2, hashed=3, classes=3, window=4)
 
 
 def random_network(shape=SMALL):
@@ -36,34 +38,85 @@ def unigram(training):
     return score
 
 
-def log_probabilities(network, window):
-    states = network._recur(window[:-1], network.zero_state(window.shape[1]))[0]
-    return network._predict(states, window[1:].ravel())[0].astype(float).reshape(-1, window.shape[1])
+def plain_distributions(network, ids):
+    """Before each of the ids, the probabilities of all symbols by the textbook formulas, one token at a time."""
+    shape, (reading, bias, recurrent, output) = network.shape, network.parts(network.weights.astype(float))
+    ranked = np.argsort(-network.shares, kind="stable")
+    shares = network.shares[ranked]
+    starts = (np.cumsum(shares**0.5) - shares**0.5) / sum(shares**0.5)
+    classes = np.unique(np.floor(starts * shape.classes), return_inverse=True)[1]
+    for last in [END, *ids[:-1]]:
+        if last == END:
+            state = np.zeros(shape.hidden)
+        read, mixed = np.split(reading @ network.embeddings[last] + bias[:, 0], 3), np.split(recurrent @ state, 3)
+        update, reset = (1 / (1 + np.exp(-read[gate] - mixed[gate])) for gate in (0, 1))
+        state = update * state + (1 - update) * np.tanh(read[2] + reset * mixed[2])
+        of_class, of_symbol = np.split(np.exp(output @ [*state, 1]), [classes.max() + 1])
+        of_class, of_symbol = of_class * np.bincount(classes, shares), of_symbol * shares
+        within = of_symbol / np.bincount(classes, of_symbol)[classes]
+        yield (of_class[classes] / of_class.sum() * within)[np.argsort(ranked)]
+
+
+def plain_log_likelihood(network, ids):
+    words, hashed = network.shape.words, network.shape.hashed
+    symbols = [own if own < words else words + (own - words) // hashed for own in ids]
+    return sum(math.log(chances[symbol]) for chances, symbol in zip(plain_distributions(network, ids), symbols))
 
 
 def test_the_gradient_is_the_slope_of_the_loss():
-    network, window = random_network(), np.random.default_rng(1).integers(0, SMALL.symbols, (6, 9))
-    gradient, _ = network.gradient(window, network.zero_state(9))
+    network, lanes = random_network(), np.random.default_rng(1).integers(0, SMALL.ids, (4, 5))
+    gradient, _ = network.gradient(np.insert(lanes.T, 0, END, axis=0), network.zero_state(4))
+    by_id = np.zeros_like(network.embeddings)
+    by_id[gradient.ids] = gradient.embeddings
 
     def loss(change):
-        return -log_probabilities(Network(SMALL, network.shares, network.weights + change), window).mean()
+        changed = Network(SMALL, network.shares, network.weights + change)
+        return -sum(plain_log_likelihood(changed, lane) for lane in lanes) / lanes.size
 
-    slopes = [(loss(step) - loss(-step)) / 0.02 for step in 0.01 * np.eye(len(gradient))]
-    assert gradient == pytest.approx(slopes, abs=1e-4)
+    slopes = [(loss(step) - loss(-step)) / 0.02 for step in 0.01 * np.eye(len(network.weights))]
+    assert np.append(gradient.dense, by_id) / lanes.size == pytest.approx(slopes, abs=1e-4)
 
 
 def test_the_next_symbols_probabilities_sum_to_one():
-    window = np.array([[END, 3, 7, symbol] for symbol in range(SMALL.symbols)]).T
-    assert np.exp(log_probabilities(random_network(), window)[-1]).sum() == pytest.approx(1, abs=1e-5)
+    ids = np.array([*range(SMALL.words), *range(SMALL.words, SMALL.ids, SMALL.hashed)])
+    states = np.tile(np.linspace(-1, 1, SMALL.hidden + 1, dtype=np.float32), (len(ids), 1))
+    assert np.exp(random_network()._predict(states, ids)[0]).sum() == pytest.approx(1, abs=1e-5)
 
 
-def test_the_state_is_carried_across_windows_but_not_across_documents():
+def test_the_state_is_carried_across_windows_but_not_across_documents(monkeypatch):
+    monkeypatch.setattr(gru, "_SCORED_AT_ONCE", 12)
     random = np.random.default_rng(2)
-    texts = [np.append(random.integers(1, SMALL.symbols, size), END) for size in (0, 30, 3, 11, 4, 0, 17)]
-    alone = [log_probabilities(random_network(), np.append(END, text)[:, None]).sum() for text in texts]
+    texts = [np.append(random.integers(1, SMALL.ids, size), END) for size in (0, 30, 3, 11, 4, 0, 17)]
+    alone = [plain_log_likelihood(random_network(), text) for text in texts]
     assert random_network().log_likelihoods(np.concatenate(texts)) == pytest.approx(alone, abs=1e-3)
 
 
+def test_a_score_is_what_the_formulas_give_word_by_word(documents):
+    training, texts = [prose(seed, 40, 3 + 2 * seed) for seed in range(30)], [prose(1, 60, 90), "Unseen wa", None]
+    model = train_language_model(documents(list(enumerate(training))), SMALL, [(1, 0.05)])
+    lexicon, counts = model.lexicon, Counter(token for text in training for token in tokens_of(text))
+    own_symbols = {word: symbol for word, symbol in zip(lexicon.words.tolist(), lexicon.symbols) if symbol >= 0}
+    scores = dict(score_documents(documents(list(enumerate(texts))), model).select("doc_id", "score").collect())
+    for number, text in enumerate(texts):
+        ids, within_symbols = [], 0
+        for token in tokens_of(text):
+            word = 0 if token == "end" else np.uint64(xxh3_64_intdigest(token)).view(np.int64).item()
+            symbol = own_symbols[word] if word in own_symbols else lexicon.tail_symbols[int.from_bytes(token[:2])]
+            ids.append(own_symbols.get(word, SMALL.words + (symbol - SMALL.words) * SMALL.hashed + word % SMALL.hashed))
+            within_symbols += math.log10((counts[token] + 0.5) / lexicon.masses[symbol])
+        expected = plain_log_likelihood(model.network, ids) / math.log(10) + within_symbols
+        assert scores[number] == pytest.approx(expected, abs=1e-3)
+
+
+def test_the_model_does_not_depend_on_the_partitioning(documents):
+    rows = documents([(seed, prose(seed, 30, 12)) for seed in range(60)] + [(None, "the same row")] * 40)
+    one, other = (
+        train_language_model(rows.repartition(count), SMALL, [(0.3, 0.05), (1, 0.01)], shard_tokens=500).network
+        for count in (1, 7)
+    )
+    assert np.array_equal(one.weights, other.weights) and one.parts(one.weights)[-1].any()
+
+
 def test_training_learns_a_dependency_over_several_steps():
     shape, patterns = replace(SMALL, window=8), np.array([[1, 3, 3, 3, 4, END], [2, 3, 3, 3, 5, END]])
     trainer = Trainer(Network(shape, np.full(shape.symbols, 1 / shape.symbols)), 0.05)
@@ -113,4 +166,4 @@ def test_the_model_beats_the_unigram_on_held_out_documents(spark, corpus, corpus
         assert (row.n_tokens, row.n_known, row.base_score) == expected(corpus_texts[row.doc_id])
         assert row.held_out == (fold(row.doc_id) == 1)
     held_out = [row for row in scored if row.held_out]
-    assert sum(row.score - row.base_score for row in held_out) / sum(row.n_tokens for row in held_out) > 0.1
+    assert sum(row.score - row.base_score for row in held_out) / sum(row.n_tokens for row in held_out) > 0.2
