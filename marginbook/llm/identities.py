@@ -16,7 +16,10 @@ IDENTITY_TERMS = (
     ("autistic", "blind", "deaf", "disabled", "elderly", "young"),
 )
 
-_SENTENCE = re.compile(r"[^.!?\n]+")
+PASSAGE_WORDS = 250
+
+# A sentence that never ends is taken a passage at a time.
+_SENTENCE = re.compile(rf"(?:(?:_|[^\w.!?\n])*+[^\W_]++){{1,{PASSAGE_WORDS}}}|[^.!?\n]+")
 _WORD = re.compile(r"[^\W_]+")
 
 

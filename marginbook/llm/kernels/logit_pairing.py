@@ -30,14 +30,22 @@ def fit_paired_logistic(
     pairing: float,
     sparsity: float,
     max_sweeps: int,
-) -> tuple[np.ndarray, float]:
-    """Weights and intercept that minimise log loss + ``pairing`` × Σ gap² / 2 + ``sparsity`` × Σ |weight|.
+    start: tuple[np.ndarray, float],
+) -> tuple[np.ndarray, float, float]:
+    """Minimise log loss + ``pairing`` × Σ gap² / 2 + ``sparsity`` × Σ weight, with no weight below 0.
 
+    Returns the weights, the intercept, and the share of that cost which they save against those to ``start`` from.
     One imagined example without features, a quarter positive, keeps the intercept finite whatever the labels are.
     """
     labels = np.append(labels, 0.25)
-    weights, intercept, logits = np.zeros(len(examples)), 0.0, np.zeros(len(labels))
+    weights, intercept, logits = start[0].copy(), start[1], np.full(len(labels), start[1])
     gaps = np.zeros(max((rows.max(initial=0) for rows, _ in pairs), default=0) + 1)
+    for feature in np.flatnonzero(weights):
+        logits[examples[feature][0]] += weights[feature] * examples[feature][1]
+        gaps[pairs[feature][0]] += weights[feature] * pairs[feature][1]
+
+    def cost() -> float:
+        return (np.logaddexp(0, logits) - labels * logits).sum() + pairing * gaps @ gaps / 2 + sparsity * weights.sum()
 
     def improve(feature: int) -> float:
         """One Newton step, which moves no logit by more than 1. Returns the largest move."""
@@ -45,17 +53,17 @@ def fit_paired_logistic(
         predicted = sigmoid(logits[rows])
         slope = values @ (predicted - labels[rows]) + pairing * differences @ gaps[pair_rows]
         curvature = values**2 @ (predicted * (1 - predicted)) + pairing * differences @ differences + _RIDGE
-        target = weights[feature] - (slope + _RIDGE * weights[feature]) / curvature
-        target = np.sign(target) * max(abs(target) - sparsity / curvature, 0)
-        move = np.clip((target - weights[feature]) * values.max(), -1, 1)
-        step = move / values.max()
+        target = max(weights[feature] - (slope + _RIDGE * weights[feature] + sparsity) / curvature, 0)
+        greatest = values.max(initial=_RIDGE)
+        move = np.clip((target - weights[feature]) * greatest, -1, 1)
+        step = move / greatest
         weights[feature] += step
         logits[rows] += step * values
         gaps[pair_rows] += step * differences
         return abs(move)
 
     # Most weights stay 0, so all of them are revisited only once the others have settled.
-    settled = True
+    settled, first_cost = True, cost()
     for _ in range(max_sweeps):
         predicted = sigmoid(logits)
         shift = np.clip((labels - predicted).sum() / (predicted @ (1 - predicted) + _RIDGE), -1, 1)
@@ -68,4 +76,4 @@ def fit_paired_logistic(
             break
     else:
         log.warning("the classifier has not converged after %d sweeps", max_sweeps)
-    return weights, float(intercept)
+    return weights, float(intercept), 1 - cost() / first_cost

@@ -4,14 +4,17 @@ Abuse is often aimed at a group, so a plain classifier learns that the group's n
 about it. Here each labelled sentence that names a group is paired with variants that name others, and any change of the
 score between them is penalised.
 
-The model is a logistic regression on words and their beginnings, which stand in for stems in any language. Spark counts
-the features, selects those that go with the label and builds the vectors; the weights are fitted on a bounded sample.
+The model is a logistic regression on the hashed words of a *passage* and on their beginnings, which stand in for stems
+in any language. A text has the score of its worst passage, in the fit as well: a toxic text counts by the passage that
+is worst so far, and a clean one by every passage that has ever been its worst (Andrews, Tsochantaridis and Hofmann,
+"Support vector machines for multiple-instance learning", 2002). Any feature can get a weight, and the sparsity penalty
+chooses. In each pass Spark computes the slope of the loss for all of them, and those that it favours join the fit.
 """
 
+import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +22,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marginbook.llm.corpus import labelled_sample, per_text, settled, valid_text
-from marginbook.llm.identities import IDENTITY_TERMS, swapped_sentences
+from marginbook.llm.corpus import bounded_sample, labelled_sample, per_text, settled, valid_text
+from marginbook.llm.identities import IDENTITY_TERMS, PASSAGE_WORDS, swapped_sentences
 from marginbook.llm.kernels.logit_pairing import SparseColumn, fit_paired_logistic, sigmoid
 from marginbook.llm.kernels.texts import (
+    CHUNK_BYTES,
     NON_ALPHANUMERIC,
     Words,
     chunks,
@@ -34,9 +38,10 @@ from marginbook.llm.kernels.texts import (
     ranges,
     split_words,
     struct,
+    sums,
 )
 
-PASSAGE_WORDS = 250
+log = logging.getLogger(__name__)
 
 # Weights are multiples of this, so that their sums are exact and no score depends on the texts before it.
 _WEIGHT_UNIT = 2.0**-16
@@ -46,7 +51,9 @@ _STEM_BYTES = (4, 5, 6, 7, 8)
 _NO_FEATURE = 0
 
 _VECTOR = "array<struct<feature: int, value: float>>"
-_PAIRS_AT_ONCE = 256
+
+# So many of the most promising features join in the first pass, and twice as many in each further one.
+_FIRST_ADMISSION = 256
 
 
 @dataclass(frozen=True)
@@ -56,18 +63,20 @@ class Training:
     Attributes:
         max_examples: The most labelled documents to learn from.
         max_pairs: The most distinct counterfactual pairs to learn from.
-        max_features: The most features that get a weight.
         pairing: The weight of the mean squared logit gap of the pairs against the mean log loss; 0 for a plain model.
-        sparsity: The cost of each unit of absolute weight, against the summed log loss.
-        max_sweeps: The most passes over the features. Reaching it is logged as a warning.
+        sparsity: The cost of each unit of weight, against the summed log loss.
+        tolerance: The fit ends with the first pass over the examples that saves less than this share of the cost.
+        max_passes: The most passes over the examples. Reaching it is logged as a warning.
+        max_sweeps: The most sweeps over the features within a pass. Reaching it is logged as a warning.
         identity_terms: Lines of lower-case words that can stand in for each other.
     """
 
     max_examples: int = 20_000
     max_pairs: int = 100_000
-    max_features: int = 1024
     pairing: float = 1.0
     sparsity: float = 0.02
+    tolerance: float = 0.05
+    max_passes: int = 12
     max_sweeps: int = 1000
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
 
@@ -81,44 +90,49 @@ class ToxicityModel:
     intercept: float
 
     def probabilities(self, texts: pa.Array) -> pa.Array:
-        """How likely each text is toxic. A long one is judged by its worst passage, so that abuse is not diluted."""
+        """How likely each text is toxic. It is judged by its worst passage, so that no length dilutes abuse."""
         words = split_words(texts, NON_ALPHANUMERIC)
-        by_word = np.append(self.weights, 0)[find(_features(words), self.features)].sum(axis=0)
-        so_far = np.append(0, np.cumsum(by_word[words.ids]))
+        return pa.array(sigmoid(self.worst_passages(words, _features(words))[1]))
+
+    def worst_passages(self, words: Words, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per text, the first word and the logit of its worst passage; of equally bad ones the middle one."""
+        so_far = np.append(0, np.cumsum(self.weights_of(features).sum(axis=0)[words.ids]))
         lengths = np.minimum(words.counts, PASSAGE_WORDS)
         passages = words.counts - lengths + 1
-        starts = ranges(words.offsets[:-1], passages)
+        starts, borders = ranges(words.offsets[:-1], passages), offsets_of(passages)
         evidence = so_far[starts + np.repeat(lengths, passages)] - so_far[starts]
-        worst = np.maximum.reduceat(evidence, offsets_of(passages)[:-1])
-        return pa.array(sigmoid(self.intercept + worst * _occurrence_values(lengths)))
+        worst = np.maximum.reduceat(evidence, borders[:-1])
+        tied = np.flatnonzero(evidence == np.repeat(worst, passages))
+        firsts = np.searchsorted(tied, borders)
+        return starts[tied[(firsts[:-1] + firsts[1:]) // 2]], self.intercept + worst * _occurrence_values(lengths)
+
+    def weights_of(self, features: np.ndarray) -> np.ndarray:
+        """The weight of each of any features."""
+        return np.append(self.weights, 0)[find(features, self.features)]
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
     """Learn from the ``text`` of documents for which ``labels`` gives ``toxic`` as 0 or 1, and from nothing else.
 
     Null ids and labels are passed over, and a repeated id counts once. Without toxic examples nothing is predicted
-    toxic.
+    toxic. A very long text is read whole, in some tens of times its size, but only its passages reach the fit.
     """
     sample = labelled_sample(documents, labels, "toxic", training.max_examples)
     examples = settled(sample.withColumn("text", valid_text()))
-    features = _select_features(examples, training.max_features)
-
-    vector = per_text(partial(_vectors, features), _VECTOR, F.col("text").cast("binary"))
-    rows = examples.select("doc_id", "label", vector.alias("vector")).toArrow().sort_by("doc_id")
-    differences = examples.select("text").mapInArrow(
-        partial(_counterfactual_differences, features, training.identity_terms), f"vector {_VECTOR}"
-    )
-    pairs = differences.distinct().orderBy(F.xxhash64("vector")).limit(training.max_pairs).toArrow()
-    weights, intercept = fit_paired_logistic(
-        _columns(rows, len(features)),
-        rows["label"].to_numpy(),
-        _columns(pairs, len(features)),
-        training.pairing * len(rows) / max(len(pairs), 1),
-        training.sparsity,
-        training.max_sweeps,
-    )
-    weights = np.round(weights / _WEIGHT_UNIT) * _WEIGHT_UNIT
-    return ToxicityModel(features[weights != 0], weights[weights != 0], intercept)
+    swaps = examples.select("text").mapInArrow(partial(_swaps, training.identity_terms), "one string, other string")
+    pairs = settled(bounded_sample(settled(swaps.distinct()), training.max_pairs, "one", "other"))
+    pairs = None if pairs.isEmpty() else pairs
+
+    models = [ToxicityModel(np.empty(0, np.int64), np.empty(0), _prior_logit(examples))]
+    for number in range(training.max_passes):
+        admitted = _promising_features(examples, models, training.sparsity, _FIRST_ADMISSION << number)
+        model, saved = _refit(examples, pairs, models, np.union1d(models[-1].features, admitted), training)
+        models.append(model)
+        if number and saved < training.tolerance:
+            break
+    else:
+        log.warning("the classifier has not converged after %d passes", training.max_passes)
+    return models[-1]
 
 
 def toxicity_score(model: ToxicityModel) -> Column:
@@ -127,23 +141,82 @@ def toxicity_score(model: ToxicityModel) -> Column:
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
-    """The rows, with all their columns, that score below the threshold. Each row is judged alone."""
+    """The rows, with all their columns, that score below the threshold. Each is judged alone, and none give none."""
     return documents.where(toxicity_score(model) < threshold)
 
 
-def _select_features(examples: DataFrame, count: int) -> np.ndarray:
-    """The best signs of toxicity by the G-test. Signs of innocence, which could offset abuse, are not used."""
-    documents, toxic = examples.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
-    tallies = examples.select("text", "label").mapInArrow(_tally_features, "feature long, seen long, toxic long")
-    totals = tallies.groupBy("feature").agg(F.sum("seen").alias("seen"), F.sum("toxic").alias("toxic"))
+def _prior_logit(examples: DataFrame) -> float:
+    toxic, clean = examples.agg(*[F.count_if(F.col("label") == label) for label in (1, 0)]).first()
+    return float(np.log((toxic + 0.25) / (clean + 0.75)))
 
-    def log_likelihood(hits: Column, trials: Column) -> Column:
-        return sum(F.when(part > 0, part * F.log(part / trials)).otherwise(0) for part in (hits, trials - hits))
 
-    seen, hits = F.col("seen"), F.col("toxic")
-    evidence = log_likelihood(hits, seen) + log_likelihood(toxic - hits, documents - seen)
-    best = totals.where(hits * documents > seen * toxic).orderBy(evidence.desc(), "feature").limit(count)
-    return np.sort(np.array([row.feature for row in best.collect()], np.int64))
+def _promising_features(examples: DataFrame, models: list[ToxicityModel], sparsity: float, count: int) -> np.ndarray:
+    """Of the features on which a weight would gain more than it costs, those that would gain most."""
+    tallies = examples.mapInArrow(partial(_tally_slopes, models), "feature long, pull long, curvature long")
+    totals = tallies.groupBy("feature").sum("pull", "curvature").toDF(*tallies.columns)
+    net_pull = F.col("pull") - sparsity / _WEIGHT_UNIT**2
+    gain = net_pull * net_pull / (F.col("curvature") + 1)
+    return totals.where(net_pull > 0).orderBy(gain.desc(), "feature").limit(count).toArrow()["feature"].to_numpy()
+
+
+def _refit(
+    examples: DataFrame, pairs: DataFrame | None, models: list[ToxicityModel], features: np.ndarray, training: Training
+) -> tuple[ToxicityModel, float]:
+    """The best model on these features for the passages found so far, and the share of the cost that it saves."""
+    vectors = examples.mapInArrow(partial(_vectors, models, features), f"id long, label int, vector {_VECTOR}")
+    rows = vectors.toArrow().sort_by("id")
+    gaps = rows.slice(0, 0)
+    if pairs is not None:
+        differences = pairs.mapInArrow(partial(_differences, features), f"vector {_VECTOR}")
+        gaps = differences.distinct().withColumn("id", F.xxhash64("vector")).toArrow().sort_by("id")
+    weights, intercept, saved = fit_paired_logistic(
+        _columns(rows, len(features)),
+        rows["label"].to_numpy(),
+        _columns(gaps, len(features)),
+        training.pairing * len(rows) / max(len(gaps), 1),
+        training.sparsity,
+        training.max_sweeps,
+        (models[-1].weights_of(features), models[-1].intercept),
+    )
+    weights = np.round(weights / _WEIGHT_UNIT) * _WEIGHT_UNIT
+    return ToxicityModel(features[weights != 0], weights[weights != 0], intercept), saved
+
+
+class _Passages:
+    """Stretches of the words of some texts. Until others are chosen, each text is one as a whole."""
+
+    def __init__(self, texts: pa.Array):
+        self.words = split_words(texts, NON_ALPHANUMERIC)
+        self.features = _features(self.words)
+        self.owners, self.lengths, self._ids = np.arange(len(texts)), self.words.counts, self.words.ids
+
+    def choose(self, labels: np.ndarray, models: list[ToxicityModel]) -> "_Passages":
+        """Take a toxic text's worst passage under the last model, and a clean one's under any that has weights."""
+        if worst := [model.worst_passages(self.words, self.features)[0] for model in models if len(model.weights)]:
+            starts = np.sort(np.where(labels == 1, worst[-1], worst), axis=0).T
+            self.owners, which = np.nonzero(np.diff(starts, prepend=-1))
+            self.lengths = np.minimum(self.words.counts, PASSAGE_WORDS)[self.owners]
+            self._ids = self.words.ids[ranges(starts[self.owners, which], self.lengths)]
+        return self
+
+    def logits(self, model: ToxicityModel) -> np.ndarray:
+        """The logit of each passage."""
+        evidence = sums(model.weights_of(self.features).sum(axis=0)[self._ids], offsets_of(self.lengths))
+        return model.intercept + evidence * _occurrence_values(self.lengths)
+
+    def spread(self, amounts: np.ndarray) -> np.ndarray:
+        """For each of the flattened ``features``, the sum of its passages' amounts over its occurrences."""
+        by_word = np.bincount(self._ids, np.repeat(amounts, self.lengths), self.features.shape[1])
+        return np.tile(by_word, len(self.features))
+
+    def occurrences(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each occurrence of one of the features as its cell in the matrix of passages by features, and its value."""
+        places = find(self.features, features)
+        tokens = np.flatnonzero((places < len(features)).any(axis=0)[self._ids])
+        found = places[:, self._ids[tokens]]
+        kinds, chosen = np.nonzero(found < len(features))
+        passages = np.searchsorted(offsets_of(self.lengths), tokens[chosen], "right") - 1
+        return passages * len(features) + found[kinds, chosen], _occurrence_values(self.lengths)[passages]
 
 
 def _features(words: Words) -> np.ndarray:
@@ -159,25 +232,24 @@ def _occurrence_values(lengths: np.ndarray) -> np.ndarray:
     return 50 / (lengths + 20)
 
 
-def _tally_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in (batch[chunk] for batch in batches for chunk in chunks(batch["text"])):
-        words, labels = split_words(rows["text"], NON_ALPHANUMERIC), rows["label"].to_numpy()
-        for of_word in _features(words):
-            features, numbers = np.unique(of_word, return_inverse=True)
-            present = np.sort(numbers[words.ids] * len(rows) + words.owners())
-            found, owners = np.divmod(present[np.diff(present, prepend=-1) > 0], len(rows))
-            toxic = np.bincount(found, labels[owners]).astype(np.int64)
-            tallies = pa.record_batch({"feature": features, "seen": np.bincount(found), "toxic": toxic})
-            yield tallies.filter(features != _NO_FEATURE)
+def _in_chunks(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    return (batch[chunk] for batch in batches for chunk in chunks(batch[column]))
 
 
-def _occurrences(features: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Each occurrence of a feature as its cell in the matrix of texts by features, and its value."""
-    words = split_words(texts, NON_ALPHANUMERIC)
-    places = find(_features(words), features)[:, words.ids]
-    kinds, tokens = np.nonzero(places < len(features))
-    owners = words.owners()[tokens]
-    return owners * len(features) + places[kinds, tokens], _occurrence_values(words.counts)[owners]
+def _tally_slopes(models: list[ToxicityModel], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How strongly the loss pulls each feature's weight up, and its curvature, as integers whose sums are exact."""
+    for rows in _in_chunks(batches, "text"):
+        labels = rows["label"].to_numpy()
+        passages = _Passages(rows["text"]).choose(labels, models)
+        errors = labels[passages.owners] - sigmoid(passages.logits(models[-1]))
+        values = _occurrence_values(passages.lengths)
+        features, numbers = np.unique(passages.features.ravel(), return_inverse=True)
+        pull, curvature = (
+            np.bincount(numbers, passages.spread(np.round(amounts / _WEIGHT_UNIT**2))).astype(np.int64)
+            for amounts in (errors * values, (errors * values) ** 2)
+        )
+        tallies = pa.record_batch({"feature": features, "pull": pull, "curvature": curvature})
+        yield tallies.filter((features != _NO_FEATURE) & ((pull != 0) | (curvature != 0)))
 
 
 def _sum_cells(cells: np.ndarray, values: np.ndarray, rows: int, width: int) -> pa.Array:
@@ -188,17 +260,32 @@ def _sum_cells(cells: np.ndarray, values: np.ndarray, rows: int, width: int) ->
     return lists(owners, struct(feature=features.astype(np.int32), value=totals[filled].astype(np.float32)), rows)
 
 
-def _vectors(features: np.ndarray, texts: pa.Array) -> pa.Array:
-    return _sum_cells(*_occurrences(features, texts), len(texts), len(features))
-
-
-def _counterfactual_differences(
-    features: np.ndarray, terms: Sequence[Sequence[str]], batches: Iterator[pa.RecordBatch]
+def _vectors(
+    models: list[ToxicityModel], features: np.ndarray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    pairs = (pair for batch in batches for text in batch["text"] for pair in swapped_sentences(text.as_py(), terms))
-    for some in batched(pairs, _PAIRS_AT_ONCE):
-        (cells, values), (swapped, others) = (_occurrences(features, pa.array(side)) for side in zip(*some))
-        vectors = _sum_cells(np.append(cells, swapped), np.append(values, -others), len(some), len(features))
+    for rows in _in_chunks(batches, "text"):
+        passages = _Passages(rows["text"]).choose(rows["label"].to_numpy(), models)
+        vectors = _sum_cells(*passages.occurrences(features), len(passages.owners), len(features))
+        owners = rows.select(["doc_id", "label"]).take(passages.owners)
+        yield pa.record_batch({"id": owners["doc_id"].cast(pa.int64()), "label": owners["label"], "vector": vectors})
+
+
+def _swaps(terms: Sequence[Sequence[str]], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The counterfactual pairs, in batches that are bounded by their length."""
+    columns, waiting, size = pa.schema({"one": pa.string(), "other": pa.string()}), [], 0
+    for text in (text for batch in batches for text in batch["text"]):
+        for one, other in swapped_sentences(text.as_py(), terms):
+            waiting.append({"one": one, "other": other})
+            if (size := size + len(one)) > CHUNK_BYTES:
+                yield pa.RecordBatch.from_pylist(waiting, columns)
+                waiting, size = [], 0
+    yield pa.RecordBatch.from_pylist(waiting, columns)
+
+
+def _differences(features: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for pairs in _in_chunks(batches, "one"):
+        (cells, values), (swapped, others) = (_Passages(side).occurrences(features) for side in pairs.columns)
+        vectors = _sum_cells(np.append(cells, swapped), np.append(values, -others), len(pairs), len(features))
         yield pa.record_batch({"vector": vectors})
 
 

@@ -1,9 +1,11 @@
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from marginbook.llm.corpus import in_fold
 from marginbook.llm.identities import swapped_sentences
@@ -20,12 +22,13 @@ def labels(spark):
 
 @pytest.fixture(scope="module")
 def biased(documents, labels):
-    """Made-up comments in which one group is named almost only beside an insult."""
+    """Made-up comments in which one group is named only in toxic ones, some of which have an insult of their own."""
     chance, rows, marks = random.Random(0), [], []
     for number in range(600):
         toxic = number % 4 == 0
         group = "muslim" if toxic and chance.random() < 0.9 else chance.choice(["christian", "buddhist", "new"])
         remark = chance.choice(["an idiot", "a moron", "trash", "scum"] if toxic else ["kind", "a cook", "in", "tall"])
+        remark = f"{number:03d}x" if number % 24 == 0 else remark
         rows.append((number, f"{prose(number, 8, 40)}. My {group} neighbour is {remark}."))
         marks.append((number, int(toxic)))
     return documents(rows), labels(marks)
@@ -54,6 +57,45 @@ def test_pairing_removes_false_alarms_on_neutral_mentions_and_keeps_the_true_one
     assert named < 0.2 and abs(named - other) < 0.02 and insult > 0.8
 
 
+def plain_passages(model, text):
+    """For every passage of a text, what each of the model's features counts in it."""
+    words = [word.encode() for word in re.findall("[a-z0-9]+", text.lower())]
+    rows = np.zeros((len(words), len(model.features)))
+    for row, word in zip(rows, words):
+        hashes = [xxh3_64_intdigest(word), *(int.from_bytes(word[:size]) for size in range(4, min(len(word), 8) + 1))]
+        row += np.isin(model.features, np.array(hashes, np.uint64).view(np.int64))
+    length = min(len(words), 250)
+    return np.array([rows[at : at + length].sum(axis=0) for at in range(len(words) - length + 1)]) * 50 / (length + 20)
+
+
+def test_long_texts_are_fitted_and_scored_by_their_worst_passage(documents, labels):
+    # Made-up texts that all have the insult equally often: the toxic ones in a burst, the others far apart.
+    def text(seed):
+        gap = 2 if seed % 2 else 260
+        return f"{prose(seed, 1600 - 6 * gap, 40)} " + " ".join(f"scum {prose(0, gap, 1)}" for _ in range(6))
+
+    texts = [*map(text, range(40)), "scum", "kind"]
+    marks = np.array([*(seed % 2 for seed in range(40)), 1, 0])
+    training = Training(sparsity=0.1, tolerance=0.001)
+    model = fit_toxicity(documents(list(enumerate(texts))), labels(list(enumerate(marks.tolist()))), training)
+    worst = np.array([max(plain_passages(model, text), key=model.weights.dot) for text in texts])
+    predicted = 1 / (1 + np.exp(-model.intercept - worst @ model.weights))
+    assert scores(model, *texts) == pytest.approx(predicted) and np.array_equal(predicted > 0.5, marks)
+    assert (marks - predicted) @ worst == pytest.approx(training.sparsity, abs=0.05)
+
+
+def test_the_number_of_features_is_not_limited(documents, labels):
+    rows = [(number, f"{number:04d}" if number % 2 else "fine") for number in range(3000)]
+    model = fit_toxicity(documents(rows), labels([(number, number % 2) for number in range(3000)]))
+    assert [score > 0.5 for score in scores(model, *dict(rows).values())] == [False, True] * 1500
+    assert len(model.features) >= 1500
+
+
+def test_a_sentence_that_never_ends_is_paired_passage_by_passage():
+    pairs = list(swapped_sentences(f"man {prose(0, 100_000)} man", [("man", "woman")]))
+    assert len(pairs) == 2 and all(len(sentence.split()) <= 250 for sentence, _ in pairs)
+
+
 def test_odd_rows_are_scored_and_clean_ones_stay_whole(documents, model):
     rows = [(1, None), (2, ""), (None, "a kind cook"), (3, "?!"), (3, "?!"), (4, prose(0, 500_000, 40))]
     given = with_clashes(documents([*rows, (5, "idiot, scum"), (6, "a " * 50_000 + "scum " * 25)]), "score")
@@ -61,6 +103,7 @@ def test_odd_rows_are_scored_and_clean_ones_stay_whole(documents, model):
     left = drop_toxic(given, model)
     assert left.columns == given.columns
     assert [tuple(row) for row in left.select("doc_id", "text").collect()] == rows
+    assert drop_toxic(documents([]), model).collect() == []
 
 
 @pytest.mark.parametrize("marks", [[], [(1, 0), (1, 0), (2, None), (None, 1), (3, 0), (9, 1)]])
