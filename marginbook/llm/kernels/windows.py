@@ -3,12 +3,16 @@
 A window's *anchor* is its substring of a fixed shorter length that has the lowest hash (a minimizer). It depends on the
 window alone, so equal windows have the same anchor at the same offset. The consecutive windows of a text that share an
 anchor form a *piece*, and only the suffixes that start at anchors have to be sorted.
+
+In periodic text, such as a run of one character, there can be a piece for every byte. But these *echo* earlier pieces
+of the same text, which one comparison of two stretches proves for all of them, and only the first need to be sorted.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 
+from marginbook.llm.kernels.spans import merge_spans
 from marginbook.llm.kernels.suffix_sort import sort_suffixes
 from marginbook.llm.kernels.texts import ranges, scramble
 
@@ -26,6 +30,7 @@ class Pieces:
         starts: Its first byte.
         pivots: The first byte of its anchor.
         ends: The byte after its last.
+        echoed: The owners, starts and ends of the disjoint spans that the left-out echoes and their sources cover.
     """
 
     owners: np.ndarray
@@ -33,10 +38,11 @@ class Pieces:
     starts: np.ndarray
     pivots: np.ndarray
     ends: np.ndarray
+    echoed: tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def find_pieces(data: bytes, offsets: np.ndarray, length: int) -> Pieces:
-    """Put each window of ``length`` bytes into exactly one piece. No text is shorter than a window."""
+    """Put each window of ``length`` bytes into exactly one piece or echo. No text is shorter than a window."""
     # Longer anchors are shared by chance less often, but make for more pieces.
     width = max(1, length // 5)
     hashes = _rolling_hashes(np.frombuffer(data, np.uint8), width)
@@ -56,7 +62,13 @@ def find_pieces(data: bytes, offsets: np.ndarray, length: int) -> Pieces:
     owners = np.searchsorted(offsets, starts, "right") - 1
     pivots = (lowest[starts] & _POSITION_BITS).astype(np.int64)
     ends = np.minimum(edges[1:], stops[owners]) + length - 1
-    return Pieces(owners, scramble(hashes[pivots]).view(np.int64), starts, pivots, ends)
+
+    contents = (owners << 32 | ends - starts).astype(np.uint64)
+    for offset in range(0, int((ends - starts).max()), width):
+        contents = contents * np.uint64(_ODD_MULTIPLIER) ^ hashes[np.minimum(starts + offset, ends - width)]
+    own, echoed = _without_echoes(data, owners, starts, ends, contents)
+    anchors = scramble(hashes[pivots[own]]).view(np.int64)
+    return Pieces(owners[own], anchors, starts[own], pivots[own], ends[own], echoed)
 
 
 def repeated_stretches(
@@ -86,6 +98,28 @@ def repeated_stretches(
     return starts, ends
 
 
+def _without_echoes(
+    data: bytes, owners: np.ndarray, starts: np.ndarray, ends: np.ndarray, contents: np.ndarray
+) -> tuple[np.ndarray, tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Which pieces are no echoes, and the spans of the others with their sources. ``contents`` are hashes.
+
+    Consecutive pieces whose hashes last occurred equally far back form a run, which is then compared on the bytes.
+    """
+    order, shifts = np.argsort(contents, kind="stable"), np.zeros(len(starts), np.int64)
+    earlier, later = order[:-1], order[1:]
+    alike = (contents[earlier] == contents[later]) & (owners[earlier] == owners[later])
+    shifts[later[alike]] = starts[later[alike]] - starts[earlier[alike]]
+
+    borders = np.flatnonzero(np.diff(shifts, prepend=0, append=0))
+    own, spans = np.ones(len(starts), bool), []
+    for first, after in zip(borders, borders[1:]):
+        start, end, shift = starts[first], ends[after - 1], shifts[first]
+        if shift and data[start:end] == data[start - shift : end - shift]:
+            own[first:after] = False
+            spans += [(owners[first], start, end), (owners[first], start - shift, end - shift)]
+    return own, merge_spans(*np.array(spans, np.int64).reshape(-1, 3).T)
+
+
 def _rolling_hashes(text: np.ndarray, width: int) -> np.ndarray:
     """A hash of the ``width`` bytes at each position, built by doubling the width."""
     hashes, covered = text.astype(np.uint64), 1

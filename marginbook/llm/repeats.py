@@ -7,6 +7,8 @@
 3. An anchor with too many pieces for one block is dealt over several. Each block passes on one copy of each such piece,
    cut into narrower pieces under longer anchors, and these are sorted in another pass. Anchors end up as long as the
    windows, and each pass divides the number of copies, so a few passes settle any crowd exactly.
+
+Only the texts that may have a shared anchor, and later those that may have a span, are shuffled to meet them.
 """
 
 from collections.abc import Iterator
@@ -19,12 +21,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginbook.llm.arrays import bind, unite_spans, without_spans
-from marginbook.llm.corpus import KEY_TYPE, per_text, row_key, settled, text_bytes, unused_name, with_fields
+from marginbook.llm.corpus import (
+    KEY_TYPE,
+    per_text,
+    row_key,
+    settled,
+    split_by_keys,
+    text_bytes,
+    unused_name,
+    with_fields,
+)
 from marginbook.llm.kernels.texts import chunks, find, flatten, lists, struct
 from marginbook.llm.kernels.windows import find_pieces, repeated_stretches
 from marginbook.operators.joins import salted_join
 
 _KEY = f"key {KEY_TYPE}"
+_SURVEY = "anchors array<struct<anchor: bigint, count: bigint>>, echoed array<struct<start: bigint, end: bigint>>"
 
 # Finding anchors takes 8-byte numbers per byte of text, which at this size stay in the processor's cache.
 _SCAN_BYTES = 2**16
@@ -39,38 +51,39 @@ def remove_repeats(documents: DataFrame, length: int = 200, block_pieces: int =
 
     Adds ``removed``, the maximal removed spans in bytes with exclusive ends, and ``kept``, the remaining bytes, which
     can end within a character. Columns of these names are replaced, and all others stay. A null text is empty. Each row
-    is a document whatever its id, so repeated rows remove each other. No rows give no rows.
+    is a document whatever its id, so repeated rows remove each other. No rows give no rows. A very long text takes
+    nearly linear time, also if it is periodic, and up to a hundred times its size in memory.
     """
     if length < 1 or block_pieces < 4:
         raise ValueError("length must be at least 1 and block_pieces at least 4")
     texts = documents.select(row_key().alias("key"), text_bytes().alias("text")).where(F.length("text") >= length)
     key, spans = unused_name(documents, "_key"), unused_name(documents, "_spans")
-    found = (
+    found = settled(
         _repeated_spans(texts, length, block_pieces)
         .groupBy(F.col("key").alias(key))
-        .agg(F.collect_list(F.struct("start", "end")).alias(spans))
+        .agg(unite_spans(F.collect_list(F.struct("start", "end"))).alias(spans))
     )
-    marked = documents.withColumn(key, row_key()).join(found.hint("shuffle_hash"), key, "left")
-    return with_fields(marked, bind(_cut_out, unite_spans(F.coalesce(spans, F.array())))).drop(key, spans)
+    touched, untouched = split_by_keys(documents.withColumn(key, row_key()), key, found)
+    marked = touched.join(found, key, "left").unionByName(untouched.withColumn(spans, F.lit(None)))
+    return with_fields(marked, bind(_cut_out, F.coalesce(spans, F.array()))).drop(key, spans)
 
 
 def _repeated_spans(texts: DataFrame, length: int, block_pieces: int) -> DataFrame:
     """``(key, start, end)`` of spans, which may overlap, that together cover the repeated windows."""
-    listed = per_text(
-        partial(_count_anchors, length), "array<struct<anchor: bigint, count: bigint>>", F.col("text"), _SCAN_BYTES
-    )
-    anchors = settled(texts.select("key", listed.alias("anchors")).select("key", F.inline("anchors")))
+    survey = per_text(partial(_survey, length), _SURVEY, F.col("text"), _SCAN_BYTES)
+    surveyed = settled(texts.select("key", survey.alias("survey")).select("key", "survey.*"))
+    anchors = surveyed.select("key", F.inline("anchors"))
     shared = _shared_anchors(anchors)
     by_text = _with_counts(anchors, shared).groupBy("key")
-    wanted = by_text.agg(F.collect_set(F.struct("anchor", "count")).alias("wanted"))
+    wanted = settled(by_text.agg(F.collect_set(F.struct("anchor", "count")).alias("wanted")))
     # The pieces of repeated rows would all get the same salt, and two of them prove as much as any number.
     copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    at_most_twice = texts.withColumn("copy", copy).where(F.col("copy") <= 2)
-    pieces = at_most_twice.join(wanted.hint("shuffle_hash"), "key").mapInArrow(
+    at_most_twice = split_by_keys(texts, "key", wanted)[0].withColumn("copy", copy).where(F.col("copy") <= 2)
+    pieces = at_most_twice.join(wanted, "key").mapInArrow(
         partial(_cut_pieces, length), f"{_KEY}, start bigint, lead bigint, piece binary, anchor bigint, count bigint"
     )
 
-    passes, band = [], length // 12
+    passes, band = [surveyed.select("key", F.inline("echoed"))], length // 12
     while True:
         outcome = settled(_sort_in_blocks(pieces, shared, length, block_pieces))
         passes.append(outcome.where(F.col("piece").isNull()).select("key", "start", "end"))
@@ -124,12 +137,17 @@ def _narrow(pieces: DataFrame, length: int, band: int) -> DataFrame:
     )
 
 
-def _count_anchors(length: int, texts: pa.Array) -> pa.Array:
-    pieces = find_pieces(*flatten(texts), length)
+def _survey(length: int, texts: pa.Array) -> pa.Array:
+    """Per text its anchors with their counts, and the spans that echo within it."""
+    data, offsets = flatten(texts)
+    pieces = find_pieces(data, offsets, length)
     order = np.lexsort((pieces.anchors, pieces.owners))
     owners, anchors = pieces.owners[order], pieces.anchors[order]
     first = np.flatnonzero(np.append(True, (owners[1:] != owners[:-1]) | (anchors[1:] != anchors[:-1])))
-    return lists(owners[first], struct(anchor=anchors[first], count=np.diff(first, append=len(order))), len(texts))
+    counted = struct(anchor=anchors[first], count=np.diff(first, append=len(order)))
+    echoing, starts, ends = pieces.echoed
+    spans = struct(start=starts - offsets[echoing], end=ends - offsets[echoing])
+    return struct(anchors=lists(owners[first], counted, len(texts)), echoed=lists(echoing, spans, len(texts)))
 
 
 def _cut_pieces(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,6 +7,7 @@ import pytest
 
 from marginbook.llm.jobs import repeated_passages
 from marginbook.llm.kernels import suffix_sort
+from marginbook.llm.kernels.windows import find_pieces
 from marginbook.llm.repeats import remove_repeats
 from tests.llm.helpers import HASH_TWINS, prose, sha256, unordered, with_clashes
 
@@ -78,6 +79,23 @@ def test_crowded_anchors_are_split_without_losing_a_repeat(documents, as_if_larg
     assert_like_brute_force(documents, [*rows, *[(None, prose(1, 20))] * 100], 50, block_pieces=64)
 
 
+@pytest.mark.parametrize("period", ["-", "ab", "-" * 70 + "\n", prose(0, 30)])
+def test_a_periodic_text_leaves_only_a_few_pieces_to_sort(period):
+    data = (period * (10**6 // len(period))).encode()
+    pieces = find_pieces(data, np.array([0, len(data)]), 200)
+    assert len(pieces.starts) < 100 and len(pieces.echoed[0]) == 1
+
+
+@pytest.mark.parametrize("length", [7, 200])
+def test_broken_periods_and_runs_at_the_threshold(documents, length):
+    chance, rows = random.Random(length), [(100, "=" * length), (101, "+" * (length + 1)), (102, "~" * length + "!")]
+    for number in range(40):
+        periods = ["".join(chance.choices("-.é\n", [9, 2, 1, 1], k=chance.randint(1, length))) for _ in range(3)]
+        runs = [(period * 4 * length)[: chance.randrange(4 * length)] for period in periods]
+        rows.append((number, prose(number, chance.randrange(3)).join(runs)))
+    assert_like_brute_force(documents, [*rows, (103, "?" + "~" * 9 * length)], length)
+
+
 def test_odd_rows(documents):
     text = prose(5, 80)
     rows = [(1, None), (2, ""), (3, text), (3, text), (None, prose(6, 80)), (None, prose(7, 40) * 2), (4, "ab" * 3000)]
