@@ -6,8 +6,10 @@ pair is first judged by the bit counts of its packed signatures, and only a plau
 A bucket can hold a large share of the corpus, so its pairs are never listed. Its members are first compared with one of
 them, the *hub*, which connects nearly all groups. What is left to try are pairs from different components of a bucket.
 They are covered by *tiles* of bounded size, in which a task skips the pairs that it has already connected. So no link
-that would join two components is lost, and a large group costs about as much as it has members. Texts that crowd
-a bucket only because they share a template are ruled out beforehand, by counting the shingles that no other has.
+that would join two components is lost, and a large group costs about as much as it has members.
+
+Form letters crowd a bucket without being linked, and would need quadratically many tiles. The members of such buckets
+are dealt anew by their rarest shingles, one of which any two linked sets share.
 """
 
 from collections.abc import Iterator
@@ -18,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marginbook.llm.corpus import per_text, row_key, settled, text_bytes, unused_name
+from marginbook.llm.corpus import per_text, row_key, settled, split_by_keys, text_bytes, unused_name
 from marginbook.llm.kernels.minhash import MinHash
 from marginbook.llm.kernels.texts import flatten
 from marginbook.operators.components import connected_components
@@ -46,7 +48,7 @@ def group_near_duplicates(
 
     A null text or one without words is linked with nothing. Repeated rows all get the same result. A row without an id
     links like any other, and is kept only if its whole component has none. Other columns are ignored, and no rows give
-    no rows.
+    no rows. A very long text takes linear time, and some tens of times its size in memory.
     """
     component = F.when(~F.col("leader.nameless"), F.col("leader.key.id"))
     return _with_leaders(documents, minhash, tile_shingles).select(
@@ -57,11 +59,16 @@ def group_near_duplicates(
 def drop_near_duplicates(
     documents: DataFrame, minhash: MinHash = MinHash(), tile_shingles: int = TILE_SHINGLES
 ) -> DataFrame:
-    """Exactly one row, with the lowest id and all its columns, of each group of :func:`group_near_duplicates`."""
-    key = unused_name(documents, "_key")
-    followers = _with_leaders(documents, minhash, tile_shingles).where(F.col("key") != F.col("leader.key"))
-    distinct = documents.withColumn(key, row_key()).dropDuplicates([key])
-    return distinct.join(followers.select(F.col("key").alias(key)).distinct(), key, "left_anti").drop(key)
+    """Exactly one row, with the lowest id and all its columns, of each group of :func:`group_near_duplicates`.
+
+    Of repeated rows one stays, and no rows give no rows. Only the rows that may have to go are shuffled.
+    """
+    key, goes = unused_name(documents, "_key"), F.col("key") != F.col("leader.key")
+    by_key = _with_leaders(documents, minhash, tile_shingles).groupBy(F.col("key").alias(key), goes.alias("goes"))
+    doubtful = settled(by_key.count().where(F.col("goes") | (F.col("count") > 1)))
+    suspects, others = split_by_keys(documents.withColumn(key, row_key()), key, doubtful)
+    staying = suspects.dropDuplicates([key]).join(doubtful.where("goes").select(key), key, "left_anti")
+    return others.unionByName(staying).drop(key)
 
 
 def _with_leaders(documents: DataFrame, minhash: MinHash, tile_shingles: int) -> DataFrame:
@@ -119,7 +126,7 @@ def _components(nodes: DataFrame, texts: DataFrame, minhash: MinHash, tile_shing
     layouts = _layouts(placed)
     crowded = layouts.where(F.col("outer_blocks") > _MANY_BLOCKS)
     if not crowded.isEmpty():
-        placed = _without_loners(placed, crowded, contents, minhash)
+        placed = _dealt_by_rare_shingles(placed, crowded, contents, minhash)
         layouts = _layouts(placed)
     bridges = links(_remaining_tiles(placed, layouts))
     if bridges.isEmpty():
@@ -156,29 +163,32 @@ def _layouts(placed: DataFrame) -> DataFrame:
     )
 
 
-def _without_loners(placed: DataFrame, crowded: DataFrame, contents: DataFrame, minhash: MinHash) -> DataFrame:
-    """Take out of the crowded buckets the members that cannot have a link there.
+def _dealt_by_rare_shingles(placed: DataFrame, crowded: DataFrame, contents: DataFrame, minhash: MinHash) -> DataFrame:
+    """Replace the crowded buckets by one per shingle, with the members for which it can be the rarest shared one.
 
-    A member's *own* shingles are those that no other member of these buckets has. They are in none of its
-    intersections, and each of its unions has at least as many more as the bucket's member with the fewest.
+    The ``rarer`` shingles of both sets then lie outside their intersection and add to their union, so there can be only
+    few of them (Xiao and others, "Efficient similarity joins for near duplicate detection", 2008).
     """
-    marked = salted_join(placed, crowded.select("bucket", F.lit(True).alias("is_crowded")), ["bucket"])
-    suspects = contents.join(marked.where("is_crowded").select("node").distinct(), "node")
-    shingles = suspects.select("node", per_text(minhash.shingle_hashes, "array<bigint>", F.col("text")).alias("hashes"))
-    owned = (
-        shingles.select("node", F.explode("hashes").alias("shingle"))
-        .groupBy("shingle")
-        .agg(F.min("node").alias("node"), F.max("node").alias("last"))
-        .where(F.col("node") == F.col("last"))
-        .groupBy("node")
-        .agg(F.count("*").alias("own"))
+    marked = settled(salted_join(placed, crowded.select("bucket", F.lit(True).alias("is_crowded")), ["bucket"]))
+    suspects = settled(marked.where("is_crowded").drop("bucket", "band", "is_crowded").distinct())
+    hashes = per_text(minhash.shingle_hashes, "array<bigint>", F.col("text"))
+    listed = settled(contents.join(suspects, "node", "left_semi").select("node", F.array_distinct(hashes).alias("own")))
+    shingles = listed.select("node", F.explode("own").alias("bucket"))
+    counts = settled(shingles.groupBy("bucket").count().where(F.col("count") > 1))
+
+    size, rarer = F.col("n_shingles"), F.col("rarer")
+    by_node = salted_join(shingles, counts, ["bucket"], census=counts).groupBy("node")
+    prefixes = settled(
+        by_node.agg(F.sort_array(F.collect_list(F.struct("count", "bucket"))).alias("by_rarity"))
+        .join(suspects, "node")
+        .select(*suspects.columns, F.posexplode("by_rarity").alias("rarer", "shingle"))
+        .where((F.col("shingle.count") > 1) & (100 * (size - rarer) >= minhash.percent * size))
+        .select(*suspects.columns, "rarer", "shingle.bucket", F.lit(0).alias("band"))
     )
-    counted = settled(marked.join(owned, "node", "left").fillna(0, ["own"]))
-    fewest = counted.where("is_crowded").groupBy("bucket").agg(F.min("own").alias("fewest"))
-    size = F.col("n_shingles")
-    may_link = 100 * (size - F.col("own")) >= minhash.percent * (size + F.col("fewest"))
-    judged = salted_join(counted, fewest, ["bucket"])
-    return settled(judged.where(F.col("fewest").isNull() | may_link).select(*placed.columns))
+    fewest = prefixes.groupBy("bucket").agg(F.min(rarer).alias("fewest"))
+    may_link = 100 * (size - rarer) >= minhash.percent * (size + F.col("fewest"))
+    dealt = salted_join(prefixes, fewest, ["bucket"]).where(may_link).select(placed.columns)
+    return settled(dealt.union(marked.where(F.col("is_crowded").isNull()).select(placed.columns)))
 
 
 def _remaining_tiles(placed: DataFrame, layouts: DataFrame) -> DataFrame:

@@ -74,6 +74,18 @@ def test_texts_that_only_share_a_template_are_not_paired(documents, monkeypatch)
     assert tiled[0].count() < 20 * len(rows)
 
 
+def test_form_letters_that_differ_in_common_words_are_paired_by_those(documents, monkeypatch):
+    chance, texts = random.Random(0), []
+    for _ in range(600):
+        texts.append(" ".join(f"{prose(slot, 40)} choice{chance.randrange(200)}" for slot in range(5)) + " yours truly")
+    rows = list(enumerate(texts + [f"{text} again" for text in texts[:20]]))
+    tiled, tile = [], near_duplicates._remaining_tiles
+    monkeypatch.setattr(near_duplicates, "_remaining_tiles", lambda *given: tiled.append(tile(*given)) or tiled[0])
+    result = group_near_duplicates(documents(rows), MinHash(percent=85), tile_shingles=3000)
+    assert unordered(result.collect()) == unordered(brute_force(rows, 85))
+    assert tiled[0].count() < 60 * len(rows)
+
+
 @pytest.fixture(scope="module")
 def odd_rows():
     text, long = prose(1, 104, 10**9), prose(2, 150_000)
