@@ -1,13 +1,15 @@
 """Finding and removing benchmark passages with one FM-index per shard of the corpus.
 
 A task indexes the words of a few megabytes of documents, searches all phrases of the benchmark backwards in that index,
-locates their occurrences and merges them into spans. The corpus is never shuffled. The benchmark is broadcast in blocks
-of a bounded size, and each further block costs one more pass.
+locates their occurrences and merges them into spans. The corpus is never shuffled. The benchmark is broadcast as word
+numbers in blocks, which stream past the same index, and only beyond a bounded size does it need a further pass. A
+phrase is not searched if two of its neighbouring words are neighbours nowhere in the shard, as in nearly all.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +34,9 @@ _HITS = """
 _BOUNDARY = 1
 _BYTES_PER_ITEM = 64
 
+# The table of a shard's pairs of neighbouring words has at least so many slots per pair.
+_SLOTS_PER_PAIR = 4
+
 
 @dataclass(frozen=True)
 class Matching:
@@ -41,25 +46,46 @@ class Matching:
         window: The number of consecutive words of an item that make a phrase. A shorter item is one phrase.
         percent: A document is contaminated if at least this share of its words, and at least one, is hit.
         shard_bytes: The text under one index. Larger shards take more memory, and fewer searches per byte.
-        block_bytes: The benchmark text in one broadcast.
+        block_bytes: The benchmark text that is searched at once.
+        blocks_per_pass: The blocks in one broadcast, and so in one pass over the corpus.
     """
 
     window: int = 13
     percent: int = 5
     shard_bytes: int = CHUNK_BYTES
-    block_bytes: int = 8 * 2**20
+    block_bytes: int = 4 * 2**20
+    blocks_per_pass: int = 16
 
 
 @dataclass(frozen=True)
 class _Phrases:
-    """Phrase ``i`` is ``vocabulary[words[starts[i]:ends[i]]]`` and is from the item ``item_ids[items[i]]``."""
+    """A block of items. Item ``i`` has the words ``vocabulary[words[offsets[i]:offsets[i + 1]]]``."""
 
     vocabulary: pa.Array
     words: np.ndarray
-    starts: np.ndarray
-    ends: np.ndarray
-    items: np.ndarray
+    offsets: np.ndarray
     item_ids: pa.Array
+    window: int
+
+    def matches(self, vocabulary: pa.Array, index: FmIndex, has_pair: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+        """For the phrases that a shard has: their first rows in its index, counts and widths, and their items' ids."""
+        spelling = pc.add(pc.index_in(self.vocabulary, vocabulary), _BOUNDARY + 1).fill_null(0).to_numpy()
+        symbols = spelling.astype(np.int32)[self.words]
+        breaks = np.ones(len(symbols) + 1, bool)
+        breaks[1:-1] = ~has_pair[_pair_slots(symbols, len(has_pair))]
+        breaks[self.offsets] = True
+
+        # A phrase lies within a stretch between two breaks, which is a window long or else a whole item.
+        borders = np.flatnonzero(breaks)
+        sizes, lengths = np.diff(self.offsets), np.diff(borders)
+        opening_items = np.searchsorted(borders, self.offsets[:-1][sizes > 0])
+        stretches = np.union1d(np.flatnonzero(lengths >= self.window), opening_items)
+        items = np.searchsorted(self.offsets, borders[stretches], "right") - 1
+        counts = np.maximum(lengths[stretches] - np.minimum(sizes[items], self.window) + 1, 0)
+        items, starts = np.repeat(items, counts), ranges(borders[stretches], counts)
+        widths = np.minimum(sizes[items], self.window)
+        rows, counts = index.search(symbols, starts, starts + widths)
+        return np.stack([rows, counts, widths])[:, counts > 0], self.item_ids.take(items[counts > 0])
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -71,7 +97,8 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, matching: Mat
 
     Columns of these names are replaced, and all others stay. Each row is judged alone, so repeated rows get the same
     result. A null text has no words and stays null. An item without words matches nothing, and one without an id hits
-    words but is not listed. An empty benchmark marks nothing, and no documents give no rows.
+    words but is not listed. An empty benchmark marks nothing, and no documents give no rows. A very long text is a
+    shard of its own, whose index takes nearly linear time and some tens of times its size in memory.
     """
     return with_fields(*_search(documents, benchmark, matching)).drop(unused_name(documents, "_hits"))
 
@@ -85,10 +112,10 @@ def decontaminate(documents: DataFrame, benchmark: DataFrame, matching: Matching
 
 
 def _search(documents: DataFrame, benchmark: DataFrame, matching: Matching) -> tuple[DataFrame, Column]:
-    """The documents with a working column of each block's hits, and the struct that sums these up."""
+    """The documents with a working column of each pass's hits, and the struct that sums these up."""
     name = unused_name(documents, "_hits")
-    for number, phrases in enumerate(_phrase_blocks(benchmark, matching)):
-        hits = F.array(per_text(partial(_search_shard, phrases), _HITS, text_bytes(), matching.shard_bytes))
+    for number, blocks in enumerate(batched(_phrase_blocks(benchmark, matching), matching.blocks_per_pass)):
+        hits = F.array(per_text(partial(_search_shard, blocks), _HITS, text_bytes(), matching.shard_bytes))
         if number:
             # Without a written table in between, one task would hold all the blocks.
             documents, hits = staged(documents), F.concat(name, hits)
@@ -130,29 +157,31 @@ def _phrase_blocks(benchmark: DataFrame, matching: Matching) -> Iterator[_Phrase
 
 def _phrases(ids: list[str | None], texts: list[bytes], window: int) -> _Phrases:
     words = split_words(pa.array(texts, pa.binary()), NON_ALPHANUMERIC)
-    widths = np.minimum(words.counts, window)
-    per_item = np.where(widths > 0, words.counts - widths + 1, 0)
-    items, starts = np.repeat(np.arange(len(ids)), per_item), ranges(words.offsets[:-1], per_item)
-    return _Phrases(words.vocabulary, words.ids, starts, starts + widths[items], items, pa.array(ids, pa.string()))
+    return _Phrases(words.vocabulary, words.ids, words.offsets, pa.array(ids, pa.string()), window)
+
+
+def _pair_slots(symbols: np.ndarray, slots: int) -> np.ndarray:
+    """A hash of each symbol with the next, below a power of two."""
+    symbols = symbols.astype(np.uint32)
+    return (symbols[:-1] * np.uint32(0x9E3779B1) + symbols[1:]) & (slots - 1)
 
 
-def _search_shard(phrases: _Phrases, texts: pa.Array) -> pa.Array:
+def _search_shard(blocks: Sequence[_Phrases], texts: pa.Array) -> pa.Array:
     words = split_words(texts, NON_ALPHANUMERIC)
-    index = FmIndex(np.insert(words.ids + _BOUNDARY + 1, words.offsets[1:], _BOUNDARY))
-    spelling = pc.add(pc.index_in(phrases.vocabulary, words.vocabulary), _BOUNDARY + 1).fill_null(0).to_numpy()
-    rows, counts = index.search(spelling[phrases.words], phrases.starts, phrases.ends)
+    symbols = np.insert(words.ids + _BOUNDARY + 1, words.offsets[1:], _BOUNDARY)
+    index, has_pair = FmIndex(symbols), np.zeros(_SLOTS_PER_PAIR << len(symbols).bit_length(), bool)
+    has_pair[_pair_slots(symbols, len(has_pair))] = True
+    described, item_ids = zip(*(block.matches(words.vocabulary, index, has_pair) for block in blocks))
 
     # A phrase that stands in many items is located once.
-    found = np.flatnonzero(counts)
-    described = np.stack([rows, counts, phrases.ends - phrases.starts])[:, found]
-    (rows, counts, widths), match_of_phrase = np.unique(described, axis=1, return_inverse=True)
+    (rows, counts, widths), match_of_phrase = np.unique(np.hstack(described), axis=1, return_inverse=True)
     matches = np.repeat(np.arange(len(rows)), counts)
     positions = index.locate(ranges(rows, counts))
     owners = np.searchsorted(words.offsets + np.arange(len(words.offsets)), positions, "right") - 1
     first_words = positions - owners
 
-    items = _items_by_owner(owners, matches, match_of_phrase, phrases.item_ids.take(phrases.items[found]), len(texts))
-    # Merging on the last word instead of the one after it leaves spans that only touch apart, as between blocks.
+    items = _items_by_owner(owners, matches, match_of_phrase, pa.concat_arrays(item_ids), len(texts))
+    # Merging on the last word instead of the one after it leaves spans that only touch apart, as between passes.
     owners, first, last = merge_spans(owners, first_words, first_words + widths[matches] - 1)
     origins = flatten(texts)[1][owners]
     spans = struct(

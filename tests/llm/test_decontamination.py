@@ -51,7 +51,7 @@ def test_the_index_finds_and_locates_every_phrase(alphabet):
         assert sorted(index.locate(np.arange(first, first + count))) == expected
 
 
-@pytest.mark.parametrize("matching", [Matching(window=5), Matching(window=5, shard_bytes=300, block_bytes=500)])
+@pytest.mark.parametrize("matching", [Matching(5), Matching(5, shard_bytes=300, block_bytes=300, blocks_per_pass=2)])
 def test_any_shards_and_blocks_give_the_brute_force_result(documents, benchmark, matching):
     chance = random.Random(0)
     items = [(number % 11, prose(-number, chance.randrange(3, 12), 5)) for number in range(1, 14)]
@@ -62,6 +62,14 @@ def test_any_shards_and_blocks_give_the_brute_force_result(documents, benchmark,
     assert findings(result) == unordered(brute_force(rows, items, 5))
 
 
+def test_many_blocks_share_one_pass_over_the_corpus(documents, benchmark):
+    items = [(number, prose(number, 20)) for number in range(30)]
+    rows = [(1, items[0][1]), (2, f"{items[29][1]} and {items[14][1][:-20]}"), (3, prose(99, 50))]
+    result = find_contamination(documents(rows), benchmark(items), Matching(block_bytes=600))
+    assert findings(result) == unordered(brute_force(rows, items))
+    assert plan_of(result).count("ArrowEvalPython") == 1 and "FileScan" not in plan_of(result)
+
+
 def test_spans_cover_the_phrases_and_the_share_decides(documents, benchmark):
     items = benchmark([(1, "Où est 42?")])
     rows = [(1, "É: oÙ est 42"), (2, "Ça, OÙ? où-EST...42!"), (3, "x " * 57 + "où est 42")]
