@@ -89,7 +89,7 @@ def find_personal_data(documents: DataFrame, detector: Detector) -> DataFrame:
     overlap or touch become one placeholder, such as ``[EMAIL]``.
 
     Columns of these names are replaced, and all others stay. A null text has no spans and stays null. Each row is
-    judged alone, and no rows give no rows.
+    judged alone, and no rows give no rows. A very long text takes nearly linear time and a few times its size.
     """
     found = _with_spans(documents, "spans", detector)
     return found.withColumn("redacted", bind(_redacted, F.col("spans")))

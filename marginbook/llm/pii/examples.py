@@ -6,6 +6,7 @@ from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marginbook.llm.arrays import bind
 from marginbook.llm.corpus import bounded_sample, valid_text
 from marginbook.llm.pii.patterns import CONTEXT_CHARS
 from marginbook.sources.workspace import staged
@@ -51,11 +52,16 @@ _TEMPLATES = (
 def planted_examples(documents: DataFrame, count: int = 12_000) -> DataFrame:
     """About ``count`` rows ``(text, spans)``, each with one invented value between two excerpts of a document.
 
-    At most ``count`` documents, chosen by hash, lend their excerpts, from which digits and at signs are taken out so
-    that nothing unannotated is left. Without documents the values stand alone.
+    At most ``count`` documents, chosen by hash, each lend an excerpt from a hashed place anywhere in the text. Digits
+    and at signs are taken out of it, so that nothing unannotated is left. Without documents the values stand alone.
     """
-    excerpt = F.regexp_replace(F.left(valid_text(), F.lit(2 * CONTEXT_CHARS)), "[0-9@]", "")
-    excerpts = bounded_sample(documents.select("doc_id", excerpt.alias("prose")), count, "doc_id").select("prose")
+
+    def excerpt(text: Column) -> Column:
+        start = F.pmod(F.xxhash64(text), F.greatest(F.length(text) - 2 * CONTEXT_CHARS + 1, F.lit(1)))
+        return F.regexp_replace(F.substring(text, start + 1, 2 * CONTEXT_CHARS), "[0-9@]", "")
+
+    excerpted = documents.select("doc_id", bind(excerpt, valid_text()).alias("prose"))
+    excerpts = bounded_sample(excerpted, count, "doc_id").select("prose")
     prose = staged(excerpts.union(documents.sparkSession.range(1).select(F.lit(""))).distinct())
     seeded = prose.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(max(count // prose.count(), 1)))))
 

@@ -64,12 +64,13 @@ CERTAIN = (
     Pattern("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda value: F.length(digits_of(value)).between(9, 15)),
 )
 
+# A phone number ends where an IP address follows it.
 GENERATORS = (
     Pattern("email", r"(?<![\w.%+-])[\w.%+-]++ ?(?:@|\[at\]|\(at\)) ?[\w-]++(?:(?:\.| ?[\[(]dot[\])] ?)[\w-]++)*+"),
     Pattern("ip", r"(?<![\w.])[0-9]++(?:(?:\.|\[\.\])[0-9]++){2,}+"),
     Pattern("ip", r"(?<![\w:])[0-9A-Fa-f]{1,4}+(?:::?[0-9A-Fa-f]{1,4}+){2,}+"),
     Pattern("card", r"[0-9](?:[ .-]?[0-9]){11,}+"),
-    Pattern("phone", r"[+(0-9](?:[ ()./-]{0,2}+[0-9]){6,}+"),
+    Pattern("phone", r"[+(0-9](?:(?![.)]? [0-9]{1,3}+(?:\.[0-9]{1,3}+){3}(?!\.?[0-9]))[ ()./-]{0,2}+[0-9]){6,}+"),
     Pattern("ssn", r"(?<![0-9])[0-9]{3}[ -]?[0-9]{2}[ -]?[0-9]{4}(?![0-9])"),
     Pattern("iban", r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}+(?: ?[0-9]{1,3})?"),
     Pattern("secret", r"(?<![\w+/-])(?=[A-Za-z_+/-]*+[0-9])[\w+/-]{16,}+={0,2}"),

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from marginbook.llm.jobs import personal_data
 from marginbook.llm.kernels.logit_pairing import sigmoid
 from marginbook.llm.pii.boosting import fit_calibration, fit_trees, margin
-from marginbook.llm.pii.detector import find_personal_data, fit_detector, redact
+from marginbook.llm.pii.detector import Detector, find_personal_data, fit_detector, redact
 from marginbook.llm.pii.examples import planted_examples
+from marginbook.llm.pii.features import candidate_features
+from marginbook.llm.pii.patterns import GENERATORS, KINDS, find_matches
 from marginbook.sources.constants import constant_table
 from tests.llm.helpers import assert_built_in, plan_of, prose, sha256, with_clashes
 
@@ -71,6 +73,7 @@ def test_format_and_context_decide_what_is_added(documents, detector):
         "the SSN 078-05-1120 was reused": "the SSN [SSN] was reused",
         "on 2024-03-15 at 12:30:05, version 3.11.4 came": None,
         "﻿paid by 4111 1111 1111 1111﻿ from 10.0.0.1": "﻿paid by [CARD]﻿ from [IP]",
+        "call (555) 010-9999 10.0.0.1 now": "call [PHONE] [IP] now",
         "root@10.0.0.1 overlaps": "[EMAIL] overlaps",
     }
     given = with_clashes(documents(list(enumerate(cases))), "spans")
@@ -101,6 +104,46 @@ def test_held_out_planted_values_are_found(documents, detector):
     assert np.mean([any(not span.certain for span in row.spans) for row in rows if not row.truth]) < 0.03
 
 
+def test_added_spans_are_the_outermost_candidates_that_the_trees_accept(documents, detector):
+    examples = planted_examples(documents([(seed, prose(seed, 12)) for seed in range(30)]), 400).select("text")
+    described = F.transform(find_matches(F.col("text"), GENERATORS), lambda m: F.struct(m, candidate_features(m)))
+    for row in find_personal_data(examples.withColumn("candidates", described), detector).collect():
+        ranked = [(start, -end, -2, kind) for kind, start, end in certain_spans(row.text)]
+        for match, features in row.candidates:
+            log_odds = sum(tree.predict(np.array([features]))[0] for tree in detector.trees)
+            if (chance := sigmoid(detector.slope * log_odds + detector.intercept)) >= detector.thresholds[match.kind]:
+                ranked.append((match.start, -match.end, -chance, match.kind))
+        ranked.sort()
+        outermost = [own for place, own in enumerate(ranked) if all(own[1] < other[1] for other in ranked[:place])]
+        expected = [(start, -end, kind) for start, end, rank, kind in outermost if rank > -2]
+        assert [span[:3] for span in row.spans if not span.certain] == expected
+
+
+def test_formats_that_no_training_example_has_are_found(documents, detector):
+    unseen = {
+        "call 030-1234 5678 today": "phone",
+        "Tel: 0171 555 01 99 or": "phone",
+        "IBAN NL91 ABNA 0417 1643 00 please": "iban",
+        "contact first_last (at) mail (dot) example (dot) org soon": "email",
+        "client 2a02:6b8::1f:7a0:3 left": "ip",
+        "api_key: 9fK2mQ7xLp0Zr4Tn8VbW3cYd6HsJ1uEa5G here": "secret",
+    }
+    rows = find_personal_data(documents(list(enumerate(unseen))), detector).collect()
+    assert sum([span.kind for span in row.spans] == [unseen[row.text]] for row in rows) >= 5
+
+
+def test_of_equal_spans_that_are_equally_likely_one_stays_and_no_rows_give_none(documents):
+    indifferent = Detector([], 0.0, 0.0, dict.fromkeys(KINDS, 0.5))
+    [row] = find_personal_data(documents([(1, "078-05-1120")]), indifferent).collect()
+    assert [span[:3] for span in row.spans] == [(0, 11, "phone")]
+    assert redact(documents([]), indifferent).collect() == []
+
+
+def test_training_contexts_come_from_anywhere_in_a_text(documents):
+    texts = [(seed, f"{'head ' * 30}{prose(seed, 300)}") for seed in range(50)]
+    assert np.mean(["head" in row.text for row in planted_examples(documents(texts), 50).collect()]) < 0.3
+
+
 def test_without_examples_only_certain_spans_are_found(documents):
     untrained = fit_detector(planted_examples(documents([])).limit(0))
     [row] = find_personal_data(documents([(1, "call 555-010-9999 or a@b.c")]), untrained).collect()
