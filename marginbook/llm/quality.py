@@ -72,7 +72,8 @@ def judge_quality(documents: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Add the fields of :func:`text_statistics`, the first ``rule`` that rejects the ``text``, and ``kept``.
 
     A document is kept unless it fails the fixed checks or a rule holds. Columns of these names are replaced, and all
-    others stay. A null text has no words and fails. Each row is judged alone, and no rows give no rows.
+    others stay. A null text has no words and fails. Each row is judged alone, and no rows give no rows. A very long
+    text takes the time of sorting its words, and some tens of times its size in memory.
     """
     described = with_fields(documents, text_statistics(valid_text()))
     judged = described.withColumn("rule", first_match(rules, F.col("ratios")))

@@ -7,7 +7,7 @@ import pytest
 from marginbook.llm.jobs import packed_sequences, token_counts
 from marginbook.llm.packing import SEQUENCE_LENGTHS, best_fit, pack_sequences, transformer_costs
 from marginbook.sources.constants import constant_table
-from tests.llm.helpers import with_clashes
+from tests.llm.helpers import unordered, with_clashes
 
 COSTS = {4: 6, 10: 11, 20: 30}
 
@@ -48,6 +48,24 @@ def test_bins_are_downsized_to_their_contents():
     assert best_fit([11, 11, 11], {12: 14, 20: 20}).capacities == [12, 12, 12]
 
 
+@pytest.mark.parametrize("seed", range(5))
+def test_best_fit_is_what_a_search_of_all_bins_gives_with_ties_to_the_older(seed):
+    sizes, rooms, bins = sorted(random.Random(seed).choices(range(1, 21), k=200), reverse=True), [], []
+    for place, size in enumerate(sizes):
+        if max(rooms, default=0) < size:
+            per_token = {length: cost / min(length, sum(sizes[place:])) for length, cost in COSTS.items()}
+            rooms.append(min((length for length in COSTS if length >= size), key=per_token.get))
+        bins.append(rooms.index(min(room for room in rooms if room >= size)))
+        rooms[bins[-1]] -= size
+    assert best_fit(sizes, COSTS).bins == bins
+
+
+def test_the_plan_does_not_depend_on_the_partitioning(sized):
+    rows = sized([(number, 1 + number % 23) for number in range(300)] + [(None, 7)] * 50)
+    one, other = (pack_sequences(rows.repartition(count), COSTS, pool_pieces=100).collect() for count in (2, 3))
+    assert unordered(one) == unordered(other)
+
+
 def test_several_lengths_cost_less_than_the_longest_alone():
     chance, costs = random.Random(0), transformer_costs()
     sizes = sorted((min(8192, int(chance.lognormvariate(6, 1)) + 1) for _ in range(3000)), reverse=True)

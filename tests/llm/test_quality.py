@@ -55,6 +55,22 @@ def test_statistics_of_odd_texts(documents):
     assert judge_quality(documents([]), []).collect() == []
 
 
+def test_a_text_is_kept_unless_the_fixed_checks_or_a_rule_reject_it(documents):
+    rules = [(Condition("symbols_per_word", True, 0.25), Condition("capital_share", False, 0.1))]
+    rules += [(Condition("digit_share", True, 0.2),)]
+    chance, texts = random.Random(0), []
+    for seed in range(200):
+        texts.append(" ".join([prose(seed, chance.randint(10, 30)), *(sign * chance.randrange(50) for sign in "#A7")]))
+
+    def kept(text):
+        _, n_words, word_chars, n_symbols, *_, failed = brute_force(None, text)
+        noisy = n_symbols / n_words > 0.25 and text.count("A") / word_chars <= 0.1
+        return not (failed or noisy or text.count("7") / word_chars > 0.2)
+
+    verdicts = [row.kept for row in judge_quality(documents(list(enumerate(texts))), rules).collect()]
+    assert verdicts == list(map(kept, texts)) and 20 < sum(verdicts) < 180
+
+
 def test_without_usable_labels_there_are_no_rules(spark, documents):
     labels = constant_table(spark, [(1, None), (None, 0), (2, 1), (2, 1), (3, 0)], "doc_id bigint, quality int")
     rows = with_clashes(documents([(1, prose(1, 30)), (2, prose(2, 30)), (3, None)]))
