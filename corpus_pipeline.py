@@ -2,23 +2,27 @@
 
 A stage takes the session, the documents that the stage before it kept, and the folder of the other tables. All but the
 last return the columns that they were given, whatever their names. Null ids and texts pass like any others, and no
-rows give no rows.
+rows give no rows. Of repeated rows one outlives the second stage. Every text is read whole, in some tens of times its
+size in memory.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from marginbook.llm.corpus import read_table, settled, unused_name
+from marginbook.llm.corpus import read_table, unused_name
 from marginbook.llm.decontamination import decontaminate
 from marginbook.llm.jobs import train_toxicity
 from marginbook.llm.near_duplicates import drop_near_duplicates
-from marginbook.llm.packing import pack_documents
 from marginbook.llm.pii.detector import fit_detector, redact
 from marginbook.llm.pii.examples import planted_examples
-from marginbook.llm.tokens import load_counter
+from marginbook.llm.sequences import fill_sequences
+from marginbook.llm.tokens import tokenizer_file
 from marginbook.llm.toxicity import drop_toxic
+from marginbook.sources.workspace import run_chain
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,8 +48,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every token of every document in a training sequence, with one row per piece."""
-    return pack_documents(docs, load_counter())
+    """Pack all tokens by best fit into what a trainer reads: padded ``input_ids`` and their documents' ``segments``."""
+    return fill_sequences(docs, Tokenizer.from_file(str(tokenizer_file())))
 
 
 STAGES = [
@@ -58,11 +62,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written to the shared folder and read back."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = settled(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to the folder's documents. Each result is written to the shared folder and read back.
+
+    Only the sequences stay there, so no copy of the texts from before their redaction is left behind.
+    """
+    steps = [partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES]
+    return run_chain(read_table(spark, sf_dir, "documents"), steps)
 
 
 def _edit_texts(docs: DataFrame, edit: Callable[[DataFrame], DataFrame]) -> DataFrame:

@@ -1,9 +1,12 @@
-from collections import Counter
+from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from corpus_pipeline import STAGES, run
 from marginbook.llm.corpus import settled
+from marginbook.llm.tokens import tokenizer_file
+from marginbook.sources.workspace import SHARED_FOLDER_SETTING
 from tests.llm.helpers import prose, with_clashes
 
 
@@ -34,7 +37,26 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, corpus,
     assert left[5].text.rstrip(" .") == prose(5, 9000) and left[6].text == "write to [EMAIL]"
     assert all(row.n_chars == (None if row.text is None else len(row.text)) for row in left.values())
     assert {(row.score, row.spans, row["_original"]) for row in left.values()} == {("mine",) * 3}
-    assert {piece.doc_id for piece in STAGES[-1][1](spark, docs, corpus).collect()} == set(left)
+    sequences = STAGES[-1][1](spark, docs, corpus).collect()
+    assert {segment.doc_id for sequence in sequences for segment in sequence.segments} == set(left)
+
+
+def test_the_sequences_decode_to_cleaned_texts_and_are_all_that_is_left(spark, corpus, documents, tmp_path, settings):
+    settings({SHARED_FOLDER_SETTING: str(tmp_path / "shared")})
+    item = spark.read.parquet(f"{corpus}/benchmark.parquet").first().text
+    # The address is made up for the test.
+    rows = [(-1, "write to jo@example.org"), (-2, f"{prose(2, 9000)} {item}"), (-3, item), (-4, prose(4, 30))]
+    documents(rows).write.parquet(f"{tmp_path}/documents.parquet")
+    for name in ("labels", "benchmark"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{corpus}/{name}.parquet")
+    sequences = run(spark, str(tmp_path)).collect()
+    assert len(list(tmp_path.glob("shared/stage-*"))) == 1
+
+    ids, tokenizer = defaultdict(list), Tokenizer.from_file(str(tokenizer_file()))
+    for (doc_id, _, start, end), row in sorted((segment, row) for row in sequences for segment in row.segments):
+        ids[doc_id] += row.input_ids[start:end]
+    texts = {doc_id: tokenizer.decode(own).rstrip(" .") for doc_id, own in ids.items()}
+    assert texts == {-1: "write to [EMAIL]", -2: prose(2, 9000), -4: prose(4, 30)}
 
 
 def test_empty_tables_give_no_sequences(spark, corpus, tmp_path):
