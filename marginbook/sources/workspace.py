@@ -22,8 +22,9 @@ def shared_folder(spark: SparkSession) -> str:
         master = spark.sparkContext.master
         if master != "local" and not master.startswith("local["):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="marginbook-")
-        spark.conf.set(SHARED_FOLDER_SETTING, folder)
+        # The setting itself cannot be changed in a running session.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="marginbook-"))
+        folder = spark.sparkContext.getCheckpointDir()
     return folder.rstrip("/")
 
 
