@@ -6,7 +6,7 @@ from tokenizers import Tokenizer
 from corpus_pipeline import STAGES, run
 from marginbook.llm.corpus import settled
 from marginbook.llm.tokens import tokenizer_file
-from marginbook.sources.workspace import SHARED_FOLDER_SETTING
+from marginbook.sources import workspace
 from tests.llm.helpers import prose, with_clashes
 
 
@@ -41,8 +41,8 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, corpus,
     assert {segment.doc_id for sequence in sequences for segment in sequence.segments} == set(left)
 
 
-def test_the_sequences_decode_to_cleaned_texts_and_are_all_that_is_left(spark, corpus, documents, tmp_path, settings):
-    settings({SHARED_FOLDER_SETTING: str(tmp_path / "shared")})
+def test_only_sequences_are_left_and_they_decode_to_cleaned_texts(spark, corpus, documents, tmp_path, monkeypatch):
+    monkeypatch.setattr(workspace, "shared_folder", lambda _: str(tmp_path / "shared"))
     item = spark.read.parquet(f"{corpus}/benchmark.parquet").first().text
     # The address is made up for the test.
     rows = [(-1, "write to jo@example.org"), (-2, f"{prose(2, 9000)} {item}"), (-3, item), (-4, prose(4, 30))]
