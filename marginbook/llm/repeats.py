@@ -36,7 +36,7 @@ from marginbook.llm.kernels.windows import find_pieces, repeated_stretches
 from marginbook.operators.joins import salted_join
 
 _KEY = f"key {KEY_TYPE}"
-_SURVEY = "anchors array<struct<anchor: bigint, count: bigint>>, echoed array<struct<start: bigint, end: bigint>>"
+_OUTLINE = "anchors array<struct<anchor: bigint, count: bigint>>, echoed array<struct<start: bigint, end: bigint>>"
 
 # Finding anchors takes 8-byte numbers per byte of text, which at this size stay in the processor's cache.
 _SCAN_BYTES = 2**16
@@ -70,9 +70,9 @@ def remove_repeats(documents: DataFrame, length: int = 200, block_pieces: int =
 
 def _repeated_spans(texts: DataFrame, length: int, block_pieces: int) -> DataFrame:
     """``(key, start, end)`` of spans, which may overlap, that together cover the repeated windows."""
-    survey = per_text(partial(_survey, length), _SURVEY, F.col("text"), _SCAN_BYTES)
-    surveyed = settled(texts.select("key", survey.alias("survey")).select("key", "survey.*"))
-    anchors = surveyed.select("key", F.inline("anchors"))
+    outline = per_text(partial(_outline, length), _OUTLINE, F.col("text"), _SCAN_BYTES)
+    outlined = settled(texts.select("key", outline.alias("outline")).select("key", "outline.*"))
+    anchors = outlined.select("key", F.inline("anchors"))
     shared = _shared_anchors(anchors)
     by_text = _with_counts(anchors, shared).groupBy("key")
     wanted = settled(by_text.agg(F.collect_set(F.struct("anchor", "count")).alias("wanted")))
@@ -83,7 +83,7 @@ def _repeated_spans(texts: DataFrame, length: int, block_pieces: int) -> DataFra
         partial(_cut_pieces, length), f"{_KEY}, start bigint, lead bigint, piece binary, anchor bigint, count bigint"
     )
 
-    passes, band = [surveyed.select("key", F.inline("echoed"))], length // 12
+    passes, band = [outlined.select("key", F.inline("echoed"))], length // 12
     while True:
         outcome = settled(_sort_in_blocks(pieces, shared, length, block_pieces))
         passes.append(outcome.where(F.col("piece").isNull()).select("key", "start", "end"))
@@ -137,7 +137,7 @@ def _narrow(pieces: DataFrame, length: int, band: int) -> DataFrame:
     )
 
 
-def _survey(length: int, texts: pa.Array) -> pa.Array:
+def _outline(length: int, texts: pa.Array) -> pa.Array:
     """Per text its anchors with their counts, and the spans that echo within it."""
     data, offsets = flatten(texts)
     pieces = find_pieces(data, offsets, length)
