@@ -16,6 +16,7 @@ from marginbook import settings
 from marginbook.jobs import all_jobs
 from marginbook.session import build_session
 from marginbook.sources.publishing import FORMAT_OPTIONS
+from marginbook.sources.workspace import releasing_stages
 
 # The meaning of the parameters that many jobs share. A job's docstring explains its others.
 _SHARED_MEANINGS = {
@@ -44,15 +45,17 @@ _SETTING_OPTIONS = {
 
 
 def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None) -> None:
-    """Run one job, then save or show its result."""
+    """Run one job, save or show its result, and delete the tables that it staged on the way."""
     arguments = build_parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("marginbook").setLevel(logging.INFO)
-    result = run_job(build_session(arguments.master), arguments)
-    if arguments.save:
-        result.write.save(arguments.save, arguments.format, **FORMAT_OPTIONS[arguments.format])
-    else:
-        result.show(arguments.rows, truncate=False, vertical=len(result.columns) > 20)
+    spark = build_session(arguments.master)
+    with releasing_stages(spark):
+        result = run_job(spark, arguments)
+        if arguments.save:
+            result.write.save(arguments.save, arguments.format, **FORMAT_OPTIONS[arguments.format])
+        else:
+            result.show(arguments.rows, truncate=False, vertical=len(result.columns) > 20)
 
 
 def build_parser(jobs: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:

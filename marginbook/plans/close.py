@@ -22,7 +22,7 @@ from marginbook.sources import layout
 from marginbook.sources.publishing import PublishedTable, export_result
 from marginbook.sources.schema import find_measures, require_measures, require_unless_absent
 from marginbook.sources.tables import Tables
-from marginbook.sources.workspace import output_folder
+from marginbook.sources.workspace import output_folder, releasing_stages
 
 log = logging.getLogger(__name__)
 
@@ -62,8 +62,10 @@ def month_end_close(
     log.info("closing %d: already finished %s, to run %s", period, finished, waiting)
 
     def publish(job: str) -> DataFrame:
-        rows = outputs[job].compute().withColumn("period", F.lit(period))
-        return scan_periods(export_result(rows, f"{folder}/{job}", [period]), period, period).agg(
+        with releasing_stages(spark):
+            rows = outputs[job].compute().withColumn("period", F.lit(period))
+            exported = export_result(rows, f"{folder}/{job}", [period])
+        return scan_periods(exported, period, period).agg(
             F.lit(job).alias("job"),
             F.lit(period).alias("period"),
             F.count("*").alias("output_rows"),

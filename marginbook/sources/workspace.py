@@ -1,7 +1,8 @@
 """The shared folder in which jobs keep checkpoints, and outputs for which the caller names no place."""
 
 import tempfile
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
 
@@ -11,8 +12,8 @@ from marginbook.sources.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# The folders that the running step of a chain has staged so far.
-_STAGED_BY_STEP: ContextVar[list[str]] = ContextVar("staged_by_step")
+# The folders that this thread has staged so far within its innermost `releasing_stages`.
+_STAGED: ContextVar[list[str]] = ContextVar("staged")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -47,24 +48,37 @@ def staged(rows: DataFrame) -> DataFrame:
     A loop needs this: a checkpoint passes on its size estimate, which every join multiplies until planning stalls.
     """
     folder = output_folder(rows.sparkSession, None, "stage")
+    _STAGED.get([]).append(folder)
     rows.write.parquet(folder)
-    _STAGED_BY_STEP.get([]).append(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def releasing_stages(spark: SparkSession) -> Iterator[list[str]]:
+    """Delete the tables that this thread stages within the block when it ends, also by an error. Gives their folders.
+
+    Whatever is computed from them has to be written or collected before that.
+    """
+    scope = _STAGED.set(made := [])
+    try:
+        yield made
+    finally:
+        _STAGED.reset(scope)
+        for folder in made:
+            Folder(spark, folder).remove("")
+
+
 def run_chain(rows: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
     """Apply the steps in turn, each to the staged result of the one before, and leave only the last result stored.
 
-    Once a step's result is written, the tables that it staged on the way and the result before it are deleted.
+    Once a step's result is written, the tables that it staged on the way and the result before it are deleted. A chain
+    that fails leaves nothing.
     """
-    previous: list[str] = []
+    result: list[str] = []
     for step in steps:
-        scope = _STAGED_BY_STEP.set(made := [])
-        try:
+        with releasing_stages(rows.sparkSession) as made:
+            made.extend(result)
             rows = staged(step(rows))
-        finally:
-            _STAGED_BY_STEP.reset(scope)
-        for folder in previous + made[:-1]:
-            Folder(rows.sparkSession, folder).remove("")
-        previous = made[-1:]
+            result = [made.pop()]
+    _STAGED.get([]).extend(result)
     return rows

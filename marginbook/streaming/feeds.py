@@ -10,6 +10,7 @@ from marginbook.sources.layout import FEED_SCHEMAS
 from marginbook.sources.publishing import PublishedTable, holds_tables
 from marginbook.sources.schema import find_measures
 from marginbook.sources.tables import Tables
+from marginbook.sources.workspace import releasing_stages
 
 Publish = Callable[[DataFrame, int], None]
 
@@ -77,7 +78,8 @@ def run_feed(
 
     The files of the stream's feeds are checked before it starts and before each batch. A faulty one stops it with
     nothing of that batch written, and once the file is mended in place, a restart takes it in. If there has never been
-    a batch, an empty one numbered -1 is published, so that the result tables exist.
+    a batch, an empty one numbered -1 is published, so that the result tables exist. What a batch stages is deleted
+    when it ends.
     """
     spark = stream.sparkSession
     output = Folder(spark, folder)
@@ -91,7 +93,8 @@ def run_feed(
 
     def check_and_publish(rows: DataFrame, batch: int) -> None:
         check()
-        publish(rows, batch)
+        with releasing_stages(spark):
+            publish(rows, batch)
 
     check()
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}

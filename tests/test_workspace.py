@@ -1,10 +1,38 @@
-"""The shared folder, and what a chain of steps leaves in it."""
+"""The shared folder, and what jobs leave in it."""
 
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
+
+import pytest
+
+from marginbook.cli import main
+from marginbook.plans.close import month_end_close
 from marginbook.sources import workspace
-from marginbook.sources.workspace import run_chain, shared_folder, staged
+from marginbook.sources.workspace import releasing_stages, run_chain, shared_folder, staged
+from marginbook.streaming.dashboards import stream_segment_margins
+from marginbook.streaming.feeds import FeedOptions
 from tests.agreement import rows_of
 
 
+@pytest.fixture
+def stages(tmp_path_factory, monkeypatch):
+    """The folders of the tables that the test stages, in order."""
+    shared, made, name = tmp_path_factory.mktemp("shared"), [], workspace.output_folder
+
+    def recorded(*given):
+        made.append(Path(folder := name(*given)))
+        return folder
+
+    monkeypatch.setattr(workspace, "shared_folder", lambda _: str(shared))
+    monkeypatch.setattr(workspace, "output_folder", recorded)
+    return made
+
+
+def left_of(stages):
+    assert stages
+    return [folder for folder in stages if folder.exists()]
+
+
 def test_a_local_session_without_the_setting_keeps_one_folder_of_its_own(spark, monkeypatch):
     monkeypatch.setattr(workspace, "SHARED_FOLDER_SETTING", "spark.marginbook.neverSet")
     assert shared_folder(spark) == shared_folder(spark) == spark.sparkContext.getCheckpointDir()
@@ -16,3 +44,33 @@ def test_a_chain_deletes_only_the_tables_that_it_staged_itself(spark, tmp_path,
     given = staged(spark.range(3))
     result = run_chain(given, [lambda rows: staged(rows.where("id > 0")), lambda rows: rows.where("id < 2")])
     assert rows_of(result) == [(1,)] and given.count() == 3 and len(list(tmp_path.iterdir())) == 2
+
+
+def test_a_chain_that_fails_leaves_no_copy_of_its_rows(spark, stages):
+    with pytest.raises(Exception, match="the second step fails"):
+        run_chain(spark.range(3), [staged, lambda rows: rows.where("raise_error('the second step fails') IS NULL")])
+    assert len(stages) == 3 and not left_of(stages)
+
+
+def test_a_block_releases_its_own_stages_and_not_another_threads(spark, stages):
+    with releasing_stages(spark), ThreadPoolExecutor(1) as pool:
+        foreign = pool.submit(staged, spark.range(2)).result()
+        assert run_chain(spark.range(3), [staged]).count() == 3
+    assert left_of(stages) == stages[:1] and foreign.count() == 2
+
+
+def test_a_command_leaves_only_its_result(spark, tables, as_if_large, stages, tmp_path, monkeypatch):
+    monkeypatch.setattr("marginbook.cli.build_session", lambda master: spark)
+    main(["consolidated_kpis", tables(detail=[{"volume": 5}]), "--save", str(tmp_path / "kpis")])
+    assert spark.read.parquet(str(tmp_path / "kpis")).first().volume_consolidated == 5 and not left_of(stages)
+
+
+def test_a_stream_keeps_nothing_that_its_batches_staged(spark, tables, as_if_large, stages, tmp_path):
+    data_dir = tables(detail=[{"net_commission": 10}])
+    margins = stream_segment_margins(spark, data_dir, options=FeedOptions(str(tmp_path)))
+    assert not left_of(stages) and margins.first().direct_margin == 10
+
+
+def test_the_close_keeps_nothing_that_its_jobs_staged(spark, samples, as_if_large, stages, tmp_path):
+    totals = month_end_close(spark, str(samples / "sf0.001"), output_dir=str(tmp_path))
+    assert not left_of(stages) and totals.count() == 5
