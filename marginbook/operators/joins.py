@@ -47,13 +47,21 @@ def broadcast_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> D
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], census: DataFrame | None = None, total: int | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    census: DataFrame | None = None,
+    total: int | None = None,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """The join for a lookup of any size. A ``census`` of keys with a ``count`` spares counting them in the rows.
 
     A crowded key's lookup row is copied once per salt. A row's salt comes from its input partition, which splits even
     identical rows and is the same when a lost task runs again. Crowded keys are broadcast as hashes. Runs a job,
     unless the ``total`` of the counts is given.
+
+    Where the lookup's rows are far larger than those they join, one partition's rows can be too many for a task. Let
+    the census count such a row several times, and name columns to ``spread_by``, whose hash then gives the salt.
     """
     if census is None:
         census = rows.select(*keys, F.lit(1).alias("count"))
@@ -73,7 +81,7 @@ def salted_join(
         marked = side.withColumn("_hash", key_hash).join(crowded, "_hash", "left")
         return marked.withColumn("_salt", salt).drop("_hash", "_salts")
 
-    spread = salted(rows, F.pmod(F.spark_partition_id(), salt_count))
+    spread = salted(rows, F.pmod(F.xxhash64(*spread_by) if spread_by else F.spark_partition_id(), salt_count))
     copies = salted(lookup, F.explode(F.sequence(F.lit(0), salt_count - 1)))
     return null_safe_join(spread, copies.hint("merge"), [*keys, "_salt"], "left").drop("_salt")
 

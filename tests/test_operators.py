@@ -100,6 +100,14 @@ def test_every_crowded_key_is_split_however_many_there_are(spark, as_if_large):
     assert min(count for _, count in rows_of(tasks)) > 1
 
 
+def test_the_heavy_rows_of_one_partition_are_spread_by_a_column(spark, as_if_large):
+    rows = spark.range(0, 5, numPartitions=1).withColumn("key", F.lit(7))
+    lookup = constant_table(spark, [(7, "large")], "key int, name string")
+    joined = joins.salted_join(rows, lookup, ["key"], rows.withColumn("count", F.lit(100)), spread_by=["id"])
+    ids, names, tasks = zip(*rows_of(joined.select("id", "name", F.spark_partition_id())))
+    assert sorted(ids) == [0, 1, 2, 3, 4] and set(names) == {"large"} and len(set(tasks)) > 1
+
+
 def test_the_size_check_counts_the_length_of_texts(spark, settings):
     settings({BROADCAST_BYTES: "1000"})
     assert joins.fits_broadcast(constant_table(spark, [("short",)], "name string"))
