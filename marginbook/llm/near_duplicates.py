@@ -37,6 +37,9 @@ _MEMBER_WEIGHT = 100
 # Beyond this many blocks in a bucket, counting its shingles costs less than pairing its blocks.
 _MANY_BLOCKS = 8
 
+# When a join is salted, a text counts as one ordinary row for every so many shingles.
+_SHINGLES_PER_ROW = 64
+
 
 def group_near_duplicates(
     documents: DataFrame, minhash: MinHash = MinHash(), tile_shingles: int = TILE_SHINGLES
@@ -108,16 +111,15 @@ def _components(nodes: DataFrame, texts: DataFrame, minhash: MinHash, tile_shing
     hubs = settled(hubs.where(F.col("count") > 1))
     members = settled(salted_join(banded.drop("copies"), hubs, ["bucket"], census=hubs).where(F.col("count") > 1))
 
-    involved = settled(
-        nodes.join(members.select("node").distinct(), "node").select("node", "first.key", "signature", "bands")
-    )
+    in_buckets = nodes.join(members.select("node").distinct(), "node")
+    involved = settled(in_buckets.select("node", "first.key", "n_shingles", "signature", "bands"))
     fetched = lookup_join(texts, involved.select("key", "node"), ["key"]).where(F.col("node").isNotNull())
     contents = settled(fetched.select("node", "text").distinct())
 
     def links(tiles: DataFrame) -> DataFrame:
         described = salted_join(settled(tiles), involved.drop("key"), ["node"])
         plausible = settled(_by_tile(described).mapInArrow(partial(_plausible_members, minhash), described.schema))
-        with_texts = salted_join(plausible, contents, ["node"])
+        with_texts = _with_texts(plausible, contents)
         return settled(_by_tile(with_texts).mapInArrow(partial(_confirmed_links, minhash), "a bigint, b bigint"))
 
     spokes = members.where(F.col("node") != F.col("hub"))
@@ -134,6 +136,12 @@ def _components(nodes: DataFrame, texts: DataFrame, minhash: MinHash, tile_shing
     return connected_components(bridges.union(components)).toDF("node", "component")
 
 
+def _with_texts(members: DataFrame, contents: DataFrame) -> DataFrame:
+    """A hub's text is copied into each of its tiles, so these are split among tasks by their size, not their number."""
+    census = members.select("node", F.ceil(F.col("n_shingles") / _SHINGLES_PER_ROW).alias("count"))
+    return salted_join(members, contents, ["node"], census, spread_by=["tile"])
+
+
 def _hub_tiles(spokes: DataFrame) -> DataFrame:
     """``(tile, band, side, node, component)``: one tile for a node and a hub, however many buckets they share."""
     pairs = spokes.select(F.array_sort(F.array("node", "hub")).alias("pair")).distinct()

@@ -4,11 +4,13 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from marginbook.llm import near_duplicates
 from marginbook.llm.jobs import near_duplicate_groups
 from marginbook.llm.kernels.minhash import MinHash
 from marginbook.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
+from marginbook.settings import ROWS_PER_SALT
 from tests.llm.helpers import HASH_TWINS, prose, unordered, with_clashes
 
 
@@ -86,6 +88,17 @@ def test_form_letters_that_differ_in_common_words_are_paired_by_those(documents,
     assert tiled[0].count() < 60 * len(rows)
 
 
+def test_the_copies_of_a_long_hub_are_made_by_several_tasks(spark, documents, as_if_large, settings):
+    settings({ROWS_PER_SALT: "1000"})
+    node = F.col("id") % 2
+    members = spark.range(0, 200, numPartitions=1).select(F.array("id"), node, 10 + 20_000 * node)
+    contents = documents([(0, "short"), (1, "long")]).toDF("node", "text")
+    joined = near_duplicates._with_texts(members.toDF("tile", "node", "n_shingles"), contents)
+    copies = Counter(map(tuple, joined.select("text", F.spark_partition_id()).collect()))
+    tasks = Counter(text for text, _ in copies)
+    assert copies.total() == 200 and tasks["short"] == 1 and tasks["long"] > 4
+
+
 @pytest.fixture(scope="module")
 def odd_rows():
     text, long = prose(1, 104, 10**9), prose(2, 150_000)
