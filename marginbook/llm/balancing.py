@@ -6,6 +6,9 @@ The pieces of the documents are dealt into pools, and a task partitions each poo
 :mod:`~marginbook.llm.kernels.differencing` can keep within the capacity.
 """
 
+from functools import partial
+from math import ceil, floor
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -13,9 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from marginbook.llm.encoding import token_pieces
-from marginbook.llm.kernels.differencing import balanced_windows
-from marginbook.llm.kernels.texts import offsets_of
+from marginbook.llm.encoding import ids_of, token_pieces
+from marginbook.llm.kernels.differencing import balanced_windows, cut_to_fit
+from marginbook.llm.kernels.texts import cut, offsets_of
 from marginbook.llm.packing import Packing
 from marginbook.llm.pools import pack_in_pools
 from marginbook.llm.sequences import POOL_TOKENS, fill_in_pools
@@ -53,19 +56,45 @@ def fill_windows(
     window: int = WINDOW,
     longest_piece: int | None = None,
     pool_tokens: int = POOL_TOKENS,
+    max_padding: float | None = None,
 ) -> DataFrame:
     """The documents as balanced windows of token ids, in the form of :func:`~marginbook.llm.sequences.fill_sequences`.
 
     Texts are cut into pieces of ``longest_piece``, by default a window. Shorter pieces leave less padding, but cut more
-    documents. Odd rows are treated as by :func:`~marginbook.llm.encoding.token_pieces`.
+    documents. With ``max_padding``, a pool gets no more windows than leave that share of them empty, or than its tokens
+    need, and only the pieces that then do not fit are cut further. Odd rows are treated as by
+    :func:`~marginbook.llm.encoding.token_pieces`.
     """
+    if max_padding is not None and not 0 <= max_padding < 1:
+        raise ValueError("max_padding must be a share below 1")
     pieces = token_pieces(documents, tokenizer, end_id, min(longest_piece or window, window))
-    return fill_in_pools(pieces, lambda sizes: balance(sizes, window), end_id, pool_tokens)
+    return fill_in_pools(pieces, partial(_plan_pool, window, max_padding), end_id, pool_tokens)
 
 
 def balance(sizes: np.ndarray, window: int) -> Packing:
     """Where the items lie, each window's in the given order. One whose load is a power of two needs no padding."""
-    bins = balanced_windows(sizes, window)
+    return _laid_out(balanced_windows(sizes, window), sizes, window)
+
+
+def _plan_pool(window: int, max_padding: float | None, pool: pa.Table) -> tuple[pa.Table, Packing]:
+    sizes = pool["n_tokens"].to_numpy()
+    packing, filled = balance(sizes, window), sizes.sum() / window
+    allowed = len(sizes) if max_padding is None else max(ceil(filled), floor(filled / (1 - max_padding)))
+    if len(packing.loads) <= allowed:
+        return pool, packing
+
+    # The parts are in the order of their pieces, so the ids stay as they are and only get new borders.
+    (pieces, starts, sizes, bins), ids = cut_to_fit(sizes, window, allowed), ids_of(pool)
+    parts = {
+        "doc_id": pool["doc_id"].take(pieces),
+        "doc_offset": pool["doc_offset"].to_numpy()[pieces] + starts,
+        "n_tokens": sizes,
+        "ids": cut(ids.tobytes(), offsets_of(sizes) * ids.itemsize),
+    }
+    return pa.table(parts), _laid_out(bins, sizes, window)
+
+
+def _laid_out(bins: np.ndarray, sizes: np.ndarray, window: int) -> Packing:
     loads, order = np.bincount(bins, sizes).astype(np.int64), np.argsort(bins, kind="stable")
     offsets = np.empty_like(bins)
     offsets[order] = offsets_of(sizes[order])[:-1] - offsets_of(loads)[bins[order]]

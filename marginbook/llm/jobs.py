@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from marginbook.llm.balancing import WINDOW, balance_pieces
+from marginbook.llm.balancing import WINDOW, balance_pieces, fill_windows
 from marginbook.llm.chat import CHUNK_CHARS, rotate_perspectives
 from marginbook.llm.corpus import in_fold, read_table, settled, text_bytes
 from marginbook.llm.decontamination import Matching, find_contamination
@@ -20,7 +20,7 @@ from marginbook.llm.encoding import token_pieces
 from marginbook.llm.kernels.gru import Shape
 from marginbook.llm.kernels.minhash import MinHash
 from marginbook.llm.language_model import train_and_score
-from marginbook.llm.manifest import TreeShape, write_manifest
+from marginbook.llm.manifest import Manifest, TreeShape, write_manifest
 from marginbook.llm.near_duplicates import group_near_duplicates
 from marginbook.llm.packing import pack_documents
 from marginbook.llm.pii.detector import Boosting, find_personal_data, fit_detector
@@ -31,7 +31,7 @@ from marginbook.llm.repeats import remove_repeats
 from marginbook.llm.sequences import fill_sequences
 from marginbook.llm.tokens import count_tokens, load_counter, tokenizer_file
 from marginbook.llm.toxicity import ToxicityModel, fit_toxicity, toxicity_score
-from marginbook.llm.vector_codes import Quantizing, encode_vectors, fit_codebooks
+from marginbook.llm.vector_codes import Quantizing, encode_vectors, fit_codebooks, read_codebooks, write_codebooks
 from marginbook.operators.joins import lookup_join
 from marginbook.sources.workspace import output_folder
 
@@ -157,6 +157,17 @@ def dataset_manifest(
     return manifest.proofs().withColumnsRenamed({"key": "doc_id", "shard": "lang"})
 
 
+def dataset_changes(spark: SparkSession, data_dir: str, manifest_dir: str, root: str) -> DataFrame:
+    """The documents that were added, removed or altered since the manifest with this root was stored.
+
+    Only the root has to be trusted: a manifest whose leaves do not give it is refused.
+    """
+    manifest = Manifest(spark, manifest_dir)
+    if manifest.root != root or not manifest.is_intact():
+        raise ValueError(f"the leaves in {manifest_dir} do not give the root {root}")
+    return manifest.changes(read_table(spark, data_dir, "documents")).withColumnRenamed("key", "doc_id")
+
+
 def balanced_sequences(
     spark: SparkSession,
     data_dir: str,
@@ -174,6 +185,19 @@ def balanced_sequences(
     )
 
 
+def training_windows(
+    spark: SparkSession,
+    data_dir: str,
+    tokenizer: str | None = None,
+    end_id: int = 1,
+    window: int = WINDOW,
+    max_padding: float | None = 0.01,
+) -> DataFrame:
+    """The documents as balanced windows of token ids, cut where more than the share ``max_padding`` would be empty."""
+    documents, encoder = read_table(spark, data_dir, "documents"), Tokenizer.from_file(str(tokenizer_file(tokenizer)))
+    return fill_windows(documents, encoder, end_id, window, max_padding=max_padding)
+
+
 def vector_codes(spark: SparkSession, data_dir: str, quantizing: Quantizing = Quantizing()) -> DataFrame:
     """Each embedding's code in hex, its error and that of its whole label, and a digest of the codebooks."""
     embeddings = read_table(spark, data_dir, "embeddings")
@@ -186,6 +210,23 @@ def vector_codes(spark: SparkSession, data_dir: str, quantizing: Quantizing = Qu
     )
 
 
+def compressed_vectors(
+    spark: SparkSession, data_dir: str, codebooks_dir: str, quantizing: Quantizing = Quantizing()
+) -> DataFrame:
+    """The embeddings with a code of a few bytes and its error in place of each vector.
+
+    The first run that has usable vectors fits the codebooks and stores them in ``codebooks_dir``. Later runs use those,
+    so that the codes of all deliveries mean the same.
+    """
+    embeddings = read_table(spark, data_dir, "embeddings")
+    codebooks = read_codebooks(spark, codebooks_dir)
+    if codebooks is None:
+        codebooks = fit_codebooks(embeddings, quantizing)
+        if codebooks.entries.size:
+            write_codebooks(spark, codebooks, codebooks_dir)
+    return encode_vectors(embeddings, codebooks).drop("embedding")
+
+
 def train_toxicity(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """The classifier for the folder's documents and the labels outside the test fold."""
     return fit_toxicity(read_table(spark, data_dir, "documents"), _training_labels(spark, data_dir))

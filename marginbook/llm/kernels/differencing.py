@@ -9,6 +9,8 @@ from heapq import heapify, heappop, heappush
 
 import numpy as np
 
+from marginbook.llm.kernels.texts import offsets_of
+
 
 def balanced_windows(sizes: np.ndarray, capacity: int) -> np.ndarray:
     """The window, counted from 0, of each item of 1 to ``capacity``.
@@ -27,6 +29,29 @@ def balanced_windows(sizes: np.ndarray, capacity: int) -> np.ndarray:
     return np.unique(windows, return_inverse=True)[1]
 
 
+def cut_to_fit(sizes: np.ndarray, capacity: int, count: int) -> np.ndarray:
+    """Parts of the items in at most ``count`` windows that can hold them all, as rows of item, start, size and window.
+
+    After differencing, each overfull window is cut at its capacity and closed, its longest items last. What is cut off
+    is differenced anew with the items of the windows that are still open. So a window costs at most one cut.
+    """
+    placed, closed = [], 0
+    waiting = np.stack([np.arange(len(sizes)), np.zeros_like(sizes), sizes])
+    while waiting.size:
+        windows = difference(waiting[-1].tolist(), count - closed)
+        order = np.lexsort((waiting[-1], windows))
+        (items, starts, sizes), windows = waiting[:, order], windows[order]
+        loads = np.bincount(windows, sizes).astype(np.int64)
+        closing = (loads >= capacity) | (loads.max() <= capacity)
+        room = capacity - (offsets_of(sizes)[:-1] - offsets_of(loads)[windows])
+        kept = np.clip(room, 0, sizes) * closing[windows]
+        placed.append(np.stack([items, starts, kept, closed + offsets_of(closing)[windows]])[:, kept > 0])
+        waiting = np.stack([items, starts + kept, sizes - kept])[:, kept < sizes]
+        closed += int(closing.sum())
+    parts = np.hstack(placed)
+    return parts[:, np.lexsort(parts[1::-1])]
+
+
 def difference(sizes: list[int], count: int) -> np.ndarray:
     """Deal one or more items into at most ``count`` windows of near-equal load. Ties go to the earlier item.
 

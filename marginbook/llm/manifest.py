@@ -77,14 +77,14 @@ def write_manifest(
     pass. Other columns are ignored. Without rows there is no root.
     """
     folder = Folder(rows.sparkSession, path)
-    leaves = rows.select(rows[shard].cast("string"), rows[key], leaf_hash(*fields)).toDF("shard", "key", "digest")
-    shards = _store_levels(settled(leaves), f"{folder.path}/{_SHARDS}", shape)
+    columns = {"fields": list(fields), "key": key, "shard": shard}
+    shards = _store_levels(settled(_leaves(rows, **columns)), f"{folder.path}/{_SHARDS}", shape)
     subroots = shards[-1].select(F.lit(""), "shard", "digest").toDF("shard", "key", "digest")
     top = _store_levels(subroots, f"{folder.path}/{_TOP}", shape)
     root = next((node.digest for node in top[-1].collect()), None)
     # The summary comes last, so that a manifest whose writing was stopped cannot be opened.
     levels = {_SHARDS: len(shards), _TOP: len(top)}
-    folder.write_json(_SUMMARY, {"root": root, "fields": list(fields), "shape": asdict(shape), "levels": levels})
+    folder.write_json(_SUMMARY, {"root": root, **columns, "shape": asdict(shape), "levels": levels})
     return Manifest(rows.sparkSession, path)
 
 
@@ -95,7 +95,7 @@ class Manifest:
         self._spark, self._folder = spark, Folder(spark, path)
         summary = self._folder.read_json(_SUMMARY)
         self.root, self.fields, self.shape = summary["root"], summary["fields"], TreeShape(**summary["shape"])
-        self._level_counts = summary["levels"]
+        self._key, self._shard, self._level_counts = summary["key"], summary["shard"], summary["levels"]
 
     def proofs(self, wanted: DataFrame | None = None) -> DataFrame:
         """Per stored leaf its ``key``, ``shard``, ``leaf``, ``subroot``, ``root`` and ``proof``.
@@ -121,6 +121,28 @@ class Manifest:
             *[F.col("note")[name].alias(name) for name in others],
         )
 
+    def is_intact(self) -> bool:
+        """Whether the stored leaves, and no others, give the ``root``. All levels above them are regenerated."""
+        shards, top = self._stored(_SHARDS), self._stored(_TOP)
+        subroots = _raised(shards[0], self.shape, len(shards) - 1).select(F.col("shard").alias("key"), "digest")
+        roots = _raised(null_safe_join(top[0].drop("digest"), subroots, ["key"], "full"), self.shape, len(top) - 1)
+        return [node.digest for node in roots.take(2)] == ([self.root] if self.root else [])
+
+    def changes(self, rows: DataFrame) -> DataFrame:
+        """The keys under which the rows differ from the stored leaves, as ``ADDED``, ``REMOVED`` or ``ALTERED``.
+
+        Per ``key``, ``surplus`` rows have no leaf and ``missing`` leaves have no row. Every copy of a repeated row
+        counts, null keys count as one key, and other columns are ignored. No rows means that nothing has changed.
+        """
+        stored = self._stored(_SHARDS)[0].select("shard", "key", "digest", F.lit(-1).alias("copies"))
+        given = _leaves(rows, self.fields, self._key, self._shard).withColumn("copies", F.lit(1))
+        copies, surplus, missing = F.col("copies"), F.col("surplus"), F.col("missing")
+        unmatched = stored.union(given).groupBy("shard", "key", "digest").agg(F.sum(copies).alias("copies"))
+        counts = {"surplus": F.greatest(copies, F.lit(0)), "missing": F.greatest(-copies, F.lit(0))}
+        by_key = unmatched.where(copies != 0).groupBy("key").agg(*[F.sum(n).alias(name) for name, n in counts.items()])
+        change = F.when(missing == 0, "ADDED").when(surplus == 0, "REMOVED").otherwise("ALTERED")
+        return by_key.select("key", change.alias("change"), surplus, missing)
+
     def _stored(self, tree: str) -> list[DataFrame]:
         levels = range(0, self._level_counts[tree] * self.shape.stride, self.shape.stride)
         return [self._spark.read.parquet(f"{self._folder.path}/{tree}/level-{level}") for level in levels]
@@ -156,6 +178,10 @@ class Manifest:
         return bind(lambda steps: F.transform("children", lambda child: prove(steps, child)), steps)
 
 
+def _leaves(rows: DataFrame, fields: Sequence[str], key: str, shard: str) -> DataFrame:
+    return rows.select(rows[shard].cast("string"), rows[key], leaf_hash(*fields)).toDF("shard", "key", "digest")
+
+
 def _store_levels(leaves: DataFrame, path: str, shape: TreeShape) -> list[DataFrame]:
     """Write the leaves ``(shard, key, digest)`` and each ``stride``-th level above, up to one node per shard.
 
@@ -173,12 +199,18 @@ def _store_levels(leaves: DataFrame, path: str, shape: TreeShape) -> list[DataFr
     stored = [store(placed.toDF(*_PLACE, "width", "digest", "key"), 0)]
     widest = stored[0].agg(F.max("width")).first()[0] or 0
     while len(stored) == 1 or shape.span ** (len(stored) - 1) < widest:
-        width, apex = F.expr(f"(width - 1) div {shape.span} + 1"), F.element_at(_regenerated(shape), -1)[0]
-        parents = _subtrees(stored[-1], shape).select(*_PLACE, width, apex).toDF(*_PLACE, "width", "digest")
-        stored.append(store(parents, len(stored) * shape.stride))
+        stored.append(store(_raised(stored[-1], shape), len(stored) * shape.stride))
     return stored
 
 
+def _raised(nodes: DataFrame, shape: TreeShape, tiers: int = 1) -> DataFrame:
+    """The nodes that lie so many stored levels above the given ones."""
+    width, apex = F.expr(f"(width - 1) div {shape.span} + 1"), F.element_at(_regenerated(shape), -1)[0]
+    for _ in range(tiers):
+        nodes = _subtrees(nodes, shape).select(*_PLACE, width, apex).toDF(*_PLACE, "width", "digest")
+    return nodes
+
+
 def _subtrees(nodes: DataFrame, shape: TreeShape) -> DataFrame:
     """Per node of the next stored level, the ``digests`` of its stored descendants and the ``width`` of their level."""
     in_order = F.sort_array(F.collect_list(F.struct("position", "digest")))["digest"]

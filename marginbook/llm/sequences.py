@@ -49,17 +49,20 @@ def fill_sequences(
         raise ValueError(f"the tokenizer must know {end_token}")
     if min(costs) < 1:
         raise ValueError("sequence lengths must be positive")
-    pieces = token_pieces(documents, tokenizer, end_id, max(costs))
-    return fill_in_pools(pieces, lambda sizes: best_fit(sizes.tolist(), costs), end_id, pool_tokens)
+
+    def plan(pool: pa.Table) -> tuple[pa.Table, Packing]:
+        return pool, best_fit(pool["n_tokens"].to_numpy().tolist(), costs)
+
+    return fill_in_pools(token_pieces(documents, tokenizer, end_id, max(costs)), plan, end_id, pool_tokens)
 
 
 def fill_in_pools(
-    pieces: DataFrame, plan: Callable[[np.ndarray], Packing], padding: int, pool_tokens: int
+    pieces: DataFrame, plan: Callable[[pa.Table], tuple[pa.Table, Packing]], padding: int, pool_tokens: int
 ) -> DataFrame:
-    """Sequences of the given token pieces, which lie where ``plan`` puts their sizes."""
+    """Sequences of the given token pieces. ``plan`` gives a pool's pieces, perhaps cut further, and where they lie."""
 
     def fill(pool: pa.Table) -> pa.Table:
-        packing = plan(pool["n_tokens"].to_numpy())
+        pool, packing = plan(pool)
         return pa.table(
             {
                 "sequence_id": np.arange(len(packing.loads)),

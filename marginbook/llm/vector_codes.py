@@ -13,12 +13,15 @@ from math import inf, isqrt, nan
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginbook.llm.corpus import with_fields
 from marginbook.llm.kernels.equal_average import EqualAverageSearch
 from marginbook.llm.kernels.texts import cut, flatten, struct
+from marginbook.sources.files import Folder
+
+_CODEBOOKS = "codebooks.json"
 
 
 @dataclass(frozen=True)
@@ -93,6 +96,21 @@ def fit_codebooks(embeddings: DataFrame, quantizing: Quantizing = Quantizing())
     return codebooks
 
 
+def write_codebooks(spark: SparkSession, codebooks: Codebooks, path: str) -> None:
+    """Store the codebooks in a folder that has none yet. Replacing them would change the meaning of all their codes."""
+    entries = {"shape": codebooks.entries.shape, "entries": codebooks.entries.ravel().tolist()}
+    Folder(spark, path).write_json(_CODEBOOKS, {"scale": codebooks.scale, **entries})
+
+
+def read_codebooks(spark: SparkSession, path: str) -> Codebooks | None:
+    """The codebooks that :func:`write_codebooks` has stored in a folder, if any."""
+    folder = Folder(spark, path)
+    if not folder.exists(_CODEBOOKS):
+        return None
+    stored = folder.read_json(_CODEBOOKS)
+    return Codebooks(np.array(stored["entries"], np.int64).reshape(stored["shape"]), stored["scale"])
+
+
 def encode_vectors(embeddings: DataFrame, codebooks: Codebooks) -> DataFrame:
     """Add ``code``, a byte per part of the ``embedding``, and ``error``, its squared distance in scaled units.
 

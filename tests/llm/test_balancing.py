@@ -1,5 +1,6 @@
 import random
 import zlib
+from collections import Counter
 from itertools import groupby
 
 import numpy as np
@@ -9,8 +10,8 @@ from tokenizers import Tokenizer
 
 from marginbook.llm.balancing import balance, balance_pieces, fill_windows
 from marginbook.llm.encoding import encoder_of, token_pieces
-from marginbook.llm.jobs import balanced_sequences
-from marginbook.llm.kernels.differencing import balanced_windows, difference
+from marginbook.llm.jobs import balanced_sequences, training_windows
+from marginbook.llm.kernels.differencing import balanced_windows, cut_to_fit, difference
 from marginbook.llm.tokens import tokenizer_file
 from marginbook.sources.constants import constant_table
 from tests.llm.helpers import prose, unordered, with_clashes
@@ -118,3 +119,41 @@ def test_the_sample_is_packed_whole_into_even_windows(spark, corpus, corpus_text
             assert piece.offset == loads[-1]
             loads[-1] += piece.length
     assert 1800 < min(loads) and max(loads) <= 2048 and np.mean(loads) > 0.96 * 2048
+
+
+def tokens_of(windows):
+    """Every token in some filled windows, with its document and its place there."""
+    placed = [(segment, row.input_ids[segment.start : segment.end]) for row in windows for segment in row.segments]
+    return Counter((segment.doc_id, *token) for segment, ids in placed for token in enumerate(ids, segment.doc_offset))
+
+
+def plain_tokens(rows, tokenizer):
+    whole = plain_pieces(rows, tokenizer, 10**9)
+    return Counter((doc_id, *token) for doc_id, _, ids, _ in whole for token in enumerate(ids))
+
+
+@pytest.mark.parametrize("lengths", [[51], [34], [100], [1, 99, 100], range(1, 101), range(55, 70)])
+@pytest.mark.parametrize("spare", [0, 3])
+def test_items_cut_to_fit_are_whole_and_cost_a_cut_per_window_at_most(lengths, spare):
+    given = np.array(random.Random(spare).choices(lengths, k=300))
+    count = -(-given.sum() // 100) + spare
+    items, starts, sizes, windows = cut_to_fit(given, 100, count)
+    units = [(item, start + step) for item, start, size in zip(items, starts, sizes) for step in range(size)]
+    assert units == [(item, step) for item, size in enumerate(given) for step in range(size)]
+    loads = loads_of(windows, sizes)
+    assert len(loads) <= count and 0 < loads[0] and loads[-1] <= 100 and len(items) < len(given) + count
+
+
+def test_documents_of_just_over_half_a_window_are_padded_no_more_than_allowed(documents, tokenizer):
+    rows = [(doc_id, " the" * 32) for doc_id in range(400)] + [(None, None), (400, ""), (400, "")]
+    uncut, bounded = (
+        fill_windows(documents(rows), tokenizer, 1, 64, max_padding=share).collect() for share in (None, 0.02)
+    )
+    assert len(uncut) == 400 and np.mean([row.n_tokens for row in bounded]) >= 0.98 * 64
+    assert tokens_of(uncut) == tokens_of(bounded) == plain_tokens(rows, tokenizer)
+
+
+def test_the_windows_of_the_sample_hold_every_token_and_little_else(spark, corpus, corpus_texts, tokenizer):
+    windows = training_windows(spark, corpus).collect()
+    assert tokens_of(windows) == plain_tokens(corpus_texts.items(), tokenizer)
+    assert max(row.n_tokens for row in windows) <= 2048 and np.mean([row.n_tokens for row in windows]) >= 0.99 * 2048

@@ -1,9 +1,12 @@
+import shutil
 from itertools import groupby
 
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from marginbook.llm.jobs import DOCUMENT_FIELDS, dataset_manifest
+from marginbook.llm.jobs import DOCUMENT_FIELDS, dataset_changes, dataset_manifest
 from marginbook.llm.manifest import Manifest, TreeShape, fold_proof, leaf_hash, write_manifest
 from marginbook.sources.constants import constant_table
 from tests.llm.helpers import assert_built_in, sha256, unordered, with_clashes
@@ -84,8 +87,37 @@ def test_a_lone_row_is_its_own_root_and_no_rows_have_none(table, tmp_path):
     assert lone.root == sha256("1:13:web2:en1:22:hi") and as_plain(lone.proofs()) == unordered(plain_proofs([row]))
     empty = write_manifest(table([]), str(tmp_path / "empty"), DOCUMENT_FIELDS)
     assert empty.root is None and empty.proofs().collect() == []
+    assert lone.is_intact() and empty.is_intact()
 
 
 def test_the_sample_has_the_proofs_of_its_whole_tree(spark, corpus):
     rows = spark.read.parquet(f"{corpus}/documents.parquet").select(*DOCUMENT_FIELDS).collect()
     assert as_plain(dataset_manifest(spark, corpus)) == unordered(plain_proofs(rows))
+
+
+def test_added_removed_and_altered_rows_are_named(table, tmp_path):
+    rows = [(number, "web", "en", 1, "a") for number in range(20)] + [(None,) * 5, *[(30, "web", None, 0, "")] * 3]
+    manifest = write_manifest(table(rows), str(tmp_path), DOCUMENT_FIELDS, shape=TreeShape(stride=2))
+    assert manifest.is_intact() and manifest.changes(with_clashes(table(rows[::-1]), "digest", "copies")).isEmpty()
+
+    later = [(0, "web", "en", 1, "b"), (1, "web", "de", 1, "a"), *rows[3:-2], rows[5], (None, None, None, None, "")]
+    altered, added = [(0, "ALTERED", 1, 1), (1, "ALTERED", 1, 1)], [(5, "ADDED", 1, 0), (None, "ADDED", 1, 0)]
+    expected = [*altered, *added, (2, "REMOVED", 0, 1), (30, "REMOVED", 0, 2)]
+    assert unordered(manifest.changes(table(later)).collect()) == unordered(expected)
+    assert manifest.changes(table([])).agg(F.sum("missing")).first()[0] == len(rows)
+
+
+def test_rows_cannot_be_hidden_by_dropping_their_leaves_too(spark, table, tmp_path):
+    rows = [(number, "web", "en" if number < 16 else "de", 1, "a") for number in range(20)]
+    table(rows[4:]).write.parquet(str(tmp_path / "documents.parquet"))
+    genuine, forged = tmp_path / "genuine", tmp_path / "forged"
+    root = write_manifest(table(rows), str(genuine), DOCUMENT_FIELDS, shape=TreeShape(stride=2)).root
+    assert sorted(row.doc_id for row in dataset_changes(spark, tmp_path, str(genuine), root).collect()) == [0, 1, 2, 3]
+
+    # A forgery made up for the test: a whole subtree is gone, so all remaining proofs still fold to the root.
+    shutil.copytree(genuine, forged, ignore=lambda folder, _: ["level-0"] if str(folder).endswith("shards") else [])
+    leaves = pq.read_table(genuine / "shards/level-0").filter(pc.field("key") >= 4)
+    pq.write_to_dataset(leaves, forged / "shards/level-0")
+    for manifest_dir, trusted in [(forged, root), (genuine, sha256("another root"))]:
+        with pytest.raises(ValueError, match="do not give the root"):
+            dataset_changes(spark, tmp_path, str(manifest_dir), trusted)

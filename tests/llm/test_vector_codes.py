@@ -5,9 +5,16 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from marginbook.llm.jobs import vector_codes
+from marginbook.llm.jobs import compressed_vectors, vector_codes
 from marginbook.llm.kernels.equal_average import EqualAverageSearch
-from marginbook.llm.vector_codes import Quantizing, decoded, encode_vectors, fit_codebooks
+from marginbook.llm.vector_codes import (
+    Quantizing,
+    decoded,
+    encode_vectors,
+    fit_codebooks,
+    read_codebooks,
+    write_codebooks,
+)
 from marginbook.sources.constants import constant_table
 from tests.llm.helpers import sha256, unordered, with_clashes
 
@@ -95,3 +102,18 @@ def test_no_rows_give_no_codes(spark, embeddings, tmp_path):
 def test_the_sample_gets_the_codes_of_a_full_search(spark, corpus):
     rows = spark.read.parquet(f"{corpus}/embeddings.parquet").select("vec_id", "embedding", "label").sort("vec_id")
     assert unordered(vector_codes(spark, corpus).collect()) == unordered(plain_report(rows.collect()))
+
+
+def test_later_vectors_are_coded_with_the_stored_codebooks(spark, embeddings, tmp_path):
+    folder, quantizing = str(tmp_path / "codebooks"), Quantizing(parts=2, entries=2)
+
+    def restored(delivery, rows):
+        embeddings(rows).write.parquet(str(tmp_path / delivery / "embeddings.parquet"))
+        codes = compressed_vectors(spark, str(tmp_path / delivery), folder, quantizing)
+        return dict(codes.select("vec_id", decoded("code", read_codebooks(spark, folder))).collect())
+
+    assert restored("unusable", [(0, None, 0)]) == {} and read_codebooks(spark, folder) is None
+    assert restored("first", [(1, [0.0, -1.0], 0), (2, [8.0, 0.5], None)]) == {1: [0.0, -1.0], 2: [8.0, 0.5]}
+    assert restored("second", [(3, [7.0, -0.75], 0), (4, [nan, 0.0], 0)]) == {3: [8.0, -1.0]}
+    with pytest.raises(OSError):
+        write_codebooks(spark, read_codebooks(spark, folder), folder)
