@@ -26,6 +26,10 @@ GENERIC_SUBPRODUCT = "20"
 # A raw key that was renumbered, the first period of its new variant, and that variant.
 RENUMBERED_PRODUCT = "VD-2@202401=8"
 
+# The columns whose text is compared with codes: those that steer a detail row's postings, and all of them.
+POSTING_CODES = ("source", "service", "product", "subproduct", "tax_id")
+CODE_COLUMNS = (*POSTING_CODES, "source_flag", "terminal")
+
 ACQUIRING = "ACQUIRING"
 NON_ACQUIRING_SERVICES = ("LOANS", "TOPUPS")
 

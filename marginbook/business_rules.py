@@ -14,6 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import SparkSession
 
 from marginbook import settings
+from marginbook.business import CODE_COLUMNS
 
 
 class BasicProduct(NamedTuple):
@@ -44,6 +45,7 @@ class BusinessRules:
         generic_subproducts: The subproducts that stand for the product itself.
         renumberings: The changes of variants.
         absent_measures: Names or patterns of measures that a table or a file may lack, and that then count as null.
+        loose_codes: The code columns in which case and trailing spaces do not matter. They are read in capitals.
     """
 
     sponsor_tax_ids: tuple[str, ...]
@@ -53,6 +55,7 @@ class BusinessRules:
     generic_subproducts: tuple[str, ...]
     renumberings: tuple[Renumbering, ...]
     absent_measures: tuple[str, ...]
+    loose_codes: tuple[str, ...]
 
     @classmethod
     def of(cls, spark: SparkSession) -> "BusinessRules":
@@ -78,6 +81,8 @@ class BusinessRules:
                 raise ValueError(f"{name} must be FAMILY,VARIANT,SUBPRODUCT")
             return BasicProduct(*parts)
 
+        if not set(loose_codes := listed(settings.LOOSE_CODES)) <= set(CODE_COLUMNS):
+            raise ValueError(f"{settings.LOOSE_CODES} may name only {', '.join(CODE_COLUMNS)}")
         renumbered = parsed(settings.RENUMBERED_PRODUCTS, r"(.+)@([0-9]{6})=(.+)")
         return cls(
             sponsor_tax_ids=listed(settings.SPONSOR_TAX_IDS),
@@ -87,6 +92,7 @@ class BusinessRules:
             generic_subproducts=listed(settings.GENERIC_SUBPRODUCTS),
             renumberings=tuple(Renumbering(key, int(since), variant) for key, since, variant in renumbered),
             absent_measures=listed(settings.ABSENT_MEASURES),
+            loose_codes=loose_codes,
         )
 
     def may_lack(self, measure: str) -> bool:

@@ -41,6 +41,7 @@ _SETTING_OPTIONS = {
     settings.GENERIC_SUBPRODUCTS: ("--generic-subproducts", "the subproducts that stand for the product itself"),
     settings.RENUMBERED_PRODUCTS: ("--renumbered-products", "RAW_KEY@PERIOD=VARIANT for each change of a variant"),
     settings.ABSENT_MEASURES: ("--absent-measures", "names or patterns of measures that the tables may lack"),
+    settings.LOOSE_CODES: ("--loose-codes", "the code columns in which case and trailing spaces do not matter"),
 }
 
 

@@ -1,4 +1,4 @@
-"""Merchant codes and tax ids, which arrive as free text."""
+"""Merchant codes, tax ids and other codes, which arrive as free text."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +16,11 @@ def safe_key(code: Column | str) -> Column:
     return F.when(text.rlike(_NUMBER), text.try_cast("bigint"))
 
 
+def loose_code(code: Column | str) -> Column:
+    """The one spelling of all codes that differ only in case and trailing spaces. Leading spaces still matter."""
+    return F.upper(F.rtrim(code))
+
+
 def has_sponsor_id(rules: BusinessRules) -> Column:
     """Whether a detail row's tax id is exactly one of the sponsor's; null if it has none."""
     return F.when(F.col("tax_id").isNotNull(), F.col("tax_id").isin(*rules.sponsor_tax_ids))

@@ -13,6 +13,7 @@ SUBSIDIARY_BASIC = "spark.marginbook.subsidiaryBasicProduct"
 GENERIC_SUBPRODUCTS = "spark.marginbook.genericSubproducts"
 RENUMBERED_PRODUCTS = "spark.marginbook.renumberedProducts"
 ABSENT_MEASURES = "spark.marginbook.absentMeasures"
+LOOSE_CODES = "spark.marginbook.looseCodes"
 
 TUNING_DEFAULTS = {BROADCAST_BYTES: str(128 * 2**20), ROWS_PER_SALT: "250000"}
 BUSINESS_DEFAULTS = {
@@ -23,6 +24,7 @@ BUSINESS_DEFAULTS = {
     GENERIC_SUBPRODUCTS: business.GENERIC_SUBPRODUCT,
     RENUMBERED_PRODUCTS: business.RENUMBERED_PRODUCT,
     ABSENT_MEASURES: "",
+    LOOSE_CODES: "",
 }
 
 

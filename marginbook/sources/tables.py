@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from marginbook.business_rules import BusinessRules
+from marginbook.functions.codes import loose_code
 from marginbook.functions.periods import in_periods
 from marginbook.sources import layout
 from marginbook.sources.chart import Line, Term, load_lines, load_terms
@@ -64,6 +65,13 @@ class Tables:
             return rows
         return rows.where(in_periods(rows.schema[layout.PERIOD_COLUMNS[name]], *self.periods))
 
+    def as_read(self, name: str, rows: DataFrame) -> DataFrame:
+        """Stored rows of that table as the jobs see them: in the period range, and with one spelling of loose codes."""
+        prefix = layout.MIGRATED_PREFIX if name == layout.MIGRATED else ""
+        loose = {prefix + code for code in self.rules.loose_codes}.intersection(rows.columns)
+        rows = self.in_range(name, rows)
+        return rows.withColumns({column: loose_code(column) for column in loose}) if loose else rows
+
     def read(self, name: str) -> DataFrame:
         """The table of that name, with the columns of all its scanned files."""
         table, layouts = self._open_catalog(name) if self.in_catalog else self._open_files(name)
@@ -73,7 +81,7 @@ class Tables:
             require_measures(table.schema, sorted(set(find_measures(declared)).intersection(table.columns)))
             if gaps := find_gaps(layouts, find_measures(table.schema), self.rules):
                 table = without_silent_gaps(table, gaps)
-        return self.in_range(name, table)
+        return self.as_read(name, table)
 
     def require_files(self, name: str, files: Sequence[str], measures: Iterable[str]) -> None:
         """Fail unless each of these files of that table has sound keys, and the measures that it may not lack."""

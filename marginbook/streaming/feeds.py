@@ -62,7 +62,7 @@ class Feed:
 
         # A stream reads a folder or a pattern, so a table that is a single file is given as a pattern.
         single_file = Folder(tables.spark, tables.data_dir).is_file(f"{table}.parquet")
-        self.rows = tables.in_range(table, reader.parquet(tables.path(f"{{{table}}}") if single_file else self._path))
+        self.rows = tables.as_read(table, reader.parquet(tables.path(f"{{{table}}}") if single_file else self._path))
 
     def check_new_files(self) -> None:
         """Fail if a file that has arrived since the last check has a wrong key or lacks one of the measures."""
