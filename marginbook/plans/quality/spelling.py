@@ -1,7 +1,7 @@
 """What it is worth that codes are compared exactly.
 
-Many warehouses take ``'core '`` for ``'CORE'``. These jobs do not, unless ``spark.marginbook.looseCodes`` says so. Where
-a statement has to tie to such a warehouse's, the difference between the two readings is the first thing to rule out.
+Many warehouses take ``'core '`` for ``'CORE'``. These jobs do not, unless ``spark.marginbook.looseCodes`` says so.
+If a statement has to tie to such a warehouse's, the difference between the two readings is the first thing to rule out.
 """
 
 from functools import reduce
