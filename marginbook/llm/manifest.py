@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 
 from marginbook.llm.arrays import bind
 from marginbook.llm.corpus import settled
-from marginbook.operators.joins import null_safe_join, salted_join
+from marginbook.operators.joins import lookup_join, null_safe_join, salted_join
 from marginbook.operators.ranking import running_totals
 from marginbook.sources.files import Folder
 
 _SUMMARY = "_manifest.json"
 _SHARDS, _TOP = "shards", "top"
 _PLACE = ["shard", "position"]
+_LEAF = ["shard", "key", "digest"]
 _PROVEN = ("key", "shard", "leaf", "subroot", "root", "proof")
 
 
@@ -104,22 +105,29 @@ class Manifest:
         ``wanted`` selects by its column ``leaf``, and only the subtrees above those leaves are regenerated. Its other
         columns come back with the proofs, unless named like those above; of several rows for a leaf, the least.
         """
-        shards, top = self._stored(_SHARDS), self._stored(_TOP)
+        shards = self._stored(_SHARDS)
         leaves, others = shards[0], []
         if wanted is not None:
             others = [name for name in wanted.columns if name.lower() not in _PROVEN]
             notes = wanted.groupBy(F.col("leaf").alias("digest")).agg(F.min(F.struct("leaf", *others)).alias("note"))
             leaves = settled(salted_join(leaves, notes, ["digest"]).where(F.col("note").isNotNull()))
+        return self._proven(shards, leaves).select(*_PROVEN, *[F.col("note")[name].alias(name) for name in others])
 
-        root = top[-1].select(*_PLACE, F.array().cast("array<struct<left: string, right: string>>").alias("proof"))
-        subroots = self._descend(top, root.withColumn("subroot", F.lit("")), top[0])
-        apexes = subroots.select("key", F.lit(0), "proof", "digest").toDF(*_PLACE, "proof", "subroot")
-        return self._descend(shards, apexes, leaves).select(
-            *["key", "shard", F.col("digest").alias("leaf"), "subroot"],
-            F.lit(self.root).cast("string").alias("root"),
-            "proof",
-            *[F.col("note")[name].alias(name) for name in others],
-        )
+    def verify(self, rows: DataFrame) -> DataFrame:
+        """All :meth:`proofs`, each with the ``folded_root`` that its row leads to now, and whether it is ``verified``.
+
+        A leaf's row is the one that hashes to it, or else one under its key that has no leaf; of several, the one with
+        the least hash. If there is none, nothing is folded and the leaf is not verified. The copies of a repeated row
+        cannot be told apart, so all fail if one is lost. Null keys count as one key, and other columns are ignored.
+        Rows that were added have no proof; :meth:`changes` lists them.
+        """
+        shards, unmatched, copies = self._stored(_SHARDS), settled(self._unmatched(rows)), F.col("copies")
+        successors = unmatched.where(copies > 0).groupBy("key").agg(F.min("digest").alias("successor"))
+        lost = lookup_join(unmatched.where(copies < 0), successors, ["key"])
+        proven = self._proven(shards, settled(lookup_join(shards[0], lost, _LEAF)))
+        folded = fold_proof(F.when(copies.isNull(), F.col("leaf")).otherwise(F.col("successor")), "proof")
+        verified = F.col("folded_root").eqNullSafe(F.col("root"))
+        return proven.select(*_PROVEN, folded.alias("folded_root")).withColumn("verified", verified)
 
     def is_intact(self) -> bool:
         """Whether the stored leaves, and no others, give the ``root``. All levels above them are regenerated."""
@@ -134,15 +142,27 @@ class Manifest:
         Per ``key``, ``surplus`` rows have no leaf and ``missing`` leaves have no row. Every copy of a repeated row
         counts, null keys count as one key, and other columns are ignored. No rows means that nothing has changed.
         """
-        stored = self._stored(_SHARDS)[0].select("shard", "key", "digest", F.lit(-1).alias("copies"))
-        given = _leaves(rows, self.fields, self._key, self._shard).withColumn("copies", F.lit(1))
         copies, surplus, missing = F.col("copies"), F.col("surplus"), F.col("missing")
-        unmatched = stored.union(given).groupBy("shard", "key", "digest").agg(F.sum(copies).alias("copies"))
         counts = {"surplus": F.greatest(copies, F.lit(0)), "missing": F.greatest(-copies, F.lit(0))}
-        by_key = unmatched.where(copies != 0).groupBy("key").agg(*[F.sum(n).alias(name) for name, n in counts.items()])
+        by_key = self._unmatched(rows).groupBy("key").agg(*[F.sum(n).alias(name) for name, n in counts.items()])
         change = F.when(missing == 0, "ADDED").when(surplus == 0, "REMOVED").otherwise("ALTERED")
         return by_key.select("key", change.alias("change"), surplus, missing)
 
+    def _unmatched(self, rows: DataFrame) -> DataFrame:
+        """The leaves of which the rows have more or fewer ``copies`` than are stored, with that difference."""
+        stored = self._stored(_SHARDS)[0].select(*_LEAF, F.lit(-1).alias("copies"))
+        given = _leaves(rows, self.fields, self._key, self._shard).withColumn("copies", F.lit(1))
+        return stored.union(given).groupBy(*_LEAF).agg(F.sum("copies").alias("copies")).where(F.col("copies") != 0)
+
+    def _proven(self, shards: list[DataFrame], leaves: DataFrame) -> DataFrame:
+        """Some of the stored leaves, with any columns added to them, and their ``leaf``, roots and ``proof``."""
+        top = self._stored(_TOP)
+        root = top[-1].select(*_PLACE, F.array().cast("array<struct<left: string, right: string>>").alias("proof"))
+        subroots = self._descend(top, root.withColumn("subroot", F.lit("")), top[0])
+        apexes = subroots.select("key", F.lit(0), "proof", "digest").toDF(*_PLACE, "proof", "subroot")
+        proven = self._descend(shards, apexes, leaves).withColumnRenamed("digest", "leaf")
+        return proven.withColumn("root", F.lit(self.root).cast("string"))
+
     def _stored(self, tree: str) -> list[DataFrame]:
         levels = range(0, self._level_counts[tree] * self.shape.stride, self.shape.stride)
         return [self._spark.read.parquet(f"{self._folder.path}/{tree}/level-{level}") for level in levels]
@@ -179,7 +199,7 @@ class Manifest:
 
 
 def _leaves(rows: DataFrame, fields: Sequence[str], key: str, shard: str) -> DataFrame:
-    return rows.select(rows[shard].cast("string"), rows[key], leaf_hash(*fields)).toDF("shard", "key", "digest")
+    return rows.select(rows[shard].cast("string"), rows[key], leaf_hash(*fields)).toDF(*_LEAF)
 
 
 def _store_levels(leaves: DataFrame, path: str, shape: TreeShape) -> list[DataFrame]:

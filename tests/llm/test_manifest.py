@@ -1,4 +1,5 @@
 import shutil
+from functools import reduce
 from itertools import groupby
 
 import pyarrow.compute as pc
@@ -88,6 +89,8 @@ def test_a_lone_row_is_its_own_root_and_no_rows_have_none(table, tmp_path):
     empty = write_manifest(table([]), str(tmp_path / "empty"), DOCUMENT_FIELDS)
     assert empty.root is None and empty.proofs().collect() == []
     assert lone.is_intact() and empty.is_intact()
+    assert [leaf.verified for leaf in lone.verify(table([])).collect()] == [False]
+    assert empty.verify(table([row])).collect() == []
 
 
 def test_the_sample_has_the_proofs_of_its_whole_tree(spark, corpus):
@@ -107,6 +110,24 @@ def test_added_removed_and_altered_rows_are_named(table, tmp_path):
     assert manifest.changes(table([])).agg(F.sum("missing")).first()[0] == len(rows)
 
 
+def test_each_leaf_is_verified_against_the_row_that_now_stands_for_it(table, tmp_path, as_if_large):
+    rows = [(number, "web", "en", 1, "a") for number in range(12)]
+    rows += [(None,) * 5, (20, "web", "de", 1, "one"), (20, "web", "de", 1, "other"), *[(30, "web", None, 0, "")] * 3]
+    manifest = write_manifest(table(rows), str(tmp_path), DOCUMENT_FIELDS, shape=TreeShape(stride=2))
+
+    # A longer text, another shard, a lost row, one of two rows under a key, and one of three copies.
+    now = {rows[0]: (0, "web", "en", 1, "a" * 10**6), rows[1]: (1, "web", "de", 1, "a"), rows[2]: None}
+    now |= {rows[13]: (20, "web", "de", 2, "one"), rows[-1]: (30, "web", None, 0, None)}
+    later = [*filter(None, (now.get(row, row) for row in rows[:-2])), *rows[-2:], (99, "web", "en", 1, "added")]
+    claims, expected = {leaf_of(row): now.get(row, row) for row in rows}, []
+    for key, _, leaf, _, root, steps in plain_proofs(rows):
+        folded = claims[leaf] and reduce(lambda node, step: sha256(node.join(step)), steps, leaf_of(claims[leaf]))
+        expected.append((key, leaf, folded, folded == root))
+    verdicts = manifest.verify(with_clashes(table(later), "digest", "copies", "successor", "verified"))
+    assert unordered(verdicts.select("key", "leaf", "folded_root", "verified").collect()) == unordered(expected)
+    assert sorted(key for key, *_, verified in expected if not verified) == [0, 1, 2, 20, 30, 30, 30]
+
+
 def test_rows_cannot_be_hidden_by_dropping_their_leaves_too(spark, table, tmp_path):
     rows = [(number, "web", "en" if number < 16 else "de", 1, "a") for number in range(20)]
     table(rows[4:]).write.parquet(str(tmp_path / "documents.parquet"))
