@@ -16,39 +16,86 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
+from marginbook.llm.corpus import settled, split_by_keys
 from marginbook.llm.encoding import ids_of, token_pieces
 from marginbook.llm.kernels.differencing import balanced_windows, cut_to_fit
 from marginbook.llm.kernels.texts import cut, offsets_of
 from marginbook.llm.packing import Packing
 from marginbook.llm.pools import pack_in_pools
 from marginbook.llm.sequences import POOL_TOKENS, fill_in_pools
+from marginbook.operators.joins import salted_join
 
 WINDOW = 2048
 
-_PLACE = "sequence_id bigint, sequence_offset bigint, sequence_tokens bigint, capacity bigint"
+_ID_BYTES = 4
+_PLACE = """
+    part_offset bigint, part_tokens bigint,
+    sequence_id bigint, sequence_offset bigint, sequence_tokens bigint, capacity bigint
+"""
 
 
-def balance_pieces(pieces: DataFrame, window: int = WINDOW, pool_pieces: int = 4096) -> DataFrame:
+def balance_pieces(
+    pieces: DataFrame, window: int = WINDOW, pool_pieces: int = 4096, max_padding: float | None = None
+) -> DataFrame:
     """Give each piece of 1 to ``window`` ``n_tokens`` its place in a window; any other size is an error.
 
     Adds ``sequence_id``, ``sequence_offset``, the window's ``sequence_tokens`` and the ``capacity`` that it is padded
     to. Columns of these names are replaced. All others stay and travel with their piece, and must be flat. A task packs
     about ``pool_pieces`` at a time. Equal sizes are taken in the order of the other columns, nulls last, so the plan
     does not depend on the partitioning. Repeated rows are all placed, and no rows give no rows.
+
+    A row places the ``part_tokens`` of its piece from ``part_offset`` on. That is the whole piece, unless whole pieces
+    would leave more than the share ``max_padding`` of a pool's windows empty. Then those that overflow are cut, and
+    have a row for each part.
     """
+    _require_share(max_padding)
     place = StructType.fromDDL(_PLACE)
     size = F.col("n_tokens")
     checked = F.when(size.between(1, window), size).otherwise(F.raise_error(f"a piece has not 1 to {window} tokens"))
     pieces = pieces.drop(*place.names).withColumn("n_tokens", checked)
 
     def pack(pool: pa.Table) -> pa.Table:
-        packing = balance(pool["n_tokens"].to_numpy(), window)
+        owners, starts, sizes, packing = _balance_parts(pool["n_tokens"].to_numpy(), window, max_padding)
         added = packing.bins, packing.offsets, packing.loads[packing.bins], packing.capacities[packing.bins]
-        return pa.table([*pool.columns, *added], [*pool.column_names, *place.names])
+        return pa.table([*pool.take(owners).columns, starts, sizes, *added], [*pool.column_names, *place.names])
 
     return pack_in_pools(pieces, F.lit(1), pool_pieces, pack, StructType([*pieces.schema.toNullable(), *place]))
 
 
+def plan_windows(
+    documents: DataFrame,
+    tokenizer: Tokenizer,
+    end_id: int,
+    window: int = WINDOW,
+    longest_piece: int | None = None,
+    max_padding: float | None = None,
+) -> DataFrame:
+    """Where the documents' tokens lie in balanced windows, as by :func:`balance_pieces`, without moving the tokens.
+
+    A row places ``n_tokens`` of the ``doc_tokens`` ids of ``doc_id``, from ``doc_offset`` on. Whoever fills the windows
+    can check them by ``ids_crc32``, which is over four little-endian bytes an id. Only the documents that had to be cut
+    for ``max_padding`` are encoded twice. Odd rows are treated as by :func:`~marginbook.llm.encoding.token_pieces`.
+    """
+    documents = documents.select(F.col("doc_id").cast("bigint"), "text")
+    digests = {"ids_crc32": F.crc32("ids"), "ids_hash": F.xxhash64("ids")}
+    start, size = F.col("part_offset"), F.col("part_tokens")
+
+    def pieces_of(rows: DataFrame) -> DataFrame:
+        longest = min(longest_piece or window, window)
+        return token_pieces(rows, tokenizer, end_id, longest, _ID_BYTES).withColumns(digests)
+
+    placed = settled(balance_pieces(pieces_of(documents).drop("ids"), window, max_padding=max_padding))
+    parts = placed.where(size < F.col("n_tokens"))
+    if not parts.isEmpty():
+        cut_documents, _ = split_by_keys(documents, "doc_id", parts)
+        ids = pieces_of(cut_documents).select(*digests, "ids").distinct()
+        own_ids = F.substring("ids", (start * _ID_BYTES + 1).cast("int"), (size * _ID_BYTES).cast("int"))
+        parts = salted_join(parts, ids, list(digests)).withColumn("ids_crc32", F.crc32(own_ids))
+        placed = placed.where(size == F.col("n_tokens")).unionByName(parts.drop("ids"))
+    narrowed = {"doc_offset": F.col("doc_offset") + start, "n_tokens": size}
+    return placed.withColumns(narrowed).drop("part_offset", "part_tokens", "ids_hash")
+
+
 def fill_windows(
     documents: DataFrame,
     tokenizer: Tokenizer,
@@ -65,8 +112,7 @@ def fill_windows(
     need, and only the pieces that then do not fit are cut further. Odd rows are treated as by
     :func:`~marginbook.llm.encoding.token_pieces`.
     """
-    if max_padding is not None and not 0 <= max_padding < 1:
-        raise ValueError("max_padding must be a share below 1")
+    _require_share(max_padding)
     pieces = token_pieces(documents, tokenizer, end_id, min(longest_piece or window, window))
     return fill_in_pools(pieces, partial(_plan_pool, window, max_padding), end_id, pool_tokens)
 
@@ -76,22 +122,38 @@ def balance(sizes: np.ndarray, window: int) -> Packing:
     return _laid_out(balanced_windows(sizes, window), sizes, window)
 
 
-def _plan_pool(window: int, max_padding: float | None, pool: pa.Table) -> tuple[pa.Table, Packing]:
-    sizes = pool["n_tokens"].to_numpy()
+def _require_share(max_padding: float | None) -> None:
+    if max_padding is not None and not 0 <= max_padding < 1:
+        raise ValueError("max_padding must be a share below 1")
+
+
+def _balance_parts(
+    sizes: np.ndarray, window: int, max_padding: float | None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, Packing]:
+    """Each part's item, start and size, in the order of the items, and where the parts lie."""
+    sizes = sizes.astype(np.int64)
     packing, filled = balance(sizes, window), sizes.sum() / window
     allowed = len(sizes) if max_padding is None else max(ceil(filled), floor(filled / (1 - max_padding)))
     if len(packing.loads) <= allowed:
+        return np.arange(len(sizes)), np.zeros_like(sizes), sizes, packing
+    items, starts, sizes, bins = cut_to_fit(sizes, window, allowed)
+    return items, starts, sizes, _laid_out(bins, sizes, window)
+
+
+def _plan_pool(window: int, max_padding: float | None, pool: pa.Table) -> tuple[pa.Table, Packing]:
+    pieces, starts, sizes, packing = _balance_parts(pool["n_tokens"].to_numpy(), window, max_padding)
+    if len(pieces) == len(pool):
         return pool, packing
 
     # The parts are in the order of their pieces, so the ids stay as they are and only get new borders.
-    (pieces, starts, sizes, bins), ids = cut_to_fit(sizes, window, allowed), ids_of(pool)
+    ids = ids_of(pool)
     parts = {
         "doc_id": pool["doc_id"].take(pieces),
         "doc_offset": pool["doc_offset"].to_numpy()[pieces] + starts,
         "n_tokens": sizes,
         "ids": cut(ids.tobytes(), offsets_of(sizes) * ids.itemsize),
     }
-    return pa.table(parts), _laid_out(bins, sizes, window)
+    return pa.table(parts), packing
 
 
 def _laid_out(bins: np.ndarray, sizes: np.ndarray, window: int) -> Packing:

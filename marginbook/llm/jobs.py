@@ -12,11 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from marginbook.llm.balancing import WINDOW, balance_pieces, fill_windows
+from marginbook.llm.balancing import WINDOW, fill_windows, plan_windows
 from marginbook.llm.chat import CHUNK_CHARS, rotate_perspectives
 from marginbook.llm.corpus import in_fold, read_table, settled, text_bytes
 from marginbook.llm.decontamination import Matching, find_contamination
-from marginbook.llm.encoding import token_pieces
 from marginbook.llm.kernels.gru import Shape
 from marginbook.llm.kernels.minhash import MinHash
 from marginbook.llm.language_model import train_and_score
@@ -175,11 +174,14 @@ def balanced_sequences(
     end_id: int = 1,
     window: int = WINDOW,
     longest_piece: int = WINDOW,
+    max_padding: float | None = 0.05,
 ) -> DataFrame:
-    """Where each piece of each document lies in windows of near-equal length, with a checksum of its token ids."""
+    """Where each piece of each document lies in windows of near-equal length, with a checksum of its token ids.
+
+    A document that fits a window is cut only where more than the share ``max_padding`` would otherwise be empty.
+    """
     documents, encoder = read_table(spark, data_dir, "documents"), Tokenizer.from_file(str(tokenizer_file(tokenizer)))
-    pieces = token_pieces(documents, encoder, end_id, min(longest_piece, window), id_bytes=4)
-    return balance_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), window).select(
+    return plan_windows(documents, encoder, end_id, window, longest_piece, max_padding).select(
         *["doc_id", F.col("doc_offset").alias("start"), F.col("n_tokens").alias("length"), "ids_crc32", "doc_tokens"],
         *["sequence_id", F.col("sequence_offset").alias("offset"), "sequence_tokens", "capacity"],
     )

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from marginbook.llm.balancing import balance, balance_pieces, fill_windows
+from marginbook.llm.balancing import balance, balance_pieces, fill_windows, plan_windows
 from marginbook.llm.encoding import encoder_of, token_pieces
 from marginbook.llm.jobs import balanced_sequences, training_windows
 from marginbook.llm.kernels.differencing import balanced_windows, cut_to_fit, difference
@@ -153,6 +153,25 @@ def test_documents_of_just_over_half_a_window_are_padded_no_more_than_allowed(do
     assert tokens_of(uncut) == tokens_of(bounded) == plain_tokens(rows, tokenizer)
 
 
+def test_a_plan_that_has_to_cut_places_every_token_once_under_its_checksum(documents, tokenizer, as_if_large):
+    rows = [(doc_id, " the" * (doc_id % 30) + " of" * (32 - doc_id % 30)) for doc_id in range(300)]
+    rows += [*[(None, " a" * 32)] * 40, *[(7, " to" * 33)] * 40, (300, None), (301, ""), (302, prose(0, 200))]
+    plan = plan_windows(with_clashes(documents(rows), "ids", "part_offset"), tokenizer, 1, 64, max_padding=0.02)
+    parts = plan.orderBy("sequence_id", "sequence_offset").collect()
+
+    ids_by_document = {(doc_id, total): ids for doc_id, _, ids, total in plain_pieces(rows, tokenizer, 10**9)}
+    placed, loads = Counter(), Counter()
+    for part in parts:
+        ids = ids_by_document[part.doc_id, part.doc_tokens][part.doc_offset : part.doc_offset + part.n_tokens]
+        assert part.ids_crc32 == zlib.crc32(np.array(ids, "<u4").tobytes())
+        assert part.sequence_offset == loads[part.sequence_id]
+        placed.update((part.doc_id, *token) for token in enumerate(ids, part.doc_offset))
+        loads[part.sequence_id] += part.n_tokens
+    assert placed == plain_tokens(rows, tokenizer)
+    assert max(loads.values()) <= 64 and loads.total() >= 0.98 * 64 * len(loads)
+    assert plan_windows(documents([]), tokenizer, 1, max_padding=0.02).collect() == []
+
+
 def test_the_windows_of_the_sample_hold_every_token_and_little_else(spark, corpus, corpus_texts, tokenizer):
     windows = training_windows(spark, corpus).collect()
     assert tokens_of(windows) == plain_tokens(corpus_texts.items(), tokenizer)
