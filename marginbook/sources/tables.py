@@ -19,7 +19,7 @@ from marginbook.sources.files import Folder, path_of
 from marginbook.sources.footers import Layout, PeriodScan, read_layouts
 from marginbook.sources.publishing import sized_by_period
 from marginbook.sources.schema import SchemaError, describe_gaps, find_measures, require_columns, require_measures
-from marginbook.sources.uniform import common_schema, find_gaps, require_sound, without_silent_gaps
+from marginbook.sources.uniform import common_schema, find_gaps, require_sound, with_one_spelling, without_silent_gaps
 
 _CATALOG_PREFIX = "catalog:"
 
@@ -151,6 +151,8 @@ class Tables:
     def _sound_layouts(self, name: str, files: Sequence[str]) -> list[Layout]:
         column = layout.PERIOD_COLUMNS.get(name)
         layouts = read_layouts(self.spark, files, PeriodScan(column, *self.periods) if column else PeriodScan())
+        if self.spark.conf.get("spark.sql.caseSensitive").lower() != "true":
+            layouts = with_one_spelling(name, layouts)
         require_sound(name, layouts)
         return layouts
 

@@ -29,6 +29,20 @@ _WIDENINGS = ([ByteType(), ShortType(), IntegerType(), LongType()], [FloatType()
 _MOST_DIGITS = 38
 
 
+def with_one_spelling(table: str, layouts: Sequence[Layout]) -> list[Layout]:
+    """The layouts with one name for columns that differ only in case: the declared one, or else the first found."""
+    declared = [*FEED_SCHEMAS.get(table, ()), *REQUIRED_COLUMNS[table]]
+    spelled = {field.name.lower(): field.name for field in declared}
+
+    def respelled(layout: Layout) -> Layout:
+        columns = {spelled.setdefault(name.lower(), name): kind for name, kind in layout.columns.items()}
+        if len(columns) < len(layout.columns):
+            raise SchemaError(f"table {table} in {_some_files([layout])}: columns differ only in case")
+        return Layout(columns, layout.files)
+
+    return list(map(respelled, layouts))
+
+
 def require_sound(table: str, layouts: Sequence[Layout]) -> None:
     """Fail unless every file has the table's required columns, and stores the declared measures it has as numbers."""
     measures = find_measures(FEED_SCHEMAS[table]) if table in FEED_SCHEMAS else []

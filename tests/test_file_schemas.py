@@ -105,10 +105,21 @@ def test_types_are_widened_to_hold_every_file(spark, folder):
     assert rows_of(detail.select("volume", "fee_a_fixed_1")) == [(Decimal(100), 3)] * 2
 
 
+@pytest.mark.parametrize("shouting", ["a", "z"])
+def test_the_case_of_a_files_column_names_matters_only_if_the_session_says_so(spark, folder, settings, shouting):
+    in_capitals = trade().rename_columns([name.upper() for name in trade().column_names])
+    data_dir = folder(m=trade(), **{shouting: in_capitals})
+    assert margin(spark, data_dir) == 14
+    settings({"spark.sql.caseSensitive": "true"})
+    with pytest.raises(SchemaError, match=rf"{shouting}\.parquet: period should be int but is missing"):
+        margin(spark, data_dir)
+
+
 @pytest.mark.parametrize(
     ("second", "complaint"),
     [
         (retyped(trade(), "bad_debt", pa.string()), r"b\.parquet: measures not numeric: bad_debt"),
+        (trade().append_column("Volume", trade()["volume"]), r"b\.parquet: columns differ only in case"),
         (without(trade(), "tax_id"), r"b\.parquet: tax_id should be string but is missing"),
         (retyped(trade(), "bad_debt", pa.float64()), r"bad_debt is decimal\(18,4\) in \S+ and double in \S+b\.parquet"),
     ],
