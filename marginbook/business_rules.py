@@ -7,7 +7,7 @@ was started with.
 
 import re
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fnmatch import fnmatchcase
 from typing import NamedTuple
 
@@ -58,9 +58,10 @@ class BusinessRules:
     loose_codes: tuple[str, ...]
 
     @classmethod
-    def of(cls, spark: SparkSession) -> "BusinessRules":
-        """The rules that this session's settings describe now."""
-        return cls.parse({name: spark.conf.get(name, default) for name, default in settings.BUSINESS_DEFAULTS.items()})
+    def of(cls, spark: SparkSession, changed: Mapping[str, str] | None = None) -> "BusinessRules":
+        """The rules that this session's settings describe now, or would if some were ``changed``."""
+        current = {name: spark.conf.get(name, default) for name, default in settings.BUSINESS_DEFAULTS.items()}
+        return cls.parse({**current, **(changed or {})})
 
     @classmethod
     def parse(cls, changed: Mapping[str, str]) -> "BusinessRules":
@@ -95,6 +96,23 @@ class BusinessRules:
             loose_codes=loose_codes,
         )
 
+    def without_each_exception(self) -> dict[str, "BusinessRules"]:
+        """By name, these rules less one sponsor, fixed product, generic subproduct or renumbering at a time."""
+
+        def less(entries: tuple, dropped: object) -> tuple:
+            return tuple(entry for entry in entries if entry != dropped)
+
+        changes = {}
+        for tax_id in self.sponsor_tax_ids:
+            changes[f"sponsor {tax_id}"] = {"sponsor_tax_ids": less(self.sponsor_tax_ids, tax_id)}
+        for fixed in (fixed_products := tuple(self.fixed_products.items())):
+            changes[f"fixed product {'='.join(fixed)}"] = {"fixed_products": dict(less(fixed_products, fixed))}
+        for code in self.generic_subproducts:
+            changes[f"generic subproduct {code}"] = {"generic_subproducts": less(self.generic_subproducts, code)}
+        for change in self.renumberings:
+            changes["renumbering {}@{}={}".format(*change)] = {"renumberings": less(self.renumberings, change)}
+        return {f"without {name}": replace(self, **fields) for name, fields in changes.items()}
+
     def may_lack(self, measure: str) -> bool:
         """Whether the measure is declared absent."""
         return any(fnmatchcase(measure, pattern) for pattern in self.absent_measures)

@@ -5,7 +5,7 @@ row, with the term's sign on the amount. Guards, effective dates, swaps, routing
 rows of the chart, so this one join carries out every formula, and a new rule needs no new code.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from fractions import Fraction
 from functools import reduce
@@ -105,6 +105,32 @@ class Formulas:
         compact = bool(classifier and classifier.shuffles)
         return to_long(self._detail, self._described, list(self._measure_ids), described, compact)
 
+    def changed_entries(self, proposals: Mapping[str, BusinessRules]) -> DataFrame:
+        """Per ``proposal``, the entries of the rows that it tags otherwise: with its tags, and negated with today's.
+
+        Their postings sum to what the proposal would move. All are tried in one scan, and a row that none of them
+        concerns is dropped before its measures are unpacked.
+        """
+
+        def words(rules: BusinessRules) -> Column:
+            return F.struct(*[word.alias(name) for name, word in self.tags.of_row(rules).items()])
+
+        def both_readings(rows: DataFrame) -> DataFrame:
+            readings = F.array(*map(words, [self._rules, *proposals.values()]))
+            names, today = F.lit(list(proposals)).cast("array<string>"), F.col("_readings")[0]
+            return (
+                rows.withColumn("_readings", readings)
+                .select("*", F.posexplode_outer("_readings").alias("_number", "_proposed"))
+                .where(F.col("_proposed") != today)
+                .select("*", F.posexplode(F.array(today, "_proposed")).alias("_side", "_words"))
+                .select("*", F.get(names, F.col("_number") - 1).alias("proposal"), "_words.*")
+                .drop("_readings", "_number", "_proposed", "_words")
+            )
+
+        amount = F.col("amount")
+        entries = to_long(self._detail, self._described, list(self._measure_ids), both_readings)
+        return entries.withColumn("amount", F.when(F.col("_side") == 0, -amount).otherwise(amount)).drop("_side")
+
     def match(self, entries: DataFrame, how: str = "inner", dated: bool = True) -> DataFrame:
         """Pair entries with the terms that apply to them. If not ``dated``, a term applies in every period."""
         only_if, skip_if = F.col("only_if"), F.col("skip_if")
