@@ -60,9 +60,10 @@ def scheme_fee_summary(spark: SparkSession, data_dir: str, options: StatementOpt
         *(Term(ledger.plain_line(name), name, only_if=("non_sub",)) for name in HEADLINE_MEASURES),
         *ledger.plain_terms(EACH_ROW),
     ]
-    amounts = statement_lines if options.gross_up else segment_postings
+    # A posting updates one sum, not six. The few sums are then spread over the columns in the shuffle that sorts them.
     summary = (
-        amounts(tables.detail, tables.segments, terms, options)
+        statement_lines(tables.detail, tables.segments, terms, options)
+        .repartitionByRange(*options.keys)
         .groupBy(*options.keys)
         .agg(
             *[ledger.plain_total(name).alias(name) for name in HEADLINE_MEASURES],
