@@ -9,12 +9,13 @@ surprising the more rarely it is missing in the other months.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marginbook.business import CURRENT_PERIOD, HISTORY_START
 from marginbook.functions.amounts import money, total
 from marginbook.functions.literals import text_array
+from marginbook.operators.bundles import task_count, with_bundled
 from marginbook.operators.filters import scan_months
 from marginbook.operators.ranking import running_totals
 from marginbook.operators.reshape import gathered, to_long
@@ -46,18 +47,25 @@ def measure_anomaly_scores(
     detail = Tables(spark, data_dir, first_period, last_period).detail
     rows = with_parties(scan_months(detail)).where(F.col("merchant").isNotNull())
     keys, measures = ["period", "merchant"], [*find_measures(detail.schema), EACH_ROW]
-    sums = to_long(rows, keys, measures).groupBy(*keys, "measure_id").agg(total("amount").alias("amount"))
-    entries = staged(_beside_own_history(sums.where(F.col("amount") != 0), measures))
+    tasks = task_count(rows)
+
+    def by_merchant(packed: DataFrame) -> DataFrame:
+        return packed.repartition(tasks, "merchant")
+
+    amounts = with_bundled(to_long(rows, keys, measures).drop("measure"), keys, by_merchant)
+    sums = amounts.groupBy(*keys, "measure_id").agg(total("amount").alias("amount"))
+    histories = staged(_histories(sums.where(F.col("amount") != 0)))
 
     # The norms have one row per measure column.
     is_measure = F.col("measure_id") != measures.index(EACH_ROW)
-    norms = _norms(entries.where(is_measure & (F.col("amount") != 0)), measures)
+    norms = _norms(_beside_own_history(histories, measures).where(is_measure & (F.col("amount") != 0)), measures)
+    entries = _beside_own_history(by_merchant(histories), measures)
     judged = _surprises(entries.join(F.broadcast(norms), "measure_id", "left"))
     finding, findings = F.when(is_measure, F.struct("surprise", "measure_id", "amount", "expected")), F.col("findings")
     names = F.transform(findings["measure_id"], lambda measure_id: text_array(measures)[measure_id])
     score = F.aggregate(findings["surprise"], F.lit(0.0), lambda so_far, surprise: so_far + surprise)
 
-    # A limit on a row number is applied in every task, so only each month's greatest surprises are shuffled.
+    # A task has whole merchants, so it picks each month's greatest surprises without a shuffle.
     by_surprise = Window.partitionBy(*keys).orderBy(F.desc("surprise"), F.desc("measure_id"))
     months = checkpoint(
         judged.withColumn("rank", F.row_number().over(by_surprise))
@@ -77,35 +85,51 @@ def measure_anomaly_scores(
     return ranked.select(F.col("running_months").alias("place"), *months.columns)
 
 
-def _beside_own_history(sums: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """Add each sum's ``size``, its ``swing`` from the merchant's other months, and that of the month's volume.
+def _size(amount: Column) -> Column:
+    return F.log1p(F.abs(amount))
+
+
+def _swing(size: Column, total_size: Column, other_months: Column) -> Column:
+    return size - F.when(other_months >= _MIN_OTHER_MONTHS, (total_size - size) / other_months)
+
+
+def _histories(sums: DataFrame) -> DataFrame:
+    """Per merchant, ``history``: for each measure its ``booked`` sums by period, and their ``total_size``.
+
+    A row has at most one sum per measure column and month, however many detail rows the merchant has.
+    """
+    return (
+        sums.groupBy("merchant", "measure_id")
+        .agg(gathered("period", "amount").alias("booked"), F.sum(_size(F.col("amount"))).alias("total_size"))
+        .groupBy("merchant")
+        .agg(gathered("measure_id", F.struct("booked", "total_size")).alias("history"))
+    )
+
+
+def _beside_own_history(histories: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """A row per sum, with its ``size``, its ``swing`` from the merchant's other months, and that of the month's volume.
 
-    A usual measure gets a sum of 0 in the months that lack it. No window spans more than one merchant.
+    A usual measure gets a sum of 0 in the months that lack it.
     """
-    merchant, series = Window.partitionBy("merchant"), Window.partitionBy("merchant", "measure_id")
-    is_row_count, is_volume = (F.col("measure_id") == measures.index(name) for name in (EACH_ROW, "volume"))
-    booked, with_rows = F.col("booked"), F.col("with_rows")
+    row_counts, volume = (F.col("history")[measures.index(name)] for name in (EACH_ROW, "volume"))
+    booked, with_rows, period = F.col("series.booked"), F.col("with_rows"), F.col("period")
     is_usual = (F.size(booked) >= _MIN_OTHER_MONTHS) & (2 * F.size(booked) >= F.size(with_rows))
-    completed = (
-        sums.repartition("merchant")
-        .groupBy("merchant", "measure_id")
-        .agg(gathered("period", "amount").alias("booked"))
-        .withColumn("with_rows", F.max(F.when(is_row_count, F.map_keys(booked))).over(merchant))
+    volume_swings = F.transform_values(
+        volume["booked"], lambda _, amount: _swing(_size(amount), volume["total_size"], F.size(volume["booked"]) - 1)
+    )
+    return (
+        histories.withColumns({"with_rows": F.map_keys(row_counts["booked"]), "volume_swings": volume_swings})
+        .select("merchant", "with_rows", "volume_swings", F.explode("history").alias("measure_id", "series"))
         .withColumn("period", F.explode(F.when(is_usual, with_rows).otherwise(F.map_keys(booked))))
         .select(
-            *["merchant", "measure_id", "period"],
-            money(booked[F.col("period")]).alias("amount"),
-            (F.size(booked) - F.map_contains_key(booked, F.col("period")).cast("int")).alias("other_months"),
+            *["merchant", "measure_id", "period", "series.total_size"],
+            money(booked[period]).alias("amount"),
+            (F.size(booked) - F.map_contains_key(booked, period).cast("int")).alias("other_months"),
             F.size(with_rows).alias("months"),
+            F.coalesce(F.col("volume_swings")[period], F.lit(0.0)).alias("volume_swing"),
         )
-    )
-    size, others = F.col("size"), F.col("other_months")
-    own_level = F.when(others >= _MIN_OTHER_MONTHS, (F.sum(size).over(series) - size) / others)
-    volume_swing = F.max(F.when(is_volume & (size > 0), F.col("swing"))).over(Window.partitionBy("merchant", "period"))
-    return (
-        completed.withColumn("size", F.log1p(F.abs("amount")))
-        .withColumn("swing", size - own_level)
-        .withColumn("volume_swing", F.coalesce(volume_swing, F.lit(0.0)))
+        .withColumn("size", _size(F.col("amount")))
+        .withColumn("swing", _swing(F.col("size"), F.col("total_size"), F.col("other_months")))
     )
 
 

@@ -6,6 +6,7 @@ from marginbook import business
 
 BROADCAST_BYTES = "spark.marginbook.broadcastBytes"
 ROWS_PER_SALT = "spark.marginbook.rowsPerSalt"
+ROWS_PER_TASK = "spark.marginbook.rowsPerTask"
 SPONSOR_TAX_IDS = "spark.marginbook.sponsorTaxIds"
 FIXED_PRODUCTS = "spark.marginbook.fixedProducts"
 ACQUIRER_BASIC = "spark.marginbook.acquirerBasicProduct"
@@ -15,7 +16,7 @@ RENUMBERED_PRODUCTS = "spark.marginbook.renumberedProducts"
 ABSENT_MEASURES = "spark.marginbook.absentMeasures"
 LOOSE_CODES = "spark.marginbook.looseCodes"
 
-TUNING_DEFAULTS = {BROADCAST_BYTES: str(128 * 2**20), ROWS_PER_SALT: "250000"}
+TUNING_DEFAULTS = {BROADCAST_BYTES: str(128 * 2**20), ROWS_PER_SALT: "250000", ROWS_PER_TASK: "50000"}
 BUSINESS_DEFAULTS = {
     SPONSOR_TAX_IDS: business.SPONSOR_TAX_ID,
     FIXED_PRODUCTS: business.FIXED_PRODUCT,
