@@ -11,6 +11,7 @@ from marginbook.business import CURRENT_PERIOD, SUB
 from marginbook.business_rules import BusinessRules
 from marginbook.functions.amounts import PROFILE_AMOUNT
 from marginbook.functions.codes import sponsored_key
+from marginbook.operators.bundles import task_count
 from marginbook.operators.filters import drop_immaterial, filter_merchants, filter_sources, order_report, scan_periods
 from marginbook.operators.joins import null_safe_join
 from marginbook.operators.reshape import sum_measures
@@ -49,6 +50,11 @@ class ProfileOptions:
         """The first and the last period."""
         return self.period, self.period
 
+    @property
+    def is_whole_history(self) -> bool:
+        """Whether the profile covers all periods of all merchants."""
+        return self.period is None and not self.merchants and self.first_merchants is None
+
 
 def profiled_rows(table: DataFrame, options: ProfileOptions) -> DataFrame:
     """The rows that the options select, with their ``merchant``."""
@@ -67,7 +73,8 @@ def first_merchants(rows: DataFrame, count: int) -> DataFrame:
 
 def profile(table: DataFrame, measures: Sequence[str], options: ProfileOptions) -> DataFrame:
     """``(period, merchant, measure, amount)`` for each sum above the threshold. Unreadable codes are one merchant."""
-    sums = sum_measures(profiled_rows(table, options), PROFILE_KEYS, measures)
+    rows = profiled_rows(table, options)
+    sums = sum_measures(rows, PROFILE_KEYS, measures, task_count(rows) if options.is_whole_history else None)
     material = drop_immaterial(sums.withColumn("amount", F.col("amount").cast(PROFILE_AMOUNT)), options.threshold)
     return in_profile_order(material) if options.ordered else material
 

@@ -16,6 +16,7 @@ from pyspark.sql.types import DecimalType, StructType
 from marginbook.functions.amounts import AMOUNT, money
 from marginbook.functions.literals import array_sql, quoted, sql_text, text_array
 from marginbook.functions.periods import index_of, period_at
+from marginbook.operators.bundles import with_bundled
 from marginbook.sources.chart import EACH_ROW
 from marginbook.sources.schema import exact_sql, require_measures
 
@@ -102,9 +103,18 @@ def measure_name(measures: Sequence[str]) -> Column:
     return F.get(text_array(measures), "measure_id").alias("measure")
 
 
-def sum_measures(table: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """Per key, a long row with the exact sum of each measure that has a value."""
-    sums = to_long(table, keys, measures).groupBy(*keys, "measure_id").agg(F.sum("amount").alias("amount"))
+def sum_measures(
+    table: DataFrame, keys: Sequence[str], measures: Sequence[str], tasks: int | None = None
+) -> DataFrame:
+    """Per key, a long row with the exact sum of each measure that has a value.
+
+    Where a large table has nearly as many keys as rows, name a number of ``tasks``. The entries then travel to so many
+    tasks in bundles, and the result is the same.
+    """
+    entries = to_long(table, keys, measures)
+    if tasks is not None:
+        entries = with_bundled(entries.drop("measure"), keys, lambda bundles: bundles.repartition(tasks, *keys))
+    sums = entries.groupBy(*keys, "measure_id").agg(F.sum("amount").alias("amount"))
     return sums.select(*keys, measure_name(measures), "amount")
 
 

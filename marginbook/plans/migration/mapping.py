@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from marginbook.functions.amounts import AMOUNT, CENTS, array_total
 from marginbook.functions.literals import quoted
 from marginbook.operators import compare
+from marginbook.operators.bundles import task_count
 from marginbook.operators.conform import MERCHANT_KEYS, TERMINAL_KEYS, conform_legacy, legacy_keys, migrated_keys
 from marginbook.operators.reshape import sum_measures
 from marginbook.sources import layout
@@ -56,7 +57,7 @@ def infer_measure_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def column_sums(table: DataFrame, keys: dict[str, Column], is_left: bool) -> DataFrame:
         rows = table.withColumns(keys).where(~compare.any_null(MERCHANT_KEYS))
-        sums = sum_measures(rows, MERCHANT_KEYS, [*find_measures(table.schema), EACH_ROW])
+        sums = sum_measures(rows, MERCHANT_KEYS, [*find_measures(table.schema), EACH_ROW], task_count(rows))
         return sums.withColumn("is_left", F.lit(is_left))
 
     sums = column_sums(tables.legacy, legacy_keys(), True).union(column_sums(tables.migrated, migrated_keys(), False))

@@ -1,47 +1,68 @@
 """A restartable export of every period's profile."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginbook.functions.amounts import PROFILE_AMOUNT
 from marginbook.functions.periods import month_index, month_or_zero
+from marginbook.operators.bundles import with_bundled
 from marginbook.operators.joins import lookup_join
-from marginbook.operators.profile import ProfileOptions, profile
-from marginbook.sources.publishing import PublishedTable, sized_by_period
+from marginbook.operators.profile import PROFILE_KEYS, ProfileOptions, profile
+from marginbook.operators.reshape import measure_name
+from marginbook.sources.constants import constant_table
+from marginbook.sources.publishing import PublishedTable, sized_by_period, writing_unsorted
 from marginbook.sources.schema import find_measures
 from marginbook.sources.tables import Tables
 from marginbook.sources.workspace import output_folder
 
 
 def profile_history_export(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, periods_per_step: int = 6
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    periods_per_step: int = 6,
+    csv_compression: str = "gzip",
 ) -> DataFrame:
     """Export the profile of every period as Parquet and as CSV, and describe the files as they read back.
 
-    The detail is read once, into the table ``staged``. From there each format is committed in steps of so many calendar
-    months, with one more step for all periods that are no month. A restart goes on with the unfinished steps, and a run
-    after a complete one exports the periods that are new.
+    The detail is summed once, into the table ``staged``. From there each format is committed in steps of so many
+    calendar months, with one more step for all periods that are no month. A restart goes on with the unfinished steps,
+    and a run after a complete one exports the periods that are new. With the ``csv_compression`` ``none``, the CSV
+    files are plain text of about five times the size.
     """
     folder = output_folder(spark, output_dir, "profile_history")
-    staged = PublishedTable(spark, f"{folder}/staged", "step")
-    parquet, csv = (PublishedTable(spark, f"{folder}/{name}", file_format=name) for name in ("parquet", "csv"))
-    if not staged.exists() or not _unfinished_steps(csv, staged):
-        step = F.floor(month_index(month_or_zero(F.col("period"))) / periods_per_step).cast("int")
-        rows = sized_by_period(_profile_of_new_periods(Tables(spark, data_dir).detail, csv)).withColumn("step", step)
-        staged.replace_all(rows, progress={"export": staged.progress().get("export", 0) + 1})
-
-    for table in (parquet, csv):
-        for step in _unfinished_steps(table, staged):
-            table.replace_partitions(staged.read([step]).drop("step"), progress=staged.progress() | {"step": step})
+    staged = PublishedTable(spark, f"{folder}/staged", "step", compression="zstd")
+    parquet = PublishedTable(spark, f"{folder}/parquet")
+    csv = PublishedTable(spark, f"{folder}/csv", file_format="csv", compression=csv_compression)
+    with writing_unsorted(spark):
+        if not staged.exists() or not _unfinished_steps(csv, staged):
+            step = F.floor(month_index(month_or_zero(F.col("period"))) / periods_per_step).cast("int")
+            detail = Tables(spark, data_dir).detail
+            measures = find_measures(detail.schema)
+            rows = _regrouped(_profile_of_new_periods(detail, measures, csv), measures).withColumn("step", step)
+            staged.replace_all(rows, progress={"export": staged.progress().get("export", 0) + 1})
+
+        for table in (parquet, csv):
+            for step in _unfinished_steps(table, staged):
+                table.replace_partitions(staged.read([step]).drop("step"), progress=staged.progress() | {"step": step})
     return _describe(parquet.read(), "parquet").union(_describe(csv.read(), "csv"))
 
 
-def _profile_of_new_periods(detail: DataFrame, exported: PublishedTable) -> DataFrame:
+def _profile_of_new_periods(detail: DataFrame, measures: Sequence[str], exported: PublishedTable) -> DataFrame:
     rows = detail.where(F.col("period").isNotNull())
     if exported.exists():
         periods = exported.read().select("period", F.lit(True).alias("_exported")).distinct()
         rows = lookup_join(rows, periods, ["period"]).where(F.col("_exported").isNull())
-    return profile(rows, find_measures(detail.schema), ProfileOptions(period=None))
+    return profile(rows, measures, ProfileOptions(period=None))
+
+
+def _regrouped(sums: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """A profile sized by period. It travels in bundles, with ids in place of the measures' names."""
+    ids = F.broadcast(constant_table(sums.sparkSession, enumerate(measures), "measure_id int, measure string"))
+    sized = with_bundled(sums.join(ids, "measure").drop("measure"), PROFILE_KEYS, sized_by_period)
+    return sized.select(*PROFILE_KEYS, measure_name(measures), "amount")
 
 
 def _unfinished_steps(table: PublishedTable, staged: PublishedTable) -> list[int]:

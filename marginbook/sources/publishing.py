@@ -7,8 +7,11 @@ was interrupted. What was replaced stays under ``_runs``, which readers ignore a
 """
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections import Counter
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from posixpath import dirname, join
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,12 +43,20 @@ Partition = int | Sequence[int | None]
 # How Spark names the folder of a null value.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_OPEN_FILES = 16
+
+# Per session, how many blocks of `writing_unsorted` rely on the setting that the first of them has changed.
+_UNSORTED_WRITES: Counter = Counter()
+_UNSORTED_WRITES_LOCK = Lock()
+
 
 class PublishedTable:
     """A table with one folder per value of a column, or nested folders for several, written by one job at a time.
 
     With ``keep_replaced``, a partition that this object has both written and replaced is deleted once that many more
-    commits have followed. What an earlier run wrote is never deleted.
+    commits have followed. What an earlier run wrote is never deleted. ``compression`` names a codec for new files
+    instead of the format's usual one; files are read whichever they have.
     """
 
     def __init__(
@@ -55,6 +66,7 @@ class PublishedTable:
         partition_by: str | Sequence[str] = "period",
         file_format: str = "parquet",
         keep_replaced: int | None = None,
+        compression: str | None = None,
     ):
         if file_format not in FORMAT_OPTIONS:
             raise ValueError(f"unknown format {file_format!r}; choose from {', '.join(FORMAT_OPTIONS)}")
@@ -62,6 +74,7 @@ class PublishedTable:
         self._folder = Folder(spark, path)
         self._partition_by = [partition_by] if isinstance(partition_by, str) else list(partition_by)
         self._format = file_format
+        self._write_options = FORMAT_OPTIONS[file_format] | ({"compression": compression} if compression else {})
         self._keep_replaced = keep_replaced
         self._own_partitions: set[str] = set()
         self._own_replaced: list[list[str]] = []
@@ -110,7 +123,7 @@ class PublishedTable:
     def _write_aside(self, rows: DataFrame, subfolder: str, partition_by: list[str]) -> str:
         run = f"_runs/{uuid4().hex}"
         path = f"{self._folder.path}/{run}/new/{subfolder}"
-        rows.write.save(path, self._format, partitionBy=partition_by, **FORMAT_OPTIONS[self._format])
+        rows.write.save(path, self._format, partitionBy=partition_by, **self._write_options)
         return run
 
     def _commit(self, run: str, schema: StructType, covered: set[str], progress: dict | None) -> None:
@@ -176,6 +189,30 @@ class PublishedTable:
         return self._folder.read_json(_CURRENT) if self.exists() else {}
 
 
+@contextmanager
+def writing_unsorted(spark: SparkSession) -> Iterator[None]:
+    """Within the block, a writing task keeps a file open per folder instead of sorting all its rows by folder.
+
+    Only a task that meets many folders sorts the rest of its rows. Spark has no option for this on a single write, so
+    the session's setting is changed. It must not change under a running write, so the last block to end puts it back.
+    A session that has its own value keeps it.
+    """
+    session = spark._jsparkSession
+    with _UNSORTED_WRITES_LOCK:
+        if is_changed := session in _UNSORTED_WRITES or spark.conf.get(OPEN_FILES_SETTING, None) is None:
+            spark.conf.set(OPEN_FILES_SETTING, _OPEN_FILES)
+            _UNSORTED_WRITES[session] += 1
+    try:
+        yield
+    finally:
+        if is_changed:
+            with _UNSORTED_WRITES_LOCK:
+                _UNSORTED_WRITES[session] -= 1
+                if not _UNSORTED_WRITES[session]:
+                    del _UNSORTED_WRITES[session]
+                    spark.conf.unset(OPEN_FILES_SETTING)
+
+
 def holds_tables(folder: Folder) -> bool:
     """Whether a table has been published in any subfolder."""
     return bool(folder.matching(f"*/{_CURRENT}"))

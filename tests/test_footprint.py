@@ -1,6 +1,8 @@
 """Jobs over the whole history shuffle, store and hold little."""
 
+import gzip
 import random
+from contextlib import ExitStack
 from decimal import Decimal
 
 import pytest
@@ -9,8 +11,10 @@ from pyspark.sql import functions as F
 from marginbook.functions.periods import add_months
 from marginbook.models.anomalies import measure_anomaly_scores
 from marginbook.operators.bundles import task_count, with_bundled
+from marginbook.plans.profiling.export import profile_history_export
 from marginbook.settings import ROWS_PER_TASK
 from marginbook.sources.layout import measure_names
+from marginbook.sources.publishing import OPEN_FILES_SETTING, writing_unsorted
 from tests.agreement import assert_same
 from tests.metrics import recorded_tasks
 
@@ -67,3 +71,34 @@ def test_anomaly_scores_do_not_depend_on_the_size_of_tasks(spark, rough, setting
     usual = measure_anomaly_scores(spark, rough).select(*columns)
     settings({ROWS_PER_TASK: "50"})
     assert_same(measure_anomaly_scores(spark, rough).select(*columns), usual)
+
+
+def test_the_export_neither_shuffles_nor_sorts_a_row_per_measure(spark, history, tmp_path):
+    with recorded_tasks(spark, tmp_path / "log") as tasks:
+        profile_history_export(spark, history, str(tmp_path / "export"))
+    assert sum(task.rows_written for task in tasks) == 3 * MERCHANTS * MONTHS * len(MEASURES)
+    assert sum(task.rows_shuffled for task in tasks) < 3 * MERCHANTS * MONTHS
+    assert not any(task.peak_bytes for task in tasks if task.rows_written)
+
+
+@pytest.mark.parametrize(
+    ("options", "pattern", "opened"), [({}, "*.csv.gz", gzip.open), ({"csv_compression": "none"}, "*.csv", open)]
+)
+def test_exported_csv_is_compressed_unless_asked_not_to_be(spark, tables, tmp_path, options, pattern, opened):
+    profile_history_export(spark, tables(detail=[{"merchant_code": "", "volume": 1.5}]), str(tmp_path), **options)
+    (file,) = (tmp_path / "csv" / "period=202608").glob(pattern)
+    with opened(file, "rt") as text:
+        assert text.read().splitlines() == ["merchant,measure,amount", r"\N,volume,1.50000000"]
+
+
+def test_the_last_of_overlapping_writes_puts_the_setting_back(spark, settings):
+    with ExitStack() as later:
+        with writing_unsorted(spark):
+            later.enter_context(writing_unsorted(spark))
+        assert int(spark.conf.get(OPEN_FILES_SETTING)) > 0
+    assert spark.conf.get(OPEN_FILES_SETTING, None) is None
+
+    settings({OPEN_FILES_SETTING: "3"})
+    with writing_unsorted(spark):
+        assert spark.conf.get(OPEN_FILES_SETTING) == "3"
+    assert spark.conf.get(OPEN_FILES_SETTING) == "3"
