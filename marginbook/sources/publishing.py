@@ -123,7 +123,9 @@ class PublishedTable:
     def _write_aside(self, rows: DataFrame, subfolder: str, partition_by: list[str]) -> str:
         run = f"_runs/{uuid4().hex}"
         path = f"{self._folder.path}/{run}/new/{subfolder}"
-        rows.write.save(path, self._format, partitionBy=partition_by, **self._write_options)
+        # A sort holds every column at full width, filled or not: 10 KB for a row of 400 wide decimals.
+        with writing_unsorted(rows.sparkSession):
+            rows.write.save(path, self._format, partitionBy=partition_by, **self._write_options)
         return run
 
     def _commit(self, run: str, schema: StructType, covered: set[str], progress: dict | None) -> None:

@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 from marginbook.functions.periods import add_months
 from marginbook.models.anomalies import measure_anomaly_scores
 from marginbook.operators.bundles import task_count, with_bundled
+from marginbook.plans.migration.mapping import conform_legacy_terminals
 from marginbook.plans.profiling.export import profile_history_export
+from marginbook.plans.quality.detail import detail_quarantine, enriched_detail
 from marginbook.settings import ROWS_PER_TASK
-from marginbook.sources.layout import measure_names
-from marginbook.sources.publishing import OPEN_FILES_SETTING, writing_unsorted
+from marginbook.sources.layout import DETAIL, LEGACY, SEGMENTS, measure_names
+from marginbook.sources.publishing import OPEN_FILES_SETTING, export_result, writing_unsorted
 from tests.agreement import assert_same
+from tests.builders import add_file, full_table
 from tests.metrics import recorded_tasks
 
 MERCHANTS, MONTHS, MEASURES = 30, 12, measure_names("volume fee_b_band:39")
@@ -102,3 +105,20 @@ def test_the_last_of_overlapping_writes_puts_the_setting_back(spark, settings):
     with writing_unsorted(spark):
         assert spark.conf.get(OPEN_FILES_SETTING) == "3"
     assert spark.conf.get(OPEN_FILES_SETTING) == "3"
+
+
+@pytest.mark.parametrize("job", [conform_legacy_terminals, enriched_detail, detail_quarantine])
+def test_wide_rows_are_written_without_being_held_for_a_sort(spark, tmp_path, job):
+    rows = [{"period": add_months(202608, -(number % 4)), "volume": number} for number in range(200)]
+    for name, content in {LEGACY: rows, DETAIL: rows, SEGMENTS: []}.items():
+        add_file(tmp_path, name, full_table(name, content))
+    with recorded_tasks(spark, tmp_path / "log") as tasks:
+        job(spark, str(tmp_path), output_dir=str(tmp_path / "table"))
+    assert sum(task.rows_written for task in tasks) == len(rows)
+    assert not any(task.peak_bytes for task in tasks if task.rows_written)
+
+
+def test_a_task_with_more_periods_than_open_files_writes_each_once(spark, tmp_path):
+    rows = spark.range(400, numPartitions=1).selectExpr("id", "CAST(id % 40 AS int) AS period")
+    assert_same(export_result(rows, str(tmp_path)), rows)
+    assert len(list(tmp_path.glob("period=*/*.parquet"))) == 40
